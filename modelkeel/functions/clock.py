@@ -53,5 +53,6 @@ def utc_hour(ts: Column | str) -> Column:
 
 
 def hour_label(ts: Column | str) -> Column:
-    """The UTC hour as text that is safe in a folder name, such as ``2025-03-04T02``."""
-    return F.concat_ws("T", utc_date(ts).cast("string"), F.lpad(utc_hour(ts).cast("string"), 2, "0"))
+    """The UTC hour as a number that reads well in a folder name and sorts fast, such as 2025030402."""
+    date = utc_date(ts)
+    return ((F.year(date).cast("bigint") * 100 + F.month(date)) * 100 + F.day(date)) * 100 + utc_hour(ts)

@@ -1,34 +1,52 @@
 """Quantiles read from cumulative latency histograms."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from modelkeel.functions.numeric import finite_test
+
 # Inclusive upper bounds, in milliseconds, of the scoring service's latency buckets.
 LATENCY_BOUNDS = (5, 10, 25, 50, 100, 200, 500, 1000)
 
 
-def quantile_rank(total: Column, percent: int) -> Column:
-    """The cumulative count at which a percentile lies; exact whenever it is a whole number."""
-    return total * percent / 100
+def latency_bucket() -> Column:
+    """The number, from 0, of the bucket that ``latency_ms`` falls in; null unless it is finite."""
+    passed = " + ".join(f"int(latency_ms > {bound})" for bound in LATENCY_BOUNDS)
+    return F.expr(f"if({finite_test('latency_ms')}, {passed}, NULL)")
 
 
-def interpolate(rank: Column, lower: tuple[Column, Column], upper: tuple[Column, Column]) -> Column:
+def _interpolation(rank: str, lower: tuple[object, object], upper: tuple[object, object]) -> str:
     """Where the line between two (bound, cumulative count) points reaches the count ``rank``."""
-    (lower_bound, lower_count), (upper_bound, upper_count) = lower, upper
-    return lower_bound + F.try_divide((upper_bound - lower_bound) * (rank - lower_count), upper_count - lower_count)
+    (low, low_count), (high, high_count) = lower, upper
+    return f"{low} + try_divide(({high} - {low}) * ({rank} - {low_count}), {high_count} - {low_count})"
+
+
+def _rank(total: str, percent: int) -> str:
+    """The cumulative count at which a percentile lies; exact whenever it is a whole number."""
+    return f"({total} * {percent} / 100)"
 
 
-def bucket_quantile(cumulative: Sequence[Column], total: Column, percent: int) -> Column:
-    """A percentile from the counts at ``LATENCY_BOUNDS``.
+def bucket_quantile(cumulative: Sequence[str], total: str, percent: int) -> Column:
+    """A percentile from SQL expressions for the counts at ``LATENCY_BOUNDS`` and in all.
 
     The first bucket starts at 0. Beyond the last bound nothing is known, so that bound is the
     answer. Null without observations.
     """
-    rank = quantile_rank(total, percent)
-    points = [(F.lit(bound), count) for bound, count in zip(LATENCY_BOUNDS, cumulative, strict=True)]
-    result = F.when(total == 0, F.lit(None))
-    for lower, upper in zip([(F.lit(0), F.lit(0)), *points], points):
-        result = result.when(upper[1] >= rank, interpolate(rank, lower, upper))
-    return result.otherwise(F.lit(float(LATENCY_BOUNDS[-1])))
+    rank, points = _rank(total, percent), [(0, 0), *zip(LATENCY_BOUNDS, cumulative, strict=True)]
+    buckets = (f"WHEN {upper[1]} >= {rank} THEN {_interpolation(rank, lower, upper)}" for lower, upper in pairwise(points))
+    return F.expr(f"CASE WHEN {total} = 0 THEN NULL {' '.join(buckets)} ELSE {LATENCY_BOUNDS[-1]} END")
+
+
+def histogram_quantile(bound: str, cumulative: str, total: str, percent: int) -> Column:
+    """The same as an aggregate over rows that hold one bucket each, whatever their bounds.
+
+    A percentile in the infinite bucket is the greatest finite bound, or null if there is none.
+    """
+    rank = _rank(total, percent)
+    low, low_count = (f"max({column}) FILTER (WHERE {cumulative} < {rank})" for column in (bound, cumulative))
+    high, high_count = (f"min({column}) FILTER (WHERE {cumulative} >= {rank})" for column in (bound, cumulative))
+    inside = _interpolation(rank, (f"coalesce({low}, 0)", f"coalesce({low_count}, 0)"), (high, high_count))
+    return F.expr(f"if({high} = double('inf'), {low}, {inside})")

@@ -21,6 +21,30 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL text.
+
+    Expressions that are repeated for every feature are written as text: one call to the JVM builds
+    what would take dozens through the column API.
+    """
+    return "`" + name.replace("`", "``") + "`"
+
+
+def double_literal(number: float | None) -> str:
+    """A number as SQL text that parses back to the very same double."""
+    return "double(NULL)" if number is None else f"double('{float(number)!r}')"
+
+
+def double_array(numbers: Iterable[float]) -> str:
+    """An array of numbers as SQL text."""
+    return f"array({', '.join(map(double_literal, numbers))})"
+
+
+def finite_test(name: str) -> str:
+    """``is_finite`` of a named column as SQL text."""
+    return f"abs({quoted(name)}) < double('inf')"
+
+
 def is_finite(value: Column | str) -> Column:
     """True for an ordinary number, false for NaN and the infinities, null for null."""
     return F.abs(value) < INFINITY
@@ -28,8 +52,7 @@ def is_finite(value: Column | str) -> Column:
 
 def finite_or_null(value: Column | str) -> Column:
     """The value if it is finite, else null, which aggregates then skip."""
-    value = as_column(value)
-    return F.when(is_finite(value), value)
+    return F.when(is_finite(value), as_column(value))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

@@ -13,7 +13,6 @@ from modelkeel.functions.clock import utc_date
 from modelkeel.jobs.tracking import Run
 from modelkeel.jobs.training import canary_version, run_folder, train_and_deploy
 from modelkeel.operators import drift, profiling, runs
-from modelkeel.operators.distributions import Reference
 from modelkeel.operators.features import feature_columns, shift_features
 from modelkeel.operators.splitting import train_rows
 from modelkeel.session import local_frame, materialize
@@ -64,7 +63,7 @@ def monitor_drift(
         raise InputError(_NO_BATCH)
     if pending := delivered - list_batches(checks.read()):
         new = batches.where(in_batches(pending))
-        summary = drift.summarise_scores(drift.DriftCheck.against(reference, features).scores(new), rule)
+        summary = drift.summarise_scores(drift.DriftCheck(reference, features).scores(new), rule)
         sizes = new.groupBy("batch_ts").agg(F.count("*").alias("n_rows"))
         checks.append(summary.join(sizes, "batch_ts"), load_name(pending))
     _store_profiles(batches, delivered, workspace, features)
@@ -120,7 +119,7 @@ def write_drift_report(reference: DataFrame, batches: DataFrame, workspace: Work
         "batch_ts timestamp, feature string, method string, score double, drifted boolean, "
         "drifted_share double, dataset_drift boolean",
     )
-    return report.replace(drift.column_report(Reference.of(reference, feature_columns(reference)), batches), by_batch())
+    return report.replace(drift.column_report(reference, batches, feature_columns(reference)), by_batch())
 
 
 def retrain_on_drift(

@@ -1,48 +1,75 @@
-"""Point-in-time joins."""
+"""Point-in-time joins. Lookups are never paired with history rows, so the work is linear for any key."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-from modelkeel.operators.ordered import Ordering, Scan, latest
-
-
-def asof_join(
-    lookups: DataFrame,
-    history: DataFrame,
-    *,
-    keys: Sequence[str],
-    lookup_id: str,
-    values: Sequence[str],
-    tie_breakers: Sequence[str] = (),
-    inclusive: bool = True,
-    distinct: bool = False,
-    lookups_like: DataFrame | None = None,
-    pick: Callable[[str], Scan] = latest,
-) -> DataFrame:
-    """Give each lookup the ``values`` of the last history row with its keys, as of its ``ts``.
-
-    Both frames have the keys and a column ``ts``. History rows with equal times are ordered by
-    ``tie_breakers``; those at the very time of a lookup count only if ``inclusive``. All values
-    come from one row and are null without a match. Null keys and times match nothing. With
-    ``distinct``, repeated lookups are returned once. ``pick=running_max`` takes the greatest values
-    so far instead of the last.
-
-    The two sides are merged into one timeline instead of being paired, so the work is linear
-    however many rows share a key, and ``lookup_id`` lets even simultaneous lookups spread over tasks.
-    ``lookups_like`` is a cheap frame that resembles lookups that are costly to compute.
+from modelkeel.operators.ordered import Ordering, Scan, latest, running_sum, search_sorted
+
+MAX_BROADCAST_SETTING = "spark.modelkeel.maxHistoryBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 32 * 2**20
+
+_FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
+_FIELD_BYTES = 16
+
+
+@dataclass(frozen=True)
+class History:
+    """Rows whose ``values`` hold for their ``keys`` from the moment in column ``on`` until the next row's.
+
+    Rows of the same moment take effect in the order of ``tie_breakers``. With ``pick=running_max``
+    the greatest values so far hold instead of the last. Rows with a null key or moment never hold.
     """
-    known = history.dropna(subset=[*keys, "ts"]).select(
-        *keys, "ts", F.lit(0).alias("_turn"), *tie_breakers, F.struct(*values).alias("_known")
-    )
 
-    def timeline(asked: DataFrame) -> DataFrame:
-        return asked.withColumn("_turn", F.lit(1 if inclusive else -1)).unionByName(known, allowMissingColumns=True)
+    rows: DataFrame
+    keys: Sequence[str]
+    values: Sequence[str]
+    tie_breakers: Sequence[str] = ()
+    on: str = "ts"
+    pick: Callable[[str], Scan] = latest
+
+    def look_up(self, lookups: DataFrame, id_column: str, inclusive: bool = True, distinct: bool = False) -> DataFrame:
+        """Add to each lookup the values that held for its keys at its moment, all from one row, else nulls.
+
+        A row of that very moment counts only if ``inclusive``. With ``distinct``, repeated lookups
+        are returned once. ``id_column`` lets even simultaneous lookups of one key spread over tasks.
+
+        A history that is counted and found small is broadcast and searched, so the lookups need no
+        shuffle. Any other is merged with the lookups into one timeline.
+        """
+        known = self.rows.dropna(subset=[*self.keys, self.on]).select(
+            *self.keys, self.on, *self.tie_breakers, F.struct(*self.values).alias("_known")
+        )
+        asked, n_known = lookups.distinct() if distinct else lookups, known.count()
+        if self._can_broadcast(n_known):
+            answered = self._search(asked, known, n_known, inclusive)
+        else:
+            answered = self._merge(asked, lookups, known, id_column, inclusive)
+        return answered.select(*lookups.columns, "_known.*")
+
+    def _can_broadcast(self, n_rows: int) -> bool:
+        limit = int(self.rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+        types = [self.rows.schema[name].dataType for name in (*self.keys, self.on, *self.values)]
+        return all(isinstance(each, _FIXED_WIDTH) for each in types) and n_rows * len(types) * _FIELD_BYTES < limit
+
+    def _search(self, asked: DataFrame, known: DataFrame, n_known: int, inclusive: bool) -> DataFrame:
+        ordering = Ordering(self.keys, [self.on, *self.tie_breakers])
+        states = ordering.scan(known, _known=self.pick("_known"), _place=running_sum(F.lit(1)))
+        moments = known.groupBy(*self.keys).agg(F.sort_array(F.collect_list(self.on)).alias("_moments"))
+        with_moments = asked.join(F.broadcast(moments), list(self.keys), "left")
+        placed = search_sorted(with_moments, "_moments", F.col(self.on), n_known, "_place", inclusive)
+        place = [*self.keys, "_place"]
+        return placed.join(F.broadcast(states.select(*place, "_known").dropDuplicates(place)), place, "left")
+
+    def _merge(self, asked: DataFrame, like: DataFrame, known: DataFrame, id_column: str, inclusive: bool) -> DataFrame:
+        def timeline(lookups: DataFrame) -> DataFrame:
+            turns = lookups.withColumn("_turn", F.lit(1 if inclusive else -1))
+            return turns.unionByName(known.withColumn("_turn", F.lit(0)), allowMissingColumns=True)
 
-    like = timeline(lookups if lookups_like is None else lookups_like)
-    ordering = Ordering.balanced(like, keys, ["ts", "_turn", *tie_breakers, lookup_id])
-    answered = ordering.scan(timeline(lookups.distinct() if distinct else lookups), _known=pick("_known"))
-    return answered.where(F.col("_turn") != 0).select(*lookups.columns, "_known.*")
+        ordering = Ordering.balanced(timeline(like), self.keys, [self.on, "_turn", *self.tie_breakers, id_column])
+        return ordering.scan(timeline(asked), _known=self.pick("_known")).where(F.col("_turn") != 0)

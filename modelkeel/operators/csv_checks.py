@@ -8,57 +8,58 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelkeel.functions.numeric import is_finite
+from modelkeel.functions.numeric import is_finite, quoted
+from modelkeel.operators.features import feature_name
 from modelkeel.sources.tables import FEATURES
 
 # A decimal number in ASCII digits, with optional sign and exponent.
 DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+# The usual spelling of a number, which is too short to overflow.
+PLAIN_DECIMAL = r"-?+[0-9]{1,99}+\.?+[0-9]{0,99}+"
 # How a missing value may be written, in lower case.
 MISSING = ("", "nan")
 
 
+def _is_acceptable(field: Column) -> Column:
+    text = F.trim(field)
+    return F.when(text.rlike(rf"\A{DECIMAL}\z"), is_finite(text.try_cast("double"))).otherwise(F.lower(text).isin(*MISSING))
+
+
 def check_lines(lines: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Judge every line below the header and parse the good ones.
 
     Adds ``verdict`` (the first of blank, header, field_count, bad_number and bad_target that
     applies, else ok), ``n_fields`` and ``bad_column``; and for good lines ``n_missing``, the typed
-    features and ``target``. Fields are split at every comma; spaces around them are ignored.
+    features and ``target``. Fields are split at every comma; spaces around them are ignored. One
+    pattern passes the usual line, and only the others are looked at field by field.
     """
-    width = len(features)
-    fields, verdict = F.col("_fields"), F.col("verdict")
-    target = F.get(fields, width)
-
-    def is_acceptable(field):
-        return F.when(field.rlike(rf"\A{DECIMAL}\z"), is_finite(field.try_cast("double"))).otherwise(
-            F.lower(field).isin(*MISSING)
-        )
-
-    first_bad = F.array_position(F.transform(F.slice(fields, 1, width), is_acceptable), False)
+    width, fields, usual, verdict = len(features), F.col("_fields"), F.col("_usual"), F.col("verdict")
+    first_bad = F.array_position(F.transform(F.slice(fields, 1, width), _is_acceptable), False).cast("int") - 1
     judged = (
         lines.where(F.col("line_no") != 1)
-        .withColumn("_fields", F.transform(F.split("line_text", ","), lambda field: F.trim(field)))
-        .withColumns({"n_fields": F.size(fields), "_first_bad": first_bad.cast("int")})
+        .withColumn("_fields", F.split("line_text", ","))
+        .withColumn("_usual", F.col("line_text").rlike(rf"\A({PLAIN_DECIMAL},){{{width}}}[01]\z"))
+        .withColumns({"n_fields": F.size(fields), "feature_no": F.when(~usual, first_bad)})
         .withColumn(
             "verdict",
-            F.when(F.trim("line_text") == "", "blank")
-            .when(fields == F.lit([*features, "target"]), "header")
+            F.when(usual, "ok")
+            .when(F.trim("line_text") == "", "blank")
+            .when(F.array_join(F.transform(fields, lambda field: F.trim(field)), ",") == ",".join([*features, "target"]), "header")
             .when(F.col("n_fields") != width + 1, "field_count")
-            .when(F.col("_first_bad") > 0, "bad_number")
-            .when(~target.isin("0", "1"), "bad_target")
+            .when(F.col("feature_no") >= 0, "bad_number")
+            .when(~F.trim(F.get(fields, width)).isin("0", "1"), "bad_target")
             .otherwise("ok"),
         )
+        .withColumn("bad_column", F.when(verdict == "bad_number", feature_name(features)).when(verdict == "bad_target", "target"))
+        .withColumn("_fields", F.when(verdict == "ok", fields))
     )
-    bad_feature = F.get(F.lit(list(features)), F.col("_first_bad") - 1)
-    values = {name: F.nanvl(F.get(fields, place).try_cast("double"), F.lit(None)) for place, name in enumerate(features)}
-    parsed = values | {
-        "target": target.try_cast("int"),
-        "n_missing": F.size(F.filter(fields, lambda field: F.lower(field).isin(*MISSING))),
-    }
+    values = [f"nanvl(try_cast(get(_fields, {place}) AS double), NULL) AS {quoted(name)}" for place, name in enumerate(features)]
+    n_missing = F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in features))
     return (
-        judged.withColumn("bad_column", F.when(verdict == "bad_number", bad_feature).when(verdict == "bad_target", "target"))
-        .withColumns({name: F.when(verdict == "ok", value) for name, value in parsed.items()})
-        .drop("_fields", "_first_bad")
+        judged.selectExpr("*", *values, f"try_cast(get(_fields, {width}) AS int) AS target")
+        .withColumn("n_missing", F.when(verdict == "ok", n_missing))
+        .drop("_fields", "_usual", "feature_no")
     )

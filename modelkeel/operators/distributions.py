@@ -1,7 +1,7 @@
-"""Exact distances between the feature distributions of batches and of reference data.
+"""Distances between the feature distributions of batches and of reference data.
 
-The reference is never copied once per batch. A batch's distribution function is flat between the
-batch's own values while the reference's only rises, so every distance here can be read at the
+The reference data is never copied once per batch. A batch's distribution function is flat between
+the batch's own values while the reference's only rises, so every distance here can be read at the
 batch's values alone. The work is that of sorting both sides once, whatever the number of batches.
 """
 
@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelkeel.functions.numeric import finite_or_null
+from modelkeel.functions.numeric import double_array, finite_or_null
+from modelkeel.operators.asof import History
 from modelkeel.operators.features import finite_values, long_form
-from modelkeel.operators.ordered import Ordering, group_sum, latest, previous, running_sum
+from modelkeel.operators.ordered import Ordering, Scan, group_sum, running_sum, tied_sum
 from modelkeel.operators.profiling import summarise_features
 from modelkeel.operators.scaling import moments
 from modelkeel.session import materialize, pin
@@ -28,83 +28,51 @@ KS_QUANTILES = 200
 KS_ACCURACY = 1000
 
 
-@dataclass(frozen=True)
-class Reference:
-    """Reference data, and the frequency ``n`` of each finite ``value`` of each ``feature_no`` in it."""
+def value_ordering(rows: DataFrame, features: Sequence[str], fineness: int = 1) -> Ordering:
+    """The ordering of a wide table's values within each feature."""
+    values = finite_values(rows, [], features)
+    return Ordering.balanced(values, ["feature_no"], ["value"], n_rows=rows.count(), copies=len(features), fineness=fineness)
 
-    rows: DataFrame
-    features: Sequence[str]
-    n_rows: int
-    counts: DataFrame
 
-    @classmethod
-    def of(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> Reference:
-        """Describe ``rows``. Equal values are collapsed before any shuffle, so ties cause no skew."""
-        require_columns(rows, features, "the reference data")
-        counts = finite_values(rows, [], features).groupBy("feature_no", "value").agg(F.count("*").alias("n"))
-        return cls(rows, features, rows.count(), counts)
+def if_comparable(measure: Column) -> Column:
+    """The measure, or null if either side has no finite value."""
+    return F.when((F.col("n_reference") > 0) & (F.col("n_batch") > 0), measure)
 
-    def materialized(self) -> Reference:
-        """The same reference with its counts stored, for use in more than one comparison."""
-        return replace(self, counts=materialize(self.counts))
 
+def _value_counts(reference: DataFrame, batches: DataFrame, batch: str, features: Sequence[str]) -> tuple[DataFrame, Ordering]:
+    """The frequency ``n`` of each value in each batch and, under a null batch, in the reference.
 
-def value_ordering(rows: DataFrame, keys: Sequence[str], features: Sequence[str], n_rows: int) -> Ordering:
-    """The ordering by value within each feature and group of a wide table of ``n_rows`` rows."""
-    values = finite_values(rows, keys, features)
-    return Ordering.balanced(values, ["feature_no", *keys], ["value"], n_rows, copies=len(features))
-
-
-def _merged_steps(reference: Reference, batches: DataFrame, batch: str) -> tuple[DataFrame, Ordering]:
-    """The distinct values of both sides, and the ordering in which a reference value precedes its equals.
-
-    Batch rows carry ``n``, ``up_to`` and ``n_batch``; reference rows ``reference_n``. Non-finite
-    values of a batch become one row with a null value and n = 0, so that no feature goes missing.
+    Equal values collapse before the shuffle, so ties cause no skew. Values that aren't finite become
+    one row with a null value and n = 0, so that no feature goes missing.
     """
-    features = reference.features
+    require_columns(reference, features, "the reference data")
     require_columns(batches, [batch, *features], "the batches")
-    n_rows = batches.count()
-    counts = (
-        long_form(batches, [batch], features)
-        .withColumn("value", finite_or_null("value"))
-        .groupBy(batch, "feature_no", "value")
-        .agg(F.count("value").alias("n"))
-    )
-    steps = value_ordering(batches, [batch], features, n_rows).scan(counts, up_to=running_sum("n"), n_batch=group_sum("n"))
-    merged = steps.unionByName(reference.counts.withColumnRenamed("n", "reference_n"), allowMissingColumns=True)
-    both = batches.select(batch, *features).unionByName(reference.rows.select(*features), allowMissingColumns=True)
-    like = finite_values(both, [batch], features)
-    return merged, Ordering.balanced(like, ["feature_no"], ["value", batch], n_rows + reference.n_rows, len(features))
+    both = batches.select(batch, *features).unionByName(reference.select(*features), allowMissingColumns=True)
+    values = long_form(both, [batch], features).withColumn("value", finite_or_null("value"))
+    return values.groupBy(batch, "feature_no", "value").agg(F.count("value").alias("n")), value_ordering(both, features)
 
 
-def _with_reference_counts(merged: DataFrame, ordering: Ordering, **more_scans) -> DataFrame:
-    """Add ``n_reference`` and the reference's counts ``reference_at`` and ``reference_up_to`` each value."""
-    reference_n = F.col("reference_n")
-    scanned = ordering.scan(
-        merged,
-        reference_up_to=running_sum(reference_n),
-        n_reference=group_sum(reference_n),
-        nearest_value=latest(F.when(reference_n.isNotNull(), F.col("value"))),
-        nearest_n=latest(reference_n),
-        **more_scans,
-    )
-    return scanned.withColumns(
-        {
-            "reference_up_to": F.coalesce("reference_up_to", F.lit(0)),
-            "n_reference": F.coalesce("n_reference", F.lit(0)),
-            "reference_at": F.when(F.col("nearest_value") == F.col("value"), F.col("nearest_n")).otherwise(0),
-        }
-    ).drop("nearest_value", "nearest_n")
+def _distribution_scans(batch: str) -> dict[str, Scan]:
+    """For each value: its side's count ``up_to`` it and size, and the same of the reference."""
+    in_reference = F.when(F.isnull(batch), F.col("n")).otherwise(0)
+    return {
+        "up_to": running_sum("n").within(batch),
+        "n_batch": group_sum("n").within(batch),
+        "reference_at": tied_sum(in_reference),
+        "reference_up_to": running_sum(in_reference),
+        "n_reference": group_sum(in_reference),
+    }
 
 
-def ks_statistics(reference: Reference, batches: DataFrame, batch: str = "batch_ts") -> DataFrame:
+def ks_statistics(reference: DataFrame, batches: DataFrame, batch: str = "batch_ts", features: Sequence[str] = FEATURES) -> DataFrame:
     """Per batch and ``feature_no``: both sizes, the two-sample ``ks`` statistic and ``outside_share``.
 
     The largest gap between the distribution functions lies at, or just below, a value of the batch.
     ``outside_share`` is the share of the batch beyond the reference's range. Both are null if a
     side has no finite value.
     """
-    steps = _with_reference_counts(*_merged_steps(reference, batches, batch)).where(F.col("n").isNotNull())
+    counts, ordering = _value_counts(reference, batches, batch, features)
+    steps = ordering.scan(counts, **_distribution_scans(batch)).where(F.isnotnull(batch))
     n, up_to, reference_up_to = F.col("n"), F.col("up_to"), F.col("reference_up_to")
     reference_below = reference_up_to - F.col("reference_at")
 
@@ -114,76 +82,73 @@ def ks_statistics(reference: Reference, batches: DataFrame, batch: str = "batch_
     outside = F.when((reference_up_to == 0) | (reference_below == F.col("n_reference")), n).otherwise(0)
     return steps.groupBy(batch, "feature_no", "n_reference", "n_batch").agg(
         F.max(F.greatest(gap(up_to, reference_up_to), gap(up_to - n, reference_below))).alias("ks"),
-        F.when(F.col("n_reference") > 0, F.try_divide(F.sum(outside), "n_batch")).alias("outside_share"),
+        if_comparable(F.try_divide(F.sum(outside), "n_batch")).alias("outside_share"),
     )
 
 
-def shape_distances(reference: Reference, batches: DataFrame, batch: str = "batch_ts") -> DataFrame:
-    """Per batch and ``feature_no``: the ``wasserstein`` and ``jensen_shannon`` distances.
-
-    Also ``n_distinct``, over both sides together, and ``reference_std``. The distances are null if a
-    side has no finite value.
+def shape_distances(reference: DataFrame, batches: DataFrame, batch: str = "batch_ts", features: Sequence[str] = FEATURES) -> DataFrame:
+    """Per batch and ``feature_no``: the exact ``wasserstein`` and ``jensen_shannon`` distances.
 
-    Wasserstein is the area between the distribution functions. Let G be the integral of the
-    reference's. Between two batch values the batch's function is a constant level, and the area
-    there follows from G at both ends and at the point where the reference crosses that level.
+    Also both sizes, ``reference_std``, and ``n_distinct`` over both sides together. The distances
+    are null if a side has no finite value.
     """
-    merged, ordering = _merged_steps(reference, batches, batch)
-    spreads = pin(moments(reference.rows, [], reference.features).select("feature_no", "mean", "variance"))
+    counts, ordering = _value_counts(reference, batches, batch, features)
+    spreads = pin(moments(reference, [], features).select("feature_no", "mean", F.sqrt("variance").alias("reference_std")))
     # x is the value less the reference's mean, which keeps the running sums small and accurate.
-    centred = merged.join(F.broadcast(spreads.drop("variance")), "feature_no", "left")
-    centred = centred.withColumn("x", F.col("value") - F.col("mean")).drop("mean")
-    x, reference_n = F.col("x"), F.col("reference_n")
-    scanned = _with_reference_counts(
+    centred = counts.join(F.broadcast(spreads), "feature_no", "left").select(
+        *counts.columns, (F.col("value") - F.col("mean")).alias("x")
+    )
+    of_reference = F.isnull(batch) & (F.col("n") > 0)
+    scanned = ordering.scan(
         centred,
-        ordering,
-        x_up_to=running_sum(reference_n * x),
-        x_total=group_sum(reference_n * x),
-        reference_distinct=group_sum(F.when(reference_n.isNotNull(), 1)),
+        **_distribution_scans(batch),
+        x_up_to=running_sum(F.when(of_reference, F.col("n") * F.col("x")).otherwise(0)),
+        reference_distinct=group_sum(of_reference.cast("int")),
     )
-    integral = F.try_divide(x * F.col("reference_up_to") - F.col("x_up_to"), "n_reference")
-    points = materialize(scanned.withColumn("point", F.struct(x, integral.alias("integral"))).drop("x", "x_up_to"))
-    steps = _with_crossings(points, batch)
-
-    here, before = F.col("point"), F.col("before")
-    crossing = F.least(F.greatest("crossing", before), here)
-    between = (
-        (before["integral"] - crossing["integral"])
-        + (here["integral"] - crossing["integral"])
-        - F.col("level") * ((before["x"] - crossing["x"]) + (here["x"] - crossing["x"]))
+    integral = F.try_divide(F.col("x") * F.col("reference_up_to") - F.col("x_up_to"), "n_reference")
+    steps = materialize(scanned.withColumn("integral", integral).drop("value", "x_up_to"))
+
+    keys, batch_steps = [batch, "feature_no"], steps.where(F.isnotnull(batch))
+    only_in_batch = F.count_if((F.col("n") > 0) & (F.col("reference_at") == 0))
+    return (
+        batch_steps.groupBy(*keys, "n_reference", "n_batch")
+        .agg((F.max("reference_distinct") + only_in_batch).alias("n_distinct"), if_comparable(_jensen_shannon()).alias("jensen_shannon"))
+        .join(_wasserstein(batch_steps, steps.where(of_reference), batch), keys, "left")
+        .join(F.broadcast(spreads.drop("mean")), "feature_no", "left")
     )
-    beyond = here["integral"] - (here["x"] - F.try_divide("x_total", "n_reference"))
-    area = F.coalesce(between, here["integral"]) + F.when(F.col("up_to") == F.col("n_batch"), beyond).otherwise(0)
 
+
+def _jensen_shannon() -> Column:
+    """The aggregate over a batch's values. What only the reference has adds its share times ln 2."""
     p, q = F.try_divide("reference_at", "n_reference"), F.try_divide("n", "n_batch")
-    shared = sum(F.when(side > 0, side * F.log(2 * side / (p + q))).otherwise(0) for side in (p, q))
-    only_in_reference = F.try_divide(F.col("n_reference") - F.sum("reference_at"), "n_reference")
-    divergence = (F.sum(shared) + only_in_reference * math.log(2)) / 2
+    at_value = sum(F.when(side > 0, side * F.log(2 * side / (p + q))).otherwise(0) for side in (p, q))
+    elsewhere = F.try_divide(F.col("n_reference") - F.sum("reference_at"), "n_reference") * math.log(2)
+    return F.sqrt(F.greatest((F.sum(at_value) + elsewhere) / 2, F.lit(0.0)))
 
-    comparable = (F.col("n_reference") > 0) & (F.col("n_batch") > 0)
-    only_in_batch = F.count_if((F.col("n") > 0) & (F.col("reference_at") == 0))
-    distances = steps.groupBy(batch, "feature_no", "n_reference", "n_batch").agg(
-        (F.max("reference_distinct") + only_in_batch).alias("n_distinct"),
-        F.when(comparable, F.greatest(F.sum(area), F.lit(0.0))).alias("wasserstein"),
-        F.when(comparable, F.sqrt(F.greatest(divergence, F.lit(0.0)))).alias("jensen_shannon"),
+
+def _wasserstein(batch_steps: DataFrame, reference_steps: DataFrame, batch: str) -> DataFrame:
+    """The area between each batch's distribution function and the reference's, F.
+
+    Between two of its values a batch stays at some level c. With G the ``integral`` of F, the area
+    there is the change of H(x) = G(x) - cx, taken negatively while F is below c. So each batch value
+    adds a signed H for the level that ends at it and subtracts one for the level that starts at it.
+    Where the signs at the two ends of a level differ, F crosses it, and the least H is taken off
+    twice. Only those few crossings have to be looked up among the reference's values.
+    """
+    keys = [batch, "feature_no"]
+    edges = batch_steps.where((F.col("n") > 0) & (F.col("n_reference") > 0)).select(
+        "*", F.expr("stack(2, 1, up_to - n, -1, up_to) AS (direction, height)")
     )
-    deviations = spreads.select("feature_no", F.sqrt("variance").alias("reference_std"))
-    return distances.join(F.broadcast(deviations), "feature_no", "left")
-
-
-def _with_crossings(points: DataFrame, batch: str) -> DataFrame:
-    """The batch rows, each with the point ``before`` it, the ``level`` between, and its ``crossing``."""
-    own = points.where(F.col("n").isNotNull()).withColumn("level", F.try_divide(F.col("up_to") - F.col("n"), "n_batch"))
-    ordering = Ordering.balanced(own, ["feature_no", batch], ["value"])
-    paired = ordering.scan(own, before=previous(F.when(F.col("n") > 0, F.col("point"))))
-    rises = points.where(F.col("n").isNull()).select(
-        "feature_no",
-        ((F.col("reference_up_to") - F.col("reference_n")) / F.col("n_reference")).alias("level"),
-        F.col("point").alias("crossing"),
+    level = F.col("height") / F.col("n_batch")
+    weight = F.col("direction") * F.when(F.col("reference_up_to") / F.col("n_reference") > level, 1).otherwise(-1)
+    crossings = edges.groupBy(*keys, level.alias("level")).agg(F.sum(weight).alias("weight")).where(F.col("weight") != 0)
+    rises = reference_steps.withColumn("level", (F.col("up_to") - F.col("n")) / F.col("n_reference"))
+    located = History(rises, ["feature_no"], ["x", "integral"], on="level").look_up(materialize(crossings), batch)
+    terms = edges.select(*keys, weight.alias("weight"), level.alias("level"), "x", "integral").unionByName(
+        located.withColumn("weight", -F.col("weight"))
     )
-    by_level = Ordering.balanced(own.unionByName(rises, allowMissingColumns=True), ["feature_no"], ["level", batch])
-    crossed = by_level.scan(paired.unionByName(rises, allowMissingColumns=True), crossing=latest("crossing"))
-    return crossed.where(F.col("n").isNotNull())
+    area = F.sum(F.col("weight") * (F.col("integral") - F.col("level") * F.col("x")))
+    return terms.groupBy(*keys).agg(F.greatest(area, F.lit(0.0)).alias("wasserstein"))
 
 
 def paired_ks(counts: DataFrame, ordering: Ordering, left: str, right: str, *aggregates: Column) -> DataFrame:
@@ -206,15 +171,11 @@ def estimated_ks(reference: DataFrame, batches: DataFrame, features: Sequence[st
     Each side is read once and only quantile summaries are shuffled. Their error bound is
     deterministic and holds for any distribution, ties included.
     """
-    levels = F.expr(f"array({', '.join(f'{(step + 0.5) / KS_QUANTILES}D' for step in range(KS_QUANTILES))})")
+    levels = double_array((step + 0.5) / KS_QUANTILES for step in range(KS_QUANTILES))
 
     def summarised(rows: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
-        return summarise_features(
-            rows,
-            keys,
-            features,
-            lambda value: {f"n_{side}": F.count(value), side: F.percentile_approx(value, levels, KS_ACCURACY)},
-        )
+        aggregates = {f"n_{side}": "count({value})", side: f"percentile_approx({{value}}, {levels}, {KS_ACCURACY})"}
+        return summarise_features(rows, keys, features, aggregates)
 
     keys = ["batch_ts", "feature_no", "n_reference", "n_batch"]
     both = summarised(batches, ["batch_ts"], "batch").join(F.broadcast(summarised(reference, [], "reference")), "feature_no")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,10 +11,9 @@ from modelkeel.functions.clock import DAY, HOUR, floor_time, shift_time, utc_dat
 from modelkeel.functions.labels import is_probability
 from modelkeel.functions.numeric import is_finite
 from modelkeel.operators import psi
-from modelkeel.operators.distributions import Reference, ks_statistics, paired_ks, shape_distances
+from modelkeel.operators.distributions import if_comparable, ks_statistics, paired_ks, shape_distances
 from modelkeel.operators.features import feature_name, shift_features
 from modelkeel.operators.ordered import Ordering, latest, remaining_sum, running_sum
-from modelkeel.session import pin
 from modelkeel.settings import DriftRule
 from modelkeel.sources.tables import FEATURES
 
@@ -31,25 +29,19 @@ DATASET_DRIFT_SHARE = 0.5
 MIN_DEVIATION = 0.001
 
 
-@dataclass(frozen=True)
 class DriftCheck:
-    """Reference data prepared once, against which any number of batches can be scored."""
+    """Reference data, with its deciles found once, against which any number of batches can be scored."""
 
-    reference: Reference
-    bins: DataFrame
-
-    @classmethod
-    def against(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> DriftCheck:
-        """Count the reference's values and find its deciles."""
-        reference = Reference.of(rows, features).materialized()
-        return cls(reference, pin(psi.reference_bins(rows, psi.exact_deciles(reference), features)))
+    def __init__(self, reference: DataFrame, features: Sequence[str] = FEATURES) -> None:
+        self.reference, self.features = reference, features
+        self.bins = psi.exact_bins(reference, features)
 
     def scores(self, batches: DataFrame, batch: str = "batch_ts") -> DataFrame:
         """``ks`` and ``psi`` per batch and feature; null where a side has no finite value."""
-        keys, features = [batch, "feature_no"], self.reference.features
-        ks = ks_statistics(self.reference, batches, batch).select(*keys, "ks")
-        index = psi.compare_bins(self.bins, batches, batch, features).select(*keys, psi.stability_index())
-        return ks.join(index, keys).select(*keys, feature_name(features), "ks", "psi")
+        keys = [batch, "feature_no"]
+        ks = ks_statistics(self.reference, batches, batch, self.features).select(*keys, "ks")
+        index = psi.compare_bins(self.bins, batches, batch, self.features).select(*keys, psi.stability_index())
+        return ks.join(index, keys).select(*keys, feature_name(self.features), "ks", "psi")
 
 
 def has_drifted(ks_mean: Column, psi_mean: Column, rule: DriftRule) -> Column:
@@ -84,18 +76,18 @@ def shift_backtest(
     """Score the data against shifted copies of itself, to see from what shift on the rule fires."""
     copies = rows.withColumn("shift_size", F.explode(F.lit([float(shift) for shift in shifts])))
     shifted = shift_features(copies, F.col("shift_size"), features)
-    return with_verdict(DriftCheck.against(rows, features).scores(shifted, "shift_size"), rule, "shift_size")
+    return with_verdict(DriftCheck(rows, features).scores(shifted, "shift_size"), rule, "shift_size")
 
 
-def column_report(reference: Reference, batches: DataFrame) -> DataFrame:
+def column_report(reference: DataFrame, batches: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Which features of each batch have drifted, each by a distance that suits it, and whether most have."""
     categorical = F.col("n_distinct") <= MAX_CATEGORIES
     normalised = F.col("wasserstein") / F.greatest("reference_std", F.lit(MIN_DEVIATION))
     method = F.when(categorical, "jensen_shannon").otherwise("wasserstein")
-    scored = shape_distances(reference, batches).select(
+    scored = shape_distances(reference, batches, features=features).select(
         "batch_ts",
-        feature_name(reference.features),
-        psi.if_comparable(method).alias("method"),
+        feature_name(features),
+        if_comparable(method).alias("method"),
         F.when(categorical, F.col("jensen_shannon")).otherwise(normalised).alias("score"),
     )
     return (
@@ -105,11 +97,12 @@ def column_report(reference: Reference, batches: DataFrame) -> DataFrame:
     )
 
 
-def serving_skew(reference: Reference, served: DataFrame) -> DataFrame:
+def serving_skew(reference: DataFrame, served: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Per hour and feature, how far the values that were served at ``ts`` lie from the reference's."""
-    statistics = ks_statistics(reference, served.withColumn("hour_start", floor_time("ts", HOUR)), "hour_start")
+    hourly = served.withColumn("hour_start", floor_time("ts", HOUR))
+    statistics = ks_statistics(reference, hourly, "hour_start", features)
     n_served = F.col("n_batch").alias("n_served")
-    return statistics.select("hour_start", feature_name(reference.features), n_served, "n_reference", "ks", "outside_share")
+    return statistics.select("hour_start", feature_name(features), n_served, "n_reference", "ks", "outside_share")
 
 
 def daily_score_drift(predictions: DataFrame) -> DataFrame:

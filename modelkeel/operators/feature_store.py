@@ -12,7 +12,8 @@ from pyspark.sql.types import IntegralType, NumericType, TimestampType
 
 from modelkeel.errors import InputError
 from modelkeel.functions.clock import DAY, seconds_between, shift_time, utc_date
-from modelkeel.operators.asof import asof_join
+from modelkeel.operators.asof import History
+from modelkeel.operators.features import as_floats
 from modelkeel.operators.ordered import running_max
 from modelkeel.sources.tables import FEATURES, feature_fields, require_columns
 
@@ -49,8 +50,7 @@ class FeatureView:
 
     def records(self, rows: DataFrame) -> DataFrame:
         """The rows that have an entity and an event time, in the view's schema."""
-        floats = [F.col(name).cast("float") for name in self.features]
-        return rows.where(_is_placed()).select("row_id", *PRECEDENCE, *floats, F.col("target").cast("bigint"))
+        return rows.where(_is_placed()).selectExpr("row_id", *PRECEDENCE, *as_floats(self.features), "bigint(target) AS target")
 
     def expires_at(self) -> Column:
         """The last moment at which a record is valid."""
@@ -83,17 +83,10 @@ def point_in_time_features(predictions: DataFrame, rows: DataFrame, view: Featur
     """
     values = ["record_id", "event_ts", *view.features]
     lookups = predictions.select("prediction_id", "row_id", "ts", "target")
-    joined = asof_join(
-        lookups,
-        view.records(rows).withColumn("ts", F.col("event_ts")),
-        keys=["row_id"],
-        lookup_id="prediction_id",
-        values=values,
-        tie_breakers=["batch_ts", "record_id"],
-        distinct=True,
-    )
-    valid = F.col("ts") <= view.expires_at()
-    return joined.select(*lookups.columns, *[F.when(valid, F.col(name)).alias(name) for name in values])
+    history = History(view.records(rows).withColumn("ts", F.col("event_ts")), ["row_id"], values, ["batch_ts", "record_id"])
+    joined = history.look_up(lookups, "prediction_id", distinct=True)
+    unexpired = F.when(F.col("ts") <= view.expires_at(), F.struct(*values))
+    return joined.withColumn("record", unexpired).select(*lookups.columns, "record.*")
 
 
 def lookup_freshness(predictions: DataFrame, rows: DataFrame, view: FeatureView = FeatureView()) -> DataFrame:
@@ -102,17 +95,9 @@ def lookup_freshness(predictions: DataFrame, rows: DataFrame, view: FeatureView
     A record becomes visible once it has both happened and been delivered, and a lookup gets the
     newest event time that is visible. A late record thus never makes an entity look older.
     """
-    arrivals = view.records(rows).select("row_id", F.greatest("event_ts", "batch_ts").alias("ts"), "event_ts")
-    joined = asof_join(
-        predictions.select("prediction_id", "model_id", "row_id", "ts"),
-        arrivals,
-        keys=["row_id"],
-        lookup_id="prediction_id",
-        values=["event_ts"],
-        tie_breakers=["event_ts"],
-        distinct=True,
-        pick=running_max,
-    )
+    arrivals = view.records(rows).withColumn("ts", F.greatest("event_ts", "batch_ts"))
+    history = History(arrivals, ["row_id"], ["event_ts"], tie_breakers=["record_id"], pick=running_max)
+    joined = history.look_up(predictions.select("prediction_id", "model_id", "row_id", "ts"), "prediction_id", distinct=True)
     fresh = F.col("ts") <= view.expires_at()
     return joined.groupBy("model_id", utc_date("ts").alias("lookup_date")).agg(
         F.count("*").alias("n_lookups"),

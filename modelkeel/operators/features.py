@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.functions.labels import is_label
-from modelkeel.functions.numeric import all_of, is_finite
+from modelkeel.functions.numeric import all_of, finite_test, is_finite, quoted
 from modelkeel.sources.tables import FEATURES, require_columns
 
 # Keys, times, the split and the label describe an example but are never inputs of a model.
@@ -27,7 +27,7 @@ def feature_name(features: Sequence[str] = FEATURES) -> Column:
 
 def long_form(rows: DataFrame, ids: Sequence[Column | str] = (), features: Sequence[str] = FEATURES) -> DataFrame:
     """One row per input row and feature: the ids, ``feature_no`` and ``value``."""
-    values = F.array(*features).cast("array<double>")
+    values = F.expr(f"array({', '.join(map(quoted, features))})").cast("array<double>")
     return rows.select(*ids, F.posexplode(values).alias("feature_no", "value"))
 
 
@@ -45,26 +45,29 @@ def unpivot(rows: DataFrame, ids: Sequence[str], features: Sequence[str] = FEATU
     return rows.unpivot(list(ids), list(features), "feature", "feature_value").withColumn("value_kind", kind)
 
 
-def is_complete(features: Sequence[Column | str] = FEATURES) -> Column:
+def is_complete(features: Sequence[str] = FEATURES) -> Column:
     """Whether every feature is finite."""
-    return all_of(map(is_finite, features))
+    return all_of([F.expr(" AND ".join(map(finite_test, features)))])
 
 
-def is_trainable(features: Sequence[Column | str] = FEATURES) -> Column:
+def is_trainable(features: Sequence[str] = FEATURES) -> Column:
     """Whether a row is complete and labelled."""
     return all_of([is_label(), is_complete(features)])
 
 
+def as_floats(features: Sequence[str]) -> list[str]:
+    """Expressions for ``selectExpr`` that round the features to 32 bits."""
+    return [f"float({name}) AS {name}" for name in map(quoted, features)]
+
+
 def assemble(rows: DataFrame, feature_order: Sequence[str]) -> DataFrame:
     """The model's input matrix: ``row_id``, a 32-bit vector in ``feature_order`` and the label.
 
     Values too large for 32 bits round to infinity, so their rows are left out as incomplete.
     """
     require_columns(rows, feature_order, "the examples")
-    floats = [F.col(name).cast("float") for name in feature_order]
-    return rows.where(is_trainable(floats)).select(
-        "row_id", F.array(*floats).alias("features"), F.col("target").alias("label")
-    )
+    usable = rows.selectExpr("row_id", *as_floats(feature_order), "target").where(is_trainable(feature_order))
+    return usable.select("row_id", F.array(*feature_order).alias("features"), F.col("target").alias("label"))
 
 
 def shift_features(rows: DataFrame, shift: Column | float, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelkeel.functions.clock import FIVE_MINUTES, floor_time, in_period_up_to, shift_time
-from modelkeel.functions.histogram import LATENCY_BOUNDS, bucket_quantile
-from modelkeel.functions.numeric import all_of, at_least, at_most, exceeds, finite_or_null, share
+from modelkeel.functions.histogram import LATENCY_BOUNDS, bucket_quantile, latency_bucket
+from modelkeel.functions.numeric import all_of, at_least, at_most, exceeds, share
 from modelkeel.functions.serving import ROUTES, is_routed, is_success, on_route
 from modelkeel.operators import registry, scraped
-from modelkeel.operators.asof import asof_join
+from modelkeel.operators.asof import History
 from modelkeel.operators.evaluation import auc_acceptable
-from modelkeel.operators.telemetry import distinct_requests
 from modelkeel.session import materialize
 from modelkeel.settings import PromotionRule, RollbackRule
 
@@ -37,15 +36,20 @@ def window_start() -> Column:
     return floor_time("ts", GATE_WINDOW).alias("window_start")
 
 
-def route_counts(requests: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Per group of distinct requests, each route's requests, successes and latency histogram.
+def graded(log: DataFrame, *columns: Column | str) -> DataFrame:
+    """The routed requests, cut down to the given columns and the three small facts that gates count."""
+    facts = [(F.col("route") == "canary").alias("on_canary"), is_success().alias("ok"), latency_bucket().alias("bucket")]
+    return log.where(is_routed()).select("request_id", "model_id", *columns, *facts)
+
+
+def route_counts(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of distinct ``graded`` requests, each route's requests, successes and latency histogram.
 
     Both routes are counted side by side, so they need no join, and counts of parts simply add up.
     """
-    latency = finite_or_null("latency_ms")
-    conditions = [F.lit(True), is_success(), latency.isNotNull(), *[latency <= bound for bound in LATENCY_BOUNDS]]
-    counts = [F.count_if((F.col("route") == route) & condition) for route in ROUTES for condition in conditions]
-    return requests.groupBy(*keys).agg(*[count.alias(name) for count, name in zip(counts, COUNT_COLUMNS, strict=True)])
+    conditions = ["true", "ok", "bucket IS NOT NULL", *[f"bucket <= {number}" for number in range(len(LATENCY_BOUNDS))]]
+    counts = [f"count_if({route} AND {condition})" for route in ("NOT on_canary", "on_canary") for condition in conditions]
+    return requests.groupBy(*keys).agg(*[F.expr(f"{count} AS {name}") for count, name in zip(counts, COUNT_COLUMNS, strict=True)])
 
 
 def measure(counts: DataFrame) -> DataFrame:
@@ -53,19 +57,14 @@ def measure(counts: DataFrame) -> DataFrame:
     measurements = {"n_primary": F.col("primary_n"), "canary_rps": F.col("canary_n_ok") / GATE_WINDOW.total_seconds()}
     for route in ROUTES:
         n, n_ok = F.col(f"{route}_n"), F.col(f"{route}_n_ok")
-        cumulative = [F.col(f"{route}_le_{bound}") for bound in LATENCY_BOUNDS]
         measurements[f"{route}_error"] = share(n - n_ok, n)
-        measurements[f"{route}_p90"] = bucket_quantile(cumulative, F.col(f"{route}_n_timed"), 90)
+        measurements[f"{route}_p90"] = bucket_quantile([f"{route}_le_{bound}" for bound in LATENCY_BOUNDS], f"{route}_n_timed", 90)
     return counts.withColumns(measurements).drop(*COUNT_COLUMNS)
 
 
-def _routed_requests(log: DataFrame, *columns: Column | str) -> DataFrame:
-    return distinct_requests(log.where(is_routed()), *columns, "model_id", "route", "status", "latency_ms")
-
-
 def measure_windows(log: DataFrame) -> DataFrame:
     """Measurements for every model and gate window with traffic."""
-    return measure(route_counts(_routed_requests(log, window_start()), _WINDOW_KEYS))
+    return measure(route_counts(graded(log, window_start()).distinct(), _WINDOW_KEYS))
 
 
 def measure_recent(deployments: DataFrame, log: DataFrame, now: datetime | None) -> DataFrame:
@@ -76,7 +75,7 @@ def measure_recent(deployments: DataFrame, log: DataFrame, now: datetime | None)
 
 def measure_requests(deployments: DataFrame, log: DataFrame) -> DataFrame:
     """Measurements for every deployed model from a log that holds one gate window of each."""
-    counts = route_counts(_routed_requests(log), ["model_id"])
+    counts = route_counts(graded(log).distinct(), ["model_id"])
     return measure(deployments.select("model_id").join(counts, "model_id", "left").fillna(0, list(COUNT_COLUMNS)))
 
 
@@ -132,17 +131,9 @@ def judge_rollback(measurements: DataFrame, rule: RollbackRule = RollbackRule())
 
 def replay_promotion(log: DataFrame, events: DataFrame, runs: DataFrame, rule: PromotionRule = PromotionRule()) -> DataFrame:
     """The promotion gate for every model and window, with the registry as it stood at the window's end."""
-    window_end = shift_time("window_start", GATE_WINDOW)
-    with_auc = asof_join(
-        materialize(measure_windows(log)).withColumn("ts", window_end),
-        materialize(registry.auc_delta_timeline(events, runs)),
-        keys=["model_id"],
-        lookup_id="window_start",
-        values=["auc_delta"],
-        tie_breakers=["position"],
-        inclusive=False,
-    )
-    return judge_promotion(with_auc.drop("ts"), rule)
+    history = History(materialize(registry.auc_delta_timeline(events, runs)), ["model_id"], ["auc_delta"], ["position"])
+    windows = materialize(measure_windows(log)).withColumn("ts", shift_time("window_start", GATE_WINDOW))
+    return judge_promotion(history.look_up(windows, "window_start", inclusive=False).drop("ts"), rule)
 
 
 def alert_spells(judged: DataFrame, length: timedelta = GATE_WINDOW) -> DataFrame:

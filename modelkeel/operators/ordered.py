@@ -4,7 +4,7 @@ A plain window function hands each group to one task, and here one model, entity
 hold a third of a table. An ``Ordering`` cuts such groups into slices of consecutive rows:
 
 1. A sample finds the large groups and the points at which to cut them. The points only balance
-   the work; the results are exact wherever they fall.
+   the work; every row takes part, and the results are exact wherever the points fall.
 2. Each slice is summarised, and the summaries are folded into two stand-in rows per slice: one for
    everything before it and one for everything after it.
 3. The window runs per slice, between its stand-ins, which are then dropped.
@@ -17,11 +17,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from enum import Enum
-from functools import reduce
+from enum import Enum, auto
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from modelkeel.functions.numeric import as_column
@@ -36,10 +35,22 @@ SAMPLES_PER_SLICE = 16
 
 
 class _Span(Enum):
-    UP_TO_ROW = "up to and including the row"
-    BEFORE_ROW = "before the row"
-    AFTER_ROW = "after the row"
-    WHOLE_GROUP = "the whole group"
+    """Which rows of its group a row gathers from."""
+
+    UP_TO = auto()
+    BEFORE = auto()
+    AFTER = auto()
+    TIED = auto()
+    ALL = auto()
+
+    def window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        """The frame. Looking ahead sorts backwards, as only frames with a fixed start take linear time."""
+        ordered = Window.partitionBy(*keys).orderBy(*(map(F.desc, order) if self is _Span.AFTER else order))
+        if self in (_Span.BEFORE, _Span.AFTER):
+            return ordered.rowsBetween(Window.unboundedPreceding, -1)
+        if self is _Span.ALL:
+            return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return ordered.rangeBetween(0 if self is _Span.TIED else Window.unboundedPreceding, 0)
 
 
 @dataclass(frozen=True)
@@ -53,84 +64,96 @@ class Scan:
     value: Column
     span: _Span
     fold: Callable[[str], Column] | None = None
+    subkeys: tuple[str, ...] = ()
+
+    def within(self, *subkeys: str) -> Scan:
+        """The same scan over only those rows of the group that also share these columns."""
+        return replace(self, subkeys=subkeys)
 
-    def over(self, column: str, keys: Sequence[str], order: Sequence[str]) -> Column:
-        """This scan as a window function on ``column``."""
-        window = Window.partitionBy(*keys)
-        if self.span is not _Span.WHOLE_GROUP:
-            # Looking ahead sorts backwards, because only frames with a fixed start take linear time.
-            direction = F.desc if self.span is _Span.AFTER_ROW else F.asc
-            end = Window.currentRow if self.span is _Span.UP_TO_ROW else -1
-            window = window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, end)
-        return (self.fold(column) if self.fold else F.last(column, ignorenulls=True)).over(window)
+    def gather(self, column: str) -> Column:
+        """The window function that computes this scan from ``column``."""
+        return self.fold(column) if self.fold else F.last(column, ignorenulls=True)
 
     def summary(self, column: str, order: Sequence[str]) -> Column:
         """The aggregate that tells other slices all they need to know about one slice."""
         if self.fold:
             return self.fold(column)
-        nearest = F.min_by if self.span is _Span.AFTER_ROW else F.max_by
-        return nearest(column, F.when(F.col(column).isNotNull(), F.struct(*order)))
+        nearest = F.min_by if self.span is _Span.AFTER else F.max_by
+        return nearest(column, F.when(F.isnotnull(column), F.struct(*order)))
 
 
 def running_sum(value: Column | str) -> Scan:
-    """The sum up to and including the row."""
-    return Scan(as_column(value), _Span.UP_TO_ROW, F.sum)
+    """The sum up to and including the row and those that tie with it."""
+    return Scan(as_column(value), _Span.UP_TO, F.sum)
 
 
 def running_max(value: Column | str) -> Scan:
-    """The greatest value up to and including the row."""
-    return Scan(as_column(value), _Span.UP_TO_ROW, F.max)
+    """The greatest value up to and including the row and those that tie with it."""
+    return Scan(as_column(value), _Span.UP_TO, F.max)
+
+
+def tied_sum(value: Column | str) -> Scan:
+    """The sum over the row and those that tie with it."""
+    return Scan(as_column(value), _Span.TIED, F.sum)
 
 
 def remaining_sum(value: Column | str) -> Scan:
     """The sum over the rows after the row."""
-    return Scan(as_column(value), _Span.AFTER_ROW, F.sum)
+    return Scan(as_column(value), _Span.AFTER, F.sum)
 
 
 def group_sum(value: Column | str) -> Scan:
     """The sum over the row's whole group."""
-    return Scan(as_column(value), _Span.WHOLE_GROUP, F.sum)
+    return Scan(as_column(value), _Span.ALL, F.sum)
 
 
 def latest(value: Column | str) -> Scan:
     """The last non-null value up to and including the row."""
-    return Scan(as_column(value), _Span.UP_TO_ROW)
+    return Scan(as_column(value), _Span.UP_TO)
 
 
 def previous(value: Column | str) -> Scan:
     """The last non-null value before the row."""
-    return Scan(as_column(value), _Span.BEFORE_ROW)
+    return Scan(as_column(value), _Span.BEFORE)
 
 
 def following(value: Column | str) -> Scan:
     """The first non-null value after the row."""
-    return Scan(as_column(value), _Span.AFTER_ROW)
+    return Scan(as_column(value), _Span.AFTER)
 
 
 @dataclass(frozen=True)
 class Ordering:
     """Groups by ``keys`` (null equals null), sorted ascending by ``order``, with large ones cut."""
 
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
+    keys: Sequence[str]
+    order: Sequence[str]
     cut_points: DataFrame | None = None
     most_cuts: int = 0
 
     @classmethod
     def balanced(
-        cls, like: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None, copies: int = 1
+        cls,
+        like: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        *,
+        n_rows: int | None = None,
+        copies: int = 1,
+        fineness: int = 1,
     ) -> Ordering:
         """Find and cut the large groups of ``like``.
 
         ``like`` is read twice and only has to resemble the rows scanned later, so pass the raw
-        input rather than the result of a shuffle. If it holds ``n_rows`` rows for each of
-        ``copies`` different keys, as an unpivoted table does, saying so spares the first read.
+        input rather than the result of a shuffle. If it holds ``n_rows`` rows for each of ``copies``
+        different keys, as an unpivoted table does, saying so spares the first read. ``fineness``
+        makes slices that many times smaller than a task needs them.
         """
-        whole = cls(tuple(keys), tuple(order))
         n_rows = like.count() if n_rows is None else n_rows
-        slice_rows = _slice_rows(like.sparkSession, n_rows * copies)
-        if n_rows <= slice_rows:
-            return whole
+        task_rows = _task_rows(like.sparkSession, n_rows * copies)
+        if n_rows <= task_rows:
+            return cls(keys, order)
+        slice_rows = max(task_rows // fineness, n_rows * copies // MAX_SLICES + 1)
         stride = min(SAMPLES_PER_SLICE, slice_rows)
         points = (
             like.select(*keys, *order)
@@ -143,14 +166,8 @@ class Ordering:
         found = points.toArrow()
         most_cuts = pc.max(pc.list_value_length(found["_cuts"])).as_py()
         if not most_cuts:
-            return whole
-        return replace(whole, cut_points=like.sparkSession.createDataFrame(found, points.schema), most_cuts=most_cuts)
-
-    def within(self, like: DataFrame, finer_keys: Sequence[str]) -> Ordering:
-        """The same order in finer groups, which only need looking at if a coarse group was large."""
-        if self.is_cut:
-            return Ordering.balanced(like, finer_keys, self.order)
-        return Ordering(tuple(finer_keys), self.order)
+            return cls(keys, order)
+        return cls(keys, order, like.sparkSession.createDataFrame(found, points.schema), most_cuts)
 
     @property
     def is_cut(self) -> bool:
@@ -158,64 +175,71 @@ class Ordering:
         return self.cut_points is not None
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """Add one column per scan. Rows that tie in the order are visited in no fixed sequence."""
-        rows = rows.withColumns({name: scan.value for name, scan in scans.items()})
-        if not self.is_cut:
-            return rows.withColumns({name: scan.over(name, self.keys, self.order) for name, scan in scans.items()})
-        sliced = self.with_slice(rows).withColumn("_side", F.lit(0))
-        framed = sliced.unionByName(self._stand_ins(rows, scans), allowMissingColumns=True)
-        keys, order = (*self.keys, "_slice"), ("_side", *self.order)
-        scanned = framed.withColumns({name: scan.over(name, keys, order) for name, scan in scans.items()})
-        return scanned.where(F.col("_side") == 0).drop("_side", "_slice")
+        """Add one column per scan, all in one shuffle. Looking before or after needs an order without ties."""
+        by_subkeys: dict[tuple[str, ...], dict[str, Scan]] = {}
+        for name, scan in sorted(scans.items(), key=lambda item: len(item[1].subkeys)):
+            by_subkeys.setdefault(scan.subkeys, {})[name] = scan
+        framed = rows = rows.withColumns({name: scan.value for name, scan in scans.items()})
+        keys, order = self.keys, self.order
+        if self.is_cut:
+            keys, order = [*keys, "_slice"], ["_side", *order]
+            framed, cut_rows = self.with_slice(rows).withColumn("_side", F.lit(0)), self.with_slice(rows, "inner")
+            for subkeys, alike in by_subkeys.items():
+                framed = framed.unionByName(self._stand_ins(cut_rows, subkeys, alike), allowMissingColumns=True)
+        for subkeys, alike in by_subkeys.items():
+            windows = {span: span.window([*keys, *subkeys], order) for span in {scan.span for scan in alike.values()}}
+            framed = framed.withColumns({name: scan.gather(name).over(windows[scan.span]) for name, scan in alike.items()})
+        return framed.where("_side = 0").drop("_side", "_slice") if self.is_cut else framed
 
     def settle(self, rows: DataFrame) -> DataFrame:
         """Store costly rows before scanning them if groups are cut, since a scan then reads them twice."""
         return materialize(rows) if self.is_cut else rows
 
-    def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``: how many of its group's cut points precede the row; null in uncut groups."""
-        if not self.is_cut:
-            return rows.withColumn("_slice", F.lit(None).cast("int"))
+    def with_slice(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Add ``_slice``, the number of the group's cut points before the row; "inner" keeps only cut groups."""
         if self.keys:
             points = self.cut_points.select(F.struct(*self.keys).alias("_group"), "_cuts")
-            rows = rows.join(F.broadcast(points), F.struct(*self.keys) == F.col("_group"), "left")
+            rows = rows.join(F.broadcast(points), F.struct(*self.keys) == F.col("_group"), how).drop("_group")
         else:
             rows = rows.withColumn("_cuts", self.cut_points.scalar())
-        # A binary search, unrolled into one projection per step so that it runs as generated code.
-        rows = rows.withColumns({"_place": F.struct(*self.order), "_slice": F.when(F.col("_cuts").isNotNull(), 0)})
-        for power in reversed(range(self.most_cuts.bit_length())):
-            step = 2**power
-            rows = rows.withColumn("_slice", F.expr(f"_slice + if(get(_cuts, _slice + {step - 1}) < _place, {step}, 0)"))
-        return rows.drop("_group", "_cuts", "_place")
-
-    def in_cut_groups(self, rows: DataFrame) -> DataFrame:
-        """The rows of the groups that are cut."""
-        if not self.keys:
-            return rows
-        groups = self.cut_points.select(F.struct(*self.keys).alias("_group"))
-        return rows.join(F.broadcast(groups), F.struct(*self.keys) == F.col("_group"), "left_semi")
-
-    def _stand_ins(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        """Two rows per slice, on sides -1 and 1, that carry what the earlier and later slices hold."""
-        contributes = reduce(lambda left, right: left | right, (F.col(name).isNotNull() for name in scans))
-        every_slice = self.cut_points.select(*self.keys, F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias("_slice"))
-        summaries = (
-            self.with_slice(self.in_cut_groups(rows.where(contributes)))
-            .unionByName(every_slice, allowMissingColumns=True)
-            .groupBy(*self.keys, "_slice")
-            .agg(*[scan.summary(name, self.order).alias(name) for name, scan in scans.items()])
+        return search_sorted(rows, "_cuts", F.struct(*self.order), self.most_cuts, into="_slice")
+
+    def _stand_ins(self, cut_rows: DataFrame, subkeys: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+        """Two rows per slice, on sides -1 and 1, that carry what the earlier and the later slices hold."""
+        keys = [*self.keys, *subkeys]
+        if not subkeys:
+            # With the slices listed beforehand, inputs that contribute nothing are not read again.
+            every_slice = self.cut_points.select(*keys, F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias("_slice"))
+            contributing = cut_rows.where(" OR ".join(f"{name} IS NOT NULL" for name in scans))
+            cut_rows = contributing.unionByName(every_slice, allowMissingColumns=True)
+        summaries = cut_rows.groupBy(*keys, "_slice").agg(
+            *[scan.summary(name, self.order).alias(name) for name, scan in scans.items()]
         )
 
         def stand_in(side: int, span: _Span) -> Column:
-            carried = [replace(scan, span=span).over(name, self.keys, ["_slice"]).alias(name) for name, scan in scans.items()]
+            window = span.window(keys, ["_slice"])
+            carried = [scan.gather(name).over(window).alias(name) for name, scan in scans.items()]
             return F.struct(F.lit(side).alias("_side"), *carried)
 
-        both = F.array(stand_in(-1, _Span.BEFORE_ROW), stand_in(1, _Span.AFTER_ROW))
-        return summaries.withColumn("_both", both).select(*self.keys, "_slice", F.inline("_both"))
+        both = F.array(stand_in(-1, _Span.BEFORE), stand_in(1, _Span.AFTER))
+        return summaries.withColumn("_both", both).select(*keys, "_slice", F.inline("_both"))
+
+
+def search_sorted(rows: DataFrame, array: str, probe: Column, longest: int, into: str, inclusive: bool = False) -> DataFrame:
+    """Replace a sorted ``array`` of at most ``longest`` elements by how many of them precede ``probe``.
+
+    The binary search is unrolled into one projection per step, so it runs as generated code that
+    reads a broadcast array in place.
+    """
+    precedes = "<=" if inclusive else "<"
+    rows = rows.withColumns({"_probe": probe, into: F.lit(0)})
+    for step in (2**power for power in reversed(range(longest.bit_length()))):
+        rows = rows.withColumn(into, F.expr(f"{into} + if(get({array}, {into} + {step - 1}) {precedes} _probe, {step}, 0)"))
+    # Exploding the result keeps the optimiser from inlining the steps, which would double in size each.
+    return rows.withColumn(into, F.explode(F.array(into))).drop(array, "_probe")
 
 
-def _slice_rows(spark: SparkSession, n_rows: int) -> int:
-    """Rows per slice: enough slices to occupy every core, none too large or too small for a task."""
+def _task_rows(spark: SparkSession, n_rows: int) -> int:
+    """The most rows of one group to leave to one task: few enough to occupy every core, but worth a task."""
     minimum = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    fair_share = n_rows // (4 * spark.sparkContext.defaultParallelism)
-    return max(minimum, min(fair_share, COMFORTABLE_SLICE_ROWS), n_rows // MAX_SLICES + 1)
+    return max(minimum, min(n_rows // (8 * spark.sparkContext.defaultParallelism), COMFORTABLE_SLICE_ROWS))

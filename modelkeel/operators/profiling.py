@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelkeel.functions.numeric import finite_or_null
+from modelkeel.functions.numeric import finite_test, quoted
 from modelkeel.operators.features import feature_name, finite_values
 from modelkeel.operators.scaling import moments
 from modelkeel.sources.tables import FEATURES
@@ -50,39 +51,33 @@ def exact_profile(batches: DataFrame, features: Sequence[str] = FEATURES) -> Dat
     )
 
 
-def summarise_features(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], summary: Callable[[Column], dict[str, Column]]
-) -> DataFrame:
-    """One row per group and ``feature_no`` with the aggregates that ``summary`` makes of finite values.
+def summarise_features(rows: DataFrame, keys: Sequence[str], features: Sequence[str], aggregates: dict[str, str]) -> DataFrame:
+    """One row per group and ``feature_no`` with the named SQL aggregates of each finite ``{value}``.
 
     The table is aggregated wide and unpivoted afterwards: Spark sorts its input once a task sees
     more than about a hundred groups of sketches, and the long form would get there at once.
     """
-    summaries = [
-        F.struct(
-            F.lit(number).alias("feature_no"),
-            *[column.alias(name) for name, column in summary(F.col(feature)).items()],
-        )
-        for number, feature in enumerate(features)
-    ]
-    finite = rows.select(*keys, *[finite_or_null(name).cast("double").alias(name) for name in features])
-    return finite.groupBy(*keys).agg(F.array(*summaries).alias("summaries")).select(*keys, F.inline("summaries"))
+
+    def summary(number: int, feature: str) -> str:
+        fields = (f"{aggregate.format(value=quoted(feature))} AS {name}" for name, aggregate in aggregates.items())
+        return f"struct({number} AS feature_no, {', '.join(fields)})"
+
+    finite = [f"if({finite_test(name)}, double({quoted(name)}), NULL) AS {quoted(name)}" for name in features]
+    summaries = F.expr(f"array({', '.join(starmap(summary, enumerate(features)))})").alias("summaries")
+    return rows.selectExpr(*keys, *finite).groupBy(*keys).agg(summaries).select(*keys, F.inline("summaries"))
 
 
 def sketch_profile(batches: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """A profile of bounded size per batch and feature, made in one pass; see ``merge_sketches``."""
-
-    def summary(value: Column) -> dict[str, Column]:
-        return {
-            "n": F.count(value),
-            "total": F.sum(value),
-            "min_value": F.min(value),
-            "max_value": F.max(value),
-            "distinct_sketch": F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS),
-            "quantile_sketch": F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE),
-        }
-
-    sketches = summarise_features(batches, ["batch_ts"], features, summary)
+    aggregates = {
+        "n": "count({value})",
+        "total": "sum({value})",
+        "min_value": "min({value})",
+        "max_value": "max({value})",
+        "distinct_sketch": f"hll_sketch_agg(nvl2({{value}}, xxhash64({{value}}), NULL), {DISTINCT_SKETCH_BITS})",
+        "quantile_sketch": f"kll_sketch_agg_double({{value}}, {QUANTILE_SKETCH_SIZE})",
+    }
+    sketches = summarise_features(batches, ["batch_ts"], features, aggregates)
     return sketches.withColumn("feature", feature_name(features)).drop("feature_no")
 
 

@@ -10,13 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelkeel.functions.numeric import is_finite, share
-from modelkeel.operators.distributions import Reference, value_ordering
-from modelkeel.operators.features import feature_name, long_form
+from modelkeel.functions.numeric import double_array, finite_test, share
+from modelkeel.operators.distributions import if_comparable, value_ordering
+from modelkeel.operators.features import feature_name, finite_values, long_form
 from modelkeel.operators.profiling import summarise_features
 from modelkeel.operators.quantiles import exact_percentiles
 from modelkeel.session import pin
-from modelkeel.sources.tables import FEATURES
+from modelkeel.sources.tables import FEATURES, require_columns
 
 DECILES = tuple(range(0, 101, 10))
 # With fewer cuts there is at most one bin, and PSI is 0 by definition.
@@ -25,34 +25,46 @@ MIN_CUTS = 3
 SHARE_FLOOR = 1e-6
 # Estimated deciles miss their rank by at most 1/DECILE_ACCURACY of the values.
 DECILE_ACCURACY = 2000
+# Exact deciles sort only the slices they fall in, so finer slices leave less to sort.
+DECILE_FINENESS = 64
 
-
-def exact_deciles(reference: Reference) -> DataFrame:
-    """Per ``feature_no`` with finite values, ``deciles``: the percentiles 0, 10, ..., 100."""
-    ordering = value_ordering(reference.rows, [], reference.features, reference.n_rows)
-    return exact_percentiles(reference.counts, ordering, DECILES).select("feature_no", F.col("percentiles").alias("deciles"))
-
-
-def estimated_deciles(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """The same from one pass without a sort: exact extremes and estimates between them."""
-    levels = F.lit([percent / 100 for percent in DECILES[1:-1]])
-
-    def summary(value: Column) -> dict[str, Column]:
-        inner = F.percentile_approx(value, levels, DECILE_ACCURACY)
-        return {"deciles": F.concat(F.array(F.min(value)), inner, F.array(F.max(value)))}
-
-    return summarise_features(rows, [], features, summary)
+_N_BINS = len(DECILES) - 1
+_BELOW, _ABOVE = -1, _N_BINS
 
 
 def _cuts() -> Column:
     """The distinct deciles. Adding zero turns -0.0 into 0.0, which would otherwise count apart."""
-    return F.array_distinct(F.transform("deciles", lambda decile: decile + 0.0))
+    return F.array_distinct(F.transform("deciles", lambda decile: decile + 0.0)).alias("cuts")
+
 
+def exact_bins(reference: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """One row per ``feature_no`` with its ``deciles``, their distinct ``cuts`` and the ``reference`` histogram.
 
-def list_cuts(deciles: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    The histogram needs no pass of its own: it follows from the number of values below each cut.
+    """
+    require_columns(reference, features, "the reference data")
+    ordering = value_ordering(reference, features, DECILE_FINENESS)
+    found = exact_percentiles(finite_values(reference, [], features), ordering, DECILES)
+    below_cut = "if({0} < size(cuts) - 1, get(n_below, size(filter(deciles, d -> d < get(cuts, {0})))), n)".format
+    counts = ", ".join(f"{below_cut(number + 1)} - {below_cut(number)}" for number in range(_N_BINS))
+    histogram = F.expr(f"struct(n, 0L AS below, 0L AS above, array({counts}) AS bins)").alias("reference")
+    cut = found.withColumnRenamed("percentiles", "deciles").select("*", _cuts())
+    return pin(cut.select("feature_no", "deciles", "cuts", histogram))
+
+
+def estimated_bins(reference: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The same without any sort: the extremes and the histogram are exact, the inner deciles estimated."""
+    require_columns(reference, features, "the reference data")
+    inner = f"percentile_approx({{value}}, {double_array(percent / 100 for percent in DECILES[1:-1])}, {DECILE_ACCURACY})"
+    deciles = summarise_features(reference, [], features, {"deciles": f"concat(array(min({{value}})), {inner}, array(max({{value}})))"})
+    bins = pin(deciles.select("*", _cuts()))
+    return pin(_histograms(reference, [], bins, features, "reference").join(F.broadcast(bins), "feature_no"))
+
+
+def list_cuts(bins: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """One row per feature and distinct decile."""
     n_cuts = F.size("cuts")
-    return deciles.withColumn("cuts", _cuts()).select(
+    return bins.select(
         feature_name(features),
         F.posexplode("cuts").alias("cut_no", "cut_value"),
         n_cuts.alias("n_cuts"),
@@ -61,41 +73,28 @@ def list_cuts(deciles: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
 
 
 def _histograms(rows: DataFrame, keys: Sequence[str], bins: DataFrame, features: Sequence[str], side: str) -> DataFrame:
-    """Per group and feature, a struct named ``side``: finite values in all, per bin, below and above."""
-    value, cuts, slot = F.col("value"), F.col("cuts"), F.col("slot")
-    below, above = -1, len(DECILES)
-    # The last bin is closed, so the greatest cut does not open a bin of its own.
-    passed = sum(F.when(value >= F.get(cuts, place), 1).otherwise(0) for place in range(1, len(DECILES)))
-    place = (
-        F.when(value < F.get(cuts, 0), below)
-        .when(value > F.try_element_at(cuts, F.lit(-1)), above)
-        .otherwise(F.greatest(F.least(passed, F.size(cuts) - 2), F.lit(0)))
-    )
-    slots = (
+    """Per group and feature, a struct named ``side``: finite values in all, below, above and per bin."""
+    inner = " ".join(f"WHEN value < get(cuts, {number + 1}) THEN {number}" for number in range(_N_BINS - 1))
+    slot = f"""CASE WHEN ({finite_test("value")}) IS NOT TRUE THEN NULL
+                    WHEN value < get(cuts, 0) THEN {_BELOW} WHEN value > get(cuts, size(cuts) - 1) THEN {_ABOVE}
+                    {inner} ELSE greatest(size(cuts) - 2, 0) END"""
+    in_slot = "sum(if(slot = {}, n, 0))".format
+    histogram = f"""struct(sum(n) AS n, {in_slot(_BELOW)} AS below, {in_slot(_ABOVE)} AS above,
+                           array({", ".join(map(in_slot, range(_N_BINS)))}) AS bins)"""
+    return (
         long_form(rows, keys, features)
         .join(F.broadcast(bins.select("feature_no", "cuts")), "feature_no", "left")
-        .select(*keys, "feature_no", F.when(is_finite(value), place).alias("slot"))
-    )
-    histogram = F.struct(
-        F.count(slot).alias("n"),
-        F.count_if(slot == below).alias("below"),
-        F.count_if(slot == above).alias("above"),
-        F.array(*[F.count_if(slot == number) for number in range(len(DECILES) - 1)]).alias("bins"),
+        .withColumn("slot", F.expr(slot))
+        .groupBy(*keys, "feature_no", "slot")
+        .agg(F.count("slot").alias("n"))
+        .groupBy(*keys, "feature_no")
+        .agg(F.expr(histogram).alias(side))
     )
-    return slots.groupBy(*keys, "feature_no").agg(histogram.alias(side))
-
 
-def reference_bins(rows: DataFrame, deciles: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """One row per feature with its ``deciles``, ``cuts`` and the histogram of the ``reference``."""
-    bins = pin(deciles.withColumn("cuts", _cuts()))
-    return _histograms(rows, [], bins, features, "reference").join(F.broadcast(bins), "feature_no")
 
-
-def compare_bins(
-    bins: DataFrame, batches: DataFrame, batch: str = "batch_ts", features: Sequence[str] = FEATURES
-) -> DataFrame:
-    """Per batch and ``feature_no``: the batch's histogram beside ``reference_bins``, and both sizes."""
-    bins = pin(bins)
+def compare_bins(bins: DataFrame, batches: DataFrame, batch: str = "batch_ts", features: Sequence[str] = FEATURES) -> DataFrame:
+    """Per batch and ``feature_no``: the ``batch`` histogram beside the reference's bins, and both sizes."""
+    require_columns(batches, [batch, *features], "the batches")
     both = _histograms(batches, [batch], bins, features, "batch").join(F.broadcast(bins), "feature_no", "left")
     return both.withColumns({"n_reference": F.coalesce("reference.n", F.lit(0)), "n_batch": F.col("batch.n")})
 
@@ -113,11 +112,6 @@ def _bin_shares(side: str, open_ended: bool) -> Column:
     return F.transform(histogram["bins"], widened)
 
 
-def if_comparable(measure: Column) -> Column:
-    """The measure, or null if either side has no finite value."""
-    return F.when((F.col("n_reference") > 0) & (F.col("n_batch") > 0), measure)
-
-
 def stability_index(open_ended: bool = False) -> Column:
     """The ``psi`` of a row of ``compare_bins``.
 

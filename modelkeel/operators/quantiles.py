@@ -1,32 +1,66 @@
-"""Exact percentiles of groups of any size."""
+"""Exact percentiles of groups of any size, by selection instead of a full sort."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelkeel.functions.numeric import whole_quotient
 from modelkeel.operators.ordered import Ordering, group_sum, running_sum
 
 
-def exact_percentiles(counts: DataFrame, ordering: Ordering, percents: Sequence[int]) -> DataFrame:
-    """One row per group with its size ``n`` and the array ``percentiles``.
+def _position(percent: int) -> str:
+    """The whole part of a percentile's position among ``total`` sorted values, counted from 0."""
+    return f"((total - 1) * {percent} div 100)"
 
-    ``counts`` holds each group's distinct ``value`` with its frequency ``n``, and ``ordering`` sorts
-    by value. Percentile p lies at position p(n-1)/100 of the sorted values, counted from 0 and
-    interpolated linearly. Spark's own ``percentile`` would hold a whole group in one task's memory.
+
+def exact_percentiles(values: DataFrame, ordering: Ordering, percents: Sequence[int]) -> DataFrame:
+    """Per group of ``value`` rows: its size ``n``, its ``percentiles``, and ``n_below`` each of them.
+
+    Percentile p lies at position p(n-1)/100 of the sorted values and is interpolated linearly.
+    Spark's own ``percentile`` would hold a whole group in one task's memory. Here a large group's
+    slices are only counted, and just those that hold a wanted position are shuffled and sorted.
     """
-    ranked = ordering.scan(counts, up_to=running_sum("n"), total=group_sum("n"))
-    value, up_to, total = F.col("value"), F.col("up_to"), F.col("total")
+    ranked = _rank_wanted_slices(values, ordering, percents) if ordering.is_cut else _rank(values, ordering.keys)
+    percentiles, counts = [], []
+    for percent in percents:
+        position, fraction = _position(percent), f"((total - 1) * {percent} % 100 / 100)"
+        lower, upper = (f"min(value) FILTER (WHERE up_to > {position} + {step})" for step in (0, 1))
+        below, through = (f"min({count}) FILTER (WHERE up_to > {position})" for count in ("up_to - n", "up_to"))
+        percentiles.append(f"if({fraction} = 0, {lower}, {lower} + ({upper} - {lower}) * {fraction})")
+        counts.append(f"if({percentiles[-1]} > {lower}, {through}, {below})")
+    found = ranked.where(_holds_a_position(percents)).groupBy(*ordering.keys, "total").agg(
+        F.expr(f"array({', '.join(percentiles)})").alias("percentiles"),
+        F.expr(f"array({', '.join(counts)})").alias("n_below"),
+    )
+    return found.withColumnRenamed("total", "n")
+
 
-    def percentile(percent: int) -> Column:
-        position = whole_quotient((total - 1) * percent, 100)
-        lower, upper = F.min(F.when(up_to > position, value)), F.min(F.when(up_to > position + 1, value))
-        fraction = (F.max(total) - 1) * percent % 100 / 100
-        return F.when(fraction == 0, lower).otherwise(lower + (upper - lower) * fraction)
+def _holds_a_position(percents: Sequence[int]) -> str:
+    """Whether the ``n`` values that end at rank ``up_to`` include a neighbour of some percentile."""
+    return " OR ".join(f"{_position(percent)} BETWEEN up_to - n - 1 AND up_to - 1" for percent in percents)
 
-    return ranked.groupBy(*ordering.keys).agg(
-        F.max(total).alias("n"), F.array(*map(percentile, percents)).alias("percentiles")
+
+def _rank(rows: DataFrame, keys: Sequence[str], by: str = "value") -> DataFrame:
+    """Each group's distinct values of ``by`` with their count ``n``, running count ``up_to`` and the ``total``."""
+    counts = rows.groupBy(*keys, by).agg(F.count("*").alias("n"))
+    return Ordering(keys, [by]).scan(counts, up_to=running_sum("n"), total=group_sum("n"))
+
+
+def _rank_wanted_slices(values: DataFrame, ordering: Ordering, percents: Sequence[int]) -> DataFrame:
+    """``_rank`` of uncut groups, and of those slices of cut groups that hold a wanted position."""
+    keys = ordering.keys
+    this_slice = F.struct(*keys, "_slice")
+    # At most one row per slice, so no more than the cut points that are broadcast anyway.
+    slices = _rank(ordering.with_slice(values, "inner"), keys, "_slice").select(
+        this_slice.alias("which"),
+        F.expr(_holds_a_position(percents)).alias("wanted"),
+        (F.col("up_to") - F.col("n")).alias("skipped"),
+        F.col("total").alias("group_total"),
+    )
+    placed = ordering.with_slice(values).join(F.broadcast(slices), this_slice == F.col("which"), "left")
+    ranked = _rank(placed.where("wanted IS NOT FALSE"), [*keys, "skipped", "group_total"])
+    return ranked.withColumns(
+        {"up_to": F.col("up_to") + F.coalesce("skipped", F.lit(0)), "total": F.coalesce("group_total", "total")}
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from modelkeel.functions.numeric import finite_or_null
 from modelkeel.functions.serving import is_routed, is_success
-from modelkeel.operators.asof import asof_join
+from modelkeel.operators.asof import History
 from modelkeel.operators.intervals import covering_max
 from modelkeel.operators.ordered import Ordering, following, group_sum, running_sum
 from modelkeel.session import materialize
@@ -39,9 +39,11 @@ def _with_successors(events: DataFrame) -> DataFrame:
 
     That is the promotion of another version which ends this event's time in Production, if any.
     """
-    by_model = Ordering.balanced(events, ["model_id"], _EFFECT_ORDER)
-    scanned = by_model.scan(events.distinct(), next_promotion=following(F.when(_is_promotion(), _moment())))
-    scanned = by_model.within(events, _VERSION).scan(scanned, next_own=following(_moment()))
+    scanned = Ordering.balanced(events, ["model_id"], _EFFECT_ORDER).scan(
+        events.distinct(),
+        next_promotion=following(F.when(_is_promotion(), _moment())),
+        next_own=following(_moment()).within("model_version"),
+    )
     displaced = _is_promotion() & (F.col("next_own").isNull() | (F.col("next_promotion") < F.col("next_own")))
     return scanned.withColumn("archived_by", F.when(displaced, F.col("next_promotion"))).drop("next_promotion")
 
@@ -131,9 +133,11 @@ def holder_timeline(events: DataFrame, runs: DataFrame | None = None) -> DataFra
     """
     by_model = Ordering.balanced(events, ["model_id"], _EFFECT_ORDER)
     numbered = by_model.settle(by_model.scan(events.distinct(), position=running_sum(F.lit(1)), n_events=group_sum(F.lit(1))))
-    spells = by_model.scan(numbered, next_promotion=following(F.when(_is_promotion(), F.col("position"))))
-    spells = by_model.within(events, _VERSION).scan(spells, next_own=following("position"))
-    spells = spells.where(F.col("stage").isin(PRODUCTION, STAGING))
+    spells = by_model.scan(
+        numbered,
+        next_promotion=following(F.when(_is_promotion(), F.col("position"))),
+        next_own=following("position").within("model_version"),
+    ).where(F.col("stage").isin(PRODUCTION, STAGING))
     value = F.struct("model_version")
     if runs is not None:
         spells, value = with_test_metrics(spells, runs), F.struct("model_version", "test_auc")
@@ -160,15 +164,8 @@ def requests_by_version(log: DataFrame, events: DataFrame) -> DataFrame:
         "request_id", "model_id", "ts", "route", is_success().alias("ok"), finite_or_null("latency_ms").alias("latency_ms")
     )
     versions = {stage: F.col(stage)["model_version"] for stage in ("production", "staging")}
-    attributed = asof_join(
-        requests,
-        materialize(holder_timeline(events).withColumns(versions)),
-        keys=["model_id"],
-        lookup_id="request_id",
-        values=list(versions),
-        tie_breakers=["position"],
-        distinct=True,
-    )
+    history = History(materialize(holder_timeline(events).withColumns(versions)), ["model_id"], list(versions), ["position"])
+    attributed = history.look_up(requests, "request_id", distinct=True)
     behind_route = F.when(F.col("route") == "primary", F.col("production")).otherwise(F.col("staging"))
     return attributed.groupBy("model_id", "route", F.coalesce(behind_route, F.lit(NO_VERSION)).alias("model_version")).agg(
         F.count("*").alias("n_requests"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modelkeel.functions.hashing import percent_bucket
 from modelkeel.functions.serving import is_routed
-from modelkeel.operators.asof import asof_join
+from modelkeel.operators.asof import History
 
 # The canary's share until a model's first accepted change.
 DEFAULT_PERCENT = 10
@@ -26,16 +26,8 @@ def rejection_reason() -> Column:
 
 def with_canary_percent(requests: DataFrame, changes: DataFrame) -> DataFrame:
     """Each distinct request with the ``canary_percent`` that its model had at that moment."""
-    joined = asof_join(
-        requests,
-        changes.where(rejection_reason().isNull()).distinct(),
-        keys=["model_id"],
-        lookup_id="request_id",
-        values=["canary_percent"],
-        tie_breakers=["change_id"],
-        distinct=True,
-    )
-    return joined.fillna({"canary_percent": DEFAULT_PERCENT})
+    history = History(changes.where(rejection_reason().isNull()).distinct(), ["model_id"], ["canary_percent"], ["change_id"])
+    return history.look_up(requests, "request_id", distinct=True).fillna({"canary_percent": DEFAULT_PERCENT})
 
 
 def assign_routes(log: DataFrame, changes: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ _VALUE_TYPES = (("text", "string"), ("number", "double"))
 
 def entries(**values: Column) -> Column:
     """A map of the given values, without those that are null."""
-    pairs = [part for name, value in values.items() for part in (F.lit(name), value)]
-    return F.map_filter(F.create_map(*pairs), lambda _, value: value.isNotNull())
+    singles = [F.when(value.isNotNull(), F.create_map(F.lit(name), value)).otherwise(F.create_map()) for name, value in values.items()]
+    return singles[0] if len(singles) == 1 else F.map_concat(*singles)
 
 
 def _finished_training() -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelkeel.errors import InputError
-from modelkeel.functions.numeric import finite_or_null
+from modelkeel.functions.numeric import double_literal, finite_or_null, finite_test, quoted
 from modelkeel.operators.features import feature_name, long_form
 from modelkeel.session import local_frame
 from modelkeel.sources.tables import FEATURES, require_columns
@@ -49,9 +49,11 @@ class Scaler:
         """Replace each feature by ``(value - mean) / scale``, or by null if it isn't finite."""
         require_columns(rows, self.feature_order, "the rows to standardise")
         entries = zip(self.feature_order, self.scaler_mean, self.scaler_scale, strict=True)
-        return rows.withColumns(
-            {name: (finite_or_null(name) - F.lit(mean)) / F.lit(scale) for name, mean, scale in entries}
-        )
+        scaled = {
+            name: f"if({finite_test(name)}, ({quoted(name)} - {double_literal(mean)}) / {double_literal(scale)}, NULL)"
+            for name, mean, scale in entries
+        }
+        return rows.selectExpr(*[f"{scaled.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns])
 
 
 def moments(rows: DataFrame, keys: Sequence[str] = (), features: Sequence[str] = FEATURES) -> DataFrame:

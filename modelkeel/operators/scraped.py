@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelkeel.functions.clock import FIVE_MINUTES, MINUTE, floor_time
-from modelkeel.functions.histogram import interpolate, quantile_rank
+from modelkeel.functions.histogram import histogram_quantile
 from modelkeel.functions.numeric import INFINITY, is_finite
 from modelkeel.functions.serving import label_or_none
 from modelkeel.operators.ordered import Ordering, previous
@@ -81,16 +81,8 @@ def histogram_latency(samples: DataFrame, length: timedelta = FIVE_MINUTES, perc
         .withColumn("n", F.max(F.when(le == INFINITY, count)).over(histogram))
         .where(n > 0)
     )
-
-    def percentile(percent: int) -> Column:
-        rank = quantile_rank(n, percent)
-        lower_le, lower_count = (F.max(F.when(count < rank, column)) for column in (le, count))
-        upper_le, upper_count = (F.min(F.when(count >= rank, column)) for column in (le, count))
-        lower = (F.coalesce(lower_le, F.lit(0.0)), F.coalesce(lower_count, F.lit(0.0)))
-        estimate = F.when(upper_le == INFINITY, lower_le).otherwise(interpolate(rank, lower, (upper_le, upper_count)))
-        return estimate.alias(f"p{percent}_ms")
-
-    return buckets.groupBy(*keys, n).agg(*map(percentile, percents))
+    percentiles = [histogram_quantile("le", "count", "n", percent).alias(f"p{percent}_ms") for percent in percents]
+    return buckets.groupBy(*keys, n).agg(*percentiles)
 
 
 def latest_gauges(samples: DataFrame) -> DataFrame:

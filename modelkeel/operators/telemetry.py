@@ -90,8 +90,7 @@ def exact_latency(log: DataFrame, length: timedelta = FIVE_MINUTES) -> DataFrame
     """The true median, 90th percentile and maximum of latency per window, model and route."""
     keys = ["window_start", "model_id", "route"]
     latencies = _latencies(log, floor_time("ts", length).alias("window_start"), "model_id")
-    counts = latencies.distinct().groupBy(*keys, "value").agg(F.count("*").alias("n"))
-    found = exact_percentiles(counts, Ordering.balanced(latencies, keys, ["value"]), [50, 90, 100])
+    found = exact_percentiles(latencies.distinct(), Ordering.balanced(latencies, keys, ["value"]), [50, 90, 100])
     names = ["p50_ms", "p90_ms", "max_ms"]
     return found.select(*keys, "n", *[F.get("percentiles", place).alias(name) for place, name in enumerate(names)])
 
@@ -99,10 +98,9 @@ def exact_latency(log: DataFrame, length: timedelta = FIVE_MINUTES) -> DataFrame
 def bucketed_latency(log: DataFrame, length: timedelta = FIVE_MINUTES) -> DataFrame:
     """Median and 90th percentile as dashboards and gates see them, through the fixed buckets."""
     latencies = _latencies(log, floor_time("ts", length).alias("window_start"), "model_id").distinct()
-    cumulative, n = [F.count_if(F.col("value") <= bound) for bound in LATENCY_BOUNDS], F.count("*")
-    return latencies.groupBy("window_start", "model_id", "route").agg(
-        n.alias("n"), *[bucket_quantile(cumulative, n, percent).alias(f"p{percent}_ms") for percent in (50, 90)]
-    )
+    cumulative = [f"count_if(value <= {bound})" for bound in LATENCY_BOUNDS]
+    percentiles = [bucket_quantile(cumulative, "count(*)", percent).alias(f"p{percent}_ms") for percent in (50, 90)]
+    return latencies.groupBy("window_start", "model_id", "route").agg(F.count("*").alias("n"), *percentiles)
 
 
 def estimated_fleet_latency(log: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:

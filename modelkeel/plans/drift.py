@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from modelkeel.jobs import monitoring
 from modelkeel.operators import drift, profiling, psi
-from modelkeel.operators.distributions import Reference, estimated_ks, ks_statistics
+from modelkeel.operators.distributions import estimated_ks, if_comparable, ks_statistics
 from modelkeel.operators.features import feature_name
 from modelkeel.operators.requests import served_features
 from modelkeel.session import materialize
@@ -23,12 +23,12 @@ def _training_and_batches(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 
 def _binned_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     training, batches = _training_and_batches(spark, data_dir)
-    return psi.compare_bins(psi.reference_bins(training, psi.exact_deciles(Reference.of(training))), batches)
+    return psi.compare_bins(psi.exact_bins(training), batches)
 
 
 def psi_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact decile cuts of every training feature, which are the bins of all PSI checks."""
-    return psi.list_cuts(psi.exact_deciles(Reference.of(read_table(spark, data_dir, "training_rows"))))
+    return psi.list_cuts(psi.exact_bins(read_table(spark, data_dir, "training_rows")))
 
 
 def psi_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_psi_open_ended(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PSI with unbounded outer bins, and the shares of the batch below and above the training range."""
-    beyond = [psi.if_comparable(F.try_divide(f"batch.{side}", "n_batch")).alias(f"{side}_share") for side in ("below", "above")]
+    beyond = [if_comparable(F.try_divide(f"batch.{side}", "n_batch")).alias(f"{side}_share") for side in ("below", "above")]
     return _binned_batches(spark, data_dir).select(
         "batch_ts", feature_name(), "n_reference", "n_batch", psi.stability_index(open_ended=True), *beyond
     )
@@ -55,14 +55,14 @@ def drift_psi_open_ended(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_psi_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PSI on estimated training deciles, which are returned with it."""
     training, batches = _training_and_batches(spark, data_dir)
-    compared = psi.compare_bins(psi.reference_bins(training, psi.estimated_deciles(training)), batches)
+    compared = psi.compare_bins(psi.estimated_bins(training), batches)
     return compared.select("batch_ts", feature_name(), "n_reference", "n_batch", "deciles", psi.stability_index())
 
 
 def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact Kolmogorov-Smirnov statistic of every batch and feature against the training data."""
     training, batches = _training_and_batches(spark, data_dir)
-    return ks_statistics(Reference.of(training), batches).select("batch_ts", feature_name(), "n_reference", "n_batch", "ks")
+    return ks_statistics(training, batches).select("batch_ts", feature_name(), "n_reference", "n_batch", "ks")
 
 
 def drift_ks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def drift_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skew between training and serving: each hour's accepted instances against the training data."""
     order = load_primary(read_table(spark, data_dir, "served_models")).scaler.feature_order
     served = served_features(read_table(spark, data_dir, "score_requests").distinct(), order)
-    return drift.serving_skew(Reference.of(read_table(spark, data_dir, "training_rows"), order), materialize(served))
+    return drift.serving_skew(read_table(spark, data_dir, "training_rows"), materialize(served))
 
 
 def drift_prediction_scores(spark: SparkSession, data_dir: str) -> DataFrame:

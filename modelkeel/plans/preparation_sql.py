@@ -60,7 +60,7 @@ GROUP BY ALL"""
 INPUT_VECTORS = f"""
 SELECT row_id, [[{FEATURE_LIST}][name[2:]::INT + 1]::FLOAT FOR name IN feature_order] AS features, target AS label
 FROM training_rows, served_models
-WHERE route = 'primary' AND target IN (0, 1) AND {" AND ".join(f"abs({name}) <= {FLOAT_MAX}" for name in FEATURE_NAMES)}"""
+WHERE route = 'primary' AND target IN (0, 1) AND list_bool_and([coalesce(abs(x) <= {FLOAT_MAX}, false) FOR x IN [{FEATURE_LIST}]])"""
 
 FEATURE_VALUES = f"""
 SELECT record_id, batch_ts, feature, v AS feature_value,

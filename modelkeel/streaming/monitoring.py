@@ -24,7 +24,7 @@ from modelkeel.streaming.base import StreamJob, first_arrivals
 
 
 class LiveDrift(StreamJob):
-    """Judge each batch, which must arrive whole, against reference data that is prepared only once."""
+    """Judge each batch, which must arrive whole, against reference data whose deciles are found only once."""
 
     name = "drift"
 
@@ -35,7 +35,7 @@ class LiveDrift(StreamJob):
 
     @cached_property
     def _check(self) -> DriftCheck:
-        return DriftCheck.against(self.reference, feature_columns(self.reference))
+        return DriftCheck(self.reference, feature_columns(self.reference))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.scores.has(batch_id):
@@ -95,7 +95,7 @@ class CounterTotals(StreamJob):
         self.samples = HourlyLog(self.folder / "samples", SCHEMAS["metric_samples"])
         self.hours = KeyedTable(
             self.folder / "hours",
-            f"{replica}, metric string, stage string, le double, sample_hour string, first_value double, last_value double, {totals}",
+            f"{replica}, metric string, stage string, le double, sample_hour bigint, first_value double, last_value double, {totals}",
             ("hour", F.col("sample_hour")),
         )
         self.totals = KeyedTable(self.folder / "totals", f"{replica}, {totals}")

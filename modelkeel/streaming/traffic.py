@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.functions.clock import HOUR, MINUTE, floor_time, hour_label, seconds_between
-from modelkeel.functions.serving import is_routed, label_or_none
+from modelkeel.functions.serving import label_or_none
 from modelkeel.operators import gates
 from modelkeel.operators.telemetry import SCRAPE_INTERVAL, is_late, metric_series, sliding_sums
 from modelkeel.session import cached
@@ -134,10 +134,10 @@ class RollbackAlerts(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return without_repeats(stream.where(is_routed() & ~is_late())).select("ts", "model_id", "route", "status", "latency_ms")
+        return without_repeats(gates.graded(stream.where(~is_late()), gates.window_start(), "logged_at"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(gates.route_counts(batch, [gates.window_start(), "model_id"])) as changed:
+        with cached(gates.route_counts(batch, ["window_start", "model_id"])) as changed:
             if changed.count():
                 self.windows.accumulate(changed, ["window_start", "model_id"], batch_id)
                 self._revise_alerts(changed.groupBy("model_id").agg(F.min("window_start").alias("changed_from")), batch_id)
@@ -147,7 +147,7 @@ class RollbackAlerts(StreamJob):
         since = F.min(F.least("changed_from", reopened_from)).alias("since")
         revised = changed.join(self.alerts.read(), "model_id", "left").groupBy("model_id").agg(since)
         first_hour = revised.agg(hour_label(F.min("since"))).first()[0]
-        windows = self.windows.read(lambda hour: hour >= first_hour).join(revised, "model_id")
+        windows = self.windows.read(lambda hour: int(hour) >= first_hour).join(revised, "model_id")
         judged = gates.judge_rollback(gates.measure(windows.where(F.col("window_start") >= F.col("since"))), self.rule)
 
         def combine(stored: DataFrame, derived: DataFrame) -> DataFrame:

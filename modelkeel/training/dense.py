@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Adam's usual decay rates for the first and second moment, and its guard against dividing by zero.
@@ -91,5 +92,21 @@ def adam_step(state: np.ndarray, gradient: np.ndarray, step: int, learning_rate:
     parameters -= rate * first / (np.sqrt(second) + EPSILON)
 
 
+def pack_vector(vector: np.ndarray) -> pa.RecordBatch:
+    """A vector of doubles as one row."""
+    return pa.record_batch({"vector": [vector.tobytes()]})
+
+
+def unpack_vectors(batches: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
+    """The vectors in rows made by ``pack_vector``."""
+    return [np.frombuffer(packed) for batch in batches for packed in batch["vector"].to_pylist()]
+
+
+def add_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The task that adds up its vectors, if it has any."""
+    if vectors := unpack_vectors(batches):
+        yield pack_vector(sum(vectors))
+
+
 # These functions travel inside the tasks, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -23,18 +23,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.errors import InputError
+from modelkeel.operators.features import as_floats
 from modelkeel.operators.scaling import Scaler, fit_statistics
 from modelkeel.operators.scoring import Model
 from modelkeel.session import cached
 from modelkeel.settings import TrainingSettings
 from modelkeel.sources.tables import FEATURES
-from modelkeel.training.dense import adam_step, initial_state, layer_views, loss_gradient
+from modelkeel.training.dense import (
+    adam_step,
+    add_vectors,
+    initial_state,
+    layer_views,
+    loss_gradient,
+    pack_vector,
+    unpack_vectors,
+)
 
 # A shard needs enough rows for its pass to make progress; beyond a few shards they are kept large.
 MIN_SHARD_ROWS = 800
 FEW_SHARDS = 8
 FULL_SHARD_ROWS = 250_000
 MAX_SHARDS = 20_000
+# The shards' states are added up in a tree; no task, nor the final sum, sees many more than this.
+FAN_IN = 64
+
+_VECTOR_SCHEMA = "vector binary"
 
 
 def shard_count(n_rows: int) -> int:
@@ -81,15 +94,12 @@ class TrainingSet:
 
     def run_epoch(self, learners: Sequence[Learner]) -> list[Learner]:
         """Take each learner through one more epoch; all of them share one pass over the shards."""
-        shard_rows = self.n_rows / shard_count(self.n_rows)
-        states = (
-            self.shards.mapInArrow(_local_pass(learners, shard_rows), "place int, weighted double")
-            .groupBy("place")
-            .agg((F.sum("weighted") / self.n_rows).alias("mean"))
-            .toArrow()
-            .sort_by("place")["mean"]
-            .to_numpy()
-        )
+        n_parts = shard_count(self.n_rows)
+        weighted = self.shards.mapInArrow(_local_pass(learners, self.n_rows / n_parts), _VECTOR_SCHEMA)
+        while n_parts > FAN_IN:
+            n_parts = math.ceil(n_parts / FAN_IN)
+            weighted = weighted.repartition(n_parts).mapInArrow(add_vectors, _VECTOR_SCHEMA)
+        states = sum(unpack_vectors(weighted.toArrow().to_batches())) / self.n_rows
         parts = np.split(states, np.cumsum([learner.state.size for learner in learners])[:-1])
         return [learner.with_state(part, learner.epoch + 1) for learner, part in zip(learners, parts, strict=True)]
 
@@ -111,13 +121,13 @@ def training_set(
     scaler, n_rows = Scaler.from_statistics(statistics), statistics.first().n
     if n_rows == 0:
         raise InputError("There are no complete, labelled examples to train on.")
-    lot = F.xxhash64(*id_columns, F.lit(seed)).alias("_lot")
     shards = (
         scaler.standardise(examples)
-        .select(lot, *[F.col(name).cast("float") for name in (*features, "target")])
+        .withColumn("_lot", F.xxhash64(*id_columns, F.lit(seed)))
+        .selectExpr("_lot", *id_columns, *as_floats([*features, "target"]))
         .repartition(shard_count(n_rows), "_lot")
-        .sortWithinPartitions("_lot", *features, "target")
-        .drop("_lot")
+        .sortWithinPartitions("_lot", *id_columns)
+        .drop("_lot", *id_columns)
     )
     with cached(shards):
         yield TrainingSet(shards, n_rows, scaler)
@@ -141,7 +151,6 @@ def _local_pass(learners: Sequence[Learner], shard_rows: float):
                     gradient = loss_gradient(states[place][0], widths, rows[:, :-1], rows[:, -1], settings["dropout"], random)
                     adam_step(states[place], gradient, steps[place], settings["learning_rate"])
             n_seen += len(table)
-        weighted = np.concatenate([state.ravel() for state in states]).astype(np.float64) * n_seen
-        yield pa.record_batch({"place": np.arange(len(weighted), dtype=np.int32), "weighted": weighted})
+        yield pack_vector(np.concatenate([state.ravel() for state in states], dtype=np.float64) * n_seen)
 
     return train_shard
