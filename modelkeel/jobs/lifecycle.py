@@ -40,10 +40,15 @@ class Platform:
     stage_events: DataFrame
     deployments: DataFrame
 
+    @classmethod
+    def table_names(cls) -> list[str]:
+        """The tables' names, in field order."""
+        return [field.name for field in fields(cls)]
+
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Platform:
         """The tables of those names in a folder."""
-        return cls(*[read_table(spark, data_dir, field.name) for field in fields(cls)])
+        return cls(*(read_table(spark, data_dir, name) for name in cls.table_names()))
 
 
 def with_one_retry(name: str, step: Callable[[], Result], delay: timedelta = RETRY_DELAY) -> Result:
@@ -84,7 +89,7 @@ def run_hour(
     trained = step(train_and_deploy, platform.training_rows, workspace, key, settings, events)
     drift = step(retrain_on_drift, platform.training_rows, platform.batch_rows, workspace, settings, events).first()
 
-    fleet = _with_exported_canaries(platform.deployments, workspace, settings.tracking.model_id)
+    fleet = releases.with_exports(platform.deployments, workspace, settings.tracking.model_id)
     runs, log = platform.runs.unionByName(workspace.job_runs.read()), _around(platform.request_log, start, settings)
     judged = step(releases.auto_promote, log, events, runs, fleet, workspace, key, settings.promotion, now=start)
     starts = judged.where("promote").select("model_id", F.lit(start).alias("started_at"))
@@ -103,12 +108,6 @@ def run_hour(
     )
 
 
-def _with_exported_canaries(deployments: DataFrame, workspace: Workspace, model_id: int) -> DataFrame:
-    exported = F.lit([str(version) for version in workspace.canaries(model_id).versions()])
-    folders = F.array_union(F.coalesce("canary_dirs", F.array()), exported)
-    return deployments.withColumn("canary_dirs", F.when(F.col("model_id") == model_id, folders).otherwise(F.col("canary_dirs")))
-
-
 def _around(log: DataFrame, start: datetime, settings: Settings) -> DataFrame:
     """The stretch of the log that any check of this hour can see."""
     before = settings.rollout.lookback_minutes * MINUTE + gates.GATE_WINDOW

@@ -6,23 +6,91 @@ therefore never plans against a state that it has half changed itself, and moves
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelkeel.errors import InputError
 from modelkeel.jobs.tracking import log_transitions
 from modelkeel.operators import deployments as versions
 from modelkeel.operators import gates, rollout
 from modelkeel.operators.registry import ARCHIVED, PRODUCTION, current_auc_delta
+from modelkeel.session import local_frame
 from modelkeel.settings import PromotionRule, RollbackRule, RolloutRule
+from modelkeel.sources.models import load_model
 from modelkeel.sources.stored import AppendLog
-from modelkeel.sources.tables import newest_time
+from modelkeel.sources.tables import SCHEMAS, newest_time
 from modelkeel.sources.workspace import Workspace
 
 _MEASUREMENTS = "canary_rps double, primary_error double, canary_error double, primary_p90 double, canary_p90 double"
 
 
+def promotion_plans(workspace: Workspace) -> AppendLog:
+    """What each promotion did to each model."""
+    return AppendLog(workspace / "releases/promotions", versions.PROMOTIONS_SCHEMA)
+
+
+def rollback_plans(workspace: Workspace) -> AppendLog:
+    """What each rollback did to each model, or why it could do nothing."""
+    return AppendLog(workspace / "releases/rollbacks", versions.ROLLBACKS_SCHEMA)
+
+
+def promotion_decisions(workspace: Workspace) -> AppendLog:
+    """Each verdict on a canary, with its measurements and the promotion that it calls for."""
+    checks = "auc_ok boolean, traffic_ok boolean, latency_ok boolean, error_ok boolean, promote boolean"
+    schema = f"{versions.PROMOTIONS_SCHEMA}, auc_delta double, {_MEASUREMENTS}, {checks}, applied boolean"
+    return AppendLog(workspace / "releases/promotion_decisions", schema)
+
+
+def rollback_decisions(workspace: Workspace) -> AppendLog:
+    """Each verdict on a primary, with its measurements and the rollback that it calls for."""
+    checks = "latency_bad boolean, error_bad boolean, roll_back boolean"
+    schema = f"{versions.ROLLBACKS_SCHEMA}, {_MEASUREMENTS}, {checks}, applied boolean"
+    return AppendLog(workspace / "releases/rollback_decisions", schema)
+
+
+def rollout_steps(workspace: Workspace) -> AppendLog:
+    """Every canary percent that a rollout has set, with its time."""
+    schema = "model_id bigint, started_at timestamp, canary_percent int, ts timestamp"
+    return AppendLog(workspace / "releases/rollout_steps", schema)
+
+
+def with_exports(deployments: DataFrame, workspace: Workspace, model_id: int) -> DataFrame:
+    """The deployments with the canary versions that training has exported for a model, which may be new."""
+    folders = [str(version) for version in workspace.canaries(model_id).versions()]
+    if not folders:
+        return deployments
+    exported = local_frame(workspace.spark, [{"model_id": model_id, "new": folders}], "model_id bigint, new array<string>")
+    both = F.coalesce(F.array_union("canary_dirs", "new"), "canary_dirs", "new")
+    return deployments.join(exported, "model_id", "full").withColumn("canary_dirs", both).drop("new")
+
+
+def released_models(workspace: Workspace, model_id: int) -> DataFrame:
+    """The exports that a model serves, as a table of served models: production's, and the newest canary.
+
+    Exports are never copied. A production version stands for the canary that was promoted to it or,
+    after a rollback, for whatever its target stood for.
+    """
+
+    def origins(plans: AppendLog, decisions: AppendLog, origin: str) -> dict[int, int]:
+        moves = plans.read().unionByName(decisions.read().where("applied"), allowMissingColumns=True)
+        return dict(moves.where(F.col("model_id") == model_id).select("new_version", origin).dropna().collect())
+
+    promoted = origins(promotion_plans(workspace), promotion_decisions(workspace), "source_version")
+    restored = origins(rollback_plans(workspace), rollback_decisions(workspace), "target_version")
+    version = max([*promoted, *restored], default=None)
+    while version in restored:
+        version = restored[version]
+    if version not in promoted:
+        raise InputError(f"The production version of model {model_id} was not promoted in this workspace.")
+    exports = workspace.canaries(model_id)
+    served = {"primary": promoted[version], "canary": max(exports.versions(), default=promoted[version])}
+    records = (load_model(exports.folder(number)).to_record() | {"route": route} for route, number in served.items())
+    return local_frame(workspace.spark, records, SCHEMAS["served_models"])
+
+
 def current_deployments(deployments: DataFrame, workspace: Workspace) -> DataFrame:
     """The given deployments with the production versions and state that earlier jobs have stored.
 
@@ -44,7 +112,7 @@ def _only(fleet: DataFrame, models: DataFrame | None) -> DataFrame:
 
 
 def _carry_out_promotions(plan: DataFrame, fleet: DataFrame, workspace: Workspace, load: str) -> None:
-    def move(version: str, stage: str, run_id: str):
+    def move(version: str, stage: str, run_id: str) -> Column:
         return F.struct(F.col(version).alias("model_version"), F.lit(stage).alias("stage"), F.col(run_id).alias("run_id"))
 
     workspace.deployments.upsert(versions.apply_promotions(fleet, plan), ["model_id"], load)
@@ -58,8 +126,8 @@ def promote(
 ) -> DataFrame:
     """Promote the newest canary of every model, or of the given ``models``, and return the plan."""
     fleet = current_deployments(deployments, workspace)
-    plans = AppendLog(workspace / "releases/promotions", versions.PROMOTIONS_SCHEMA)
-    plan = plans.once(run_key, lambda: versions.plan_promotions(_only(fleet, models), current_events(events, workspace)))
+    registry = current_events(events, workspace)
+    plan = promotion_plans(workspace).once(run_key, lambda: versions.plan_promotions(_only(fleet, models), registry))
     _carry_out_promotions(plan, fleet, workspace, f"promote-{run_key}")
     return plan
 
@@ -67,15 +135,15 @@ def promote(
 def roll_back(deployments: DataFrame, workspace: Workspace, run_key: str, models: DataFrame | None = None) -> DataFrame:
     """Roll back every model, or the given ``models``. The stored plan also lists those that cannot be."""
     fleet = current_deployments(deployments, workspace)
-    plans = AppendLog(workspace / "releases/rollbacks", versions.ROLLBACKS_SCHEMA)
-    plan = plans.once(run_key, lambda: versions.plan_rollbacks(_only(fleet, models)))
+    plan = rollback_plans(workspace).once(run_key, lambda: versions.plan_rollbacks(_only(fleet, models)))
     workspace.deployments.upsert(versions.apply_rollbacks(fleet, plan), ["model_id"], f"rollback-{run_key}")
     return plan
 
 
-def _decision_load(run_key: str, apply: bool) -> str:
+def _decide_once(decisions: AppendLog, run_key: str, apply: bool, decide: Callable[[], DataFrame]) -> DataFrame:
     """Dry runs are filed apart, so that a later real run never acts on their stale decisions."""
-    return f"{'applied' if apply else 'dry'}-{run_key}"
+    load = f"{'applied' if apply else 'dry'}-{run_key}"
+    return decisions.once(load, lambda: decide().withColumn("applied", F.lit(apply)))
 
 
 def _if_decided(verdict: str, judged: DataFrame, plan: DataFrame) -> DataFrame:
@@ -108,9 +176,7 @@ def auto_promote(
         judged = gates.judge_promotion(measured.join(current_auc_delta(registry, runs), "model_id", "left"), rule)
         return _if_decided("promote", judged, versions.plan_promotions(fleet, registry))
 
-    checks = "auc_ok boolean, traffic_ok boolean, latency_ok boolean, error_ok boolean, promote boolean"
-    schema = f"{versions.PROMOTIONS_SCHEMA}, auc_delta double, {_MEASUREMENTS}, {checks}"
-    decisions = AppendLog(workspace / "releases/promotion_decisions", schema).once(_decision_load(run_key, apply), decide)
+    decisions = _decide_once(promotion_decisions(workspace), run_key, apply, decide)
     if apply:
         _carry_out_promotions(decisions, fleet, workspace, f"auto-promote-{run_key}")
     return decisions
@@ -135,23 +201,17 @@ def guard_primaries(
 ) -> DataFrame:
     """Record the verdict on each measured primary and, only with ``apply``, roll back the bad ones."""
     fleet = current_deployments(deployments, workspace)
-    schema = f"{versions.ROLLBACKS_SCHEMA}, {_MEASUREMENTS}, latency_bad boolean, error_bad boolean, roll_back boolean"
 
     def decide() -> DataFrame:
         judged = gates.judge_rollback(measured, rule)
         return _if_decided("roll_back", judged, versions.plan_rollbacks(fleet)).fillna({"outcome": "kept"})
 
-    decisions = AppendLog(workspace / "releases/rollback_decisions", schema).once(_decision_load(run_key, apply), decide)
+    decisions = _decide_once(rollback_decisions(workspace), run_key, apply, decide)
     if apply:
         workspace.deployments.upsert(versions.apply_rollbacks(fleet, decisions), ["model_id"], f"auto-rollback-{run_key}")
     return decisions
 
 
-def rollout_steps(workspace: Workspace) -> AppendLog:
-    """Every canary percent that a rollout has set, with its time."""
-    return AppendLog(workspace / "releases/rollout_steps", "model_id bigint, started_at timestamp, canary_percent int, ts timestamp")
-
-
 def roll_out(
     log: DataFrame,
     deployments: DataFrame,

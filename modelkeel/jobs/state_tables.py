@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.operators.registry import current_versions
-from modelkeel.operators.routing import DEFAULT_PERCENT, rejection_reason
+from modelkeel.operators.routing import DEFAULT_PERCENT, accepted_change, rejection_reason
+from modelkeel.session import materialize
 from modelkeel.sources.stored import AppendLog, KeyedTable
 from modelkeel.sources.tables import SCHEMAS
 from modelkeel.sources.workspace import Workspace
@@ -29,7 +30,8 @@ def merge_stage_events(events: DataFrame, workspace: Workspace, run_key: str) ->
     """
     log, table = AppendLog(workspace / "registry/events", SCHEMAS["stage_events"]), registry_table(workspace)
     log.append(events, run_key)
-    mentioned = log.read(run_key).select("model_id").distinct()
+    # Once stored, the list has a known size, so Spark can broadcast it or else split a skewed join.
+    mentioned = materialize(log.read(run_key).select("model_id").distinct())
     derived = current_versions(log.read().join(mentioned, "model_id", "left_semi"))
     table.merge(derived, lambda stored, new: stored.join(mentioned, "model_id", "left_anti").unionByName(new), run_key)
     return table.read()
@@ -68,7 +70,7 @@ def configure_traffic(changes: DataFrame, deployments: DataFrame, workspace: Wor
 
     effects = new.select(
         "model_id",
-        F.when(accepted, F.struct("ts", "change_id", "canary_percent")).alias("change"),
+        accepted_change().alias("change"),
         accepted.cast("bigint").alias("n_accepted"),
         (~accepted).cast("bigint").alias("n_rejected"),
     ).unionByName(deployments.select("model_id"), allowMissingColumns=True)

@@ -28,6 +28,8 @@ from modelkeel.session import materialize
 
 MIN_SLICE_ROWS_SETTING = "spark.modelkeel.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 100_000
+# Without keys there is no other group to occupy the other cores, so cutting pays much earlier.
+MIN_UNGROUPED_SLICE_ROWS = 256
 COMFORTABLE_SLICE_ROWS = 2_000_000
 # Slices grow rather than multiply beyond this count, which bounds the broadcast cut points.
 MAX_SLICES = 200_000
@@ -150,7 +152,7 @@ class Ordering:
         makes slices that many times smaller than a task needs them.
         """
         n_rows = like.count() if n_rows is None else n_rows
-        task_rows = _task_rows(like.sparkSession, n_rows * copies)
+        task_rows = _task_rows(like.sparkSession, n_rows * copies, is_one_group=not keys)
         if n_rows <= task_rows:
             return cls(keys, order)
         slice_rows = max(task_rows // fineness, n_rows * copies // MAX_SLICES + 1)
@@ -239,7 +241,9 @@ def search_sorted(rows: DataFrame, array: str, probe: Column, longest: int, into
     return rows.withColumn(into, F.explode(F.array(into))).drop(array, "_probe")
 
 
-def _task_rows(spark: SparkSession, n_rows: int) -> int:
+def _task_rows(spark: SparkSession, n_rows: int, is_one_group: bool) -> int:
     """The most rows of one group to leave to one task: few enough to occupy every core, but worth a task."""
     minimum = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    if is_one_group:
+        minimum = min(minimum, MIN_UNGROUPED_SLICE_ROWS)
     return max(minimum, min(n_rows // (8 * spark.sparkContext.defaultParallelism), COMFORTABLE_SLICE_ROWS))

@@ -14,7 +14,7 @@ from modelkeel.functions.numeric import finite_or_null
 from modelkeel.functions.serving import is_routed, is_success
 from modelkeel.operators.asof import History
 from modelkeel.operators.intervals import covering_max
-from modelkeel.operators.ordered import Ordering, following, group_sum, running_sum
+from modelkeel.operators.ordered import Ordering, following, group_sum, previous, running_sum
 from modelkeel.session import materialize
 
 REGISTERED, STAGING, PRODUCTION, ARCHIVED = "None", "Staging", "Production", "Archived"
@@ -66,6 +66,13 @@ def stage_intervals(events: DataFrame) -> DataFrame:
     return _with_successors(events).select(*_VERSION, F.inline(F.array_compact(F.array(own, archiving))))
 
 
+def promotions(events: DataFrame) -> DataFrame:
+    """The distinct moves to Production, each with the ``previous_version`` that was moved there."""
+    moves = events.where(_is_promotion())
+    ordering = Ordering.balanced(moves, ["model_id"], _EFFECT_ORDER)
+    return ordering.scan(moves.distinct(), previous_version=previous("model_version"))
+
+
 def current_versions(events: DataFrame) -> DataFrame:
     """One row per version: its stage now, its run, and when it was created and last moved."""
 

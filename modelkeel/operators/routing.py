@@ -24,6 +24,11 @@ def rejection_reason() -> Column:
     return F.when(percent.isNull(), "no_percent").when(~percent.between(0, 100), "out_of_range")
 
 
+def accepted_change() -> Column:
+    """An accepted change as a struct that compares in the order of taking effect; null for a refused one."""
+    return F.when(rejection_reason().isNull(), F.struct("ts", "change_id", "canary_percent"))
+
+
 def with_canary_percent(requests: DataFrame, changes: DataFrame) -> DataFrame:
     """Each distinct request with the ``canary_percent`` that its model had at that moment."""
     history = History(changes.where(rejection_reason().isNull()).distinct(), ["model_id"], ["canary_percent"], ["change_id"])

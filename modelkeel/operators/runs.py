@@ -24,6 +24,11 @@ def entries(**values: Column) -> Column:
     return singles[0] if len(singles) == 1 else F.map_concat(*singles)
 
 
+def is_drift_alarm() -> Column:
+    """Whether a run is a drift check that found drift."""
+    return (F.col("run_name") == DRIFT_CHECK) & (F.lower(F.col("tags")["drift_detected"]) == "true")
+
+
 def _finished_training() -> Column:
     return (F.col("run_name") == TRAIN) & (F.col("status") == FINISHED) & F.col("model_id").isNotNull()
 
@@ -108,8 +113,7 @@ def compare_two(runs: DataFrame, run_a: str, run_b: str) -> DataFrame:
 
 def retrain_lineage(runs: DataFrame) -> DataFrame:
     """Each drift alarm between the training before it and the first one at or after it."""
-    is_alarm = (F.col("run_name") == DRIFT_CHECK) & (F.lower(F.col("tags")["drift_detected"]) == "true")
-    timeline = runs.where(is_alarm | _finished_training()).select(
+    timeline = runs.where(is_drift_alarm() | _finished_training()).select(
         "model_id", "start_time", _finished_training().alias("is_training"), "run_id", F.col("metrics")["test_auc"].alias("auc")
     )
     training = F.when(F.col("is_training"), F.struct("run_id", "start_time", "auc"))

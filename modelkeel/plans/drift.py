@@ -10,7 +10,7 @@ from modelkeel.operators.features import feature_name
 from modelkeel.operators.requests import served_features
 from modelkeel.session import materialize
 from modelkeel.sources.models import load_primary
-from modelkeel.sources.tables import read_table
+from modelkeel.sources.tables import read_checked, read_table, table_path
 from modelkeel.sources.workspace import Workspace
 
 # No shift, as the control, then a mild one and that of the drift drill.
@@ -73,7 +73,8 @@ def drift_ks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and record every batch: mean KS, mean PSI and whether it has drifted."""
-    return monitoring.monitor_drift(*_training_and_batches(spark, data_dir), Workspace.scratch(spark, "drift"))
+    tables = (read_checked(spark, table_path(data_dir, name), name) for name in ("training_rows", "batch_rows"))
+    return monitoring.monitor_drift(*tables, Workspace.scratch(spark, "drift"))
 
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

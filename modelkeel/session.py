@@ -16,11 +16,19 @@ from modelkeel.errors import SettingsError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression multiplies the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat their plans per epoch or micro-batch, and would overflow the default of 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(name: str = "modelkeel", options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(name).config(map={**defaults, **(options or {})}).getOrCreate()
+    return SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(options or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not context.master.startswith("local"):
         raise SettingsError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="modelkeel-"))
     return context.getCheckpointDir()

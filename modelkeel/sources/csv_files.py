@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from modelkeel.operators.ordered import Ordering, running_sum
+from modelkeel.session import materialize
 from modelkeel.sources.folders import Location
 
 _OPTIONS = {"header": True, "nullValue": "", "nanValue": "NaN", "positiveInf": "Infinity", "negativeInf": "-Infinity"}
@@ -19,3 +22,23 @@ def read_csv(folder: Location, schema: str) -> DataFrame:
     """Read CSV files with a declared schema; a wrong header or a malformed value fails the read."""
     reader = folder.spark.read.schema(schema).options(**_OPTIONS, enforceSchema=False, mode="FAILFAST")
     return reader.csv(folder.path)
+
+
+def read_lines(folder: Location) -> DataFrame:
+    """The numbered lines of all files below ``folder``, unparsed, in the schema of ``csv_lines``.
+
+    A line's ``folder`` is the name of its file's own folder, such as train. Large files are read in
+    blocks by many tasks; a block's offset and a line's place in it restore the order.
+    """
+    path = F.col("_metadata.file_path")
+    lines = materialize(
+        folder.spark.read.text(folder.path, recursiveFileLookup=True).select(
+            path.alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.element_at(F.split(path, "/"), -2).alias("folder"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    numbered = Ordering.balanced(lines, ["file_name"], ["block", "place"]).scan(lines, line_no=running_sum(F.lit(1)))
+    return numbered.select("file_name", "line_no", "folder", "line_text")

@@ -26,7 +26,8 @@ def list_batches(rows: DataFrame) -> set[int]:
 
 def in_batches(ids: Iterable[int]) -> Column:
     """A filter for those batches that reaches the scan."""
-    return F.col("batch_ts").isin([F.timestamp_micros(F.lit(number)) for number in sorted(ids)])
+    instants = ", ".join(f"timestamp_micros({number})" for number in sorted(ids))
+    return F.expr(f"batch_ts IN ({instants})")
 
 
 def load_name(ids: Iterable[int]) -> str:

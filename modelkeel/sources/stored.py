@@ -141,7 +141,12 @@ class KeyedTable(_ParquetTable):
 
     def loads(self) -> list[str]:
         """The merged loads, oldest first."""
-        return [name.partition("-")[2] for name in self.location.names()]
+        return list(self._versions().values())
+
+    def superseded(self) -> list[Location]:
+        """The folders that hold no current row any more, for a retention policy to expire."""
+        current = {place.partition("/")[0] for place in self._index().values()}
+        return [self.location / name for name in self.location.names()[:-1] if name not in current]
 
     def read(self, keep: Callable[[str], bool] = lambda value: True) -> DataFrame:
         """The current rows, from the partitions whose value passes ``keep``."""
@@ -149,13 +154,13 @@ class KeyedTable(_ParquetTable):
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: object) -> None:
         """Store ``combine(stored, changes)``, unless the load is merged already."""
-        loads = self.loads()
-        if checked_load(load) in loads:
+        versions = self._versions()
+        if checked_load(load) in versions.values():
             return
         index = self._index()
         touched = self._partitions_of(changes) if index else set()
         merged = self._conformed(combine(self.read(lambda value: value in touched), changes))
-        folder = f"{len(loads) + 1:010d}-{load}"
+        folder = f"{max(versions, default=0) + 1:010d}-{load}"
         with (self.location / folder).publishing() as draft:
             written = self._write(merged, draft)
             kept = {value: place for value, place in index.items() if value not in touched}
@@ -170,6 +175,9 @@ class KeyedTable(_ParquetTable):
         sums = [F.sum(name).alias(name) for name in increments.columns if name not in keys]
         self.merge(increments, lambda stored, new: stored.unionByName(new).groupBy(*keys).agg(*sums), load)
 
+    def _versions(self) -> dict[int, str]:
+        return {int(number): load for number, _, load in (name.partition("-") for name in self.location.names())}
+
     def _index(self) -> dict[str, str]:
         folders = self.location.names()
         return (self.location / folders[-1] / self._INDEX).read_json() if folders else {}

@@ -57,18 +57,39 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies in a folder of tables."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A table of that kind at any path, after a look at its files.
 
+    Under a declared schema an absent column silently reads as null; this fails and names it.
+    """
+    declared = spark.read.schema(SCHEMAS[name]).parquet(path)
+    require_columns(spark.read.parquet(path), declared.columns, path)
+    return declared
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The same table as a stream of arriving files."""
+
+def stream_files(spark: SparkSession, path: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A table of that kind as a stream of the files that arrive at ``path``."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    folder, slash, last = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{folder}{slash}{{{last}}}")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table of ``read_table`` as a stream."""
+    return stream_files(spark, table_path(data_dir, name), name)
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:

@@ -68,7 +68,8 @@ class LiveAccuracy(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         predictions = first_arrivals(batch, batch_id, self.counted, "prediction_id").withColumn("score_date", utc_date("ts"))
-        self.matrices.accumulate(confusion_counts(predictions, self._KEYS), self._KEYS, batch_id)
+        with cached(confusion_counts(predictions, self._KEYS)) as increments:
+            self.matrices.accumulate(increments, self._KEYS, batch_id)
         self.counted.write(batch, batch_id)
 
     def result(self) -> DataFrame:
@@ -104,13 +105,16 @@ class CounterTotals(StreamJob):
         return scraped.request_counters(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as arrived:
+        keys = list(self._REPLICA)
+        with cached(batch) as arrived, cached(arrived.select(*keys).distinct()) as replicas:
+            # Counting also gives the list a known size, so Spark broadcasts it if, and only if, it is small.
+            if not replicas.count():
+                return
             self.samples.write(arrived, batch_id)
-            replicas = arrived.select(*self._REPLICA).distinct()
-            earlier = self.samples.earlier_rows(arrived, batch_id).join(replicas, list(self._REPLICA), "left_semi")
-            self.hours.upsert(self._summarise_hours(arrived.unionByName(earlier)), [*self._REPLICA, "sample_hour"], batch_id)
-            hours = self.hours.read().join(replicas, list(self._REPLICA), "left_semi")
-            self.totals.upsert(self._total(hours), self._REPLICA, batch_id)
+            earlier = self.samples.earlier_rows(arrived, batch_id).join(replicas, keys, "left_semi")
+            with cached(self._summarise_hours(arrived.unionByName(earlier))) as summaries:
+                self.hours.upsert(summaries, [*keys, "sample_hour"], batch_id)
+            self.totals.upsert(self._total(self.hours.read().join(replicas, keys, "left_semi")), keys, batch_id)
 
     @staticmethod
     def _summarise_hours(samples: DataFrame) -> DataFrame:

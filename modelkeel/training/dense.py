@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -83,13 +85,27 @@ def loss_gradient(
     return np.concatenate(pieces)
 
 
-def adam_step(state: np.ndarray, gradient: np.ndarray, step: int, learning_rate: float) -> None:
-    """Update parameters and moments in place; ``step`` counts from 1."""
-    parameters, first, second = state
-    first += (1 - FIRST_DECAY) * (gradient - first)
-    second += (1 - SECOND_DECAY) * (gradient * gradient - second)
-    rate = learning_rate * (1 - SECOND_DECAY**step) ** 0.5 / (1 - FIRST_DECAY**step)
-    parameters -= rate * first / (np.sqrt(second) + EPSILON)
+@dataclass
+class Descent:
+    """Minibatch Adam on a network's ``state``, which has been through ``steps`` updates so far."""
+
+    widths: Sequence[int]
+    state: np.ndarray
+    steps: int
+    batch_size: int
+    learning_rate: float
+    dropout: float
+
+    def learn(self, examples: np.ndarray, random: np.random.Generator) -> None:
+        """Update the state by one shuffled pass over examples whose last column is the label."""
+        parameters, first, second = self.state
+        for rows in np.array_split(random.permutation(examples), math.ceil(len(examples) / self.batch_size)):
+            gradient = loss_gradient(parameters, self.widths, rows[:, :-1], rows[:, -1], self.dropout, random)
+            self.steps += 1
+            first += (1 - FIRST_DECAY) * (gradient - first)
+            second += (1 - SECOND_DECAY) * (gradient * gradient - second)
+            rate = self.learning_rate * math.sqrt(1 - SECOND_DECAY**self.steps) / (1 - FIRST_DECAY**self.steps)
+            parameters -= rate * first / (np.sqrt(second) + EPSILON)
 
 
 def pack_vector(vector: np.ndarray) -> pa.RecordBatch:

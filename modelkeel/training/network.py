@@ -11,8 +11,9 @@ Spark ML's perceptron has neither ReLU nor dropout, and needs a job for every si
 
 from __future__ import annotations
 
+import copy
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -29,15 +30,7 @@ from modelkeel.operators.scoring import Model
 from modelkeel.session import cached
 from modelkeel.settings import TrainingSettings
 from modelkeel.sources.tables import FEATURES
-from modelkeel.training.dense import (
-    adam_step,
-    add_vectors,
-    initial_state,
-    layer_views,
-    loss_gradient,
-    pack_vector,
-    unpack_vectors,
-)
+from modelkeel.training.dense import Descent, add_vectors, initial_state, layer_views, pack_vector, unpack_vectors
 
 # A shard needs enough rows for its pass to make progress; beyond a few shards they are kept large.
 MIN_SHARD_ROWS = 800
@@ -95,7 +88,7 @@ class TrainingSet:
     def run_epoch(self, learners: Sequence[Learner]) -> list[Learner]:
         """Take each learner through one more epoch; all of them share one pass over the shards."""
         n_parts = shard_count(self.n_rows)
-        weighted = self.shards.mapInArrow(_local_pass(learners, self.n_rows / n_parts), _VECTOR_SCHEMA)
+        weighted = self.shards.mapInArrow(_local_pass(learners, self.n_rows), _VECTOR_SCHEMA)
         while n_parts > FAN_IN:
             n_parts = math.ceil(n_parts / FAN_IN)
             weighted = weighted.repartition(n_parts).mapInArrow(add_vectors, _VECTOR_SCHEMA)
@@ -133,24 +126,32 @@ def training_set(
         yield TrainingSet(shards, n_rows, scaler)
 
 
-def _local_pass(learners: Sequence[Learner], shard_rows: float):
+def _local_pass(learners: Sequence[Learner], n_rows: int) -> Callable[[Iterator], Iterator]:
     """The task that streams one shard through the learners and emits their states, weighted by its rows."""
-    plans = [(learner.widths, learner.state, learner.epoch, vars(learner.settings)) for learner in learners]
+    n_shards = shard_count(n_rows)
+    # Averaged shards act like a larger batch, for which Adam's step grows by the square root.
+    boost = math.sqrt(min(n_shards, FEW_SHARDS))
+    descents = [
+        Descent(
+            widths=learner.widths,
+            state=learner.state,
+            steps=learner.epoch * math.ceil(n_rows / n_shards / learner.settings.batch_size),
+            batch_size=learner.settings.batch_size,
+            learning_rate=learner.settings.learning_rate * boost,
+            dropout=learner.settings.dropout,
+        )
+        for learner in learners
+    ]
+    seeds = [(learner.settings.seed, learner.epoch) for learner in learners]
 
     def train_shard(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId()
-        states = [state.copy() for _, state, _, _ in plans]
-        steps = [epoch * math.ceil(shard_rows / settings["batch_size"]) for _, _, epoch, settings in plans]
-        n_seen = 0
+        randoms = [np.random.default_rng([*seed, TaskContext.get().partitionId()]) for seed in seeds]
+        own, n_seen = copy.deepcopy(descents), 0
         for block in blocks:
-            table = np.column_stack([column.to_numpy() for column in block.columns])
-            for place, (widths, _, epoch, settings) in enumerate(plans):
-                random = np.random.default_rng([settings["seed"], epoch, shard, n_seen])
-                for rows in np.array_split(random.permutation(table), math.ceil(len(table) / settings["batch_size"])):
-                    steps[place] += 1
-                    gradient = loss_gradient(states[place][0], widths, rows[:, :-1], rows[:, -1], settings["dropout"], random)
-                    adam_step(states[place], gradient, steps[place], settings["learning_rate"])
-            n_seen += len(table)
-        yield pack_vector(np.concatenate([state.ravel() for state in states], dtype=np.float64) * n_seen)
+            examples = np.column_stack([column.to_numpy() for column in block.columns])
+            for descent, random in zip(own, randoms, strict=True):
+                descent.learn(examples, random)
+            n_seen += len(examples)
+        yield pack_vector(np.concatenate([descent.state.ravel() for descent in own], dtype=np.float64) * n_seen)
 
     return train_shard

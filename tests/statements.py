@@ -9,6 +9,8 @@ from modelkeel.plans import (
     feature_store_sql,
     gates,
     gates_sql,
+    outbound,
+    outbound_sql,
     preparation,
     preparation_sql,
     registry,
@@ -93,6 +95,9 @@ STATEMENTS = {
     releases.auto_promote_job: releases_sql.PROMOTION_DECISIONS,
     releases.auto_rollback_job: releases_sql.ROLLBACK_DECISIONS,
     releases.canary_rollout_job: releases_sql.ROLLOUTS,
+    outbound.model_cards: outbound_sql.MODEL_CARDS,
+    outbound.serving_gauges: outbound_sql.SERVING_GAUGES,
+    outbound.notification_feed: outbound_sql.NOTIFICATIONS,
     streams.serve_requests_job: streams_sql.SERVED_PREDICTIONS,
     streams.metrics_export_job: streams_sql.EXPORTED_SERIES,
     streams.stream_request_ingest: streams_sql.INGESTED_REQUESTS,
