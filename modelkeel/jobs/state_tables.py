@@ -22,6 +22,11 @@ def registry_table(workspace: Workspace) -> KeyedTable:
     )
 
 
+def _unmerged(log: AppendLog, table: KeyedTable) -> list[str]:
+    """The loads that are logged but not merged: this run's, and any that a stopped run left behind."""
+    return sorted(set(log.loads()) - set(table.loads()))
+
+
 def merge_stage_events(events: DataFrame, workspace: Workspace, run_key: str) -> DataFrame:
     """Merge a load of stage events into the registry table and return the table.
 
@@ -30,10 +35,13 @@ def merge_stage_events(events: DataFrame, workspace: Workspace, run_key: str) ->
     """
     log, table = AppendLog(workspace / "registry/events", SCHEMAS["stage_events"]), registry_table(workspace)
     log.append(events, run_key)
-    # Once stored, the list has a known size, so Spark can broadcast it or else split a skewed join.
-    mentioned = materialize(log.read(run_key).select("model_id").distinct())
-    derived = current_versions(log.read().join(mentioned, "model_id", "left_semi"))
-    table.merge(derived, lambda stored, new: stored.join(mentioned, "model_id", "left_anti").unionByName(new), run_key)
+    for load in _unmerged(log, table):
+        relevant = log.read()
+        if table.loads():
+            # Once stored, the list has a known size, so Spark can broadcast it or else split a skewed join.
+            mentioned = materialize(log.read(load).select("model_id").distinct())
+            relevant = relevant.join(mentioned, "model_id", "left_semi")
+        table.upsert(current_versions(relevant), ["model_id", "model_version"], load)
     return table.read()
 
 
@@ -64,21 +72,23 @@ def configure_traffic(changes: DataFrame, deployments: DataFrame, workspace: Wor
         "model_id bigint, change struct<ts: timestamp, change_id: bigint, canary_percent: int>, "
         "n_accepted bigint, n_rejected bigint",
     )
-    new = seen.once(run_key, lambda: changes.distinct().join(seen.read(), "change_id", "left_anti"))
+    seen.append(changes.distinct().join(seen.read(), "change_id", "left_anti"), run_key)
     accepted = rejection_reason().isNull()
-    rejected_changes(workspace).append(new.where(~accepted).withColumn("reason", rejection_reason()), run_key)
-
-    effects = new.select(
-        "model_id",
-        accepted_change().alias("change"),
-        accepted.cast("bigint").alias("n_accepted"),
-        (~accepted).cast("bigint").alias("n_rejected"),
-    ).unionByName(deployments.select("model_id"), allowMissingColumns=True)
     counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_accepted", "n_rejected")]
 
-    def combine(stored: DataFrame, more: DataFrame) -> DataFrame:
-        return stored.unionByName(more).groupBy("model_id").agg(F.max("change").alias("change"), *counts)
-
-    table.merge(effects, combine, run_key)
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        effects = new.select(
+            "model_id",
+            accepted_change().alias("change"),
+            accepted.cast("bigint").alias("n_accepted"),
+            (~accepted).cast("bigint").alias("n_rejected"),
+        )
+        every_model = stored.unionByName(effects).unionByName(deployments.select("model_id"), allowMissingColumns=True)
+        return every_model.groupBy("model_id").agg(F.max("change").alias("change"), *counts)
+
+    for load in _unmerged(seen, table):
+        refused = seen.read(load).where(~accepted).withColumn("reason", rejection_reason())
+        rejected_changes(workspace).append(refused, load)
+        table.merge(seen.read(load), combine, load)
     percent = F.coalesce("change.canary_percent", F.lit(DEFAULT_PERCENT)).alias("canary_percent")
     return table.read().select("model_id", percent, F.col("change.ts").alias("set_at"), "n_accepted", "n_rejected")

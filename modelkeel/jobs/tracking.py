@@ -21,7 +21,7 @@ from modelkeel.operators.registry import REGISTERED, STAGING
 from modelkeel.session import local_frame
 from modelkeel.settings import Tracking
 from modelkeel.sources.stored import Report
-from modelkeel.sources.tables import SCHEMAS
+from modelkeel.sources.tables import SCHEMAS, time_range
 from modelkeel.sources.workspace import Workspace
 
 EVALUATE = "evaluate"
@@ -126,7 +126,11 @@ def evaluate_versions(predictions: DataFrame, workspace: Workspace, run_key: str
 
 def log_inference_runs(log: DataFrame, workspace: Workspace, run_key: str, tracking: Tracking = Tracking()) -> DataFrame:
     """Log a run for each successful request that has none yet, and return what the stored runs hold."""
-    stored = workspace.inference_runs
-    unlogged = runs.inference_runs(log, tracking.experiment).join(stored.read().select("run_id"), "run_id", "left_anti")
-    stored.append(unlogged, run_key)
+    stored, new = workspace.inference_runs, runs.inference_runs(log, tracking.experiment)
+    if stored.loads():
+        # A run starts at its request's time, so only the stored runs of this stretch can be repeats.
+        first, last = time_range(log)
+        candidates = stored.read().where(F.col("start_time").between(F.lit(first), F.lit(last)))
+        new = new.join(candidates.select("run_id"), "run_id", "left_anti")
+    stored.append(new, run_key)
     return runs.logged_requests(stored.read())

@@ -38,7 +38,7 @@ def _cuts() -> Column:
 
 
 def exact_bins(reference: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """One row per ``feature_no`` with its ``deciles``, their distinct ``cuts`` and the ``reference`` histogram.
+    """One row per ``feature_no`` with its ``deciles``, their distinct ``cuts`` and the ``expected`` histogram.
 
     The histogram needs no pass of its own: it follows from the number of values below each cut.
     """
@@ -47,7 +47,7 @@ def exact_bins(reference: DataFrame, features: Sequence[str] = FEATURES) -> Data
     found = exact_percentiles(finite_values(reference, [], features), ordering, DECILES)
     below_cut = "if({0} < size(cuts) - 1, get(n_below, size(filter(deciles, d -> d < get(cuts, {0})))), n)".format
     counts = ", ".join(f"{below_cut(number + 1)} - {below_cut(number)}" for number in range(_N_BINS))
-    histogram = F.expr(f"struct(n, 0L AS below, 0L AS above, array({counts}) AS bins)").alias("reference")
+    histogram = F.expr(f"struct(n, 0L AS below, 0L AS above, array({counts}) AS bins)").alias("expected")
     cut = found.withColumnRenamed("percentiles", "deciles").select("*", _cuts())
     return pin(cut.select("feature_no", "deciles", "cuts", histogram))
 
@@ -58,7 +58,7 @@ def estimated_bins(reference: DataFrame, features: Sequence[str] = FEATURES) ->
     inner = f"percentile_approx({{value}}, {double_array(percent / 100 for percent in DECILES[1:-1])}, {DECILE_ACCURACY})"
     deciles = summarise_features(reference, [], features, {"deciles": f"concat(array(min({{value}})), {inner}, array(max({{value}})))"})
     bins = pin(deciles.select("*", _cuts()))
-    return pin(_histograms(reference, [], bins, features, "reference").join(F.broadcast(bins), "feature_no"))
+    return pin(_histograms(reference, [], bins, features, "expected").join(F.broadcast(bins), "feature_no"))
 
 
 def list_cuts(bins: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -93,10 +93,10 @@ def _histograms(rows: DataFrame, keys: Sequence[str], bins: DataFrame, features:
 
 
 def compare_bins(bins: DataFrame, batches: DataFrame, batch: str = "batch_ts", features: Sequence[str] = FEATURES) -> DataFrame:
-    """Per batch and ``feature_no``: the ``batch`` histogram beside the reference's bins, and both sizes."""
+    """Per batch and ``feature_no``: the ``actual`` histogram beside the reference's bins, and both sizes."""
     require_columns(batches, [batch, *features], "the batches")
-    both = _histograms(batches, [batch], bins, features, "batch").join(F.broadcast(bins), "feature_no", "left")
-    return both.withColumns({"n_reference": F.coalesce("reference.n", F.lit(0)), "n_batch": F.col("batch.n")})
+    both = _histograms(batches, [batch], bins, features, "actual").join(F.broadcast(bins), "feature_no", "left")
+    return both.withColumns({"n_reference": F.coalesce("expected.n", F.lit(0)), "n_batch": F.col("actual.n")})
 
 
 def _bin_shares(side: str, open_ended: bool) -> Column:
@@ -123,7 +123,7 @@ def stability_index(open_ended: bool = False) -> Column:
         expected, actual = F.greatest(expected, F.lit(SHARE_FLOOR)), F.greatest(actual, F.lit(SHARE_FLOOR))
         return (actual - expected) * F.log(actual / expected)
 
-    terms = F.zip_with(_bin_shares("reference", open_ended), _bin_shares("batch", open_ended), term)
+    terms = F.zip_with(_bin_shares("expected", open_ended), _bin_shares("actual", open_ended), term)
     total = F.aggregate(terms, F.lit(0.0), lambda so_far, value: so_far + value)
     return if_comparable(F.when(F.size("cuts") >= MIN_CUTS, total).otherwise(0.0)).alias("psi")
 
@@ -138,8 +138,8 @@ def list_bins(compared: DataFrame, batch: str = "batch_ts", features: Sequence[s
         number,
         F.get("cuts", number).alias("lower_cut"),
         F.get("cuts", number + 1).alias("upper_cut"),
-        F.get("reference.bins", number).alias("n_reference"),
-        F.get("batch.bins", number).alias("n_batch"),
-        F.get(_bin_shares("reference", open_ended=False), number).alias("reference_share"),
-        F.get(_bin_shares("batch", open_ended=False), number).alias("batch_share"),
+        F.get("expected.bins", number).alias("n_reference"),
+        F.get("actual.bins", number).alias("n_batch"),
+        F.get(_bin_shares("expected", open_ended=False), number).alias("reference_share"),
+        F.get(_bin_shares("actual", open_ended=False), number).alias("batch_share"),
     )

@@ -38,7 +38,7 @@ def psi_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PSI of every batch and feature, and how many values fell outside the training range."""
-    n_outside = (F.col("batch.below") + F.col("batch.above")).alias("n_outside")
+    n_outside = (F.col("actual.below") + F.col("actual.above")).alias("n_outside")
     return _binned_batches(spark, data_dir).select(
         "batch_ts", feature_name(), "n_reference", "n_batch", n_outside, psi.stability_index()
     )
@@ -46,7 +46,7 @@ def drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_psi_open_ended(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PSI with unbounded outer bins, and the shares of the batch below and above the training range."""
-    beyond = [if_comparable(F.try_divide(f"batch.{side}", "n_batch")).alias(f"{side}_share") for side in ("below", "above")]
+    beyond = [if_comparable(F.try_divide(f"actual.{side}", "n_batch")).alias(f"{side}_share") for side in ("below", "above")]
     return _binned_batches(spark, data_dir).select(
         "batch_ts", feature_name(), "n_reference", "n_batch", psi.stability_index(open_ended=True), *beyond
     )

@@ -100,7 +100,12 @@ def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
         raise InputError(f"Columns absent from {what}: {', '.join(absent)}.")
 
 
+def time_range(rows: DataFrame, column: str = "ts") -> list[datetime | None]:
+    """The least and the greatest time in a column, or None without rows. As literals they prune later scans."""
+    extremes = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
+    return [None if micros is None else EPOCH + micros * MICROSECOND for micros in extremes]
+
+
 def newest_time(rows: DataFrame, column: str = "ts") -> datetime | None:
-    """The greatest time in a column, or None without rows. As a literal it prunes later scans."""
-    micros = rows.agg(F.unix_micros(F.max(column))).first()[0]
-    return None if micros is None else EPOCH + micros * MICROSECOND
+    """The end of ``time_range``."""
+    return time_range(rows, column)[1]

@@ -32,6 +32,12 @@ def data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    """The largest tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     """The smallest tables."""
