@@ -36,7 +36,7 @@ def bucket_quantile(cumulative: Sequence[str], total: str, percent: int) -> Colu
     answer. Null without observations.
     """
     rank, points = _rank(total, percent), [(0, 0), *zip(LATENCY_BOUNDS, cumulative, strict=True)]
-    buckets = (f"WHEN {upper[1]} >= {rank} THEN {_interpolation(rank, lower, upper)}" for lower, upper in pairwise(points))
+    buckets = (f"WHEN {high[1]} >= {rank} THEN {_interpolation(rank, low, high)}" for low, high in pairwise(points))
     return F.expr(f"CASE WHEN {total} = 0 THEN NULL {' '.join(buckets)} ELSE {LATENCY_BOUNDS[-1]} END")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from modelkeel.functions.clock import EPOCH, HOUR, in_period_up_to
 from modelkeel.functions.numeric import is_finite
 from modelkeel.operators import dashboard, drift, scraped
+from modelkeel.session import side_by_side
 from modelkeel.sources.stored import Report
 from modelkeel.sources.tables import newest_time
 from modelkeel.sources.workspace import Workspace
@@ -23,8 +24,11 @@ def refresh_dashboard(samples: DataFrame, workspace: Workspace, period: timedelt
 
     in_view = in_period_up_to(F.col("ts"), newest_time(samples) or EPOCH, period)
     recent = samples.where(in_view & is_finite("sample_value"))
-    rates = panel("request_rate", scraped.counter_rate(recent))
+    rates, *_ = side_by_side(
+        workspace.spark,
+        lambda: panel("request_rate", scraped.counter_rate(recent)),
+        lambda: panel("latency", scraped.histogram_latency(recent)),
+        lambda: panel("drift", drift.drift_series(recent)),
+    )
     panel("traffic_split", dashboard.traffic_split(rates))
-    panel("latency", scraped.histogram_latency(recent))
-    panel("drift", drift.drift_series(recent))
     return panel("tiles", dashboard.tiles(recent, rates))

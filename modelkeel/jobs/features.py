@@ -6,7 +6,6 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from modelkeel.functions.clock import EPOCH, MICROSECOND, utc_date
 from modelkeel.operators.feature_store import FeatureView, unplaced_records, winning_records
@@ -52,9 +51,10 @@ class FeatureTable:
 
     def _merge(self, rows: DataFrame, ids: Sequence[int]) -> None:
         records = self.view.records(rows.where(in_batches(ids)))
-        self.records.merge(records, lambda stored, new: winning_records(stored.unionByName(new), self.keys), load_name(ids))
-        done = local_frame(rows.sparkSession, ({"batch_ts": EPOCH + number * MICROSECOND} for number in ids), self.merged.schema)
-        self.merged.append(done, load_name(ids))
+        load = load_name(ids)
+        self.records.merge(records, lambda stored, new: winning_records(stored.unionByName(new), self.keys), load)
+        deliveries = ({"batch_ts": EPOCH + number * MICROSECOND} for number in ids)
+        self.merged.append(local_frame(rows.sparkSession, deliveries, self.merged.schema), load)
 
 
 def serving_table(workspace: Workspace, view: FeatureView = FeatureView()) -> FeatureTable:
@@ -64,7 +64,8 @@ def serving_table(workspace: Workspace, view: FeatureView = FeatureView()) -> Fe
 
 def history_table(workspace: Workspace, view: FeatureView = FeatureView()) -> FeatureTable:
     """Each entity's record per event time, in folders by event date; a merge rewrites only its dates."""
-    return FeatureTable(workspace / "features/history", view, ["row_id", "event_ts"], ("event_date", utc_date("event_ts")))
+    by_date = ("event_date", utc_date("event_ts"))
+    return FeatureTable(workspace / "features/history", view, ["row_id", "event_ts"], by_date)
 
 
 def materialize_features(rows: DataFrame, workspace: Workspace, view: FeatureView = FeatureView()) -> DataFrame:

@@ -117,7 +117,8 @@ def _around(log: DataFrame, start: datetime, settings: Settings) -> DataFrame:
 
 def _first_window_after(log: DataFrame, promoted: DataFrame) -> DataFrame:
     ts = F.col("ts")
-    return log.join(promoted, "model_id").where((ts > F.col("reached_at")) & (ts <= shift_time("reached_at", gates.GATE_WINDOW)))
+    just_after = (ts > F.col("reached_at")) & (ts <= shift_time("reached_at", gates.GATE_WINDOW))
+    return log.join(promoted, "model_id").where(just_after)
 
 
 def _progress(judged: DataFrame, rollouts: DataFrame, promotions: DataFrame, rollbacks: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from modelkeel.jobs.training import canary_version, run_folder, train_and_deploy
 from modelkeel.operators import drift, profiling, runs
 from modelkeel.operators.features import feature_columns, shift_features
 from modelkeel.operators.splitting import train_rows
-from modelkeel.session import local_frame, materialize
+from modelkeel.session import local_frame, materialize, side_by_side
 from modelkeel.settings import DriftRule, Settings, Tracking
 from modelkeel.sources.csv_files import read_csv, write_csv
 from modelkeel.sources.deliveries import batch_id, by_batch, in_batches, list_batches, load_name
@@ -61,12 +61,15 @@ def monitor_drift(
     delivered, checks = list_batches(batches), drift_checks(workspace)
     if not delivered:
         raise InputError(_NO_BATCH)
-    if pending := delivered - list_batches(checks.read()):
-        new = batches.where(in_batches(pending))
-        summary = drift.summarise_scores(drift.DriftCheck(reference, features).scores(new), rule)
-        sizes = new.groupBy("batch_ts").agg(F.count("*").alias("n_rows"))
-        checks.append(summary.join(sizes, "batch_ts"), load_name(pending))
-    _store_profiles(batches, delivered, workspace, features)
+
+    def check_new_batches() -> None:
+        if pending := delivered - list_batches(checks.read()):
+            new = batches.where(in_batches(pending))
+            summary = drift.summarise_scores(drift.DriftCheck(reference, features).scores(new), rule)
+            sizes = new.groupBy("batch_ts").agg(F.count("*").alias("n_rows"))
+            checks.append(summary.join(sizes, "batch_ts"), load_name(pending))
+
+    side_by_side(workspace.spark, check_new_batches, lambda: _store_profiles(batches, delivered, workspace, features))
     for load in sorted(set(checks.loads()) - set(workspace.gauges.loads())):
         workspace.job_runs.append(_check_runs(checks.read(load), tracking), load)
         workspace.gauges.append(_gauge_samples(checks.read(load), tracking), load)
@@ -123,7 +126,11 @@ def write_drift_report(reference: DataFrame, batches: DataFrame, workspace: Work
 
 
 def retrain_on_drift(
-    rows: DataFrame, batches: DataFrame, workspace: Workspace, settings: Settings = Settings(), events: DataFrame | None = None
+    rows: DataFrame,
+    batches: DataFrame,
+    workspace: Workspace,
+    settings: Settings = Settings(),
+    events: DataFrame | None = None,
 ) -> DataFrame:
     """Check the newest batch and, only if it has drifted, train a new canary: at most one per batch.
 
@@ -134,7 +141,7 @@ def retrain_on_drift(
         raise InputError(_NO_BATCH)
     batch = batches.where(F.col("batch_ts") == F.lit(newest))
     check = monitor_drift(rows, batch, workspace, settings.drift, settings.tracking).first()
-    outcome = {"batch_ts": newest, "ks_mean": check.ks_mean, "psi_mean": check.psi_mean, "retrained": check.drift_detected}
+    outcome = check.asDict() | {"batch_ts": newest, "retrained": check.drift_detected}
     if check.drift_detected:
         run = train_and_deploy(rows, workspace, f"drift-{newest.isoformat()}", settings, events)
         outcome |= run.metrics | {"canary_version": canary_version(run)}
@@ -155,7 +162,7 @@ def drift_drill(
     """
 
     def training_step(step: int, run: Run) -> dict:
-        return {"step": step, "run_name": run.run_name, "canary_version": canary_version(run), "test_auc": run.metrics["test_auc"]}
+        return {"step": step, "run_name": run.run_name, "canary_version": canary_version(run)} | run.metrics
 
     first = train_and_deploy(rows, workspace, f"drill-{run_key}", settings)
     delivered_at = F.lit(datetime.fromtimestamp(first.end_time, UTC))
@@ -172,5 +179,6 @@ def drift_drill(
     return local_frame(
         workspace.spark,
         steps,
-        "step int, run_name string, canary_version int, test_auc double, ks_mean double, psi_mean double, drift_detected boolean",
+        "step int, run_name string, canary_version int, test_auc double, "
+        "ks_mean double, psi_mean double, drift_detected boolean",
     )

@@ -44,9 +44,12 @@ def fit_scaler(rows: DataFrame, workspace: Workspace, shares: SplitShares = Spli
     return Report(workspace / "scaler/statistics", STATISTICS_SCHEMA).replace(statistics)
 
 
-def sort_lines(lines: DataFrame, workspace: Workspace, features: Sequence[str] = FEATURES) -> tuple[DataFrame, DataFrame]:
+def sort_lines(
+    lines: DataFrame, workspace: Workspace, features: Sequence[str] = FEATURES
+) -> tuple[DataFrame, DataFrame]:
     """Store the good CSV lines as a typed table and quarantine the others; return both, as stored."""
-    typed = Report(workspace / "accepted_lines", f"{_LINE_FIELDS}, n_missing int, {feature_fields('double', features)}, target int")
+    values = f"n_missing int, {feature_fields('double', features)}, target int"
+    typed = Report(workspace / "accepted_lines", f"{_LINE_FIELDS}, {values}")
     quarantine = Report(workspace / "rejected_lines", f"{_LINE_FIELDS}, bad_column string, line_text string")
     good = F.col("verdict") == "ok"
     checked = materialize(check_lines(lines, features).withColumn("line_text", F.when(~good, F.col("line_text"))))

@@ -62,7 +62,8 @@ def with_exports(deployments: DataFrame, workspace: Workspace, model_id: int) ->
     folders = [str(version) for version in workspace.canaries(model_id).versions()]
     if not folders:
         return deployments
-    exported = local_frame(workspace.spark, [{"model_id": model_id, "new": folders}], "model_id bigint, new array<string>")
+    record = {"model_id": model_id, "new": folders}
+    exported = local_frame(workspace.spark, [record], "model_id bigint, new array<string>")
     both = F.coalesce(F.array_union("canary_dirs", "new"), "canary_dirs", "new")
     return deployments.join(exported, "model_id", "full").withColumn("canary_dirs", both).drop("new")
 
@@ -99,7 +100,8 @@ def current_deployments(deployments: DataFrame, workspace: Workspace) -> DataFra
     stored = workspace.deployments.read().select("model_id", F.struct("prod_dirs", "state_json").alias("stored"))
     folders = F.coalesce(F.array_union("prod_dirs", "stored.prod_dirs"), "stored.prod_dirs", "prod_dirs")
     state = F.coalesce("stored.state_json", "state_json")
-    return deployments.join(stored, "model_id", "left").withColumns({"prod_dirs": folders, "state_json": state}).drop("stored")
+    both = deployments.join(stored, "model_id", "left")
+    return both.withColumns({"prod_dirs": folders, "state_json": state}).drop("stored")
 
 
 def current_events(events: DataFrame, workspace: Workspace) -> DataFrame:
@@ -113,10 +115,12 @@ def _only(fleet: DataFrame, models: DataFrame | None) -> DataFrame:
 
 def _carry_out_promotions(plan: DataFrame, fleet: DataFrame, workspace: Workspace, load: str) -> None:
     def move(version: str, stage: str, run_id: str) -> Column:
-        return F.struct(F.col(version).alias("model_version"), F.lit(stage).alias("stage"), F.col(run_id).alias("run_id"))
+        fields = {"model_version": F.col(version), "stage": F.lit(stage), "run_id": F.col(run_id)}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
 
     workspace.deployments.upsert(versions.apply_promotions(fleet, plan), ["model_id"], load)
-    both = F.array(move("archived_version", ARCHIVED, "archived_run_id"), move("registry_version", PRODUCTION, "run_id"))
+    archiving = move("archived_version", ARCHIVED, "archived_run_id")
+    both = F.array(archiving, move("registry_version", PRODUCTION, "run_id"))
     moves = plan.select("model_id", F.posexplode(both).alias("step", "move")).select("model_id", "step", "move.*")
     log_transitions(workspace, moves.where(F.col("model_version").isNotNull()), load)
 
@@ -208,7 +212,8 @@ def guard_primaries(
 
     decisions = _decide_once(rollback_decisions(workspace), run_key, apply, decide)
     if apply:
-        workspace.deployments.upsert(versions.apply_rollbacks(fleet, decisions), ["model_id"], f"auto-rollback-{run_key}")
+        rolled_back = versions.apply_rollbacks(fleet, decisions)
+        workspace.deployments.upsert(rolled_back, ["model_id"], f"auto-rollback-{run_key}")
     return decisions
 
 

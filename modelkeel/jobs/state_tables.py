@@ -52,7 +52,8 @@ def backfill_registry(events: DataFrame, workspace: Workspace, run_key: str, n_l
         width = (highest - lowest) // n_loads + 1
         for first in range(lowest, highest + 1, width):
             last = min(first + width - 1, highest)
-            merge_stage_events(events.where(F.col("event_id").between(first, last)), workspace, f"{run_key}_{first}_{last}")
+            load = events.where(F.col("event_id").between(first, last))
+            merge_stage_events(load, workspace, f"{run_key}_{first}_{last}")
     return registry_table(workspace).read()
 
 

@@ -90,7 +90,9 @@ def register_in_staging(workspace: Workspace, run: Run, events: DataFrame | None
     log_transitions(workspace, moves, run.run_id)
 
 
-def evaluate_versions(predictions: DataFrame, workspace: Workspace, run_key: str, tracking: Tracking = Tracking()) -> DataFrame:
+def evaluate_versions(
+    predictions: DataFrame, workspace: Workspace, run_key: str, tracking: Tracking = Tracking()
+) -> DataFrame:
     """Evaluate every model version on its labelled predictions and keep one run per version.
 
     Predictions without a valid probability or class are counted in ``evaluation_left_out``.
@@ -98,7 +100,8 @@ def evaluate_versions(predictions: DataFrame, workspace: Workspace, run_key: str
     version = ["model_id", "model_version"]
     reason = F.when(~all_of([is_probability()]), "bad_probability").when(~all_of([is_label()]), "no_label")
     left_out = predictions.select("prediction_id", *version, reason.alias("reason")).dropna(subset="reason").distinct()
-    counts = Report(workspace / "evaluation_left_out", "model_id bigint, model_version int, reason string, count bigint")
+    schema = "model_id bigint, model_version int, reason string, count bigint"
+    counts = Report(workspace / "evaluation_left_out", schema)
     counts.replace(left_out.groupBy(*version, "reason").count())
 
     now = F.lit(datetime.now(UTC))
@@ -124,7 +127,9 @@ def evaluate_versions(predictions: DataFrame, workspace: Workspace, run_key: str
     )
 
 
-def log_inference_runs(log: DataFrame, workspace: Workspace, run_key: str, tracking: Tracking = Tracking()) -> DataFrame:
+def log_inference_runs(
+    log: DataFrame, workspace: Workspace, run_key: str, tracking: Tracking = Tracking()
+) -> DataFrame:
     """Log a run for each successful request that has none yet, and return what the stored runs hold."""
     stored, new = workspace.inference_runs, runs.inference_runs(log, tracking.experiment)
     if stored.loads():

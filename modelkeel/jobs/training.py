@@ -18,7 +18,7 @@ from modelkeel.operators.registry import STAGING
 from modelkeel.operators.runs import TRAIN
 from modelkeel.operators.scoring import Model, score_rows
 from modelkeel.operators.splitting import with_split
-from modelkeel.session import materialize
+from modelkeel.session import materialize, side_by_side
 from modelkeel.settings import Settings, TrainingSettings
 from modelkeel.sources.folders import Location
 from modelkeel.sources.models import RUN_FILE, load_model, save_model
@@ -30,7 +30,9 @@ from modelkeel.training.network import Learner, training_set
 CANARY_VERSION = "serving_canary_version"
 LAYOUTS = ((32, 16), (64, 32), (128, 64))
 
-_EPOCH_SCHEMA = "epoch int, n_train bigint, n_val bigint, train_loss double, val_loss double, train_acc double, val_acc double"
+_EPOCH_SCHEMA = (
+    "epoch int, n_train bigint, n_val bigint, train_loss double, val_loss double, train_acc double, val_acc double"
+)
 
 
 def canary_version(run: Run) -> int:
@@ -106,11 +108,16 @@ def _export_once(workspace: Workspace, run: Run, fit: Callable[[], Model], asses
 
 
 def _holdout(workspace: Workspace, run: Run) -> Report:
-    return Report(run_folder(workspace, run) / "holdout", "row_id bigint, split string, target int, probability double, predicted int")
+    schema = "row_id bigint, split string, target int, probability double, predicted int"
+    return Report(run_folder(workspace, run) / "holdout", schema)
 
 
 def train_and_deploy(
-    rows: DataFrame, workspace: Workspace, run_key: str, settings: Settings = Settings(), events: DataFrame | None = None
+    rows: DataFrame,
+    workspace: Workspace,
+    run_key: str,
+    settings: Settings = Settings(),
+    events: DataFrame | None = None,
 ) -> Run:
     """Split, scale, train and evaluate; export the next canary version and register it in Staging.
 
@@ -121,14 +128,21 @@ def train_and_deploy(
     folder = run_folder(workspace, run)
     examples, features = _examples(rows, settings)
 
+    def quarantine() -> None:
+        reason = F.when(is_complete(features), "no_label").otherwise("incomplete")
+        unusable = rows.where(~is_trainable(features)).withColumn("reason", reason)
+        Report(folder / "quarantine", unusable.schema.toDDL()).replace(unusable)
+
     def fit() -> Model:
-        reason = F.when(is_complete(features), "no_label").otherwise("incomplete").alias("reason")
-        rows.where(~is_trainable(features)).select("*", reason).write.mode("overwrite").parquet((folder / "quarantine").path)
-        raw = _write_splits(examples, folder / "raw")
+        raw, _ = side_by_side(workspace.spark, lambda: _write_splits(examples, folder / "raw"), quarantine)
         with training_set(_in_split(raw, "train"), ["row_id"], settings.training.seed, features) as data:
-            _write_splits(data.scaler.standardise(raw), folder / "processed")
             run.metrics["n_train"] = data.n_rows
-            return data.fit([settings.training])[0]
+            (model,), _ = side_by_side(
+                workspace.spark,
+                lambda: data.fit([settings.training]),
+                lambda: _write_splits(data.scaler.standardise(raw), folder / "processed"),
+            )
+        return model
 
     def assess(model: Model) -> None:
         raw = folder.spark.read.schema(examples.schema).parquet((folder / "raw").path)
@@ -159,7 +173,9 @@ def holdout_report(workspace: Workspace, run: Run) -> DataFrame:
     )
 
 
-def train_with_history(rows: DataFrame, workspace: Workspace, run_key: str, settings: Settings = Settings()) -> DataFrame:
+def train_with_history(
+    rows: DataFrame, workspace: Workspace, run_key: str, settings: Settings = Settings()
+) -> DataFrame:
     """Train one network and return its loss and accuracy, on train and validation rows, per epoch.
 
     Each epoch publishes the model, the optimiser's state and the metrics to the run's folder. A
@@ -175,11 +191,12 @@ def train_with_history(rows: DataFrame, workspace: Workspace, run_key: str, sett
         _continue_training(learner, materialize(_in_split(examples, "train", "val")), features, epochs)
 
     last = (epochs / epochs.names()[-1] / "metrics.json").read_json()
-    run.metrics = {"loss": last["train_loss"], "accuracy": last["train_acc"], "val_loss": last["val_loss"], "val_acc": last["val_acc"]}
+    run.metrics = {name: value for name, value in last.items() if name != "epoch"}
     run.tags["epoch_metrics"] = (epochs / "[0-9]*/metrics.json").path
     run.finish()
     log_runs(workspace, [run])
-    return workspace.spark.read.schema(_EPOCH_SCHEMA).json([(epochs / name / "metrics.json").path for name in epochs.names()])
+    files = [(epochs / name / "metrics.json").path for name in epochs.names()]
+    return workspace.spark.read.schema(_EPOCH_SCHEMA).json(files)
 
 
 def _continue_training(learner: Learner, examples: DataFrame, features: Sequence[str], epochs: Location) -> None:
@@ -197,7 +214,8 @@ def _continue_training(learner: Learner, examples: DataFrame, features: Sequence
         while learner.epoch < learner.settings.epochs:
             (learner,) = data.run_epoch([learner])
             model = learner.model(data.scaler)
-            metrics = instances.withColumn("probability", model.probabilities(F.col("instance"))[0]).agg(*measures).first()
+            scored = instances.withColumn("probability", model.probabilities(F.col("instance"))[0])
+            metrics = scored.agg(*measures).first()
             with (epochs / f"{learner.epoch:06d}").publishing() as draft:
                 save_model(model, draft)
                 (draft / "optimiser.json").write_json(learner.state.tolist())
@@ -223,8 +241,9 @@ def search_layouts(
     with training_set(_in_split(examples, "train"), ["row_id"], settings.training.seed, features) as data:
         models = dict(zip(names, data.fit(candidates), strict=True))
 
-    side_by_side = _in_split(examples, "val").select("row_id", "target", *[models[name].probability().alias(name) for name in names])
-    scored = materialize(side_by_side.unpivot(["row_id", "target"], names, "hidden_units", "probability"))
+    probabilities = [models[name].probability().alias(name) for name in names]
+    wide = _in_split(examples, "val").select("row_id", "target", *probabilities)
+    scored = materialize(wide.unpivot(["row_id", "target"], names, "hidden_units", "probability"))
     found = _metrics_by(scored, "hidden_units")
     aucs = {name: found.get(name, {}).get("auc") for name in names}
     best = max(names, key=lambda name: aucs[name] or 0)
@@ -237,7 +256,8 @@ def search_layouts(
     log_runs(workspace, runs)
     layout = F.col("hidden_units")
     val_auc = F.coalesce(*[F.when(layout == name, F.lit(auc).cast("double")) for name, auc in aucs.items()])
-    return scored.select(layout, "row_id", "target", "probability", val_auc.alias("val_auc"), (layout == best).alias("chosen"))
+    chosen = (layout == best).alias("chosen")
+    return scored.select(layout, "row_id", "target", "probability", val_auc.alias("val_auc"), chosen)
 
 
 def train_challenger(
@@ -255,7 +275,8 @@ def train_challenger(
         raise InputError("There is no batch to test a challenger on.")
     run = _start_run(settings, f"challenger-{newest.isoformat()}")
     labelled, held_out = batches.where(is_trainable(features)), F.col("batch_ts") == F.lit(newest)
-    duel = Report(run_folder(workspace, run) / "holdout", "record_id bigint, target int, primary double, challenger double")
+    schema = "record_id bigint, target int, primary double, challenger double"
+    duel = Report(run_folder(workspace, run) / "holdout", schema)
     sides = ["primary", "challenger"]
 
     def fit() -> Model:
@@ -266,7 +287,8 @@ def train_challenger(
             return data.fit([settings.training])[0]
 
     def assess(challenger: Model) -> None:
-        both = labelled.where(held_out).withColumns({"primary": primary.probability(), "challenger": challenger.probability()})
+        probabilities = {"primary": primary.probability(), "challenger": challenger.probability()}
+        both = labelled.where(held_out).withColumns(probabilities)
         found = _metrics_by(duel.replace(both).unpivot("target", sides, "side", "probability"), "side")
         old, new = (found.get(side, {}).get("auc") for side in sides)
         run.metrics |= {"primary_auc": old, "challenger_auc": new}

@@ -25,7 +25,8 @@ MISSING = ("", "nan")
 
 def _is_acceptable(field: Column) -> Column:
     text = F.trim(field)
-    return F.when(text.rlike(rf"\A{DECIMAL}\z"), is_finite(text.try_cast("double"))).otherwise(F.lower(text).isin(*MISSING))
+    is_missing = F.lower(text).isin(*MISSING)
+    return F.when(text.rlike(rf"\A{DECIMAL}\z"), is_finite(text.try_cast("double"))).otherwise(is_missing)
 
 
 def check_lines(lines: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -38,6 +39,7 @@ def check_lines(lines: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
     """
     width, fields, usual, verdict = len(features), F.col("_fields"), F.col("_usual"), F.col("verdict")
     first_bad = F.array_position(F.transform(F.slice(fields, 1, width), _is_acceptable), False).cast("int") - 1
+    culprit = F.when(verdict == "bad_number", feature_name(features)).when(verdict == "bad_target", "target")
     judged = (
         lines.where(F.col("line_no") != 1)
         .withColumn("_fields", F.split("line_text", ","))
@@ -47,16 +49,19 @@ def check_lines(lines: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
             "verdict",
             F.when(usual, "ok")
             .when(F.trim("line_text") == "", "blank")
-            .when(F.array_join(F.transform(fields, lambda field: F.trim(field)), ",") == ",".join([*features, "target"]), "header")
+            .when(F.transform(fields, lambda field: F.trim(field)) == F.lit([*features, "target"]), "header")
             .when(F.col("n_fields") != width + 1, "field_count")
             .when(F.col("feature_no") >= 0, "bad_number")
             .when(~F.trim(F.get(fields, width)).isin("0", "1"), "bad_target")
             .otherwise("ok"),
         )
-        .withColumn("bad_column", F.when(verdict == "bad_number", feature_name(features)).when(verdict == "bad_target", "target"))
+        .withColumn("bad_column", culprit)
         .withColumn("_fields", F.when(verdict == "ok", fields))
     )
-    values = [f"nanvl(try_cast(get(_fields, {place}) AS double), NULL) AS {quoted(name)}" for place, name in enumerate(features)]
+    values = [
+        f"nanvl(try_cast(get(_fields, {place}) AS double), NULL) AS {quoted(name)}"
+        for place, name in enumerate(features)
+    ]
     n_missing = F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in features))
     return (
         judged.selectExpr("*", *values, f"try_cast(get(_fields, {width}) AS int) AS target")

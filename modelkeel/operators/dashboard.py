@@ -45,5 +45,9 @@ def traffic_split(rates: DataFrame) -> DataFrame:
     """Each route's rate of successes per minute, and its share of the model's."""
     all_routes = F.sum("rps").over(Window.partitionBy("minute_start", "model_id"))
     return rates.where(is_success()).select(
-        "minute_start", "model_id", "route", F.col("rps").alias("ok_rps"), F.try_divide("rps", all_routes).alias("route_share")
+        "minute_start",
+        "model_id",
+        "route",
+        F.col("rps").alias("ok_rps"),
+        F.try_divide("rps", all_routes).alias("route_share"),
     )

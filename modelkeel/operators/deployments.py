@@ -107,7 +107,10 @@ def _published(deployments: DataFrame, plan: DataFrame, state: Column) -> DataFr
     """The deployments, with a new version and state for the models that the plan gives a version."""
     moved = F.col("new_version").isNotNull()
     folders = F.array_append(F.coalesce("prod_dirs", F.array()), F.col("new_version").cast("string"))
-    changes = {name: F.when(moved, new).otherwise(F.col(name)) for name, new in (("prod_dirs", folders), ("state_json", state))}
+    changes = {
+        "prod_dirs": F.when(moved, folders).otherwise(F.col("prod_dirs")),
+        "state_json": F.when(moved, state).otherwise(F.col("state_json")),
+    }
     return deployments.join(plan.where(moved), "model_id", "left").withColumns(changes).select(*deployments.columns)
 
 

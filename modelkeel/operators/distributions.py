@@ -2,13 +2,13 @@
 
 The reference data is never copied once per batch. A batch's distribution function is flat between
 the batch's own values while the reference's only rises, so every distance here can be read at the
-batch's values alone. The work is that of sorting both sides once, whatever the number of batches.
+batch's values alone. The work is at most one sort of both sides, whatever the number of batches.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from modelkeel.functions.numeric import double_array, finite_or_null
 from modelkeel.operators.asof import History
 from modelkeel.operators.features import finite_values, long_form
-from modelkeel.operators.ordered import Ordering, Scan, group_sum, running_sum, tied_sum
+from modelkeel.operators.ordered import Ordering, Scan, group_sum, join_per_slice, running_sum, tied_sum
 from modelkeel.operators.profiling import summarise_features
 from modelkeel.operators.scaling import moments
 from modelkeel.session import materialize, pin
@@ -28,10 +28,14 @@ KS_QUANTILES = 200
 KS_ACCURACY = 1000
 
 
-def value_ordering(rows: DataFrame, features: Sequence[str], fineness: int = 1) -> Ordering:
-    """The ordering of a wide table's values within each feature."""
-    values = finite_values(rows, [], features)
-    return Ordering.balanced(values, ["feature_no"], ["value"], n_rows=rows.count(), copies=len(features), fineness=fineness)
+def value_ordering(
+    rows: DataFrame, features: Sequence[str], min_slices: Callable[[int], int] = lambda n_rows: 1
+) -> Ordering:
+    """The ordering of a wide table's values within each feature; ``min_slices`` is told the table's size."""
+    n_rows, values = rows.count(), finite_values(rows, [], features)
+    return Ordering.balanced(
+        values, ["feature_no"], ["value"], n_rows=n_rows, copies=len(features), min_slices=min_slices(n_rows)
+    )
 
 
 def if_comparable(measure: Column) -> Column:
@@ -39,21 +43,25 @@ def if_comparable(measure: Column) -> Column:
     return F.when((F.col("n_reference") > 0) & (F.col("n_batch") > 0), measure)
 
 
-def _value_counts(reference: DataFrame, batches: DataFrame, batch: str, features: Sequence[str]) -> tuple[DataFrame, Ordering]:
-    """The frequency ``n`` of each value in each batch and, under a null batch, in the reference.
-
-    Equal values collapse before the shuffle, so ties cause no skew. Values that aren't finite become
-    one row with a null value and n = 0, so that no feature goes missing.
-    """
+def _stacked(reference: DataFrame, batches: DataFrame, batch: str, features: Sequence[str]) -> DataFrame:
+    """The batches and, under a null batch, the reference."""
     require_columns(reference, features, "the reference data")
     require_columns(batches, [batch, *features], "the batches")
-    both = batches.select(batch, *features).unionByName(reference.select(*features), allowMissingColumns=True)
-    values = long_form(both, [batch], features).withColumn("value", finite_or_null("value"))
-    return values.groupBy(batch, "feature_no", "value").agg(F.count("value").alias("n")), value_ordering(both, features)
+    return batches.select(batch, *features).unionByName(reference.select(*features), allowMissingColumns=True)
+
+
+def _values(stacked: DataFrame, batch: str, features: Sequence[str]) -> DataFrame:
+    """The long form. Values that aren't finite stay, as nulls, so that no feature goes missing."""
+    return long_form(stacked, [batch], features).withColumn("value", finite_or_null("value"))
+
+
+def _frequencies(values: DataFrame, *keys: str) -> DataFrame:
+    """The number ``n`` of finite values per key. Equal ones collapse before the shuffle, so ties cause no skew."""
+    return values.groupBy(*keys).agg(F.count("value").alias("n"))
 
 
 def _distribution_scans(batch: str) -> dict[str, Scan]:
-    """For each value: its side's count ``up_to`` it and size, and the same of the reference."""
+    """For each step: its side's count ``up_to`` it and size, and the same of the reference."""
     in_reference = F.when(F.isnull(batch), F.col("n")).otherwise(0)
     return {
         "up_to": running_sum("n").within(batch),
@@ -64,42 +72,91 @@ def _distribution_scans(batch: str) -> dict[str, Scan]:
     }
 
 
-def ks_statistics(reference: DataFrame, batches: DataFrame, batch: str = "batch_ts", features: Sequence[str] = FEATURES) -> DataFrame:
-    """Per batch and ``feature_no``: both sizes, the two-sample ``ks`` statistic and ``outside_share``.
+def _batch_steps(frequencies: DataFrame, ordering: Ordering, batch: str) -> DataFrame:
+    """The batches' steps with both sides' counts ``up_to`` and ``below`` each."""
+    steps = ordering.scan(frequencies, **_distribution_scans(batch)).where(F.isnotnull(batch))
+    return steps.selectExpr("*", "up_to - n AS below", "reference_up_to - reference_at AS reference_below")
 
-    The largest gap between the distribution functions lies at, or just below, a value of the batch.
-    ``outside_share`` is the share of the batch beyond the reference's range. Both are null if a
-    side has no finite value.
-    """
-    counts, ordering = _value_counts(reference, batches, batch, features)
-    steps = ordering.scan(counts, **_distribution_scans(batch)).where(F.isnotnull(batch))
-    n, up_to, reference_up_to = F.col("n"), F.col("up_to"), F.col("reference_up_to")
-    reference_below = reference_up_to - F.col("reference_at")
-
-    def gap(in_batch: Column, in_reference: Column) -> Column:
-        return F.abs(F.try_divide(in_batch, "n_batch") - F.try_divide(in_reference, "n_reference"))
-
-    outside = F.when((reference_up_to == 0) | (reference_below == F.col("n_reference")), n).otherwise(0)
-    return steps.groupBy(batch, "feature_no", "n_reference", "n_batch").agg(
-        F.max(F.greatest(gap(up_to, reference_up_to), gap(up_to - n, reference_below))).alias("ks"),
-        if_comparable(F.try_divide(F.sum(outside), "n_batch")).alias("outside_share"),
-    )
 
+def _gap(in_batch: str, in_reference: str) -> Column:
+    return F.abs(F.try_divide(in_batch, "n_batch") - F.try_divide(in_reference, "n_reference"))
 
-def shape_distances(reference: DataFrame, batches: DataFrame, batch: str = "batch_ts", features: Sequence[str] = FEATURES) -> DataFrame:
+
+def _widest_gap() -> Column:
+    """The greater of the gaps between the distribution functions just below a step and at it."""
+    return F.greatest(_gap("below", "reference_below"), _gap("up_to", "reference_up_to"))
+
+
+def ks_statistics(
+    reference: DataFrame, batches: DataFrame, batch: str = "batch_ts", features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Per batch and ``feature_no``: both sizes and the exact two-sample ``ks``; null if a side has no value."""
+    stacked = _stacked(reference, batches, batch, features)
+    values = _values(stacked, batch, features)
+    # Without drift the statistic is near 1/sqrt(n), and bands must be finer than that to be ruled out.
+    ordering = value_ordering(stacked, features, lambda n_rows: 2 * math.isqrt(n_rows))
+    if ordering.is_cut:
+        steps = _decisive_steps(ordering.with_slice(values).withColumnRenamed("_slice", "band"), batch)
+    else:
+        steps = _batch_steps(_frequencies(values, batch, "feature_no", "value"), ordering, batch)
+    return steps.groupBy(batch, "feature_no", "n_reference", "n_batch").agg(F.max(_widest_gap()).alias("ks"))
+
+
+def _decisive_steps(banded: DataFrame, batch: str) -> DataFrame:
+    """Steps among which each batch's widest gap is sure to be, found without sorting most values.
+
+    A first pass only counts each ``band`` of values. Taken as coarse steps, the bands give the exact
+    gaps at their edges, and also the most that the gap could reach inside: with one side already
+    through the band and the other not yet begun. A second pass sorts just the bands that stay open
+    because they could beat the widest edge.
+    """
+    band, counts = ["feature_no", "band"], ["below", "up_to", "reference_below", "reference_up_to"]
+    sizes = materialize(_frequencies(banded, batch, *band))
+    reach = F.greatest(_gap("up_to", "reference_below"), _gap("below", "reference_up_to"))
+    could_win = reach > F.max(_widest_gap()).over(Window.partitionBy("feature_no", batch))
+    coarse = _batch_steps(sizes, Ordering.balanced(sizes, ["feature_no"], ["band"]), batch)
+    coarse = materialize(coarse.select(batch, *band, "n_reference", "n_batch", *counts, could_win.alias("open")))
+
+    # A band's open batches are hashed into one word. That bounds the filter's size, and at worst lets too much pass.
+    bit = F.expr(f"shiftleft(1L, hash({batch}))")
+    open_bands = coarse.where("open").groupBy(*band).agg(F.bit_or(bit).alias("open_batches"))
+    needed = F.isnull(batch) | (bit.bitwiseAND(F.col("open_batches")) != 0)
+    inside = _frequencies(join_per_slice(banded, open_bands, band, "inner").where(needed), batch, *band, "value")
+    local = _batch_steps(inside, Ordering(band, ["value"]), batch).withColumn("local", F.struct(*counts))
+    fine = coarse.where("open").join(local.select(batch, *band, "local"), [batch, *band])
+    offsets = zip(counts, ["below", "below", "reference_below", "reference_below"], strict=True)
+    fine = fine.withColumns({name: F.col(offset) + F.col("local")[name] for name, offset in offsets})
+    return coarse.unionByName(fine.drop("local"))
+
+
+def outside_shares(
+    reference: DataFrame, batches: DataFrame, batch: str = "batch_ts", features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Per batch and ``feature_no``, the ``outside_share`` of its finite values beyond the reference's range."""
+    ranges = moments(reference, [], features).select("feature_no", "min_value", "max_value")
+    outside = ~F.col("value").between(F.col("min_value"), F.col("max_value"))
+    bounded = finite_values(batches, [batch], features).join(F.broadcast(ranges), "feature_no")
+    return bounded.groupBy(batch, "feature_no").agg(F.avg(outside.cast("int")).alias("outside_share"))
+
+
+def shape_distances(
+    reference: DataFrame, batches: DataFrame, batch: str = "batch_ts", features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Per batch and ``feature_no``: the exact ``wasserstein`` and ``jensen_shannon`` distances.
 
     Also both sizes, ``reference_std``, and ``n_distinct`` over both sides together. The distances
     are null if a side has no finite value.
     """
-    counts, ordering = _value_counts(reference, batches, batch, features)
-    spreads = pin(moments(reference, [], features).select("feature_no", "mean", F.sqrt("variance").alias("reference_std")))
+    stacked = _stacked(reference, batches, batch, features)
+    counts = _frequencies(_values(stacked, batch, features), batch, "feature_no", "value")
+    deviation = F.sqrt("variance").alias("reference_std")
+    spreads = pin(moments(reference, [], features).select("feature_no", "mean", deviation))
     # x is the value less the reference's mean, which keeps the running sums small and accurate.
     centred = counts.join(F.broadcast(spreads), "feature_no", "left").select(
         *counts.columns, (F.col("value") - F.col("mean")).alias("x")
     )
     of_reference = F.isnull(batch) & (F.col("n") > 0)
-    scanned = ordering.scan(
+    scanned = value_ordering(stacked, features).scan(
         centred,
         **_distribution_scans(batch),
         x_up_to=running_sum(F.when(of_reference, F.col("n") * F.col("x")).otherwise(0)),
@@ -112,7 +169,10 @@ def shape_distances(reference: DataFrame, batches: DataFrame, batch: str = "batc
     only_in_batch = F.count_if((F.col("n") > 0) & (F.col("reference_at") == 0))
     return (
         batch_steps.groupBy(*keys, "n_reference", "n_batch")
-        .agg((F.max("reference_distinct") + only_in_batch).alias("n_distinct"), if_comparable(_jensen_shannon()).alias("jensen_shannon"))
+        .agg(
+            (F.max("reference_distinct") + only_in_batch).alias("n_distinct"),
+            if_comparable(_jensen_shannon()).alias("jensen_shannon"),
+        )
         .join(_wasserstein(batch_steps, steps.where(of_reference), batch), keys, "left")
         .join(F.broadcast(spreads.drop("mean")), "feature_no", "left")
     )
@@ -141,7 +201,7 @@ def _wasserstein(batch_steps: DataFrame, reference_steps: DataFrame, batch: str)
     )
     level = F.col("height") / F.col("n_batch")
     weight = F.col("direction") * F.when(F.col("reference_up_to") / F.col("n_reference") > level, 1).otherwise(-1)
-    crossings = edges.groupBy(*keys, level.alias("level")).agg(F.sum(weight).alias("weight")).where(F.col("weight") != 0)
+    crossings = edges.groupBy(*keys, level.alias("level")).agg(F.sum(weight).alias("weight")).where("weight != 0")
     rises = reference_steps.withColumn("level", (F.col("up_to") - F.col("n")) / F.col("n_reference"))
     located = History(rises, ["feature_no"], ["x", "integral"], on="level").look_up(materialize(crossings), batch)
     terms = edges.select(*keys, weight.alias("weight"), level.alias("level"), "x", "integral").unionByName(
@@ -178,8 +238,10 @@ def estimated_ks(reference: DataFrame, batches: DataFrame, features: Sequence[st
         return summarise_features(rows, keys, features, aggregates)
 
     keys = ["batch_ts", "feature_no", "n_reference", "n_batch"]
-    both = summarised(batches, ["batch_ts"], "batch").join(F.broadcast(summarised(reference, [], "reference")), "feature_no")
+    per_feature = F.broadcast(summarised(reference, [], "reference"))
+    both = summarised(batches, ["batch_ts"], "batch").join(per_feature, "feature_no")
     points = both.select(*keys, F.posexplode_outer(F.concat("batch", "reference")).alias("place", "value"))
     weight = F.when(F.col("place") < KS_QUANTILES, 1).when(F.col("place") >= KS_QUANTILES, -1)
     lead = F.sum(weight).over(Window.partitionBy(*keys).orderBy("value"))
-    return points.withColumn("lead", lead).groupBy(*keys).agg((F.max(F.abs("lead")) / KS_QUANTILES).alias("ks_estimate"))
+    estimate = (F.max(F.abs("lead")) / KS_QUANTILES).alias("ks_estimate")
+    return points.withColumn("lead", lead).groupBy(*keys).agg(estimate)

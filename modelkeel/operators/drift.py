@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from modelkeel.functions.clock import DAY, HOUR, floor_time, shift_time, utc_dat
 from modelkeel.functions.labels import is_probability
 from modelkeel.functions.numeric import is_finite
 from modelkeel.operators import psi
-from modelkeel.operators.distributions import if_comparable, ks_statistics, paired_ks, shape_distances
+from modelkeel.operators.distributions import if_comparable, ks_statistics, outside_shares, paired_ks, shape_distances
 from modelkeel.operators.features import feature_name, shift_features
 from modelkeel.operators.ordered import Ordering, latest, remaining_sum, running_sum
+from modelkeel.session import materialize, side_by_side
 from modelkeel.settings import DriftRule
 from modelkeel.sources.tables import FEATURES
 
@@ -34,14 +36,21 @@ class DriftCheck:
 
     def __init__(self, reference: DataFrame, features: Sequence[str] = FEATURES) -> None:
         self.reference, self.features = reference, features
-        self.bins = psi.exact_bins(reference, features)
+
+    @cached_property
+    def bins(self) -> DataFrame:
+        """The reference's decile bins."""
+        return psi.exact_bins(self.reference, self.features)
 
     def scores(self, batches: DataFrame, batch: str = "batch_ts") -> DataFrame:
         """``ks`` and ``psi`` per batch and feature; null where a side has no finite value."""
         keys = [batch, "feature_no"]
-        ks = ks_statistics(self.reference, batches, batch, self.features).select(*keys, "ks")
-        index = psi.compare_bins(self.bins, batches, batch, self.features).select(*keys, psi.stability_index())
-        return ks.join(index, keys).select(*keys, feature_name(self.features), "ks", "psi")
+        ks, binned = side_by_side(
+            self.reference.sparkSession,
+            lambda: materialize(ks_statistics(self.reference, batches, batch, self.features).select(*keys, "ks")),
+            lambda: psi.compare_bins(self.bins, batches, batch, self.features),
+        )
+        return binned.join(ks, keys).select(*keys, feature_name(self.features), "ks", psi.stability_index())
 
 
 def has_drifted(ks_mean: Column, psi_mean: Column, rule: DriftRule) -> Column:
@@ -100,7 +109,8 @@ def column_report(reference: DataFrame, batches: DataFrame, features: Sequence[s
 def serving_skew(reference: DataFrame, served: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Per hour and feature, how far the values that were served at ``ts`` lie from the reference's."""
     hourly = served.withColumn("hour_start", floor_time("ts", HOUR))
-    statistics = ks_statistics(reference, hourly, "hour_start", features)
+    sides = (reference, hourly, "hour_start", features)
+    statistics = ks_statistics(*sides).join(outside_shares(*sides), ["hour_start", "feature_no"], "left")
     n_served = F.col("n_batch").alias("n_served")
     return statistics.select("hour_start", feature_name(features), n_served, "n_reference", "ks", "outside_share")
 
@@ -132,7 +142,8 @@ def _published(samples: DataFrame) -> DataFrame:
 def drift_series(samples: DataFrame) -> DataFrame:
     """The published ``ks_mean`` and ``psi_mean`` side by side, per model and time."""
     means = [
-        F.max(F.when(F.col("metric") == gauge, F.col("sample_value"))).alias(name) for name, gauge in DRIFT_GAUGES.items()
+        F.max(F.when(F.col("metric") == gauge, F.col("sample_value"))).alias(name)
+        for name, gauge in DRIFT_GAUGES.items()
     ]
     return _published(samples).groupBy("model_id", "ts").agg(*means)
 
@@ -160,7 +171,8 @@ def _with_daily_averages(points: DataFrame, like: DataFrame, averages: dict[str,
 
     def with_echoes(rows: DataFrame) -> DataFrame:
         doubled = rows.withColumn("original", F.explode(F.lit([True, False])))
-        return doubled.withColumn("ts", shift_time("ts", DAY, echo.cast("int"))).withColumn("day", floor_time("ts", DAY))
+        moved = doubled.withColumn("ts", shift_time("ts", DAY, echo.cast("int")))
+        return moved.withColumn("day", floor_time("ts", DAY))
 
     scans = {}
     for source in averages.values():
@@ -172,5 +184,7 @@ def _with_daily_averages(points: DataFrame, like: DataFrame, averages: dict[str,
         return F.coalesce(f"{prefix}_today", F.lit(0)) + F.coalesce(f"{prefix}_yesterday", F.lit(0))
 
     scanned = Ordering.balanced(with_echoes(like), keys, order).scan(with_echoes(points), **scans)
-    results = [F.try_divide(total(f"{source}_sum"), total(f"{source}_count")).alias(name) for name, source in averages.items()]
+    results = [
+        F.try_divide(total(f"{source}_sum"), total(f"{source}_count")).alias(name) for name, source in averages.items()
+    ]
     return scanned.where(~echo).select(*points.columns, *results)

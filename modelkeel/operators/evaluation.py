@@ -99,7 +99,8 @@ def auc_by_population(outcomes: Outcomes) -> DataFrame:
     """Exact AUC over all outcomes and over those of each route; always one row for each."""
     populations = F.array_compact(F.array(F.lit("all"), F.when(is_routed(), F.col("route"))))
     spread = outcomes.transform(lambda rows: rows.withColumn("population", F.explode(populations)))
-    expected = local_frame(outcomes.rows.sparkSession, ({"population": name} for name in ("all", *ROUTES)), "population string")
+    names = ({"population": name} for name in ("all", *ROUTES))
+    expected = local_frame(outcomes.rows.sparkSession, names, "population string")
     found = expected.join(F.broadcast(classification_metrics(spread, ["population"])), "population", "left")
     counts = ["n_positive", "n_negative", "n_scores"]
     return found.select("population", *counts, "auc").fillna(0, counts)
@@ -170,7 +171,12 @@ def threshold_sweep(outcomes: Outcomes, keys: Sequence[str], percents: Sequence[
     reached = sum((F.col("probability") >= percent / 100).cast("int") for percent in percents)
     counts = outcomes.distinct(keys).groupBy(*keys, reached.alias("reached")).agg(*_class_counts())
     flagged = F.col("reached") > F.col("place")
-    cells = {"tp": ("positives", flagged), "fp": ("negatives", flagged), "fn": ("positives", ~flagged), "tn": ("negatives", ~flagged)}
+    cells = {
+        "tp": ("positives", flagged),
+        "fp": ("negatives", flagged),
+        "fn": ("positives", ~flagged),
+        "tn": ("negatives", ~flagged),
+    }
     matrices = (
         counts.repartition(*keys)
         .select("*", F.posexplode(F.lit(percents)).alias("place", "threshold_pct"))

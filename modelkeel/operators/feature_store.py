@@ -50,7 +50,8 @@ class FeatureView:
 
     def records(self, rows: DataFrame) -> DataFrame:
         """The rows that have an entity and an event time, in the view's schema."""
-        return rows.where(_is_placed()).selectExpr("row_id", *PRECEDENCE, *as_floats(self.features), "bigint(target) AS target")
+        values = [*as_floats(self.features), "bigint(target) AS target"]
+        return rows.where(_is_placed()).selectExpr("row_id", *PRECEDENCE, *values)
 
     def expires_at(self) -> Column:
         """The last moment at which a record is valid."""
@@ -83,7 +84,8 @@ def point_in_time_features(predictions: DataFrame, rows: DataFrame, view: Featur
     """
     values = ["record_id", "event_ts", *view.features]
     lookups = predictions.select("prediction_id", "row_id", "ts", "target")
-    history = History(view.records(rows).withColumn("ts", F.col("event_ts")), ["row_id"], values, ["batch_ts", "record_id"])
+    records = view.records(rows).withColumn("ts", F.col("event_ts"))
+    history = History(records, ["row_id"], values, tie_breakers=["batch_ts", "record_id"])
     joined = history.look_up(lookups, "prediction_id", distinct=True)
     unexpired = F.when(F.col("ts") <= view.expires_at(), F.struct(*values))
     return joined.withColumn("record", unexpired).select(*lookups.columns, "record.*")
@@ -97,7 +99,8 @@ def lookup_freshness(predictions: DataFrame, rows: DataFrame, view: FeatureView
     """
     arrivals = view.records(rows).withColumn("ts", F.greatest("event_ts", "batch_ts"))
     history = History(arrivals, ["row_id"], ["event_ts"], tie_breakers=["record_id"], pick=running_max)
-    joined = history.look_up(predictions.select("prediction_id", "model_id", "row_id", "ts"), "prediction_id", distinct=True)
+    lookups = predictions.select("prediction_id", "model_id", "row_id", "ts")
+    joined = history.look_up(lookups, "prediction_id", distinct=True)
     fresh = F.col("ts") <= view.expires_at()
     return joined.groupBy("model_id", utc_date("ts").alias("lookup_date")).agg(
         F.count("*").alias("n_lookups"),

@@ -40,7 +40,10 @@ def unpivot(rows: DataFrame, ids: Sequence[str], features: Sequence[str] = FEATU
     """The long form for analysts: every value, under its feature's name and with its kind."""
     value = F.col("feature_value")
     kind = (
-        F.when(value.isNull(), "null").when(F.isnan(value), "nan").when(is_finite(value), "finite").otherwise("infinite")
+        F.when(value.isNull(), "null")
+        .when(F.isnan(value), "nan")
+        .when(is_finite(value), "finite")
+        .otherwise("infinite")
     )
     return rows.unpivot(list(ids), list(features), "feature", "feature_value").withColumn("value_kind", kind)
 

@@ -27,7 +27,9 @@ GATE_WINDOW = FIVE_MINUTES
 _WINDOW_KEYS = ["window_start", "model_id"]
 # The columns of ``route_counts``.
 COUNT_COLUMNS = tuple(
-    f"{route}_{count}" for route in ROUTES for count in ("n", "n_ok", "n_timed", *(f"le_{bound}" for bound in LATENCY_BOUNDS))
+    f"{route}_{count}"
+    for route in ROUTES
+    for count in ("n", "n_ok", "n_timed", *(f"le_{bound}" for bound in LATENCY_BOUNDS))
 )
 
 
@@ -38,7 +40,8 @@ def window_start() -> Column:
 
 def graded(log: DataFrame, *columns: Column | str) -> DataFrame:
     """The routed requests, cut down to the given columns and the three small facts that gates count."""
-    facts = [(F.col("route") == "canary").alias("on_canary"), is_success().alias("ok"), latency_bucket().alias("bucket")]
+    on_canary = F.col("route") == "canary"
+    facts = [on_canary.alias("on_canary"), is_success().alias("ok"), latency_bucket().alias("bucket")]
     return log.where(is_routed()).select("request_id", "model_id", *columns, *facts)
 
 
@@ -48,8 +51,9 @@ def route_counts(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
     Both routes are counted side by side, so they need no join, and counts of parts simply add up.
     """
     conditions = ["true", "ok", "bucket IS NOT NULL", *[f"bucket <= {number}" for number in range(len(LATENCY_BOUNDS))]]
-    counts = [f"count_if({route} AND {condition})" for route in ("NOT on_canary", "on_canary") for condition in conditions]
-    return requests.groupBy(*keys).agg(*[F.expr(f"{count} AS {name}") for count, name in zip(counts, COUNT_COLUMNS, strict=True)])
+    counts = [f"count_if({route} AND {test})" for route in ("NOT on_canary", "on_canary") for test in conditions]
+    named = [F.expr(f"{count} AS {name}") for count, name in zip(counts, COUNT_COLUMNS, strict=True)]
+    return requests.groupBy(*keys).agg(*named)
 
 
 def measure(counts: DataFrame) -> DataFrame:
@@ -58,7 +62,8 @@ def measure(counts: DataFrame) -> DataFrame:
     for route in ROUTES:
         n, n_ok = F.col(f"{route}_n"), F.col(f"{route}_n_ok")
         measurements[f"{route}_error"] = share(n - n_ok, n)
-        measurements[f"{route}_p90"] = bucket_quantile([f"{route}_le_{bound}" for bound in LATENCY_BOUNDS], f"{route}_n_timed", 90)
+        cumulative = [f"{route}_le_{bound}" for bound in LATENCY_BOUNDS]
+        measurements[f"{route}_p90"] = bucket_quantile(cumulative, f"{route}_n_timed", 90)
     return counts.withColumns(measurements).drop(*COUNT_COLUMNS)
 
 
@@ -91,7 +96,10 @@ def measure_counters(samples: DataFrame) -> DataFrame:
         .groupBy(window_start(), "model_id")
         .agg(
             (total("canary", is_success()) / GATE_WINDOW.total_seconds()).alias("canary_rps"),
-            *[share(total(route, ~is_success()), total(route, F.lit(True))).alias(f"{route}_error") for route in ROUTES],
+            *[
+                share(total(route, ~is_success()), total(route, F.lit(True))).alias(f"{route}_error")
+                for route in ROUTES
+            ],
         )
     )
     latency = (
@@ -104,12 +112,12 @@ def measure_counters(samples: DataFrame) -> DataFrame:
 
 def canary_checks(rule: PromotionRule) -> dict[str, Column]:
     """``traffic_ok``, ``latency_ok`` and ``error_ok``: what traffic alone says about a canary."""
-    error = F.col("canary_error")
+    error, relative_limit = F.col("canary_error"), rule.max_error_ratio * F.col("primary_error")
     fast_enough = at_most(F.col("canary_p90"), rule.max_latency_ratio * F.col("primary_p90"))
     return {
         "traffic_ok": at_least(F.col("canary_rps"), rule.min_canary_rps),
         "latency_ok": F.coalesce(fast_enough, F.lit(True)),
-        "error_ok": at_most(error, rule.max_error_share) & at_most(error, rule.max_error_ratio * F.col("primary_error")),
+        "error_ok": at_most(error, rule.max_error_share) & at_most(error, relative_limit),
     }
 
 
@@ -129,7 +137,9 @@ def judge_rollback(measurements: DataFrame, rule: RollbackRule = RollbackRule())
     return measurements.withColumns(flags).withColumn("roll_back", F.col("latency_bad") | F.col("error_bad"))
 
 
-def replay_promotion(log: DataFrame, events: DataFrame, runs: DataFrame, rule: PromotionRule = PromotionRule()) -> DataFrame:
+def replay_promotion(
+    log: DataFrame, events: DataFrame, runs: DataFrame, rule: PromotionRule = PromotionRule()
+) -> DataFrame:
     """The promotion gate for every model and window, with the registry as it stood at the window's end."""
     history = History(materialize(registry.auc_delta_timeline(events, runs)), ["model_id"], ["auc_delta"], ["position"])
     windows = materialize(measure_windows(log)).withColumn("ts", shift_time("window_start", GATE_WINDOW))

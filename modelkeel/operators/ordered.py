@@ -142,28 +142,29 @@ class Ordering:
         *,
         n_rows: int | None = None,
         copies: int = 1,
-        fineness: int = 1,
+        min_slices: int = 1,
     ) -> Ordering:
         """Find and cut the large groups of ``like``.
 
         ``like`` is read twice and only has to resemble the rows scanned later, so pass the raw
         input rather than the result of a shuffle. If it holds ``n_rows`` rows for each of ``copies``
-        different keys, as an unpivoted table does, saying so spares the first read. ``fineness``
-        makes slices that many times smaller than a task needs them.
+        different keys, as an unpivoted table does, saying so spares the first read. A group of
+        ``n_rows`` that is cut at all gets ``min_slices`` slices or more, for callers that skip slices.
         """
         n_rows = like.count() if n_rows is None else n_rows
         task_rows = _task_rows(like.sparkSession, n_rows * copies, is_one_group=not keys)
         if n_rows <= task_rows:
             return cls(keys, order)
-        slice_rows = max(task_rows // fineness, n_rows * copies // MAX_SLICES + 1)
-        stride = min(SAMPLES_PER_SLICE, slice_rows)
+        slice_rows = max(min(task_rows, n_rows // min_slices), n_rows * copies // MAX_SLICES + 1)
+        # Slices that are far smaller than a task may vary more in size, so they need fewer samples.
+        stride = min(slice_rows, SAMPLES_PER_SLICE // (4 if slice_rows < task_rows / 4 else 1))
         points = (
             like.select(*keys, *order)
             .sample(fraction=stride / slice_rows, seed=0)
             .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
             .where(F.col("_rank") % stride == 0)
             .groupBy(*keys)
-            .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts"))
+            .agg(F.sort_array(F.collect_set(_sort_key(order))).alias("_cuts"))
         )
         found = points.toArrow()
         most_cuts = pc.max(pc.list_value_length(found["_cuts"])).as_py()
@@ -190,7 +191,8 @@ class Ordering:
                 framed = framed.unionByName(self._stand_ins(cut_rows, subkeys, alike), allowMissingColumns=True)
         for subkeys, alike in by_subkeys.items():
             windows = {span: span.window([*keys, *subkeys], order) for span in {scan.span for scan in alike.values()}}
-            framed = framed.withColumns({name: scan.gather(name).over(windows[scan.span]) for name, scan in alike.items()})
+            gathered = {name: scan.gather(name).over(windows[scan.span]) for name, scan in alike.items()}
+            framed = framed.withColumns(gathered)
         return framed.where("_side = 0").drop("_side", "_slice") if self.is_cut else framed
 
     def settle(self, rows: DataFrame) -> DataFrame:
@@ -200,18 +202,17 @@ class Ordering:
     def with_slice(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add ``_slice``, the number of the group's cut points before the row; "inner" keeps only cut groups."""
         if self.keys:
-            points = self.cut_points.select(F.struct(*self.keys).alias("_group"), "_cuts")
-            rows = rows.join(F.broadcast(points), F.struct(*self.keys) == F.col("_group"), how).drop("_group")
+            rows = join_per_slice(rows, self.cut_points, self.keys, how)
         else:
             rows = rows.withColumn("_cuts", self.cut_points.scalar())
-        return search_sorted(rows, "_cuts", F.struct(*self.order), self.most_cuts, into="_slice")
+        return search_sorted(rows, "_cuts", _sort_key(self.order), self.most_cuts, into="_slice")
 
     def _stand_ins(self, cut_rows: DataFrame, subkeys: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
         """Two rows per slice, on sides -1 and 1, that carry what the earlier and the later slices hold."""
         keys = [*self.keys, *subkeys]
         if not subkeys:
             # With the slices listed beforehand, inputs that contribute nothing are not read again.
-            every_slice = self.cut_points.select(*keys, F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias("_slice"))
+            every_slice = self.cut_points.selectExpr(*keys, "explode(sequence(0, size(_cuts))) AS _slice")
             contributing = cut_rows.where(" OR ".join(f"{name} IS NOT NULL" for name in scans))
             cut_rows = contributing.unionByName(every_slice, allowMissingColumns=True)
         summaries = cut_rows.groupBy(*keys, "_slice").agg(
@@ -227,7 +228,22 @@ class Ordering:
         return summaries.withColumn("_both", both).select(*keys, "_slice", F.inline("_both"))
 
 
-def search_sorted(rows: DataFrame, array: str, probe: Column, longest: int, into: str, inclusive: bool = False) -> DataFrame:
+def _sort_key(order: Sequence[str]) -> Column:
+    return F.struct(*order) if len(order) > 1 else F.col(order[0])
+
+
+def join_per_slice(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join ``facts``, which has at most one row per slice and is therefore safe to broadcast. Null equals null."""
+    theirs = {key: f"_their_{key}" for key in keys}
+    # Plain equality, where it means the same, lets Spark pack whole-number keys into one word.
+    matches = (f"{key} {'<=>' if rows.schema[key].nullable else '='} {theirs[key]}" for key in keys)
+    joined = rows.join(F.broadcast(facts.withColumnsRenamed(theirs)), F.expr(" AND ".join(matches)), how)
+    return joined.drop(*theirs.values())
+
+
+def search_sorted(
+    rows: DataFrame, array: str, probe: Column, longest: int, into: str, inclusive: bool = False
+) -> DataFrame:
     """Replace a sorted ``array`` of at most ``longest`` elements by how many of them precede ``probe``.
 
     The binary search is unrolled into one projection per step, so it runs as generated code that
@@ -236,7 +252,8 @@ def search_sorted(rows: DataFrame, array: str, probe: Column, longest: int, into
     precedes = "<=" if inclusive else "<"
     rows = rows.withColumns({"_probe": probe, into: F.lit(0)})
     for step in (2**power for power in reversed(range(longest.bit_length()))):
-        rows = rows.withColumn(into, F.expr(f"{into} + if(get({array}, {into} + {step - 1}) {precedes} _probe, {step}, 0)"))
+        candidate = f"get({array}, {into} + {step - 1})"
+        rows = rows.withColumn(into, F.expr(f"{into} + if({candidate} {precedes} _probe, {step}, 0)"))
     # Exploding the result keeps the optimiser from inlining the steps, which would double in size each.
     return rows.withColumn(into, F.explode(F.array(into))).drop(array, "_probe")
 

@@ -51,7 +51,9 @@ def exact_profile(batches: DataFrame, features: Sequence[str] = FEATURES) -> Dat
     )
 
 
-def summarise_features(rows: DataFrame, keys: Sequence[str], features: Sequence[str], aggregates: dict[str, str]) -> DataFrame:
+def summarise_features(
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], aggregates: dict[str, str]
+) -> DataFrame:
     """One row per group and ``feature_no`` with the named SQL aggregates of each finite ``{value}``.
 
     The table is aggregated wide and unpivoted afterwards: Spark sorts its input once a task sees

@@ -6,6 +6,7 @@ The cuts are one row per feature and travel by broadcast, so binning shuffles no
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import batched, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from modelkeel.operators.distributions import if_comparable, value_ordering
 from modelkeel.operators.features import feature_name, finite_values, long_form
 from modelkeel.operators.profiling import summarise_features
 from modelkeel.operators.quantiles import exact_percentiles
-from modelkeel.session import pin
+from modelkeel.session import local_frame, pin
 from modelkeel.sources.tables import FEATURES, require_columns
 
 DECILES = tuple(range(0, 101, 10))
@@ -25,40 +26,51 @@ MIN_CUTS = 3
 SHARE_FLOOR = 1e-6
 # Estimated deciles miss their rank by at most 1/DECILE_ACCURACY of the values.
 DECILE_ACCURACY = 2000
-# Exact deciles sort only the slices they fall in, so finer slices leave less to sort.
-DECILE_FINENESS = 64
+# Exact deciles sort only the slices they fall in: of this many, about one in twenty.
+DECILE_SLICES = 256
 
 _N_BINS = len(DECILES) - 1
 _BELOW, _ABOVE = -1, _N_BINS
+_CUTS_SCHEMA = "feature_no int, deciles array<double>, cuts array<double>"
+_BINS_SCHEMA = f"{_CUTS_SCHEMA}, expected struct<n: bigint, below: bigint, above: bigint, bins: array<bigint>>"
 
 
-def _cuts() -> Column:
-    """The distinct deciles. Adding zero turns -0.0 into 0.0, which would otherwise count apart."""
-    return F.array_distinct(F.transform("deciles", lambda decile: decile + 0.0)).alias("cuts")
+def _cuts_record(feature_no: int, deciles: Sequence[float]) -> dict:
+    return {"feature_no": feature_no, "deciles": deciles, "cuts": sorted(set(deciles))}
 
 
 def exact_bins(reference: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """One row per ``feature_no`` with its ``deciles``, their distinct ``cuts`` and the ``expected`` histogram.
+    """Per ``feature_no`` with finite values: its ``deciles``, their distinct ``cuts`` and the ``expected`` histogram.
 
     The histogram needs no pass of its own: it follows from the number of values below each cut.
     """
     require_columns(reference, features, "the reference data")
-    ordering = value_ordering(reference, features, DECILE_FINENESS)
-    found = exact_percentiles(finite_values(reference, [], features), ordering, DECILES)
-    below_cut = "if({0} < size(cuts) - 1, get(n_below, size(filter(deciles, d -> d < get(cuts, {0})))), n)".format
-    counts = ", ".join(f"{below_cut(number + 1)} - {below_cut(number)}" for number in range(_N_BINS))
-    histogram = F.expr(f"struct(n, 0L AS below, 0L AS above, array({counts}) AS bins)").alias("expected")
-    cut = found.withColumnRenamed("percentiles", "deciles").select("*", _cuts())
-    return pin(cut.select("feature_no", "deciles", "cuts", histogram))
+    ordering = value_ordering(reference, features, lambda n_rows: DECILE_SLICES)
+    found = sorted(exact_percentiles(finite_values(reference, [], features), ordering, DECILES).collect())
+    records = []
+    for deciles in batched(found, len(DECILES)):
+        record = _cuts_record(deciles[0].feature_no, [row.percentile for row in deciles])
+        n, n_below = deciles[0].n, {row.percentile: row.n_below for row in deciles}
+        # The last bin is closed, so it ends at n, and the unused bins after it are empty.
+        edges = [n_below[cut] for cut in record["cuts"][:-1]] + [n] * len(DECILES)
+        bins = [end - start for start, end in pairwise(edges[: len(DECILES)])]
+        records.append(record | {"expected": {"n": n, "below": 0, "above": 0, "bins": bins}})
+    return local_frame(reference.sparkSession, records, _BINS_SCHEMA)
 
 
 def estimated_bins(reference: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The same without any sort: the extremes and the histogram are exact, the inner deciles estimated."""
     require_columns(reference, features, "the reference data")
-    inner = f"percentile_approx({{value}}, {double_array(percent / 100 for percent in DECILES[1:-1])}, {DECILE_ACCURACY})"
-    deciles = summarise_features(reference, [], features, {"deciles": f"concat(array(min({{value}})), {inner}, array(max({{value}})))"})
-    bins = pin(deciles.select("*", _cuts()))
-    return pin(_histograms(reference, [], bins, features, "expected").join(F.broadcast(bins), "feature_no"))
+    levels = double_array(percent / 100 for percent in DECILES[1:-1])
+    aggregates = {
+        "low": "min({value})",
+        "inner": f"percentile_approx({{value}}, {levels}, {DECILE_ACCURACY})",
+        "high": "max({value})",
+    }
+    found = summarise_features(reference, [], features, aggregates).collect()
+    records = (_cuts_record(row.feature_no, [row.low, *row.inner, row.high]) for row in found if row.inner)
+    cuts = local_frame(reference.sparkSession, records, _CUTS_SCHEMA)
+    return pin(_histograms(reference, [], cuts, features, "expected").join(F.broadcast(cuts), "feature_no"))
 
 
 def list_cuts(bins: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -92,7 +104,9 @@ def _histograms(rows: DataFrame, keys: Sequence[str], bins: DataFrame, features:
     )
 
 
-def compare_bins(bins: DataFrame, batches: DataFrame, batch: str = "batch_ts", features: Sequence[str] = FEATURES) -> DataFrame:
+def compare_bins(
+    bins: DataFrame, batches: DataFrame, batch: str = "batch_ts", features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Per batch and ``feature_no``: the ``actual`` histogram beside the reference's bins, and both sizes."""
     require_columns(batches, [batch, *features], "the batches")
     both = _histograms(batches, [batch], bins, features, "actual").join(F.broadcast(bins), "feature_no", "left")

@@ -4,42 +4,47 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelkeel.operators.ordered import Ordering, group_sum, running_sum
-
-
-def _position(percent: int) -> str:
-    """The whole part of a percentile's position among ``total`` sorted values, counted from 0."""
-    return f"((total - 1) * {percent} div 100)"
+from modelkeel.functions.numeric import whole_quotient
+from modelkeel.operators.ordered import Ordering, group_sum, join_per_slice, running_sum
 
 
 def exact_percentiles(values: DataFrame, ordering: Ordering, percents: Sequence[int]) -> DataFrame:
-    """Per group of ``value`` rows: its size ``n``, its ``percentiles``, and ``n_below`` each of them.
+    """Per group of ``value`` rows and ``percent``: the group's size ``n``, the ``percentile``, and ``n_below`` it.
 
     Percentile p lies at position p(n-1)/100 of the sorted values and is interpolated linearly.
     Spark's own ``percentile`` would hold a whole group in one task's memory. Here a large group's
     slices are only counted, and just those that hold a wanted position are shuffled and sorted.
     """
     ranked = _rank_wanted_slices(values, ordering, percents) if ordering.is_cut else _rank(values, ordering.keys)
-    percentiles, counts = [], []
-    for percent in percents:
-        position, fraction = _position(percent), f"((total - 1) * {percent} % 100 / 100)"
-        lower, upper = (f"min(value) FILTER (WHERE up_to > {position} + {step})" for step in (0, 1))
-        below, through = (f"min({count}) FILTER (WHERE up_to > {position})" for count in ("up_to - n", "up_to"))
-        percentiles.append(f"if({fraction} = 0, {lower}, {lower} + ({upper} - {lower}) * {fraction})")
-        counts.append(f"if({percentiles[-1]} > {lower}, {through}, {below})")
-    found = ranked.where(_holds_a_position(percents)).groupBy(*ordering.keys, "total").agg(
-        F.expr(f"array({', '.join(percentiles)})").alias("percentiles"),
-        F.expr(f"array({', '.join(counts)})").alias("n_below"),
+    hundredths = (F.col("total") - 1) * F.col("percent")
+    value, up_to, position = F.col("value"), F.col("up_to"), whole_quotient(hundredths, 100)
+    neighbours = (
+        ranked.where(_holds_a_position(percents))
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .where(position.between(up_to - F.col("n") - 1, up_to - 1))
+        .groupBy(*ordering.keys, "total", "percent")
+        .agg(
+            F.min(value).alias("lower"),
+            F.max(value).alias("upper"),
+            F.min(up_to - F.col("n")).alias("below_lower"),
+            F.min(up_to).alias("up_to_lower"),
+        )
+    )
+    lower, upper = F.col("lower"), F.col("upper")
+    percentile = F.when(hundredths % 100 == 0, lower).otherwise(lower + (upper - lower) * (hundredths % 100 / 100))
+    n_below = F.when(percentile > lower, F.col("up_to_lower")).otherwise(F.col("below_lower"))
+    return neighbours.select(
+        *ordering.keys, "percent", F.col("total").alias("n"), percentile.alias("percentile"), n_below.alias("n_below")
     )
-    return found.withColumnRenamed("total", "n")
 
 
-def _holds_a_position(percents: Sequence[int]) -> str:
-    """Whether the ``n`` values that end at rank ``up_to`` include a neighbour of some percentile."""
-    return " OR ".join(f"{_position(percent)} BETWEEN up_to - n - 1 AND up_to - 1" for percent in percents)
+def _holds_a_position(percents: Sequence[int]) -> Column:
+    """Whether the ``n`` values that end at rank ``up_to`` of ``total`` include a neighbour of some percentile."""
+    tests = (f"(total - 1) * {percent} div 100 BETWEEN up_to - n - 1 AND up_to - 1" for percent in percents)
+    return F.expr(" OR ".join(tests))
 
 
 def _rank(rows: DataFrame, keys: Sequence[str], by: str = "value") -> DataFrame:
@@ -51,15 +56,14 @@ def _rank(rows: DataFrame, keys: Sequence[str], by: str = "value") -> DataFrame:
 def _rank_wanted_slices(values: DataFrame, ordering: Ordering, percents: Sequence[int]) -> DataFrame:
     """``_rank`` of uncut groups, and of those slices of cut groups that hold a wanted position."""
     keys = ordering.keys
-    this_slice = F.struct(*keys, "_slice")
-    # At most one row per slice, so no more than the cut points that are broadcast anyway.
     slices = _rank(ordering.with_slice(values, "inner"), keys, "_slice").select(
-        this_slice.alias("which"),
-        F.expr(_holds_a_position(percents)).alias("wanted"),
+        *keys,
+        "_slice",
+        _holds_a_position(percents).alias("wanted"),
         (F.col("up_to") - F.col("n")).alias("skipped"),
         F.col("total").alias("group_total"),
     )
-    placed = ordering.with_slice(values).join(F.broadcast(slices), this_slice == F.col("which"), "left")
+    placed = join_per_slice(ordering.with_slice(values), slices, [*keys, "_slice"], "left")
     ranked = _rank(placed.where("wanted IS NOT FALSE"), [*keys, "skipped", "group_total"])
     return ranked.withColumns(
         {"up_to": F.col("up_to") + F.coalesce("skipped", F.lit(0)), "total": F.coalesce("group_total", "total")}

@@ -100,7 +100,8 @@ def stage_holders(events: DataFrame) -> DataFrame:
     in Production exactly if that promotion is its own last event. Repeated events change nothing.
     """
     versions = events.groupBy(*_VERSION).agg(
-        F.max(_moment("stage", "run_id")).alias("last"), F.max(F.when(_is_promotion(), _moment())).alias("last_promotion")
+        F.max(_moment("stage", "run_id")).alias("last"),
+        F.max(F.when(_is_promotion(), _moment())).alias("last_promotion"),
     )
 
     def holder(stage: str) -> Column:
@@ -139,7 +140,8 @@ def holder_timeline(events: DataFrame, runs: DataFrame | None = None) -> DataFra
     the next promotion. Any number of such spells overlap in Staging; the greatest version counts.
     """
     by_model = Ordering.balanced(events, ["model_id"], _EFFECT_ORDER)
-    numbered = by_model.settle(by_model.scan(events.distinct(), position=running_sum(F.lit(1)), n_events=group_sum(F.lit(1))))
+    one = F.lit(1)
+    numbered = by_model.settle(by_model.scan(events.distinct(), position=running_sum(one), n_events=group_sum(one)))
     spells = by_model.scan(
         numbered,
         next_promotion=following(F.when(_is_promotion(), F.col("position"))),
@@ -149,8 +151,10 @@ def holder_timeline(events: DataFrame, runs: DataFrame | None = None) -> DataFra
     if runs is not None:
         spells, value = with_test_metrics(spells, runs), F.struct("model_version", "test_auc")
     stop = F.least("next_own", F.when(_is_promotion(), F.col("next_promotion")), F.col("n_events") + 1)
-    intervals = spells.select("model_id", "stage", F.col("position").alias("start"), stop.alias("stop"), value.alias("value"))
-    holders = [F.max(F.when(F.col("stage") == stage, F.col("value"))).alias(stage.lower()) for stage in (PRODUCTION, STAGING)]
+    intervals = spells.withColumns({"start": F.col("position"), "stop": stop, "value": value})
+    holders = [
+        F.max(F.when(F.col("stage") == stage, F.col("value"))).alias(stage.lower()) for stage in (PRODUCTION, STAGING)
+    ]
     return (
         covering_max(intervals, ["model_id", "stage"])
         .unionByName(numbered.select("model_id", "position", "ts"), allowMissingColumns=True)
@@ -168,13 +172,20 @@ def auc_delta_timeline(events: DataFrame, runs: DataFrame) -> DataFrame:
 def requests_by_version(log: DataFrame, events: DataFrame) -> DataFrame:
     """Requests, errors and latency per model, route and the version that stood behind that route."""
     requests = log.where(is_routed()).select(
-        "request_id", "model_id", "ts", "route", is_success().alias("ok"), finite_or_null("latency_ms").alias("latency_ms")
+        "request_id",
+        "model_id",
+        "ts",
+        "route",
+        is_success().alias("ok"),
+        finite_or_null("latency_ms").alias("latency_ms"),
     )
     versions = {stage: F.col(stage)["model_version"] for stage in ("production", "staging")}
-    history = History(materialize(holder_timeline(events).withColumns(versions)), ["model_id"], list(versions), ["position"])
+    timeline = materialize(holder_timeline(events).withColumns(versions))
+    history = History(timeline, ["model_id"], list(versions), tie_breakers=["position"])
     attributed = history.look_up(requests, "request_id", distinct=True)
     behind_route = F.when(F.col("route") == "primary", F.col("production")).otherwise(F.col("staging"))
-    return attributed.groupBy("model_id", "route", F.coalesce(behind_route, F.lit(NO_VERSION)).alias("model_version")).agg(
+    version = F.coalesce(behind_route, F.lit(NO_VERSION)).alias("model_version")
+    return attributed.groupBy("model_id", "route", version).agg(
         F.count("*").alias("n_requests"),
         F.count_if(~F.col("ok")).alias("n_error"),
         F.avg("latency_ms").alias("mean_latency_ms"),

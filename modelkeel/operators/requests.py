@@ -25,8 +25,9 @@ def with_instances(requests: DataFrame) -> DataFrame:
     def is_sound(instance: Column) -> Column:
         return F.forall(instance, lambda number: is_finite(number.cast("float")))
 
+    lists = strict_field("body", "instances", "array<array<double>>")
     # Exploding a one-element list keeps later filters from being pushed down and parsing the body again.
-    parsed = requests.withColumn("instances", F.explode_outer(F.array(strict_field("body", "instances", "array<array<double>>"))))
+    parsed = requests.withColumn("instances", F.explode_outer(F.array(lists)))
     return parsed.withColumn("instances", F.when(F.forall("instances", is_sound), F.col("instances")))
 
 
@@ -43,7 +44,8 @@ def validate(requests: DataFrame, n_features: int) -> DataFrame:
 
 def list_instances(requests: DataFrame) -> DataFrame:
     """One row per instance, of any length, of each well-formed request, as 32-bit floats."""
-    exploded = with_instances(requests).select("request_id", "ts", F.posexplode("instances").alias("instance_no", "numbers"))
+    each_instance = F.posexplode("instances").alias("instance_no", "numbers")
+    exploded = with_instances(requests).select("request_id", "ts", each_instance)
     features = F.col("numbers").cast("array<float>").alias("features")
     return exploded.select("request_id", "instance_no", "ts", features, F.size("numbers").alias("n_values"))
 

@@ -45,7 +45,9 @@ def hourly_starts(log: DataFrame) -> DataFrame:
     return _canary_requests(log).select("model_id", floor_time("ts", HOUR).alias("started_at")).distinct()
 
 
-def climb_ladder(starts: DataFrame, log: DataFrame, deployments: DataFrame, rule: RolloutRule = RolloutRule()) -> DataFrame:
+def climb_ladder(
+    starts: DataFrame, log: DataFrame, deployments: DataFrame, rule: RolloutRule = RolloutRule()
+) -> DataFrame:
     """Walk the rollouts that begin at whole hours up the ladder and through the approval gate.
 
     Each step waits for the first stable check from a minute after the step before, and a wait that

@@ -31,7 +31,8 @@ def accepted_change() -> Column:
 
 def with_canary_percent(requests: DataFrame, changes: DataFrame) -> DataFrame:
     """Each distinct request with the ``canary_percent`` that its model had at that moment."""
-    history = History(changes.where(rejection_reason().isNull()).distinct(), ["model_id"], ["canary_percent"], ["change_id"])
+    accepted = changes.where(rejection_reason().isNull()).distinct()
+    history = History(accepted, ["model_id"], ["canary_percent"], tie_breakers=["change_id"])
     return history.look_up(requests, "request_id", distinct=True).fillna({"canary_percent": DEFAULT_PERCENT})
 
 

@@ -15,12 +15,15 @@ TRAIN, DRIFT_CHECK, INFERENCE = "train", "drift_check", "inference"
 FINISHED = "FINISHED"
 
 _REQUEST_RUN_PREFIX = "request-"
-_VALUE_TYPES = (("text", "string"), ("number", "double"))
+_VALUE_TYPES = {"text": "string", "number": "double"}
 
 
 def entries(**values: Column) -> Column:
     """A map of the given values, without those that are null."""
-    singles = [F.when(value.isNotNull(), F.create_map(F.lit(name), value)).otherwise(F.create_map()) for name, value in values.items()]
+    singles = [
+        F.when(value.isNotNull(), F.create_map(F.lit(name), value)).otherwise(F.create_map())
+        for name, value in values.items()
+    ]
     return singles[0] if len(singles) == 1 else F.map_concat(*singles)
 
 
@@ -56,9 +59,9 @@ def layout_summary(runs: DataFrame) -> DataFrame:
     """Each experiment's training runs by network layout, with the best finished run of each."""
     layout = F.coalesce(F.col("params")["hidden_units"], F.lit("none")).alias("hidden_units")
     finished = F.col("status") == FINISHED
-    auc = F.col("auc")
+    score, auc = F.when(finished, finite_or_null(F.col("metrics")["test_auc"])), F.col("auc")
     trained = runs.where(F.col("run_name") == TRAIN).select(
-        "experiment", layout, "run_id", "status", F.when(finished, finite_or_null(F.col("metrics")["test_auc"])).alias("auc")
+        "experiment", layout, "run_id", "status", score.alias("auc")
     )
     return trained.groupBy("experiment", "hidden_units").agg(
         F.count("*").alias("n_runs"),
@@ -77,9 +80,10 @@ def _differences(pairs: DataFrame) -> DataFrame:
         names = [F.coalesce(F.map_keys(f"{side}.{field}"), F.array()) for side in "ab"]
 
         def entry(name: Column) -> Column:
-            values = {f"{each}_{side}": F.lit(None).cast(data_type) for each, data_type in _VALUE_TYPES for side in "ab"}
+            values = {f"{each}_{side}": F.lit(None).cast(_VALUE_TYPES[each]) for each in _VALUE_TYPES for side in "ab"}
             values |= {f"{prefix}_{side}": F.col(side)[field][name] for side in "ab"}
-            return F.struct(F.lit(kind).alias("kind"), name.alias("entry_name"), *[value.alias(key) for key, value in values.items()])
+            fields = {"kind": F.lit(kind), "entry_name": name} | values
+            return F.struct(*[value.alias(key) for key, value in fields.items()])
 
         return F.transform(F.array_union(*names), entry)
 
@@ -88,7 +92,8 @@ def _differences(pairs: DataFrame) -> DataFrame:
     same = F.col("text_a").eqNullSafe(F.col("text_b")) & F.col("number_a").eqNullSafe(F.col("number_b"))
     difference = F.when(~in_a, "added").when(~in_b, "removed").when(same, "same").otherwise("changed")
     return (
-        pairs.select("model_id", F.col("a.run_id").alias("run_a"), F.col("b.run_id").alias("run_b"), F.inline(both_kinds))
+        pairs.withColumns({"run_a": F.col("a.run_id"), "run_b": F.col("b.run_id")})
+        .select("model_id", "run_a", "run_b", F.inline(both_kinds))
         .where(in_a | in_b)
         .withColumns({"delta": F.col("number_b") - F.col("number_a"), "difference": difference})
     )
@@ -106,7 +111,8 @@ def compare_successive(runs: DataFrame) -> DataFrame:
 def compare_two(runs: DataFrame, run_a: str, run_b: str) -> DataFrame:
     """Any two runs against each other, entry by entry."""
     run = F.struct("run_id", "model_id", "params", "metrics")
-    sides = [F.first(F.when(F.col("run_id") == run_id, run), True).alias(side) for side, run_id in (("a", run_a), ("b", run_b))]
+    ids = {"a": run_a, "b": run_b}
+    sides = [F.first(F.when(F.col("run_id") == ids[side], run), ignorenulls=True).alias(side) for side in ids]
     pair = runs.where(F.col("run_id").isin(run_a, run_b)).agg(*sides)
     return _differences(pair.withColumn("model_id", F.col("b.model_id")))
 
@@ -114,7 +120,11 @@ def compare_two(runs: DataFrame, run_a: str, run_b: str) -> DataFrame:
 def retrain_lineage(runs: DataFrame) -> DataFrame:
     """Each drift alarm between the training before it and the first one at or after it."""
     timeline = runs.where(is_drift_alarm() | _finished_training()).select(
-        "model_id", "start_time", _finished_training().alias("is_training"), "run_id", F.col("metrics")["test_auc"].alias("auc")
+        "model_id",
+        "start_time",
+        _finished_training().alias("is_training"),
+        "run_id",
+        F.col("metrics")["test_auc"].alias("auc"),
     )
     training = F.when(F.col("is_training"), F.struct("run_id", "start_time", "auc"))
     ordering = Ordering.balanced(timeline, ["model_id"], ["start_time", "is_training", "run_id"])

@@ -105,7 +105,8 @@ def running_statistics(training: DataFrame, batches: DataFrame, features: Sequen
     """
     both = batches.select("batch_ts", *features).unionByName(training.select(*features), allowMissingColumns=True)
     so_far = Window.partitionBy("feature_no").orderBy(F.asc_nulls_first("batch_ts"))
-    anchored = moments(both, ["batch_ts"], features).withColumn("anchor", F.first("mean", ignorenulls=True).over(so_far))
+    first_mean = F.first("mean", ignorenulls=True).over(so_far)
+    anchored = moments(both, ["batch_ts"], features).withColumn("anchor", first_mean)
     n, offset = F.col("n"), F.col("mean") - F.col("anchor")
     total = F.sum(n).over(so_far)
     mean_offset = F.try_divide(F.sum(n * offset).over(so_far), total)

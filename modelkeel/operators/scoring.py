@@ -59,7 +59,7 @@ class Model:
         An Arrow function scores the batch's buffer in place, in double precision. Null gives an empty array.
         """
         mean, scale = np.array(self.scaler.scaler_mean), np.array(self.scaler.scaler_scale)
-        layers = [{**layer, "kernel": np.array(layer["kernel"]), "bias": np.array(layer["bias"])} for layer in self.layers]
+        layers = [layer | {part: np.array(layer[part]) for part in ("kernel", "bias")} for layer in self.layers]
 
         @F.arrow_udf("array<double>")
         def score(lists: pa.Array) -> pa.Array:
@@ -88,7 +88,8 @@ def shadow_compare(batches: DataFrame, models: Mapping[str, Model]) -> DataFrame
     features = sorted({name for route in ROUTES for name in models[route].scaler.feature_order})
     require_columns(batches, features, "the rows to score")
     complete = batches.where(is_complete(features))
-    scored = materialize(complete.select("batch_ts", "target", *[models[route].probability().alias(route) for route in ROUTES]))
+    probabilities = [models[route].probability().alias(route) for route in ROUTES]
+    scored = materialize(complete.select("batch_ts", "target", *probabilities))
     agreement = scored.groupBy("batch_ts").agg(
         F.count("*").alias("n_scored"),
         F.count_if(predicted_label("primary") != predicted_label("canary")).alias("n_disagree"),

@@ -65,7 +65,9 @@ def counter_rate(samples: DataFrame) -> DataFrame:
     )
 
 
-def histogram_latency(samples: DataFrame, length: timedelta = FIVE_MINUTES, percents: Sequence[int] = (50, 90)) -> DataFrame:
+def histogram_latency(
+    samples: DataFrame, length: timedelta = FIVE_MINUTES, percents: Sequence[int] = (50, 90)
+) -> DataFrame:
     """Latency percentiles per window, model and route, from whatever buckets were scraped.
 
     Lost samples can leave a bucket below the one before it, so counts are first made non-decreasing.

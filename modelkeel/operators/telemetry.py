@@ -50,7 +50,8 @@ def sliding_sums(panes: DataFrame, keys: Sequence[str], length: timedelta, slide
 def request_rate(log: DataFrame, length: timedelta = MINUTE, slide: timedelta = SCRAPE_INTERVAL) -> DataFrame:
     """Requests per second by model, route and status over a sliding window."""
     keys = ["model_id", "route", "status"]
-    requests = distinct_requests(log, floor_time("ts", slide).alias("pane"), "model_id", label_or_none("route"), "status")
+    pane = floor_time("ts", slide).alias("pane")
+    requests = distinct_requests(log, pane, "model_id", label_or_none("route"), "status")
     panes = requests.groupBy("pane", *keys).agg(F.count("*").alias("n_requests"))
     return sliding_sums(panes, keys, length, slide).withColumn("rps", F.col("n_requests") / length.total_seconds())
 
@@ -58,7 +59,8 @@ def request_rate(log: DataFrame, length: timedelta = MINUTE, slide: timedelta =
 def sliding_outcomes(log: DataFrame, keys: Sequence[str], length: timedelta, slide: timedelta) -> DataFrame:
     """Successes, errors and their rates per group over a sliding window."""
     requests = distinct_requests(log, floor_time("ts", slide).alias("pane"), *keys, is_success().alias("ok"))
-    panes = requests.groupBy("pane", *keys).agg(F.count_if("ok").alias("n_ok"), F.count_if(~F.col("ok")).alias("n_error"))
+    outcomes = [F.count_if("ok").alias("n_ok"), F.count_if(~F.col("ok")).alias("n_error")]
+    panes = requests.groupBy("pane", *keys).agg(*outcomes)
     n_ok, n_error, seconds = F.col("n_ok"), F.col("n_error"), length.total_seconds()
     return sliding_sums(panes, keys, length, slide).withColumns(
         {"ok_rps": n_ok / seconds, "error_rps": n_error / seconds, "error_share": n_error / (n_ok + n_error)}
@@ -90,9 +92,10 @@ def exact_latency(log: DataFrame, length: timedelta = FIVE_MINUTES) -> DataFrame
     """The true median, 90th percentile and maximum of latency per window, model and route."""
     keys = ["window_start", "model_id", "route"]
     latencies = _latencies(log, floor_time("ts", length).alias("window_start"), "model_id")
-    found = exact_percentiles(latencies.distinct(), Ordering.balanced(latencies, keys, ["value"]), [50, 90, 100])
-    names = ["p50_ms", "p90_ms", "max_ms"]
-    return found.select(*keys, "n", *[F.get("percentiles", place).alias(name) for place, name in enumerate(names)])
+    names = {50: "p50_ms", 90: "p90_ms", 100: "max_ms"}
+    found = exact_percentiles(latencies.distinct(), Ordering.balanced(latencies, keys, ["value"]), list(names))
+    columns = [F.max(F.when(F.col("percent") == each, F.col("percentile"))).alias(names[each]) for each in names]
+    return found.groupBy(*keys, "n").agg(*columns)
 
 
 def bucketed_latency(log: DataFrame, length: timedelta = FIVE_MINUTES) -> DataFrame:
@@ -146,7 +149,8 @@ def metric_series(requests: DataFrame) -> DataFrame:
     latency = finite_or_null("latency_ms")
 
     def series(metric: str, label: Column | str, value: Column) -> Column:
-        return F.struct(F.lit(metric).alias("metric"), F.lit(label).alias("label"), value.cast("double").alias("sample_value"))
+        sample = value.cast("double").alias("sample_value")
+        return F.struct(F.lit(metric).alias("metric"), F.lit(label).alias("label"), sample)
 
     counter = [series("requests_total", F.col("status"), F.count("*"))]
     histogram = [

@@ -10,7 +10,7 @@ from modelkeel.operators.features import feature_name
 from modelkeel.operators.requests import served_features
 from modelkeel.session import materialize
 from modelkeel.sources.models import load_primary
-from modelkeel.sources.tables import read_checked, read_table, table_path
+from modelkeel.sources.tables import read_checked, read_table, read_tables, table_path
 from modelkeel.sources.workspace import Workspace
 
 # No shift, as the control, then a mild one and that of the drift drill.
@@ -18,7 +18,7 @@ BACKTEST_SHIFTS = (0.0, 0.5, monitoring.DRILL_SHIFT)
 
 
 def _training_and_batches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "training_rows"), read_table(spark, data_dir, "batch_rows")
+    return read_tables(spark, data_dir, "training_rows", "batch_rows")
 
 
 def _binned_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,9 @@ def drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_psi_open_ended(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PSI with unbounded outer bins, and the shares of the batch below and above the training range."""
-    beyond = [if_comparable(F.try_divide(f"actual.{side}", "n_batch")).alias(f"{side}_share") for side in ("below", "above")]
+    beyond = [
+        if_comparable(F.try_divide(f"actual.{side}", "n_batch")).alias(f"{side}_share") for side in ("below", "above")
+    ]
     return _binned_batches(spark, data_dir).select(
         "batch_ts", feature_name(), "n_reference", "n_batch", psi.stability_index(open_ended=True), *beyond
     )

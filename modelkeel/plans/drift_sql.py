@@ -8,9 +8,11 @@ _CUTS = f"""
 expected AS (SELECT * FROM {long_form("training_rows")} WHERE isfinite(v)),
 cuts AS (
     SELECT feature, cut_value, (row_number() OVER (PARTITION BY feature ORDER BY cut_value) - 1)::INT AS cut_no,
-           count(*) OVER (PARTITION BY feature)::INT AS n_cuts, lead(cut_value) OVER (PARTITION BY feature ORDER BY cut_value) AS upper_cut
+           count(*) OVER (PARTITION BY feature)::INT AS n_cuts,
+           lead(cut_value) OVER (PARTITION BY feature ORDER BY cut_value) AS upper_cut
     FROM (SELECT DISTINCT feature, CASE WHEN p % 10 = 0 THEN s[p // 10 + 1]
-                                        ELSE s[p // 10 + 1] + (s[p // 10 + 2] - s[p // 10 + 1]) * (p % 10 / 10) END AS cut_value
+                                        ELSE s[p // 10 + 1] + (s[p // 10 + 2] - s[p // 10 + 1]) * (p % 10 / 10)
+                                   END AS cut_value
           FROM (SELECT feature, s, unnest(range(11)) * (len(s) - 1) AS p
                 FROM (SELECT feature, list(v ORDER BY v) AS s FROM expected GROUP BY feature))))"""
 
@@ -22,7 +24,8 @@ WITH {_CUTS},
 delivered AS (SELECT batch, feature, CASE WHEN isfinite(v) THEN v END AS v FROM {values}),
 sizes AS (
     SELECT batch, feature, coalesce(any_value(n), 0) AS n_reference, count(v) AS n_batch, any_value(std) AS std,
-           count(*) FILTER (v < low) AS n_below, count(*) FILTER (v > high) AS n_above, n_reference > 0 AND n_batch > 0 AS comparable
+           count(*) FILTER (v < low) AS n_below, count(*) FILTER (v > high) AS n_above,
+           n_reference > 0 AND n_batch > 0 AS comparable
     FROM delivered LEFT JOIN (SELECT feature, count(*) AS n, min(v) AS low, max(v) AS high, stddev_pop(v) AS std
                               FROM expected GROUP BY feature) USING (feature)
     GROUP BY batch, feature),
@@ -35,7 +38,8 @@ steps AS (
     JOIN sizes USING (batch, feature) WHERE comparable WINDOW w AS (PARTITION BY batch, feature ORDER BY v)),
 distances AS (
     SELECT batch, feature, max(gap) AS ks, sum(gap * width) AS area, count(*) AS n_values,
-           sum(CASE WHEN p > 0 THEN p * ln(2 * p / (p + q)) ELSE 0 END + CASE WHEN q > 0 THEN q * ln(2 * q / (p + q)) ELSE 0 END) / 2 AS divergence
+           sum(CASE WHEN p > 0 THEN p * ln(2 * p / (p + q)) ELSE 0 END
+               + CASE WHEN q > 0 THEN q * ln(2 * q / (p + q)) ELSE 0 END) / 2 AS divergence
     FROM steps GROUP BY ALL),
 bins AS (
     SELECT batch, c.feature, cut_no AS bin_no, cut_value AS lower_cut, upper_cut, cut_no = n_cuts - 2 AS is_last,
@@ -50,10 +54,13 @@ shares AS (
     FROM bins JOIN sizes USING (batch, feature)),
 indices AS (
     SELECT batch, feature, sum((a - e) * ln(a / e)) AS closed, sum((a_open - e) * ln(a_open / e)) AS open
-    FROM (SELECT batch, feature, greatest(e, 1e-6) AS e, greatest(a, 1e-6) AS a, greatest(a_open, 1e-6) AS a_open FROM shares)
+    FROM (SELECT batch, feature, greatest(e, 1e-6) AS e, greatest(a, 1e-6) AS a, greatest(a_open, 1e-6) AS a_open
+          FROM shares)
     GROUP BY ALL),
 scores AS (
-    SELECT *, coalesce(avg(ks) OVER (PARTITION BY batch) >= 0.15 OR avg(psi) OVER (PARTITION BY batch) >= 0.25, false) AS drift_detected
+    SELECT *,
+           coalesce(avg(ks) OVER (PARTITION BY batch) >= 0.15
+                    OR avg(psi) OVER (PARTITION BY batch) >= 0.25, false) AS drift_detected
     FROM (SELECT *, CASE WHEN comparable THEN coalesce(closed, 0) END AS psi
           FROM sizes LEFT JOIN distances USING (batch, feature) LEFT JOIN indices USING (batch, feature)))"""
 
@@ -70,7 +77,8 @@ SELECT batch AS batch_ts, feature, n_reference, n_batch, n_below + n_above AS n_
 
 OPEN_ENDED_STABILITY_INDEX = f"""{_comparison()}
 SELECT batch AS batch_ts, feature, n_reference, n_batch, CASE WHEN comparable THEN coalesce(open, 0) END AS psi,
-       CASE WHEN comparable THEN n_below / n_batch END AS below_share, CASE WHEN comparable THEN n_above / n_batch END AS above_share
+       CASE WHEN comparable THEN n_below / n_batch END AS below_share,
+       CASE WHEN comparable THEN n_above / n_batch END AS above_share
 FROM scores"""
 
 KS_STATISTICS = f"{_comparison()} SELECT batch AS batch_ts, feature, n_reference, n_batch, ks FROM scores"
@@ -78,13 +86,15 @@ KS_STATISTICS = f"{_comparison()} SELECT batch AS batch_ts, feature, n_reference
 FEATURE_SCORES = f"{_comparison()} SELECT batch AS batch_ts, feature, ks, psi, drift_detected FROM scores"
 
 BATCH_VERDICTS = f"""{_comparison()}
-SELECT batch AS batch_ts, (SELECT count(*) FROM batch_rows b WHERE b.batch_ts = batch) AS n_rows, count(ks)::INT AS n_features,
+SELECT batch AS batch_ts, (SELECT count(*) FROM batch_rows b WHERE b.batch_ts = batch) AS n_rows,
+       count(ks)::INT AS n_features,
        avg(ks) AS ks_mean, avg(psi) AS psi_mean, drift_detected
 FROM scores GROUP BY batch, drift_detected"""
 
 COLUMN_REPORT = f"""{_comparison()}
 SELECT *, sum(drifted::INT) OVER (PARTITION BY batch_ts) / 20 AS drifted_share, drifted_share >= 0.5 AS dataset_drift
-FROM (SELECT batch AS batch_ts, feature, CASE WHEN n_values <= 5 THEN 'jensen_shannon' WHEN n_values > 5 THEN 'wasserstein' END AS method,
+FROM (SELECT batch AS batch_ts, feature,
+             CASE WHEN n_values <= 5 THEN 'jensen_shannon' WHEN n_values > 5 THEN 'wasserstein' END AS method,
              CASE WHEN n_values <= 5 THEN sqrt(greatest(divergence, 0)) ELSE area / greatest(std, 0.001) END AS score,
              coalesce(score >= 0.1, false) AS drifted
       FROM scores)"""
@@ -92,7 +102,8 @@ FROM (SELECT batch AS batch_ts, feature, CASE WHEN n_values <= 5 THEN 'jensen_sh
 _SHIFTED_VALUES = f"""(
     SELECT batch, feature, CASE WHEN feature[2:]::INT % 2 = 0 THEN v + batch ELSE v END AS v
     FROM {long_form("training_rows")}, (SELECT unnest([0, 0.5, 0.7])::DOUBLE AS batch))"""
-SHIFT_BACKTEST = f"{_comparison(_SHIFTED_VALUES)} SELECT batch AS shift_size, feature, ks, psi, drift_detected FROM scores"
+SHIFT_BACKTEST = f"""{_comparison(_SHIFTED_VALUES)}
+SELECT batch AS shift_size, feature, ks, psi, drift_detected FROM scores"""
 
 _SERVED_VALUES = f"""(
     SELECT {window(3600)} AS batch, unnest(feature_order) AS feature, unnest(instance) AS v
@@ -110,7 +121,9 @@ SELECT model_id, score_date, count(*) FILTER (today = 1) AS n, count(*) - n AS n
        avg(probability) FILTER (today = 1) AS mean_probability, max(gap) AS ks
 FROM (SELECT *, abs(sum(today) OVER up_to / nullif(sum(today) OVER whole, 0)
                     - sum(1 - today) OVER up_to / nullif(sum(1 - today) OVER whole, 0)) AS gap
-      FROM pooled WINDOW whole AS (PARTITION BY model_id, score_date), up_to AS (PARTITION BY model_id, score_date ORDER BY probability))
+      FROM pooled
+      WINDOW whole AS (PARTITION BY model_id, score_date),
+             up_to AS (PARTITION BY model_id, score_date ORDER BY probability))
 GROUP BY model_id, score_date HAVING n > 0"""
 
 GAUGE_HISTORY = """
@@ -118,14 +131,17 @@ WITH points AS (
     SELECT model_id, ts, max(sample_value) FILTER (metric = 'drift_ks_mean') AS ks_mean,
            max(sample_value) FILTER (metric = 'drift_psi_mean') AS psi_mean,
            coalesce(ks_mean >= 0.15 OR psi_mean >= 0.25, false) AS drift_detected
-    FROM metric_samples WHERE metric IN ('drift_ks_mean', 'drift_psi_mean') AND isfinite(sample_value) GROUP BY model_id, ts),
+    FROM metric_samples WHERE metric IN ('drift_ks_mean', 'drift_psi_mean') AND isfinite(sample_value)
+    GROUP BY model_id, ts),
 numbered AS (SELECT *, row_number() OVER (PARTITION BY model_id ORDER BY ts) AS place FROM points)
 SELECT * EXCLUDE (place), avg(ks_mean) OVER last_day AS ks_avg_24h, avg(psi_mean) OVER last_day AS psi_avg_24h,
-       place - max(CASE WHEN drift_detected THEN 0 ELSE place END) OVER (PARTITION BY model_id ORDER BY ts) AS alarm_streak
+       place - max(CASE WHEN drift_detected THEN 0
+                        ELSE place END) OVER (PARTITION BY model_id ORDER BY ts) AS alarm_streak
 FROM numbered WINDOW last_day AS (PARTITION BY model_id ORDER BY epoch_us(ts) RANGE 86399999999 PRECEDING)"""
 
 BATCH_PROFILE = f"""
-SELECT batch AS batch_ts, feature, count(*) AS n_rows, count(*) - count(v) AS n_null, count(*) FILTER (isnan(v)) AS n_nan,
+SELECT batch AS batch_ts, feature, count(*) AS n_rows, count(*) - count(v) AS n_null,
+       count(*) FILTER (isnan(v)) AS n_nan,
        count(*) FILTER (isinf(v)) AS n_infinite, count(x) AS n_finite, count(DISTINCT x) AS n_distinct,
        min(x) AS min_value, max(x) AS max_value, avg(x) AS mean, stddev_samp(x) AS std
 FROM (SELECT *, CASE WHEN isfinite(v) THEN v END AS x FROM {_BATCH_VALUES}) GROUP BY ALL"""

@@ -16,7 +16,8 @@ def _outcomes(spark: SparkSession, data_dir: str) -> evaluation.Outcomes:
 
 def evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC, accuracy, precision, recall and F1 of every model version, as written to the run log."""
-    return evaluate_versions(read_table(spark, data_dir, "prediction_log"), Workspace.scratch(spark, "evaluation"), FIRST_RUN)
+    predictions = read_table(spark, data_dir, "prediction_log")
+    return evaluate_versions(predictions, Workspace.scratch(spark, "evaluation"), FIRST_RUN)
 
 
 def eval_auc(spark: SparkSession, data_dir: str) -> DataFrame:

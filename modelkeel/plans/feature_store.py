@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelkeel.jobs.features import load_offline_store, materialize_features
 from modelkeel.operators.feature_store import lookup_freshness, point_in_time_features
-from modelkeel.sources.tables import read_table
+from modelkeel.sources.tables import read_table, read_tables
 from modelkeel.sources.workspace import Workspace
 
 
@@ -20,9 +20,9 @@ def feature_offline_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """A point-in-time training set: each prediction with its entity's features of the day before it."""
-    return point_in_time_features(read_table(spark, data_dir, "prediction_log"), read_table(spark, data_dir, "batch_rows"))
+    return point_in_time_features(*read_tables(spark, data_dir, "prediction_log", "batch_rows"))
 
 
 def feature_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and day, how often a live lookup would have found fresh, expired or no features."""
-    return lookup_freshness(read_table(spark, data_dir, "prediction_log"), read_table(spark, data_dir, "batch_rows"))
+    return lookup_freshness(*read_tables(spark, data_dir, "prediction_log", "batch_rows"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from modelkeel.functions.numeric import all_of
 from modelkeel.operators import gates, rollout
 from modelkeel.settings import PromotionRule
-from modelkeel.sources.tables import read_table
+from modelkeel.sources.tables import read_table, read_tables
 
 _WINDOW = ("window_start", "model_id")
 _P90S = ("primary_p90", "canary_p90")
@@ -14,7 +14,7 @@ _ERRORS = ("primary_error", "canary_error")
 
 def gate_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model's canary would have been promoted, every five minutes, with all inputs."""
-    judged = gates.replay_promotion(*(read_table(spark, data_dir, name) for name in ("request_log", "stage_events", "runs")))
+    judged = gates.replay_promotion(*read_tables(spark, data_dir, "request_log", "stage_events", "runs"))
     return judged.select(*_WINDOW, "auc_delta", "canary_rps", *_P90S, *_ERRORS, "promote")
 
 

@@ -18,7 +18,8 @@ SELECT window_start, model_id, n_primary, primary_error, primary_p90, canary_p90
 FROM {window_health()}"""
 
 STABILITY_CHECKS = f"""
-SELECT *, n_ok / 900 AS ok_rps, n_error / (n_ok + n_error) AS error_share, n_ok >= 18 AND 50 * n_error <= n_ok + n_error AS is_stable
+SELECT *, n_ok / 900 AS ok_rps, n_error / (n_ok + n_error) AS error_share,
+       n_ok >= 18 AND 50 * n_error <= n_ok + n_error AS is_stable
 FROM (SELECT {window(60)} + to_minutes(ahead) AS checked_at, model_id,
              count(*) FILTER (status = '200') AS n_ok, count(*) FILTER (status <> '200') AS n_error
       FROM {REQUESTS}, (SELECT unnest(range(1, 16)) AS ahead) WHERE route = 'canary' GROUP BY ALL)"""
@@ -32,9 +33,11 @@ COUNTER_GATES = f"""
 WITH traffic AS (
     SELECT {window(300)} AS window_start, model_id,
            coalesce(sum(increase) FILTER (route = 'canary' AND status = '200'), 0) / 300 AS canary_rps, {_ERRORS}
-    FROM {increases()} WHERE metric = 'requests_total' AND route IN ('primary', 'canary') AND before IS NOT NULL GROUP BY 1, 2),
+    FROM {increases()} WHERE metric = 'requests_total' AND route IN ('primary', 'canary') AND before IS NOT NULL
+    GROUP BY 1, 2),
 latency AS (
-    SELECT window_start, model_id, max(p90_ms) FILTER (route = 'primary') AS primary_p90, max(p90_ms) FILTER (route = 'canary') AS canary_p90
+    SELECT window_start, model_id, max(p90_ms) FILTER (route = 'primary') AS primary_p90,
+           max(p90_ms) FILTER (route = 'canary') AS canary_p90
     FROM ({SCRAPED_LATENCY}) GROUP BY ALL)
 SELECT window_start, model_id, canary_rps, primary_error, canary_error, primary_p90, canary_p90,
        traffic_ok AND latency_ok AND error_ok AS canary_ok, latency_bad OR error_bad AS roll_back

@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from modelkeel.operators import outbound
-from modelkeel.sources.tables import read_table
+from modelkeel.sources.tables import read_tables
 
 
 def model_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card of every registered version: stage, training run, test metrics and settings."""
-    tables = (read_table(spark, data_dir, name) for name in ("stage_events", "runs", "deployments"))
+    tables = read_tables(spark, data_dir, "stage_events", "runs", "deployments")
     return outbound.model_cards(*tables)
 
 
 def serving_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gauges that every model's service should show: served versions, test metrics and canary percent."""
-    tables = (read_table(spark, data_dir, name) for name in ("deployments", "stage_events", "runs", "traffic_changes"))
+    tables = read_tables(spark, data_dir, "deployments", "stage_events", "runs", "traffic_changes")
     return outbound.serving_gauges(*tables)
 
 
 def notification_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A message for every failed run, drift alarm, finished training, promotion and rollback."""
-    return outbound.notifications(read_table(spark, data_dir, "runs"), read_table(spark, data_dir, "stage_events"))
+    return outbound.notifications(*read_tables(spark, data_dir, "runs", "stage_events"))

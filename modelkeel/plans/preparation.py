@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from modelkeel.jobs import preparation
 from modelkeel.operators import features, scaling
 from modelkeel.sources.models import load_primary
-from modelkeel.sources.tables import FEATURES, read_table
+from modelkeel.sources.tables import FEATURES, read_table, read_tables
 from modelkeel.sources.workspace import Workspace
 
 
 def ingest_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the 60/20/20 split as CSV files and read every example back from them."""
     rows = read_table(spark, data_dir, "training_rows")
-    return preparation.publish_splits(rows, Workspace.scratch(spark, "split")).select("row_id", "split", *FEATURES, "target")
+    published = preparation.publish_splits(rows, Workspace.scratch(spark, "split"))
+    return published.select("row_id", "split", *FEATURES, "target")
 
 
 def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +39,13 @@ def scale_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def scale_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered rows, standardised with the production model's scaler."""
     scaler = load_primary(read_table(spark, data_dir, "served_models")).scaler
-    return scaler.standardise(read_table(spark, data_dir, "batch_rows")).select("record_id", "batch_ts", *FEATURES, "target")
+    rows = read_table(spark, data_dir, "batch_rows")
+    return scaler.standardise(rows).select("record_id", "batch_ts", *FEATURES, "target")
 
 
 def scale_refit_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaler that a retraining would fit after each batch."""
-    return scaling.running_statistics(read_table(spark, data_dir, "training_rows"), read_table(spark, data_dir, "batch_rows"))
+    return scaling.running_statistics(*read_tables(spark, data_dir, "training_rows", "batch_rows"))
 
 
 def assemble_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,10 +17,15 @@ _JUDGED_LINES = rf"""(
     SELECT *, CASE WHEN trim(line_text, ' ') = '' THEN 'blank' WHEN fields = {[*FEATURE_NAMES, "target"]} THEN 'header'
                    WHEN len(fields) <> 21 THEN 'field_count' WHEN first_bad IS NOT NULL THEN 'bad_number'
                    WHEN fields[21] NOT IN ('0', '1') THEN 'bad_target' ELSE 'ok' END AS verdict
-    FROM (SELECT *, list_min([i FOR i IN range(1, 21) IF numbers[i] IS NULL AND lower(fields[i]) NOT IN ('', 'nan')]) AS first_bad
-          FROM (SELECT *, [CASE WHEN regexp_full_match(x, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(TRY_CAST(x AS DOUBLE))
+    FROM (SELECT *,
+                 list_min([i FOR i IN range(1, 21) IF numbers[i] IS NULL
+                   AND lower(fields[i]) NOT IN ('', 'nan')]) AS first_bad
+          FROM (SELECT *,
+                       [CASE WHEN regexp_full_match(x, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                             AND isfinite(TRY_CAST(x AS DOUBLE))
                                 THEN TRY_CAST(x AS DOUBLE) END FOR x IN fields[1:20]] AS numbers
-                FROM (SELECT *, [trim(x, ' ') FOR x IN string_split(line_text, ',')] AS fields FROM csv_lines WHERE line_no <> 1))))"""
+                FROM (SELECT *, [trim(x, ' ') FOR x IN string_split(line_text, ',')] AS fields FROM csv_lines
+                      WHERE line_no <> 1))))"""
 
 CSV_VERDICTS = f"""
 SELECT file_name, line_no, verdict, len(fields)::INT AS n_fields,
@@ -33,21 +38,24 @@ WITH kept AS (SELECT * FROM {_JUDGED_LINES} WHERE verdict = 'ok'),
 fitted AS (
     SELECT list(mean ORDER BY i) AS means, list(scale ORDER BY i) AS scales
     FROM (SELECT i, avg(x) AS mean, {_SCALE} AS scale
-          FROM (SELECT generate_subscripts(numbers, 1) AS i, unnest(numbers) AS x FROM kept WHERE folder = 'train') GROUP BY i))
+          FROM (SELECT generate_subscripts(numbers, 1) AS i, unnest(numbers) AS x FROM kept WHERE folder = 'train')
+          GROUP BY i))
 SELECT row_number() OVER (ORDER BY file_name, line_no) - 1 AS row_id, file_name, line_no, folder AS split,
        {each_feature("(numbers[{i}] - means[{i}]) / scales[{i}]")}, fields[21]::INT AS target
 FROM kept, fitted"""
 
 FITTED_SCALER = f"""
-SELECT feature, feature[2:]::INT AS feature_no, count(x) AS n, count(row_id) - n AS n_missing, avg(x) AS mean, {_SCALE} AS scale
+SELECT feature, feature[2:]::INT AS feature_no, count(x) AS n, count(row_id) - n AS n_missing, avg(x) AS mean,
+       {_SCALE} AS scale
 FROM (SELECT unnest({FEATURE_NAMES}) AS feature)
-LEFT JOIN (SELECT *, {_FINITE} FROM {long_form("training_rows", "row_id")} WHERE {bucket("row_id")} < 60) USING (feature)
+LEFT JOIN (SELECT *, {_FINITE} FROM {long_form("training_rows", "row_id")} WHERE {bucket("row_id")} < 60)
+  USING (feature)
 GROUP BY feature"""
 
 _PLACE = "[list_position(feature_order, '{f}')]"
+_SCALED = f"CASE WHEN isfinite({{f}}) THEN ({{f}} - scaler_mean{_PLACE}) / scaler_scale{_PLACE} END"
 SCALED_BATCHES = f"""
-SELECT record_id, batch_ts,
-       {each_feature("CASE WHEN isfinite({f}) THEN ({f} - scaler_mean" + _PLACE + ") / scaler_scale" + _PLACE + " END")}, target
+SELECT record_id, batch_ts, {each_feature(_SCALED)}, target
 FROM batch_rows, served_models WHERE route = 'primary'"""
 
 RUNNING_SCALER = f"""
@@ -60,9 +68,11 @@ GROUP BY ALL"""
 INPUT_VECTORS = f"""
 SELECT row_id, [[{FEATURE_LIST}][name[2:]::INT + 1]::FLOAT FOR name IN feature_order] AS features, target AS label
 FROM training_rows, served_models
-WHERE route = 'primary' AND target IN (0, 1) AND list_bool_and([coalesce(abs(x) <= {FLOAT_MAX}, false) FOR x IN [{FEATURE_LIST}]])"""
+WHERE route = 'primary' AND target IN (0, 1)
+  AND list_bool_and([coalesce(abs(x) <= {FLOAT_MAX}, false) FOR x IN [{FEATURE_LIST}]])"""
 
 FEATURE_VALUES = f"""
 SELECT record_id, batch_ts, feature, v AS feature_value,
-       CASE WHEN v IS NULL THEN 'null' WHEN isnan(v) THEN 'nan' WHEN isinf(v) THEN 'infinite' ELSE 'finite' END AS value_kind
+       CASE WHEN v IS NULL THEN 'null' WHEN isnan(v) THEN 'nan' WHEN isinf(v) THEN 'infinite'
+            ELSE 'finite' END AS value_kind
 FROM {long_form("batch_rows", "record_id, batch_ts")}"""

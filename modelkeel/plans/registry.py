@@ -6,23 +6,24 @@ from modelkeel.jobs.state_tables import backfill_registry
 from modelkeel.operators import registry
 from modelkeel.operators.deployments import next_versions
 from modelkeel.plans import FIRST_RUN
-from modelkeel.sources.tables import read_table
+from modelkeel.sources.tables import read_table, read_tables
 from modelkeel.sources.workspace import Workspace
 
 
 def version_next(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's served and previous version, and the numbers that its next ones will take."""
-    return next_versions(read_table(spark, data_dir, "deployments"), read_table(spark, data_dir, "stage_events"))
+    return next_versions(*read_tables(spark, data_dir, "deployments", "stage_events"))
 
 
 def registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of model versions, after the stage log is merged into it load by load."""
-    return backfill_registry(read_table(spark, data_dir, "stage_events"), Workspace.scratch(spark, "registry"), FIRST_RUN)
+    events = read_table(spark, data_dir, "stage_events")
+    return backfill_registry(events, Workspace.scratch(spark, "registry"), FIRST_RUN)
 
 
 def stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test metrics of each model's Production and Staging version."""
-    return registry.stage_metrics(read_table(spark, data_dir, "stage_events"), read_table(spark, data_dir, "runs"))
+    return registry.stage_metrics(*read_tables(spark, data_dir, "stage_events", "runs"))
 
 
 def stage_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,4 +33,4 @@ def stage_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requests_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, errors and latency of each version while it stood behind a route."""
-    return registry.requests_by_version(read_table(spark, data_dir, "request_log"), read_table(spark, data_dir, "stage_events"))
+    return registry.requests_by_version(*read_tables(spark, data_dir, "request_log", "stage_events"))

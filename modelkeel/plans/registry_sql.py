@@ -4,18 +4,22 @@ from modelkeel.plans.shared_sql import EVENTS, FINAL_HOLDERS, REQUESTS, stage_ho
 
 
 def _versions(names: str) -> str:
-    return f"list_reverse_sort(list_distinct([x::BIGINT FOR x IN coalesce({names}, []) IF regexp_full_match(x, '[0-9]{{1,18}}')]))"
+    numbers = f"[x::BIGINT FOR x IN coalesce({names}, []) IF regexp_full_match(x, '[0-9]{{1,18}}')]"
+    return f"list_reverse_sort(list_distinct({numbers}))"
 
 
 # The deployments with the versions in their folders, greatest first.
 VERSIONED = f"(SELECT *, {_versions('canary_dirs')} AS canary, {_versions('prod_dirs')} AS prod FROM deployments)"
 
 NEXT_VERSIONS = f"""
-SELECT model_id, coalesce(canary[1], 0) + 1 AS next_canary_version, prod[1] AS prod_version, prod[2] AS previous_prod_version,
-       (SELECT coalesce(max(model_version), 0)::BIGINT + 1 FROM stage_events e WHERE e.model_id = d.model_id) AS next_registry_version
+SELECT model_id, coalesce(canary[1], 0) + 1 AS next_canary_version, prod[1] AS prod_version,
+       prod[2] AS previous_prod_version,
+       (SELECT coalesce(max(model_version), 0)::BIGINT + 1 FROM stage_events e
+        WHERE e.model_id = d.model_id) AS next_registry_version
 FROM {VERSIONED} d"""
 
-_BEFORE_PROMOTIONS = stage_holders(f"(SELECT model_id, seq AS moment FROM {EVENTS} WHERE stage = 'Production')", "seq < moment")
+_PROMOTIONS = f"(SELECT model_id, seq AS moment FROM {EVENTS} WHERE stage = 'Production')"
+_BEFORE_PROMOTIONS = stage_holders(_PROMOTIONS, "seq < moment")
 _CHANGES = f"""(
     SELECT model_id, model_version, event_id, stage, false AS implied, ts, seq, run_id FROM {EVENTS}
     UNION ALL
@@ -29,7 +33,8 @@ SELECT model_id, model_version, event_id, stage, implied, ts AS valid_from,
 FROM {_CHANGES}"""
 
 CURRENT_VERSIONS = f"""
-SELECT model_id, model_version, last(stage ORDER BY seq) AS stage, last(run_id ORDER BY seq) FILTER (NOT implied) AS run_id,
+SELECT model_id, model_version, last(stage ORDER BY seq) AS stage,
+       last(run_id ORDER BY seq) FILTER (NOT implied) AS run_id,
        min(ts) AS created_at, max(ts) AS updated_at, count(*) FILTER (NOT implied) AS n_events
 FROM {_CHANGES} GROUP BY model_id, model_version"""
 

@@ -4,32 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelkeel.jobs import lifecycle, releases
 from modelkeel.plans import FIRST_RUN
-from modelkeel.sources.tables import read_table
+from modelkeel.sources.tables import read_table, read_tables
 from modelkeel.sources.workspace import Workspace
 
 
 def promote_canary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote every model's newest canary and say under which numbers."""
-    tables = (read_table(spark, data_dir, name) for name in ("deployments", "stage_events"))
+    tables = read_tables(spark, data_dir, "deployments", "stage_events")
     plan = releases.promote(*tables, Workspace.scratch(spark, "promote"), FIRST_RUN)
     return plan.select("model_id", "outcome", "source_version", "last_good_version", "new_version", "registry_version")
 
 
 def rollback_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll every model back to its last good version, or say why it cannot be."""
-    return releases.roll_back(read_table(spark, data_dir, "deployments"), Workspace.scratch(spark, "rollback"), FIRST_RUN)
+    deployments = read_table(spark, data_dir, "deployments")
+    return releases.roll_back(deployments, Workspace.scratch(spark, "rollback"), FIRST_RUN)
 
 
 def auto_promote_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every canary on test AUC and the last five minutes, and promote those that pass."""
-    tables = (read_table(spark, data_dir, name) for name in ("request_log", "stage_events", "runs", "deployments"))
+    tables = read_tables(spark, data_dir, "request_log", "stage_events", "runs", "deployments")
     decisions = releases.auto_promote(*tables, Workspace.scratch(spark, "promote"), FIRST_RUN, apply=True)
     return decisions.select("model_id", "auc_ok", "traffic_ok", "latency_ok", "error_ok", "promote", "new_version")
 
 
 def auto_rollback_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every primary on the last five minutes, and roll back those that are slow or failing."""
-    tables = (read_table(spark, data_dir, name) for name in ("request_log", "deployments"))
+    tables = read_tables(spark, data_dir, "request_log", "deployments")
     decisions = releases.auto_rollback(*tables, Workspace.scratch(spark, "rollback"), FIRST_RUN, apply=True)
     measurements = ("primary_error", "primary_p90", "canary_p90")
     return decisions.select("model_id", *measurements, "roll_back", "outcome", "target_version", "new_version")
@@ -37,7 +38,7 @@ def auto_rollback_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canary_rollout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each hourly rollout climbs, and whether it ends in an approved promotion."""
-    tables = (read_table(spark, data_dir, name) for name in ("request_log", "deployments"))
+    tables = read_tables(spark, data_dir, "request_log", "deployments")
     return releases.roll_out(*tables, Workspace.scratch(spark, "rollout"), FIRST_RUN)
 
 

@@ -9,7 +9,7 @@ from modelkeel.operators.requests import list_instances
 from modelkeel.operators.scoring import shadow_compare
 from modelkeel.plans import FIRST_RUN
 from modelkeel.sources.models import load_primary, load_served
-from modelkeel.sources.tables import read_table
+from modelkeel.sources.tables import read_table, read_tables
 from modelkeel.sources.workspace import Workspace
 
 
@@ -32,20 +32,21 @@ def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_shadow_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch, where the primary and the canary disagree and how well each ranks."""
-    return shadow_compare(read_table(spark, data_dir, "batch_rows"), load_served(read_table(spark, data_dir, "served_models")))
+    batches, served = read_tables(spark, data_dir, "batch_rows", "served_models")
+    return shadow_compare(batches, load_served(served))
 
 
 def traffic_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's route under the canary percent that its model had at that moment."""
-    return routing.assign_routes(read_table(spark, data_dir, "request_log"), read_table(spark, data_dir, "traffic_changes"))
+    return routing.assign_routes(*read_tables(spark, data_dir, "request_log", "traffic_changes"))
 
 
 def traffic_share_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of requests that each canary received, beside the percent that was configured."""
-    return routing.audit_shares(read_table(spark, data_dir, "request_log"), read_table(spark, data_dir, "traffic_changes"))
+    return routing.audit_shares(*read_tables(spark, data_dir, "request_log", "traffic_changes"))
 
 
 def traffic_config_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's current canary percent, after all calls to set it are validated and applied."""
-    changes, deployments = read_table(spark, data_dir, "traffic_changes"), read_table(spark, data_dir, "deployments")
+    changes, deployments = read_tables(spark, data_dir, "traffic_changes", "deployments")
     return configure_traffic(changes, deployments, Workspace.scratch(spark, "traffic"), FIRST_RUN)

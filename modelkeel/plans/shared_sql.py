@@ -44,7 +44,8 @@ def utc_date(column: str) -> str:
 
 def long_form(table: str, ids: str = "") -> str:
     """A table as rows of the ids, ``feature`` and its value ``v``."""
-    return f"(SELECT {ids + ', ' if ids else ''}unnest({FEATURE_NAMES}) AS feature, unnest([{FEATURE_LIST}]) AS v FROM {table})"
+    kept = f"{ids}, " if ids else ""
+    return f"(SELECT {kept}unnest({FEATURE_NAMES}) AS feature, unnest([{FEATURE_LIST}]) AS v FROM {table})"
 
 
 def auc(rows: str, keys: str) -> str:
@@ -52,7 +53,8 @@ def auc(rows: str, keys: str) -> str:
     return f"""(
     SELECT {keys}, count(*) AS n, count(*) FILTER (target = 1) AS n_positive, n - n_positive AS n_negative,
            count(DISTINCT probability) AS n_scores,
-           (sum(midrank) FILTER (target = 1) - n_positive * (n_positive + 1) / 2) / nullif(n_positive * n_negative, 0) AS auc
+           (sum(midrank) FILTER (target = 1) - n_positive * (n_positive + 1) / 2)
+               / nullif(n_positive * n_negative, 0) AS auc
     FROM (SELECT *, rank() OVER (PARTITION BY {keys} ORDER BY probability)
                     + (count(*) OVER (PARTITION BY {keys}, probability) - 1) / 2 AS midrank FROM {rows})
     GROUP BY {keys})"""
@@ -64,7 +66,8 @@ def bucket_quantile(latencies: str, percent: int) -> str:
     rank = f"(len({latencies}) * {percent} / 100)"
     up_to = {0: "0"} | {bound: f"len([x FOR x IN {latencies} IF x <= {bound}])" for bound in bounds}
     cases = " ".join(
-        f"WHEN {up_to[high]} >= {rank} THEN {low} + {high - low} * ({rank} - {up_to[low]}) / ({up_to[high]} - {up_to[low]})"
+        f"WHEN {up_to[high]} >= {rank} "
+        f"THEN {low} + {high - low} * ({rank} - {up_to[low]}) / ({up_to[high]} - {up_to[low]})"
         for low, high in zip([0, *bounds], bounds)
     )
     return f"(CASE WHEN coalesce(len({latencies}), 0) = 0 THEN NULL {cases} ELSE 1000 END)::DOUBLE"
@@ -80,7 +83,8 @@ def route_health(requests: str, keys: str) -> str:
     )
     return f"""(
     SELECT *, {VERDICTS}
-    FROM (SELECT *, {bucket_quantile("primary_latencies", 90)} AS primary_p90, {bucket_quantile("canary_latencies", 90)} AS canary_p90
+    FROM (SELECT *, {bucket_quantile("primary_latencies", 90)} AS primary_p90,
+                 {bucket_quantile("canary_latencies", 90)} AS canary_p90
           FROM (SELECT {keys}, count(*) FILTER (route = 'canary' AND status = '200') / 300 AS canary_rps, {sides}
                 FROM {requests} GROUP BY {keys})))"""
 
@@ -103,7 +107,8 @@ def stage_holders(moments: str, seen: str) -> str:
     """For each ``model_id`` and ``moment``, the greatest version in each stage after the events ``seen``."""
     return f"""(
     SELECT model_id, moment, stage, model_version, run_id
-    FROM (SELECT m.moment, e.*, max(seq) FILTER (stage = 'Production') OVER (PARTITION BY e.model_id, moment) AS promoted
+    FROM (SELECT m.moment, e.*,
+                 max(seq) FILTER (stage = 'Production') OVER (PARTITION BY e.model_id, moment) AS promoted
           FROM {moments} m JOIN {EVENTS} e ON e.model_id = m.model_id AND {seen}
           QUALIFY seq = max(seq) OVER (PARTITION BY e.model_id, moment, model_version))
     WHERE stage = 'Staging' OR seq = promoted
@@ -135,9 +140,13 @@ _NUMBERS = rf"\[({_NUMBER}(,{_NUMBER})*)?\]"
 
 # Each distinct scoring request with its ``instances``, which are null unless the body is well-formed.
 PARSED_REQUESTS = rf"""(
-    SELECT request_id, ts, CASE WHEN coalesce(list_max([abs(x) FOR x IN flatten(lists)]), 0) <= {FLOAT_MAX} THEN lists END AS instances
-    FROM (SELECT *, CASE WHEN regexp_full_match(field, '\[({_NUMBERS}(,{_NUMBERS})*)?\]') THEN field::DOUBLE[][] END AS lists
-          FROM (SELECT DISTINCT request_id, ts, CASE WHEN json_valid(body) THEN json_extract(body, '$.instances')::VARCHAR END AS field
+    SELECT request_id, ts,
+           CASE WHEN coalesce(list_max([abs(x) FOR x IN flatten(lists)]), 0) <= {FLOAT_MAX} THEN lists END AS instances
+    FROM (SELECT *,
+                 CASE WHEN regexp_full_match(field, '\[({_NUMBERS}(,{_NUMBERS})*)?\]') THEN field::DOUBLE[][]
+                      END AS lists
+          FROM (SELECT DISTINCT request_id, ts,
+                       CASE WHEN json_valid(body) THEN json_extract(body, '$.instances')::VARCHAR END AS field
                 FROM score_requests)))"""
 ACCEPTED_INSTANCES = f"""(
     SELECT request_id, ts, generate_subscripts(instances, 1) - 1 AS instance_no, unnest(instances) AS instance
@@ -146,12 +155,15 @@ ACCEPTED_INSTANCES = f"""(
 
 def scored(rows: str) -> str:
     """Rows that have a ``route`` and a list ``instance`` in input order, with that route's ``probability``."""
-    step = f"""(SELECT r.* EXCLUDE (instance), [(instance[i] - scaler_mean[i]) / scaler_scale[i] FOR i IN range(1, 21)] AS x
+    step = f"""(SELECT r.* EXCLUDE (instance),
+                       [(instance[i] - scaler_mean[i]) / scaler_scale[i] FOR i IN range(1, 21)] AS x
                 FROM {rows} r JOIN served_models USING (route))"""
     for layer, activation in enumerate(["greatest({}, 0)", "greatest({}, 0)", "1 / (1 + exp(-({})))"], 1):
         units = f"""(SELECT route, layers[{layer}].bias AS bias,
-                            [[weights[j] FOR weights IN layers[{layer}].kernel] FOR j IN range(1, len(bias) + 1)] AS unit
+                            [[weights[j] FOR weights IN layers[{layer}].kernel]
+                              FOR j IN range(1, len(bias) + 1)] AS unit
                      FROM served_models)"""
         output = activation.format("bias[j] + list_dot_product(x, unit[j])")
-        step = f"(SELECT s.* REPLACE ([{output} FOR j IN range(1, len(bias) + 1)] AS x) FROM {step} s JOIN {units} USING (route))"
+        step = f"""(SELECT s.* REPLACE ([{output} FOR j IN range(1, len(bias) + 1)] AS x)
+                    FROM {step} s JOIN {units} USING (route))"""
     return f"(SELECT * EXCLUDE (x), x[1] AS probability FROM {step})"

@@ -16,14 +16,16 @@ from modelkeel.plans.shared_sql import (
 from modelkeel.plans.telemetry_sql import sliding_minute
 
 _ROUTED_INSTANCES = f"""(
-    SELECT request_id, instance_no::INT AS instance_no, CASE WHEN {bucket("request_id")} < 10 THEN 'canary' ELSE 'primary' END AS route,
+    SELECT request_id, instance_no::INT AS instance_no,
+           CASE WHEN {bucket("request_id")} < 10 THEN 'canary' ELSE 'primary' END AS route,
            instance::FLOAT[]::DOUBLE[] AS instance
     FROM {ACCEPTED_INSTANCES})"""
 SERVED_PREDICTIONS = f"SELECT request_id, instance_no, route, probability FROM {scored(_ROUTED_INSTANCES)}"
 
 EXPORTED_SERIES = f"""
 WITH timed AS (SELECT * FROM {REQUESTS} WHERE isfinite(latency_ms))
-SELECT model_id, route, 'requests_total' AS metric, status AS label, count(*)::DOUBLE AS sample_value FROM {REQUESTS} GROUP BY ALL
+SELECT model_id, route, 'requests_total' AS metric, status AS label, count(*)::DOUBLE AS sample_value FROM {REQUESTS}
+GROUP BY ALL
 UNION ALL SELECT model_id, route, 'latency_ms_bucket', bound::VARCHAR, count(*) FILTER (latency_ms <= bound)
           FROM timed, (SELECT unnest({BOUNDS}) AS bound) GROUP BY ALL
 UNION ALL SELECT model_id, route, 'latency_ms_bucket', '+Inf', count(*) FROM timed GROUP BY ALL
@@ -38,7 +40,8 @@ FROM (SELECT *, (epoch_us(logged_at) - epoch_us(ts)) / 1e6 AS delay FROM {REQUES
 LIVE_REQUEST_RATE = sliding_minute(PUNCTUAL_REQUESTS)
 
 ROLLBACK_ALERTS = f"""
-SELECT model_id, min(window_start) AS alert_start, max(window_start) + INTERVAL 5 MINUTE AS alert_end, count(*) AS n_windows,
+SELECT model_id, min(window_start) AS alert_start, max(window_start) + INTERVAL 5 MINUTE AS alert_end,
+       count(*) AS n_windows,
        count(*) FILTER (error_bad) AS n_error_bad, count(*) FILTER (latency_bad) AS n_latency_bad
 FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY model_id ORDER BY window_start) AS spell
       FROM (SELECT *, lag(window_start) OVER (PARTITION BY model_id ORDER BY window_start)

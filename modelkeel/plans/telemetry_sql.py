@@ -6,7 +6,8 @@ from modelkeel.plans.shared_sql import REQUESTS, bucket_quantile, increases, win
 def sliding_minute(requests: str) -> str:
     """Requests per second over the minute that starts at every tenth second."""
     return f"""
-SELECT {window(10)} - to_seconds(back) AS window_start, model_id, route, status, count(*) AS n_requests, count(*) / 60 AS rps
+SELECT {window(10)} - to_seconds(back) AS window_start, model_id, route, status, count(*) AS n_requests,
+       count(*) / 60 AS rps
 FROM {requests}, (SELECT unnest(range(0, 60, 10)) AS back) GROUP BY ALL"""
 
 
@@ -14,7 +15,8 @@ REQUEST_RATE = sliding_minute(REQUESTS)
 
 TRAFFIC_SHARE = f"""
 SELECT *, n_ok / 60 AS ok_rps, n_ok / sum(n_ok) OVER (PARTITION BY minute_start, model_id) AS route_share
-FROM (SELECT {window(60)} AS minute_start, model_id, route, count(*) AS n_ok FROM {REQUESTS} WHERE status = '200' GROUP BY ALL)"""
+FROM (SELECT {window(60)} AS minute_start, model_id, route, count(*) AS n_ok FROM {REQUESTS} WHERE status = '200'
+      GROUP BY ALL)"""
 
 ERROR_RATE = f"""
 SELECT *, n_ok / 300 AS ok_rps, n_error / 300 AS error_rps, n_error / (n_ok + n_error) AS error_share
@@ -34,7 +36,8 @@ FROM (SELECT {window(300)} AS window_start, model_id, route, list(latency_ms) AS
       FROM {REQUESTS} WHERE isfinite(latency_ms) GROUP BY ALL)"""
 
 FLEET_ROLLUP = " UNION ALL ".join(
-    f"""SELECT {window(3600)} AS hour_start, {level} AS rollup_level, {route} AS route, {status} AS status, count(*) AS n_requests,
+    f"""SELECT {window(3600)} AS hour_start, {level} AS rollup_level, {route} AS route, {status} AS status,
+               count(*) AS n_requests,
                count(DISTINCT model_id) AS n_models, coalesce(sum(batch_size), 0)::BIGINT AS n_instances,
                avg(latency_ms) FILTER (isfinite(latency_ms)) AS mean_latency_ms
         FROM {REQUESTS} GROUP BY 1, 2, 3, 4"""
@@ -49,14 +52,16 @@ FROM {increases()} WHERE metric = 'requests_total' AND before IS NOT NULL GROUP
 
 def _scraped_quantile(percent: int) -> str:
     rank = f"n * {percent} / 100"
-    return f"""first(CASE WHEN isinf(le) THEN low ELSE coalesce(low, 0) + (le - coalesce(low, 0)) * ({rank} - under) / (total - under) END
+    return f"""first(CASE WHEN isinf(le) THEN low
+                          ELSE coalesce(low, 0) + (le - coalesce(low, 0)) * ({rank} - under) / (total - under) END
                      ORDER BY le) FILTER (total >= {rank})"""
 
 
 SCRAPED_LATENCY = f"""
 WITH sums AS (
     SELECT {window(300)} AS window_start, model_id, coalesce(route, 'none') AS route, le, sum(increase) AS raw
-    FROM {increases()} WHERE metric = 'latency_ms_bucket' AND le > 0 AND NOT isnan(le) AND before IS NOT NULL GROUP BY 1, 2, 3, 4),
+    FROM {increases()} WHERE metric = 'latency_ms_bucket' AND le > 0 AND NOT isnan(le) AND before IS NOT NULL
+    GROUP BY 1, 2, 3, 4),
 raised AS (SELECT *, max(raw) OVER (PARTITION BY window_start, model_id, route ORDER BY le) AS total FROM sums),
 buckets AS (
     SELECT *, lag(le) OVER w AS low, lag(total, 1, 0) OVER w AS under,
@@ -68,7 +73,8 @@ FROM buckets WHERE n > 0 GROUP BY 1, 2, 3, 4"""
 LATEST_GAUGES = """
 SELECT model_id, metric, coalesce(route, 'none') AS route, coalesce(stage, 'none') AS stage, max(ts) AS ts,
        last(sample_value ORDER BY ts, sample_value) AS sample_value
-FROM metric_samples WHERE metric NOT IN ('requests_total', 'latency_ms_bucket') AND isfinite(sample_value) GROUP BY 1, 2, 3, 4"""
+FROM metric_samples WHERE metric NOT IN ('requests_total', 'latency_ms_bucket') AND isfinite(sample_value)
+GROUP BY 1, 2, 3, 4"""
 
 _LAST_HOUR = "(SELECT * FROM metric_samples WHERE ts > (SELECT max(ts) FROM metric_samples) - INTERVAL 1 HOUR)"
 DASHBOARD_TILES = f"""
@@ -77,6 +83,8 @@ SELECT model_id, last(v ORDER BY ts, v) FILTER (metric = 'model_version' AND rou
        last(v ORDER BY ts, v) FILTER (metric = 'model_test_auc' AND stage = 'Staging') AS staging_auc,
        last(v ORDER BY ts, v) FILTER (metric = 'drift_ks_mean') AS ks_mean,
        last(v ORDER BY ts, v) FILTER (metric = 'drift_psi_mean') AS psi_mean,
-       coalesce(sum(increase) FILTER (metric = 'requests_total' AND route = 'primary' AND status = '200'), 0) AS primary_ok,
-       coalesce(sum(increase) FILTER (metric = 'requests_total' AND route = 'canary' AND status = '200'), 0) AS canary_ok
+       coalesce(sum(increase) FILTER (metric = 'requests_total' AND route = 'primary' AND status = '200'),
+       0) AS primary_ok,
+       coalesce(sum(increase) FILTER (metric = 'requests_total' AND route = 'canary' AND status = '200'),
+       0) AS canary_ok
 FROM {increases(_LAST_HOUR)} GROUP BY model_id"""

@@ -7,7 +7,7 @@ from modelkeel.operators.features import is_trainable
 from modelkeel.operators.splitting import train_rows
 from modelkeel.plans import FIRST_RUN
 from modelkeel.sources.models import load_primary
-from modelkeel.sources.tables import read_table
+from modelkeel.sources.tables import read_table, read_tables
 from modelkeel.sources.workspace import Workspace
 from modelkeel.training.logistic import fit_logistic
 
@@ -32,22 +32,24 @@ def train_epoch_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_layout_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation predictions of three hidden layouts, and which of them is chosen."""
-    return training.search_layouts(read_table(spark, data_dir, "training_rows"), Workspace.scratch(spark, "train"), FIRST_RUN)
+    rows = read_table(spark, data_dir, "training_rows")
+    return training.search_layouts(rows, Workspace.scratch(spark, "train"), FIRST_RUN)
 
 
 def retrain_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model retrained with the earlier batches, against the production model on the newest batch."""
-    rows, batches = read_table(spark, data_dir, "training_rows"), read_table(spark, data_dir, "batch_rows")
+    rows, batches = read_tables(spark, data_dir, "training_rows", "batch_rows")
     primary = load_primary(read_table(spark, data_dir, "served_models"))
     return training.train_challenger(rows, batches, primary, Workspace.scratch(spark, "train"))
 
 
 def drift_retrain_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the newest batch, and train a new canary if it has drifted."""
-    rows, batches = read_table(spark, data_dir, "training_rows"), read_table(spark, data_dir, "batch_rows")
+    rows, batches = read_tables(spark, data_dir, "training_rows", "batch_rows")
     return monitoring.retrain_on_drift(rows, batches, Workspace.scratch(spark, "retrain"))
 
 
 def train_then_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, check a deliberately shifted batch, and retrain when the check fires."""
-    return monitoring.drift_drill(read_table(spark, data_dir, "training_rows"), Workspace.scratch(spark, "drill"), FIRST_RUN)
+    rows = read_table(spark, data_dir, "training_rows")
+    return monitoring.drift_drill(rows, Workspace.scratch(spark, "drill"), FIRST_RUN)

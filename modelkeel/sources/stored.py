@@ -101,7 +101,8 @@ class HourlyLog(_ParquetTable):
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a micro-batch's rows."""
-        placed = self._conformed(rows).withColumns({"date": utc_date("ts"), "hour": utc_hour("ts"), "load": F.lit(batch_id)})
+        folders = {"date": utc_date("ts"), "hour": utc_hour("ts"), "load": F.lit(batch_id)}
+        placed = self._conformed(rows).withColumns(folders)
         writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("date", "hour", "load").parquet(self.location.path)
 
@@ -168,7 +169,11 @@ class KeyedTable(_ParquetTable):
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], load: object) -> None:
         """Put ``rows`` in place of the stored rows with their keys."""
-        self.merge(rows, lambda stored, new: stored.join(new.select(*keys), list(keys), "left_anti").unionByName(new), load)
+
+        def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.join(new.select(*keys), list(keys), "left_anti").unionByName(new)
+
+        self.merge(rows, replaced, load)
 
     def accumulate(self, increments: DataFrame, keys: Sequence[str], load: object) -> None:
         """Add ``increments`` to the stored row with the same keys; all other columns are sums."""

@@ -67,6 +67,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables of one folder."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A table of that kind at any path, after a look at its files.
 

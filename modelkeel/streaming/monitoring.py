@@ -31,7 +31,8 @@ class LiveDrift(StreamJob):
     def __init__(self, workspace: Workspace, reference: DataFrame, rule: DriftRule = DriftRule()) -> None:
         super().__init__(workspace)
         self.reference, self.rule = reference, rule
-        self.scores = AppendLog(self.folder / "scores", "batch_ts timestamp, feature string, ks double, psi double, drift_detected boolean")
+        schema = "batch_ts timestamp, feature string, ks double, psi double, drift_detected boolean"
+        self.scores = AppendLog(self.folder / "scores", schema)
 
     @cached_property
     def _check(self) -> DriftCheck:
@@ -59,7 +60,8 @@ class LiveAccuracy(StreamJob):
         self.counted = HourlyLog(self.folder / "counted", "prediction_id bigint, ts timestamp")
         self.matrices = KeyedTable(
             self.folder / "matrices",
-            "model_id bigint, route string, score_date date, tp bigint, fp bigint, fn bigint, tn bigint, n_skipped bigint",
+            "model_id bigint, route string, score_date date, "
+            "tp bigint, fp bigint, fn bigint, tn bigint, n_skipped bigint",
             ("date", F.col("score_date")),
         )
 
@@ -67,7 +69,8 @@ class LiveAccuracy(StreamJob):
         return stream.select("prediction_id", "ts", "model_id", "route", "probability", "target")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        predictions = first_arrivals(batch, batch_id, self.counted, "prediction_id").withColumn("score_date", utc_date("ts"))
+        arrived = first_arrivals(batch, batch_id, self.counted, "prediction_id")
+        predictions = arrived.withColumn("score_date", utc_date("ts"))
         with cached(confusion_counts(predictions, self._KEYS)) as increments:
             self.matrices.accumulate(increments, self._KEYS, batch_id)
         self.counted.write(batch, batch_id)
@@ -96,7 +99,8 @@ class CounterTotals(StreamJob):
         self.samples = HourlyLog(self.folder / "samples", SCHEMAS["metric_samples"])
         self.hours = KeyedTable(
             self.folder / "hours",
-            f"{replica}, metric string, stage string, le double, sample_hour bigint, first_value double, last_value double, {totals}",
+            f"{replica}, metric string, stage string, le double, sample_hour bigint, "
+            f"first_value double, last_value double, {totals}",
             ("hour", F.col("sample_hour")),
         )
         self.totals = KeyedTable(self.folder / "totals", f"{replica}, {totals}")
@@ -120,7 +124,8 @@ class CounterTotals(StreamJob):
     def _summarise_hours(samples: DataFrame) -> DataFrame:
         like = samples.withColumns({"last_ts": F.col("ts"), "sample_hour": hour_label("ts")})
         ordering = Ordering.balanced(like, [*scraped.SERIES, "sample_hour"], ["last_ts"])
-        return scraped.join_stretches(scraped.as_stretches(samples).withColumn("sample_hour", hour_label("last_ts")), ordering)
+        stretches = scraped.as_stretches(samples).withColumn("sample_hour", hour_label("last_ts"))
+        return scraped.join_stretches(stretches, ordering)
 
     def _total(self, hours: DataFrame) -> DataFrame:
         series = scraped.join_stretches(hours, Ordering(scraped.SERIES, ("last_ts",)))

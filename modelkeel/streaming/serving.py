@@ -31,7 +31,8 @@ class ScoringService(StreamJob):
         super().__init__(workspace)
         self.models = load_served(served, ROUTES if routing.canary_enabled else ["primary"])
         self.routing, self.model_id = routing, tracking.model_id
-        self.responses = HourlyLog(self.folder / "responses", "request_id bigint, ts timestamp, route string, predictions array<double>")
+        response = "request_id bigint, ts timestamp, route string, predictions array<double>"
+        self.responses = HourlyLog(self.folder / "responses", response)
         self.rejected = HourlyLog(self.folder / "rejected", f"{SCHEMAS['score_requests']}, status string")
         self.request_log = HourlyLog(self.folder / "request_log", SCHEMAS["request_log"])
 

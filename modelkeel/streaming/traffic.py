@@ -46,7 +46,8 @@ class RequestIngest(StreamJob):
 
     def result(self) -> DataFrame:
         """Per hour and model, the rows in each table and the longest delay."""
-        stored = self.clean.read().withColumn("late", F.lit(False)).unionByName(self.late.read().withColumn("late", F.lit(True)))
+        clean, late = self.clean.read(), self.late.read()
+        stored = clean.withColumn("late", F.lit(False)).unionByName(late.withColumn("late", F.lit(True)))
         return stored.groupBy(floor_time("ts", HOUR).alias("hour_start"), "model_id").agg(
             F.count_if(~F.col("late")).alias("n_clean"),
             F.count_if("late").alias("n_late"),
@@ -63,13 +64,15 @@ class MetricsExport(StreamJob):
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         self.counted = HourlyLog(self.folder / "counted", "request_id bigint, ts timestamp")
-        self.series = KeyedTable(self.folder / "series", "model_id bigint, route string, metric string, label string, sample_value double")
+        schema = "model_id bigint, route string, metric string, label string, sample_value double"
+        self.series = KeyedTable(self.folder / "series", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("request_id", "ts", "model_id", "route", "status", "latency_ms")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.series.accumulate(metric_series(first_arrivals(batch, batch_id, self.counted, "request_id")), self._SERIES, batch_id)
+        requests = first_arrivals(batch, batch_id, self.counted, "request_id")
+        self.series.accumulate(metric_series(requests), self._SERIES, batch_id)
         self.counted.write(batch, batch_id)
 
     def result(self) -> DataFrame:
@@ -126,11 +129,14 @@ class RollbackAlerts(StreamJob):
         self.rule = rule
         counts = ", ".join(f"{name} bigint" for name in gates.COUNT_COLUMNS)
         self.windows = KeyedTable(
-            self.folder / "windows", f"window_start timestamp, model_id bigint, {counts}", ("hour", hour_label("window_start"))
+            self.folder / "windows",
+            f"window_start timestamp, model_id bigint, {counts}",
+            ("hour", hour_label("window_start")),
         )
         self.alerts = KeyedTable(
             self.folder / "alerts",
-            "model_id bigint, alert_start timestamp, alert_end timestamp, n_windows bigint, n_error_bad bigint, n_latency_bad bigint",
+            "model_id bigint, alert_start timestamp, alert_end timestamp, "
+            "n_windows bigint, n_error_bad bigint, n_latency_bad bigint",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -140,7 +146,8 @@ class RollbackAlerts(StreamJob):
         with cached(gates.route_counts(batch, ["window_start", "model_id"])) as changed:
             if changed.count():
                 self.windows.accumulate(changed, ["window_start", "model_id"], batch_id)
-                self._revise_alerts(changed.groupBy("model_id").agg(F.min("window_start").alias("changed_from")), batch_id)
+                models = changed.groupBy("model_id").agg(F.min("window_start").alias("changed_from"))
+                self._revise_alerts(models, batch_id)
 
     def _revise_alerts(self, changed: DataFrame, batch_id: int) -> None:
         reopened_from = F.when(F.col("alert_end") >= F.col("changed_from"), F.col("alert_start"))

@@ -30,8 +30,11 @@ def fit_logistic(examples: DataFrame, features: Sequence[str] = FEATURES, penalt
     scaler = Scaler.from_statistics(statistics.where(F.col("feature") != "target"))
     vectors = scaler.standardise(examples).select(array_to_vector(F.array(*features)).alias("features"), "target")
     # Spark ML halves its L2 term, hence twice the penalty.
-    estimator = LogisticRegression(labelCol="target", regParam=2 * penalty, standardization=False, tol=1e-10, maxIter=500)
+    estimator = LogisticRegression(
+        labelCol="target", regParam=2 * penalty, standardization=False, tol=1e-10, maxIter=500
+    )
     fitted = estimator.fit(vectors)
     terms = {"intercept": fitted.intercept} | dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
     common = {"objective": fitted.summary.objectiveHistory[-1], "n_train": labels.n}
-    return local_frame(spark, ({"term": term, "coefficient": value} | common for term, value in terms.items()), TERMS_SCHEMA)
+    records = ({"term": term, "coefficient": value} | common for term, value in terms.items())
+    return local_frame(spark, records, TERMS_SCHEMA)

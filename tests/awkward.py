@@ -182,7 +182,8 @@ def metric_samples(random: Random) -> list[dict]:
     for model, replica in [(1, "a"), (1, "b"), (2, "a")]:
         for place, labels in enumerate(series):
             value = float(random.randrange(100))
-            for minute in sorted(random.sample(range(0, 125, 5 if place else 1), random.randrange(12) if place else 99)):
+            step, n_samples = (5, random.randrange(12)) if place else (1, 99)
+            for minute in sorted(random.sample(range(0, 125, step), n_samples)):
                 value = random.choice([value, value + 9, value + 40, value + 0.5, 2.0])
                 shown = random.choice([value] * 20 + NOT_FINITE)
                 rows.append({"model_id": model, "replica": replica, "ts": at(minutes=minute), "sample_value": shown})

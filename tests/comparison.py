@@ -33,7 +33,8 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     """The rows, sorted by their exact columns first so that rounding cannot reorder them."""
     columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns]
     table = pa.table(columns, names=table.column_names)
-    sortable = sorted((field for field in table.schema if not pa.types.is_nested(field.type)), key=lambda field: pa.types.is_floating(field.type))
+    sortable = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    sortable.sort(key=lambda field: pa.types.is_floating(field.type))
     table = table.sort_by([(field.name, "ascending") for field in sortable])
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 

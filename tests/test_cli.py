@@ -18,7 +18,9 @@ def test_the_example_file_states_the_defaults():
     assert Settings.from_toml((Path(__file__).parents[1] / "settings.example.toml").read_text()) == Settings()
 
 
-@pytest.mark.parametrize("text", ["[nope]", "[drift]\nks = 1", "[training]\ndropout = 1", "[rollout]\nladder = [50, 10]"])
+@pytest.mark.parametrize(
+    "text", ["[nope]", "[drift]\nks = 1", "[training]\ndropout = 1", "[rollout]\nladder = [50, 10]"]
+)
 def test_wrong_settings_are_refused(text):
     with pytest.raises(SettingsError):
         Settings.from_toml(text)

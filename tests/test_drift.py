@@ -40,14 +40,16 @@ def test_scores_are_zero_without_drift_and_grow_with_a_shift(spark):
 
 def test_ks_is_symmetric_and_survives_an_increasing_change(spark):
     def ks(reference, batch):
-        return ks_statistics(_samples(spark, {"r": reference}), _samples(spark, {"b": batch}), "batch", ["x"]).first().ks
+        sides = _samples(spark, {"r": reference}), _samples(spark, {"b": batch})
+        return ks_statistics(*sides, "batch", ["x"]).first().ks
 
     left, right = np.array([1, 2, 2, 3]), np.array([2, 3, 3, 3, 4])
     assert ks(left, right) == ks(right, left) == ks(np.exp(left), np.exp(right)) == 3 / 4 - 1 / 5
 
 
 def test_the_wasserstein_distance_is_the_mean_gap_between_sorted_samples(spark, either_size):
-    samples = {"same": NORMAL, "far": NORMAL - 100, "wider": NORMAL * 2, "other": np.random.default_rng(5).normal(size=1000)}
+    other = np.random.default_rng(5).normal(size=1000)
+    samples = {"same": NORMAL, "far": NORMAL - 100, "wider": NORMAL * 2, "other": other}
     found = keyed(shape_distances(_samples(spark, {"r": NORMAL}), _samples(spark, samples), "batch", ["x"]), "batch")
     for name, values in samples.items():
         assert found[name]["wasserstein"] == pytest.approx(np.abs(np.sort(values) - np.sort(NORMAL)).mean(), abs=1e-11)
@@ -82,7 +84,11 @@ def test_the_monitor_records_each_batch_once_across_stops_and_reruns(spark, awkw
 
 def test_the_monitor_fails_clearly_without_a_batch_or_a_feature(spark, awkward_dir, workspace):
     reference, batches = (read_table(spark, awkward_dir, name) for name in ("training_rows", "batch_rows"))
-    cases = [(reference, batches.limit(0), "no batch"), (reference, batches.drop("f9"), "f9"), (reference.drop("f8"), batches, "f8")]
+    cases = [
+        (reference, batches.limit(0), "no batch"),
+        (reference, batches.drop("f9"), "f9"),
+        (reference.drop("f8"), batches, "f8"),
+    ]
     for *inputs, complaint in cases:
         with pytest.raises(InputError, match=complaint):
             monitoring.monitor_drift(*inputs, workspace)

@@ -117,7 +117,8 @@ def test_estimated_auc_holds_where_probabilities_crowd(spark):
     rows = ({"key": key, "target": int(t), "probability": p} for key in crowds for t, p in zip(targets, crowds[key]))
     outcomes = Outcomes(local_frame(spark, rows, "key string, target int, probability double"))
     found = dict(estimated_auc(outcomes, ["key"]).select("key", "auc_estimate").collect())
-    assert found == pytest.approx({key: pair_auc(targets, scores.tolist()) for key, scores in crowds.items()}, abs=0.005)
+    exact = {key: pair_auc(targets, scores.tolist()) for key, scores in crowds.items()}
+    assert found == pytest.approx(exact, abs=0.005)
 
 
 def test_fleet_latency(spark, folder):

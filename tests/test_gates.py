@@ -2,8 +2,6 @@
 
 import math
 
-import pytest
-
 from modelkeel.operators import gates, rollout, scraped, telemetry
 from modelkeel.session import local_frame
 from tests.helpers import at, keyed, records, table

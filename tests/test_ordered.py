@@ -62,7 +62,7 @@ def test_a_group_with_a_third_of_the_rows_is_spread_over_many_slices(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_cut_points_stay_bounded_however_many_rows_there_are(spark, monkeypatch):
     monkeypatch.setattr(ordered, "MAX_SLICES", 10)
-    ordering = Ordering.balanced(spark.range(100_000), [], ["id"], fineness=1000)
+    ordering = Ordering.balanced(spark.range(100_000), [], ["id"], min_slices=1000)
     assert 5 <= ordering.most_cuts <= 15
 
 
@@ -73,11 +73,12 @@ def test_percentiles_equal_numpy(spark, either_size):
     frame, percents = local_frame(spark, rows, "key string, value double"), [0, 10, 25, 50, 99, 100]
     ordering = Ordering.balanced(frame, ["key"], ["value"])
     assert ordering.is_cut == (either_size == "large")
-    found = keyed(exact_percentiles(frame, ordering, percents), "key")
-    for key, values in groups.items():
-        assert found[key]["n"] == len(values)
-        assert found[key]["percentiles"] == pytest.approx(np.percentile(values, percents), abs=1e-12)
-        assert found[key]["n_below"] == [np.sum(np.array(values) < cut) for cut in found[key]["percentiles"]]
+    found = keyed(exact_percentiles(frame, ordering, percents), "key", "percent")
+    assert len(found) == len(groups) * len(percents)
+    for (key, percent), row in found.items():
+        values = np.array(groups[key])
+        assert row["percentile"] == pytest.approx(np.percentile(values, percent), abs=1e-12)
+        assert (row["n"], row["n_below"]) == (len(values), np.sum(values < row["percentile"]))
 
 
 @pytest.mark.parametrize(
@@ -85,7 +86,8 @@ def test_percentiles_equal_numpy(spark, either_size):
     [(True, [None, 2, 2, None, 3, None, None, None]), (False, [None, None, 2, 2, 3, None, None, None])],
 )
 def test_lookups_get_the_row_that_held_at_their_moment(spark, either_size, inclusive, expected):
-    history = [(1, 10, 1, 1), (1, 10, 2, 2), (1, 20, 3, None), (1, 30, 4, 3), (1, 30, 4, 3), (None, 0, 5, 8), (1, None, 6, 9)]
+    history = [(1, 10, 1, 1), (1, 10, 2, 2), (1, 20, 3, None), (1, 30, 4, 3), (1, 30, 4, 3)]
+    history += [(None, 0, 5, 8), (1, None, 6, 9)]
     lookups = [(1, 9), (1, 10), (1, 19), (1, 20), (1, 99), (2, 99), (None, 99), (1, None)]
     rows = spark.createDataFrame(history, "key int, ts int, serial int, value int")
     asked = spark.createDataFrame([(number, *row) for number, row in enumerate(lookups)] * 2, "id int, key int, ts int")

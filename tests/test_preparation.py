@@ -33,8 +33,9 @@ def test_splits_have_their_shares_and_ignore_other_rows(spark):
 
 
 def test_an_id_in_two_splits_is_found(spark):
+    examples = spark.createDataFrame([(1, "val"), (1, "val"), (2, "train"), (2, "test")], ["row_id", "split"])
     with pytest.raises(InputError, match="row_id 2 "):
-        require_disjoint(spark.createDataFrame([(1, "val"), (1, "val"), (2, "train"), (2, "test")], ["row_id", "split"]))
+        require_disjoint(examples)
 
 
 def test_published_splits_keep_every_value_and_a_rerun_replaces_them(spark, workspace):
@@ -64,7 +65,8 @@ def test_preprocessing_leaves_everything_that_serving_and_training_need(spark, a
 
     schema = f"row_id bigint, {feature_fields('double')}, target int, split string"
     assert_same(read_csv(workspace / "processed", schema), processed)
-    assert_same(spark.read.parquet((workspace / "offline_train").path), processed.where("split = 'train'").drop("split"))
+    offline = spark.read.parquet((workspace / "offline_train").path)
+    assert_same(offline, processed.where("split = 'train'").drop("split"))
     assert (workspace / "scaler/feature_order.json").read_json() == {"feature_order": list(FEATURES)}
     scaler = load_scaler(workspace / "scaler")
     assert (scaler.scaler_mean[:2], scaler.scaler_scale[:2]) == ([0.1, None], [1.0, None])

@@ -26,7 +26,7 @@ def deployments(spark):
 def events(spark):
     """Model 1 has version 1 in Production and version 2 in Staging."""
     moves = {1: "Production", 2: "Staging"}
-    rows = ({"event_id": n, "ts": at(), "model_id": 1, "model_version": n, "stage": stage} for n, stage in moves.items())
+    rows = ({"event_id": n, "ts": at(), "model_id": 1, "model_version": n, "stage": moves[n]} for n in moves)
     return table(spark, "stage_events", rows)
 
 
@@ -78,7 +78,8 @@ def test_only_passing_canaries_are_promoted_and_only_on_apply(spark, workspace,
 
 def test_only_failing_primaries_are_rolled_back_and_only_on_apply(spark, workspace, deployments):
     inputs = (_traffic(spark, lambda model, route, _: (model, route) == (2, "primary")), deployments, workspace, "slot")
-    assert releases.auto_rollback(*inputs).where("roll_back").select("model_id", "primary_error").collect() == [(2, 1.0)]
+    failing = releases.auto_rollback(*inputs).where("roll_back")
+    assert failing.select("model_id", "primary_error").collect() == [(2, 1.0)]
     assert workspace.names() == ["releases"]
     for _ in range(2):
         releases.auto_rollback(*inputs, apply=True)

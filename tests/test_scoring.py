@@ -50,7 +50,8 @@ BODIES = {
 
 
 def _requests(spark):
-    return table(spark, "score_requests", ({"request_id": n, "ts": at(), "body": body} for n, body in enumerate(BODIES)))
+    rows = ({"request_id": number, "ts": at(), "body": body} for number, body in enumerate(BODIES))
+    return table(spark, "score_requests", rows)
 
 
 def test_only_strict_json_of_the_right_shape_is_accepted(spark, workspace):

@@ -85,7 +85,8 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):

@@ -86,7 +86,8 @@ def test_every_scoring_request_is_answered_and_logged_once(spark, interrupted, w
 
 def test_batches_are_judged_apart_and_once(spark, interrupted, workspace, awkward_dir):
     job = LiveDrift(workspace, read_table(spark, awkward_dir, "training_rows"))
-    assert_same(interrupted(job, "batch_rows", "/scores/", _whole_batches), run_sql(drift_sql.FEATURE_SCORES, awkward_dir))
+    result = interrupted(job, "batch_rows", "/scores/", _whole_batches)
+    assert_same(result, run_sql(drift_sql.FEATURE_SCORES, awkward_dir))
 
 
 def test_alerts_grow_join_and_are_taken_back(spark, workspace, tmp_path):

@@ -140,7 +140,8 @@ def test_a_resumed_history_equals_an_unbroken_one(spark, awkward_dir, workspace)
 
 
 def test_the_layout_with_the_best_validation_auc_is_chosen_and_saved(spark, data_dir, workspace):
-    found = training.search_layouts(read_table(spark, data_dir, "training_rows"), workspace, "slot").toArrow().to_pandas()
+    examples = read_table(spark, data_dir, "training_rows")
+    found = training.search_layouts(examples, workspace, "slot").toArrow().to_pandas()
     val = _split(spark, data_dir, "val")
     aucs = {}
     for layout, rows in found.groupby("hidden_units"):
@@ -177,7 +178,8 @@ def test_there_is_no_logistic_baseline_for_one_class(spark, awkward_dir):
 
 
 def test_the_challenger_holds_its_own_on_the_newest_batch(spark, data_dir):
-    found = training_queries.retrain_challenger(spark, data_dir).toArrow().to_pandas().set_index("record_id").sort_index()
+    duel = training_queries.retrain_challenger(spark, data_dir)
+    found = duel.toArrow().to_pandas().set_index("record_id").sort_index()
     batches = pd.read_parquet(Path(data_dir, "batch_rows.parquet")).set_index("record_id").sort_index()
     usable = np.isfinite(batches[list(FEATURES)]).all(axis=1) & batches.target.isin([0, 1])
     newest = batches[usable & (batches.batch_ts == batches.batch_ts.max())]
