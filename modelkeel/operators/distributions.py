@@ -13,19 +13,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelkeel.functions.numeric import double_array, finite_or_null
+from modelkeel.functions.numeric import finite_or_null
 from modelkeel.operators.asof import History
 from modelkeel.operators.features import finite_values, long_form
 from modelkeel.operators.ordered import Ordering, Scan, group_sum, join_per_slice, running_sum, tied_sum
-from modelkeel.operators.profiling import summarise_features
+from modelkeel.operators.profiling import sketch_features, sketch_quantiles
 from modelkeel.operators.scaling import moments
 from modelkeel.session import materialize, pin
 from modelkeel.sources.tables import FEATURES, require_columns
 
-# Each side of an estimated KS is summarised by this many quantiles, whose ranks are off by at most
-# 1/KS_ACCURACY. That puts each distribution function within 0.0035 and the estimate within 0.007.
-KS_QUANTILES = 200
-KS_ACCURACY = 1000
+# Each side of an estimated KS stands as this many quantiles, which costs at most 0.002 per side. They
+# come from a KLL sketch whose ranks are off by under 0.0007, a quarter of the remaining allowance.
+KS_QUANTILES = 250
+KS_SKETCH_SIZE = 4096
 
 
 def value_ordering(
@@ -228,14 +228,14 @@ def paired_ks(counts: DataFrame, ordering: Ordering, left: str, right: str, *agg
 def estimated_ks(reference: DataFrame, batches: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Per ``batch_ts`` and ``feature_no``: both sizes and ``ks_estimate``, within 0.01 of the true KS.
 
-    Each side is read once and only quantile summaries are shuffled. Their error bound is
-    deterministic and holds for any distribution, ties included.
+    Each side is read once and only sketches are shuffled. Their error is one of ranks, so it does
+    not depend on the distribution, ties included.
     """
-    levels = double_array((step + 0.5) / KS_QUANTILES for step in range(KS_QUANTILES))
+    quantiles = sketch_quantiles((step + 0.5) / KS_QUANTILES for step in range(KS_QUANTILES))
 
     def summarised(rows: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
-        aggregates = {f"n_{side}": "count({value})", side: f"percentile_approx({{value}}, {levels}, {KS_ACCURACY})"}
-        return summarise_features(rows, keys, features, aggregates)
+        sketches = sketch_features(rows, keys, features, KS_SKETCH_SIZE)
+        return sketches.select(*keys, "feature_no", F.col("n").alias(f"n_{side}"), quantiles.alias(side))
 
     keys = ["batch_ts", "feature_no", "n_reference", "n_batch"]
     per_feature = F.broadcast(summarised(reference, [], "reference"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelkeel.functions.numeric import finite_test, quoted
+from modelkeel.functions.numeric import double_array, finite_test, quoted
 from modelkeel.operators.features import feature_name, finite_values
 from modelkeel.operators.scaling import moments
 from modelkeel.sources.tables import FEATURES
@@ -18,6 +18,7 @@ PROFILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 DISTINCT_SKETCH_BITS = 14
 # KLL sketches of this size miss a rank by under 0.3% and take about 25 KB.
 QUANTILE_SKETCH_SIZE = 1024
+TASKS_PER_MERGE = 256
 
 SKETCH_SCHEMA = (
     "batch_ts timestamp, feature string, n bigint, total double, min_value double, max_value double, "
@@ -51,56 +52,78 @@ def exact_profile(batches: DataFrame, features: Sequence[str] = FEATURES) -> Dat
     )
 
 
-def summarise_features(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], aggregates: dict[str, str]
+def _sketch_parts(size: int) -> dict[str, tuple[str, str]]:
+    """The columns of a sketch profile: the SQL that makes each from a ``{value}``, and the SQL that merges it."""
+    return {
+        "n": ("count({value})", "sum(n)"),
+        "total": ("sum({value})", "sum(total)"),
+        "min_value": ("min({value})", "min(min_value)"),
+        "max_value": ("max({value})", "max(max_value)"),
+        "distinct_sketch": (
+            f"hll_sketch_agg(nvl2({{value}}, xxhash64({{value}}), NULL), {DISTINCT_SKETCH_BITS})",
+            "hll_union_agg(distinct_sketch)",
+        ),
+        "quantile_sketch": (
+            f"kll_sketch_agg_double({{value}}, {size})",
+            f"kll_merge_agg_double(quantile_sketch, {size})",
+        ),
+    }
+
+
+def sketch_features(
+    rows: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    size: int = QUANTILE_SKETCH_SIZE,
+    with_distinct: bool = False,
 ) -> DataFrame:
-    """One row per group and ``feature_no`` with the named SQL aggregates of each finite ``{value}``.
+    """Per group and ``feature_no``, a summary of bounded size of the finite values, made in one pass.
 
-    The table is aggregated wide and unpivoted afterwards: Spark sorts its input once a task sees
-    more than about a hundred groups of sketches, and the long form would get there at once.
+    The table is aggregated wide, because Spark sorts its input once a task sees more than about a
+    hundred groups of sketches. Sketches are merged in two levels, first those of neighbouring tasks
+    and then feature by feature, so that no task receives the sketches of all others.
     """
+    parts = {name: make for name, (make, _) in _sketch_parts(size).items()}
+    if not with_distinct:
+        del parts["distinct_sketch"]
 
-    def summary(number: int, feature: str) -> str:
-        fields = (f"{aggregate.format(value=quoted(feature))} AS {name}" for name, aggregate in aggregates.items())
+    def sketch(number: int, feature: str) -> str:
+        fields = (f"{make.format(value=quoted(feature))} AS {name}" for name, make in parts.items())
         return f"struct({number} AS feature_no, {', '.join(fields)})"
 
     finite = [f"if({finite_test(name)}, double({quoted(name)}), NULL) AS {quoted(name)}" for name in features]
-    summaries = F.expr(f"array({', '.join(starmap(summary, enumerate(features)))})").alias("summaries")
-    return rows.selectExpr(*keys, *finite).groupBy(*keys).agg(summaries).select(*keys, F.inline("summaries"))
+    partial = (
+        rows.selectExpr(*keys, *finite, f"spark_partition_id() div {TASKS_PER_MERGE} AS neighbourhood")
+        .groupBy(*keys, "neighbourhood")
+        .agg(F.expr(f"array({', '.join(starmap(sketch, enumerate(features)))})").alias("sketches"))
+        .select(*keys, F.inline("sketches"))
+    )
+    return partial.groupBy(*keys, "feature_no").agg(*_merges(partial, size))
+
+
+def _merges(sketches: DataFrame, size: int) -> list[Column]:
+    return [F.expr(merge).alias(name) for name, (_, merge) in _sketch_parts(size).items() if name in sketches.columns]
 
 
 def sketch_profile(batches: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """A profile of bounded size per batch and feature, made in one pass; see ``merge_sketches``."""
-    aggregates = {
-        "n": "count({value})",
-        "total": "sum({value})",
-        "min_value": "min({value})",
-        "max_value": "max({value})",
-        "distinct_sketch": f"hll_sketch_agg(nvl2({{value}}, xxhash64({{value}}), NULL), {DISTINCT_SKETCH_BITS})",
-        "quantile_sketch": f"kll_sketch_agg_double({{value}}, {QUANTILE_SKETCH_SIZE})",
-    }
-    sketches = summarise_features(batches, ["batch_ts"], features, aggregates)
+    """A profile of bounded size per batch and feature, to store and to merge."""
+    sketches = sketch_features(batches, ["batch_ts"], features, with_distinct=True)
     return sketches.withColumn("feature", feature_name(features)).drop("feature_no")
 
 
 def merge_sketches(sketches: DataFrame, period: Column) -> DataFrame:
     """The sketch profile of all batches in each period, without reading a batch again."""
-    return sketches.groupBy(period, "feature").agg(
-        F.count("*").alias("n_batches"),
-        F.sum("n").alias("n"),
-        F.sum("total").alias("total"),
-        F.min("min_value").alias("min_value"),
-        F.max("max_value").alias("max_value"),
-        F.hll_union_agg("distinct_sketch").alias("distinct_sketch"),
-        F.kll_merge_agg_double("quantile_sketch", QUANTILE_SKETCH_SIZE).alias("quantile_sketch"),
-    )
+    n_batches = F.count("*").alias("n_batches")
+    return sketches.groupBy(period, "feature").agg(n_batches, *_merges(sketches, QUANTILE_SKETCH_SIZE))
 
 
-def sketch_estimates(percents: Sequence[int] = PROFILE_PERCENTS) -> list[Column]:
-    """The columns ``approx_distinct`` and ``p<percent>`` of a sketch profile."""
+def sketch_quantiles(levels: Iterable[float]) -> Column:
+    """The array of a sketch's estimates at those quantiles; null without values."""
+    return F.expr(f"if(n > 0, kll_sketch_get_quantile_double(quantile_sketch, {double_array(levels)}), NULL)")
 
-    def percentile(percent: int) -> Column:
-        estimate = F.kll_sketch_get_quantile_double("quantile_sketch", F.lit(percent / 100))
-        return F.when(F.col("n") > 0, estimate).alias(f"p{percent:02d}")
 
-    return [F.least(F.hll_sketch_estimate("distinct_sketch"), "n").alias("approx_distinct"), *map(percentile, percents)]
+def sketch_estimates(percents: Sequence[int] = PROFILE_PERCENTS) -> list[Column]:
+    """The columns ``approx_distinct`` and ``p<percent>`` of a sketch profile."""
+    quantiles = sketch_quantiles(percent / 100 for percent in percents)
+    percentiles = [quantiles[place].alias(f"p{percent:02d}") for place, percent in enumerate(percents)]
+    return [F.least(F.hll_sketch_estimate("distinct_sketch"), "n").alias("approx_distinct"), *percentiles]

@@ -6,15 +6,15 @@ The cuts are one row per feature and travel by broadcast, so binning shuffles no
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import batched, pairwise
+from itertools import batched, pairwise, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelkeel.functions.numeric import double_array, finite_test, share
+from modelkeel.functions.numeric import finite_test, share
 from modelkeel.operators.distributions import if_comparable, value_ordering
 from modelkeel.operators.features import feature_name, finite_values, long_form
-from modelkeel.operators.profiling import summarise_features
+from modelkeel.operators.profiling import sketch_features, sketch_quantiles
 from modelkeel.operators.quantiles import exact_percentiles
 from modelkeel.session import local_frame, pin
 from modelkeel.sources.tables import FEATURES, require_columns
@@ -24,8 +24,8 @@ DECILES = tuple(range(0, 101, 10))
 MIN_CUTS = 3
 # Shares are raised to this floor so that an empty bin has a finite logarithm.
 SHARE_FLOOR = 1e-6
-# Estimated deciles miss their rank by at most 1/DECILE_ACCURACY of the values.
-DECILE_ACCURACY = 2000
+# A KLL sketch of this size misses a rank by under 0.02%, a fifth of the 0.1% that estimated deciles allow.
+DECILE_SKETCH_SIZE = 16384
 # Exact deciles sort only the slices they fall in: of this many, about one in twenty.
 DECILE_SLICES = 256
 
@@ -61,15 +61,10 @@ def exact_bins(reference: DataFrame, features: Sequence[str] = FEATURES) -> Data
 def estimated_bins(reference: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The same without any sort: the extremes and the histogram are exact, the inner deciles estimated."""
     require_columns(reference, features, "the reference data")
-    levels = double_array(percent / 100 for percent in DECILES[1:-1])
-    aggregates = {
-        "low": "min({value})",
-        "inner": f"percentile_approx({{value}}, {levels}, {DECILE_ACCURACY})",
-        "high": "max({value})",
-    }
-    found = summarise_features(reference, [], features, aggregates).collect()
-    records = (_cuts_record(row.feature_no, [row.low, *row.inner, row.high]) for row in found if row.inner)
-    cuts = local_frame(reference.sparkSession, records, _CUTS_SCHEMA)
+    inner = sketch_quantiles(percent / 100 for percent in DECILES[1:-1])
+    sketches = sketch_features(reference, [], features, DECILE_SKETCH_SIZE).where(F.col("n") > 0)
+    found = sketches.select("feature_no", F.concat(F.array("min_value"), inner, F.array("max_value"))).collect()
+    cuts = local_frame(reference.sparkSession, starmap(_cuts_record, found), _CUTS_SCHEMA)
     return pin(_histograms(reference, [], cuts, features, "expected").join(F.broadcast(cuts), "feature_no"))
 
 

@@ -43,5 +43,5 @@ def canary_rollout_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_lifecycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the log's last hour from training to promotion and rollback; one row per deployed model."""
+    """Run the log's last hour from training to promotion and rollback; one row per model says how far it got."""
     return lifecycle.run_hour(lifecycle.Platform.read(spark, data_dir), Workspace.scratch(spark, "lifecycle"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
@@ -50,6 +51,13 @@ def keyed(rows: DataFrame, *keys: str) -> dict:
     return by_key
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The formatted plan."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 @contextmanager
 def stopped_at(fragment: str, occurrence: int = 1) -> Iterator[None]:
     """Expect the block to die as it is about to write, for that time, to a path that holds ``fragment``."""

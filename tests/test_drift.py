@@ -47,6 +47,22 @@ def test_ks_is_symmetric_and_survives_an_increasing_change(spark):
     assert ks(left, right) == ks(right, left) == ks(np.exp(left), np.exp(right)) == 3 / 4 - 1 / 5
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_ruling_out_bands_never_loses_the_widest_gap(spark):
+    random = np.random.default_rng(9)
+    reference = np.round(random.normal(size=3000), 3)
+    # There are more batches than the filter of open bands has bits for.
+    batches = {f"{n}": np.round(random.normal(n % 3 / 20, size=5 + 7 * n), 1 + n % 4) for n in range(70)}
+    found = ks_statistics(_samples(spark, {"r": reference}), _samples(spark, batches), "batch", ["x"])
+
+    def brute_force(batch):
+        points = np.concatenate([reference, batch])[:, None]
+        return np.abs((reference <= points).mean(axis=1) - (batch <= points).mean(axis=1)).max()
+
+    expected = {name: brute_force(batch) for name, batch in batches.items()}
+    assert dict(found.select("batch", "ks").collect()) == pytest.approx(expected, abs=1e-15)
+
+
 def test_the_wasserstein_distance_is_the_mean_gap_between_sorted_samples(spark, either_size):
     other = np.random.default_rng(5).normal(size=1000)
     samples = {"same": NORMAL, "far": NORMAL - 100, "wider": NORMAL * 2, "other": other}

@@ -1,23 +1,29 @@
-"""Every query with an exact result gives what its SQL states."""
+"""Every query with an exact result gives what its SQL states, without pairing all rows or row-wise Python."""
+
+import re
 
 import pytest
 
 from tests.comparison import assert_same, run_sql
+from tests.helpers import physical_plan
 from tests.statements import STATEMENTS
 
 each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
 
+def _assert_as_stated(spark, query, folder):
+    result, expected = query(spark, folder), run_sql(STATEMENTS[query], folder)
+    assert expected.num_rows > 0
+    assert_same(result, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+
+
 @each_query
 def test_on_the_platform_tables(spark, data_dir, query):
-    expected = run_sql(STATEMENTS[query], data_dir)
-    assert expected.num_rows > 0
-    assert_same(query(spark, data_dir), expected)
+    _assert_as_stated(spark, query, data_dir)
 
 
 @each_query
 @pytest.mark.usefixtures("as_if_large")
 def test_on_awkward_tables_with_large_groups_cut(spark, awkward_dir, query):
-    expected = run_sql(STATEMENTS[query], awkward_dir)
-    assert expected.num_rows > 0
-    assert_same(query(spark, awkward_dir), expected)
+    _assert_as_stated(spark, query, awkward_dir)

@@ -12,7 +12,7 @@ from modelkeel.operators.intervals import covering_max
 from modelkeel.operators.ordered import Ordering
 from modelkeel.operators.quantiles import exact_percentiles
 from modelkeel.session import local_frame
-from tests.helpers import keyed
+from tests.helpers import keyed, physical_plan
 
 
 def _sum(values):
@@ -98,7 +98,7 @@ def test_lookups_get_the_row_that_held_at_their_moment(spark, either_size, inclu
 def test_a_history_of_unknown_width_is_never_broadcast(spark):
     rows = spark.range(3).selectExpr("id AS key", "id AS ts", "string(id) AS note")
     joined = History(rows, ["key"], ["note"]).look_up(rows.selectExpr("key AS id", "key", "ts"), "id")
-    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in physical_plan(joined)
 
 
 def test_covering_max_equals_brute_force(spark):

@@ -14,8 +14,9 @@ from modelkeel.operators.scaling import Scaler
 from modelkeel.operators.scoring import Model, score_rows
 from modelkeel.settings import Routing
 from modelkeel.sources.models import load_primary, load_served
-from modelkeel.sources.tables import read_table
+from modelkeel.sources.tables import read_table, stream_table
 from modelkeel.training.dense import forward
+from tests.comparison import assert_same
 from tests.helpers import at, keyed, table
 
 # Gives sigmoid(relu((b - 1) / 2 - a) - 1).
@@ -75,6 +76,14 @@ def test_rows_are_scored_by_feature_name_and_one_half_predicts_one(spark):
         score_rows(rows.drop("b"), TOY)
 
 
+def test_a_stream_is_scored_like_a_table(spark, awkward_dir, workspace):
+    model = load_primary(read_table(spark, awkward_dir, "served_models"))
+    writer = score_rows(stream_table(spark, awkward_dir, "batch_rows"), model).writeStream.trigger(availableNow=True)
+    writer.start((workspace / "scored").path, checkpointLocation=(workspace / "checkpoint").path).awaitTermination()
+    as_table = score_rows(read_table(spark, awkward_dir, "batch_rows"), model)
+    assert_same(spark.read.parquet((workspace / "scored").path), as_table)
+
+
 def test_a_score_does_not_depend_on_the_rows_around_it(spark, tiny_dir):
     layers = load_primary(read_table(spark, tiny_dir, "served_models")).layers
     inputs = np.random.default_rng(7).normal(size=(301, 20))
