@@ -77,18 +77,15 @@ def monitor_drift(
 
 
 def _check_runs(checked: DataFrame, tracking: Tracking) -> DataFrame:
-    now = F.lit(datetime.now(UTC))
-    return checked.select(
-        F.concat_ws("-", F.lit(runs.DRIFT_CHECK), F.lit(tracking.model_id), batch_id()).alias("run_id"),
-        F.lit(tracking.experiment).alias("experiment"),
-        F.lit(tracking.model_id).alias("model_id"),
-        F.lit(runs.DRIFT_CHECK).alias("run_name"),
-        now.alias("start_time"),
-        now.alias("end_time"),
-        F.lit(runs.FINISHED).alias("status"),
-        runs.entries(batch_id=batch_id().cast("string")).alias("params"),
-        runs.entries(**{name: F.col(name) for name in drift.DRIFT_GAUGES}).alias("metrics"),
-        runs.entries(drift_detected=F.initcap(F.col("drift_detected").cast("string"))).alias("tags"),
+    return runs.as_runs(
+        checked.withColumn("model_id", F.lit(tracking.model_id)),
+        experiment=tracking.experiment,
+        run_name=runs.DRIFT_CHECK,
+        identity=["model_id", batch_id()],
+        at=F.lit(datetime.now(UTC)),
+        params={"batch_id": batch_id()},
+        metrics={name: F.col(name) for name in drift.DRIFT_GAUGES},
+        tags={"drift_detected": F.initcap(F.col("drift_detected").cast("string"))},
     )
 
 

@@ -11,7 +11,7 @@ from modelkeel.operators.csv_checks import check_lines
 from modelkeel.operators.features import feature_columns
 from modelkeel.operators.scaling import STATISTICS_SCHEMA, Scaler, fit_statistics, require_standardised
 from modelkeel.operators.splitting import audit_splits, require_disjoint, train_rows, with_dense_ids, with_split
-from modelkeel.session import materialize
+from modelkeel.session import materialize, side_by_side
 from modelkeel.settings import SplitShares
 from modelkeel.sources.csv_files import read_csv, write_csv
 from modelkeel.sources.models import save_scaler
@@ -53,7 +53,10 @@ def sort_lines(
     quarantine = Report(workspace / "rejected_lines", f"{_LINE_FIELDS}, bad_column string, line_text string")
     good = F.col("verdict") == "ok"
     checked = materialize(check_lines(lines, features).withColumn("line_text", F.when(~good, F.col("line_text"))))
-    return typed.replace(checked.where(good)), quarantine.replace(checked.where(~good))
+    accepted, rejected = side_by_side(
+        workspace.spark, lambda: typed.replace(checked.where(good)), lambda: quarantine.replace(checked.where(~good))
+    )
+    return accepted, rejected
 
 
 def validate_lines(lines: DataFrame, workspace: Workspace, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -72,13 +75,19 @@ def preprocess(lines: DataFrame, workspace: Workspace, features: Sequence[str] =
     accepted, _ = sort_lines(lines, workspace, features)
     examples = accepted.select("file_name", "line_no", F.col("folder").alias("split"), *features, "target")
     is_train = F.col("split") == "train"
-    scaler = Scaler.fit(examples.where(is_train), features)
-    numbered = with_dense_ids(examples, ["file_name", "line_no"]).select("row_id", *examples.columns)
-    processed = materialize(scaler.standardise(numbered))
+    scaler, numbered = side_by_side(
+        workspace.spark,
+        lambda: Scaler.fit(examples.where(is_train), features),
+        lambda: with_dense_ids(examples, ["file_name", "line_no"]),
+    )
+    processed = materialize(scaler.standardise(numbered.select("row_id", *examples.columns)))
     require_standardised(processed.where(is_train), features)
 
     save_scaler(scaler, workspace / "scaler")
-    write_csv(processed.select("row_id", *features, "target", "split"), workspace / "processed", by="split")
     offline = Report(workspace / "offline_train", f"row_id bigint, {feature_fields('double', features)}, target int")
-    offline.replace(processed.where(is_train))
+    side_by_side(
+        workspace.spark,
+        lambda: write_csv(processed.drop("file_name", "line_no"), workspace / "processed", by="split"),
+        lambda: offline.replace(processed.where(is_train)),
+    )
     return processed

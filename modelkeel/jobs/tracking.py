@@ -18,13 +18,16 @@ from modelkeel.functions.versions import version_after
 from modelkeel.operators import runs
 from modelkeel.operators.evaluation import Outcomes, classification_metrics
 from modelkeel.operators.registry import REGISTERED, STAGING
-from modelkeel.session import local_frame
+from modelkeel.session import local_frame, side_by_side
 from modelkeel.settings import Tracking
 from modelkeel.sources.stored import Report
 from modelkeel.sources.tables import SCHEMAS, time_range
 from modelkeel.sources.workspace import Workspace
 
 EVALUATE = "evaluate"
+
+_VERSION = ("model_id", "model_version")
+_LEFT_OUT_SCHEMA = "model_id bigint, model_version int, reason string, count bigint"
 _EVALUATION_COUNTS = ("n", "n_positive")
 _EVALUATION_SCORES = ("auc", "accuracy", "precision_score", "recall_score", "f1_score")
 
@@ -90,6 +93,27 @@ def register_in_staging(workspace: Workspace, run: Run, events: DataFrame | None
     log_transitions(workspace, moves, run.run_id)
 
 
+def _left_out(predictions: DataFrame) -> DataFrame:
+    """How many of each version's predictions cannot be evaluated, and why."""
+    reason = F.when(~all_of([is_probability()]), "bad_probability").when(~all_of([is_label()]), "no_label")
+    unusable = predictions.select("prediction_id", *_VERSION, reason.alias("reason")).dropna(subset="reason")
+    return unusable.distinct().groupBy(*_VERSION, "reason").count()
+
+
+def _evaluation_runs(predictions: DataFrame, run_key: str, tracking: Tracking) -> DataFrame:
+    measured = {name: F.col(name) for name in (*_EVALUATION_COUNTS, *_EVALUATION_SCORES)}
+    return runs.as_runs(
+        classification_metrics(Outcomes.from_log(predictions), _VERSION),
+        experiment=tracking.experiment,
+        run_name=EVALUATE,
+        identity=_VERSION,
+        at=F.lit(datetime.now(UTC)),
+        params={"model_version": F.col("model_version")},
+        metrics=measured,
+        tags={"run_key": F.lit(run_key)},
+    )
+
+
 def evaluate_versions(
     predictions: DataFrame, workspace: Workspace, run_key: str, tracking: Tracking = Tracking()
 ) -> DataFrame:
@@ -97,29 +121,14 @@ def evaluate_versions(
 
     Predictions without a valid probability or class are counted in ``evaluation_left_out``.
     """
-    version = ["model_id", "model_version"]
-    reason = F.when(~all_of([is_probability()]), "bad_probability").when(~all_of([is_label()]), "no_label")
-    left_out = predictions.select("prediction_id", *version, reason.alias("reason")).dropna(subset="reason").distinct()
-    schema = "model_id bigint, model_version int, reason string, count bigint"
-    counts = Report(workspace / "evaluation_left_out", schema)
-    counts.replace(left_out.groupBy(*version, "reason").count())
-
-    now = F.lit(datetime.now(UTC))
-    measured = {name: F.col(name).cast("double") for name in (*_EVALUATION_COUNTS, *_EVALUATION_SCORES)}
-    evaluated = classification_metrics(Outcomes.from_log(predictions), version).select(
-        F.concat_ws("-", F.lit(EVALUATE), *version).alias("run_id"),
-        F.lit(tracking.experiment).alias("experiment"),
-        "model_id",
-        F.lit(EVALUATE).alias("run_name"),
-        now.alias("start_time"),
-        now.alias("end_time"),
-        F.lit(runs.FINISHED).alias("status"),
-        runs.entries(model_version=F.col("model_version").cast("string")).alias("params"),
-        runs.entries(**measured).alias("metrics"),
-        runs.entries(run_key=F.lit(run_key)).alias("tags"),
+    stored = workspace.evaluation_runs
+    left_out = Report(workspace / "evaluation_left_out", _LEFT_OUT_SCHEMA)
+    side_by_side(
+        workspace.spark,
+        lambda: stored.upsert(_evaluation_runs(predictions, run_key, tracking), ["run_id"], run_key),
+        lambda: left_out.replace(_left_out(predictions)),
     )
-    workspace.evaluation_runs.upsert(evaluated, ["run_id"], run_key)
-    return workspace.evaluation_runs.read().select(
+    return stored.read().select(
         "model_id",
         F.col("params")["model_version"].cast("int").alias("model_version"),
         *[F.col("metrics")[name].cast("bigint").alias(name) for name in _EVALUATION_COUNTS],

@@ -20,7 +20,7 @@ from modelkeel.functions.serving import ROUTES, is_routed, is_success, on_route
 from modelkeel.operators import registry, scraped
 from modelkeel.operators.asof import History
 from modelkeel.operators.evaluation import auc_acceptable
-from modelkeel.session import materialize
+from modelkeel.session import materialize, side_by_side
 from modelkeel.settings import PromotionRule, RollbackRule
 
 GATE_WINDOW = FIVE_MINUTES
@@ -141,8 +141,12 @@ def replay_promotion(
     log: DataFrame, events: DataFrame, runs: DataFrame, rule: PromotionRule = PromotionRule()
 ) -> DataFrame:
     """The promotion gate for every model and window, with the registry as it stood at the window's end."""
-    history = History(materialize(registry.auc_delta_timeline(events, runs)), ["model_id"], ["auc_delta"], ["position"])
-    windows = materialize(measure_windows(log)).withColumn("ts", shift_time("window_start", GATE_WINDOW))
+    deltas, windows = side_by_side(
+        log.sparkSession,
+        lambda: materialize(registry.auc_delta_timeline(events, runs)),
+        lambda: materialize(measure_windows(log).withColumn("ts", shift_time("window_start", GATE_WINDOW))),
+    )
+    history = History(deltas, ["model_id"], ["auc_delta"], tie_breakers=["position"])
     return judge_promotion(history.look_up(windows, "window_start", inclusive=False).drop("ts"), rule)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from modelkeel.operators.telemetry import distinct_requests
 TRAIN, DRIFT_CHECK, INFERENCE = "train", "drift_check", "inference"
 FINISHED = "FINISHED"
 
-_REQUEST_RUN_PREFIX = "request-"
+_REQUEST_RUN_PREFIX = f"{INFERENCE}-"
 _VALUE_TYPES = {"text": "string", "number": "double"}
 
 
@@ -27,6 +29,36 @@ def entries(**values: Column) -> Column:
     return singles[0] if len(singles) == 1 else F.map_concat(*singles)
 
 
+def as_runs(
+    rows: DataFrame,
+    *,
+    experiment: str,
+    run_name: str,
+    identity: Sequence[Column | str],
+    at: Column,
+    params: dict[str, Column],
+    metrics: dict[str, Column],
+    tags: dict[str, Column],
+) -> DataFrame:
+    """Each row, which has a ``model_id``, as a finished run. Its id is the run's name and the ``identity``."""
+
+    def typed(values: dict[str, Column], data_type: str) -> Column:
+        return entries(**{name: value.cast(data_type) for name, value in values.items()})
+
+    return rows.select(
+        F.concat_ws("-", F.lit(run_name), *identity).alias("run_id"),
+        F.lit(experiment).alias("experiment"),
+        "model_id",
+        F.lit(run_name).alias("run_name"),
+        at.alias("start_time"),
+        at.alias("end_time"),
+        F.lit(FINISHED).alias("status"),
+        typed(params, "string").alias("params"),
+        typed(metrics, "double").alias("metrics"),
+        typed(tags, "string").alias("tags"),
+    )
+
+
 def is_drift_alarm() -> Column:
     """Whether a run is a drift check that found drift."""
     return (F.col("run_name") == DRIFT_CHECK) & (F.lower(F.col("tags")["drift_detected"]) == "true")
@@ -146,18 +178,15 @@ def retrain_lineage(runs: DataFrame) -> DataFrame:
 
 def inference_runs(log: DataFrame, experiment: str) -> DataFrame:
     """One tracking run per distinct successful request. Its id follows from the request's."""
-    requests = distinct_requests(log.where(is_success()), "model_id", "ts", "route", "latency_ms", "batch_size")
-    return requests.select(
-        F.concat(F.lit(_REQUEST_RUN_PREFIX), F.col("request_id").cast("string")).alias("run_id"),
-        F.lit(experiment).alias("experiment"),
-        "model_id",
-        F.lit(INFERENCE).alias("run_name"),
-        F.col("ts").alias("start_time"),
-        F.col("ts").alias("end_time"),
-        F.lit(FINISHED).alias("status"),
-        entries(batch_size=F.col("batch_size").cast("string")).alias("params"),
-        entries(inference_latency_ms=finite_or_null("latency_ms")).alias("metrics"),
-        entries(route=F.col("route")).alias("tags"),
+    return as_runs(
+        distinct_requests(log.where(is_success()), "model_id", "ts", "route", "latency_ms", "batch_size"),
+        experiment=experiment,
+        run_name=INFERENCE,
+        identity=["request_id"],
+        at=F.col("ts"),
+        params={"batch_size": F.col("batch_size")},
+        metrics={"inference_latency_ms": finite_or_null("latency_ms")},
+        tags={"route": F.col("route")},
     )
 
 
