@@ -11,7 +11,7 @@ from modelkeel.functions.clock import EPOCH, HOUR, in_period_up_to
 from modelkeel.functions.numeric import is_finite
 from modelkeel.operators import dashboard, drift, scraped
 from modelkeel.session import side_by_side
-from modelkeel.sources.stored import Report
+from modelkeel.sources.stored import VersionedTable
 from modelkeel.sources.tables import newest_time
 from modelkeel.sources.workspace import Workspace
 
@@ -20,7 +20,7 @@ def refresh_dashboard(samples: DataFrame, workspace: Workspace, period: timedelt
     """Replace every panel by that of the period up to the newest sample, and return the tiles."""
 
     def panel(name: str, rows: DataFrame) -> DataFrame:
-        return Report(workspace / "dashboard" / name, rows.schema.toDDL()).replace(rows)
+        return VersionedTable(workspace / "dashboard" / name, rows.schema.toDDL()).replace(rows)
 
     in_view = in_period_up_to(F.col("ts"), newest_time(samples) or EPOCH, period)
     recent = samples.where(in_view & is_finite("sample_value"))

@@ -12,7 +12,7 @@ from modelkeel.operators.feature_store import FeatureView, unplaced_records, win
 from modelkeel.session import local_frame
 from modelkeel.sources.deliveries import by_batch, in_batches, list_batches, load_name
 from modelkeel.sources.folders import Location
-from modelkeel.sources.stored import AppendLog, KeyedTable, Report
+from modelkeel.sources.stored import AppendLog, VersionedTable
 from modelkeel.sources.tables import feature_fields
 from modelkeel.sources.workspace import Workspace
 
@@ -30,12 +30,13 @@ class FeatureTable:
         self, folder: Location, view: FeatureView, keys: Sequence[str], partition: tuple[str, Column] | None = None
     ) -> None:
         self.view, self.keys = view, keys
-        self.records = KeyedTable(folder / "records", view.schema, partition)
+        self.records = VersionedTable(folder / "records", view.schema, partition)
         self.merged = AppendLog(folder / "merged_batches", "batch_ts timestamp")
-        self.quarantine = Report(
+        self.quarantine = VersionedTable(
             folder / "quarantine",
             "record_id bigint, batch_ts timestamp, row_id bigint, event_ts timestamp, "
             f"{feature_fields('double', view.features)}, target bigint, reason string",
+            by_batch(),
         )
 
     def load(self, rows: DataFrame, max_merges: int = MAX_MERGES) -> None:
@@ -44,7 +45,7 @@ class FeatureTable:
         pending = sorted(list_batches(rows) - list_batches(self.merged.read()))
         if not pending:
             return
-        self.quarantine.replace(unplaced_records(rows.where(in_batches(pending))), by_batch())
+        self.quarantine.replace(unplaced_records(rows.where(in_batches(pending))))
         per_merge = math.ceil(len(pending) / max_merges)
         for start in range(0, len(pending), per_merge):
             self._merge(rows, pending[start : start + per_merge])

@@ -19,7 +19,7 @@ from modelkeel.session import local_frame, materialize, side_by_side
 from modelkeel.settings import DriftRule, Settings, Tracking
 from modelkeel.sources.csv_files import read_csv, write_csv
 from modelkeel.sources.deliveries import batch_id, by_batch, in_batches, list_batches, load_name
-from modelkeel.sources.stored import AppendLog, Report
+from modelkeel.sources.stored import AppendLog, VersionedTable
 from modelkeel.sources.tables import FEATURES, newest_time, require_columns
 from modelkeel.sources.workspace import Workspace
 
@@ -38,9 +38,9 @@ def drift_checks(workspace: Workspace) -> AppendLog:
     )
 
 
-def batch_profiles(workspace: Workspace) -> Report:
+def batch_profiles(workspace: Workspace) -> VersionedTable:
     """The mergeable profile of every batch and feature."""
-    return Report(workspace / "profiles", profiling.SKETCH_SCHEMA)
+    return VersionedTable(workspace / "profiles", profiling.SKETCH_SCHEMA, by_batch())
 
 
 def monitor_drift(
@@ -99,7 +99,7 @@ def _gauge_samples(checked: DataFrame, tracking: Tracking) -> DataFrame:
 def _store_profiles(batches: DataFrame, delivered: set[int], workspace: Workspace, features: Sequence[str]) -> None:
     profiles = batch_profiles(workspace)
     if pending := delivered - list_batches(profiles.read()):
-        profiles.replace(profiling.sketch_profile(batches.where(in_batches(pending)), features), by_batch())
+        profiles.replace(profiling.sketch_profile(batches.where(in_batches(pending)), features))
 
 
 def daily_profiles(batches: DataFrame, workspace: Workspace, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -114,12 +114,13 @@ def daily_profiles(batches: DataFrame, workspace: Workspace, features: Sequence[
 
 def write_drift_report(reference: DataFrame, batches: DataFrame, workspace: Workspace) -> DataFrame:
     """Store, batch by batch, which columns have drifted, and return the stored report."""
-    report = Report(
+    report = VersionedTable(
         workspace / "drift/report",
         "batch_ts timestamp, feature string, method string, score double, drifted boolean, "
         "drifted_share double, dataset_drift boolean",
+        by_batch(),
     )
-    return report.replace(drift.column_report(reference, batches, feature_columns(reference)), by_batch())
+    return report.replace(drift.column_report(reference, batches, feature_columns(reference)))
 
 
 def retrain_on_drift(
@@ -163,10 +164,9 @@ def drift_drill(
 
     first = train_and_deploy(rows, workspace, f"drill-{run_key}", settings)
     delivered_at = F.lit(datetime.fromtimestamp(first.end_time, UTC))
-    reference, delivery = train_rows(rows, settings.split), run_folder(workspace, first) / "shifted_batch"
-    if not delivery.exists():
-        with delivery.publishing() as draft:
-            write_csv(shift_features(reference, shift, feature_columns(rows)), draft)
+    reference = train_rows(rows, settings.split)
+    shifted = shift_features(reference, shift, feature_columns(rows))
+    delivery = (run_folder(workspace, first) / "shifted_batch").publish_once(lambda draft: write_csv(shifted, draft))
     batch = materialize(read_csv(delivery, rows.schema.toDDL()).withColumn("batch_ts", delivered_at))
     check = monitor_drift(reference, batch, workspace, settings.drift, settings.tracking).first()
 

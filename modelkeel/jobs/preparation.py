@@ -15,7 +15,7 @@ from modelkeel.session import materialize, side_by_side
 from modelkeel.settings import SplitShares
 from modelkeel.sources.csv_files import read_csv, write_csv
 from modelkeel.sources.models import save_scaler
-from modelkeel.sources.stored import Report
+from modelkeel.sources.stored import VersionedTable
 from modelkeel.sources.tables import FEATURES, feature_fields, require_columns
 from modelkeel.sources.workspace import Workspace
 
@@ -23,11 +23,11 @@ _LINE_FIELDS = "file_name string, line_no bigint, folder string, verdict string,
 
 
 def publish_splits(rows: DataFrame, workspace: Workspace, shares: SplitShares = SplitShares()) -> DataFrame:
-    """Write each split as a folder of CSV files, in place of earlier ones, and return them as read back."""
+    """Publish each split as a folder of CSV files, superseding earlier ones, and return them as read back."""
     require_columns(rows, ["row_id"], "the examples")
     examples = with_split(rows, shares)
-    write_csv(examples, workspace / "raw", by="split")
-    return read_csv(workspace / "raw", examples.schema.toDDL())
+    folder = (workspace / "splits").next_version().publish_once(lambda draft: write_csv(examples, draft, by="split"))
+    return read_csv(folder, examples.schema.toDDL())
 
 
 def checked_audit(rows: DataFrame, shares: SplitShares = SplitShares()) -> DataFrame:
@@ -40,8 +40,11 @@ def checked_audit(rows: DataFrame, shares: SplitShares = SplitShares()) -> DataF
 def fit_scaler(rows: DataFrame, workspace: Workspace, shares: SplitShares = SplitShares()) -> DataFrame:
     """Fit the scaler on the train split, save it with its feature order, and return the saved statistics."""
     statistics = fit_statistics(train_rows(rows, shares), feature_columns(rows))
-    save_scaler(Scaler.from_statistics(statistics), workspace / "scaler")
-    return Report(workspace / "scaler/statistics", STATISTICS_SCHEMA).replace(statistics)
+    folder = (workspace / "scaler").next_version()
+    with folder.publishing() as draft:
+        save_scaler(Scaler.from_statistics(statistics), draft)
+        statistics.write.parquet((draft / "statistics").path)
+    return workspace.spark.read.schema(STATISTICS_SCHEMA).parquet((folder / "statistics").path)
 
 
 def sort_lines(
@@ -49,8 +52,8 @@ def sort_lines(
 ) -> tuple[DataFrame, DataFrame]:
     """Store the good CSV lines as a typed table and quarantine the others; return both, as stored."""
     values = f"n_missing int, {feature_fields('double', features)}, target int"
-    typed = Report(workspace / "accepted_lines", f"{_LINE_FIELDS}, {values}")
-    quarantine = Report(workspace / "rejected_lines", f"{_LINE_FIELDS}, bad_column string, line_text string")
+    typed = VersionedTable(workspace / "accepted_lines", f"{_LINE_FIELDS}, {values}")
+    quarantine = VersionedTable(workspace / "rejected_lines", f"{_LINE_FIELDS}, bad_column string, line_text string")
     good = F.col("verdict") == "ok"
     checked = materialize(check_lines(lines, features).withColumn("line_text", F.when(~good, F.col("line_text"))))
     accepted, rejected = side_by_side(
@@ -69,8 +72,8 @@ def validate_lines(lines: DataFrame, workspace: Workspace, features: Sequence[st
 def preprocess(lines: DataFrame, workspace: Workspace, features: Sequence[str] = FEATURES) -> DataFrame:
     """Number and standardise the good CSV lines, with a scaler that only the train folder informs.
 
-    Ids run across all splits, so no two examples share one. Leaves the scaler for serving, CSV files
-    per split, and the train split as Parquet for the feature store.
+    Ids run across all splits, so no two examples share one. The scaler for serving, CSV files per
+    split, and the train split as Parquet for the feature store are published together as one version.
     """
     accepted, _ = sort_lines(lines, workspace, features)
     examples = accepted.select("file_name", "line_no", F.col("folder").alias("split"), *features, "target")
@@ -83,11 +86,12 @@ def preprocess(lines: DataFrame, workspace: Workspace, features: Sequence[str] =
     processed = materialize(scaler.standardise(numbered.select("row_id", *examples.columns)))
     require_standardised(processed.where(is_train), features)
 
-    save_scaler(scaler, workspace / "scaler")
-    offline = Report(workspace / "offline_train", f"row_id bigint, {feature_fields('double', features)}, target int")
-    side_by_side(
-        workspace.spark,
-        lambda: write_csv(processed.drop("file_name", "line_no"), workspace / "processed", by="split"),
-        lambda: offline.replace(processed.where(is_train)),
-    )
+    data_set = processed.drop("file_name", "line_no")
+    with (workspace / "preprocessed").next_version().publishing() as draft:
+        save_scaler(scaler, draft)
+        side_by_side(
+            workspace.spark,
+            lambda: write_csv(data_set, draft / "csv", by="split"),
+            lambda: data_set.where(is_train).drop("split").write.parquet((draft / "offline_train").path),
+        )
     return processed

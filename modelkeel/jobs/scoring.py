@@ -10,7 +10,7 @@ from modelkeel.operators.requests import validate
 from modelkeel.operators.scoring import Model, score_rows
 from modelkeel.session import materialize
 from modelkeel.sources.deliveries import by_batch
-from modelkeel.sources.stored import Report
+from modelkeel.sources.stored import VersionedTable
 from modelkeel.sources.tables import SCHEMAS
 from modelkeel.sources.workspace import Workspace
 
@@ -18,12 +18,12 @@ from modelkeel.sources.workspace import Workspace
 def score_batches(batches: DataFrame, model: Model, workspace: Workspace) -> DataFrame:
     """Store, batch by batch, the model's score for every delivered row, and return the stored scores."""
     schema = "record_id bigint, batch_ts timestamp, row_id bigint, probability double, predicted int"
-    return Report(workspace / "scores", schema).replace(score_rows(batches, model), by_batch())
+    return VersionedTable(workspace / "scores", schema, by_batch()).replace(score_rows(batches, model))
 
 
-def rejected_requests(workspace: Workspace) -> Report:
+def rejected_requests(workspace: Workspace) -> VersionedTable:
     """The requests that the last validation refused, with body and status."""
-    return Report(workspace / "rejected_requests", f"{SCHEMAS['score_requests']}, status string")
+    return VersionedTable(workspace / "rejected_requests", f"{SCHEMAS['score_requests']}, status string")
 
 
 def validate_requests(requests: DataFrame, model: Model, workspace: Workspace) -> DataFrame:

@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from modelkeel.operators.registry import current_versions
 from modelkeel.operators.routing import DEFAULT_PERCENT, accepted_change, rejection_reason
 from modelkeel.session import materialize
-from modelkeel.sources.stored import AppendLog, KeyedTable
+from modelkeel.sources.stored import AppendLog, VersionedTable
 from modelkeel.sources.tables import SCHEMAS
 from modelkeel.sources.workspace import Workspace
 
 
-def registry_table(workspace: Workspace) -> KeyedTable:
+def registry_table(workspace: Workspace) -> VersionedTable:
     """One row per model version."""
-    return KeyedTable(
+    return VersionedTable(
         workspace / "registry/versions",
         "model_id bigint, model_version int, stage string, run_id string, created_at timestamp, "
         "updated_at timestamp, n_events bigint",
     )
 
 
-def _unmerged(log: AppendLog, table: KeyedTable) -> list[str]:
+def _unmerged(log: AppendLog, table: VersionedTable) -> list[str]:
     """The loads that are logged but not merged: this run's, and any that a stopped run left behind."""
     return sorted(set(log.loads()) - set(table.loads()))
 
@@ -68,7 +68,7 @@ def configure_traffic(changes: DataFrame, deployments: DataFrame, workspace: Wor
     The table remembers which change it holds, so a late or replayed one never displaces a newer one.
     """
     seen = AppendLog(workspace / "traffic/changes", SCHEMAS["traffic_changes"])
-    table = KeyedTable(
+    table = VersionedTable(
         workspace / "traffic/settings",
         "model_id bigint, change struct<ts: timestamp, change_id: bigint, canary_percent: int>, "
         "n_accepted bigint, n_rejected bigint",

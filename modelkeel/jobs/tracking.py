@@ -20,7 +20,7 @@ from modelkeel.operators.evaluation import Outcomes, classification_metrics
 from modelkeel.operators.registry import REGISTERED, STAGING
 from modelkeel.session import local_frame, side_by_side
 from modelkeel.settings import Tracking
-from modelkeel.sources.stored import Report
+from modelkeel.sources.stored import VersionedTable
 from modelkeel.sources.tables import SCHEMAS, time_range
 from modelkeel.sources.workspace import Workspace
 
@@ -122,7 +122,7 @@ def evaluate_versions(
     Predictions without a valid probability or class are counted in ``evaluation_left_out``.
     """
     stored = workspace.evaluation_runs
-    left_out = Report(workspace / "evaluation_left_out", _LEFT_OUT_SCHEMA)
+    left_out = VersionedTable(workspace / "evaluation_left_out", _LEFT_OUT_SCHEMA)
     side_by_side(
         workspace.spark,
         lambda: stored.upsert(_evaluation_runs(predictions, run_key, tracking), ["run_id"], run_key),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from modelkeel.session import materialize, side_by_side
 from modelkeel.settings import Settings, TrainingSettings
 from modelkeel.sources.folders import Location
 from modelkeel.sources.models import RUN_FILE, load_model, save_model
-from modelkeel.sources.stored import Report
+from modelkeel.sources.stored import VersionedTable
 from modelkeel.sources.tables import newest_time, require_columns
 from modelkeel.sources.workspace import Workspace
 from modelkeel.training.network import Learner, training_set
@@ -64,8 +65,9 @@ def _in_split(examples: DataFrame, *splits: str) -> DataFrame:
     return examples.where(F.col("split").isin(*splits))
 
 
-def _write_splits(examples: DataFrame, folder: Location) -> DataFrame:
-    examples.write.mode("overwrite").partitionBy("split").parquet(folder.path)
+def _stored_splits(examples: DataFrame, folder: Location) -> DataFrame:
+    """The examples as stored by split; they are written only the first time, so a run's data never changes."""
+    folder.publish_once(lambda draft: examples.write.partitionBy("split").parquet(draft.path))
     return folder.spark.read.schema(examples.schema).parquet(folder.path)
 
 
@@ -107,9 +109,9 @@ def _export_once(workspace: Workspace, run: Run, fit: Callable[[], Model], asses
     return run
 
 
-def _holdout(workspace: Workspace, run: Run) -> Report:
+def _holdout(workspace: Workspace, run: Run) -> VersionedTable:
     schema = "row_id bigint, split string, target int, probability double, predicted int"
-    return Report(run_folder(workspace, run) / "holdout", schema)
+    return VersionedTable(run_folder(workspace, run) / "holdout", schema)
 
 
 def train_and_deploy(
@@ -131,22 +133,22 @@ def train_and_deploy(
     def quarantine() -> None:
         reason = F.when(is_complete(features), "no_label").otherwise("incomplete")
         unusable = rows.where(~is_trainable(features)).withColumn("reason", reason)
-        Report(folder / "quarantine", unusable.schema.toDDL()).replace(unusable)
+        (folder / "quarantine").publish_once(lambda draft: unusable.write.parquet(draft.path))
 
     def fit() -> Model:
-        raw, _ = side_by_side(workspace.spark, lambda: _write_splits(examples, folder / "raw"), quarantine)
+        raw, _ = side_by_side(workspace.spark, lambda: _stored_splits(examples, folder / "raw"), quarantine)
         with training_set(_in_split(raw, "train"), ["row_id"], settings.training.seed, features) as data:
             run.metrics["n_train"] = data.n_rows
             (model,), _ = side_by_side(
                 workspace.spark,
                 lambda: data.fit([settings.training]),
-                lambda: _write_splits(data.scaler.standardise(raw), folder / "processed"),
+                lambda: _stored_splits(data.scaler.standardise(raw), folder / "processed"),
             )
         return model
 
     def assess(model: Model) -> None:
-        raw = folder.spark.read.schema(examples.schema).parquet((folder / "raw").path)
-        found = _metrics_by(_holdout(workspace, run).replace(score_rows(_in_split(raw, "val", "test"), model)), "split")
+        held_out = _in_split(_stored_splits(examples, folder / "raw"), "val", "test")
+        found = _metrics_by(_holdout(workspace, run).replace(score_rows(held_out, model)), "split")
         val, test = found.get("val", {}), found.get("test", {})
         run.metrics |= {
             "n_test": test.get("n", 0),
@@ -248,7 +250,7 @@ def search_layouts(
     aucs = {name: found.get(name, {}).get("auc") for name in names}
     best = max(names, key=lambda name: aucs[name] or 0)
 
-    save_model(models[best], run_folder(workspace, runs[names.index(best)]) / "model")
+    (run_folder(workspace, runs[names.index(best)]) / "model").publish_once(partial(save_model, models[best]))
     for name, run in zip(names, runs, strict=True):
         run.metrics["val_auc"] = aucs[name]
         run.tags["chosen"] = str(name == best)
@@ -276,7 +278,7 @@ def train_challenger(
     run = _start_run(settings, f"challenger-{newest.isoformat()}")
     labelled, held_out = batches.where(is_trainable(features)), F.col("batch_ts") == F.lit(newest)
     schema = "record_id bigint, target int, primary double, challenger double"
-    duel = Report(run_folder(workspace, run) / "holdout", schema)
+    duel = VersionedTable(run_folder(workspace, run) / "holdout", schema)
     sides = ["primary", "challenger"]
 
     def fit() -> Model:

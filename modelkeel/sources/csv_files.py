@@ -13,8 +13,8 @@ _OPTIONS = {"header": True, "nullValue": "", "nanValue": "NaN", "positiveInf": "
 
 
 def write_csv(rows: DataFrame, folder: Location, by: str | None = None) -> None:
-    """Write the rows in place of the folder's earlier content, with a subfolder per value of ``by``."""
-    writer = rows.write.mode("overwrite").options(**_OPTIONS, partitionOverwriteMode="static")
+    """Write the rows to a new folder, with a subfolder per value of ``by``."""
+    writer = rows.write.options(**_OPTIONS)
     (writer.partitionBy(by) if by else writer).csv(folder.path)
 
 

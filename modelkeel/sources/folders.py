@@ -1,19 +1,26 @@
-"""Folders and small files on whatever file system the cluster reads its tables from."""
+"""Folders and small files on whatever file system the cluster reads its tables from.
+
+Nothing that is published is ever changed or removed. Output is drafted under a hidden name and then
+renamed, and what replaces it is a further version beside it, so a stopped job cannot damage it.
+"""
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_VERSION_NAME = re.compile(r"v([0-9]{9})(?:-.+)?")
+
 
 class Location:
-    """A path on a Hadoop file system. ``location / "name"`` is a child. Nothing here deletes."""
+    """A path on a Hadoop file system. ``location / "name"`` is a child."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -25,6 +32,11 @@ class Location:
     def __repr__(self) -> str:
         return self.path
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
     @cached_property
     def _handle(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -44,9 +56,18 @@ class Location:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._handle))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def versions(self) -> list[Location]:
+        """The versions in this folder, oldest first; the last is the one in force."""
+        return [self / name for name in self.names() if _VERSION_NAME.fullmatch(name)]
+
+    def next_version(self, label: str = "") -> Location:
+        """The folder to publish this folder's next version as, such as ``v000000002-label``."""
+        number = max((int(_VERSION_NAME.fullmatch(version.name)[1]) for version in self.versions()), default=0) + 1
+        return self / (f"v{number:09d}-{label}" if label else f"v{number:09d}")
+
     def write_text(self, text: str) -> None:
-        """Write this file as UTF-8."""
-        stream = self._file_system.create(self._handle, True)
+        """Write this new file as UTF-8."""
+        stream = self._file_system.create(self._handle, False)
         try:
             stream.write(text.encode())
         finally:
@@ -61,20 +82,39 @@ class Location:
             stream.close()
 
     def write_json(self, content: Any) -> None:
-        """Write this file as JSON, in which doubles keep every digit."""
+        """Write this new file as JSON, in which doubles keep every digit."""
         self.write_text(json.dumps(content))
 
     def read_json(self) -> Any:
         """Read this file as JSON."""
         return json.loads(self.read_text())
 
+    def move_to(self, target: Location) -> None:
+        """Rename this folder to a path that is still free."""
+        self._file_system.mkdirs(target._handle.getParent())
+        if target.exists() or not self._file_system.rename(self._handle, target._handle):
+            raise FileExistsError(f"Could not publish {target}; is another run writing there?")
+
+    @contextmanager
+    def drafting(self) -> Iterator[Location]:
+        """Yield a new hidden folder beside this one, and remove what is left of that draft afterwards."""
+        draft_name = f"_draft-{self.name.replace('=', '-')}-{uuid.uuid4().hex}"
+        draft = Location(self.spark, self.path.removesuffix(self.name) + draft_name)
+        try:
+            yield draft
+        finally:
+            self._file_system.delete(draft._handle, True)
+
     @contextmanager
     def publishing(self) -> Iterator[Location]:
-        """Yield a hidden draft folder that takes this folder's name once the block has succeeded.
-
-        Readers therefore see the folder whole or not at all, wherever a run is stopped.
-        """
-        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-        yield draft
-        if self.exists() or not self._file_system.rename(draft._handle, self._handle):
-            raise FileExistsError(f"Could not publish {self.path}; is another run writing there?")
+        """Yield a draft that takes this folder's name once the block has succeeded."""
+        with self.drafting() as draft:
+            yield draft
+            draft.move_to(self)
+
+    def publish_once(self, write: Callable[[Location], None]) -> Location:
+        """Have ``write`` fill this folder, unless it is published already, and return the folder."""
+        if not self.exists():
+            with self.publishing() as draft:
+                write(draft)
+        return self

@@ -1,7 +1,7 @@
 """Parquet tables that a stopped job can write again without losing or repeating rows.
 
-Every write is named by a *load*, such as a schedule slot or a micro-batch number, and writing the
-same load twice changes nothing. Each table expects one writer at a time.
+Whatever adds to a table is named by a *load*, such as a schedule slot or a micro-batch number, and
+writing the same load twice changes nothing. Each table expects one writer at a time.
 """
 
 from __future__ import annotations
@@ -42,28 +42,6 @@ class _ParquetTable:
         return spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
 
 
-class Report(_ParquetTable):
-    """A table that each run computes afresh."""
-
-    def replace(self, rows: DataFrame, by: tuple[str, Column] | None = None) -> DataFrame:
-        """Put the rows in place of the stored ones and return the table.
-
-        With ``by``, a folder name and the expression that fills it, only the folders that the rows
-        fall in are replaced.
-        """
-        rows = self._conformed(rows)
-        if by is None:
-            rows.write.mode("overwrite").parquet(self.location.path)
-        else:
-            writer = rows.withColumn(*by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(by[0]).parquet(self.location.path)
-        return self.read()
-
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._read_folders([""] if self.location.exists() else [])
-
-
 class AppendLog(_ParquetTable):
     """A table that only grows, by one folder per load."""
 
@@ -73,13 +51,11 @@ class AppendLog(_ParquetTable):
 
     def has(self, load: object) -> bool:
         """Whether the load is stored."""
-        return (self.location / f"load={checked_load(load)}").exists()
+        return self._folder(load).exists()
 
     def append(self, rows: DataFrame, load: object) -> None:
         """Add the rows, all or none, unless the load is stored already."""
-        if not self.has(load):
-            with (self.location / f"load={load}").publishing() as draft:
-                self._conformed(rows).write.parquet(draft.path)
+        self._folder(load).publish_once(lambda draft: self._conformed(rows).write.parquet(draft.path))
 
     def once(self, load: object, compute: Callable[[], DataFrame]) -> DataFrame:
         """The load's rows, which are computed and stored only the first time they are asked for."""
@@ -89,22 +65,28 @@ class AppendLog(_ParquetTable):
 
     def read(self, load: object | None = None) -> DataFrame:
         """The rows of one load, or of all."""
-        return self._read_folders(self.location.names() if load is None else [f"load={load}"])
+        return self._read_folders(self.location.names() if load is None else [self._folder(load).name])
+
+    def _folder(self, load: object) -> Location:
+        return self.location / f"load={checked_load(load)}"
 
 
 class HourlyLog(_ParquetTable):
     """A stream's rows in folders by the UTC date and hour of ``ts``, and by micro-batch below that.
 
     Rows that belong together share their hour, so a micro-batch only ever opens the hours it
-    touches, however long the log has grown. A replayed micro-batch overwrites its own folders.
+    touches, however long the log has grown. A replayed micro-batch adds the hours it still lacks.
     """
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a micro-batch's rows."""
-        folders = {"date": utc_date("ts"), "hour": utc_hour("ts"), "load": F.lit(batch_id)}
-        placed = self._conformed(rows).withColumns(folders)
-        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("date", "hour", "load").parquet(self.location.path)
+        placed = self._conformed(rows).withColumns({"date": utc_date("ts"), "hour": utc_hour("ts")})
+        with self.location.drafting() as draft:
+            placed.write.partitionBy("date", "hour").parquet(draft.path)
+            for hour in [f"{date}/{hour}" for date in draft.names() for hour in (draft / date).names()]:
+                target = self.location / hour / f"load={batch_id}"
+                if not target.exists():
+                    (draft / hour).move_to(target)
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -124,13 +106,12 @@ class HourlyLog(_ParquetTable):
         )
 
 
-class KeyedTable(_ParquetTable):
-    """A table of current state that loads are merged into.
+class VersionedTable(_ParquetTable):
+    """A table of current state, which loads are merged into or which a job replaces.
 
-    A merge publishes a new numbered folder and leaves the old ones alone, so readers are never
-    disturbed. With ``partition``, a folder name and the expression that fills it, a merge reads and
-    rewrites only the partitions that its changes fall in; an index in each folder says where the
-    current copy of every partition lies.
+    Every change publishes a new version, so readers are never disturbed. With ``partition``, a
+    folder name and the expression that fills it, a change reads and writes only the partitions that
+    its rows fall in; an index in each version says where the current copy of every partition lies.
     """
 
     _INDEX = "_index.json"
@@ -142,30 +123,31 @@ class KeyedTable(_ParquetTable):
 
     def loads(self) -> list[str]:
         """The merged loads, oldest first."""
-        return list(self._versions().values())
+        return [load for version in self.location.versions() if (load := version.name.partition("-")[2])]
 
     def superseded(self) -> list[Location]:
-        """The folders that hold no current row any more, for a retention policy to expire."""
+        """The versions that hold no current row any more, whose files a retention policy may expire."""
         current = {place.partition("/")[0] for place in self._index().values()}
-        return [self.location / name for name in self.location.names()[:-1] if name not in current]
+        return [version for version in self.location.versions()[:-1] if version.name not in current]
 
     def read(self, keep: Callable[[str], bool] = lambda value: True) -> DataFrame:
         """The current rows, from the partitions whose value passes ``keep``."""
-        return self._read_folders(folder for value, folder in self._index().items() if keep(value))
+        return self._read_folders(place for value, place in self._index().items() if keep(value))
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Put the rows in place of the table, or of the partitions that they fall in, and return the table."""
+        self._publish(rows, kept=self._index())
+        return self.read()
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: object) -> None:
         """Store ``combine(stored, changes)``, unless the load is merged already."""
-        versions = self._versions()
-        if checked_load(load) in versions.values():
+        if checked_load(load) in self.loads():
             return
         index = self._index()
         touched = self._partitions_of(changes) if index else set()
-        merged = self._conformed(combine(self.read(lambda value: value in touched), changes))
-        folder = f"{max(versions, default=0) + 1:010d}-{load}"
-        with (self.location / folder).publishing() as draft:
-            written = self._write(merged, draft)
-            kept = {value: place for value, place in index.items() if value not in touched}
-            (draft / self._INDEX).write_json(kept | {value: f"{folder}/{child}" for value, child in written.items()})
+        stored = self._read_folders(place for value, place in index.items() if value in touched)
+        kept = {value: place for value, place in index.items() if value not in touched}
+        self._publish(combine(stored, changes), kept, str(load))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], load: object) -> None:
         """Put ``rows`` in place of the stored rows with their keys."""
@@ -180,23 +162,22 @@ class KeyedTable(_ParquetTable):
         sums = [F.sum(name).alias(name) for name in increments.columns if name not in keys]
         self.merge(increments, lambda stored, new: stored.unionByName(new).groupBy(*keys).agg(*sums), load)
 
-    def _versions(self) -> dict[int, str]:
-        return {int(number): load for number, _, load in (name.partition("-") for name in self.location.names())}
-
     def _index(self) -> dict[str, str]:
-        folders = self.location.names()
-        return (self.location / folders[-1] / self._INDEX).read_json() if folders else {}
+        versions = self.location.versions()
+        return (versions[-1] / self._INDEX).read_json() if versions else {}
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         if self.partition is None:
             return {self._WHOLE_TABLE}
         return {value for (value,) in rows.select(self.partition[1].cast("string")).distinct().collect()}
 
-    def _write(self, rows: DataFrame, target: Location) -> dict[str, str]:
-        """Write the rows and return the child folder of each partition value."""
-        if self.partition is None:
-            rows.write.parquet(target.path)
-            return {self._WHOLE_TABLE: ""}
-        name, expression = self.partition
-        rows.withColumn(name, expression).write.partitionBy(name).parquet(target.path)
-        return {child.partition("=")[2]: child for child in target.names()}
+    def _publish(self, rows: DataFrame, kept: dict[str, str], load: str = "") -> None:
+        rows, version = self._conformed(rows), self.location.next_version(load)
+        with version.publishing() as draft:
+            if self.partition is None:
+                rows.write.parquet(draft.path)
+                written = {self._WHOLE_TABLE: version.name}
+            else:
+                rows.withColumn(*self.partition).write.partitionBy(self.partition[0]).parquet(draft.path)
+                written = {child.partition("=")[2]: f"{version.name}/{child}" for child in draft.names()}
+            (draft / self._INDEX).write_json(kept | written)

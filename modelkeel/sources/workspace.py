@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from modelkeel.session import scratch_path
 from modelkeel.sources.folders import Location
 from modelkeel.sources.models import Exports
-from modelkeel.sources.stored import AppendLog, KeyedTable
+from modelkeel.sources.stored import AppendLog, VersionedTable
 from modelkeel.sources.tables import SCHEMAS
 
 
@@ -30,9 +30,9 @@ class Workspace(Location):
         return AppendLog(self / "runs/inference", SCHEMAS["runs"])
 
     @property
-    def evaluation_runs(self) -> KeyedTable:
+    def evaluation_runs(self) -> VersionedTable:
         """One run per model version, replaced as more labels become known."""
-        return KeyedTable(self / "runs/evaluation", SCHEMAS["runs"])
+        return VersionedTable(self / "runs/evaluation", SCHEMAS["runs"])
 
     def run_log(self) -> DataFrame:
         """The runs of every kind."""
@@ -49,9 +49,9 @@ class Workspace(Location):
         return AppendLog(self / "gauges", SCHEMAS["metric_samples"])
 
     @property
-    def deployments(self) -> KeyedTable:
+    def deployments(self) -> VersionedTable:
         """The fleet's serving state after the latest promotion or rollback."""
-        return KeyedTable(self / "deployments", SCHEMAS["deployments"])
+        return VersionedTable(self / "deployments", SCHEMAS["deployments"])
 
     def canaries(self, model_id: int) -> Exports:
         """A model's canary versions."""

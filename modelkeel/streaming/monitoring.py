@@ -17,7 +17,7 @@ from modelkeel.operators.ordered import Ordering
 from modelkeel.session import cached
 from modelkeel.settings import DriftRule
 from modelkeel.sources.deliveries import in_batches, list_batches
-from modelkeel.sources.stored import AppendLog, HourlyLog, KeyedTable
+from modelkeel.sources.stored import AppendLog, HourlyLog, VersionedTable
 from modelkeel.sources.tables import SCHEMAS
 from modelkeel.sources.workspace import Workspace
 from modelkeel.streaming.base import StreamJob, first_arrivals
@@ -58,7 +58,7 @@ class LiveAccuracy(StreamJob):
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         self.counted = HourlyLog(self.folder / "counted", "prediction_id bigint, ts timestamp")
-        self.matrices = KeyedTable(
+        self.matrices = VersionedTable(
             self.folder / "matrices",
             "model_id bigint, route string, score_date date, "
             "tp bigint, fp bigint, fn bigint, tn bigint, n_skipped bigint",
@@ -97,13 +97,13 @@ class CounterTotals(StreamJob):
         totals = "n_samples bigint, total_increase double, n_resets bigint, last_ts timestamp"
         replica = "model_id bigint, replica string, route string, status string"
         self.samples = HourlyLog(self.folder / "samples", SCHEMAS["metric_samples"])
-        self.hours = KeyedTable(
+        self.hours = VersionedTable(
             self.folder / "hours",
             f"{replica}, metric string, stage string, le double, sample_hour bigint, "
             f"first_value double, last_value double, {totals}",
             ("hour", F.col("sample_hour")),
         )
-        self.totals = KeyedTable(self.folder / "totals", f"{replica}, {totals}")
+        self.totals = VersionedTable(self.folder / "totals", f"{replica}, {totals}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return scraped.request_counters(stream)

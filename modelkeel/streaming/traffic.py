@@ -11,7 +11,7 @@ from modelkeel.operators import gates
 from modelkeel.operators.telemetry import SCRAPE_INTERVAL, is_late, metric_series, sliding_sums
 from modelkeel.session import cached
 from modelkeel.settings import RollbackRule
-from modelkeel.sources.stored import HourlyLog, KeyedTable
+from modelkeel.sources.stored import HourlyLog, VersionedTable
 from modelkeel.sources.tables import SCHEMAS
 from modelkeel.sources.workspace import Workspace
 from modelkeel.streaming.base import StreamJob, first_arrivals
@@ -65,7 +65,7 @@ class MetricsExport(StreamJob):
         super().__init__(workspace)
         self.counted = HourlyLog(self.folder / "counted", "request_id bigint, ts timestamp")
         schema = "model_id bigint, route string, metric string, label string, sample_value double"
-        self.series = KeyedTable(self.folder / "series", schema)
+        self.series = VersionedTable(self.folder / "series", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("request_id", "ts", "model_id", "route", "status", "latency_ms")
@@ -91,12 +91,12 @@ class LiveRequestRate(StreamJob):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self.windows = KeyedTable(
+        self.windows = VersionedTable(
             self.folder / "windows",
             "window_start timestamp, model_id bigint, route string, status string, n_requests bigint",
             ("hour", hour_label("window_start")),
         )
-        self.dropped = KeyedTable(self.folder / "dropped", "model_id bigint, n_requests bigint")
+        self.dropped = VersionedTable(self.folder / "dropped", "model_id bigint, n_requests bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         pane = floor_time("ts", SCRAPE_INTERVAL).alias("pane")
@@ -128,12 +128,12 @@ class RollbackAlerts(StreamJob):
         super().__init__(workspace)
         self.rule = rule
         counts = ", ".join(f"{name} bigint" for name in gates.COUNT_COLUMNS)
-        self.windows = KeyedTable(
+        self.windows = VersionedTable(
             self.folder / "windows",
             f"window_start timestamp, model_id bigint, {counts}",
             ("hour", hour_label("window_start")),
         )
-        self.alerts = KeyedTable(
+        self.alerts = VersionedTable(
             self.folder / "alerts",
             "model_id bigint, alert_start timestamp, alert_end timestamp, "
             "n_windows bigint, n_error_bad bigint, n_latency_bad bigint",

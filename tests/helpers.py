@@ -76,6 +76,7 @@ def stopped_at(fragment: str, occurrence: int = 1) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
         patch.setattr(DataFrameWriter, "parquet", guarded(DataFrameWriter.parquet, lambda _, path: path))
         patch.setattr(Location, "write_text", guarded(Location.write_text, lambda file, _: file.path))
+        patch.setattr(Location, "move_to", guarded(Location.move_to, lambda _, target: target.path))
         yield
 
 

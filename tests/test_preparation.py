@@ -63,14 +63,16 @@ def test_preprocessing_leaves_everything_that_serving_and_training_need(spark, a
     lines = read_table(spark, awkward_dir, "csv_lines")
     processed = preparation.preprocess(lines, workspace).select("row_id", *FEATURES, "target", "split")
 
+    (folder,) = (workspace / "preprocessed").versions()
     schema = f"row_id bigint, {feature_fields('double')}, target int, split string"
-    assert_same(read_csv(workspace / "processed", schema), processed)
-    offline = spark.read.parquet((workspace / "offline_train").path)
+    assert_same(read_csv(folder / "csv", schema), processed)
+    offline = spark.read.parquet((folder / "offline_train").path)
     assert_same(offline, processed.where("split = 'train'").drop("split"))
-    assert (workspace / "scaler/feature_order.json").read_json() == {"feature_order": list(FEATURES)}
-    scaler = load_scaler(workspace / "scaler")
+    assert (folder / "feature_order.json").read_json() == {"feature_order": list(FEATURES)}
+    scaler = load_scaler(folder)
     assert (scaler.scaler_mean[:2], scaler.scaler_scale[:2]) == ([0.1, None], [1.0, None])
-    rejected = dict(spark.read.parquet((workspace / "rejected_lines").path).groupBy("verdict").count().collect())
+    (quarantine,) = (workspace / "rejected_lines").versions()
+    rejected = dict(spark.read.parquet(quarantine.path).groupBy("verdict").count().collect())
     assert set(rejected) == {"blank", "header", "field_count", "bad_number", "bad_target"}
     assert sum(rejected.values()) + processed.count() == lines.where("line_no > 1").count()
 

@@ -55,8 +55,9 @@ def test_evaluating_again_keeps_one_run_per_version(spark, awkward_dir, workspac
     evaluated = tracking.evaluate_versions(predictions, workspace, "all")
     assert_same(evaluated, run_sql(VERSION_METRICS, awkward_dir))
     assert workspace.run_log().count() == evaluated.count()
-    left_out = spark.read.parquet((workspace / "evaluation_left_out").path).agg(F.sum("count")).first()[0]
-    assert left_out + evaluated.agg(F.sum("n")).first()[0] == predictions.select("prediction_id").distinct().count()
+    left_out = spark.read.parquet((workspace / "evaluation_left_out").versions()[-1].path)
+    n_left_out = left_out.agg(F.sum("count")).first()[0]
+    assert n_left_out + evaluated.agg(F.sum("n")).first()[0] == predictions.select("prediction_id").distinct().count()
 
 
 def test_a_dashboard_refresh_replaces_every_panel(spark, awkward_dir, workspace):
@@ -66,7 +67,8 @@ def test_a_dashboard_refresh_replaces_every_panel(spark, awkward_dir, workspace)
     panels = workspace / "dashboard"
     assert panels.names() == ["drift", "latency", "request_rate", "tiles", "traffic_split"]
     for name in panels.names():
-        assert spark.read.parquet((panels / name).path).select("model_id").distinct().collect() == [(2,)]
+        panel = spark.read.parquet((panels / name).versions()[-1].path)
+        assert panel.select("model_id").distinct().collect() == [(2,)]
 
 
 def test_any_two_runs_can_be_compared(spark):

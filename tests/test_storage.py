@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from modelkeel.errors import InputError, SettingsError
 from modelkeel.session import materialize, shared_folder
 from modelkeel.sources.models import Exports
-from modelkeel.sources.stored import AppendLog, HourlyLog, KeyedTable
+from modelkeel.sources.stored import AppendLog, HourlyLog, VersionedTable
 from modelkeel.sources.tables import read_checked, read_table
 from tests.helpers import at, stopped_at
 
@@ -29,7 +29,7 @@ def test_an_append_log_takes_each_load_once(spark, workspace):
 
 
 def test_a_merge_rewrites_only_its_partitions_and_is_all_or_nothing(spark, workspace):
-    totals = KeyedTable(workspace / "totals", "key int, n bigint", ("parity", F.col("key") % 2))
+    totals = VersionedTable(workspace / "totals", "key int, n bigint", ("parity", F.col("key") % 2))
     totals.accumulate(_pairs(spark, (1, 1), (2, 2), (3, 3)), ["key"], "first")
     with stopped_at("_index.json"):
         totals.accumulate(_pairs(spark, (1, 10)), ["key"], "second")
@@ -62,6 +62,16 @@ def test_a_published_folder_is_never_overwritten(workspace):
     with pytest.raises(FileExistsError), (workspace / "version").publishing() as draft:
         (draft / "note").write_text("other")
     assert (workspace / "version/note").read_text() == "größe"
+    assert [entry.name for entry in Path(workspace.path).iterdir()] == ["version"]
+
+
+def test_replacing_keeps_other_partitions_earlier_readers_and_foreign_files(spark, workspace):
+    (workspace / "report/notes.txt").write_text("someone else's")
+    report = VersionedTable(workspace / "report", "key int, n bigint", ("parity", F.col("key") % 2))
+    earlier = report.replace(_pairs(spark, (1, 1), (2, 2), (3, 3)))
+    assert dict(report.replace(_pairs(spark, (5, 5))).collect()) == {2: 2, 5: 5}
+    assert dict(earlier.collect()) == {1: 1, 2: 2, 3: 3}
+    assert (workspace / "report/notes.txt").exists()
 
 
 def test_the_next_version_follows_the_greatest_numeric_folder(workspace):

@@ -17,6 +17,9 @@ from modelkeel.streaming.traffic import LiveRequestRate, MetricsExport, RequestI
 from tests.comparison import assert_same, run_sql
 from tests.helpers import at, records, stopped_at, write_records
 
+# Dying here leaves a micro-batch with its earlier hours stored and its later ones not.
+LATER_HOUR = "date=2025-03-03/hour=23"
+
 
 def _halves(rows):
     """In file order, which is random, so half of the rows are late and many are repeats."""
@@ -55,10 +58,10 @@ def interrupted(spark, awkward_dir, tmp_path):
 @pytest.mark.parametrize(
     ("job", "name", "stop", "cut", "statement"),
     [
-        (RequestIngest, "request_log", "/late", _halves, streams_sql.INGESTED_REQUESTS),
-        (MetricsExport, "request_log", "/counted", _halves, streams_sql.EXPORTED_SERIES),
+        (RequestIngest, "request_log", f"/late/{LATER_HOUR}", _halves, streams_sql.INGESTED_REQUESTS),
+        (MetricsExport, "request_log", f"/counted/{LATER_HOUR}", _halves, streams_sql.EXPORTED_SERIES),
         (RollbackAlerts, "request_log", "/alerts/", _halves_as_logged, streams_sql.ROLLBACK_ALERTS),
-        (LiveAccuracy, "prediction_log", "/counted", _halves, streams_sql.DAILY_CONFUSION),
+        (LiveAccuracy, "prediction_log", f"/counted/{LATER_HOUR}", _halves, streams_sql.DAILY_CONFUSION),
         (CounterTotals, "metric_samples", "/totals/", _halves, streams_sql.COUNTER_TOTALS),
     ],
     ids=["ingest", "export", "alerts", "accuracy", "counters"],
@@ -77,7 +80,7 @@ def test_the_live_rate_drops_and_counts_late_requests(spark, interrupted, worksp
 
 def test_every_scoring_request_is_answered_and_logged_once(spark, interrupted, workspace, awkward_dir):
     service = ScoringService(workspace, read_table(spark, awkward_dir, "served_models"))
-    result = interrupted(service, "score_requests", "/request_log")
+    result = interrupted(service, "score_requests", f"/request_log/{LATER_HOUR}")
     assert_same(result, run_sql(streams_sql.SERVED_PREDICTIONS, awkward_dir))
     statuses = run_sql(scoring_sql.REQUEST_STATUSES, awkward_dir).select(["request_id", "status"])
     assert_same(service.request_log.read().select("request_id", "status"), statuses)
