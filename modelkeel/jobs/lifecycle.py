@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, fields
 from datetime import UTC, datetime, timedelta
 from typing import TypeVar
@@ -16,10 +18,13 @@ from modelkeel.errors import InputError, SettingsError
 from modelkeel.functions.clock import MINUTE, in_period_up_to, shift_time
 from modelkeel.jobs import releases
 from modelkeel.jobs.monitoring import retrain_on_drift
+from modelkeel.jobs.state_tables import configure_traffic
+from modelkeel.jobs.tracking import Run, log_runs
 from modelkeel.jobs.training import canary_version, train_and_deploy
 from modelkeel.operators import gates
 from modelkeel.operators.rollout import longest_rollout_minutes
-from modelkeel.settings import Settings
+from modelkeel.operators.runs import FAILED
+from modelkeel.settings import Settings, Tracking
 from modelkeel.sources.tables import newest_time, read_table
 from modelkeel.sources.workspace import Workspace
 
@@ -63,6 +68,19 @@ def with_one_retry(name: str, step: Callable[[], Result], delay: timedelta = RET
         return step()
 
 
+@contextmanager
+def _logging_failure(name: str, workspace: Workspace, tracking: Tracking) -> Iterator[None]:
+    """Put a step that fails for good in the run log, where the notification feed finds it."""
+    run = Run.start(tracking, name, uuid.uuid4().hex)
+    try:
+        yield
+    except Exception as error:
+        run.tags["error"] = repr(error)
+        run.finish(FAILED)
+        log_runs(workspace, [run])
+        raise
+
+
 def run_hour(
     platform: Platform,
     workspace: Workspace,
@@ -84,7 +102,8 @@ def run_hour(
     key, events = f"hour-{start:%Y%m%dT%H}", platform.stage_events
 
     def step(job: Callable[..., Result], *args, **kwargs) -> Result:
-        return with_one_retry(job.__name__, lambda: job(*args, **kwargs), retry_delay)
+        with _logging_failure(job.__name__, workspace, settings.tracking):
+            return with_one_retry(job.__name__, lambda: job(*args, **kwargs), retry_delay)
 
     trained = step(train_and_deploy, platform.training_rows, workspace, key, settings, events)
     drift = step(retrain_on_drift, platform.training_rows, platform.batch_rows, workspace, settings, events).first()
@@ -94,6 +113,8 @@ def run_hour(
     judged = step(releases.auto_promote, log, events, runs, fleet, workspace, key, settings.promotion, now=start)
     starts = judged.where("promote").select("model_id", F.lit(start).alias("started_at"))
     rollouts = step(releases.roll_out, log, fleet, workspace, key, settings.rollout, starts)
+    step(configure_traffic, _traffic_changes(releases.rollout_steps(workspace).read(key)), fleet, workspace, key)
+
     approved = rollouts.where(F.col("outcome") == "promote").select("model_id", "reached_at")
     promotions = step(releases.promote, fleet, events, workspace, key, approved)
     promoted = approved.join(promotions.where(F.col("outcome") == "promoted"), "model_id", "left_semi")
@@ -115,6 +136,11 @@ def _around(log: DataFrame, start: datetime, settings: Settings) -> DataFrame:
     return log.where(in_period_up_to(F.col("ts"), start + after, before + after))
 
 
+def _traffic_changes(steps: DataFrame) -> DataFrame:
+    """A rollout's steps as the calls that set canary traffic."""
+    return steps.withColumn("change_id", F.xxhash64("model_id", "started_at", "canary_percent")).drop("started_at")
+
+
 def _first_window_after(log: DataFrame, promoted: DataFrame) -> DataFrame:
     ts = F.col("ts")
     just_after = (ts > F.col("reached_at")) & (ts <= shift_time("reached_at", gates.GATE_WINDOW))

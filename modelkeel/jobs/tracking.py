@@ -42,6 +42,7 @@ class Run:
     run_name: str
     start_time: float
     end_time: float | None = None
+    status: str = runs.RUNNING
     params: dict[str, str] = field(default_factory=dict)
     metrics: dict[str, float | None] = field(default_factory=dict)
     tags: dict[str, str] = field(default_factory=dict)
@@ -53,15 +54,15 @@ class Run:
         run_id = hashlib.sha256(identity.encode()).hexdigest()[:32]
         return cls(run_id, tracking.experiment, tracking.model_id, run_name, time.time())
 
-    def finish(self) -> None:
+    def finish(self, status: str = runs.FINISHED) -> None:
         """Note that the run ends now."""
-        self.end_time = time.time()
+        self.end_time, self.status = time.time(), status
 
     def to_row(self) -> dict:
         """The run as a row of the run log; metrics without a value get no entry."""
         times = {name: datetime.fromtimestamp(getattr(self, name), UTC) for name in ("start_time", "end_time")}
         metrics = {name: float(value) for name, value in self.metrics.items() if value is not None}
-        return asdict(self) | times | {"metrics": metrics, "status": runs.FINISHED}
+        return asdict(self) | times | {"metrics": metrics}
 
 
 def log_runs(workspace: Workspace, finished: Sequence[Run]) -> None:

@@ -13,8 +13,9 @@ from modelkeel.functions.labels import is_probability
 from modelkeel.functions.numeric import is_finite
 from modelkeel.operators import psi
 from modelkeel.operators.distributions import if_comparable, ks_statistics, outside_shares, paired_ks, shape_distances
-from modelkeel.operators.features import feature_name, shift_features
+from modelkeel.operators.features import feature_name, shift_features, shifted_features
 from modelkeel.operators.ordered import Ordering, latest, remaining_sum, running_sum
+from modelkeel.operators.scaling import fit_statistics
 from modelkeel.session import materialize, side_by_side
 from modelkeel.settings import DriftRule
 from modelkeel.sources.tables import FEATURES
@@ -82,10 +83,18 @@ def summarise_scores(scores: DataFrame, rule: DriftRule = DriftRule(), batch: st
 def shift_backtest(
     rows: DataFrame, shifts: Sequence[float], rule: DriftRule = DriftRule(), features: Sequence[str] = FEATURES
 ) -> DataFrame:
-    """Score the data against shifted copies of itself, to see from what shift on the rule fires."""
-    copies = rows.withColumn("shift_size", F.explode(F.lit([float(shift) for shift in shifts])))
-    shifted = shift_features(copies, F.col("shift_size"), features)
-    return with_verdict(DriftCheck(rows, features).scores(shifted, "shift_size"), rule, "shift_size")
+    """Score the data against shifted copies of itself, to see from what shift on the rule fires.
+
+    The features that no shift touches equal the reference by construction, so they score 0 unsorted.
+    """
+    shifts, moved = [float(shift) for shift in shifts], shifted_features(features)
+    copies = rows.withColumn("shift_size", F.explode(F.lit(shifts)))
+    measured = DriftCheck(rows, moved).scores(shift_features(copies, F.col("shift_size"), features), "shift_size")
+    every_case = fit_statistics(rows, features).select("feature", "n", F.explode(F.lit(shifts)).alias("shift_size"))
+    untouched = F.when(~F.col("feature").isin(*moved) & (F.col("n") > 0), 0.0)
+    scores = every_case.join(measured, ["shift_size", "feature"], "left")
+    scores = scores.withColumns({name: F.coalesce(name, untouched) for name in ("ks", "psi")})
+    return with_verdict(scores, rule, "shift_size")
 
 
 def column_report(reference: DataFrame, batches: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -27,10 +27,14 @@ MAX_LOG_ODDS = 40.0
 
 @dataclass(frozen=True)
 class Outcomes:
-    """Scored, labelled rows. Rows with equal ``id_column``, if there is one, count once."""
+    """Scored, labelled rows. Rows with equal ``id_column``, if there is one, count once.
+
+    If the rows are costly to compute, ``like`` is a cheap frame with groups of about the same sizes.
+    """
 
     rows: DataFrame
     id_column: str | None = None
+    like: DataFrame | None = None
 
     @classmethod
     def from_log(cls, predictions: DataFrame) -> Outcomes:
@@ -39,7 +43,7 @@ class Outcomes:
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Outcomes:
         """The same outcomes with rows filtered or columns added."""
-        return replace(self, rows=change(self.rows))
+        return replace(self, rows=change(self.rows), like=None if self.like is None else change(self.like))
 
     def distinct(self, keys: Sequence[str]) -> DataFrame:
         """The keys, probability and target of each outcome, once."""
@@ -50,7 +54,8 @@ class Outcomes:
     def ranked(self, keys: Sequence[str], **scans) -> DataFrame:
         """``positives`` and ``negatives`` per group and probability, scanned by rising probability."""
         counts = self.distinct(keys).groupBy(*keys, "probability").agg(*_class_counts())
-        return Ordering.balanced(self.rows, keys, ["probability"]).scan(counts, **scans)
+        like = self.rows if self.like is None else self.like
+        return Ordering.balanced(like, keys, ["probability"]).scan(counts, **scans)
 
 
 def _class_counts() -> list[Column]:
@@ -98,7 +103,8 @@ def classification_metrics(outcomes: Outcomes, keys: Sequence[str]) -> DataFrame
 def auc_by_population(outcomes: Outcomes) -> DataFrame:
     """Exact AUC over all outcomes and over those of each route; always one row for each."""
     populations = F.array_compact(F.array(F.lit("all"), F.when(is_routed(), F.col("route"))))
-    spread = outcomes.transform(lambda rows: rows.withColumn("population", F.explode(populations)))
+    once = Outcomes(outcomes.distinct(["route"]), like=outcomes.rows)
+    spread = once.transform(lambda rows: rows.withColumn("population", F.explode(populations)))
     names = ({"population": name} for name in ("all", *ROUTES))
     expected = local_frame(outcomes.rows.sparkSession, names, "population string")
     found = expected.join(F.broadcast(classification_metrics(spread, ["population"])), "population", "left")

@@ -73,6 +73,11 @@ def assemble(rows: DataFrame, feature_order: Sequence[str]) -> DataFrame:
     return usable.select("row_id", F.array(*feature_order).alias("features"), F.col("target").alias("label"))
 
 
+def shifted_features(features: Sequence[str] = FEATURES) -> Sequence[str]:
+    """The features that ``shift_features`` moves: every other one, from the first."""
+    return features[::2]
+
+
 def shift_features(rows: DataFrame, shift: Column | float, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Add ``shift`` to every other feature, from the first: known drift to try a drift check on."""
-    return rows.withColumns({name: F.col(name) + shift for name in features[::2]})
+    """Add ``shift`` to half of the features: known drift to try a drift check on."""
+    return rows.withColumns({name: F.col(name) + shift for name in shifted_features(features)})

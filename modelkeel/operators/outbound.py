@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from modelkeel.functions.versions import folder_versions
 from modelkeel.operators import registry
 from modelkeel.operators.routing import DEFAULT_PERCENT, accepted_change
-from modelkeel.operators.runs import FINISHED, TRAIN, entries, is_drift_alarm
+from modelkeel.operators.runs import FAILED, FINISHED, KILLED, TRAIN, entries, is_drift_alarm
 
 
 def _sorted_entries(mapping: Column | str) -> Column:
@@ -74,7 +74,7 @@ def notifications(runs: DataFrame, events: DataFrame) -> DataFrame:
         return F.to_json(entries(**{name: value.cast("string") for name, value in values.items()})).alias("details")
 
     run_kind = (
-        F.when(F.col("status").isin("FAILED", "KILLED"), "run_failed")
+        F.when(F.col("status").isin(FAILED, KILLED), "run_failed")
         .when(is_drift_alarm(), "drift_detected")
         .when((F.col("run_name") == TRAIN) & (F.col("status") == FINISHED), "training_finished")
     )

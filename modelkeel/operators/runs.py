@@ -14,7 +14,7 @@ from modelkeel.operators.ordered import Ordering, following, previous
 from modelkeel.operators.telemetry import distinct_requests
 
 TRAIN, DRIFT_CHECK, INFERENCE = "train", "drift_check", "inference"
-FINISHED = "FINISHED"
+RUNNING, FINISHED, FAILED, KILLED = "RUNNING", "FINISHED", "FAILED", "KILLED"
 
 _REQUEST_RUN_PREFIX = f"{INFERENCE}-"
 _VALUE_TYPES = {"text": "string", "number": "double"}

@@ -17,14 +17,15 @@ from modelkeel.functions.histogram import LATENCY_BOUNDS, bucket_quantile
 from modelkeel.functions.numeric import finite_or_null, is_finite
 from modelkeel.functions.serving import is_success, label_or_none
 from modelkeel.operators.ordered import Ordering
+from modelkeel.operators.profiling import sketch_features, sketch_quantiles
 from modelkeel.operators.quantiles import exact_percentiles
 
 # Live rates move on as often as the service's metrics are scraped.
 SCRAPE_INTERVAL = timedelta(seconds=10)
 # A request logged later than this after its own time is late.
 MAX_LOG_DELAY = timedelta(minutes=10)
-# Estimated latency percentiles miss their rank by at most 1/LATENCY_ACCURACY of the requests.
-LATENCY_ACCURACY = 2000
+# A KLL sketch of this size misses a rank by under 0.04%, a fifth of the 0.2% that estimated latency allows.
+LATENCY_SKETCH_SIZE = 8192
 
 
 def distinct_requests(log: DataFrame, *columns: Column | str) -> DataFrame:
@@ -107,12 +108,12 @@ def bucketed_latency(log: DataFrame, length: timedelta = FIVE_MINUTES) -> DataFr
 
 
 def estimated_fleet_latency(log: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Hourly latency percentiles by route over all models, from summaries that merge across tasks."""
+    """Hourly latency percentiles by route over all models, from sketches that merge across tasks."""
     latencies = _latencies(log, floor_time("ts", HOUR).alias("hour_start")).distinct()
-    estimates = F.percentile_approx("value", [percent / 100 for percent in percents], LATENCY_ACCURACY)
-    return latencies.groupBy("hour_start", "route").agg(
-        F.count("*").alias("n"), *[estimates[place].alias(f"p{percent}_ms") for place, percent in enumerate(percents)]
-    )
+    sketches = sketch_features(latencies, ["hour_start", "route"], ["value"], LATENCY_SKETCH_SIZE)
+    estimates = sketch_quantiles(percent / 100 for percent in percents)
+    percentiles = [estimates[place].alias(f"p{percent}_ms") for place, percent in enumerate(percents)]
+    return sketches.select("hour_start", "route", "n", *percentiles)
 
 
 def fleet_rollup(log: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The exact results of ``drift`` in DuckDB SQL."""
 
-from modelkeel.plans.shared_sql import ACCEPTED_INSTANCES, long_form, utc_date, window
+from modelkeel.plans.shared_sql import ACCEPTED_INSTANCES, FEATURE_NAMES, long_form, utc_date, window
 
 _BATCH_VALUES = long_form("batch_rows", "batch_ts AS batch")
 
@@ -101,7 +101,8 @@ FROM (SELECT batch AS batch_ts, feature,
 
 _SHIFTED_VALUES = f"""(
     SELECT batch, feature, CASE WHEN feature[2:]::INT % 2 = 0 THEN v + batch ELSE v END AS v
-    FROM {long_form("training_rows")}, (SELECT unnest([0, 0.5, 0.7])::DOUBLE AS batch))"""
+    FROM ({long_form("training_rows")} UNION ALL SELECT unnest({FEATURE_NAMES}), NULL),
+         (SELECT unnest([0, 0.5, 0.7])::DOUBLE AS batch))"""
 SHIFT_BACKTEST = f"""{_comparison(_SHIFTED_VALUES)}
 SELECT batch AS shift_size, feature, ks, psi, drift_detected FROM scores"""
 

@@ -27,6 +27,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs repeat their plans per epoch or micro-batch, and would overflow the default of 100 compiled classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No stream here waits for a watermark to emit rows, so a micro-batch without data has nothing to do.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

@@ -12,7 +12,11 @@ from modelkeel.sources.tables import SCHEMAS
 
 
 class Workspace(Location):
-    """Everything the jobs write lies below this folder, which all executors must be able to reach."""
+    """Everything the jobs write lies below this folder, which all executors must be able to reach.
+
+    Telemetry, registry and releases cover the whole fleet. Examples and batches carry no model id,
+    so a workspace holds the data sets, features and drift checks of one model.
+    """
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Workspace:

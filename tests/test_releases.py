@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from modelkeel.errors import InputError
 from modelkeel.jobs import lifecycle, releases
+from modelkeel.jobs.state_tables import configure_traffic
 from modelkeel.operators.registry import current_versions
 from modelkeel.settings import Settings, Tracking, TrainingSettings
 from modelkeel.sources.tables import read_table
@@ -135,6 +136,9 @@ def test_the_hourly_chain_takes_each_model_as_far_as_it_deserves(spark, awkward_
         (5, 100, 3, 4, "rolled_back"),
     ]
     assert workspace.canaries(1).versions() == [2, 1]
+    assert workspace.run_log().where("status = 'FAILED'").select("run_name").collect() == [("guard_primaries",)]
+    traffic = configure_traffic(table(spark, "traffic_changes", []), deployments, workspace, "look")
+    assert [row.canary_percent for row in sorted(traffic.collect())] == [100, 10, 100, 100, 100]
     assert [len(folders) for _, folders in sorted(_production(workspace).items())] == [3, 2, 1, 2, 4]
     stages = current_versions(releases.current_events(events, workspace)).select("model_version", "stage")
     assert sorted(stages.collect()) == [(1, "Archived"), (2, "Staging"), (3, "Staging"), (4, "Production")]
