@@ -1,4 +1,4 @@
-"""Watching delivered batches: drift checks, reports, profiles, offline scores and retraining on drift."""
+"""Watching delivered batches: drift checks, reports, profiles and retraining on drift."""
 
 from __future__ import annotations
 
@@ -52,8 +52,8 @@ def monitor_drift(
 ) -> DataFrame:
     """Check each batch that isn't checked yet, and return the recorded verdict on every given batch.
 
-    A check leaves its scores, a profile of the batch, a run and two gauge samples. The scores are
-    stored first; the rest is derived from them, and made up for if a stopped run left it out.
+    A check leaves its scores, a profile of the batch, a run and two gauge samples. Run and gauges
+    are derived from the stored scores, and whatever a stopped run left out is made up for.
     """
     features = feature_columns(reference)
     require_columns(batches, ["batch_ts", *features], "the batches")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-from modelkeel.operators.ordered import Ordering, Scan, latest, running_sum, search_sorted
+from modelkeel.operators.ordered import Ordering, Scan, latest, running_sum, runs_as_generated_code, search_sorted
 
 MAX_BROADCAST_SETTING = "spark.modelkeel.maxHistoryBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 2**20
@@ -46,7 +46,7 @@ class History:
             *self.keys, self.on, *self.tie_breakers, F.struct(*self.values).alias("_known")
         )
         asked, n_known = lookups.distinct() if distinct else lookups, known.count()
-        if self._can_broadcast(n_known):
+        if self._can_broadcast(n_known) and runs_as_generated_code(lookups):
             answered = self._search(asked, known, n_known, inclusive)
         else:
             answered = self._merge(asked, lookups, known, id_column, inclusive)

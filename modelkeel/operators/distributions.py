@@ -44,10 +44,11 @@ def if_comparable(measure: Column) -> Column:
 
 
 def _stacked(reference: DataFrame, batches: DataFrame, batch: str, features: Sequence[str]) -> DataFrame:
-    """The batches and, under a null batch, the reference."""
+    """The rows that belong to a batch and, under a null batch, the reference data."""
     require_columns(reference, features, "the reference data")
     require_columns(batches, [batch, *features], "the batches")
-    return batches.select(batch, *features).unionByName(reference.select(*features), allowMissingColumns=True)
+    named = batches.select(batch, *features).where(F.isnotnull(batch))
+    return named.unionByName(reference.select(*features), allowMissingColumns=True)
 
 
 def _values(stacked: DataFrame, batch: str, features: Sequence[str]) -> DataFrame:

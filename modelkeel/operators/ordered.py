@@ -15,6 +15,7 @@ Small groups are never cut, and without large groups the plan is the plain windo
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
@@ -22,6 +23,7 @@ from enum import Enum, auto
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from modelkeel.functions.numeric import as_column
 from modelkeel.session import materialize
@@ -35,6 +37,9 @@ COMFORTABLE_SLICE_ROWS = 2_000_000
 MAX_SLICES = 200_000
 SAMPLES_PER_SLICE = 16
 
+# Room for the columns that a search adds to its rows.
+_SEARCH_FIELDS = 20
+
 
 class _Span(Enum):
     """Which rows of its group a row gathers from."""
@@ -201,6 +206,9 @@ class Ordering:
 
     def with_slice(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add ``_slice``, the number of the group's cut points before the row; "inner" keeps only cut groups."""
+        if not runs_as_generated_code(rows):
+            advice = "enable spark.sql.codegen.wholeStage or raise spark.sql.codegen.maxFields"
+            warnings.warn(f"Cutting large groups is slow without generated code: {advice}.", stacklevel=2)
         if self.keys:
             rows = join_per_slice(rows, self.cut_points, self.keys, how)
         else:
@@ -247,7 +255,7 @@ def search_sorted(
     """Replace a sorted ``array`` of at most ``longest`` elements by how many of them precede ``probe``.
 
     The binary search is unrolled into one projection per step, so it runs as generated code that
-    reads a broadcast array in place.
+    reads a broadcast array in place; see ``runs_as_generated_code``.
     """
     precedes = "<=" if inclusive else "<"
     rows = rows.withColumns({"_probe": probe, into: F.lit(0)})
@@ -258,6 +266,21 @@ def search_sorted(
     return rows.withColumn(into, F.explode(F.array(into))).drop(array, "_probe")
 
 
+def runs_as_generated_code(rows: DataFrame) -> bool:
+    """Whether Spark fuses a search on these rows into one loop. If not, it copies the array for every row."""
+    conf = rows.sparkSession.conf
+    spare_fields = int(conf.get("spark.sql.codegen.maxFields")) - _n_fields(rows.schema)
+    return conf.get("spark.sql.codegen.wholeStage").lower() == "true" and spare_fields >= _SEARCH_FIELDS
+
+
+def _n_fields(data_type: DataType) -> int:
+    if isinstance(data_type, StructType):
+        return sum(_n_fields(field.dataType) for field in data_type)
+    if isinstance(data_type, MapType):
+        return _n_fields(data_type.keyType) + _n_fields(data_type.valueType)
+    return _n_fields(data_type.elementType) if isinstance(data_type, ArrayType) else 1
+
+
 def _task_rows(spark: SparkSession, n_rows: int, is_one_group: bool) -> int:
     """The most rows of one group to leave to one task: few enough to occupy every core, but worth a task."""
     minimum = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))

@@ -92,9 +92,13 @@ class HourlyLog(_ParquetTable):
         """All rows."""
         return self._read_folders(self.location.names())
 
+    def is_empty(self) -> bool:
+        """Whether no row is stored yet."""
+        return not self.location.names()
+
     def earlier_rows(self, near: DataFrame, batch_id: int) -> DataFrame:
         """What micro-batches before ``batch_id`` stored in the hours that the rows of ``near`` lie in."""
-        if not self.location.names():
+        if self.is_empty():
             return self._read_folders([])
         touched = near.select(utc_date("ts"), utc_hour("ts")).distinct().collect()
         hours = [f"date={date}/hour={hour}" for date, hour in touched]

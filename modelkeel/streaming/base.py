@@ -5,10 +5,13 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from modelkeel.sources.stored import HourlyLog
 from modelkeel.sources.workspace import Workspace
 
+MAX_BROADCAST_IDS = 2_000_000
+
 
 class StreamJob(ABC):
     """A stream that ends in stored tables below its own folder of a workspace.
@@ -52,4 +55,10 @@ def first_arrivals(batch: DataFrame, batch_id: int, log: HourlyLog, id_column: s
     This catches a repeat however late it comes, where a watermark would have to forget ids or keep
     state forever. A repeat has the ``ts`` of its original, so only the hours at hand are looked up.
     """
-    return batch.distinct().join(log.earlier_rows(batch, batch_id).select(id_column), id_column, "left_anti")
+    if log.is_empty():
+        return batch.distinct()
+    known = log.earlier_rows(batch, batch_id).select(id_column)
+    if batch.count() <= MAX_BROADCAST_IDS:
+        # A live micro-batch is far smaller than the hours it touches, which are then scanned but not shuffled.
+        known = known.join(F.broadcast(batch.select(id_column)), id_column, "left_semi")
+    return batch.distinct().join(known.distinct(), id_column, "left_anti")

@@ -38,6 +38,14 @@ def test_scores_are_zero_without_drift_and_grow_with_a_shift(spark):
     assert (scores["same", "empty"]["ks"], scores["same", "empty"]["psi"]) == (None, None)
 
 
+def test_any_numeric_columns_and_any_batch_column_will_do(spark):
+    people = spark.range(100).selectExpr("int(id) AS age", "float(id) AS `net income`")
+    deliveries = people.selectExpr("age + 25 AS age", "`net income`", "explode(array(date'2025-03-04', NULL)) AS day")
+    scores = drift.DriftCheck(people, people.columns).scores(deliveries, batch="day")
+    (summary,) = drift.summarise_scores(scores, batch="day").collect()
+    assert (summary.ks_by_feature, summary.drift_detected) == (pytest.approx([0.25, 0]), True)
+
+
 def test_ks_is_symmetric_and_survives_an_increasing_change(spark):
     def ks(reference, batch):
         sides = _samples(spark, {"r": reference}), _samples(spark, {"b": batch})

@@ -101,6 +101,13 @@ def test_a_history_of_unknown_width_is_never_broadcast(spark):
     assert "Broadcast" not in physical_plan(joined)
 
 
+def test_rows_too_wide_for_generated_code_do_not_search_a_broadcast(spark):
+    history = History(spark.range(3).selectExpr("id AS key", "id AS ts", "id AS value"), ["key"], ["value"])
+    for width, searched in ((10, True), (120, False)):
+        lookups = spark.range(3).selectExpr("id", "id AS key", "id AS ts", *[f"id AS c{n}" for n in range(width)])
+        assert ("Broadcast" in physical_plan(history.look_up(lookups, "id"))) == searched
+
+
 def test_covering_max_equals_brute_force(spark):
     random = Random(3)
     starts = [random.randrange(70) for _ in range(60)]

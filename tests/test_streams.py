@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from modelkeel.operators.telemetry import is_late
 from modelkeel.plans import drift_sql, scoring_sql, streams_sql
 from modelkeel.sources.tables import read_table, stream_files
+from modelkeel.streaming import base
 from modelkeel.streaming.monitoring import CounterTotals, LiveAccuracy, LiveDrift
 from modelkeel.streaming.serving import ScoringService
 from modelkeel.streaming.traffic import LiveRequestRate, MetricsExport, RequestIngest, RollbackAlerts
@@ -70,6 +71,12 @@ def test_the_stream_ends_as_stated(interrupted, workspace, awkward_dir, job, nam
     assert_same(interrupted(job(workspace), name, stop, cut), run_sql(statement, awkward_dir))
 
 
+def test_repeats_are_found_in_micro_batches_too_large_to_broadcast(interrupted, workspace, awkward_dir, monkeypatch):
+    monkeypatch.setattr(base, "MAX_BROADCAST_IDS", 0)
+    result = interrupted(MetricsExport(workspace), "request_log", "/series/")
+    assert_same(result, run_sql(streams_sql.EXPORTED_SERIES, awkward_dir))
+
+
 def test_the_live_rate_drops_and_counts_late_requests(spark, interrupted, workspace, awkward_dir):
     job = LiveRequestRate(workspace)
     result = interrupted(job, "request_log", "/dropped/", _halves_as_logged)
