@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from modelkeel.errors import InputError
 from modelkeel.functions.clock import utc_date
+from modelkeel.functions.flags import as_flag
 from modelkeel.jobs.tracking import Run
 from modelkeel.jobs.training import canary_version, run_folder, train_and_deploy
 from modelkeel.operators import drift, profiling, runs
@@ -85,7 +86,7 @@ def _check_runs(checked: DataFrame, tracking: Tracking) -> DataFrame:
         at=F.lit(datetime.now(UTC)),
         params={"batch_id": batch_id()},
         metrics={name: F.col(name) for name in drift.DRIFT_GAUGES},
-        tags={"drift_detected": F.initcap(F.col("drift_detected").cast("string"))},
+        tags={"drift_detected": as_flag(F.col("drift_detected"))},
     )
 
 

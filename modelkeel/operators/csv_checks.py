@@ -19,13 +19,13 @@ from modelkeel.sources.tables import FEATURES
 DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 # The usual spelling of a number, which is too short to overflow.
 PLAIN_DECIMAL = r"-?+[0-9]{1,99}+\.?+[0-9]{0,99}+"
-# How a missing value may be written, in lower case.
-MISSING = ("", "nan")
+# A missing value: nothing, or NaN in any case.
+MISSING = r"(?i:nan)?"
 
 
 def _is_acceptable(field: Column) -> Column:
     text = F.trim(field)
-    is_missing = F.lower(text).isin(*MISSING)
+    is_missing = text.rlike(rf"\A{MISSING}\z")
     return F.when(text.rlike(rf"\A{DECIMAL}\z"), is_finite(text.try_cast("double"))).otherwise(is_missing)
 
 
@@ -37,7 +37,8 @@ def check_lines(lines: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
     features and ``target``. Fields are split at every comma; spaces around them are ignored. One
     pattern passes the usual line, and only the others are looked at field by field.
     """
-    width, fields, usual, verdict = len(features), F.col("_fields"), F.col("_usual"), F.col("verdict")
+    width = len(features)
+    fields, usual, verdict = F.col("_fields"), F.col("_usual"), F.col("verdict")
     first_bad = F.array_position(F.transform(F.slice(fields, 1, width), _is_acceptable), False).cast("int") - 1
     culprit = F.when(verdict == "bad_number", feature_name(features)).when(verdict == "bad_target", "target")
     judged = (

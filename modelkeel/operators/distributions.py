@@ -8,7 +8,7 @@ batch's values alone. The work is at most one sort of both sides, whatever the n
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,13 +28,11 @@ KS_QUANTILES = 250
 KS_SKETCH_SIZE = 4096
 
 
-def value_ordering(
-    rows: DataFrame, features: Sequence[str], min_slices: Callable[[int], int] = lambda n_rows: 1
-) -> Ordering:
-    """The ordering of a wide table's values within each feature; ``min_slices`` is told the table's size."""
-    n_rows, values = rows.count(), finite_values(rows, [], features)
+def value_ordering(rows: DataFrame, features: Sequence[str], n_rows: int, min_slices: int = 1) -> Ordering:
+    """The ordering of the values within each feature, for a wide table of ``n_rows`` rows."""
+    values = finite_values(rows, [], features)
     return Ordering.balanced(
-        values, ["feature_no"], ["value"], n_rows=n_rows, copies=len(features), min_slices=min_slices(n_rows)
+        values, ["feature_no"], ["value"], n_rows=n_rows, copies=len(features), min_slices=min_slices
     )
 
 
@@ -93,9 +91,10 @@ def ks_statistics(
 ) -> DataFrame:
     """Per batch and ``feature_no``: both sizes and the exact two-sample ``ks``; null if a side has no value."""
     stacked = _stacked(reference, batches, batch, features)
+    n_rows = stacked.count()
     values = _values(stacked, batch, features)
     # Without drift the statistic is near 1/sqrt(n), and bands must be finer than that to be ruled out.
-    ordering = value_ordering(stacked, features, lambda n_rows: 2 * math.isqrt(n_rows))
+    ordering = value_ordering(stacked, features, n_rows, min_slices=2 * math.isqrt(n_rows))
     if ordering.is_cut:
         steps = _decisive_steps(ordering.with_slice(values).withColumnRenamed("_slice", "band"), batch)
     else:
@@ -149,6 +148,7 @@ def shape_distances(
     are null if a side has no finite value.
     """
     stacked = _stacked(reference, batches, batch, features)
+    n_rows = stacked.count()
     counts = _frequencies(_values(stacked, batch, features), batch, "feature_no", "value")
     deviation = F.sqrt("variance").alias("reference_std")
     spreads = pin(moments(reference, [], features).select("feature_no", "mean", deviation))
@@ -157,7 +157,7 @@ def shape_distances(
         *counts.columns, (F.col("value") - F.col("mean")).alias("x")
     )
     of_reference = F.isnull(batch) & (F.col("n") > 0)
-    scanned = value_ordering(stacked, features).scan(
+    scanned = value_ordering(stacked, features, n_rows).scan(
         centred,
         **_distribution_scans(batch),
         x_up_to=running_sum(F.when(of_reference, F.col("n") * F.col("x")).otherwise(0)),

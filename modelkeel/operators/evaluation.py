@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from modelkeel.functions.labels import DECISION_THRESHOLD, cross_entropy, is_label, is_probability, predicted_label
 from modelkeel.functions.numeric import all_of, at_least, share
 from modelkeel.functions.serving import ROUTES, is_routed, on_route
-from modelkeel.operators.ordered import Ordering, group_sum, running_sum
+from modelkeel.operators.ordered import Ordering, Scan, group_sum, running_sum
 from modelkeel.session import local_frame, materialize
 from modelkeel.settings import PromotionRule
 
@@ -51,7 +51,7 @@ class Outcomes:
             return self.rows.select(*keys, "probability", "target")
         return self.rows.select(self.id_column, *keys, "probability", "target").distinct()
 
-    def ranked(self, keys: Sequence[str], **scans) -> DataFrame:
+    def ranked(self, keys: Sequence[str], **scans: Scan) -> DataFrame:
         """``positives`` and ``negatives`` per group and probability, scanned by rising probability."""
         counts = self.distinct(keys).groupBy(*keys, "probability").agg(*_class_counts())
         like = self.rows if self.like is None else self.like

@@ -45,7 +45,7 @@ def exact_bins(reference: DataFrame, features: Sequence[str] = FEATURES) -> Data
     The histogram needs no pass of its own: it follows from the number of values below each cut.
     """
     require_columns(reference, features, "the reference data")
-    ordering = value_ordering(reference, features, lambda n_rows: DECILE_SLICES)
+    ordering = value_ordering(reference, features, reference.count(), DECILE_SLICES)
     found = sorted(exact_percentiles(finite_values(reference, [], features), ordering, DECILES).collect())
     records = []
     for deciles in batched(found, len(DECILES)):

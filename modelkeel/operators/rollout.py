@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.functions.clock import HOUR, MINUTE, floor_time, shift_time, steps_between
+from modelkeel.functions.flags import says_true
 from modelkeel.operators.telemetry import sliding_outcomes
 from modelkeel.settings import RolloutRule
 
@@ -66,12 +67,12 @@ def climb_ladder(
         .agg(F.sort_array(F.collect_list(minute)).alias("passes"))
     )
 
-    def take_step(taken, passed):
+    def take_step(taken: Column, passed: Column) -> Column:
         waiting_since = F.coalesce(F.try_element_at(taken, F.lit(-1)) + 1, F.lit(0))
         in_time = (F.size(taken) < len(rule.ladder)) & (passed <= waiting_since + rule.patience_minutes)
         return F.when(in_time, F.array_append(taken, passed)).otherwise(taken)
 
-    def describe_step(passed, rung):
+    def describe_step(passed: Column, rung: Column) -> Column:
         percent = F.get(F.lit(list(rule.ladder)), rung)
         return F.struct(percent.alias("canary_percent"), shift_time("started_at", MINUTE, passed).alias("ts"))
 
@@ -80,7 +81,7 @@ def climb_ladder(
     last_step = F.try_element_at("steps", F.lit(-1))
     outcome = (
         F.when(F.size("steps") < len(rule.ladder), "timed_out")
-        .when(F.lower("promote_approved") == "true", "promote")
+        .when(says_true(F.col("promote_approved")), "promote")
         .otherwise("not_approved")
     )
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelkeel.functions.clock import seconds_between
+from modelkeel.functions.flags import says_true
 from modelkeel.functions.numeric import finite_or_null
 from modelkeel.functions.serving import is_success
 from modelkeel.operators.ordered import Ordering, following, previous
@@ -17,7 +18,6 @@ TRAIN, DRIFT_CHECK, INFERENCE = "train", "drift_check", "inference"
 RUNNING, FINISHED, FAILED, KILLED = "RUNNING", "FINISHED", "FAILED", "KILLED"
 
 _REQUEST_RUN_PREFIX = f"{INFERENCE}-"
-_VALUE_TYPES = {"text": "string", "number": "double"}
 
 
 def entries(**values: Column) -> Column:
@@ -61,7 +61,7 @@ def as_runs(
 
 def is_drift_alarm() -> Column:
     """Whether a run is a drift check that found drift."""
-    return (F.col("run_name") == DRIFT_CHECK) & (F.lower(F.col("tags")["drift_detected"]) == "true")
+    return (F.col("run_name") == DRIFT_CHECK) & says_true(F.col("tags")["drift_detected"])
 
 
 def _finished_training() -> Column:
@@ -91,11 +91,9 @@ def layout_summary(runs: DataFrame) -> DataFrame:
     """Each experiment's training runs by network layout, with the best finished run of each."""
     layout = F.coalesce(F.col("params")["hidden_units"], F.lit("none")).alias("hidden_units")
     finished = F.col("status") == FINISHED
-    score, auc = F.when(finished, finite_or_null(F.col("metrics")["test_auc"])), F.col("auc")
-    trained = runs.where(F.col("run_name") == TRAIN).select(
-        "experiment", layout, "run_id", "status", score.alias("auc")
-    )
-    return trained.groupBy("experiment", "hidden_units").agg(
+    auc = F.when(finished, finite_or_null(F.col("metrics")["test_auc"]))
+    trainings = runs.where(F.col("run_name") == TRAIN)
+    return trainings.groupBy("experiment", layout).agg(
         F.count("*").alias("n_runs"),
         F.count_if(finished).alias("n_finished"),
         F.count(auc).alias("n_scored"),
@@ -108,27 +106,31 @@ def layout_summary(runs: DataFrame) -> DataFrame:
 def _differences(pairs: DataFrame) -> DataFrame:
     """One row per entry of either run, for rows that hold two runs as the structs ``a`` and ``b``."""
 
-    def compared(kind: str, field: str, prefix: str) -> Column:
-        names = [F.coalesce(F.map_keys(f"{side}.{field}"), F.array()) for side in "ab"]
-
-        def entry(name: Column) -> Column:
-            values = {f"{each}_{side}": F.lit(None).cast(_VALUE_TYPES[each]) for each in _VALUE_TYPES for side in "ab"}
-            values |= {f"{prefix}_{side}": F.col(side)[field][name] for side in "ab"}
-            fields = {"kind": F.lit(kind), "entry_name": name} | values
-            return F.struct(*[value.alias(key) for key, value in fields.items()])
-
-        return F.transform(F.array_union(*names), entry)
+    def names_in(field: str) -> Column:
+        return F.array_union(*[F.coalesce(F.map_keys(f"{run}.{field}"), F.array()) for run in ("a", "b")])
 
-    both_kinds = F.concat(compared("param", "params", "text"), compared("metric", "metrics", "number"))
-    in_a, in_b = (F.col(f"text_{side}").isNotNull() | F.col(f"number_{side}").isNotNull() for side in "ab")
-    same = F.col("text_a").eqNullSafe(F.col("text_b")) & F.col("number_a").eqNullSafe(F.col("number_b"))
-    difference = F.when(~in_a, "added").when(~in_b, "removed").when(same, "same").otherwise("changed")
-    return (
-        pairs.withColumns({"run_a": F.col("a.run_id"), "run_b": F.col("b.run_id")})
-        .select("model_id", "run_a", "run_b", F.inline(both_kinds))
-        .where(in_a | in_b)
-        .withColumns({"delta": F.col("number_b") - F.col("number_a"), "difference": difference})
+    is_param, name = F.col("kind") == "param", F.col("entry_name")
+    listed = (
+        pairs.withColumn("kind", F.explode(F.lit(["param", "metric"])))
+        .withColumn("entry_name", F.explode(F.when(is_param, names_in("params")).otherwise(names_in("metrics"))))
+        .select(
+            "model_id",
+            F.col("a.run_id").alias("run_a"),
+            F.col("b.run_id").alias("run_b"),
+            "kind",
+            name,
+            F.when(is_param, F.col("a.params")[name]).alias("text_a"),
+            F.when(is_param, F.col("b.params")[name]).alias("text_b"),
+            F.when(~is_param, F.col("a.metrics")[name]).alias("number_a"),
+            F.when(~is_param, F.col("b.metrics")[name]).alias("number_b"),
+        )
     )
+    in_a = F.isnotnull("text_a") | F.isnotnull("number_a")
+    in_b = F.isnotnull("text_b") | F.isnotnull("number_b")
+    same = F.equal_null("text_a", "text_b") & F.equal_null("number_a", "number_b")
+    difference = F.when(~in_a, "added").when(~in_b, "removed").when(same, "same").otherwise("changed")
+    delta = F.col("number_b") - F.col("number_a")
+    return listed.where(in_a | in_b).withColumns({"delta": delta, "difference": difference})
 
 
 def compare_successive(runs: DataFrame) -> DataFrame:

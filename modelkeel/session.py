@@ -1,4 +1,4 @@
-"""The Spark session, its shared scratch storage, and frames that are small by construction."""
+"""The Spark session, its shared scratch storage, and helpers for how frames are computed."""
 
 from __future__ import annotations
 
