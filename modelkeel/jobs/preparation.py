@@ -11,7 +11,7 @@ from modelkeel.operators.csv_checks import check_lines
 from modelkeel.operators.features import feature_columns
 from modelkeel.operators.scaling import STATISTICS_SCHEMA, Scaler, fit_statistics, require_standardised
 from modelkeel.operators.splitting import audit_splits, require_disjoint, train_rows, with_dense_ids, with_split
-from modelkeel.session import materialize, side_by_side
+from modelkeel.session import materialize, on_all_cores, side_by_side
 from modelkeel.settings import SplitShares
 from modelkeel.sources.csv_files import read_csv, write_csv
 from modelkeel.sources.models import save_scaler
@@ -55,7 +55,8 @@ def sort_lines(
     typed = VersionedTable(workspace / "accepted_lines", f"{_LINE_FIELDS}, {values}")
     quarantine = VersionedTable(workspace / "rejected_lines", f"{_LINE_FIELDS}, bad_column string, line_text string")
     good = F.col("verdict") == "ok"
-    checked = materialize(check_lines(lines, features).withColumn("line_text", F.when(~good, F.col("line_text"))))
+    judged = check_lines(on_all_cores(lines, lines.count()), features)
+    checked = materialize(judged.withColumn("line_text", F.when(~good, F.col("line_text"))))
     accepted, rejected = side_by_side(
         workspace.spark, lambda: typed.replace(checked.where(good)), lambda: quarantine.replace(checked.where(~good))
     )

@@ -19,7 +19,7 @@ from modelkeel.operators.features import finite_values, long_form
 from modelkeel.operators.ordered import Ordering, Scan, group_sum, join_per_slice, running_sum, tied_sum
 from modelkeel.operators.profiling import sketch_features, sketch_quantiles
 from modelkeel.operators.scaling import moments
-from modelkeel.session import materialize, pin
+from modelkeel.session import materialize, on_all_cores, pin
 from modelkeel.sources.tables import FEATURES, require_columns
 
 # Each side of an estimated KS stands as this many quantiles, which costs at most 0.002 per side. They
@@ -92,7 +92,7 @@ def ks_statistics(
     """Per batch and ``feature_no``: both sizes and the exact two-sample ``ks``; null if a side has no value."""
     stacked = _stacked(reference, batches, batch, features)
     n_rows = stacked.count()
-    values = _values(stacked, batch, features)
+    values = _values(on_all_cores(stacked, n_rows), batch, features)
     # Without drift the statistic is near 1/sqrt(n), and bands must be finer than that to be ruled out.
     ordering = value_ordering(stacked, features, n_rows, min_slices=2 * math.isqrt(n_rows))
     if ordering.is_cut:

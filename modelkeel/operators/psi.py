@@ -16,7 +16,7 @@ from modelkeel.operators.distributions import if_comparable, value_ordering
 from modelkeel.operators.features import feature_name, finite_values, long_form
 from modelkeel.operators.profiling import sketch_features, sketch_quantiles
 from modelkeel.operators.quantiles import exact_percentiles
-from modelkeel.session import local_frame, pin
+from modelkeel.session import local_frame, on_all_cores, pin
 from modelkeel.sources.tables import FEATURES, require_columns
 
 DECILES = tuple(range(0, 101, 10))
@@ -45,8 +45,10 @@ def exact_bins(reference: DataFrame, features: Sequence[str] = FEATURES) -> Data
     The histogram needs no pass of its own: it follows from the number of values below each cut.
     """
     require_columns(reference, features, "the reference data")
-    ordering = value_ordering(reference, features, reference.count(), DECILE_SLICES)
-    found = sorted(exact_percentiles(finite_values(reference, [], features), ordering, DECILES).collect())
+    n_rows = reference.count()
+    ordering = value_ordering(reference, features, n_rows, DECILE_SLICES)
+    values = finite_values(on_all_cores(reference, n_rows), [], features)
+    found = sorted(exact_percentiles(values, ordering, DECILES).collect())
     records = []
     for deciles in batched(found, len(DECILES)):
         record = _cuts_record(deciles[0].feature_no, [row.percentile for row in deciles])

@@ -20,6 +20,9 @@ from modelkeel.errors import SettingsError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# About how many rows of a wide table a Parquet row group holds.
+ROW_GROUP_ROWS = 250_000
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -78,6 +81,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def on_all_cores(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Deal a mid-sized table out to all cores before work that costs far more per row than a shuffle.
+
+    A row group is read by one task, so a table of only a few leaves most cores idle. Smaller tables
+    aren't worth the shuffle and larger ones don't need it; both are returned as they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if ROW_GROUP_ROWS / 4 < n_rows < ROW_GROUP_ROWS * cores / 2 else rows
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at once, so that one's idle cores serve the others, and return their results.
 

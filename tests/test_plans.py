@@ -8,6 +8,7 @@ from modelkeel.operators import gates
 from modelkeel.operators.csv_checks import check_lines
 from modelkeel.operators.requests import answer
 from modelkeel.plans import evaluation, preparation, registry, runs, scoring, telemetry
+from modelkeel.session import on_all_cores
 from modelkeel.sources.models import load_served
 from modelkeel.sources.tables import read_table, read_tables
 from tests.helpers import at, physical_plan
@@ -47,6 +48,11 @@ def test_lines_and_requests_are_handled_where_they_are_read(spark, tiny_dir):
     assert physical_plan(answered).count("from_json") == 1
 
 
+def test_only_mid_sized_tables_are_dealt_out_to_all_cores(spark):
+    rows = spark.range(10)
+    assert [_shuffles(on_all_cores(rows, n_rows)) for n_rows in (10**3, 10**5, 10**10)] == [0, 1, 0]
+
+
 def test_scans_read_only_what_is_needed(spark, tiny_dir):
     share = telemetry.traffic_share(spark, tiny_dir)
     assert "EqualNullSafe(status,200)" in _lines(share, "PushedFilters")
