@@ -4,18 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelkeel.jobs.features import load_offline_store, materialize_features
 from modelkeel.operators.feature_store import lookup_freshness, point_in_time_features
-from modelkeel.sources.tables import read_table, read_tables
+from modelkeel.sources.tables import read_checked, read_tables, table_path
 from modelkeel.sources.workspace import Workspace
 
 
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_checked(spark, table_path(data_dir, "batch_rows"), "batch_rows")
+
+
 def feature_materialize_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of each entity's newest features, after all batches are merged into it."""
-    return materialize_features(read_table(spark, data_dir, "batch_rows"), Workspace.scratch(spark, "features"))
+    return materialize_features(_deliveries(spark, data_dir), Workspace.scratch(spark, "features"))
 
 
 def feature_offline_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature history by event date, after all batches and their corrections are merged into it."""
-    return load_offline_store(read_table(spark, data_dir, "batch_rows"), Workspace.scratch(spark, "features"))
+    return load_offline_store(_deliveries(spark, data_dir), Workspace.scratch(spark, "features"))
 
 
 def feature_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from modelkeel.jobs import preparation
 from modelkeel.operators import features, scaling
 from modelkeel.sources.models import load_primary
-from modelkeel.sources.tables import FEATURES, read_table, read_tables
+from modelkeel.sources.tables import FEATURES, read_checked, read_table, read_tables, table_path
 from modelkeel.sources.workspace import Workspace
 
 
@@ -39,7 +39,7 @@ def scale_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def scale_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered rows, standardised with the production model's scaler."""
     scaler = load_primary(read_table(spark, data_dir, "served_models")).scaler
-    rows = read_table(spark, data_dir, "batch_rows")
+    rows = read_checked(spark, table_path(data_dir, "batch_rows"), "batch_rows")
     return scaler.standardise(rows).select("record_id", "batch_ts", *FEATURES, "target")
 
 
