@@ -31,6 +31,7 @@ _OPTIONS = {
     "run_key": {"required": True, "help": "names this run; the same key resumes it instead of repeating it"},
     "apply": {"action": "store_true", "help": "act on the decisions; without it they are only recorded"},
     "only": {"type": int, "nargs": "+", "metavar": "MODEL_ID", "help": "move just these models, not the whole fleet"},
+    "run_ids": {"nargs": 2, "required": True, "metavar": ("A", "B"), "help": "the runs to compare"},
     "released": {"action": "store_true", "help": "use the models trained and promoted in the workspace"},
     "csv_folder": {"help": "read the CSV files below this folder instead of a table of lines"},
     "hour": {"type": _utc_time, "help": "the hour to run, such as 2025-03-04T02 (default: the request log's last)"},
@@ -125,5 +126,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if getattr(options, "output", None):
         result.write.parquet(options.output)
     else:
-        result.show()
+        result.show(truncate=40)
     return 0

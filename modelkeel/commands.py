@@ -21,6 +21,8 @@ from modelkeel.jobs import (
     tracking,
     training,
 )
+from modelkeel.operators.outbound import notifications
+from modelkeel.operators.runs import compare_two
 from modelkeel.session import local_frame
 from modelkeel.settings import Settings
 from modelkeel.sources.csv_files import read_lines
@@ -54,6 +56,15 @@ class Call:
     def __getitem__(self, table: str) -> DataFrame:
         return read_checked(self.spark, self.path(table), table)
 
+    def optional(self, table: str) -> DataFrame | None:
+        """The table if it is named by its own option or lies in ``--data``, else None."""
+        in_data = self.options.data and Location(self.spark, table_path(self.options.data, table)).exists()
+        return self[table] if in_data or getattr(self.options, table) else None
+
+    def runs(self) -> DataFrame:
+        """The given runs and those that jobs have logged in this workspace."""
+        return self["runs"].unionByName(self.workspace.job_runs.read())
+
     def lines(self) -> DataFrame:
         """The CSV lines, from real files if a folder of them is given."""
         folder = self.options.csv_folder
@@ -142,10 +153,11 @@ def load_feature_history(call: Call) -> DataFrame:
     return features.load_offline_store(call["batch_rows"], call.workspace)
 
 
-@command("training_rows", "tracking split training", "run_key")
+@command("training_rows stage_events", "tracking split training", "run_key")
 def train(call: Call) -> DataFrame:
     """Train, export and register the next canary version."""
-    run = training.train_and_deploy(call["training_rows"], call.workspace, call.options.run_key, call.settings)
+    events = call.optional("stage_events")
+    run = training.train_and_deploy(call["training_rows"], call.workspace, call.options.run_key, call.settings, events)
     return training.holdout_report(call.workspace, run)
 
 
@@ -187,10 +199,11 @@ def profile(call: Call) -> DataFrame:
     return monitoring.daily_profiles(call["batch_rows"], call.workspace)
 
 
-@command("training_rows batch_rows", "tracking drift split training")
+@command("training_rows batch_rows stage_events", "tracking drift split training")
 def retrain(call: Call) -> DataFrame:
     """Train a new canary if the newest batch has drifted."""
-    return monitoring.retrain_on_drift(call["training_rows"], call["batch_rows"], call.workspace, call.settings)
+    inputs = (call["training_rows"], call["batch_rows"])
+    return monitoring.retrain_on_drift(*inputs, call.workspace, call.settings, call.optional("stage_events"))
 
 
 @command("training_rows", "tracking drift split training", "run_key")
@@ -225,6 +238,19 @@ def log_inference(call: Call) -> DataFrame:
     return tracking.log_inference_runs(call["request_log"], call.workspace, call.options.run_key, owner)
 
 
+@command("runs", options="run_ids")
+def compare_runs(call: Call) -> DataFrame:
+    """Show two runs against each other, parameter by parameter and metric by metric."""
+    return compare_two(call.runs(), *call.options.run_ids)
+
+
+@command("runs stage_events")
+def list_notifications(call: Call) -> DataFrame:
+    """Show the newest failures, drift alarms, trainings, promotions and rollbacks, this workspace's included."""
+    events = releases.current_events(call["stage_events"], call.workspace)
+    return notifications(call.runs(), events).orderBy("ts", ascending=False)
+
+
 @command("metric_samples")
 def refresh_dashboard(call: Call) -> DataFrame:
     """Replace the dashboard's panels by those of the last hour."""
@@ -267,8 +293,7 @@ def roll_back(call: Call) -> DataFrame:
 @command("request_log stage_events runs deployments", "tracking promotion", "run_key apply")
 def auto_promote(call: Call) -> DataFrame:
     """Judge every canary and, with --apply, promote those that pass."""
-    runs = call["runs"].unionByName(call.workspace.job_runs.read())
-    inputs = (call["request_log"], call["stage_events"], runs, call.fleet())
+    inputs = (call["request_log"], call["stage_events"], call.runs(), call.fleet())
     rule = call.settings.promotion
     return releases.auto_promote(*inputs, call.workspace, call.options.run_key, rule, call.options.apply)
 

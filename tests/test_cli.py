@@ -67,3 +67,15 @@ def test_models_go_from_training_through_promotion_and_rollback_to_serving(spark
     assert load_served(released_models(workspace, 9000)) == expected
     responses = spark.read.parquet(str(tmp_path / "streams/scoring/responses"))
     assert {row.route for row in responses.collect()} == {"primary", "canary"}
+
+
+def test_a_training_continues_the_registry_and_shows_up_in_reports(spark, awkward_dir, tmp_path, capsys):
+    def run(line):
+        assert cli.main([*line.split(), "--data", awkward_dir, "--workspace", str(tmp_path)]) == 0
+        return capsys.readouterr().out
+
+    run("train --run-key slot --model-id 1 --epochs 1 --hidden-units 4")
+    (registered,) = Workspace(spark, tmp_path).stage_log.read().where("stage = 'Staging'").collect()
+    assert registered.model_version == 7
+    assert f"run-{registered.run_id}" in run("list-notifications")
+    assert "learning_rate" in run(f"compare-runs --run-ids run-1 {registered.run_id}")
