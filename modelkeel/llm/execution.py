@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,15 +27,21 @@ def n_groups(spark: SparkSession, total: int, per_group: int) -> int:
     return max(spark.sparkContext.defaultParallelism, -(-total // per_group))
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into the shared folder, and have Spark free the shuffle files that led there."""
-    conf = rows.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP_SETTING)
-    conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, not whenever they are collected as garbage."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive executors, and free what led there."""
+    with freeing_shuffles(rows.sparkSession):
+        return materialize(rows)
 
 
 def n_salts(spark: SparkSession, n_rows: str) -> Column:
