@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelkeel.llm import bpe, exact_dedup, packing
+from modelkeel.llm import bpe, exact_dedup, jaccard, licenses, line_dedup, packing, quality, substrings, top_k, warc
 from modelkeel.llm.corpus import read_corpus
+from modelkeel.llm.execution import stored
 from modelkeel.llm.token_ids import ID_TYPE, tokenizer_file
+from modelkeel.session import scratch_path
 
 BYTE_RANKS_FILE = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
@@ -24,6 +26,23 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 100, the ten others with the highest quantised inner product."""
+    vectors = top_k.quantize(read_corpus(spark, data_dir, "embeddings"))
+    return top_k.top_k(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences whose notices each document holds, and the best matching one."""
+    best = F.get("matches", 0)
+    return licenses.scan_licenses(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        best["license"].alias("license"),
+        best["containment"].alias("containment"),
+        F.sort_array(F.col("matches.license")).alias("licenses"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens: where each piece lies, and a checksum of its ids."""
     pieces = packing.cut_into_pieces(read_corpus(spark, data_dir), tokenizer_file(WORD_TOKENIZER_FILE))
@@ -31,6 +50,51 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 50-byte string that an earlier document holds: what each document loses, and what it keeps."""
+    cut = substrings.remove_repeats(read_corpus(spark, data_dir).select("doc_id", "text"), whole_characters=False)
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select(
+        "doc_id",
+        (F.length("text") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name for every document the one that stays of those with the same text, white space aside."""
     return exact_dedup.find_copies(read_corpus(spark, data_dir))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as deduplicated web archives, read these back, and say how each page is stored."""
+    folder = scratch_path(spark, "archives")
+    warc.write_archives(warc.captures_of(read_corpus(spark, data_dir, "pages")), folder)
+    records = warc.resolve_revisits(warc.read_archives(spark, folder, with_content=False))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of 0.85 or more between their 4-word shingles."""
+    return jaccard.find_near_copies(read_corpus(spark, data_dir), shingle_words=4, similarity=0.85)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality by a classifier that never saw the labels of a held-out third."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    measured = stored(read_corpus(spark, data_dir).select("doc_id", quality.text_statistics().alias("statistics")))
+    model = quality.fit_quality_model(measured, read_corpus(spark, data_dir, "labels").where(~held_out))
+    scored = measured.select("doc_id", held_out.alias("held_out"), model.score("statistics").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.ACCEPTED_FROM).cast("int"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop every line that an earlier document holds: how many each document loses, and what it keeps."""
+    return line_dedup.drop_repeated_lines(read_corpus(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        "n_lines",
+        F.size("dropped_lines").cast("long").alias("n_dropped"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
