@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from modelkeel.operators.registry import current_versions
 from modelkeel.operators.routing import DEFAULT_PERCENT, accepted_change, rejection_reason
 from modelkeel.session import materialize
-from modelkeel.sources.stored import AppendLog, VersionedTable
+from modelkeel.sources.stored import AppendLog, VersionedTable, by_hash
 from modelkeel.sources.tables import SCHEMAS
 from modelkeel.sources.workspace import Workspace
 
+# A load reads and rewrites only the buckets of the models that it mentions.
+REGISTRY_BUCKETS = 16
+
 
 def registry_table(workspace: Workspace) -> VersionedTable:
     """One row per model version."""
@@ -19,6 +22,7 @@ def registry_table(workspace: Workspace) -> VersionedTable:
         workspace / "registry/versions",
         "model_id bigint, model_version int, stage string, run_id string, created_at timestamp, "
         "updated_at timestamp, n_events bigint",
+        by_hash("model_id", REGISTRY_BUCKETS),
     )
 
 
@@ -33,15 +37,17 @@ def merge_stage_events(events: DataFrame, workspace: Workspace, run_key: str) ->
     A late promotion can change the fate of other versions, so the events are kept too, and the
     models that a load mentions are derived afresh from theirs. All other models are left alone.
     """
-    log, table = AppendLog(workspace / "registry/events", SCHEMAS["stage_events"]), registry_table(workspace)
+    table = registry_table(workspace)
+    log = AppendLog(workspace / "registry/events", SCHEMAS["stage_events"], table.partition)
     log.append(events, run_key)
     for load in _unmerged(log, table):
-        relevant = log.read()
-        if table.loads():
+        if table.is_empty():
+            relevant = log.read()
+        else:
             # Once stored, the list has a known size, so Spark can broadcast it or else split a skewed join.
             mentioned = materialize(log.read(load).select("model_id").distinct())
-            relevant = relevant.join(mentioned, "model_id", "left_semi")
-        table.upsert(current_versions(relevant), ["model_id", "model_version"], load)
+            relevant = log.read_near(mentioned).join(mentioned, "model_id", "left_semi")
+        table.upsert(materialize(current_versions(relevant)), ["model_id", "model_version"], load)
     return table.read()
 
 
@@ -67,7 +73,7 @@ def configure_traffic(changes: DataFrame, deployments: DataFrame, workspace: Wor
 
     The table remembers which change it holds, so a late or replayed one never displaces a newer one.
     """
-    seen = AppendLog(workspace / "traffic/changes", SCHEMAS["traffic_changes"])
+    seen = workspace.traffic_changes
     table = VersionedTable(
         workspace / "traffic/settings",
         "model_id bigint, change struct<ts: timestamp, change_id: bigint, canary_percent: int>, "

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from modelkeel.errors import SettingsError
+from modelkeel.sources.folders import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -34,6 +36,8 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def build_session(name: str = "modelkeel", options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to ``spark-submit``."""
@@ -66,11 +70,22 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that later steps survive lost executors."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "step")
+    path = f"{folder}/{uuid.uuid4().hex}" if (folder := _temporary_folder.get()) else scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Put what a block materializes into a new folder, and remove that folder when the block ends."""
+    with Location(spark, scratch_path(spark, "steps")).drafting() as folder:
+        token = _temporary_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(token)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. What an executor loses is computed again."""
@@ -97,7 +112,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     If any fails, the others still finish before the first error is raised.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [each.result() for each in running]
 
 

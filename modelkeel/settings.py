@@ -32,7 +32,10 @@ class SplitShares:
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Layout and optimiser settings of the neural classifier."""
+    """Layout and optimiser settings of the neural classifier, used as given at every size of data.
+
+    Training runs in ``shards`` tasks, which divide the ``batch_size`` of a step; raise both for large data.
+    """
 
     hidden_units: tuple[int, ...] = (64, 32)
     epochs: int = 15
@@ -40,10 +43,12 @@ class TrainingSettings:
     learning_rate: float = 0.001
     dropout: float = 0.1
     seed: int = 42
+    shards: int = 8
 
     def __post_init__(self) -> None:
-        sizes = (self.epochs, self.batch_size, *self.hidden_units)
-        _require(min(sizes) >= 1, "epochs, batch_size and hidden_units must be at least 1.")
+        sizes = (self.epochs, self.batch_size, self.shards, *self.hidden_units)
+        _require(min(sizes) >= 1, "epochs, batch_size, shards and hidden_units must be at least 1.")
+        _require(self.batch_size % self.shards == 0, "batch_size must be a multiple of shards.")
         _require(self.learning_rate > 0, "learning_rate must be positive.")
         _require(0 <= self.dropout < 1, "dropout must be at least 0 and below 1.")
 
@@ -54,6 +59,21 @@ class DriftRule:
 
     ks_threshold: float = 0.15
     psi_threshold: float = 0.25
+    psi_bins: int = 10
+
+    def __post_init__(self) -> None:
+        _require(2 <= self.psi_bins <= 100, "psi_bins must be from 2 to 100.")
+
+
+@dataclass(frozen=True)
+class FeatureStoreSettings:
+    """How many batches go into one merge, and into how many buckets, fixed once used, the serving table is divided."""
+
+    batches_per_merge: int = 4
+    buckets: int = 16
+
+    def __post_init__(self) -> None:
+        _require(min(self.batches_per_merge, self.buckets) >= 1, "batches_per_merge and buckets must be at least 1.")
 
 
 @dataclass(frozen=True)
@@ -95,7 +115,7 @@ class RolloutRule:
 
 @dataclass(frozen=True)
 class Routing:
-    """Whether the scoring service uses its canary, and for what percent of the requests."""
+    """Whether the scoring service uses its canary, and for what percent until a stored change says otherwise."""
 
     canary_enabled: bool = True
     canary_percent: int = 10
@@ -120,6 +140,7 @@ class Settings:
     split: SplitShares = SplitShares()
     training: TrainingSettings = TrainingSettings()
     drift: DriftRule = DriftRule()
+    feature_store: FeatureStoreSettings = FeatureStoreSettings()
     routing: Routing = Routing()
     rollout: RolloutRule = RolloutRule()
     promotion: PromotionRule = PromotionRule()

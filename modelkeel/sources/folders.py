@@ -16,7 +16,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-_VERSION_NAME = re.compile(r"v([0-9]{9})(?:-.+)?")
+_VERSION_NAME = re.compile(r"v[0-9]{9}")
 
 
 class Location:
@@ -60,14 +60,21 @@ class Location:
         """The versions in this folder, oldest first; the last is the one in force."""
         return [self / name for name in self.names() if _VERSION_NAME.fullmatch(name)]
 
-    def next_version(self, label: str = "") -> Location:
-        """The folder to publish this folder's next version as, such as ``v000000002-label``."""
-        number = max((int(_VERSION_NAME.fullmatch(version.name)[1]) for version in self.versions()), default=0) + 1
-        return self / (f"v{number:09d}-{label}" if label else f"v{number:09d}")
+    def version(self, number: int) -> Location:
+        """The folder of that version, such as ``v000000002``."""
+        return self / f"v{number:09d}"
 
-    def write_text(self, text: str) -> None:
-        """Write this new file as UTF-8."""
-        stream = self._file_system.create(self._handle, False)
+    def last_version_number(self) -> int:
+        """The number of the version in force, or 0."""
+        return max((int(version.name[1:]) for version in self.versions()), default=0)
+
+    def next_version(self) -> Location:
+        """The folder to publish this folder's next version as."""
+        return self.version(self.last_version_number() + 1)
+
+    def write_text(self, text: str, overwrite: bool = False) -> None:
+        """Write this file as UTF-8. It must be new, unless it is a mere hint that may be overwritten."""
+        stream = self._file_system.create(self._handle, overwrite)
         try:
             stream.write(text.encode())
         finally:
@@ -118,3 +125,16 @@ class Location:
             with self.publishing() as draft:
                 write(draft)
         return self
+
+    def publish_version(self, write: Callable[[Location], None], run_key: str | None = None) -> Location:
+        """Have ``write`` fill this folder's next version and return it, or the one that this run key has published."""
+        marker = f"_run-{run_key}"
+        for version in reversed(self.versions()) if run_key else []:
+            if (version / marker).exists():
+                return version
+        version = self.next_version()
+        with version.publishing() as draft:
+            write(draft)
+            if run_key:
+                (draft / marker).write_text("")
+        return version

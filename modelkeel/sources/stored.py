@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,14 +27,36 @@ def checked_load(load: object) -> str:
     return str(load)
 
 
+def by_hash(key: str, n_buckets: int) -> tuple[str, Column]:
+    """The folder layout of a table that is stored in buckets of its key, so that a small change touches few."""
+    return f"bucket_of_{n_buckets}", F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(n_buckets))
+
+
 class _ParquetTable:
-    def __init__(self, location: Location, schema: str) -> None:
+    """With ``partition``, a folder name and the expression that fills it, rows are stored in such folders."""
+
+    _WHOLE_TABLE = ""
+
+    def __init__(self, location: Location, schema: str, partition: tuple[str, Column] | None = None) -> None:
         self.location = location
         self.schema = schema
+        self.partition = partition
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema))
 
+    def _write(self, rows: DataFrame, folder: Location, *partitions: tuple[str, Column] | None) -> None:
+        """Rows are gathered by partition first, or else every task would write a small file into each."""
+        rows, columns = self._conformed(rows), dict(filter(None, partitions))
+        if columns:
+            rows = rows.withColumns(columns).hint("rebalance", *columns)
+        rows.write.partitionBy(*columns).parquet(folder.path)
+
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        if self.partition is None:
+            return {self._WHOLE_TABLE}
+        return {value for (value,) in rows.select(self.partition[1].cast("string")).distinct().collect()}
+
     def _read_folders(self, folders: Iterable[str]) -> DataFrame:
         spark = self.location.spark
         paths = [(self.location / folder).path for folder in folders]
@@ -45,9 +68,9 @@ class _ParquetTable:
 class AppendLog(_ParquetTable):
     """A table that only grows, by one folder per load."""
 
-    def loads(self) -> list[str]:
-        """The stored loads."""
-        return [name.removeprefix("load=") for name in self.location.names()]
+    def loads(self, prefix: str = "") -> list[str]:
+        """The stored loads, or those whose names begin so."""
+        return [name.removeprefix("load=") for name in self.location.names() if name.startswith(f"load={prefix}")]
 
     def has(self, load: object) -> bool:
         """Whether the load is stored."""
@@ -55,7 +78,7 @@ class AppendLog(_ParquetTable):
 
     def append(self, rows: DataFrame, load: object) -> None:
         """Add the rows, all or none, unless the load is stored already."""
-        self._folder(load).publish_once(lambda draft: self._conformed(rows).write.parquet(draft.path))
+        self._folder(load).publish_once(lambda draft: self._write(rows, draft, self.partition))
 
     def once(self, load: object, compute: Callable[[], DataFrame]) -> DataFrame:
         """The load's rows, which are computed and stored only the first time they are asked for."""
@@ -63,9 +86,15 @@ class AppendLog(_ParquetTable):
             self.append(compute(), load)
         return self.read(load)
 
-    def read(self, load: object | None = None) -> DataFrame:
-        """The rows of one load, or of all."""
-        return self._read_folders(self.location.names() if load is None else [self._folder(load).name])
+    def read(self, load: object | None = None, prefix: str = "") -> DataFrame:
+        """The rows of one load, of those whose names begin with ``prefix``, or of all."""
+        return self._read_folders(self._folder(each).name for each in (self.loads(prefix) if load is None else [load]))
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of a partitioned log, from only those partitions that ``rows`` fall in."""
+        name = self.partition[0]
+        reader = self.location.spark.read.schema(f"{self.schema}, load string, {name} string")
+        return reader.parquet(self.location.path).where(F.col(name).isin(self._partitions_of(rows))).drop("load", name)
 
     def _folder(self, load: object) -> Location:
         return self.location / f"load={checked_load(load)}"
@@ -78,15 +107,16 @@ class HourlyLog(_ParquetTable):
     touches, however long the log has grown. A replayed micro-batch adds the hours it still lacks.
     """
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a micro-batch's rows."""
-        placed = self._conformed(rows).withColumns({"date": utc_date("ts"), "hour": utc_hour("ts")})
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a micro-batch's rows, and return them as stored, which in a replay are those of the first attempt."""
         with self.location.drafting() as draft:
-            placed.write.partitionBy("date", "hour").parquet(draft.path)
-            for hour in [f"{date}/{hour}" for date in draft.names() for hour in (draft / date).names()]:
+            self._write(rows, draft, ("date", utc_date("ts")), ("hour", utc_hour("ts")))
+            hours = [f"{date}/{hour}" for date in draft.names() for hour in (draft / date).names()]
+            for hour in hours:
                 target = self.location / hour / f"load={batch_id}"
                 if not target.exists():
                     (draft / hour).move_to(target)
+        return self._read_folders(f"{hour}/load={batch_id}" for hour in hours)
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -94,7 +124,7 @@ class HourlyLog(_ParquetTable):
 
     def is_empty(self) -> bool:
         """Whether no row is stored yet."""
-        return not self.location.names()
+        return not self.location.exists()
 
     def earlier_rows(self, near: DataFrame, batch_id: int) -> DataFrame:
         """What micro-batches before ``batch_id`` stored in the hours that the rows of ``near`` lie in."""
@@ -113,45 +143,54 @@ class HourlyLog(_ParquetTable):
 class VersionedTable(_ParquetTable):
     """A table of current state, which loads are merged into or which a job replaces.
 
-    Every change publishes a new version, so readers are never disturbed. With ``partition``, a
-    folder name and the expression that fills it, a change reads and writes only the partitions that
-    its rows fall in; an index in each version says where the current copy of every partition lies.
+    Every change publishes a new version, so readers are never disturbed, and reads and writes only the
+    partitions that its rows fall in. A version's index says where the current copy of every partition
+    lies, and a pointer names the last version, so no change lists the table's history. Loads that are
+    numbers, as micro-batches are, must ascend; named ones leave an empty file each.
     """
 
-    _INDEX = "_index.json"
-    _WHOLE_TABLE = ""
+    _INDEX, _POINTER, _NAMED_LOADS = "_index.json", "_latest", "_loads"
 
-    def __init__(self, location: Location, schema: str, partition: tuple[str, Column] | None = None) -> None:
-        super().__init__(location, schema)
-        self.partition = partition
+    def is_empty(self) -> bool:
+        """Whether nothing is published yet."""
+        return not self._head()["version"]
+
+    def has(self, load: object) -> bool:
+        """Whether the load is merged."""
+        return self._has(load, self._head())
 
     def loads(self) -> list[str]:
-        """The merged loads, oldest first."""
-        return [load for version in self.location.versions() if (load := version.name.partition("-")[2])]
+        """The merged loads that have names, sorted."""
+        return sorted({*(self.location / self._NAMED_LOADS).names(), self._head()["load"]} - {None})
 
     def superseded(self) -> list[Location]:
-        """The versions that hold no current row any more, whose files a retention policy may expire."""
-        current = {place.partition("/")[0] for place in self._index().values()}
+        """The versions that hold no current row any more, which a retention policy may remove."""
+        current = {place.partition("/")[0] for place in self._head()["places"].values()}
         return [version for version in self.location.versions()[:-1] if version.name not in current]
 
     def read(self, keep: Callable[[str], bool] = lambda value: True) -> DataFrame:
         """The current rows, from the partitions whose value passes ``keep``."""
-        return self._read_folders(place for value, place in self._index().items() if keep(value))
+        return self._read_folders(place for value, place in self._head()["places"].items() if keep(value))
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows, from only those partitions that ``rows`` fall in."""
+        return self._read_folders([]) if self.is_empty() else self.read(self._partitions_of(rows).__contains__)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Put the rows in place of the table, or of the partitions that they fall in, and return the table."""
-        self._publish(rows, kept=self._index())
+        self._publish(rows, self._head())
         return self.read()
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: object) -> None:
         """Store ``combine(stored, changes)``, unless the load is merged already."""
-        if checked_load(load) in self.loads():
+        head = self._head()
+        if self._has(load, head):
             return
-        index = self._index()
-        touched = self._partitions_of(changes) if index else set()
-        stored = self._read_folders(place for value, place in index.items() if value in touched)
-        kept = {value: place for value, place in index.items() if value not in touched}
-        self._publish(combine(stored, changes), kept, str(load))
+        places = head["places"]
+        touched = self._partitions_of(changes) if places else set()
+        stored = self._read_folders(place for value, place in places.items() if value in touched)
+        kept = {value: place for value, place in places.items() if value not in touched}
+        self._publish(combine(stored, changes), head | {"places": kept}, load)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], load: object) -> None:
         """Put ``rows`` in place of the stored rows with their keys."""
@@ -159,29 +198,48 @@ class VersionedTable(_ParquetTable):
         def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.join(new.select(*keys), list(keys), "left_anti").unionByName(new)
 
-        self.merge(rows, replaced, load)
+        self.merge(self._conformed(rows), replaced, load)
 
     def accumulate(self, increments: DataFrame, keys: Sequence[str], load: object) -> None:
         """Add ``increments`` to the stored row with the same keys; all other columns are sums."""
         sums = [F.sum(name).alias(name) for name in increments.columns if name not in keys]
         self.merge(increments, lambda stored, new: stored.unionByName(new).groupBy(*keys).agg(*sums), load)
 
-    def _index(self) -> dict[str, str]:
-        versions = self.location.versions()
-        return (versions[-1] / self._INDEX).read_json() if versions else {}
-
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        if self.partition is None:
-            return {self._WHOLE_TABLE}
-        return {value for (value,) in rows.select(self.partition[1].cast("string")).distinct().collect()}
-
-    def _publish(self, rows: DataFrame, kept: dict[str, str], load: str = "") -> None:
-        rows, version = self._conformed(rows), self.location.next_version(load)
+    def _head(self) -> dict:
+        """The index of the version in force. The pointer is only a hint: it may be behind, torn or absent."""
+        pointer, layout = self.location / self._POINTER, self.partition and self.partition[0]
+        try:
+            number = int(pointer.read_text()) if pointer.exists() else 0
+        except (Py4JJavaError, ValueError):
+            number = 0
+        if not self.location.version(number).exists():
+            number = self.location.last_version_number()
+        while self.location.version(number + 1).exists():
+            number += 1
+        if not number:
+            return {"version": 0, "layout": layout, "places": {}, "load": None, "last_number": -1}
+        head = (self.location.version(number) / self._INDEX).read_json()
+        if head["layout"] != layout:
+            raise SettingsError(f"{self.location} is stored by {head['layout']} and cannot be used by {layout}.")
+        return head
+
+    def _has(self, load: object, head: dict) -> bool:
+        if isinstance(load, int):
+            return load <= head["last_number"]
+        return checked_load(load) == head["load"] or (self.location / self._NAMED_LOADS / load).exists()
+
+    def _publish(self, rows: DataFrame, head: dict, load: object | None = None) -> None:
+        # Only the version in force speaks for its load, so that load needs its file before a new version comes.
+        if head["load"] and not (marker := self.location / self._NAMED_LOADS / head["load"]).exists():
+            marker.write_text("")
+        merged = {"load": None, "last_number": load} if isinstance(load, int) else {"load": load}
+        index = head | merged | {"version": head["version"] + 1}
+        version = self.location.version(index["version"])
         with version.publishing() as draft:
+            self._write(rows, draft, self.partition)
             if self.partition is None:
-                rows.write.parquet(draft.path)
                 written = {self._WHOLE_TABLE: version.name}
             else:
-                rows.withColumn(*self.partition).write.partitionBy(self.partition[0]).parquet(draft.path)
                 written = {child.partition("=")[2]: f"{version.name}/{child}" for child in draft.names()}
-            (draft / self._INDEX).write_json(kept | written)
+            (draft / self._INDEX).write_json(index | {"places": head["places"] | written})
+        (self.location / self._POINTER).write_text(str(index["version"]), overwrite=True)

@@ -25,9 +25,23 @@ class Workspace(Location):
 
     @property
     def job_runs(self) -> AppendLog:
-        """Training runs and drift checks."""
+        """Runs that are logged once, when they end, such as trainings and failures."""
         return AppendLog(self / "runs/jobs", SCHEMAS["runs"])
 
+    @property
+    def revised_runs(self) -> VersionedTable:
+        """Runs whose record can still change: checks of batches that may grow, and trainings under way."""
+        return VersionedTable(self / "runs/revised", SCHEMAS["runs"])
+
+    @property
+    def epoch_metrics(self) -> AppendLog:
+        """What trainings have measured after each epoch."""
+        return AppendLog(self / "runs/epochs", "run_id string, epoch int, metric string, value double")
+
+    def training_and_drift_runs(self) -> DataFrame:
+        """The runs that gates and notifications look at."""
+        return self.job_runs.read().unionByName(self.revised_runs.read())
+
     @property
     def inference_runs(self) -> AppendLog:
         """One run per served request; kept apart because they far outnumber the others."""
@@ -40,7 +54,8 @@ class Workspace(Location):
 
     def run_log(self) -> DataFrame:
         """The runs of every kind."""
-        return self.job_runs.read().unionByName(self.inference_runs.read()).unionByName(self.evaluation_runs.read())
+        others = self.inference_runs.read().unionByName(self.evaluation_runs.read())
+        return self.training_and_drift_runs().unionByName(others)
 
     @property
     def stage_log(self) -> AppendLog:
@@ -48,15 +63,20 @@ class Workspace(Location):
         return AppendLog(self / "stage_log", SCHEMAS["stage_events"])
 
     @property
-    def gauges(self) -> AppendLog:
+    def gauges(self) -> VersionedTable:
         """The gauge samples that the jobs have published."""
-        return AppendLog(self / "gauges", SCHEMAS["metric_samples"])
+        return VersionedTable(self / "gauges", SCHEMAS["metric_samples"])
 
     @property
     def deployments(self) -> VersionedTable:
-        """The fleet's serving state after the latest promotion or rollback."""
+        """The serving state of each model that was moved here, after its latest promotion or rollback."""
         return VersionedTable(self / "deployments", SCHEMAS["deployments"])
 
+    @property
+    def traffic_changes(self) -> AppendLog:
+        """Every call that has set, or tried to set, a canary's percent."""
+        return AppendLog(self / "traffic/changes", SCHEMAS["traffic_changes"])
+
     def canaries(self, model_id: int) -> Exports:
         """A model's canary versions."""
         return Exports(self / "models" / model_id / "canary")

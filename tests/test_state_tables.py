@@ -27,7 +27,9 @@ def test_a_late_event_corrects_the_stored_registry(spark, workspace):
     untouched = {(1, 3): ("Production", 30, 1), (2, 1): ("Production", 5, 1)}
     assert merge("a", (1, 1, 10), (1, 3, 30), (2, 1, 5)) == untouched | {(1, 1): ("Archived", 30, 1)}
     corrected = untouched | {(1, 1): ("Archived", 20, 1), (1, 2): ("Archived", 30, 1)}
+    files = set(state_tables.registry_table(workspace).read().inputFiles())
     assert merge("b", (1, 2, 20)) == merge("c", (1, 2, 20)) == corrected
+    assert len(files & set(state_tables.registry_table(workspace).read().inputFiles())) == 1
 
 
 def test_late_and_replayed_traffic_changes_never_displace_newer_ones(spark, awkward_dir, workspace):

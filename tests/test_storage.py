@@ -1,5 +1,6 @@
 """Stored tables, folders and the shared scratch space."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelkeel.errors import InputError, SettingsError
-from modelkeel.session import materialize, shared_folder
+from modelkeel.session import materialize, shared_folder, side_by_side, temporary_steps
+from modelkeel.sources.folders import Location
 from modelkeel.sources.models import Exports
-from modelkeel.sources.stored import AppendLog, HourlyLog, VersionedTable
+from modelkeel.sources.stored import AppendLog, HourlyLog, VersionedTable, by_hash
 from modelkeel.sources.tables import read_checked, read_table
 from tests.helpers import at, stopped_at
 
@@ -40,7 +42,48 @@ def test_a_merge_rewrites_only_its_partitions_and_is_all_or_nothing(spark, works
     assert dict(totals.read().collect()) == {1: 21, 2: 2, 3: 3}
     assert totals.loads() == ["first", "second", "third"]
     assert (totals.location / totals.location.names()[-1]).names() == ["parity=1"]
-    assert [folder.path.rpartition("-")[2] for folder in totals.superseded()] == ["second"]
+    assert [folder.name for folder in totals.superseded()] == ["v000000002"]
+
+
+def test_a_merge_costs_as_much_after_ten_thousand_loads_as_after_ten(spark, workspace, monkeypatch):
+    def paths_touched(n_loads):
+        folder = Path(workspace.path, str(n_loads))
+        for number in range(1, n_loads + 1):
+            (folder / f"v{number:09d}").mkdir(parents=True)
+        index = {"version": n_loads, "layout": None, "places": {}, "load": None, "last_number": n_loads - 1}
+        (folder / f"v{n_loads:09d}/_index.json").write_text(json.dumps(index))
+        (folder / "_latest").write_text(str(n_loads))
+        touched, child, names = [], Location.__truediv__, Location.names
+        with monkeypatch.context() as patch:
+            patch.setattr(Location, "__truediv__", lambda *both: touched.append(both) or child(*both))
+            patch.setattr(Location, "names", lambda listed: touched.extend(names(listed)) or names(listed))
+            totals = VersionedTable(Location(spark, folder), "key int, n bigint")
+            for load in (n_loads - 1, n_loads, n_loads):
+                totals.accumulate(_pairs(spark, (1, 1)), ["key"], load)
+            assert totals.read().collect() == [(1, 1)]
+        return len(touched)
+
+    assert paths_touched(10) == paths_touched(10_000)
+
+
+def test_a_stale_or_torn_pointer_loses_no_version(spark, workspace):
+    totals = VersionedTable(workspace / "totals", "key int, n bigint")
+    totals.accumulate(_pairs(spark, (1, 1)), ["key"], "first")
+    with stopped_at("_latest"):
+        totals.accumulate(_pairs(spark, (1, 1)), ["key"], "second")
+    totals.accumulate(_pairs(spark, (1, 1)), ["key"], "second")
+    Path(totals.location.path, "_latest").write_text("?")
+    for load in ("third", "first"):
+        totals.accumulate(_pairs(spark, (1, 1)), ["key"], load)
+    assert totals.read().collect() == [(1, 3)]
+    with pytest.raises(SettingsError, match="bucket_of_4"):
+        VersionedTable(totals.location, totals.schema, by_hash("key", 4)).read()
+
+
+def test_files_per_hour_do_not_grow_with_the_number_of_tasks(spark, workspace):
+    log = HourlyLog(workspace / "log", "id bigint, ts timestamp")
+    stored = log.write(spark.range(7200).withColumn("ts", F.timestamp_seconds("id")).repartition(16), 0)
+    assert (stored.count(), len(log.read().inputFiles())) == (7200, 2)
 
 
 def test_an_hourly_log_opens_only_earlier_loads_of_the_touched_hours(spark, workspace):
@@ -93,6 +136,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_temporary_steps_go_with_their_block_and_others_stay(spark):
+    def is_there(step):
+        return Location(spark, step.inputFiles()[0]).exists()
+
+    before = materialize(spark.range(3))
+    with temporary_steps(spark):
+        (inside,) = side_by_side(spark, lambda: materialize(before))
+        assert inside.count() == 3
+    assert (is_there(before), is_there(inside), is_there(materialize(before))) == (True, False, True)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
