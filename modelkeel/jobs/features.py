@@ -2,36 +2,34 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from modelkeel.functions.clock import EPOCH, MICROSECOND, utc_date
 from modelkeel.operators.feature_store import FeatureView, unplaced_records, winning_records
 from modelkeel.session import local_frame
-from modelkeel.sources.deliveries import by_batch, in_batches, list_batches, load_name
+from modelkeel.settings import FeatureStoreSettings
+from modelkeel.sources.deliveries import batch_id, by_batch, in_batches, load_name
 from modelkeel.sources.folders import Location
-from modelkeel.sources.stored import AppendLog, VersionedTable
+from modelkeel.sources.stored import AppendLog, VersionedTable, by_hash
 from modelkeel.sources.tables import feature_fields
 from modelkeel.sources.workspace import Workspace
 
-# A backlog is worked off in at most this many merges, since each one rewrites what it touches.
-MAX_MERGES = 3
-
 
 class FeatureTable:
-    """A stored table of the winning record per key, with its quarantine and its list of merged batches.
+    """A stored table of the winning record per key, with its quarantine and its list of merged deliveries.
 
-    Which record wins depends on the records alone, so batches may be merged in any order, or twice.
+    Which record wins depends on the records alone, so batches may be merged in any order, in parts, or
+    twice. A delivery is known by its batch, its size and a checksum of its record ids.
     """
 
-    def __init__(
-        self, folder: Location, view: FeatureView, keys: Sequence[str], partition: tuple[str, Column] | None = None
-    ) -> None:
+    def __init__(self, folder: Location, view: FeatureView, keys: Sequence[str], partition: tuple[str, Column]) -> None:
         self.view, self.keys = view, keys
         self.records = VersionedTable(folder / "records", view.schema, partition)
-        self.merged = AppendLog(folder / "merged_batches", "batch_ts timestamp")
+        self.merged = AppendLog(folder / "merged_batches", "batch_ts timestamp, n_rows bigint, checksum bigint")
         self.quarantine = VersionedTable(
             folder / "quarantine",
             "record_id bigint, batch_ts timestamp, row_id bigint, event_ts timestamp, "
@@ -39,28 +37,35 @@ class FeatureTable:
             by_batch(),
         )
 
-    def load(self, rows: DataFrame, max_merges: int = MAX_MERGES) -> None:
-        """Merge the batches of ``rows`` that aren't merged yet, oldest first."""
+    def load(self, rows: DataFrame, batches_per_merge: int) -> None:
+        """Merge, oldest first, the batches of ``rows`` that haven't been merged with exactly these records."""
         self.view.check(rows)
-        pending = sorted(list_batches(rows) - list_batches(self.merged.read()))
+        delivered = rows.groupBy(batch_id()).agg(F.count("*"), F.bit_xor(F.xxhash64("record_id")))
+        merged = self.merged.read().withColumn("batch_ts", batch_id())
+        pending = sorted(map(tuple, delivered.subtract(merged).collect()))
         if not pending:
             return
-        self.quarantine.replace(unplaced_records(rows.where(in_batches(pending))))
-        per_merge = math.ceil(len(pending) / max_merges)
-        for start in range(0, len(pending), per_merge):
-            self._merge(rows, pending[start : start + per_merge])
-
-    def _merge(self, rows: DataFrame, ids: Sequence[int]) -> None:
-        records = self.view.records(rows.where(in_batches(ids)))
-        load = load_name(ids)
+        unplaced = unplaced_records(rows.where(in_batches(number for number, *_ in pending)))
+        self.quarantine.upsert(unplaced, ["record_id"], load_name(pending))
+        for deliveries in batched(pending, batches_per_merge):
+            self._merge(rows, deliveries)
+
+    def _merge(self, rows: DataFrame, deliveries: Sequence[tuple[int, int, int]]) -> None:
+        records = self.view.records(rows.where(in_batches(number for number, *_ in deliveries)))
+        load = load_name(deliveries)
         self.records.merge(records, lambda stored, new: winning_records(stored.unionByName(new), self.keys), load)
-        deliveries = ({"batch_ts": EPOCH + number * MICROSECOND} for number in ids)
-        self.merged.append(local_frame(rows.sparkSession, deliveries, self.merged.schema), load)
+        done = (
+            {"batch_ts": EPOCH + number * MICROSECOND, "n_rows": n_rows, "checksum": checksum}
+            for number, n_rows, checksum in deliveries
+        )
+        self.merged.append(local_frame(rows.sparkSession, done, self.merged.schema).coalesce(1), load)
 
 
-def serving_table(workspace: Workspace, view: FeatureView = FeatureView()) -> FeatureTable:
-    """Each entity's newest record."""
-    return FeatureTable(workspace / "features/serving", view, ["row_id"])
+def serving_table(
+    workspace: Workspace, view: FeatureView = FeatureView(), settings: FeatureStoreSettings = FeatureStoreSettings()
+) -> FeatureTable:
+    """Each entity's newest record, in buckets of entities; a merge rewrites only its buckets."""
+    return FeatureTable(workspace / "features/serving", view, ["row_id"], by_hash("row_id", settings.buckets))
 
 
 def history_table(workspace: Workspace, view: FeatureView = FeatureView()) -> FeatureTable:
@@ -69,17 +74,27 @@ def history_table(workspace: Workspace, view: FeatureView = FeatureView()) -> Fe
     return FeatureTable(workspace / "features/history", view, ["row_id", "event_ts"], by_date)
 
 
-def materialize_features(rows: DataFrame, workspace: Workspace, view: FeatureView = FeatureView()) -> DataFrame:
+def materialize_features(
+    rows: DataFrame,
+    workspace: Workspace,
+    view: FeatureView = FeatureView(),
+    settings: FeatureStoreSettings = FeatureStoreSettings(),
+) -> DataFrame:
     """Bring the serving table up to date and return it. Expired rows stay; ``expires_at`` tells them."""
-    table = serving_table(workspace, view)
-    table.load(rows)
+    table = serving_table(workspace, view, settings)
+    table.load(rows, settings.batches_per_merge)
     expires_at = view.expires_at().alias("expires_at")
     return table.records.read().select("row_id", "record_id", "event_ts", expires_at, *view.features, "target")
 
 
-def load_offline_store(rows: DataFrame, workspace: Workspace, view: FeatureView = FeatureView()) -> DataFrame:
+def load_offline_store(
+    rows: DataFrame,
+    workspace: Workspace,
+    view: FeatureView = FeatureView(),
+    settings: FeatureStoreSettings = FeatureStoreSettings(),
+) -> DataFrame:
     """Merge new batches, with their late records and corrections, into the history and return it."""
     table = history_table(workspace, view)
-    table.load(rows)
+    table.load(rows, settings.batches_per_merge)
     event_date = utc_date("event_ts").alias("event_date")
     return table.records.read().select("row_id", "event_ts", event_date, "record_id", *view.features, "target")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.errors import InputError
@@ -16,32 +16,41 @@ from modelkeel.jobs.training import canary_version, run_folder, train_and_deploy
 from modelkeel.operators import drift, profiling, runs
 from modelkeel.operators.features import feature_columns, shift_features
 from modelkeel.operators.splitting import train_rows
-from modelkeel.session import local_frame, materialize, side_by_side
+from modelkeel.session import local_frame, materialize, pin, side_by_side
 from modelkeel.settings import DriftRule, Settings, Tracking
 from modelkeel.sources.csv_files import read_csv, write_csv
-from modelkeel.sources.deliveries import batch_id, by_batch, in_batches, list_batches, load_name
-from modelkeel.sources.stored import AppendLog, VersionedTable
+from modelkeel.sources.deliveries import (
+    batch_id,
+    batch_sizes,
+    by_batch,
+    in_batches,
+    load_name,
+    new_or_grown,
+    with_sizes,
+)
+from modelkeel.sources.stored import VersionedTable
 from modelkeel.sources.tables import FEATURES, newest_time, require_columns
 from modelkeel.sources.workspace import Workspace
 
 # What the drill adds to every other raw feature.
 DRILL_SHIFT = 0.7
 
-_NO_BATCH = "There is no batch to check for drift."
+NO_BATCH = "There is no batch to check for drift."
 
 
-def drift_checks(workspace: Workspace) -> AppendLog:
+def drift_checks(workspace: Workspace) -> VersionedTable:
     """One row per checked batch, with its KS and PSI values as arrays in feature order."""
-    return AppendLog(
+    return VersionedTable(
         workspace / "drift/checks",
         "batch_ts timestamp, n_rows bigint, n_features int, ks_mean double, psi_mean double, drift_detected boolean, "
         "ks_by_feature array<double>, psi_by_feature array<double>",
+        by_batch(),
     )
 
 
 def batch_profiles(workspace: Workspace) -> VersionedTable:
     """The mergeable profile of every batch and feature."""
-    return VersionedTable(workspace / "profiles", profiling.SKETCH_SCHEMA, by_batch())
+    return VersionedTable(workspace / "profiles", f"{profiling.SKETCH_SCHEMA}, n_rows bigint", by_batch())
 
 
 def monitor_drift(
@@ -51,40 +60,43 @@ def monitor_drift(
     rule: DriftRule = DriftRule(),
     tracking: Tracking = Tracking(),
 ) -> DataFrame:
-    """Check each batch that isn't checked yet, and return the recorded verdict on every given batch.
+    """Check each batch that is new or has grown, and return the recorded verdict on every given batch.
 
-    A check leaves its scores, a profile of the batch, a run and two gauge samples. Run and gauges
-    are derived from the stored scores, and whatever a stopped run left out is made up for.
+    A check leaves a profile of the batch, a run, two gauge samples and its scores, in place of those of an
+    earlier check. The scores come last, so whatever a stopped run left out is made up for.
     """
-    features = feature_columns(reference)
+    spark, features = workspace.spark, feature_columns(reference)
     require_columns(batches, ["batch_ts", *features], "the batches")
     require_columns(reference, feature_columns(batches), "the reference data")
-    delivered, checks = list_batches(batches), drift_checks(workspace)
-    if not delivered:
-        raise InputError(_NO_BATCH)
-
-    def check_new_batches() -> None:
-        if pending := delivered - list_batches(checks.read()):
-            new = batches.where(in_batches(pending))
-            summary = drift.summarise_scores(drift.DriftCheck(reference, features).scores(new), rule)
-            sizes = new.groupBy("batch_ts").agg(F.count("*").alias("n_rows"))
-            checks.append(summary.join(sizes, "batch_ts"), load_name(pending))
-
-    side_by_side(workspace.spark, check_new_batches, lambda: _store_profiles(batches, delivered, workspace, features))
-    for load in sorted(set(checks.loads()) - set(workspace.gauges.loads())):
-        workspace.job_runs.append(_check_runs(checks.read(load), tracking), load)
-        workspace.gauges.append(_gauge_samples(checks.read(load), tracking), load)
-    return checks.read().where(in_batches(delivered)).drop("ks_by_feature", "psi_by_feature")
-
-
-def _check_runs(checked: DataFrame, tracking: Tracking) -> DataFrame:
+    sizes, checks = batch_sizes(batches), drift_checks(workspace)
+    if not sizes:
+        raise InputError(NO_BATCH)
+
+    def check_batches() -> None:
+        if pending := new_or_grown(sizes, checks):
+            scores = drift.DriftCheck(reference, features, rule.psi_bins).scores(batches.where(in_batches(pending)))
+            checked, load = pin(with_sizes(drift.summarise_scores(scores, rule), pending)), load_name(pending.items())
+            logged, samples = check_runs(checked, tracking, batch_id=batch_id()), _gauge_samples(checked, tracking)
+            side_by_side(
+                spark,
+                lambda: workspace.revised_runs.upsert(logged.coalesce(1), ["run_id"], load),
+                lambda: workspace.gauges.upsert(samples.coalesce(1), ["model_id", "ts", "metric"], load),
+            )
+            checks.replace(checked)
+
+    side_by_side(spark, check_batches, lambda: _store_profiles(batches, sizes, workspace, features))
+    return checks.read(lambda number: int(number) in sizes).drop("ks_by_feature", "psi_by_feature")
+
+
+def check_runs(checked: DataFrame, tracking: Tracking, **params: Column) -> DataFrame:
+    """Summaries of drift checks as runs, which the ``params`` tell apart."""
     return runs.as_runs(
         checked.withColumn("model_id", F.lit(tracking.model_id)),
         experiment=tracking.experiment,
         run_name=runs.DRIFT_CHECK,
-        identity=["model_id", batch_id()],
+        identity=["model_id", *params.values()],
         at=F.lit(datetime.now(UTC)),
-        params={"batch_id": batch_id()},
+        params=params | {"n_bins": F.col("n_bins")},
         metrics={name: F.col(name) for name in drift.DRIFT_GAUGES},
         tags={"drift_detected": as_flag(F.col("drift_detected"))},
     )
@@ -97,15 +109,17 @@ def _gauge_samples(checked: DataFrame, tracking: Tracking) -> DataFrame:
     return samples.withColumns({name: F.lit(value) for name, value in labels.items()})
 
 
-def _store_profiles(batches: DataFrame, delivered: set[int], workspace: Workspace, features: Sequence[str]) -> None:
+def _store_profiles(
+    batches: DataFrame, sizes: Mapping[int, int], workspace: Workspace, features: Sequence[str]
+) -> None:
     profiles = batch_profiles(workspace)
-    if pending := delivered - list_batches(profiles.read()):
-        profiles.replace(profiling.sketch_profile(batches.where(in_batches(pending)), features))
+    if pending := new_or_grown(sizes, profiles):
+        profiles.replace(with_sizes(profiling.sketch_profile(batches.where(in_batches(pending)), features), pending))
 
 
 def daily_profiles(batches: DataFrame, workspace: Workspace, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Profile the batches that have no stored profile, then merge the stored ones alone into days."""
-    _store_profiles(batches, list_batches(batches), workspace, features)
+    """Profile the batches that are new or have grown, then merge the stored ones alone into days."""
+    _store_profiles(batches, batch_sizes(batches), workspace, features)
     merged = profiling.merge_sketches(batch_profiles(workspace).read(), utc_date("batch_ts").alias("batch_date"))
     mean = F.try_divide("total", "n").alias("mean")
     return merged.select(
@@ -137,7 +151,7 @@ def retrain_on_drift(
     """
     newest = newest_time(batches, "batch_ts")
     if newest is None:
-        raise InputError(_NO_BATCH)
+        raise InputError(NO_BATCH)
     batch = batches.where(F.col("batch_ts") == F.lit(newest))
     check = monitor_drift(rows, batch, workspace, settings.drift, settings.tracking).first()
     outcome = check.asDict() | {"batch_ts": newest, "retrained": check.drift_detected}

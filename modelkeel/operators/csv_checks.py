@@ -29,8 +29,21 @@ def _is_acceptable(field: Column) -> Column:
     return F.when(text.rlike(rf"\A{DECIMAL}\z"), is_finite(text.try_cast("double"))).otherwise(is_missing)
 
 
-def check_lines(lines: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Judge every line below the header and parse the good ones.
+def check_numbered_lines(lines: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """``check_lines`` for lines that begin with a ``row_id``; a good line without a valid one is a bad_id."""
+    first_field = F.substring_index("line_text", ",", 1)
+    parts = {
+        "row_id": first_field.try_cast("bigint"),
+        "_whole": F.col("line_text"),
+        "line_text": F.substr("line_text", F.length(first_field) + 2),
+    }
+    verdict = F.when((F.col("verdict") == "ok") & F.isnull("row_id"), "bad_id").otherwise(F.col("verdict"))
+    whole = {"line_text": F.col("_whole"), "n_fields": F.size(F.split("_whole", ",")), "verdict": verdict}
+    return check_lines(lines.withColumns(parts), features).withColumns(whole).drop("_whole")
+
+
+def check_lines(lines: DataFrame, features: Sequence[str] = FEATURES, good: Sequence[str] = ("ok",)) -> DataFrame:
+    """Judge every line below the header and parse those with a ``good`` verdict.
 
     Adds ``verdict`` (the first of blank, header, field_count, bad_number and bad_target that
     applies, else ok), ``n_fields`` and ``bad_column``; and for good lines ``n_missing``, the typed
@@ -57,7 +70,7 @@ def check_lines(lines: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
             .otherwise("ok"),
         )
         .withColumn("bad_column", culprit)
-        .withColumn("_fields", F.when(verdict == "ok", fields))
+        .withColumn("_fields", F.when(verdict.isin(*good), fields))
     )
     values = [
         f"nanvl(try_cast(get(_fields, {place}) AS double), NULL) AS {quoted(name)}"
@@ -66,6 +79,6 @@ def check_lines(lines: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
     n_missing = F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in features))
     return (
         judged.selectExpr("*", *values, f"try_cast(get(_fields, {width}) AS int) AS target")
-        .withColumn("n_missing", F.when(verdict == "ok", n_missing))
+        .withColumn("n_missing", F.when(verdict.isin(*good), n_missing))
         .drop("_fields", "_usual", "feature_no")
     )

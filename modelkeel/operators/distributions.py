@@ -96,22 +96,51 @@ def ks_statistics(
     # Without drift the statistic is near 1/sqrt(n), and bands must be finer than that to be ruled out.
     ordering = value_ordering(stacked, features, n_rows, min_slices=2 * math.isqrt(n_rows))
     if ordering.is_cut:
-        steps = _decisive_steps(ordering.with_slice(values).withColumnRenamed("_slice", "band"), batch)
+        steps = _decisive_steps(_banded(values, ordering), batch)
     else:
         steps = _batch_steps(_frequencies(values, batch, "feature_no", "value"), ordering, batch)
+    return _widest_gaps(steps, batch)
+
+
+class ReferenceIndex:
+    """Reference data counted once, by value and by band of values, for any number of later ``ks_statistics``."""
+
+    def __init__(self, reference: DataFrame, features: Sequence[str] = FEATURES) -> None:
+        require_columns(reference, features, "the reference data")
+        n_rows, band = reference.count(), ["feature_no", "band"]
+        self.features = features
+        self.ordering = value_ordering(reference, features, n_rows, min_slices=2 * math.isqrt(n_rows))
+        banded = _banded(finite_values(on_all_cores(reference, n_rows), [], features), self.ordering)
+        self.values = materialize(_frequencies(banded, *band, "value"))
+        self.bands = materialize(self.values.groupBy(*band).agg(F.sum("n").alias("n")))
+
+    def ks_statistics(self, batches: DataFrame, batch: str = "batch_ts") -> DataFrame:
+        """As the function of that name. Of the reference, only the values in undecided bands are shuffled."""
+        require_columns(batches, [batch, *self.features], "the batches")
+        values = _values(batches.where(F.isnotnull(batch)), batch, self.features)
+        return _widest_gaps(_decisive_steps(_banded(values, self.ordering), batch, self), batch)
+
+
+def _banded(values: DataFrame, ordering: Ordering) -> DataFrame:
+    sliced = ordering.with_slice(values) if ordering.is_cut else values.withColumn("_slice", F.lit(0))
+    return sliced.withColumnRenamed("_slice", "band")
+
+
+def _widest_gaps(steps: DataFrame, batch: str) -> DataFrame:
     return steps.groupBy(batch, "feature_no", "n_reference", "n_batch").agg(F.max(_widest_gap()).alias("ks"))
 
 
-def _decisive_steps(banded: DataFrame, batch: str) -> DataFrame:
+def _decisive_steps(banded: DataFrame, batch: str, index: ReferenceIndex | None = None) -> DataFrame:
     """Steps among which each batch's widest gap is sure to be, found without sorting most values.
 
     A first pass only counts each ``band`` of values. Taken as coarse steps, the bands give the exact
     gaps at their edges, and also the most that the gap could reach inside: with one side already
     through the band and the other not yet begun. A second pass sorts just the bands that stay open
-    because they could beat the widest edge.
+    because they could beat the widest edge. The reference is among the values, or else in ``index``.
     """
     band, counts = ["feature_no", "band"], ["below", "up_to", "reference_below", "reference_up_to"]
-    sizes = materialize(_frequencies(banded, batch, *band))
+    sizes = _frequencies(banded, batch, *band)
+    sizes = materialize(sizes.unionByName(index.bands, allowMissingColumns=True) if index else sizes)
     reach = F.greatest(_gap("up_to", "reference_below"), _gap("below", "reference_up_to"))
     could_win = reach > F.max(_widest_gap()).over(Window.partitionBy("feature_no", batch))
     coarse = _batch_steps(sizes, Ordering.balanced(sizes, ["feature_no"], ["band"]), batch)
@@ -122,7 +151,13 @@ def _decisive_steps(banded: DataFrame, batch: str) -> DataFrame:
     open_bands = coarse.where("open").groupBy(*band).agg(F.bit_or(bit).alias("open_batches"))
     needed = F.isnull(batch) | (bit.bitwiseAND(F.col("open_batches")) != 0)
     inside = _frequencies(join_per_slice(banded, open_bands, band, "inner").where(needed), batch, *band, "value")
-    local = _batch_steps(inside, Ordering(band, ["value"]), batch).withColumn("local", F.struct(*counts))
+    ordering = Ordering(band, ["value"])
+    if index:
+        known = join_per_slice(index.values, open_bands, band, "left_semi")
+        inside = materialize(inside.unionByName(known, allowMissingColumns=True))
+        # These bands were cut for the reference alone, so one of them can hold most of a batch that has drifted.
+        ordering = Ordering.balanced(inside, band, ["value"])
+    local = _batch_steps(inside, ordering, batch).withColumn("local", F.struct(*counts))
     fine = coarse.where("open").join(local.select(batch, *band, "local"), [batch, *band])
     offsets = zip(counts, ["below", "below", "reference_below", "reference_below"], strict=True)
     fine = fine.withColumns({name: F.col(offset) + F.col("local")[name] for name, offset in offsets})

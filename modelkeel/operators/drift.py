@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,14 @@ from modelkeel.functions.clock import DAY, HOUR, floor_time, shift_time, utc_dat
 from modelkeel.functions.labels import is_probability
 from modelkeel.functions.numeric import is_finite
 from modelkeel.operators import psi
-from modelkeel.operators.distributions import if_comparable, ks_statistics, outside_shares, paired_ks, shape_distances
+from modelkeel.operators.distributions import (
+    ReferenceIndex,
+    if_comparable,
+    ks_statistics,
+    outside_shares,
+    paired_ks,
+    shape_distances,
+)
 from modelkeel.operators.features import feature_name, shift_features, shifted_features
 from modelkeel.operators.ordered import Ordering, latest, remaining_sum, running_sum
 from modelkeel.operators.scaling import fit_statistics
@@ -33,25 +40,38 @@ MIN_DEVIATION = 0.001
 
 
 class DriftCheck:
-    """Reference data, with its deciles found once, against which any number of batches can be scored."""
+    """Reference data, with its bins found once, against which any number of batches can be scored."""
 
-    def __init__(self, reference: DataFrame, features: Sequence[str] = FEATURES) -> None:
-        self.reference, self.features = reference, features
+    def __init__(self, reference: DataFrame, features: Sequence[str] = FEATURES, *bin_counts: int) -> None:
+        self.reference, self.features, self.bin_counts = reference, features, bin_counts or (psi.N_DECILES,)
+        self._ks_statistics = partial(ks_statistics, reference, features=features)
 
     @cached_property
-    def bins(self) -> DataFrame:
-        """The reference's decile bins."""
-        return psi.exact_bins(self.reference, self.features)
+    def bins(self) -> dict[int, DataFrame]:
+        """The reference's quantile bins, for each number of bins."""
+        return psi.exact_bins_by_count(self.reference, self.features, self.bin_counts)
+
+    def indexed(self) -> DriftCheck:
+        """This check, after storing all that it needs of the reference, which no later call reads again."""
+        build_index = partial(ReferenceIndex, self.reference, self.features)
+        index, _ = side_by_side(self.reference.sparkSession, build_index, lambda: self.bins)
+        self._ks_statistics = index.ks_statistics
+        return self
 
     def scores(self, batches: DataFrame, batch: str = "batch_ts") -> DataFrame:
-        """``ks`` and ``psi`` per batch and feature; null where a side has no finite value."""
+        """``ks`` and ``psi`` per batch, feature and ``n_bins``; null where a side has no finite value."""
         keys = [batch, "feature_no"]
-        ks, binned = side_by_side(
+
+        def stability(n_bins: int) -> DataFrame:
+            binned = psi.compare_bins(self.bins[n_bins], batches, batch, self.features, n_bins)
+            return binned.select(*keys, F.lit(n_bins).alias("n_bins"), psi.stability_index())
+
+        ks, indices = side_by_side(
             self.reference.sparkSession,
-            lambda: materialize(ks_statistics(self.reference, batches, batch, self.features).select(*keys, "ks")),
-            lambda: psi.compare_bins(self.bins, batches, batch, self.features),
+            lambda: materialize(self._ks_statistics(batches, batch).select(*keys, "ks")),
+            lambda: reduce(DataFrame.union, map(stability, self.bins)),
         )
-        return binned.join(ks, keys).select(*keys, feature_name(self.features), "ks", psi.stability_index())
+        return indices.join(ks, keys).select(*keys, feature_name(self.features), "n_bins", "ks", "psi")
 
 
 def has_drifted(ks_mean: Column, psi_mean: Column, rule: DriftRule) -> Column:
@@ -68,9 +88,9 @@ def with_verdict(scores: DataFrame, rule: DriftRule = DriftRule(), batch: str =
 
 
 def summarise_scores(scores: DataFrame, rule: DriftRule = DriftRule(), batch: str = "batch_ts") -> DataFrame:
-    """One row per batch: the means, the verdict, and both scores as arrays in feature order."""
+    """One row per batch and ``n_bins``: the means, the verdict, and both scores as arrays in feature order."""
     in_order = F.sort_array(F.collect_list(F.struct("feature_no", "ks", "psi")))
-    return scores.groupBy(batch).agg(
+    return scores.groupBy(batch, "n_bins").agg(
         F.count("ks").cast("int").alias("n_features"),
         F.avg("ks").alias("ks_mean"),
         F.avg("psi").alias("psi_mean"),

@@ -1,14 +1,15 @@
-"""The population stability index (PSI): how a batch spreads over the deciles of reference data.
+"""The population stability index (PSI): how a batch spreads over quantile bins of reference data.
 
 The cuts are one row per feature and travel by broadcast, so binning shuffles nothing but counts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import batched, pairwise, starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from modelkeel.functions.numeric import finite_test, share
@@ -19,7 +20,7 @@ from modelkeel.operators.quantiles import exact_percentiles
 from modelkeel.session import local_frame, on_all_cores, pin
 from modelkeel.sources.tables import FEATURES, require_columns
 
-DECILES = tuple(range(0, 101, 10))
+N_DECILES = 10
 # With fewer cuts there is at most one bin, and PSI is 0 by definition.
 MIN_CUTS = 3
 # Shares are raised to this floor so that an empty bin has a finite logarithm.
@@ -29,45 +30,54 @@ DECILE_SKETCH_SIZE = 16384
 # Exact deciles sort only the slices they fall in: of this many, about one in twenty.
 DECILE_SLICES = 256
 
-_N_BINS = len(DECILES) - 1
-_BELOW, _ABOVE = -1, _N_BINS
-_CUTS_SCHEMA = "feature_no int, deciles array<double>, cuts array<double>"
+_BELOW, _ABOVE = -1, -2
+_CUTS_SCHEMA = "feature_no int, quantiles array<double>, cuts array<double>"
 _BINS_SCHEMA = f"{_CUTS_SCHEMA}, expected struct<n: bigint, below: bigint, above: bigint, bins: array<bigint>>"
 
 
-def _cuts_record(feature_no: int, deciles: Sequence[float]) -> dict:
-    return {"feature_no": feature_no, "deciles": deciles, "cuts": sorted(set(deciles))}
+def _cuts_record(feature_no: int, quantiles: Sequence[float]) -> dict:
+    return {"feature_no": feature_no, "quantiles": quantiles, "cuts": sorted(set(quantiles))}
 
 
-def exact_bins(reference: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Per ``feature_no`` with finite values: its ``deciles``, their distinct ``cuts`` and the ``expected`` histogram.
+def _bins_record(found: Sequence[Row]) -> dict:
+    """The histogram needs no pass of its own: it follows from the number of values below each cut."""
+    record = _cuts_record(found[0].feature_no, [row.percentile for row in found])
+    n, n_below = found[0].n, {row.percentile: row.n_below for row in found}
+    # The last bin is closed, so it ends at n, and the unused bins after it are empty.
+    edges = [n_below[cut] for cut in record["cuts"][:-1]] + [n] * len(found)
+    bins = [end - start for start, end in pairwise(edges[: len(found)])]
+    return record | {"expected": {"n": n, "below": 0, "above": 0, "bins": bins}}
 
-    The histogram needs no pass of its own: it follows from the number of values below each cut.
-    """
+
+def exact_bins(reference: DataFrame, features: Sequence[str] = FEATURES, n_bins: int = N_DECILES) -> DataFrame:
+    """Per ``feature_no`` with finite values: its ``quantiles``, their distinct ``cuts``, the ``expected`` histogram."""
+    return exact_bins_by_count(reference, features, [n_bins])[n_bins]
+
+
+def exact_bins_by_count(reference: DataFrame, features: Sequence[str], counts: Sequence[int]) -> dict[int, DataFrame]:
+    """``exact_bins`` for several numbers of bins, at the price of one."""
     require_columns(reference, features, "the reference data")
-    n_rows = reference.count()
+    n_rows, whole = reference.count(), math.lcm(*counts)
+    steps = sorted({step for n_bins in counts for step in range(0, whole + 1, whole // n_bins)})
     ordering = value_ordering(reference, features, n_rows, DECILE_SLICES)
     values = finite_values(on_all_cores(reference, n_rows), [], features)
-    found = sorted(exact_percentiles(values, ordering, DECILES).collect())
-    records = []
-    for deciles in batched(found, len(DECILES)):
-        record = _cuts_record(deciles[0].feature_no, [row.percentile for row in deciles])
-        n, n_below = deciles[0].n, {row.percentile: row.n_below for row in deciles}
-        # The last bin is closed, so it ends at n, and the unused bins after it are empty.
-        edges = [n_below[cut] for cut in record["cuts"][:-1]] + [n] * len(DECILES)
-        bins = [end - start for start, end in pairwise(edges[: len(DECILES)])]
-        records.append(record | {"expected": {"n": n, "below": 0, "above": 0, "bins": bins}})
-    return local_frame(reference.sparkSession, records, _BINS_SCHEMA)
+    found = sorted(exact_percentiles(values, ordering, steps, of=whole).collect())
+
+    def bins(n_bins: int) -> DataFrame:
+        by_feature = batched((row for row in found if row.percent * n_bins % whole == 0), n_bins + 1)
+        return local_frame(reference.sparkSession, map(_bins_record, by_feature), _BINS_SCHEMA)
+
+    return {n_bins: bins(n_bins) for n_bins in counts}
 
 
 def estimated_bins(reference: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """The same without any sort: the extremes and the histogram are exact, the inner deciles estimated."""
+    """Decile bins without any sort: the extremes and the histogram are exact, the inner deciles estimated."""
     require_columns(reference, features, "the reference data")
-    inner = sketch_quantiles(percent / 100 for percent in DECILES[1:-1])
+    inner = sketch_quantiles(step / N_DECILES for step in range(1, N_DECILES))
     sketches = sketch_features(reference, [], features, DECILE_SKETCH_SIZE).where(F.col("n") > 0)
     found = sketches.select("feature_no", F.concat(F.array("min_value"), inner, F.array("max_value"))).collect()
     cuts = local_frame(reference.sparkSession, starmap(_cuts_record, found), _CUTS_SCHEMA)
-    return pin(_histograms(reference, [], cuts, features, "expected").join(F.broadcast(cuts), "feature_no"))
+    return pin(_histograms(reference, [], cuts, features, "expected", N_DECILES).join(F.broadcast(cuts), "feature_no"))
 
 
 def list_cuts(bins: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -81,15 +91,17 @@ def list_cuts(bins: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     )
 
 
-def _histograms(rows: DataFrame, keys: Sequence[str], bins: DataFrame, features: Sequence[str], side: str) -> DataFrame:
+def _histograms(
+    rows: DataFrame, keys: Sequence[str], bins: DataFrame, features: Sequence[str], side: str, n_bins: int
+) -> DataFrame:
     """Per group and feature, a struct named ``side``: finite values in all, below, above and per bin."""
-    inner = " ".join(f"WHEN value < get(cuts, {number + 1}) THEN {number}" for number in range(_N_BINS - 1))
+    inner = " ".join(f"WHEN value < get(cuts, {number + 1}) THEN {number}" for number in range(n_bins - 1))
     slot = f"""CASE WHEN ({finite_test("value")}) IS NOT TRUE THEN NULL
                     WHEN value < get(cuts, 0) THEN {_BELOW} WHEN value > get(cuts, size(cuts) - 1) THEN {_ABOVE}
                     {inner} ELSE greatest(size(cuts) - 2, 0) END"""
     in_slot = "sum(if(slot = {}, n, 0))".format
     histogram = f"""struct(sum(n) AS n, {in_slot(_BELOW)} AS below, {in_slot(_ABOVE)} AS above,
-                           array({", ".join(map(in_slot, range(_N_BINS)))}) AS bins)"""
+                           array({", ".join(map(in_slot, range(n_bins)))}) AS bins)"""
     return (
         long_form(rows, keys, features)
         .join(F.broadcast(bins.select("feature_no", "cuts")), "feature_no", "left")
@@ -102,11 +114,15 @@ def _histograms(rows: DataFrame, keys: Sequence[str], bins: DataFrame, features:
 
 
 def compare_bins(
-    bins: DataFrame, batches: DataFrame, batch: str = "batch_ts", features: Sequence[str] = FEATURES
+    bins: DataFrame,
+    batches: DataFrame,
+    batch: str = "batch_ts",
+    features: Sequence[str] = FEATURES,
+    n_bins: int = N_DECILES,
 ) -> DataFrame:
     """Per batch and ``feature_no``: the ``actual`` histogram beside the reference's bins, and both sizes."""
     require_columns(batches, [batch, *features], "the batches")
-    both = _histograms(batches, [batch], bins, features, "actual").join(F.broadcast(bins), "feature_no", "left")
+    both = _histograms(batches, [batch], bins, features, "actual", n_bins).join(F.broadcast(bins), "feature_no", "left")
     return both.withColumns({"n_reference": F.coalesce("expected.n", F.lit(0)), "n_batch": F.col("actual.n")})
 
 

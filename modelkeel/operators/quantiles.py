@@ -11,18 +11,19 @@ from modelkeel.functions.numeric import whole_quotient
 from modelkeel.operators.ordered import Ordering, group_sum, join_per_slice, running_sum
 
 
-def exact_percentiles(values: DataFrame, ordering: Ordering, percents: Sequence[int]) -> DataFrame:
+def exact_percentiles(values: DataFrame, ordering: Ordering, percents: Sequence[int], of: int = 100) -> DataFrame:
     """Per group of ``value`` rows and ``percent``: the group's size ``n``, the ``percentile``, and ``n_below`` it.
 
-    Percentile p lies at position p(n-1)/100 of the sorted values and is interpolated linearly.
+    Percentile p lies at position p(n-1)/``of`` of the sorted values and is interpolated linearly.
     Spark's own ``percentile`` would hold a whole group in one task's memory. Here a large group's
     slices are only counted, and just those that hold a wanted position are shuffled and sorted.
     """
-    ranked = _rank_wanted_slices(values, ordering, percents) if ordering.is_cut else _rank(values, ordering.keys)
-    hundredths = (F.col("total") - 1) * F.col("percent")
-    value, up_to, position = F.col("value"), F.col("up_to"), whole_quotient(hundredths, 100)
+    is_wanted = _holds_a_position(percents, of)
+    ranked = _rank_wanted_slices(values, ordering, is_wanted) if ordering.is_cut else _rank(values, ordering.keys)
+    scaled = (F.col("total") - 1) * F.col("percent")
+    value, up_to, position = F.col("value"), F.col("up_to"), whole_quotient(scaled, of)
     neighbours = (
-        ranked.where(_holds_a_position(percents))
+        ranked.where(is_wanted)
         .withColumn("percent", F.explode(F.lit(list(percents))))
         .where(position.between(up_to - F.col("n") - 1, up_to - 1))
         .groupBy(*ordering.keys, "total", "percent")
@@ -34,16 +35,16 @@ def exact_percentiles(values: DataFrame, ordering: Ordering, percents: Sequence[
         )
     )
     lower, upper = F.col("lower"), F.col("upper")
-    percentile = F.when(hundredths % 100 == 0, lower).otherwise(lower + (upper - lower) * (hundredths % 100 / 100))
+    percentile = F.when(scaled % of == 0, lower).otherwise(lower + (upper - lower) * (scaled % of / of))
     n_below = F.when(percentile > lower, F.col("up_to_lower")).otherwise(F.col("below_lower"))
     return neighbours.select(
         *ordering.keys, "percent", F.col("total").alias("n"), percentile.alias("percentile"), n_below.alias("n_below")
     )
 
 
-def _holds_a_position(percents: Sequence[int]) -> Column:
+def _holds_a_position(percents: Sequence[int], of: int) -> Column:
     """Whether the ``n`` values that end at rank ``up_to`` of ``total`` include a neighbour of some percentile."""
-    tests = (f"(total - 1) * {percent} div 100 BETWEEN up_to - n - 1 AND up_to - 1" for percent in percents)
+    tests = (f"(total - 1) * {percent} div {of} BETWEEN up_to - n - 1 AND up_to - 1" for percent in percents)
     return F.expr(" OR ".join(tests))
 
 
@@ -53,13 +54,13 @@ def _rank(rows: DataFrame, keys: Sequence[str], by: str = "value") -> DataFrame:
     return Ordering(keys, [by]).scan(counts, up_to=running_sum("n"), total=group_sum("n"))
 
 
-def _rank_wanted_slices(values: DataFrame, ordering: Ordering, percents: Sequence[int]) -> DataFrame:
+def _rank_wanted_slices(values: DataFrame, ordering: Ordering, is_wanted: Column) -> DataFrame:
     """``_rank`` of uncut groups, and of those slices of cut groups that hold a wanted position."""
     keys = ordering.keys
     slices = _rank(ordering.with_slice(values, "inner"), keys, "_slice").select(
         *keys,
         "_slice",
-        _holds_a_position(percents).alias("wanted"),
+        is_wanted.alias("wanted"),
         (F.col("up_to") - F.col("n")).alias("skipped"),
         F.col("total").alias("group_total"),
     )

@@ -94,7 +94,8 @@ def exact_latency(log: DataFrame, length: timedelta = FIVE_MINUTES) -> DataFrame
     keys = ["window_start", "model_id", "route"]
     latencies = _latencies(log, floor_time("ts", length).alias("window_start"), "model_id")
     names = {50: "p50_ms", 90: "p90_ms", 100: "max_ms"}
-    found = exact_percentiles(latencies.distinct(), Ordering.balanced(latencies, keys, ["value"]), list(names))
+    ordering = Ordering.balanced(latencies, keys, ["value"], n_rows=log.count())
+    found = exact_percentiles(latencies.distinct(), ordering, list(names))
     columns = [F.max(F.when(F.col("percent") == each, F.col("percentile"))).alias(names[each]) for each in names]
     return found.groupBy(*keys, "n").agg(*columns)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelkeel.jobs import monitoring
+from modelkeel.jobs.csv_monitoring import FileMonitor
 from modelkeel.operators import drift, profiling, psi
 from modelkeel.operators.distributions import estimated_ks, if_comparable, ks_statistics
 from modelkeel.operators.features import feature_name
@@ -58,7 +59,8 @@ def drift_psi_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PSI on estimated training deciles, which are returned with it."""
     training, batches = _training_and_batches(spark, data_dir)
     compared = psi.compare_bins(psi.estimated_bins(training), batches)
-    return compared.select("batch_ts", feature_name(), "n_reference", "n_batch", "deciles", psi.stability_index())
+    deciles = F.col("quantiles").alias("deciles")
+    return compared.select("batch_ts", feature_name(), "n_reference", "n_batch", deciles, psi.stability_index())
 
 
 def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +81,12 @@ def drift_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.monitor_drift(*tables, Workspace.scratch(spark, "drift"))
 
 
+def drift_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate every delivered CSV file and check it for drift, with 5, 10 and 20 PSI bins."""
+    tables = read_tables(spark, data_dir, "training_rows", "csv_lines")
+    return FileMonitor(Workspace.scratch(spark, "drift")).check(*tables, bin_counts=(5, 10, 20))
+
+
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of each batch have drifted, and whether the batch as a whole has."""
     return monitoring.write_drift_report(*_training_and_batches(spark, data_dir), Workspace.scratch(spark, "drift"))
@@ -92,7 +100,7 @@ def drift_shift_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skew between training and serving: each hour's accepted instances against the training data."""
     order = load_primary(read_table(spark, data_dir, "served_models")).scaler.feature_order
-    served = served_features(read_table(spark, data_dir, "score_requests").distinct(), order)
+    served = served_features(read_table(spark, data_dir, "score_requests"), order)
     return drift.serving_skew(read_table(spark, data_dir, "training_rows"), materialize(served))
 
 

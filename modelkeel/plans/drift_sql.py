@@ -1,26 +1,29 @@
 """The exact results of ``drift`` in DuckDB SQL."""
 
-from modelkeel.plans.shared_sql import ACCEPTED_INSTANCES, FEATURE_NAMES, long_form, utc_date, window
+from modelkeel.plans.preparation_sql import JUDGED_LINES
+from modelkeel.plans.shared_sql import ACCEPTED_INSTANCES, FEATURE_NAMES, each_feature, long_form, utc_date, window
 
 _BATCH_VALUES = long_form("batch_rows", "batch_ts AS batch")
 
-_CUTS = f"""
+
+def _cuts(n: int = 10) -> str:
+    return f"""
 expected AS (SELECT * FROM {long_form("training_rows")} WHERE isfinite(v)),
 cuts AS (
     SELECT feature, cut_value, (row_number() OVER (PARTITION BY feature ORDER BY cut_value) - 1)::INT AS cut_no,
            count(*) OVER (PARTITION BY feature)::INT AS n_cuts,
            lead(cut_value) OVER (PARTITION BY feature ORDER BY cut_value) AS upper_cut
-    FROM (SELECT DISTINCT feature, CASE WHEN p % 10 = 0 THEN s[p // 10 + 1]
-                                        ELSE s[p // 10 + 1] + (s[p // 10 + 2] - s[p // 10 + 1]) * (p % 10 / 10)
-                                   END AS cut_value
-          FROM (SELECT feature, s, unnest(range(11)) * (len(s) - 1) AS p
+    FROM (SELECT DISTINCT feature,
+                 CASE WHEN p % {n} = 0 THEN s[p // {n} + 1]
+                      ELSE s[p // {n} + 1] + (s[p // {n} + 2] - s[p // {n} + 1]) * (p % {n} / {n}) END AS cut_value
+          FROM (SELECT feature, s, unnest(range({n + 1})) * (len(s) - 1) AS p
                 FROM (SELECT feature, list(v ORDER BY v) AS s FROM expected GROUP BY feature))))"""
 
 
-def _comparison(values: str = _BATCH_VALUES) -> str:
+def _comparison(values: str = _BATCH_VALUES, n_bins: int = 10) -> str:
     """Common tables that compare rows of ``batch``, ``feature`` and ``v`` with the training data."""
     return f"""
-WITH {_CUTS},
+WITH {_cuts(n_bins)},
 delivered AS (SELECT batch, feature, CASE WHEN isfinite(v) THEN v END AS v FROM {values}),
 sizes AS (
     SELECT batch, feature, coalesce(any_value(n), 0) AS n_reference, count(v) AS n_batch, any_value(std) AS std,
@@ -65,7 +68,7 @@ scores AS (
           FROM sizes LEFT JOIN distances USING (batch, feature) LEFT JOIN indices USING (batch, feature)))"""
 
 
-DECILE_CUTS = f"WITH {_CUTS} SELECT feature, cut_no, cut_value, n_cuts, n_cuts >= 3 AS usable FROM cuts"
+DECILE_CUTS = f"WITH {_cuts()} SELECT feature, cut_no, cut_value, n_cuts, n_cuts >= 3 AS usable FROM cuts"
 
 DECILE_HISTOGRAM = f"""{_comparison()}
 SELECT batch AS batch_ts, feature, bin_no, lower_cut, upper_cut, in_reference AS n_reference, in_batch AS n_batch,
@@ -91,6 +94,24 @@ SELECT batch AS batch_ts, (SELECT count(*) FROM batch_rows b WHERE b.batch_ts =
        avg(ks) AS ks_mean, avg(psi) AS psi_mean, drift_detected
 FROM scores GROUP BY batch, drift_detected"""
 
+_FILE_ROWS = f"""(
+    SELECT file_name, {each_feature("numbers[{i}]")} FROM {JUDGED_LINES} WHERE verdict IN ('ok', 'bad_target'))"""
+_FILE_MEANS = " UNION ALL ".join(
+    f"""({_comparison(long_form("used", "file_name AS batch"), n_bins)}
+        SELECT batch AS file_name, {n_bins} AS n_bins, count(ks)::INT AS n, avg(ks) AS ks_mean, avg(psi) AS psi_mean,
+               drift_detected AS drifted
+        FROM scores GROUP BY batch, drift_detected)"""
+    for n_bins in (5, 10, 20)
+)
+FILE_VERDICTS = f"""
+WITH used AS MATERIALIZED {_FILE_ROWS}
+SELECT file_name, n_bins, coalesce(n_used, 0) AS n_rows, n_lines - n_rows AS n_rejected, coalesce(n, 0) AS n_features,
+       ks_mean, psi_mean, coalesce(drifted, false) AS drift_detected
+FROM (SELECT file_name, count(*) FILTER (line_no <> 1) AS n_lines, unnest([5, 10, 20]) AS n_bins
+      FROM csv_lines GROUP BY file_name)
+LEFT JOIN (SELECT file_name, count(*) AS n_used FROM used GROUP BY file_name) USING (file_name)
+LEFT JOIN ({_FILE_MEANS}) USING (file_name, n_bins)"""
+
 COLUMN_REPORT = f"""{_comparison()}
 SELECT *, sum(drifted::INT) OVER (PARTITION BY batch_ts) / 20 AS drifted_share, drifted_share >= 0.5 AS dataset_drift
 FROM (SELECT batch AS batch_ts, feature,

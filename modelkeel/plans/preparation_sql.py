@@ -13,7 +13,7 @@ SELECT split, count(*) AS n_rows, n_rows / (SELECT count(*) FROM training_rows)
 FROM (SELECT *, count(DISTINCT split) OVER (PARTITION BY {FEATURE_LIST}) AS n_splits FROM ({SPLIT_EXAMPLES}))
 GROUP BY split"""
 
-_JUDGED_LINES = rf"""(
+JUDGED_LINES = rf"""(
     SELECT *, CASE WHEN trim(line_text, ' ') = '' THEN 'blank' WHEN fields = {[*FEATURE_NAMES, "target"]} THEN 'header'
                    WHEN len(fields) <> 21 THEN 'field_count' WHEN first_bad IS NOT NULL THEN 'bad_number'
                    WHEN fields[21] NOT IN ('0', '1') THEN 'bad_target' ELSE 'ok' END AS verdict
@@ -31,10 +31,10 @@ CSV_VERDICTS = f"""
 SELECT file_name, line_no, verdict, len(fields)::INT AS n_fields,
        CASE verdict WHEN 'bad_number' THEN 'f' || (first_bad - 1) WHEN 'bad_target' THEN 'target' END AS bad_column,
        CASE WHEN verdict = 'ok' THEN 20 - list_count(numbers) END::INT AS n_missing
-FROM {_JUDGED_LINES}"""
+FROM {JUDGED_LINES}"""
 
 PROCESSED_EXAMPLES = f"""
-WITH kept AS (SELECT * FROM {_JUDGED_LINES} WHERE verdict = 'ok'),
+WITH kept AS (SELECT * FROM {JUDGED_LINES} WHERE verdict = 'ok'),
 fitted AS (
     SELECT list(mean ORDER BY i) AS means, list(scale ORDER BY i) AS scales
     FROM (SELECT i, avg(x) AS mean, {_SCALE} AS scale

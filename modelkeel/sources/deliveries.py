@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelkeel.errors import InputError
+from modelkeel.functions.clock import EPOCH, MICROSECOND
+from modelkeel.session import local_frame
+from modelkeel.sources.stored import VersionedTable
+
 
 def batch_id() -> Column:
     """A batch's name as a number, its epoch microseconds, which no time zone affects."""
@@ -19,9 +24,28 @@ def by_batch() -> tuple[str, Column]:
     return "batch_id", batch_id()
 
 
-def list_batches(rows: DataFrame) -> set[int]:
-    """The ids of the batches that ``rows`` belong to: one number per delivery, whatever its size."""
-    return {number for (number,) in rows.select(batch_id()).distinct().collect()}
+def batch_sizes(rows: DataFrame) -> dict[int, int]:
+    """The number of rows of each batch, by its id: one entry per delivery, whatever its size."""
+    return dict(rows.groupBy(batch_id()).count().collect())
+
+
+def new_or_grown(sizes: Mapping[int, int], results: VersionedTable) -> dict[int, int]:
+    """The sizes of the batches that have more rows than the ``n_rows`` of their stored results, or none stored.
+
+    A batch can arrive as many files, so a result stands only until more of it is there.
+    """
+    stored = results.read(lambda number: int(number) in sizes)
+    known = {} if results.is_empty() else dict(stored.select(batch_id(), "n_rows").distinct().collect())
+    if shrunk := [number for number, n_rows in known.items() if sizes[number] < n_rows]:
+        name = (EPOCH + min(shrunk) * MICROSECOND).isoformat()
+        raise InputError(f"The batch of {name} has fewer rows than before; give all its parts, or none.")
+    return {number: n_rows for number, n_rows in sizes.items() if n_rows > known.get(number, 0)}
+
+
+def with_sizes(results: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+    """Add to each row the ``n_rows`` of its batch."""
+    records = ({"batch_ts": EPOCH + number * MICROSECOND, "n_rows": n_rows} for number, n_rows in sizes.items())
+    return results.join(local_frame(results.sparkSession, records, "batch_ts timestamp, n_rows bigint"), "batch_ts")
 
 
 def in_batches(ids: Iterable[int]) -> Column:
@@ -30,6 +54,6 @@ def in_batches(ids: Iterable[int]) -> Column:
     return F.expr(f"batch_ts IN ({instants})")
 
 
-def load_name(ids: Iterable[int]) -> str:
-    """A name that stands for exactly this set of batches."""
-    return "batches-" + hashlib.sha256(repr(sorted(ids)).encode()).hexdigest()[:16]
+def load_name(deliveries: Iterable[tuple]) -> str:
+    """A name that stands for exactly these batches at these sizes."""
+    return "batches-" + hashlib.sha256(repr(sorted(deliveries)).encode()).hexdigest()[:16]

@@ -47,6 +47,7 @@ STATEMENTS = {
     drift.drift_psi_open_ended: drift_sql.OPEN_ENDED_STABILITY_INDEX,
     drift.drift_ks: drift_sql.KS_STATISTICS,
     drift.drift_monitor_job: drift_sql.BATCH_VERDICTS,
+    drift.drift_csv_job: drift_sql.FILE_VERDICTS,
     drift.drift_report: drift_sql.COLUMN_REPORT,
     drift.drift_shift_backtest: drift_sql.SHIFT_BACKTEST,
     drift.drift_request_features: drift_sql.SERVING_SKEW,

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from modelkeel.errors import InputError
 from modelkeel.jobs import monitoring
+from modelkeel.jobs.csv_monitoring import FileMonitor
 from modelkeel.operators import drift
 from modelkeel.operators.distributions import ks_statistics, shape_distances
+from modelkeel.operators.features import is_complete
+from modelkeel.operators.profiling import exact_profile
 from modelkeel.plans.drift_sql import BATCH_VERDICTS, FEATURE_SCORES
 from modelkeel.session import local_frame
 from modelkeel.settings import DriftRule
+from modelkeel.sources.csv_files import read_lines, write_csv
 from modelkeel.sources.tables import FEATURES, read_table
 from tests.comparison import assert_same, run_sql
 from tests.helpers import at, keyed, records, stopped_at
@@ -38,6 +42,17 @@ def test_scores_are_zero_without_drift_and_grow_with_a_shift(spark):
     assert (scores["same", "empty"]["ks"], scores["same", "empty"]["psi"]) == (None, None)
 
 
+def test_the_stability_index_by_hand_for_5_7_and_20_bins(spark):
+    """The reference fills all bins but the closed last one alike; the batch has a value in the first and the last."""
+    check = drift.DriftCheck(_samples(spark, {"reference": range(141)}), ["x"], 5, 7, 20)
+    found = keyed(check.scores(_samples(spark, {"ends": [1, 140, 500]}), "batch"), "n_bins")
+    for n_bins, row in found.items():
+        usual, last = 140 / n_bins / 141, (140 / n_bins + 1) / 141
+        shares = [(0.5, usual), *[(1e-6, usual)] * (n_bins - 2), (0.5, last)]
+        assert row["psi"] == pytest.approx(sum((a - e) * math.log(a / e) for a, e in shares))
+    assert sorted(found) == [5, 7, 20]
+
+
 def test_any_numeric_columns_and_any_batch_column_will_do(spark):
     people = spark.range(100).selectExpr("int(id) AS age", "float(id) AS `net income`")
     deliveries = people.selectExpr("age + 25 AS age", "`net income`", "explode(array(date'2025-03-04', NULL)) AS day")
@@ -87,8 +102,9 @@ def test_the_drift_thresholds_are_inclusive_and_null_is_no_drift(spark):
     assert [row.drift_detected for row in verdicts.collect()] == [True, True, False, False]
 
 
-def test_the_monitor_records_each_batch_once_across_stops_and_reruns(spark, awkward_dir, workspace):
+def test_the_monitor_records_each_batch_once_across_parts_stops_and_reruns(spark, awkward_dir, workspace):
     reference, batches = (read_table(spark, awkward_dir, name) for name in ("training_rows", "batch_rows"))
+    monitoring.monitor_drift(reference, batches.where("record_id % 2 = 0"), workspace)
     with stopped_at("/gauges/"):
         monitoring.monitor_drift(reference, batches.where(F.col("batch_ts") <= at(hours=1)), workspace)
     for _ in range(2):
@@ -103,7 +119,31 @@ def test_the_monitor_records_each_batch_once_across_stops_and_reruns(spark, awkw
     assert sorted(logged) == sorted((check["ks_mean"], str(check["drift_detected"])) for check in checks.values())
     gauges = keyed(workspace.gauges.read(), "ts", "metric")
     assert all(gauges[ts, "drift_psi_mean"]["sample_value"] == check["psi_mean"] for ts, check in checks.items())
-    assert monitoring.batch_profiles(workspace).read().count() == len(checks) * len(FEATURES)
+    exact = ["batch_ts", "feature", "n", "min_value", "max_value"]
+    whole = exact_profile(batches).withColumnRenamed("n_finite", "n")
+    assert_same(monitoring.batch_profiles(workspace).read().select(*exact), whole.select(*exact))
+    with pytest.raises(InputError, match="fewer rows than before"):
+        monitoring.monitor_drift(reference, batches.where("record_id % 2 = 1"), workspace)
+
+
+def test_csv_files_in_parts_score_like_the_same_rows_in_parquet(spark, tiny_dir, workspace):
+    reference, batches = (read_table(spark, tiny_dir, name) for name in ("training_rows", "batch_rows"))
+    batch = batches.where(is_complete()).withColumn("batch_ts", F.lit(at()))
+    write_csv(batch.select(*FEATURES, "target").coalesce(1), workspace / "inbox/new")
+    (workspace / "inbox/new/damaged.csv").write_text("header\n1;2;3\n")
+    lines, monitor = read_lines(workspace / "inbox"), FileMonitor(workspace)
+    monitor.check(reference, lines.where("line_no < 50"), [5, 10])
+    with stopped_at("files/checks"):
+        monitor.check(reference, lines, [5, 10])
+    damaged, whole = sorted(monitor.check(reference, lines, [5, 10]).where("n_bins = 10").collect())
+    assert damaged[2:] == (0, 1, 0, None, None, False)
+    assert monitor.quarantine.read().select("line_no", "verdict").collect() == [(2, "field_count")]
+    assert (workspace.run_log().count(), monitor.scores.read().count()) == (4, 2 * len(FEATURES))
+    from_parquet = monitoring.monitor_drift(reference, batch, workspace).first()
+    assert [whole.n_rows, *whole[4:]] == pytest.approx(from_parquet[1:])
+    for some, complaint in (("line_no < 50", "fewer lines"), ("line_no < 0", "no batch")):
+        with pytest.raises(InputError, match=complaint):
+            monitor.check(reference, lines.where(some))
 
 
 def test_the_monitor_fails_clearly_without_a_batch_or_a_feature(spark, awkward_dir, workspace):
