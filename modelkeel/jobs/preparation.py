@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelkeel.operators.csv_checks import check_lines
+from modelkeel.errors import InputError
+from modelkeel.operators.csv_checks import check_lines, check_numbered_lines
 from modelkeel.operators.features import feature_columns
 from modelkeel.operators.scaling import STATISTICS_SCHEMA, Scaler, fit_statistics, require_standardised
 from modelkeel.operators.splitting import audit_splits, require_disjoint, train_rows, with_dense_ids, with_split
 from modelkeel.session import materialize, on_all_cores, side_by_side
 from modelkeel.settings import SplitShares
-from modelkeel.sources.csv_files import read_csv, write_csv
+from modelkeel.sources.csv_files import read_csv, read_lines, write_csv
+from modelkeel.sources.folders import Location
 from modelkeel.sources.models import save_scaler
-from modelkeel.sources.stored import VersionedTable
+from modelkeel.sources.stored import VersionedTable, checked_load
 from modelkeel.sources.tables import FEATURES, feature_fields, require_columns
 from modelkeel.sources.workspace import Workspace
 
@@ -24,10 +27,12 @@ _LINE_FIELDS = "file_name string, line_no bigint, folder string, verdict string,
 
 def publish_splits(rows: DataFrame, workspace: Workspace, shares: SplitShares = SplitShares()) -> DataFrame:
     """Publish each split as a folder of CSV files, superseding earlier ones, and return them as read back."""
+    return read_csv(_split_files(rows, workspace, shares), f"{rows.schema.toDDL()}, split string")
+
+
+def _split_files(rows: DataFrame, workspace: Workspace, shares: SplitShares, run_key: str | None = None) -> Location:
     require_columns(rows, ["row_id"], "the examples")
-    examples = with_split(rows, shares)
-    folder = (workspace / "splits").next_version().publish_once(lambda draft: write_csv(examples, draft, by="split"))
-    return read_csv(folder, examples.schema.toDDL())
+    return (workspace / "splits").publish_version(partial(write_csv, with_split(rows, shares), by="split"), run_key)
 
 
 def checked_audit(rows: DataFrame, shares: SplitShares = SplitShares()) -> DataFrame:
@@ -50,12 +55,16 @@ def fit_scaler(rows: DataFrame, workspace: Workspace, shares: SplitShares = Spli
 def sort_lines(
     lines: DataFrame, workspace: Workspace, features: Sequence[str] = FEATURES
 ) -> tuple[DataFrame, DataFrame]:
-    """Store the good CSV lines as a typed table and quarantine the others; return both, as stored."""
-    values = f"n_missing int, {feature_fields('double', features)}, target int"
+    """Store the good CSV lines as a typed table and quarantine the others; return both, as stored.
+
+    Lines begin with a ``row_id`` if their headers do, as those of ``publish_splits``.
+    """
+    has_ids = not lines.where((F.col("line_no") == 1) & F.col("line_text").startswith("row_id,")).isEmpty()
+    values = f"n_missing int, {feature_fields('double', features)}, target int{', row_id bigint' if has_ids else ''}"
     typed = VersionedTable(workspace / "accepted_lines", f"{_LINE_FIELDS}, {values}")
     quarantine = VersionedTable(workspace / "rejected_lines", f"{_LINE_FIELDS}, bad_column string, line_text string")
     good = F.col("verdict") == "ok"
-    judged = check_lines(on_all_cores(lines, lines.count()), features)
+    judged = (check_numbered_lines if has_ids else check_lines)(on_all_cores(lines, lines.count()), features)
     checked = materialize(judged.withColumn("line_text", F.when(~good, F.col("line_text"))))
     accepted, rejected = side_by_side(
         workspace.spark, lambda: typed.replace(checked.where(good)), lambda: quarantine.replace(checked.where(~good))
@@ -73,26 +82,55 @@ def validate_lines(lines: DataFrame, workspace: Workspace, features: Sequence[st
 def preprocess(lines: DataFrame, workspace: Workspace, features: Sequence[str] = FEATURES) -> DataFrame:
     """Number and standardise the good CSV lines, with a scaler that only the train folder informs.
 
-    Ids run across all splits, so no two examples share one. The scaler for serving, CSV files per
-    split, and the train split as Parquet for the feature store are published together as one version.
+    Lines keep their ``row_id`` if they have one; new ids run across all splits, so no two examples share
+    one. The scaler for serving, CSV files per split, and the train split as Parquet for the feature store
+    are published together as one version. Without a good train line, nothing is.
     """
-    accepted, _ = sort_lines(lines, workspace, features)
-    examples = accepted.select("file_name", "line_no", F.col("folder").alias("split"), *features, "target")
-    is_train = F.col("split") == "train"
+    processed, scaler = _standardised(lines, workspace, features)
+    (workspace / "preprocessed").publish_version(partial(_write_processed, processed, scaler))
+    return processed
+
+
+def split_and_preprocess(
+    rows: DataFrame, workspace: Workspace, run_key: str, shares: SplitShares = SplitShares()
+) -> Location:
+    """Publish the splits and preprocess those files, each once per run key, and return the processed version."""
+    features, run_key = feature_columns(rows), checked_load(run_key)
+    require_columns(rows, ["row_id", "target"], "the examples")
+    splits = _split_files(rows.select("row_id", *features, "target"), workspace, shares, run_key)
+
+    def write(draft: Location) -> None:
+        _write_processed(*_standardised(read_lines(splits), workspace, features), draft)
+
+    return (workspace / "preprocessed").publish_version(write, run_key)
+
+
+def read_processed(version: Location, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The standardised examples of a published version, with their split."""
+    return read_csv(version / "csv", f"row_id bigint, {feature_fields('double', features)}, target int, split string")
+
+
+def _standardised(lines: DataFrame, workspace: Workspace, features: Sequence[str]) -> tuple[DataFrame, Scaler]:
+    examples = sort_lines(lines, workspace, features)[0].withColumnRenamed("folder", "split")
+    train = examples.where("split = 'train'")
+    if train.isEmpty():
+        raise InputError(f"No line of a train folder is usable; see {workspace / 'rejected_lines'}.")
     scaler, numbered = side_by_side(
         workspace.spark,
-        lambda: Scaler.fit(examples.where(is_train), features),
-        lambda: with_dense_ids(examples, ["file_name", "line_no"]),
+        lambda: Scaler.fit(train, features),
+        lambda: examples if "row_id" in examples.columns else with_dense_ids(examples, ["file_name", "line_no"]),
     )
-    processed = materialize(scaler.standardise(numbered.select("row_id", *examples.columns)))
-    require_standardised(processed.where(is_train), features)
+    columns = ["row_id", "file_name", "line_no", "split", *features, "target"]
+    processed = materialize(scaler.standardise(numbered.select(*columns)))
+    require_standardised(processed.where("split = 'train'"), features)
+    return processed, scaler
+
 
+def _write_processed(processed: DataFrame, scaler: Scaler, folder: Location) -> None:
     data_set = processed.drop("file_name", "line_no")
-    with (workspace / "preprocessed").next_version().publishing() as draft:
-        save_scaler(scaler, draft)
-        side_by_side(
-            workspace.spark,
-            lambda: write_csv(data_set, draft / "csv", by="split"),
-            lambda: data_set.where(is_train).drop("split").write.parquet((draft / "offline_train").path),
-        )
-    return processed
+    save_scaler(scaler, folder)
+    side_by_side(
+        folder.spark,
+        lambda: write_csv(data_set, folder / "csv", by="split"),
+        lambda: data_set.where("split = 'train'").drop("split").write.parquet((folder / "offline_train").path),
+    )

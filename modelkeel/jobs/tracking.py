@@ -17,7 +17,7 @@ from modelkeel.functions.numeric import all_of
 from modelkeel.functions.versions import version_after
 from modelkeel.operators import runs
 from modelkeel.operators.evaluation import Outcomes, classification_metrics
-from modelkeel.operators.registry import REGISTERED, STAGING
+from modelkeel.operators.registry import REGISTERED, STAGING, own_event_id
 from modelkeel.session import local_frame, side_by_side
 from modelkeel.settings import Tracking
 from modelkeel.sources.stored import VersionedTable
@@ -60,7 +60,8 @@ class Run:
 
     def to_row(self) -> dict:
         """The run as a row of the run log; metrics without a value get no entry."""
-        times = {name: datetime.fromtimestamp(getattr(self, name), UTC) for name in ("start_time", "end_time")}
+        seconds = {"start_time": self.start_time, "end_time": self.end_time}
+        times = {name: value and datetime.fromtimestamp(value, UTC) for name, value in seconds.items()}
         metrics = {name: float(value) for name, value in self.metrics.items() if value is not None}
         return asdict(self) | times | {"metrics": metrics}
 
@@ -71,9 +72,15 @@ def log_runs(workspace: Workspace, finished: Sequence[Run]) -> None:
     workspace.job_runs.append(rows, finished[0].run_id)
 
 
-def log_transitions(workspace: Workspace, moves: DataFrame, load: str) -> None:
+def revise_run(workspace: Workspace, run: Run) -> None:
+    """Show the run in the run log as it is now, once for each status."""
+    row = local_frame(workspace.spark, [run.to_row()], SCHEMAS["runs"])
+    workspace.revised_runs.upsert(row, ["run_id"], f"{run.run_id}-{run.status}")
+
+
+def log_transitions(workspace: Workspace, moves: DataFrame, load: str, cause: Column | None = None) -> None:
     """Append stage events that take effect now, in the order of their ``step``, once per load."""
-    event_id = F.shiftrightunsigned(F.xxhash64(F.lit(load), "model_id", "model_version", "stage"), 1)
+    event_id = own_event_id(F.lit(load) if cause is None else cause, F.col("stage"))
     ts = shift_time(F.lit(datetime.now(UTC)), MICROSECOND, F.col("step"))
     workspace.stage_log.append(moves.withColumns({"event_id": event_id, "ts": ts}), load)
 

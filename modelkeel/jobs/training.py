@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import asdict, replace
 from functools import partial
 
@@ -12,21 +13,23 @@ from pyspark.sql import functions as F
 from modelkeel.errors import InputError
 from modelkeel.functions.labels import cross_entropy, predicted_label
 from modelkeel.functions.numeric import TOLERANCE
-from modelkeel.jobs.tracking import Run, log_runs, register_in_staging
+from modelkeel.jobs import preparation
+from modelkeel.jobs.tracking import Run, log_runs, register_in_staging, revise_run
 from modelkeel.operators.evaluation import Outcomes, classification_metrics
 from modelkeel.operators.features import feature_columns, is_complete, is_trainable
 from modelkeel.operators.registry import STAGING
 from modelkeel.operators.runs import TRAIN
+from modelkeel.operators.scaling import Scaler
 from modelkeel.operators.scoring import Model, score_rows
 from modelkeel.operators.splitting import with_split
-from modelkeel.session import materialize, side_by_side
+from modelkeel.session import local_frame, materialize, side_by_side
 from modelkeel.settings import Settings, TrainingSettings
 from modelkeel.sources.folders import Location
-from modelkeel.sources.models import RUN_FILE, load_model, save_model
+from modelkeel.sources.models import RUN_FILE, load_model, load_scaler, save_model
 from modelkeel.sources.stored import VersionedTable
 from modelkeel.sources.tables import newest_time, require_columns
 from modelkeel.sources.workspace import Workspace
-from modelkeel.training.network import Learner, training_set
+from modelkeel.training.network import Learner, TrainingSet, training_set
 
 CANARY_VERSION = "serving_canary_version"
 LAYOUTS = ((32, 16), (64, 32), (128, 64))
@@ -61,6 +64,13 @@ def _examples(rows: DataFrame, settings: Settings) -> tuple[DataFrame, list[str]
     return with_split(rows.where(is_trainable(features)), settings.split), features
 
 
+def _fitted_set(
+    examples: DataFrame, features: Sequence[str], settings: TrainingSettings, id_columns: Sequence[str] = ("row_id",)
+) -> AbstractContextManager[TrainingSet]:
+    scaler = Scaler.fit(examples, features)
+    return training_set(scaler.standardise(examples), scaler, id_columns, settings)
+
+
 def _in_split(examples: DataFrame, *splits: str) -> DataFrame:
     return examples.where(F.col("split").isin(*splits))
 
@@ -137,31 +147,62 @@ def train_and_deploy(
 
     def fit() -> Model:
         raw, _ = side_by_side(workspace.spark, lambda: _stored_splits(examples, folder / "raw"), quarantine)
-        with training_set(_in_split(raw, "train"), ["row_id"], settings.training.seed, features) as data:
-            run.metrics["n_train"] = data.n_rows
-            (model,), _ = side_by_side(
-                workspace.spark,
-                lambda: data.fit([settings.training]),
-                lambda: _stored_splits(data.scaler.standardise(raw), folder / "processed"),
-            )
-        return model
+        scaler = Scaler.fit(_in_split(raw, "train"), features)
+        return _fit(_stored_splits(scaler.standardise(raw), folder / "processed"), scaler, run, settings)
 
     def assess(model: Model) -> None:
-        held_out = _in_split(_stored_splits(examples, folder / "raw"), "val", "test")
-        found = _metrics_by(_holdout(workspace, run).replace(score_rows(held_out, model)), "split")
-        val, test = found.get("val", {}), found.get("test", {})
-        run.metrics |= {
-            "n_test": test.get("n", 0),
-            "val_loss": val.get("log_loss"),
-            "test_auc": test.get("auc"),
-            "test_acc": test.get("accuracy"),
-        }
+        _assess(_stored_splits(examples, folder / "raw"), model, workspace, run)
 
     exported = _export_once(workspace, run, fit, assess)
     register_in_staging(workspace, exported, events)
     return exported
 
 
+def prepare_and_train(
+    rows: DataFrame,
+    workspace: Workspace,
+    run_key: str,
+    settings: Settings = Settings(),
+    events: DataFrame | None = None,
+) -> DataFrame:
+    """Split, preprocess and train, each from the files that the step before published; a restart skips finished ones.
+
+    Returns the processed examples, with the exported canary's ``probability`` on complete test rows.
+    """
+    features, run = feature_columns(rows), _start_run(settings, f"from-files-{run_key}")
+    folder = preparation.split_and_preprocess(rows, workspace, run_key, settings.split)
+    processed = materialize(preparation.read_processed(folder, features))
+    complete = processed.where(is_complete(features))
+    run.tags["data_set"] = folder.path
+    run = _export_once(
+        workspace,
+        run,
+        fit=lambda: _fit(complete, load_scaler(folder), run, settings),
+        assess=lambda model: _assess(complete, model.without_scaling(), workspace, run),
+    )
+    register_in_staging(workspace, run, events)
+    tested = _in_split(_holdout(workspace, run).read(), "test").select("row_id", "probability")
+    return processed.join(tested, "row_id", "left").select("row_id", "split", *features, "target", "probability")
+
+
+def _fit(standardised: DataFrame, scaler: Scaler, run: Run, settings: Settings) -> Model:
+    with training_set(_in_split(standardised, "train"), scaler, ["row_id"], settings.training) as data:
+        run.metrics["n_train"] = data.n_rows
+        return data.fit([settings.training])[0]
+
+
+def _assess(examples: DataFrame, model: Model, workspace: Workspace, run: Run) -> None:
+    scored = score_rows(_in_split(examples, "val", "test"), model)
+    found = _metrics_by(_holdout(workspace, run).replace(scored), "split")
+    val, test = found.get("val", {}), found.get("test", {})
+    run.metrics |= {
+        "n_test": test.get("n", 0),
+        "val_loss": val.get("log_loss"),
+        "test_auc": test.get("auc"),
+        "test_acc": test.get("accuracy"),
+    }
+
+
 def holdout_report(workspace: Workspace, run: Run) -> DataFrame:
     """The test rows of a run of ``train_and_deploy``, each with the run's metrics and version."""
     return _in_split(_holdout(workspace, run).read(), "test").select(
@@ -180,28 +221,36 @@ def train_with_history(
 ) -> DataFrame:
     """Train one network and return its loss and accuracy, on train and validation rows, per epoch.
 
-    Each epoch publishes the model, the optimiser's state and the metrics to the run's folder. A
-    restart continues from the last of them and ends with the same model as an unbroken run.
+    Each epoch publishes the model and the optimiser's state to the run's folder and logs its metrics; the
+    run shows as running meanwhile. A restart goes on from there and ends with the model of an unbroken run.
     """
     run = _start_run(settings, f"history-{run_key}")
     epochs = run_folder(workspace, run) / "epochs"
     examples, features = _examples(rows, settings)
     learner = Learner.new(settings.training, len(features))
+
+    def log_epoch(name: str) -> None:
+        run.metrics = (epochs / name / "metrics.json").read_json()
+        step = {"run_id": run.run_id, "epoch": run.metrics.pop("epoch")}
+        measured = (step | {"metric": metric, "value": value} for metric, value in run.metrics.items())
+        log = workspace.epoch_metrics
+        log.append(local_frame(workspace.spark, measured, log.schema).coalesce(1), f"{run.run_id}-{name}")
+
+    revise_run(workspace, run)
     if saved := epochs.names():
         learner = learner.with_state((epochs / saved[-1] / "optimiser.json").read_json(), int(saved[-1]))
+        log_epoch(saved[-1])
     if learner.epoch < settings.training.epochs:
-        _continue_training(learner, materialize(_in_split(examples, "train", "val")), features, epochs)
-
-    last = (epochs / epochs.names()[-1] / "metrics.json").read_json()
-    run.metrics = {name: value for name, value in last.items() if name != "epoch"}
-    run.tags["epoch_metrics"] = (epochs / "[0-9]*/metrics.json").path
+        for name in _further_epochs(learner, materialize(_in_split(examples, "train", "val")), features, epochs):
+            log_epoch(name)
     run.finish()
-    log_runs(workspace, [run])
+    revise_run(workspace, run)
     files = [(epochs / name / "metrics.json").path for name in epochs.names()]
     return workspace.spark.read.schema(_EPOCH_SCHEMA).json(files)
 
 
-def _continue_training(learner: Learner, examples: DataFrame, features: Sequence[str], epochs: Location) -> None:
+def _further_epochs(learner: Learner, examples: DataFrame, features: Sequence[str], epochs: Location) -> Iterator[str]:
+    """Train on, and yield the name of each epoch's folder once it is published."""
     instances = examples.select("split", "target", F.array(*features).alias("instance"))
     correct = (predicted_label() == F.col("target")).cast("int")
     measures = []
@@ -212,7 +261,7 @@ def _continue_training(learner: Learner, examples: DataFrame, features: Sequence
             F.avg(F.when(inside, cross_entropy())).alias(f"{split}_loss"),
             F.avg(F.when(inside, correct)).alias(f"{split}_acc"),
         ]
-    with training_set(_in_split(examples, "train"), ["row_id"], learner.settings.seed, features) as data:
+    with _fitted_set(_in_split(examples, "train"), features, learner.settings) as data:
         while learner.epoch < learner.settings.epochs:
             (learner,) = data.run_epoch([learner])
             model = learner.model(data.scaler)
@@ -222,6 +271,7 @@ def _continue_training(learner: Learner, examples: DataFrame, features: Sequence
                 save_model(model, draft)
                 (draft / "optimiser.json").write_json(learner.state.tolist())
                 (draft / "metrics.json").write_json({"epoch": learner.epoch} | metrics.asDict())
+            yield f"{learner.epoch:06d}"
 
 
 def search_layouts(
@@ -240,7 +290,7 @@ def search_layouts(
     candidates = [replace(settings.training, hidden_units=tuple(layout)) for layout in sorted(layouts, key=sum)]
     runs = [_start_run(settings, f"search-{run_key}-{candidate.hidden_units}", candidate) for candidate in candidates]
     names = [run.params["hidden_units"] for run in runs]
-    with training_set(_in_split(examples, "train"), ["row_id"], settings.training.seed, features) as data:
+    with _fitted_set(_in_split(examples, "train"), features, settings.training) as data:
         models = dict(zip(names, data.fit(candidates), strict=True))
 
     probabilities = [models[name].probability().alias(name) for name in names]
@@ -284,7 +334,7 @@ def train_challenger(
     def fit() -> Model:
         older = labelled.where(~held_out).select("record_id", *features, "target")
         examples = rows.where(is_trainable(features)).unionByName(older, allowMissingColumns=True)
-        with training_set(examples, ["row_id", "record_id"], settings.training.seed, features) as data:
+        with _fitted_set(examples, features, settings.training, ["row_id", "record_id"]) as data:
             run.metrics["n_train"] = data.n_rows
             return data.fit([settings.training])[0]
 

@@ -34,6 +34,11 @@ def _is_promotion() -> Column:
     return F.col("stage") == PRODUCTION
 
 
+def own_event_id(cause: Column, stage: Column) -> Column:
+    """The id of the event by which a job, for this ``cause``, moves a version of ``model_id`` to ``stage``."""
+    return F.shiftrightunsigned(F.xxhash64(cause, F.col("model_id").cast("bigint"), stage), 1)
+
+
 def _with_successors(events: DataFrame) -> DataFrame:
     """Distinct events, each with ``next_own``, its version's next event, and ``archived_by``.
 
@@ -112,11 +117,28 @@ def stage_holders(events: DataFrame) -> DataFrame:
     )
 
 
+def production_and_predecessor(events: DataFrame, spells: DataFrame) -> DataFrame:
+    """Per model with a version in ``production``, its ``predecessor``: the other version that was there last, if any.
+
+    ``spells`` are the events known to begin or end a version's time in Production.
+    """
+    other = F.when(F.col("model_version") != F.col("production.model_version"), _moment("model_version", "run_id"))
+    held = stage_holders(events).where(F.isnotnull("production")).join(spells, "model_id")
+    return held.groupBy("model_id", "production").agg(F.max(other).alias("predecessor"))
+
+
+def with_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add the columns of the run that ``run_id`` names. Versions without one are spread out, not joined in one task."""
+    lane = F.when(F.isnull("run_id"), F.hash(*_VERSION)).otherwise(0)
+    in_lanes = runs.withColumn("_lane", F.isnull("run_id").cast("int"))
+    return rows.withColumn("_lane", lane).join(in_lanes, ["run_id", "_lane"], "left").drop("_lane")
+
+
 def with_test_metrics(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Add ``test_auc`` and ``test_acc`` of the run that ``run_id`` names; null where there is none."""
     names = ["test_auc", "test_acc"]
     tested = runs.select("run_id", *[F.col("metrics")[name].alias(name) for name in names])
-    return rows.join(tested.where(F.coalesce(*names).isNotNull()), "run_id", "left").select(*rows.columns, *names)
+    return with_run(rows, tested.where(F.coalesce(*names).isNotNull())).select(*rows.columns, *names)
 
 
 def stage_metrics(events: DataFrame, runs: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import time
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -53,15 +54,34 @@ class Model:
         """The inverse of ``from_record``."""
         return asdict(self.scaler) | {"layers": self.layers}
 
+    def without_scaling(self) -> Model:
+        """The same network for inputs that are standardised already."""
+        order = self.scaler.feature_order
+        return Model(Scaler(order, [0.0] * len(order), [1.0] * len(order)), self.layers)
+
     def probabilities(self, values: Column) -> Column:
-        """One probability per instance, for an array of whole raw instances laid end to end.
+        """One probability per instance, for an array of whole raw instances laid end to end. Null gives none."""
+        return F.arrow_udf(self._scorer(), "array<double>")(values)
+
+    def timed_probabilities(self, values: Column) -> Column:
+        """The same as ``predictions``, with ``latency_ms``: their share of the time that their batch took."""
+        score = self._scorer()
+
+        @F.arrow_udf("predictions array<double>, latency_ms double")
+        def timed(lists: pa.Array) -> pa.Array:
+            started = time.perf_counter()
+            predictions = score(lists)
+            per_instance = 1000 * (time.perf_counter() - started) / max(len(predictions.values), 1)
+            shares = predictions.value_lengths().to_numpy() * per_instance
+            return pa.StructArray.from_arrays([predictions, shares], ["predictions", "latency_ms"])
+
+        return timed(values)
 
-        An Arrow function scores the batch's buffer in place, in double precision. Null gives an empty array.
-        """
+    def _scorer(self) -> Callable[[pa.Array], pa.Array]:
+        """A function that scores an Arrow batch's buffer in place, in double precision."""
         mean, scale = np.array(self.scaler.scaler_mean), np.array(self.scaler.scaler_scale)
         layers = [layer | {part: np.array(layer[part]) for part in ("kernel", "bias")} for layer in self.layers]
 
-        @F.arrow_udf("array<double>")
         def score(lists: pa.Array) -> pa.Array:
             instances = lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(mean))
             blocks = np.array_split(instances, len(instances) // BLOCK_INSTANCES + 1)
@@ -69,7 +89,7 @@ class Model:
             ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy()) // len(mean)
             return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), scores)
 
-        return score(values)
+        return score
 
     def probability(self) -> Column:
         """The probability of a row with raw feature columns; null unless all of them are finite."""

@@ -19,6 +19,12 @@ def train_deploy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.holdout_report(workspace, run)
 
 
+def split_preprocess_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split, preprocess and train from file to file; return the processed examples and the test predictions."""
+    rows = read_table(spark, data_dir, "training_rows")
+    return training.prepare_and_train(rows, Workspace.scratch(spark, "train"), FIRST_RUN)
+
+
 def train_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a logistic model on the train split."""
     return fit_logistic(train_rows(read_table(spark, data_dir, "training_rows").where(is_trainable())))

@@ -27,8 +27,8 @@ def read_csv(folder: Location, schema: str) -> DataFrame:
 def read_lines(folder: Location) -> DataFrame:
     """The numbered lines of all files below ``folder``, unparsed, in the schema of ``csv_lines``.
 
-    A line's ``folder`` is the name of its file's own folder, such as train. Large files are read in
-    blocks by many tasks; a block's offset and a line's place in it restore the order.
+    A line's ``folder`` is the name of its file's own folder: train for ``train`` or ``split=train``. Large
+    files are read in blocks by many tasks; a block's offset and a line's place in it restore the order.
     """
     path = F.col("_metadata.file_path")
     lines = materialize(
@@ -36,7 +36,7 @@ def read_lines(folder: Location) -> DataFrame:
             path.alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("place"),
-            F.element_at(F.split(path, "/"), -2).alias("folder"),
+            F.substring_index(F.element_at(F.split(path, "/"), -2), "=", -1).alias("folder"),
             F.col("value").alias("line_text"),
         )
     )

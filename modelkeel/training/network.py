@@ -5,6 +5,8 @@ makes one pass of minibatch Adam over its rows, and Spark averages the shards' s
 Hall and Mann, "Distributed Training Strategies for the Structured Perceptron", 2010; Stich, "Local
 SGD Converges Fast and Communicates Little", 2019). An epoch is one job, only parameters are
 collected, and shards, row order and dropout all follow from the seed, so a retried task repeats itself.
+The shards divide each batch among them, so an epoch has as many steps, at the same rate, however many
+there are. Their number is a setting, which keeps the model independent of the cluster.
 
 Spark ML's perceptron has neither ReLU nor dropout, and needs a job for every single step.
 """
@@ -25,29 +27,18 @@ from pyspark.sql import functions as F
 
 from modelkeel.errors import InputError
 from modelkeel.operators.features import as_floats
-from modelkeel.operators.scaling import Scaler, fit_statistics
+from modelkeel.operators.scaling import Scaler
 from modelkeel.operators.scoring import Model
 from modelkeel.session import cached
 from modelkeel.settings import TrainingSettings
-from modelkeel.sources.tables import FEATURES
 from modelkeel.training.dense import Descent, add_vectors, initial_state, layer_views, pack_vector, unpack_vectors
 
-# A shard needs enough rows for its pass to make progress; beyond a few shards they are kept large.
-MIN_SHARD_ROWS = 800
-FEW_SHARDS = 8
-FULL_SHARD_ROWS = 250_000
-MAX_SHARDS = 20_000
 # The shards' states are added up in a tree; no task, nor the final sum, sees many more than this.
 FAN_IN = 64
 
 _VECTOR_SCHEMA = "vector binary"
 
 
-def shard_count(n_rows: int) -> int:
-    """How many shards to train on. It depends on the data alone, so the cluster's size doesn't change the model."""
-    return min(max(1, min(n_rows // MIN_SHARD_ROWS, FEW_SHARDS), n_rows // FULL_SHARD_ROWS), MAX_SHARDS)
-
-
 @dataclass(frozen=True)
 class Learner:
     """One network in training: its settings and its state after ``epoch`` epochs."""
@@ -82,13 +73,14 @@ class TrainingSet:
     """Standardised examples, dealt into cached shards, with the scaler that was fitted on them."""
 
     shards: DataFrame
+    n_shards: int
     n_rows: int
     scaler: Scaler
 
     def run_epoch(self, learners: Sequence[Learner]) -> list[Learner]:
         """Take each learner through one more epoch; all of them share one pass over the shards."""
-        n_parts = shard_count(self.n_rows)
-        weighted = self.shards.mapInArrow(_local_pass(learners, self.n_rows), _VECTOR_SCHEMA)
+        n_parts = self.n_shards
+        weighted = self.shards.mapInArrow(_local_pass(learners, self.n_shards, self.n_rows), _VECTOR_SCHEMA)
         while n_parts > FAN_IN:
             n_parts = math.ceil(n_parts / FAN_IN)
             weighted = weighted.repartition(n_parts).mapInArrow(add_vectors, _VECTOR_SCHEMA)
@@ -107,37 +99,31 @@ class TrainingSet:
 
 @contextmanager
 def training_set(
-    examples: DataFrame, id_columns: Sequence[str], seed: int, features: Sequence[str] = FEATURES
+    standardised: DataFrame, scaler: Scaler, id_columns: Sequence[str], settings: TrainingSettings
 ) -> Iterator[TrainingSet]:
-    """Prepare complete, labelled examples for training, and release their cache afterwards."""
-    statistics = fit_statistics(examples, features)
-    scaler, n_rows = Scaler.from_statistics(statistics), statistics.first().n
-    if n_rows == 0:
-        raise InputError("There are no complete, labelled examples to train on.")
+    """Prepare complete, labelled examples that ``scaler`` has standardised, and release their cache afterwards."""
     shards = (
-        scaler.standardise(examples)
-        .withColumn("_lot", F.xxhash64(*id_columns, F.lit(seed)))
-        .selectExpr("_lot", *id_columns, *as_floats([*features, "target"]))
-        .repartition(shard_count(n_rows), "_lot")
+        standardised.withColumn("_lot", F.xxhash64(*id_columns, F.lit(settings.seed)))
+        .selectExpr("_lot", *id_columns, *as_floats([*scaler.feature_order, "target"]))
+        .repartition(settings.shards, "_lot")
         .sortWithinPartitions("_lot", *id_columns)
         .drop("_lot", *id_columns)
     )
     with cached(shards):
-        yield TrainingSet(shards, n_rows, scaler)
+        if not (n_rows := shards.count()):
+            raise InputError("There are no complete, labelled examples to train on.")
+        yield TrainingSet(shards, settings.shards, n_rows, scaler)
 
 
-def _local_pass(learners: Sequence[Learner], n_rows: int) -> Callable[[Iterator], Iterator]:
+def _local_pass(learners: Sequence[Learner], n_shards: int, n_rows: int) -> Callable[[Iterator], Iterator]:
     """The task that streams one shard through the learners and emits their states, weighted by its rows."""
-    n_shards = shard_count(n_rows)
-    # Averaged shards act like a larger batch, for which Adam's step grows by the square root.
-    boost = math.sqrt(min(n_shards, FEW_SHARDS))
     descents = [
         Descent(
             widths=learner.widths,
             state=learner.state,
-            steps=learner.epoch * math.ceil(n_rows / n_shards / learner.settings.batch_size),
-            batch_size=learner.settings.batch_size,
-            learning_rate=learner.settings.learning_rate * boost,
+            steps=learner.epoch * math.ceil(n_rows / learner.settings.batch_size),
+            batch_size=learner.settings.batch_size // n_shards,
+            learning_rate=learner.settings.learning_rate,
             dropout=learner.settings.dropout,
         )
         for learner in learners

@@ -11,12 +11,12 @@ from modelkeel.jobs import features, preparation
 from modelkeel.operators.scaling import Scaler, require_standardised
 from modelkeel.operators.splitting import require_disjoint, with_split
 from modelkeel.plans.feature_store_sql import FEATURE_HISTORY, SERVING_FEATURES
-from modelkeel.settings import SplitShares
+from modelkeel.settings import FeatureStoreSettings, SplitShares
 from modelkeel.sources.csv_files import read_csv, read_lines
 from modelkeel.sources.models import load_scaler
 from modelkeel.sources.tables import FEATURES, feature_fields, read_table
 from tests.comparison import assert_same, run_sql
-from tests.helpers import at, stopped_at
+from tests.helpers import at, keyed, stopped_at, table
 
 
 @pytest.mark.parametrize("shares", [(0.6, 0.2, 0.1), (1.2, -0.1, -0.1), (0.605, 0.195, 0.2)])
@@ -77,6 +77,19 @@ def test_preprocessing_leaves_everything_that_serving_and_training_need(spark, a
     assert sum(rejected.values()) + processed.count() == lines.where("line_no > 1").count()
 
 
+def test_published_splits_can_be_preprocessed_but_no_scaler_comes_from_nothing(spark, tiny_dir, workspace):
+    examples = keyed(preparation.publish_splits(read_table(spark, tiny_dir, "training_rows"), workspace), "row_id")
+    lines = read_lines((workspace / "splits").versions()[-1])
+    with pytest.raises(InputError, match="No line of a train folder"):
+        preparation.preprocess(lines.where("folder != 'train'"), workspace)
+    assert not (workspace / "preprocessed").versions()
+
+    processed = keyed(preparation.preprocess(lines, workspace), "row_id")
+    assert len(processed) > 0.9 * len(examples)
+    assert all(row["split"] == examples[row_id]["split"] for row_id, row in processed.items())
+    assert None not in load_scaler((workspace / "preprocessed").versions()[-1]).scaler_mean
+
+
 def test_the_scale_is_the_population_deviation_wherever_the_values_lie(spark):
     rows = spark.createDataFrame([(value, value + 1e9, 0.1) for value in (1.0, 3.0, math.nan)], ["a", "far", "flat"])
     scaler = Scaler.fit(rows, rows.columns)
@@ -98,14 +111,29 @@ def test_the_feature_history_does_not_depend_on_the_order_of_loads(spark, awkwar
 
 def test_the_serving_table_resumes_after_a_stop(spark, awkward_dir, workspace):
     rows = read_table(spark, awkward_dir, "batch_rows")
-    with stopped_at("merged_batches", occurrence=2):
-        features.materialize_features(rows, workspace)
+    with stopped_at("merged_batches/load=", occurrence=2):
+        features.materialize_features(rows, workspace, settings=FeatureStoreSettings(batches_per_merge=1))
+    assert features.serving_table(workspace).merged.read().count() == 1
     assert_same(features.materialize_features(rows, workspace), run_sql(SERVING_FEATURES, awkward_dir))
     table = features.serving_table(workspace)
     assert table.merged.read().count() == 4
     assert table.quarantine.read().count() == rows.where("row_id IS NULL OR event_ts IS NULL").count()
 
 
+def test_batches_may_come_in_parts_and_one_entity_rewrites_one_file(spark, awkward_dir, workspace):
+    rows = read_table(spark, awkward_dir, "batch_rows")
+    for part in ("record_id % 3 = 0", "record_id % 3 < 2", "record_id % 3 = 2"):
+        served = features.materialize_features(rows.where(part), workspace)
+    assert_same(served, run_sql(SERVING_FEATURES, awkward_dir))
+    quarantined = features.serving_table(workspace).quarantine.read()
+    assert quarantined.count() == rows.where("row_id IS NULL OR event_ts IS NULL").count()
+
+    record = {"record_id": 10**9, "batch_ts": at(days=9), "row_id": served.first().row_id, "event_ts": at(days=9)}
+    changed = features.materialize_features(table(spark, "batch_rows", [record]), workspace)
+    assert len(served.inputFiles()) > 3 and len(set(served.inputFiles()) - set(changed.inputFiles())) == 1
+    assert (changed.count(), changed.where("record_id = 1e9").count()) == (served.count(), 1)
+
+
 def test_records_that_do_not_fit_the_feature_view_are_refused(spark, awkward_dir, workspace):
     rows = read_table(spark, awkward_dir, "batch_rows")
     for broken in (rows.drop("f4"), rows.withColumn("f4", F.lit("text"))):

@@ -12,6 +12,7 @@ from modelkeel.errors import InputError
 from modelkeel.jobs import monitoring, training
 from modelkeel.operators.features import is_trainable
 from modelkeel.operators.registry import current_versions
+from modelkeel.operators.scaling import Scaler
 from modelkeel.operators.splitting import train_rows, with_split
 from modelkeel.plans import training as training_queries
 from modelkeel.plans.drift_sql import BATCH_VERDICTS
@@ -62,17 +63,49 @@ def test_the_gradient_matches_finite_differences():
 
 def test_the_model_depends_neither_on_the_input_layout_nor_on_the_tree_of_sums(spark, tiny_dir, monkeypatch):
     def state(rows):
-        with network.training_set(rows.where(is_trainable()), ["row_id"], seed=1) as data:
-            assert data.shards.rdd.getNumPartitions() == network.FEW_SHARDS
+        examples = scaler.standardise(rows.where(is_trainable()))
+        with network.training_set(examples, scaler, ["row_id"], BRIEF.training) as data:
+            assert data.shards.rdd.getNumPartitions() == BRIEF.training.shards
             return data.run_epoch([network.Learner.new(BRIEF.training, len(FEATURES))])[0].state
 
-    monkeypatch.setattr(network, "MIN_SHARD_ROWS", 10)
     rows = read_table(spark, tiny_dir, "training_rows")
+    scaler = Scaler.fit(rows)
     direct = state(rows)
     monkeypatch.setattr(network, "FAN_IN", 3)
     assert state(rows.repartition(5)) == pytest.approx(direct, abs=1e-6)
 
 
+@pytest.mark.parametrize("n_rows", [80, 8000])
+def test_one_step_moves_by_the_configured_rate_at_every_size(spark, n_rows):
+    """Adam's first step is as long as its learning rate, and here the whole epoch is one batch."""
+    settings = TrainingSettings(hidden_units=(4,), batch_size=16_000, learning_rate=0.01, dropout=0)
+    examples = spark.range(n_rows).selectExpr("id AS row_id", "1.0D AS x", "1 AS target")
+    before = network.Learner.new(settings, 1)
+    with network.training_set(examples, Scaler(["x"], [0.0], [1.0]), ["row_id"], settings) as data:
+        (after,) = data.run_epoch([before])
+    assert np.abs(after.state[0] - before.state[0]).max() == pytest.approx(0.01, rel=1e-3)
+
+
+def test_the_chain_from_split_to_model_goes_by_files_and_skips_finished_steps(spark, data_dir, workspace):
+    rows = read_table(spark, data_dir, "training_rows")
+    with stopped_at("run.json"):
+        training.prepare_and_train(rows, workspace, "slot", BRIEF)
+    found = training.prepare_and_train(rows.limit(0), workspace, "slot").toPandas().set_index("row_id").sort_index()
+    assert [len((workspace / name).versions()) for name in ("splits", "preprocessed")] == [1, 1]
+
+    kept = with_split(rows).toPandas().set_index("row_id").sort_index()
+    kept = kept[kept.target.isin([0, 1]) & ~np.isinf(kept[list(FEATURES)]).any(axis=1)]
+    values, train = kept[list(FEATURES)], kept[kept.split == "train"][list(FEATURES)]
+    pd.testing.assert_frame_equal(found[list(FEATURES)], (values - train.mean()) / train.std(ddof=0).replace(0, 1))
+    assert (found.split == kept.split).all() and (found.target == kept.target).all()
+    test, probabilities = _split(spark, data_dir, "test"), found.probability.dropna()
+    assert list(probabilities.index) == list(test.index)
+    assert _predict(load_model(workspace.canaries(0).folder(1)), test) == pytest.approx(probabilities.to_numpy())
+    assert pair_auc(test.target, probabilities) > _best_single_feature(test)
+    (logged,) = records(workspace.run_log())
+    assert (logged["params"]["learning_rate"], logged["params"]["shards"]) == ("0.001", "8")
+
+
 def test_the_deployed_model_beats_every_single_feature_and_is_fully_recorded(spark, data_dir, workspace):
     rows = read_table(spark, data_dir, "training_rows")
     run = training.train_and_deploy(rows, workspace, "only")
@@ -130,7 +163,12 @@ def test_a_resumed_history_equals_an_unbroken_one(spark, awkward_dir, workspace)
     rows = read_table(spark, awkward_dir, "training_rows")
     with stopped_at("metrics.json", occurrence=3):
         training.train_with_history(rows, workspace, "slot", BRIEF)
+    assert workspace.run_log().select("status").collect() == [("RUNNING",)]
+    assert workspace.epoch_metrics.read().agg(F.max("epoch")).first()[0] == 2
     resumed = training.train_with_history(rows, workspace, "slot", BRIEF)
+    logged = workspace.run_log().where("status = 'FINISHED'").join(workspace.epoch_metrics.read(), "run_id")
+    losses = logged.where("metric = 'val_loss'").select("epoch", F.col("value").alias("val_loss"))
+    assert_same(losses, resumed.select("epoch", "val_loss"))
     assert_same(resumed, training.train_with_history(rows, Workspace.scratch(spark, "test"), "slot", BRIEF))
 
     (last,) = Path(workspace.path).glob("artifacts/*/epochs/000003")
