@@ -93,13 +93,17 @@ def run_hour(
     The tracked model is trained, and trained again if the newest batch has drifted. Then every
     canary of the fleet is judged at the top of the hour; those that pass climb the ladder, those
     that arrive and are approved are promoted, and each of these is rolled back if its first five
-    minutes as primary are bad. The hour is the run key of every step, so a restart skips finished ones.
+    minutes as primary are bad.
+
+    Nothing is decided beyond the log's end. A model that waits for evidence is in_progress or
+    on_probation, and the next run for the same hour takes it further; finished steps are never repeated.
     """
-    moment = hour or newest_time(platform.request_log)
-    if moment is None:
-        raise InputError("The request log is empty, so the hour to run must be given.")
-    start = moment.astimezone(UTC).replace(minute=0, second=0, microsecond=0)
+    until = newest_time(platform.request_log)
+    start = until and (hour or until).astimezone(UTC).replace(minute=0, second=0, microsecond=0)
+    if until is None or until < start:
+        raise InputError("The request log has not reached the hour to run.")
     key, events = f"hour-{start:%Y%m%dT%H}", platform.stage_events
+    visit = f"{key}-{(until - start) // MINUTE:06d}"
 
     def step(job: Callable[..., Result], *args, **kwargs) -> Result:
         with _logging_failure(job.__name__, workspace, settings.tracking):
@@ -109,23 +113,33 @@ def run_hour(
     drift = step(retrain_on_drift, platform.training_rows, platform.batch_rows, workspace, settings, events).first()
 
     fleet = releases.with_exports(platform.deployments, workspace, settings.tracking.model_id)
-    runs, log = platform.runs.unionByName(workspace.job_runs.read()), _around(platform.request_log, start, settings)
+    runs = platform.runs.unionByName(workspace.training_and_drift_runs())
+    log = _around(platform.request_log, start, settings)
     judged = step(releases.auto_promote, log, events, runs, fleet, workspace, key, settings.promotion, now=start)
     starts = judged.where("promote").select("model_id", F.lit(start).alias("started_at"))
-    rollouts = step(releases.roll_out, log, fleet, workspace, key, settings.rollout, starts)
-    step(configure_traffic, _traffic_changes(releases.rollout_steps(workspace).read(key)), fleet, workspace, key)
-
-    approved = rollouts.where(F.col("outcome") == "promote").select("model_id", "reached_at")
-    promotions = step(releases.promote, fleet, events, workspace, key, approved)
-    promoted = approved.join(promotions.where(F.col("outcome") == "promoted"), "model_id", "left_semi")
-    probation = gates.measure_requests(promoted, _first_window_after(log, promoted))
-    rollbacks = step(releases.guard_primaries, probation, fleet, workspace, key, settings.rollback, apply=True)
-
-    return _progress(judged, rollouts, promotions, rollbacks).select(
+    rollouts = step(releases.roll_out, log, fleet, workspace, visit, settings.rollout, starts, until)
+    changes = _traffic_changes(releases.rollout_steps(workspace).read(prefix=key))
+    step(configure_traffic, changes, fleet, workspace, visit)
+
+    # The plans of earlier visits are gone through again, as one of them may have been stopped halfway.
+    plans, arrived = releases.promotion_plans(workspace), rollouts.select("model_id", "reached_at", "outcome")
+    for load in sorted({*plans.loads(key), visit}):
+        approved = arrived.where("outcome = 'promote'").join(plans.read(prefix=key), "model_id", "left_anti")
+        step(releases.promote, fleet, events, workspace, load, approved)
+    promotions, verdicts = plans.read(prefix=key), releases.rollback_decisions(workspace)
+    promoted = arrived.join(promotions.where("outcome = 'promoted'"), "model_id", "left_semi")
+    closed, applied = promoted.where(shift_time("reached_at", gates.GATE_WINDOW) <= F.lit(until)), releases.APPLIED
+    for load in sorted({*(load.removeprefix(applied) for load in verdicts.loads(applied + key)), visit}):
+        due = closed.join(verdicts.read(prefix=applied + key), "model_id", "left_anti")
+        probation = gates.measure_requests(due, _first_window_after(log, due))
+        step(releases.guard_primaries, probation, fleet, workspace, load, settings.rollback, apply=True, events=events)
+
+    is_tracked = F.col("model_id") == settings.tracking.model_id
+    return _progress(judged, rollouts, promotions, verdicts.read(prefix=applied + key)).select(
         F.lit(start).alias("started_at"),
         "*",
-        F.lit(drift.canary_version or canary_version(trained)).alias("trained_version"),
-        F.lit(drift.retrained).alias("drift_detected"),
+        F.when(is_tracked, drift.canary_version or canary_version(trained)).alias("trained_version"),
+        F.when(is_tracked, drift.retrained).alias("drift_detected"),
     )
 
 
@@ -152,7 +166,8 @@ def _progress(judged: DataFrame, rollouts: DataFrame, promotions: DataFrame, rol
     steps = judged.select("model_id", F.col("promote").alias("canary_ok"))
     for name, result in {"rollout": rollouts, "promotion": promotions, "rollback": rollbacks}.items():
         steps = steps.join(result.select("model_id", F.struct("*").alias(name)), "model_id", "left")
-    withdrawn = F.when(F.col("rollback.roll_back"), F.col("rollback.outcome"))
+    unproven = (F.col("promotion.outcome") == "promoted") & F.isnull("rollback")
+    withdrawn = F.when(F.col("rollback.roll_back"), F.col("rollback.outcome")).when(unproven, "on_probation")
     return steps.select(
         "model_id",
         "canary_ok",

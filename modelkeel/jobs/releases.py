@@ -7,47 +7,53 @@ therefore never plans against a state that it has half changed itself, and moves
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.errors import InputError
 from modelkeel.jobs.tracking import log_transitions
 from modelkeel.operators import deployments as versions
-from modelkeel.operators import gates, rollout
-from modelkeel.operators.registry import ARCHIVED, PRODUCTION, current_auc_delta
+from modelkeel.operators import gates, outbound, rollout
+from modelkeel.operators.registry import ARCHIVED, PRODUCTION, current_auc_delta, production_and_predecessor
+from modelkeel.operators.requests import Release
+from modelkeel.operators.scoring import Model
 from modelkeel.session import local_frame
 from modelkeel.settings import PromotionRule, RollbackRule, RolloutRule
-from modelkeel.sources.models import load_model
+from modelkeel.sources.models import load_model, save_model
 from modelkeel.sources.stored import AppendLog
 from modelkeel.sources.tables import SCHEMAS, newest_time
 from modelkeel.sources.workspace import Workspace
 
+# What the name of a load of decisions begins with, before its run key.
+APPLIED, DRY = "applied-", "dry-"
+
 _MEASUREMENTS = "canary_rps double, primary_error double, canary_error double, primary_p90 double, canary_p90 double"
+_TIMES = "decided_at timestamp, effective_at timestamp"
 
 
 def promotion_plans(workspace: Workspace) -> AppendLog:
     """What each promotion did to each model."""
-    return AppendLog(workspace / "releases/promotions", versions.PROMOTIONS_SCHEMA)
+    return AppendLog(workspace / "releases/promotions", f"{versions.PROMOTIONS_SCHEMA}, {_TIMES}")
 
 
 def rollback_plans(workspace: Workspace) -> AppendLog:
     """What each rollback did to each model, or why it could do nothing."""
-    return AppendLog(workspace / "releases/rollbacks", versions.ROLLBACKS_SCHEMA)
+    return AppendLog(workspace / "releases/rollbacks", f"{versions.ROLLBACKS_SCHEMA}, {_TIMES}")
 
 
 def promotion_decisions(workspace: Workspace) -> AppendLog:
     """Each verdict on a canary, with its measurements and the promotion that it calls for."""
     checks = "auc_ok boolean, traffic_ok boolean, latency_ok boolean, error_ok boolean, promote boolean"
-    schema = f"{versions.PROMOTIONS_SCHEMA}, auc_delta double, {_MEASUREMENTS}, {checks}, applied boolean"
+    schema = f"{versions.PROMOTIONS_SCHEMA}, {_TIMES}, auc_delta double, {_MEASUREMENTS}, {checks}, applied boolean"
     return AppendLog(workspace / "releases/promotion_decisions", schema)
 
 
 def rollback_decisions(workspace: Workspace) -> AppendLog:
     """Each verdict on a primary, with its measurements and the rollback that it calls for."""
     checks = "latency_bad boolean, error_bad boolean, roll_back boolean"
-    schema = f"{versions.ROLLBACKS_SCHEMA}, {_MEASUREMENTS}, {checks}, applied boolean"
+    schema = f"{versions.ROLLBACKS_SCHEMA}, {_TIMES}, {_MEASUREMENTS}, {checks}, applied boolean"
     return AppendLog(workspace / "releases/rollback_decisions", schema)
 
 
@@ -68,40 +74,76 @@ def with_exports(deployments: DataFrame, workspace: Workspace, model_id: int) ->
     return deployments.join(exported, "model_id", "full").withColumn("canary_dirs", both).drop("new")
 
 
-def released_models(workspace: Workspace, model_id: int) -> DataFrame:
-    """The exports that a model serves, as a table of served models: production's, and the newest canary.
+def import_canary(model: Model, workspace: Workspace, model_id: int) -> None:
+    """Export a model that was trained elsewhere as the next canary version."""
+    exports = workspace.canaries(model_id)
+    exports.folder(exports.next_version()).publish_once(lambda draft: save_model(model, draft))
+
+
+def _carried_out(plans: AppendLog, decisions: AppendLog) -> DataFrame:
+    moves = plans.read().unionByName(decisions.read().where("applied"), allowMissingColumns=True)
+    return moves.where(F.isnotnull("new_version"))
+
+
+class ReleaseHistory:
+    """What a model has served through its promotions and rollbacks; read again only when more are stored.
 
     Exports are never copied. A production version stands for the canary that was promoted to it or,
     after a rollback, for whatever its target stood for.
     """
 
-    def origins(plans: AppendLog, decisions: AppendLog, origin: str) -> dict[int, int]:
-        moves = plans.read().unionByName(decisions.read().where("applied"), allowMissingColumns=True)
-        return dict(moves.where(F.col("model_id") == model_id).select("new_version", origin).dropna().collect())
-
-    promoted = origins(promotion_plans(workspace), promotion_decisions(workspace), "source_version")
-    restored = origins(rollback_plans(workspace), rollback_decisions(workspace), "target_version")
-    version = max([*promoted, *restored], default=None)
-    while version in restored:
-        version = restored[version]
-    if version not in promoted:
-        raise InputError(f"The production version of model {model_id} was not promoted in this workspace.")
-    exports = workspace.canaries(model_id)
-    served = {"primary": promoted[version], "canary": max(exports.versions(), default=promoted[version])}
-    records = (load_model(exports.folder(number)).to_record() | {"route": route} for route, number in served.items())
+    def __init__(self, workspace: Workspace, model_id: int) -> None:
+        self.model_id, self.exports = model_id, workspace.canaries(model_id)
+        self._promotions = (promotion_plans(workspace), promotion_decisions(workspace))
+        self._rollbacks = (rollback_plans(workspace), rollback_decisions(workspace))
+        self._seen: list | None = None
+        self._releases: list[Release] = []
+
+    def releases(self) -> list[Release]:
+        """The production versions that a request could still get, oldest first, and then the newest canary."""
+        stored = [self.exports.versions(), *(log.loads() for log in (*self._promotions, *self._rollbacks))]
+        if stored != self._seen:
+            self._releases, self._seen = self._read(), stored
+        return self._releases
+
+    def _moves(self, logs: tuple[AppendLog, AppendLog], origin: str) -> dict[int, dict]:
+        own = _carried_out(*logs).where(F.col("model_id") == self.model_id)
+        moves = own.select("new_version", F.col(origin).alias("origin"), "effective_at")
+        return {move["new_version"]: move for move in moves.toArrow().to_pylist()}
+
+    def _read(self) -> list[Release]:
+        promoted = self._moves(self._promotions, "source_version")
+        restored = self._moves(self._rollbacks, "target_version")
+
+        def export_behind(version: int | None) -> Model:
+            while version in restored:
+                version = restored[version]["origin"]
+            if version not in promoted:
+                raise InputError(f"The production version of model {self.model_id} was not promoted in this workspace.")
+            return load_model(self.exports.folder(promoted[version]["origin"]))
+
+        moments = {version: move["effective_at"] for version, move in sorted((promoted | restored).items())}
+        base = max((version for version in moments if not moments[version]), default=min(moments, default=None))
+        found = [Release("primary", export_behind(base), base)]
+        found += [Release("primary", export_behind(later), later, moments[later]) for later in moments if later > base]
+        canary = self.exports.versions()[0]
+        found.append(Release("canary", load_model(self.exports.folder(canary)), canary))
+        if len({tuple(release.model.scaler.feature_order) for release in found}) > 1:
+            raise InputError("The released models take their features in different orders.")
+        return found
+
+
+def released_models(workspace: Workspace, model_id: int) -> DataFrame:
+    """The exports that a model serves now, as a table of served models: production's, and the newest canary."""
+    now, releases = datetime.now(UTC), ReleaseHistory(workspace, model_id).releases()
+    served = {release.route: release.model for release in releases if (release.effective_at or now) <= now}
+    records = (model.to_record() | {"route": route} for route, model in served.items())
     return local_frame(workspace.spark, records, SCHEMAS["served_models"])
 
 
 def current_deployments(deployments: DataFrame, workspace: Workspace) -> DataFrame:
-    """The given deployments with the production versions and state that earlier jobs have stored.
-
-    Canary folders and approvals are set by others, so they always come from the given table.
-    """
-    stored = workspace.deployments.read().select("model_id", F.struct("prod_dirs", "state_json").alias("stored"))
-    folders = F.coalesce(F.array_union("prod_dirs", "stored.prod_dirs"), "stored.prod_dirs", "prod_dirs")
-    state = F.coalesce("stored.state_json", "state_json")
-    both = deployments.join(stored, "model_id", "left")
-    return both.withColumns({"prod_dirs": folders, "state_json": state}).drop("stored")
+    """The given deployments with the moves that earlier jobs have made and the table doesn't show yet."""
+    return versions.with_stored_state(deployments, workspace.deployments.read())
 
 
 def current_events(events: DataFrame, workspace: Workspace) -> DataFrame:
@@ -109,45 +151,94 @@ def current_events(events: DataFrame, workspace: Workspace) -> DataFrame:
     return events.unionByName(workspace.stage_log.read())
 
 
+def list_notifications(runs: DataFrame, events: DataFrame, workspace: Workspace) -> DataFrame:
+    """The messages for the given runs and events, and for all that jobs have done and decided in the workspace."""
+    runs = runs.unionByName(workspace.training_and_drift_runs())
+    messages = outbound.notifications(runs, current_events(events, workspace))
+    rollbacks = _carried_out(rollback_plans(workspace), rollback_decisions(workspace))
+    return outbound.with_release_messages(messages, rollbacks, promotion_decisions(workspace).read())
+
+
 def _only(fleet: DataFrame, models: DataFrame | None) -> DataFrame:
     return fleet if models is None else fleet.join(models, "model_id", "left_semi")
 
 
-def _carry_out_promotions(plan: DataFrame, fleet: DataFrame, workspace: Workspace, load: str) -> None:
-    def move(version: str, stage: str, run_id: str) -> Column:
-        fields = {"model_version": F.col(version), "stage": F.lit(stage), "run_id": F.col(run_id)}
-        return F.struct(*[value.alias(name) for name, value in fields.items()])
+def _dated(plan: DataFrame, effective_at: datetime | None = None) -> DataFrame:
+    return plan.withColumns({"decided_at": F.now(), "effective_at": F.lit(effective_at).cast("timestamp")})
+
 
+def _swaps(rows: DataFrame, leaving: tuple[str, str], entering: tuple[str, str]) -> DataFrame:
+    """The registry moves that put one version, given with its run, in Production in place of another."""
+    move = "struct({} AS model_version, {} AS run_id, '{}' AS stage)".format
+    both = F.expr(f"array({move(*leaving, ARCHIVED)}, {move(*entering, PRODUCTION)})")
+    moves = rows.select("model_id", "new_version", F.posexplode(both).alias("step", "move"))
+    return moves.select("model_id", "new_version", "step", "move.*").where(F.isnotnull("model_version"))
+
+
+def _carry_out_promotions(plan: DataFrame, fleet: DataFrame, workspace: Workspace, load: str) -> None:
     workspace.deployments.upsert(versions.apply_promotions(fleet, plan), ["model_id"], load)
-    archiving = move("archived_version", ARCHIVED, "archived_run_id")
-    both = F.array(archiving, move("registry_version", PRODUCTION, "run_id"))
-    moves = plan.select("model_id", F.posexplode(both).alias("step", "move")).select("model_id", "step", "move.*")
-    log_transitions(workspace, moves.where(F.col("model_version").isNotNull()), load)
+    moves = _swaps(plan, ("archived_version", "archived_run_id"), ("registry_version", "run_id"))
+    log_transitions(workspace, moves, load)
+
+
+def _carry_out_rollbacks(
+    plan: DataFrame, fleet: DataFrame, events: DataFrame | None, workspace: Workspace, load: str
+) -> None:
+    """Publish the targets again and, as far as the registry is known, put its earlier Production version back."""
+    workspace.deployments.upsert(versions.apply_rollbacks(fleet, plan), ["model_id"], load)
+    if events is None and not workspace.stage_log.location.exists():
+        return
+    own = workspace.stage_log.read()
+    known = own if events is None else events.unionByName(own)
+    # Jobs archive a version only when they take it out of Production.
+    spells = known.where(F.col("stage") == PRODUCTION).unionByName(own.where(F.col("stage") == ARCHIVED))
+    earlier = _carried_out(rollback_plans(workspace), rollback_decisions(workspace))
+    repeats = earlier.selectExpr("model_id", "target_version", "new_version + 1 AS new_version")
+    withdrawing = plan.where("target_version < new_version - 1").join(repeats, repeats.columns, "left_anti")
+    held = withdrawing.join(production_and_predecessor(known, spells), "model_id")
+    sides = ((f"{side}.model_version", f"{side}.run_id") for side in ("production", "predecessor"))
+    log_transitions(workspace, _swaps(held, *sides), load, cause=F.col("new_version"))
 
 
 def promote(
-    deployments: DataFrame, events: DataFrame, workspace: Workspace, run_key: str, models: DataFrame | None = None
+    deployments: DataFrame,
+    events: DataFrame,
+    workspace: Workspace,
+    run_key: str,
+    models: DataFrame | None = None,
+    effective_at: datetime | None = None,
 ) -> DataFrame:
-    """Promote the newest canary of every model, or of the given ``models``, and return the plan."""
+    """Promote the newest canary of every model, or of the given ``models``, and return the plan.
+
+    A running service uses the new version from its next micro-batch, or for requests from ``effective_at`` on.
+    """
     fleet = current_deployments(deployments, workspace)
-    registry = current_events(events, workspace)
-    plan = promotion_plans(workspace).once(run_key, lambda: versions.plan_promotions(_only(fleet, models), registry))
+    planned = versions.plan_promotions(_only(fleet, models), current_events(events, workspace))
+    plan = promotion_plans(workspace).once(run_key, lambda: _dated(planned, effective_at))
     _carry_out_promotions(plan, fleet, workspace, f"promote-{run_key}")
     return plan
 
 
-def roll_back(deployments: DataFrame, workspace: Workspace, run_key: str, models: DataFrame | None = None) -> DataFrame:
+def roll_back(
+    deployments: DataFrame,
+    workspace: Workspace,
+    run_key: str,
+    models: DataFrame | None = None,
+    effective_at: datetime | None = None,
+    events: DataFrame | None = None,
+) -> DataFrame:
     """Roll back every model, or the given ``models``. The stored plan also lists those that cannot be."""
     fleet = current_deployments(deployments, workspace)
-    plan = rollback_plans(workspace).once(run_key, lambda: versions.plan_rollbacks(_only(fleet, models)))
-    workspace.deployments.upsert(versions.apply_rollbacks(fleet, plan), ["model_id"], f"rollback-{run_key}")
+    planned = versions.plan_rollbacks(_only(fleet, models))
+    plan = rollback_plans(workspace).once(run_key, lambda: _dated(planned, effective_at))
+    _carry_out_rollbacks(plan, fleet, events, workspace, f"rollback-{run_key}")
     return plan
 
 
 def _decide_once(decisions: AppendLog, run_key: str, apply: bool, decide: Callable[[], DataFrame]) -> DataFrame:
     """Dry runs are filed apart, so that a later real run never acts on their stale decisions."""
-    load = f"{'applied' if apply else 'dry'}-{run_key}"
-    return decisions.once(load, lambda: decide().withColumn("applied", F.lit(apply)))
+    load = (APPLIED if apply else DRY) + run_key
+    return decisions.once(load, lambda: _dated(decide()).withColumn("applied", F.lit(apply)))
 
 
 def _if_decided(verdict: str, judged: DataFrame, plan: DataFrame) -> DataFrame:
@@ -194,14 +285,21 @@ def auto_rollback(
     rule: RollbackRule = RollbackRule(),
     apply: bool = False,
     now: datetime | None = None,
+    events: DataFrame | None = None,
 ) -> DataFrame:
     """Judge every primary on the traffic up to ``now``, by default the log's end; see ``guard_primaries``."""
     measured = gates.measure_recent(deployments, log, now or newest_time(log))
-    return guard_primaries(measured, deployments, workspace, run_key, rule, apply)
+    return guard_primaries(measured, deployments, workspace, run_key, rule, apply, events)
 
 
 def guard_primaries(
-    measured: DataFrame, deployments: DataFrame, workspace: Workspace, run_key: str, rule: RollbackRule, apply: bool
+    measured: DataFrame,
+    deployments: DataFrame,
+    workspace: Workspace,
+    run_key: str,
+    rule: RollbackRule,
+    apply: bool,
+    events: DataFrame | None = None,
 ) -> DataFrame:
     """Record the verdict on each measured primary and, only with ``apply``, roll back the bad ones."""
     fleet = current_deployments(deployments, workspace)
@@ -212,8 +310,7 @@ def guard_primaries(
 
     decisions = _decide_once(rollback_decisions(workspace), run_key, apply, decide)
     if apply:
-        rolled_back = versions.apply_rollbacks(fleet, decisions)
-        workspace.deployments.upsert(rolled_back, ["model_id"], f"auto-rollback-{run_key}")
+        _carry_out_rollbacks(decisions, fleet, events, workspace, f"auto-rollback-{run_key}")
     return decisions
 
 
@@ -224,14 +321,18 @@ def roll_out(
     run_key: str,
     rule: RolloutRule = RolloutRule(),
     starts: DataFrame | None = None,
+    until: datetime | None = None,
 ) -> DataFrame:
     """Walk the given rollouts, by default one per model and hour with canary traffic, up the ladder.
 
-    A later run over a longer log records only the steps that are new.
+    A later run over a longer log records only the steps that are new. With ``until``, the moment that the
+    log has reached, rollouts are live: they go on from their recorded steps and stop there.
     """
     starts = rollout.hourly_starts(log) if starts is None else starts
+    if until:
+        starts = rollout.with_taken_steps(starts, rollout_steps(workspace).read())
     walked = AppendLog(workspace / "releases/rollouts", rollout.ROLLOUTS_SCHEMA).once(
-        run_key, lambda: rollout.climb_ladder(starts, log, deployments, rule)
+        run_key, lambda: rollout.climb_ladder(starts, log, deployments, rule, until)
     )
     steps, stored = walked.select("model_id", "started_at", F.inline("steps")), rollout_steps(workspace)
     stored.append(steps.join(stored.read(), ["model_id", "started_at", "canary_percent"], "left_anti"), run_key)

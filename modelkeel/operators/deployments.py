@@ -103,25 +103,35 @@ def plan_rollbacks(deployments: DataFrame) -> DataFrame:
     )
 
 
+def with_stored_state(deployments: DataFrame, stored: DataFrame) -> DataFrame:
+    """The deployments with the production versions that were ``stored`` for some, and that state while it is newer.
+
+    It is, until the given table has a later production version or has recorded the stored one itself.
+    """
+    own = F.struct("prod_dirs", "state_json", _state_version(CURRENT).alias("version")).alias("own")
+    both, version = deployments.join(stored.select("model_id", own), "model_id", "left"), F.col("own.version")
+    newest = F.get(folder_versions("prod_dirs"), 0)
+    is_outdated = version.isNull() | (newest > version) | (newest == version) & (_state_version(CURRENT) == version)
+    folders = F.coalesce(F.array_union("prod_dirs", "own.prod_dirs"), "own.prod_dirs", "prod_dirs")
+    state = F.when(is_outdated, F.col("state_json")).otherwise(F.col("own.state_json"))
+    return both.withColumns({"prod_dirs": folders, "state_json": state}).drop("own")
+
+
 def _published(deployments: DataFrame, plan: DataFrame, state: Column) -> DataFrame:
-    """The deployments, with a new version and state for the models that the plan gives a version."""
-    moved = F.col("new_version").isNotNull()
-    folders = F.array_append(F.coalesce("prod_dirs", F.array()), F.col("new_version").cast("string"))
-    changes = {
-        "prod_dirs": F.when(moved, folders).otherwise(F.col("prod_dirs")),
-        "state_json": F.when(moved, state).otherwise(F.col("state_json")),
-    }
-    return deployments.join(plan.where(moved), "model_id", "left").withColumns(changes).select(*deployments.columns)
+    """The deployments of just those models that the plan gives a new version, with that version and state."""
+    folders = F.array_union(F.coalesce("prod_dirs", F.array()), F.array(F.col("new_version").cast("string")))
+    moved = deployments.join(plan.where(F.isnotnull("new_version")), "model_id")
+    return moved.withColumns({"prod_dirs": folders, "state_json": state}).select(*deployments.columns)
 
 
 def apply_promotions(deployments: DataFrame, plan: DataFrame) -> DataFrame:
-    """The deployments after the planned promotions."""
+    """The deployments that the planned promotions change, as they are afterwards."""
     state = _state_json(F.col("last_good_version"), F.col("new_version"), F.col("registry_version"))
     return _published(deployments, plan, state)
 
 
 def apply_rollbacks(deployments: DataFrame, plan: DataFrame) -> DataFrame:
-    """The deployments after the planned rollbacks.
+    """The deployments that the planned rollbacks change, as they are afterwards.
 
     The target is remembered as the last good version, so that a second rollback cannot bring back
     the version that was just withdrawn.

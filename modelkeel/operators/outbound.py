@@ -21,7 +21,7 @@ def model_cards(events: DataFrame, runs: DataFrame, deployments: DataFrame) -> D
     A version whose model or run is unknown keeps its card, with those facts null.
     """
     settings = F.transform(_sorted_entries("params"), lambda entry: F.concat_ws("=", entry["key"], entry["value"]))
-    trainings = runs.where(F.col("run_name") == TRAIN).select(
+    trainings = runs.select(
         "run_id",
         "experiment",
         F.col("start_time").alias("trained_at"),
@@ -29,8 +29,7 @@ def model_cards(events: DataFrame, runs: DataFrame, deployments: DataFrame) -> D
         F.array_join(settings, "; ").alias("settings"),
     )
     return (
-        registry.current_versions(events)
-        .join(trainings, "run_id", "left")
+        registry.with_run(registry.current_versions(events), trainings)
         .join(deployments.select("model_id", "model_name"), "model_id", "left")
         .select("model_id", "model_name", "model_version", "stage", *trainings.columns)
     )
@@ -62,6 +61,10 @@ def serving_gauges(deployments: DataFrame, events: DataFrame, runs: DataFrame, c
     return gauges.where(F.isnotnull("sample_value")).select("model_id", "metric", "route", "stage", "sample_value")
 
 
+def _details(**values: Column) -> Column:
+    return F.to_json(entries(**{name: value.cast("string") for name, value in values.items()})).alias("details")
+
+
 def notifications(runs: DataFrame, events: DataFrame) -> DataFrame:
     """One message for everything that a model's owners should hear of, with its ``details`` as JSON.
 
@@ -69,10 +72,6 @@ def notifications(runs: DataFrame, events: DataFrame) -> DataFrame:
     version: a rollback if the number falls, else a promotion. ``message_id`` is stable, so a sender
     can tell what it has delivered already.
     """
-
-    def details(**values: Column) -> Column:
-        return F.to_json(entries(**{name: value.cast("string") for name, value in values.items()})).alias("details")
-
     run_kind = (
         F.when(F.col("status").isin(FAILED, KILLED), "run_failed")
         .when(is_drift_alarm(), "drift_detected")
@@ -83,7 +82,7 @@ def notifications(runs: DataFrame, events: DataFrame) -> DataFrame:
         F.coalesce("end_time", "start_time").alias("ts"),
         "model_id",
         run_kind.alias("kind"),
-        details(experiment=F.col("experiment"), run_name=F.col("run_name")),
+        _details(experiment=F.col("experiment"), run_name=F.col("run_name")),
     )
     version, before = F.col("model_version"), F.col("previous_version")
     from_registry = registry.promotions(events).select(
@@ -91,6 +90,24 @@ def notifications(runs: DataFrame, events: DataFrame) -> DataFrame:
         "ts",
         "model_id",
         F.when(version < before, "rolled_back").when(~version.eqNullSafe(before), "promoted").alias("kind"),
-        details(model_version=version, previous_version=before),
+        _details(model_version=version, previous_version=before),
     )
     return from_runs.unionByName(from_registry).where(F.isnotnull("kind"))
+
+
+def with_release_messages(messages: DataFrame, rollbacks: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Add to ``notifications`` one message for each rollback carried out and for each verdict on a canary.
+
+    A rollback's message has the id of its move in the registry, if it made one, and replaces that one's.
+    """
+
+    def announced(rows: DataFrame, message_id: Column, kind: Column, *facts: str) -> DataFrame:
+        details = _details(**{name: F.col(name) for name in facts})
+        return rows.select(message_id, "decided_at", "model_id", kind, details).toDF(*messages.columns)
+
+    event_id = F.concat(F.lit("event-"), registry.own_event_id(F.col("new_version"), F.lit(registry.PRODUCTION)))
+    withdrawn = announced(rollbacks, event_id, F.lit("rolled_back"), "target_version", "new_version")
+    verdict_id = F.concat_ws("-", F.lit("canary"), "model_id", F.unix_micros("decided_at"))
+    verdict = F.when(F.col("promote"), "canary_passed").otherwise("canary_failed")
+    judged = announced(verdicts, verdict_id, verdict, "auc_ok", "traffic_ok", "latency_ok", "error_ok", "applied")
+    return messages.join(withdrawn, "message_id", "left_anti").union(withdrawn).union(judged)

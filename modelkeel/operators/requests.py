@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,6 @@ from modelkeel.functions.serving import BAD_SHAPE, MALFORMED, OK
 from modelkeel.functions.strict_json import strict_field
 from modelkeel.operators.routing import assigned_route
 from modelkeel.operators.scoring import Model
-from modelkeel.settings import Routing
 
 
 def with_instances(requests: DataFrame) -> DataFrame:
@@ -43,28 +44,54 @@ def validate(requests: DataFrame, n_features: int) -> DataFrame:
 
 
 def list_instances(requests: DataFrame) -> DataFrame:
-    """One row per instance, of any length, of each well-formed request, as 32-bit floats."""
-    each_instance = F.posexplode("instances").alias("instance_no", "numbers")
-    exploded = with_instances(requests).select("request_id", "ts", each_instance)
-    features = F.col("numbers").cast("array<float>").alias("features")
-    return exploded.select("request_id", "instance_no", "ts", features, F.size("numbers").alias("n_values"))
+    """One row per instance, of any length, of each distinct well-formed request, as 32-bit floats."""
+    each_instance = F.posexplode("instances").alias("instance_no", "features")
+    floats = F.col("instances").cast("array<array<float>>")
+    parsed = with_instances(requests).where("size(instances) > 0").select("request_id", "ts", floats).distinct()
+    exploded = parsed.select("request_id", "ts", each_instance)
+    return exploded.select("request_id", "instance_no", "ts", "features", F.size("features").alias("n_values"))
 
 
 def served_features(requests: DataFrame, feature_order: Sequence[str]) -> DataFrame:
-    """The instances of accepted requests as rows with ``ts`` and one named column per feature."""
+    """The instances of distinct accepted requests as rows with ``ts`` and one named column per feature."""
     accepted = validate(requests, len(feature_order)).where(F.col("status") == OK)
+    accepted = accepted.select("request_id", "ts", "instances").distinct()
     named = [F.get("instance", place).alias(name) for place, name in enumerate(feature_order)]
     return accepted.select("ts", F.explode("instances").alias("instance")).select("ts", *named)
 
 
-def answer(requests: DataFrame, models: Mapping[str, Model], routing: Routing = Routing()) -> DataFrame:
-    """Validate each request and, if it is accepted, add its ``route`` and ordered ``predictions``.
+@dataclass(frozen=True)
+class Release:
+    """A model that serves a route as ``version``: for requests from ``effective_at`` on or, without one, for all."""
 
-    A request is scored in place by the one model it is routed to, so nothing is shuffled.
+    route: str
+    model: Model
+    version: int | None = None
+    effective_at: datetime | None = None
+
+
+def answer(requests: DataFrame, releases: Sequence[Release], canary_percent: Column) -> DataFrame:
+    """Validate each request and, if it is accepted, route and score it in place, so that nothing is shuffled.
+
+    Adds ``route``, ``served_version``, the ordered ``predictions`` and ``latency_ms``. Of the releases that
+    apply to a request's route and ``ts``, the last in the list serves it.
     """
-    validated = validate(requests, len(models["primary"].scaler.feature_order))
-    percent = routing.canary_percent if routing.canary_enabled else 0
-    routed = validated.withColumn("route", F.when(F.col("status") == OK, assigned_route(F.lit(percent))))
+
+    def by_release(values: Sequence[int | None]) -> Column:
+        chosen = F.lit(None).cast("bigint")
+        for release, value in zip(releases, values, strict=True):
+            is_due = F.col("ts") >= F.lit(release.effective_at) if release.effective_at else F.lit(True)
+            chosen = F.when((F.col("route") == release.route) & is_due, F.lit(value)).otherwise(chosen)
+        return chosen
+
+    models = [release.model for release in releases]
+    networks = [models.index(model) for model in models]
+    validated = validate(requests, len(models[0].scaler.feature_order))
+    routed = validated.withColumn("route", F.when(F.col("status") == OK, assigned_route(canary_percent))).withColumns(
+        {"served_version": by_release([release.version for release in releases]), "_network": by_release(networks)}
+    )
     values = F.flatten("instances").cast("array<float>")
-    scored = [model.probabilities(F.when(F.col("route") == route, values)) for route, model in models.items()]
-    return routed.withColumn("predictions", F.concat(*scored)).drop("instances")
+    is_its = {number: F.col("_network") == number for number in networks}
+    scored = (F.when(its, models[number].timed_probabilities(F.when(its, values))) for number, its in is_its.items())
+    answered = routed.withColumn("_scored", F.coalesce(*scored)).select("*", "_scored.*")
+    return answered.drop("instances", "_network", "_scored")

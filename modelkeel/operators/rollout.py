@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,15 +48,33 @@ def hourly_starts(log: DataFrame) -> DataFrame:
     return _canary_requests(log).select("model_id", floor_time("ts", HOUR).alias("started_at")).distinct()
 
 
+def with_taken_steps(starts: DataFrame, steps: DataFrame) -> DataFrame:
+    """Add ``taken``: the minutes after its start at which each rollout has already set a percent."""
+    taken = F.sort_array(F.collect_list(steps_between("started_at", "ts", MINUTE).cast("int"))).alias("taken")
+    return starts.join(steps.groupBy(*_ROLLOUT).agg(taken), _ROLLOUT, "left")
+
+
 def climb_ladder(
-    starts: DataFrame, log: DataFrame, deployments: DataFrame, rule: RolloutRule = RolloutRule()
+    starts: DataFrame,
+    log: DataFrame,
+    deployments: DataFrame,
+    rule: RolloutRule = RolloutRule(),
+    until: datetime | None = None,
 ) -> DataFrame:
     """Walk the rollouts that begin at whole hours up the ladder and through the approval gate.
 
     Each step waits for the first stable check from a minute after the step before, and a wait that
     runs out of patience ends the rollout. A rollout sees a fixed number of minutes, so its stable
-    ones fit a short array that the steps are folded over.
+    ones fit a short array that the steps are folded over, after any that ``starts`` lists as ``taken``.
+    With ``until`` no later check counts, and a rollout that could still pass one is in_progress.
     """
+
+    def has_happened(moment: Column) -> Column:
+        return moment <= F.lit(until) if until else F.lit(True)
+
+    def waiting_since(taken: Column) -> Column:
+        return F.coalesce(F.try_element_at(taken, F.lit(-1)) + 1, F.lit(0))
+
     horizon = longest_rollout_minutes(rule)
     minute = steps_between("started_at", "checked_at", MINUTE).cast("int")
     passes = (
@@ -62,14 +82,13 @@ def climb_ladder(
         .where("is_stable")
         .withColumn("hours_back", F.explode(F.sequence(F.lit(0), F.lit(horizon * MINUTE // HOUR))))
         .withColumn("started_at", shift_time(floor_time("checked_at", HOUR), HOUR, -F.col("hours_back")))
-        .where(minute < horizon)
+        .where((minute < horizon) & has_happened(F.col("checked_at")))
         .groupBy(*_ROLLOUT)
         .agg(F.sort_array(F.collect_list(minute)).alias("passes"))
     )
 
     def take_step(taken: Column, passed: Column) -> Column:
-        waiting_since = F.coalesce(F.try_element_at(taken, F.lit(-1)) + 1, F.lit(0))
-        in_time = (F.size(taken) < len(rule.ladder)) & (passed <= waiting_since + rule.patience_minutes)
+        in_time = (F.size(taken) < len(rule.ladder)) & (passed - waiting_since(taken)).between(0, rule.patience_minutes)
         return F.when(in_time, F.array_append(taken, passed)).otherwise(taken)
 
     def describe_step(passed: Column, rung: Column) -> Column:
@@ -77,16 +96,18 @@ def climb_ladder(
         return F.struct(percent.alias("canary_percent"), shift_time("started_at", MINUTE, passed).alias("ts"))
 
     nothing = F.array().cast("array<int>")
-    steps = F.transform(F.aggregate(F.coalesce("passes", nothing), nothing, take_step), describe_step)
+    before = F.coalesce("taken", nothing) if "taken" in starts.columns else nothing
+    deadline = shift_time("started_at", MINUTE, waiting_since(F.col("taken")) + rule.patience_minutes)
     last_step = F.try_element_at("steps", F.lit(-1))
     outcome = (
-        F.when(F.size("steps") < len(rule.ladder), "timed_out")
+        F.when(F.size("steps") < len(rule.ladder), F.when(has_happened(deadline), "timed_out").otherwise("in_progress"))
         .when(says_true(F.col("promote_approved")), "promote")
         .otherwise("not_approved")
     )
     return (
         starts.join(passes, _ROLLOUT, "left")
-        .select(*_ROLLOUT, steps.alias("steps"))
+        .select(*_ROLLOUT, F.aggregate(F.coalesce("passes", nothing), before, take_step).alias("taken"))
+        .withColumn("steps", F.transform("taken", describe_step))
         .join(deployments.select("model_id", "promote_approved"), "model_id", "left")
         .select(
             *_ROLLOUT,

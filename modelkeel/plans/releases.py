@@ -1,9 +1,11 @@
 """Rollouts, promotions and rollbacks of the whole fleet."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from modelkeel.jobs import lifecycle, releases
 from modelkeel.plans import FIRST_RUN
+from modelkeel.settings import Settings, Tracking
 from modelkeel.sources.tables import read_table, read_tables
 from modelkeel.sources.workspace import Workspace
 
@@ -18,7 +20,8 @@ def promote_canary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollback_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll every model back to its last good version, or say why it cannot be."""
     deployments = read_table(spark, data_dir, "deployments")
-    return releases.roll_back(deployments, Workspace.scratch(spark, "rollback"), FIRST_RUN)
+    plan = releases.roll_back(deployments, Workspace.scratch(spark, "rollback"), FIRST_RUN)
+    return plan.drop("decided_at", "effective_at")
 
 
 def auto_promote_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,4 +47,6 @@ def canary_rollout_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_lifecycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the log's last hour from training to promotion and rollback; one row per model says how far it got."""
-    return lifecycle.run_hour(lifecycle.Platform.read(spark, data_dir), Workspace.scratch(spark, "lifecycle"))
+    platform = lifecycle.Platform.read(spark, data_dir)
+    first_model = Tracking(model_id=platform.deployments.agg(F.min("model_id")).first()[0] or 0)
+    return lifecycle.run_hour(platform, Workspace.scratch(spark, "lifecycle"), Settings(tracking=first_model))

@@ -21,7 +21,7 @@ def score_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instances of all well-formed scoring requests as a typed table."""
-    return list_instances(read_table(spark, data_dir, "score_requests").distinct())
+    return list_instances(read_table(spark, data_dir, "score_requests"))
 
 
 def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from modelkeel.operators import gates
 from modelkeel.operators.csv_checks import check_lines
-from modelkeel.operators.requests import answer
+from modelkeel.operators.requests import Release, answer
 from modelkeel.plans import evaluation, preparation, registry, runs, scoring, telemetry
 from modelkeel.session import on_all_cores
 from modelkeel.sources.models import load_served
@@ -43,7 +44,8 @@ def test_shuffles_are_few(spark, tiny_dir, query, most):
 
 def test_lines_and_requests_are_handled_where_they_are_read(spark, tiny_dir):
     lines, requests, served = read_tables(spark, tiny_dir, "csv_lines", "score_requests", "served_models")
-    answered = answer(requests, load_served(served)).where("status = '200'")
+    releases = [Release(route, model) for route, model in load_served(served).items()]
+    answered = answer(requests, releases, F.lit(10)).where("status = '200'")
     assert _shuffles(check_lines(lines)) == _shuffles(answered) == 0
     assert physical_plan(answered).count("from_json") == 1
 

@@ -55,7 +55,7 @@ def test_a_restarted_promotion_moves_no_model_twice_and_can_be_rolled_back(works
         releases.promote(deployments, events, workspace, "slot")
     plan = releases.promote(deployments, events, workspace, "slot")
     assert keyed(plan, "model_id")[3]["outcome"] == "no_canary"
-    assert (_production(workspace)[1], _production(workspace)[3]) == (["1", "2", "3"], ["1"])
+    assert _production(workspace) == dict.fromkeys([1, 2, 4, 5], ["1", "2", "3"])
     assert _state(workspace, 1) == [2, 3, 2]
     stages = current_versions(releases.current_events(events, workspace)).select("model_version", "stage")
     assert sorted(stages.collect()) == [(1, "Archived"), (2, "Production")]
@@ -64,6 +64,19 @@ def test_a_restarted_promotion_moves_no_model_twice_and_can_be_rolled_back(works
         plan = keyed(releases.roll_back(deployments, workspace, key), "model_id")
         assert (plan[1]["target_version"], plan[3]["outcome"]) == (2, "not_enough_versions")
     assert (_production(workspace)[1], _state(workspace, 1)) == (["1", "2", "3", "4", "5"], [2, 5, 2])
+    stages = current_versions(releases.current_events(events, workspace)).select("model_version", "stage")
+    assert sorted(stages.collect()) == [(1, "Production"), (2, "Archived")]
+    messages = releases.list_notifications(table(workspace.spark, "runs", []), events, workspace)
+    rollbacks = [row for row in keyed(messages, "message_id").values() if row["kind"] == "rolled_back"]
+    assert sorted(row["model_id"] for row in rollbacks) == [1, 1, 2, 2, 4, 4, 5, 5]
+
+
+def test_stored_state_yields_to_a_newer_input(spark, workspace, deployments):
+    releases.auto_rollback(_traffic(spark, lambda model, *_: model == 2), deployments, workspace, "first", apply=True)
+    state = json.dumps({"last_good_prod_dir_version": 2, "current_prod_dir_version": 4})
+    later = deployments.withColumns({"prod_dirs": F.lit(["1", "2", "3", "4"]), "state_json": F.lit(state)})
+    plan = releases.auto_rollback(_traffic(spark, lambda model, *_: model <= 2), later, workspace, "second", apply=True)
+    assert plan.where("roll_back").select("target_version", "new_version").collect() == [(2, 5), (2, 5)]
 
 
 def test_only_passing_canaries_are_promoted_and_only_on_apply(spark, workspace, deployments, events):
@@ -75,6 +88,8 @@ def test_only_passing_canaries_are_promoted_and_only_on_apply(spark, workspace,
         releases.auto_promote(*inputs, apply=True)
     assert [model for model, folders in _production(workspace).items() if "3" in folders] == [1]
     assert (_production(workspace)[1], workspace.stage_log.read().count()) == (["1", "2", "3"], 2)
+    kinds = releases.list_notifications(inputs[2], events, workspace).groupBy("kind").count()
+    assert dict(kinds.collect()) == {"promoted": 2, "canary_passed": 2, "canary_failed": 8}
 
 
 def test_only_failing_primaries_are_rolled_back_and_only_on_apply(spark, workspace, deployments):
@@ -84,7 +99,7 @@ def test_only_failing_primaries_are_rolled_back_and_only_on_apply(spark, workspa
     assert workspace.names() == ["releases"]
     for _ in range(2):
         releases.auto_rollback(*inputs, apply=True)
-    assert (_production(workspace)[1], _production(workspace)[2]) == (["1", "2"], ["1", "2", "3"])
+    assert _production(workspace) == {2: ["1", "2", "3"]}
     assert _state(workspace, 2) == [1, 3, None]
 
 
@@ -139,6 +154,27 @@ def test_the_hourly_chain_takes_each_model_as_far_as_it_deserves(spark, awkward_
     assert workspace.run_log().where("status = 'FAILED'").select("run_name").collect() == [("guard_primaries",)]
     traffic = configure_traffic(table(spark, "traffic_changes", []), deployments, workspace, "look")
     assert [row.canary_percent for row in sorted(traffic.collect())] == [100, 10, 100, 100, 100]
-    assert [len(folders) for _, folders in sorted(_production(workspace).items())] == [3, 2, 1, 2, 4]
+    assert {model: len(folders) for model, folders in _production(workspace).items()} == {1: 3, 5: 4}
+    assert progress.dropna(subset=["trained_version", "drift_detected"], how="all").count() == 1
     stages = current_versions(releases.current_events(events, workspace)).select("model_version", "stage")
     assert sorted(stages.collect()) == [(1, "Archived"), (2, "Staging"), (3, "Staging"), (4, "Production")]
+
+
+def test_the_hourly_chain_waits_for_evidence(spark, awkward_dir, workspace, deployments, events):
+    examples = [read_table(spark, awkward_dir, name) for name in ("training_rows", "batch_rows")]
+    calm = {"drift": {"ks_threshold": 2, "psi_threshold": 1e9}, "training": {"hidden_units": [4], "epochs": 1}}
+
+    def failing(model, route, minute):
+        return (model == 2 and minute > 0) or ((model, route) == (5, "primary") and minute > 5)
+
+    def run_until(minute):
+        log = _traffic(spark, failing, range(-20, minute + 1))
+        platform = lifecycle.Platform(*examples, log, table(spark, "runs", []), events, deployments)
+        progress = keyed(lifecycle.run_hour(platform, workspace, Settings().updated(calm)), "model_id")
+        assert releases.rollout_steps(workspace).read().where(F.col("ts") > at(minutes=minute)).isEmpty()
+        return [(progress[model]["percent_reached"], progress[model]["outcome"]) for model in (1, 2, 5)]
+
+    assert run_until(0) == [(10, "in_progress")] * 3
+    assert run_until(5) == [(100, "on_probation"), (25, "in_progress"), (100, "on_probation")]
+    assert run_until(32) == [(100, "promoted"), (25, "timed_out"), (100, "rolled_back")]
+    assert _production(workspace) == {1: ["1", "2", "3"], 5: ["1", "2", "3", "4"]}

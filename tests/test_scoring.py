@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from modelkeel.errors import InputError, SettingsError
 from modelkeel.jobs.scoring import rejected_requests, validate_requests
-from modelkeel.operators.requests import answer
+from modelkeel.operators.requests import Release, answer
 from modelkeel.operators.routing import assigned_route
 from modelkeel.operators.scaling import Scaler
 from modelkeel.operators.scoring import Model, score_rows
@@ -64,7 +64,7 @@ def test_only_strict_json_of_the_right_shape_is_accepted(spark, workspace):
 
 
 def test_a_response_holds_the_predictions_in_order(spark):
-    first = answer(_requests(spark), {"primary": TOY}, Routing(canary_enabled=False, canary_percent=100)).first()
+    first = answer(_requests(spark), [Release("primary", TOY)], F.lit(0)).first()
     assert (first.route, first.predictions) == ("primary", pytest.approx([1 / (1 + math.e), 1 / (1 + 1 / math.e)]))
 
 
