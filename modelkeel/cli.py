@@ -34,6 +34,8 @@ _OPTIONS = {
     "run_ids": {"nargs": 2, "required": True, "metavar": ("A", "B"), "help": "the runs to compare"},
     "released": {"action": "store_true", "help": "use the models trained and promoted in the workspace"},
     "csv_folder": {"help": "read the CSV files below this folder instead of a table of lines"},
+    "bins": {"type": int, "nargs": "+", "default": (), "metavar": "N", "help": "numbers of PSI bins for CSV files"},
+    "effective_at": {"type": _utc_time, "help": "serve the new version for requests from then on (default: at once)"},
     "hour": {"type": _utc_time, "help": "the hour to run, such as 2025-03-04T02 (default: the request log's last)"},
     "every": {"help": 'keep running at this interval, such as "1 minute" (default: stop when caught up)'},
     "files_per_trigger": {"type": int, "help": "the most files to take into one micro-batch"},

@@ -21,7 +21,7 @@ from modelkeel.jobs import (
     tracking,
     training,
 )
-from modelkeel.operators.outbound import notifications
+from modelkeel.jobs.csv_monitoring import FileMonitor
 from modelkeel.operators.runs import compare_two
 from modelkeel.session import local_frame
 from modelkeel.settings import Settings
@@ -63,7 +63,7 @@ class Call:
 
     def runs(self) -> DataFrame:
         """The given runs and those that jobs have logged in this workspace."""
-        return self["runs"].unionByName(self.workspace.job_runs.read())
+        return self["runs"].unionByName(self.workspace.training_and_drift_runs())
 
     def lines(self) -> DataFrame:
         """The CSV lines, from real files if a folder of them is given."""
@@ -141,16 +141,16 @@ def fit_scaler(call: Call) -> DataFrame:
     return preparation.fit_scaler(call["training_rows"], call.workspace, call.settings.split)
 
 
-@command("batch_rows")
+@command("batch_rows", "feature_store")
 def materialize_features(call: Call) -> DataFrame:
     """Merge new batches into the table of each entity's newest features."""
-    return features.materialize_features(call["batch_rows"], call.workspace)
+    return features.materialize_features(call["batch_rows"], call.workspace, settings=call.settings.feature_store)
 
 
-@command("batch_rows")
+@command("batch_rows", "feature_store")
 def load_feature_history(call: Call) -> DataFrame:
     """Merge new batches into the feature history."""
-    return features.load_offline_store(call["batch_rows"], call.workspace)
+    return features.load_offline_store(call["batch_rows"], call.workspace, settings=call.settings.feature_store)
 
 
 @command("training_rows stage_events", "tracking split training", "run_key")
@@ -161,6 +161,13 @@ def train(call: Call) -> DataFrame:
     return training.holdout_report(call.workspace, run)
 
 
+@command("training_rows stage_events", "tracking split training", "run_key")
+def prepare_and_train(call: Call) -> DataFrame:
+    """Split, preprocess and train, each step from the files of the one before."""
+    events, key = call.optional("stage_events"), call.options.run_key
+    return training.prepare_and_train(call["training_rows"], call.workspace, key, call.settings, events)
+
+
 @command("training_rows", "tracking split training", "run_key")
 def train_history(call: Call) -> DataFrame:
     """Train resumably, saving the model and its metrics after every epoch."""
@@ -180,10 +187,12 @@ def challenge(call: Call) -> DataFrame:
     return training.train_challenger(call["training_rows"], call["batch_rows"], primary, call.workspace, call.settings)
 
 
-@command("training_rows batch_rows", "tracking drift")
+@command("training_rows batch_rows csv_lines", "tracking drift", "csv_folder bins")
 def monitor(call: Call) -> DataFrame:
-    """Check new batches for drift against the training data."""
+    """Check new and grown batches for drift against the training data: delivered rows, or CSV files if named."""
     rule, owner = call.settings.drift, call.settings.tracking
+    if call.options.csv_folder or call.options.csv_lines:
+        return FileMonitor(call.workspace, rule, owner).check(call["training_rows"], call.lines(), call.options.bins)
     return monitoring.monitor_drift(call["training_rows"], call["batch_rows"], call.workspace, rule, owner)
 
 
@@ -246,9 +255,9 @@ def compare_runs(call: Call) -> DataFrame:
 
 @command("runs stage_events")
 def list_notifications(call: Call) -> DataFrame:
-    """Show the newest failures, drift alarms, trainings, promotions and rollbacks, this workspace's included."""
-    events = releases.current_events(call["stage_events"], call.workspace)
-    return notifications(call.runs(), events).orderBy("ts", ascending=False)
+    """Show the newest failures, drift alarms, trainings, canary verdicts and releases, this workspace's included."""
+    messages = releases.list_notifications(call["runs"], call["stage_events"], call.workspace)
+    return messages.orderBy("ts", ascending=False)
 
 
 @command("metric_samples")
@@ -277,17 +286,18 @@ def roll_out(call: Call) -> DataFrame:
     return releases.roll_out(call["request_log"], call["deployments"], call.workspace, call.options.run_key, rule)
 
 
-@command("deployments stage_events", "tracking", "run_key only")
+@command("deployments stage_events", "tracking", "run_key only effective_at")
 def promote(call: Call) -> DataFrame:
     """Promote the newest canaries without judging them."""
-    key = call.options.run_key
-    return releases.promote(call.fleet(), call["stage_events"], call.workspace, key, call.chosen_models())
+    key, moment = call.options.run_key, call.options.effective_at
+    return releases.promote(call.fleet(), call["stage_events"], call.workspace, key, call.chosen_models(), moment)
 
 
-@command("deployments", "tracking", "run_key only")
+@command("deployments stage_events", "tracking", "run_key only effective_at")
 def roll_back(call: Call) -> DataFrame:
     """Roll models back to their last good version without judging them."""
-    return releases.roll_back(call.fleet(), call.workspace, call.options.run_key, call.chosen_models())
+    key, moment, events = call.options.run_key, call.options.effective_at, call.optional("stage_events")
+    return releases.roll_back(call.fleet(), call.workspace, key, call.chosen_models(), moment, events)
 
 
 @command("request_log stage_events runs deployments", "tracking promotion", "run_key apply")
@@ -298,24 +308,26 @@ def auto_promote(call: Call) -> DataFrame:
     return releases.auto_promote(*inputs, call.workspace, call.options.run_key, rule, call.options.apply)
 
 
-@command("request_log deployments", "tracking rollback", "run_key apply")
+@command("request_log deployments stage_events", "tracking rollback", "run_key apply")
 def auto_rollback(call: Call) -> DataFrame:
     """Judge every primary and, with --apply, roll back those that are slow or failing."""
-    inputs, rule = (call["request_log"], call.fleet()), call.settings.rollback
-    return releases.auto_rollback(*inputs, call.workspace, call.options.run_key, rule, call.options.apply)
+    inputs, events = (call["request_log"], call.fleet(), call.workspace), call.optional("stage_events")
+    key, apply = call.options.run_key, call.options.apply
+    return releases.auto_rollback(*inputs, key, call.settings.rollback, apply, events=events)
 
 
 @command(" ".join(lifecycle.Platform.table_names()), "tracking", "hour")
 def hourly(call: Call) -> DataFrame:
-    """Run one hour's chain from training to promotion and rollback."""
+    """Take one hour's chain from training to promotion and rollback as far as the request log allows."""
     platform = lifecycle.Platform(*(call[name] for name in lifecycle.Platform.table_names()))
     return lifecycle.run_hour(platform, call.workspace, call.settings, call.options.hour)
 
 
 @command("score_requests served_models", "tracking routing", f"released {_STREAM}")
 def serve(call: Call) -> DataFrame:
-    """Answer the stream of scoring requests."""
-    service = ScoringService(call.workspace, call.served(), call.settings.routing, call.settings.tracking)
+    """Answer the stream of scoring requests, following the workspace's traffic changes and releases."""
+    served = None if call.options.released else call["served_models"]
+    service = ScoringService(call.workspace, served, call.settings.routing, call.settings.tracking)
     return call.stream(service, "score_requests")
 
 

@@ -29,11 +29,13 @@ def accepted_change() -> Column:
     return F.when(rejection_reason().isNull(), F.struct("ts", "change_id", "canary_percent"))
 
 
-def with_canary_percent(requests: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each distinct request with the ``canary_percent`` that its model had at that moment."""
+def with_canary_percent(
+    requests: DataFrame, changes: DataFrame, default: int = DEFAULT_PERCENT, distinct: bool = True
+) -> DataFrame:
+    """Each request, once if ``distinct``, with the ``canary_percent`` that its model had at that moment."""
     accepted = changes.where(rejection_reason().isNull()).distinct()
     history = History(accepted, ["model_id"], ["canary_percent"], tie_breakers=["change_id"])
-    return history.look_up(requests, "request_id", distinct=True).fillna({"canary_percent": DEFAULT_PERCENT})
+    return history.look_up(requests, "request_id", distinct=distinct).fillna({"canary_percent": default})
 
 
 def assign_routes(log: DataFrame, changes: DataFrame) -> DataFrame:

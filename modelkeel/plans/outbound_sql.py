@@ -11,7 +11,7 @@ SELECT v.model_id, model_name, model_version, stage, v.run_id, experiment, start
            array_to_string([name || '=' || params[name] FOR name IN list_sort(map_keys(params))], '; '), '')
        END AS settings
 FROM ({CURRENT_VERSIONS}) v
-LEFT JOIN runs r ON r.run_id = v.run_id AND run_name = 'train'
+LEFT JOIN runs r ON r.run_id = v.run_id
 LEFT JOIN deployments d ON d.model_id = v.model_id"""
 
 SERVING_GAUGES = f"""

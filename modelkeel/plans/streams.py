@@ -1,17 +1,46 @@
 """The streaming jobs, each run over all files of its table and then stopped."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from modelkeel.jobs import releases
+from modelkeel.jobs.state_tables import configure_traffic
+from modelkeel.plans import FIRST_RUN
+from modelkeel.settings import Tracking
+from modelkeel.sources.models import load_served
 from modelkeel.sources.tables import read_table, stream_table
 from modelkeel.sources.workspace import Workspace
 from modelkeel.streaming.monitoring import CounterTotals, LiveAccuracy, LiveDrift
 from modelkeel.streaming.serving import ScoringService
 from modelkeel.streaming.traffic import LiveRequestRate, MetricsExport, RequestIngest, RollbackAlerts
 
+PROMOTED_AT = datetime(2025, 3, 4, 0, 0, tzinfo=UTC)
+ROLLED_BACK_AT = datetime(2025, 3, 4, 1, 30, tzinfo=UTC)
+
 
 def serve_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route and probability of every instance of every accepted scoring request."""
     service = ScoringService(Workspace.scratch(spark, "stream"), read_table(spark, data_dir, "served_models"))
+    instances = service.run(stream_table(spark, data_dir, "score_requests"))
+    return instances.select("request_id", "instance_no", "route", "probability")
+
+
+def serve_rollout_job(
+    spark: SparkSession, data_dir: str, promoted_at: datetime = PROMOTED_AT, rolled_back_at: datetime = ROLLED_BACK_AT
+) -> DataFrame:
+    """Serve the first model's requests through its traffic changes, the canary's promotion and a rollback."""
+    workspace, changes = Workspace.scratch(spark, "stream"), read_table(spark, data_dir, "traffic_changes")
+    model_id = changes.agg(F.min("model_id")).first()[0] or 0
+    served = load_served(read_table(spark, data_dir, "served_models"))
+    for route, moment in (("primary", None), ("canary", promoted_at)):
+        releases.import_canary(served[route], workspace, model_id)
+        fleet = releases.with_exports(workspace.deployments.read(), workspace, model_id)
+        releases.promote(fleet, workspace.stage_log.read(), workspace, route, effective_at=moment)
+    releases.roll_back(fleet, workspace, FIRST_RUN, effective_at=rolled_back_at)
+    configure_traffic(changes.where(F.col("model_id") == model_id), fleet, workspace, FIRST_RUN)
+    service = ScoringService(workspace, tracking=Tracking(model_id=model_id))
     return service.run(stream_table(spark, data_dir, "score_requests"))
 
 

@@ -22,6 +22,21 @@ _ROUTED_INSTANCES = f"""(
     FROM {ACCEPTED_INSTANCES})"""
 SERVED_PREDICTIONS = f"SELECT request_id, instance_no, route, probability FROM {scored(_ROUTED_INSTANCES)}"
 
+_ROLLED_OUT_INSTANCES = f"""(
+    SELECT request_id, instance_no::INT AS instance_no, instance::FLOAT[]::DOUBLE[] AS instance, canary_percent,
+           CASE WHEN {bucket("request_id")} < canary_percent THEN 'canary' ELSE 'primary' END AS assigned,
+           CASE WHEN assigned = 'canary' THEN 2 WHEN ts >= TIMESTAMPTZ '2025-03-04 01:30:00+00' THEN 3
+                WHEN ts >= TIMESTAMPTZ '2025-03-04 00:00:00+00' THEN 2 ELSE 1 END::BIGINT AS served_version,
+           CASE WHEN served_version = 2 THEN 'canary' ELSE 'primary' END AS route
+    FROM (SELECT *, coalesce((SELECT last(canary_percent ORDER BY c.ts, change_id) FROM traffic_changes c
+                              WHERE model_id = (SELECT min(model_id) FROM traffic_changes)
+                                AND canary_percent BETWEEN 0 AND 100 AND c.ts <= r.ts), 10) AS canary_percent
+          FROM {ACCEPTED_INSTANCES} r))"""
+# All columns but the latency, which is measured.
+ROLLOUT_PREDICTIONS = f"""
+SELECT request_id, instance_no, canary_percent, assigned AS route, served_version, probability
+FROM {scored(_ROLLED_OUT_INSTANCES)}"""
+
 EXPORTED_SERIES = f"""
 WITH timed AS (SELECT * FROM {REQUESTS} WHERE isfinite(latency_ms))
 SELECT model_id, route, 'requests_total' AS metric, status AS label, count(*)::DOUBLE AS sample_value FROM {REQUESTS}

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelkeel.session import temporary_steps
 from modelkeel.sources.stored import HourlyLog
 from modelkeel.sources.workspace import Workspace
 
@@ -26,7 +27,7 @@ class StreamJob(ABC):
         self.folder = workspace / "streams" / self.name
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that Spark runs incrementally, with its own state."""
+        """The filters and projections that apply to every row as it is read."""
         return stream
 
     @abstractmethod
@@ -39,8 +40,13 @@ class StreamJob(ABC):
 
     def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
         """Work off what has arrived and return the result; with ``every``, such as "1 minute", keep going."""
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with temporary_steps(self.folder.spark):
+                self.process(batch, batch_id)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.foreachBatch(self.process).trigger(**trigger)
+        writer = self.prepare(stream).writeStream.foreachBatch(process).trigger(**trigger)
         query = writer.option("checkpointLocation", (self.folder / "checkpoint").path).start()
         try:
             query.awaitTermination()
@@ -53,12 +59,14 @@ def first_arrivals(batch: DataFrame, batch_id: int, log: HourlyLog, id_column: s
     """The rows of a micro-batch, once each, whose id no earlier micro-batch has put in ``log``.
 
     This catches a repeat however late it comes, where a watermark would have to forget ids or keep
-    state forever. A repeat has the ``ts`` of its original, so only the hours at hand are looked up.
+    state forever. A repeat has the ``ts`` of its original, so only that stretch of time is looked up.
     """
     if log.is_empty():
         return batch.distinct()
-    known = log.earlier_rows(batch, batch_id).select(id_column)
-    if batch.count() <= MAX_BROADCAST_IDS:
+    n_rows, *extremes = batch.agg(F.count("*"), F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
+    in_stretch = F.col("ts").between(*(F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in extremes))
+    known = log.earlier_rows(batch, batch_id).where(in_stretch).select(id_column)
+    if n_rows <= MAX_BROADCAST_IDS:
         # A live micro-batch is far smaller than the hours it touches, which are then scanned but not shuffled.
         known = known.join(F.broadcast(batch.select(id_column)), id_column, "left_semi")
     return batch.distinct().join(known.distinct(), id_column, "left_anti")

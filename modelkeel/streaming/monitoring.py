@@ -2,47 +2,53 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelkeel.functions.clock import hour_label, utc_date
+from modelkeel.functions.clock import HOUR, hour_label, shift_time, utc_date
 from modelkeel.functions.serving import label_or_none
 from modelkeel.operators import scraped
 from modelkeel.operators.drift import DriftCheck, with_verdict
 from modelkeel.operators.evaluation import confusion_counts
 from modelkeel.operators.features import feature_columns
 from modelkeel.operators.ordered import Ordering
-from modelkeel.session import cached
+from modelkeel.session import cached, materialize
 from modelkeel.settings import DriftRule
-from modelkeel.sources.deliveries import in_batches, list_batches
-from modelkeel.sources.stored import AppendLog, HourlyLog, VersionedTable
-from modelkeel.sources.tables import SCHEMAS
+from modelkeel.sources.deliveries import batch_sizes, by_batch, in_batches
+from modelkeel.sources.stored import HourlyLog, VersionedTable, by_hash
+from modelkeel.sources.tables import SCHEMAS, feature_fields
 from modelkeel.sources.workspace import Workspace
 from modelkeel.streaming.base import StreamJob, first_arrivals
 
 
 class LiveDrift(StreamJob):
-    """Judge each batch, which must arrive whole, against reference data whose deciles are found only once."""
+    """Judge each batch as it arrives, against reference data that is read only when the job starts.
+
+    A batch may come in many files, so its records are kept, and it is judged again whole when it grows.
+    """
 
     name = "drift"
 
     def __init__(self, workspace: Workspace, reference: DataFrame, rule: DriftRule = DriftRule()) -> None:
         super().__init__(workspace)
-        self.reference, self.rule = reference, rule
-        schema = "batch_ts timestamp, feature string, ks double, psi double, drift_detected boolean"
-        self.scores = AppendLog(self.folder / "scores", schema)
+        self.features, self.rule = feature_columns(reference), rule
+        self.check = DriftCheck(reference, self.features, rule.psi_bins).indexed()
+        record = f"record_id bigint, ts timestamp, {feature_fields('double', self.features)}"
+        self.records = HourlyLog(self.folder / "records", record)
+        score = "batch_ts timestamp, feature string, ks double, psi double, drift_detected boolean"
+        self.scores = VersionedTable(self.folder / "scores", score, by_batch())
 
-    @cached_property
-    def _check(self) -> DriftCheck:
-        return DriftCheck(self.reference, feature_columns(self.reference))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("record_id", F.col("batch_ts").alias("ts"), *self.features)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.scores.has(batch_id):
             return
-        if pending := list_batches(batch) - list_batches(self.scores.read()):
-            self.scores.append(with_verdict(self._check.scores(batch.where(in_batches(pending))), self.rule), batch_id)
+        new = self.records.write(first_arrivals(batch, batch_id, self.records, "record_id"), batch_id)
+        if grown := batch_sizes(new.withColumnRenamed("ts", "batch_ts")):
+            whole = new.unionByName(self.records.earlier_rows(new, batch_id)).withColumnRenamed("ts", "batch_ts")
+            scores = with_verdict(self.check.scores(whole.where(in_batches(grown))), self.rule)
+            self.scores.upsert(materialize(scores), ["batch_ts"], batch_id)
 
     def result(self) -> DataFrame:
         """KS and PSI of every judged batch and feature, with the batch's verdict."""
@@ -85,40 +91,44 @@ class CounterTotals(StreamJob):
     """Keep each replica's true request totals through its restarts and through samples out of order.
 
     A late sample changes the steps on both sides of it, so samples are kept, and so is a summary of
-    each series' hour. A micro-batch summarises the hours it touches again and rejoins the summaries
-    of the replicas it touches.
+    each series' hour. Totals follow from a few stretches per series: its recent hours, and one for all
+    before them. Only a sample that falls into that one has the replica's older hours read again.
     """
 
     name = "counter_totals"
     _REPLICA = ("model_id", "replica")
+    _RECENT = 3 * HOUR
+    _BUCKETS = 8
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         totals = "n_samples bigint, total_increase double, n_resets bigint, last_ts timestamp"
         replica = "model_id bigint, replica string, route string, status string"
-        self.samples = HourlyLog(self.folder / "samples", SCHEMAS["metric_samples"])
-        self.hours = VersionedTable(
-            self.folder / "hours",
+        stretch = (
             f"{replica}, metric string, stage string, le double, sample_hour bigint, "
-            f"first_value double, last_value double, {totals}",
-            ("hour", F.col("sample_hour")),
+            f"first_value double, last_value double, {totals}"
         )
-        self.totals = VersionedTable(self.folder / "totals", f"{replica}, {totals}")
+        by_replica = by_hash("replica", self._BUCKETS)
+        self.samples = HourlyLog(self.folder / "samples", SCHEMAS["metric_samples"])
+        self.hours = VersionedTable(self.folder / "hours", stretch, ("hour", F.col("sample_hour")))
+        self.stretches = VersionedTable(self.folder / "stretches", stretch, by_replica)
+        self.totals = VersionedTable(self.folder / "totals", f"{replica}, {totals}", by_replica)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return scraped.request_counters(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        keys = list(self._REPLICA)
-        with cached(batch) as arrived, cached(arrived.select(*keys).distinct()) as replicas:
-            # Counting also gives the list a known size, so Spark broadcasts it if, and only if, it is small.
-            if not replicas.count():
-                return
-            self.samples.write(arrived, batch_id)
-            earlier = self.samples.earlier_rows(arrived, batch_id).join(replicas, keys, "left_semi")
-            with cached(self._summarise_hours(arrived.unionByName(earlier))) as summaries:
-                self.hours.upsert(summaries, [*keys, "sample_hour"], batch_id)
-            self.totals.upsert(self._total(self.hours.read().join(replicas, keys, "left_semi")), keys, batch_id)
+        keys, arrived = list(self._REPLICA), self.samples.write(batch, batch_id)
+        # Once stored, the list has a known size, so Spark broadcasts it if, and only if, it is small.
+        replicas = materialize(arrived.groupBy(*keys).agg(hour_label(F.min("ts")).alias("changed_from")))
+        if replicas.isEmpty():
+            return
+        earlier = self.samples.earlier_rows(arrived, batch_id).join(replicas, keys, "left_semi")
+        changed = materialize(self._summarise_hours(arrived.unionByName(earlier)))
+        self.hours.upsert(changed, [*keys, "sample_hour"], batch_id)
+        stretches = materialize(self._fold_old_hours(self._with_unchanged(changed, replicas)))
+        self.stretches.upsert(stretches, keys, batch_id)
+        self.totals.upsert(self._total(stretches), keys, batch_id)
 
     @staticmethod
     def _summarise_hours(samples: DataFrame) -> DataFrame:
@@ -127,8 +137,29 @@ class CounterTotals(StreamJob):
         stretches = scraped.as_stretches(samples).withColumn("sample_hour", hour_label("last_ts"))
         return scraped.join_stretches(stretches, ordering)
 
-    def _total(self, hours: DataFrame) -> DataFrame:
-        series = scraped.join_stretches(hours, Ordering(scraped.SERIES, ("last_ts",)))
+    def _with_unchanged(self, changed: DataFrame, replicas: DataFrame) -> DataFrame:
+        """Stretches that cover the whole life of these replicas: the changed hours, and what else is stored."""
+        if self.stretches.is_empty():
+            return changed
+        keys = list(self._REPLICA)
+        stored = self.stretches.read_near(replicas).join(replicas, keys)
+        unchanged = stored.drop("changed_from").join(changed, [*keys, "sample_hour"], "left_anti")
+        is_overtaken = F.isnull("sample_hour") & (hour_label("last_ts") >= F.col("changed_from"))
+        current, reopened = changed.unionByName(unchanged), stored.where(is_overtaken).select(*keys)
+        if reopened.isEmpty():
+            return current
+        afresh = self.hours.read().join(reopened, keys, "left_semi")
+        return current.join(reopened, keys, "left_anti").unionByName(afresh)
+
+    def _fold_old_hours(self, stretches: DataFrame) -> DataFrame:
+        """Join all but each series' recent hours into one stretch, whose ``sample_hour`` is null."""
+        newest = F.max("last_ts").over(Window.partitionBy(*scraped.SERIES))
+        recent_hour = F.when(shift_time("last_ts", self._RECENT) >= newest, F.col("sample_hour"))
+        ordering = Ordering([*scraped.SERIES, "sample_hour"], ("last_ts",))
+        return scraped.join_stretches(stretches.withColumn("sample_hour", recent_hour), ordering)
+
+    def _total(self, stretches: DataFrame) -> DataFrame:
+        series = scraped.join_stretches(stretches, Ordering(scraped.SERIES, ("last_ts",)))
         sums = [F.sum(name).alias(name) for name in ("n_samples", "total_increase", "n_resets")]
         labels = [label_or_none("route"), label_or_none("status")]
         return series.groupBy(*self._REPLICA, *labels).agg(*sums, F.max("last_ts").alias("last_ts"))

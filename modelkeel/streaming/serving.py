@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelkeel.functions.serving import ROUTES, is_success
-from modelkeel.operators.requests import answer
-from modelkeel.session import cached
+from modelkeel.functions.serving import OK, ROUTES, is_success
+from modelkeel.jobs.releases import ReleaseHistory
+from modelkeel.operators.requests import Release, answer
+from modelkeel.operators.routing import with_canary_percent
+from modelkeel.session import cached, side_by_side
 from modelkeel.settings import Routing, Tracking
 from modelkeel.sources.models import load_served
 from modelkeel.sources.stored import HourlyLog
@@ -19,38 +21,63 @@ from modelkeel.streaming.base import StreamJob, first_arrivals
 class ScoringService(StreamJob):
     """Answer every request once: with a response or a rejection, and a row in the request log.
 
-    The log has the schema that the telemetry operators read. Its latency is null, because requests
-    that are scored together have none of their own.
+    The models are those of the table ``served`` or, without one, those released in the workspace. Releases
+    and the workspace's traffic changes are looked up for every micro-batch, and apply by a request's ``ts``.
+    A replay never changes a stored answer, and the log is derived from the stored ones. It has the columns
+    that the gates and the telemetry operators read.
     """
 
     name = "scoring"
 
     def __init__(
-        self, workspace: Workspace, served: DataFrame, routing: Routing = Routing(), tracking: Tracking = Tracking()
+        self,
+        workspace: Workspace,
+        served: DataFrame | None = None,
+        routing: Routing = Routing(),
+        tracking: Tracking = Tracking(),
     ) -> None:
         super().__init__(workspace)
-        self.models = load_served(served, ROUTES if routing.canary_enabled else ["primary"])
-        self.routing, self.model_id = routing, tracking.model_id
-        response = "request_id bigint, ts timestamp, route string, predictions array<double>"
-        self.responses = HourlyLog(self.folder / "responses", response)
-        self.rejected = HourlyLog(self.folder / "rejected", f"{SCHEMAS['score_requests']}, status string")
-        self.request_log = HourlyLog(self.folder / "request_log", SCHEMAS["request_log"])
+        self.routing, self.model_id, self.traffic_changes = routing, tracking.model_id, workspace.traffic_changes
+        if served is None:
+            self.releases = ReleaseHistory(workspace, self.model_id).releases
+        else:
+            models = load_served(served, ROUTES if routing.canary_enabled else ["primary"])
+            self.releases = lambda: [Release(route, model) for route, model in models.items()]
+        self.responses = HourlyLog(
+            self.folder / "responses",
+            "request_id bigint, ts timestamp, canary_percent int, route string, served_version bigint, "
+            "predictions array<double>, latency_ms double",
+        )
+        rejection = f"{SCHEMAS['score_requests']}, status string, n_instances int"
+        self.rejected = HourlyLog(self.folder / "rejected", rejection)
+        self.request_log = HourlyLog(self.folder / "request_log", f"{SCHEMAS['request_log']}, served_version bigint")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # A missing model is reported before the stream starts.
+        self.releases()
+        return stream.withColumn("model_id", F.lit(self.model_id).cast("bigint"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        requests = first_arrivals(batch, batch_id, self.request_log, "request_id")
-        logged = {
-            "body": F.when(~is_success(), F.col("body")),
-            "logged_at": F.current_timestamp(),
-            "model_id": F.lit(self.model_id),
-            "latency_ms": F.lit(None).cast("double"),
-            "batch_size": F.col("n_instances"),
-        }
-        with cached(answer(requests, self.models, self.routing).withColumns(logged)) as answered:
-            self.responses.write(answered.where(is_success()), batch_id)
-            self.rejected.write(answered.where(~is_success()), batch_id)
-            self.request_log.write(answered, batch_id)
+        requests = self._with_percent(first_arrivals(batch, batch_id, self.request_log, "request_id"))
+        with cached(answer(requests, self.releases(), F.col("canary_percent"))) as answered:
+            responses, rejected = side_by_side(
+                batch.sparkSession,
+                lambda: self.responses.write(answered.where(is_success()), batch_id),
+                lambda: self.rejected.write(answered.where(~is_success()), batch_id),
+            )
+        accepted = responses.withColumns({"status": F.lit(OK), "n_instances": F.size("predictions")})
+        logged = {"logged_at": F.now(), "model_id": F.lit(self.model_id), "batch_size": F.col("n_instances")}
+        self.request_log.write(accepted.unionByName(rejected, allowMissingColumns=True).withColumns(logged), batch_id)
+
+    def _with_percent(self, requests: DataFrame) -> DataFrame:
+        percent = self.routing.canary_percent if self.routing.canary_enabled else 0
+        if self.routing.canary_enabled and self.traffic_changes.location.exists():
+            changes = self.traffic_changes.read().where(F.col("model_id") == self.model_id)
+            return with_canary_percent(requests, changes, default=percent, distinct=False)
+        return requests.withColumn("canary_percent", F.lit(percent))
 
     def result(self) -> DataFrame:
         """One row per scored instance."""
         instances = self.responses.read().select("*", F.posexplode("predictions").alias("instance_no", "probability"))
-        return instances.select("request_id", "instance_no", "route", "probability")
+        served_by = ("canary_percent", "route", "served_version")
+        return instances.select("request_id", "instance_no", *served_by, "probability", "latency_ms")

@@ -16,18 +16,7 @@ from modelkeel.sources.tables import SCHEMAS
 from modelkeel.sources.workspace import Workspace
 from modelkeel.streaming.base import StreamJob, first_arrivals
 
-# How far the log may stray from the order of logged_at on its way to the live jobs.
-ARRIVAL_DISORDER = "10 minutes"
-
-
-def without_repeats(stream: DataFrame) -> DataFrame:
-    """Each request once, for a stream that arrives in order of ``logged_at``; state stays bounded.
-
-    A repeat keeps its original's ``logged_at``: it either finds the id still in the state or is
-    behind the watermark. The watermark is not on ``ts``, where one clock running ahead would make
-    punctual requests look late.
-    """
-    return stream.withWatermark("logged_at", ARRIVAL_DISORDER).dropDuplicatesWithinWatermark(["request_id"])
+_COUNTED = "request_id bigint, ts timestamp"
 
 
 class RequestIngest(StreamJob):
@@ -63,7 +52,7 @@ class MetricsExport(StreamJob):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self.counted = HourlyLog(self.folder / "counted", "request_id bigint, ts timestamp")
+        self.counted = HourlyLog(self.folder / "counted", _COUNTED)
         schema = "model_id bigint, route string, metric string, label string, sample_value double"
         self.series = VersionedTable(self.folder / "series", schema)
 
@@ -83,7 +72,8 @@ class MetricsExport(StreamJob):
 class LiveRequestRate(StreamJob):
     """Publish requests per second over a sliding minute. Late requests are dropped and counted.
 
-    A window is stored from its first request on and grows in place, so none waits to be closed.
+    A window is stored from its first request on and grows in place, so none waits to be closed and
+    the log's files may come in any order.
     """
 
     name = "request_rate"
@@ -96,19 +86,21 @@ class LiveRequestRate(StreamJob):
             "window_start timestamp, model_id bigint, route string, status string, n_requests bigint",
             ("hour", hour_label("window_start")),
         )
+        self.counted = HourlyLog(self.folder / "counted", _COUNTED)
         self.dropped = VersionedTable(self.folder / "dropped", "model_id bigint, n_requests bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        pane = floor_time("ts", SCRAPE_INTERVAL).alias("pane")
-        columns = [pane, "model_id", label_or_none("route"), "status", is_late().alias("late")]
-        return without_repeats(stream.select("request_id", "logged_at", *columns)).drop("request_id", "logged_at")
+        return stream.select("request_id", "ts", "model_id", label_or_none("route"), "status", is_late().alias("late"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.groupBy(*batch.columns).agg(F.count("*").alias("n_requests"))) as panes:
+        requests = first_arrivals(batch, batch_id, self.counted, "request_id")
+        by_pane = requests.groupBy(floor_time("ts", SCRAPE_INTERVAL).alias("pane"), *self._KEYS, "late")
+        with cached(by_pane.agg(F.count("*").alias("n_requests"))) as panes:
             if panes.count():
                 increments = sliding_sums(panes.where(~F.col("late")).drop("late"), self._KEYS, MINUTE, SCRAPE_INTERVAL)
                 self.windows.accumulate(increments, ["window_start", *self._KEYS], batch_id)
                 self.dropped.accumulate(panes.where("late").select("model_id", "n_requests"), ["model_id"], batch_id)
+                self.counted.write(batch, batch_id)
 
     def result(self) -> DataFrame:
         """Every window with a request."""
@@ -127,6 +119,7 @@ class RollbackAlerts(StreamJob):
     def __init__(self, workspace: Workspace, rule: RollbackRule = RollbackRule()) -> None:
         super().__init__(workspace)
         self.rule = rule
+        self.counted = HourlyLog(self.folder / "counted", _COUNTED)
         counts = ", ".join(f"{name} bigint" for name in gates.COUNT_COLUMNS)
         self.windows = VersionedTable(
             self.folder / "windows",
@@ -140,14 +133,16 @@ class RollbackAlerts(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return without_repeats(gates.graded(stream.where(~is_late()), gates.window_start(), "logged_at"))
+        return gates.graded(stream.where(~is_late()), "ts")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(gates.route_counts(batch, ["window_start", "model_id"])) as changed:
+        requests = first_arrivals(batch, batch_id, self.counted, "request_id").select("*", gates.window_start())
+        with cached(gates.route_counts(requests, ["window_start", "model_id"])) as changed:
             if changed.count():
                 self.windows.accumulate(changed, ["window_start", "model_id"], batch_id)
                 models = changed.groupBy("model_id").agg(F.min("window_start").alias("changed_from"))
                 self._revise_alerts(models, batch_id)
+                self.counted.write(batch, batch_id)
 
     def _revise_alerts(self, changed: DataFrame, batch_id: int) -> None:
         reopened_from = F.when(F.col("alert_end") >= F.col("changed_from"), F.col("alert_start"))

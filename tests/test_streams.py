@@ -1,5 +1,7 @@
 """Each stream, cut into files, stopped in the middle of a micro-batch and restarted, ends as its SQL says."""
 
+import json
+import shutil
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,15 +10,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from modelkeel.errors import InputError
+from modelkeel.jobs import releases
+from modelkeel.jobs.state_tables import configure_traffic
+from modelkeel.operators import gates
 from modelkeel.operators.telemetry import is_late
 from modelkeel.plans import drift_sql, scoring_sql, streams_sql
+from modelkeel.plans.streams import serve_rollout_job
+from modelkeel.settings import Routing
+from modelkeel.sources.models import load_served
 from modelkeel.sources.tables import read_table, stream_files
 from modelkeel.streaming import base
 from modelkeel.streaming.monitoring import CounterTotals, LiveAccuracy, LiveDrift
 from modelkeel.streaming.serving import ScoringService
 from modelkeel.streaming.traffic import LiveRequestRate, MetricsExport, RequestIngest, RollbackAlerts
 from tests.comparison import assert_same, run_sql
-from tests.helpers import at, records, stopped_at, write_records
+from tests.helpers import at, keyed, records, stopped_at, table, write_records
 
 # Dying here leaves a micro-batch with its earlier hours stored and its later ones not.
 LATER_HOUR = "date=2025-03-03/hour=23"
@@ -27,15 +36,15 @@ def _halves(rows):
     return rows.slice(0, len(rows) // 2), rows.slice(len(rows) // 2)
 
 
-def _halves_as_logged(rows):
-    """In order of logging, with the start of the log delivered once more at the very end."""
-    first, second = _halves(rows.sort_by("logged_at"))
-    return first, pa.concat_tables([second, first])
+def _earlier_half_last(rows):
+    """The later half of the log first, and then all of it, as when one producer lags by hours."""
+    return _halves(rows.sort_by("logged_at"))[1], rows
 
 
-def _whole_batches(rows):
-    """Two batches together, then two more together with the first two again."""
-    return rows.filter(pc.field("batch_ts") <= at(hours=1)), rows
+def _parts_of_batches(rows):
+    """Some records of every batch, and then the others with a few of the first again."""
+    first, second = _halves(rows.sort_by("f5"))
+    return first, pa.concat_tables([second, first[:10]])
 
 
 @pytest.fixture
@@ -61,7 +70,7 @@ def interrupted(spark, awkward_dir, tmp_path):
     [
         (RequestIngest, "request_log", f"/late/{LATER_HOUR}", _halves, streams_sql.INGESTED_REQUESTS),
         (MetricsExport, "request_log", f"/counted/{LATER_HOUR}", _halves, streams_sql.EXPORTED_SERIES),
-        (RollbackAlerts, "request_log", "/alerts/", _halves_as_logged, streams_sql.ROLLBACK_ALERTS),
+        (RollbackAlerts, "request_log", "/alerts/", _earlier_half_last, streams_sql.ROLLBACK_ALERTS),
         (LiveAccuracy, "prediction_log", f"/counted/{LATER_HOUR}", _halves, streams_sql.DAILY_CONFUSION),
         (CounterTotals, "metric_samples", "/totals/", _halves, streams_sql.COUNTER_TOTALS),
     ],
@@ -79,7 +88,7 @@ def test_repeats_are_found_in_micro_batches_too_large_to_broadcast(interrupted,
 
 def test_the_live_rate_drops_and_counts_late_requests(spark, interrupted, workspace, awkward_dir):
     job = LiveRequestRate(workspace)
-    result = interrupted(job, "request_log", "/dropped/", _halves_as_logged)
+    result = interrupted(job, "request_log", "/dropped/", _earlier_half_last)
     assert_same(result, run_sql(streams_sql.LIVE_REQUEST_RATE, awkward_dir))
     late = read_table(spark, awkward_dir, "request_log").where(is_late()).select("request_id").distinct()
     assert job.dropped.read().agg(F.sum("n_requests")).first()[0] == late.count()
@@ -88,18 +97,76 @@ def test_the_live_rate_drops_and_counts_late_requests(spark, interrupted, worksp
 def test_every_scoring_request_is_answered_and_logged_once(spark, interrupted, workspace, awkward_dir):
     service = ScoringService(workspace, read_table(spark, awkward_dir, "served_models"))
     result = interrupted(service, "score_requests", f"/request_log/{LATER_HOUR}")
-    assert_same(result, run_sql(streams_sql.SERVED_PREDICTIONS, awkward_dir))
+    predictions = run_sql(streams_sql.SERVED_PREDICTIONS, awkward_dir)
+    assert_same(result.select(*predictions.column_names), predictions)
+    timed = [log.read().select("request_id", "latency_ms") for log in (service.request_log, service.responses)]
+    assert_same(timed[0].where("latency_ms > 0"), timed[1])
     statuses = run_sql(scoring_sql.REQUEST_STATUSES, awkward_dir).select(["request_id", "status"])
     assert_same(service.request_log.read().select("request_id", "status"), statuses)
     assert_same(service.rejected.read().select("request_id", "status"), statuses.filter(pc.field("status") != "200"))
 
 
-def test_batches_are_judged_apart_and_once(spark, interrupted, workspace, awkward_dir):
-    job = LiveDrift(workspace, read_table(spark, awkward_dir, "training_rows"))
-    result = interrupted(job, "batch_rows", "/scores/", _whole_batches)
+def test_requests_follow_traffic_changes_and_releases_by_their_time(spark, data_dir):
+    served = serve_rollout_job(spark, data_dir)
+    assert_same(served.drop("latency_ms"), run_sql(streams_sql.ROLLOUT_PREDICTIONS, data_dir))
+    assert served.agg(F.count_distinct("served_version"), F.every(F.col("latency_ms") > 0)).first() == (3, True)
+
+
+def test_a_running_service_picks_up_what_is_stored_after_its_start(spark, tiny_dir, workspace, tmp_path):
+    models = load_served(read_table(spark, tiny_dir, "served_models"))
+
+    def release(route):
+        releases.import_canary(models[route], workspace, 0)
+        fleet = releases.with_exports(table(spark, "deployments", []), workspace, 0)
+        releases.promote(fleet, table(spark, "stage_events", []), workspace, route)
+        return fleet
+
+    def deliver(*minutes):
+        body = json.dumps({"instances": [[0.5] * 20]})
+        rows = [{"request_id": minute, "ts": at(minutes=minute), "body": body} for minute in minutes]
+        write_records(tmp_path / "inbox" / f"{minutes[0]}.parquet", "score_requests", rows)
+        answers = keyed(service.run(stream_files(spark, str(tmp_path / "inbox"), "score_requests")), "request_id")
+        return [(answers[minute]["route"], answers[minute]["served_version"]) for minute in minutes]
+
+    service = ScoringService(workspace, routing=Routing(canary_percent=0))
+    with pytest.raises(InputError, match="not promoted"):
+        deliver(1)
+    release("primary")
+    assert deliver(1) == [("primary", 1)]
+    change = {"change_id": 1, "ts": at(minutes=10), "model_id": 0, "canary_percent": 100}
+    configure_traffic(table(spark, "traffic_changes", [change]), release("canary"), workspace, "all")
+    assert deliver(9, 10) == [("primary", 2), ("canary", 2)]
+    service.routing = Routing(canary_enabled=False, canary_percent=100)
+    assert deliver(11) == [("primary", 2)]
+    assert gates.measure_windows(service.request_log.read()).where("primary_p90 IS NULL").isEmpty()
+
+
+@pytest.mark.usefixtures("either_size")
+def test_batches_in_parts_are_judged_whole_without_the_reference(spark, interrupted, workspace, awkward_dir, tmp_path):
+    reference = Path(shutil.copy(Path(awkward_dir, "training_rows.parquet"), tmp_path))
+    job = LiveDrift(workspace, read_table(spark, str(tmp_path), "training_rows"))
+    reference.write_text("Reading this again would fail.")
+    result = interrupted(job, "batch_rows", "/scores/", _parts_of_batches)
     assert_same(result, run_sql(drift_sql.FEATURE_SCORES, awkward_dir))
 
 
+def test_counters_read_old_hours_only_for_a_sample_that_falls_among_them(spark, workspace, tmp_path, monkeypatch):
+    job, full_reads = CounterTotals(workspace), []
+    read_hours = job.hours.read
+    monkeypatch.setattr(job.hours, "read", lambda: full_reads.append(1) or read_hours())
+
+    def deliver(number, values_by_hour):
+        series = {"model_id": 1, "replica": "a", "metric": "requests_total"}
+        rows = [series | {"ts": at(hours=hour), "sample_value": value} for hour, value in values_by_hour.items()]
+        write_records(tmp_path / "inbox" / f"{number}.parquet", "metric_samples", rows)
+        (totals,) = job.run(stream_files(spark, str(tmp_path / "inbox"), "metric_samples")).collect()
+        return totals.n_samples, totals.total_increase, totals.n_resets, len(full_reads)
+
+    assert deliver(1, {hour: 10.0 * hour for hour in range(9)}) == (9, 80, 0, 0)
+    assert deliver(2, {7.5: 5.0, 9: 90.0}) == (11, 70 + 90, 1, 0)
+    assert deliver(3, {1.5: 1.0}) == (12, 10 + 70 + 90, 2, 1)
+
+
 def test_alerts_grow_join_and_are_taken_back(spark, workspace, tmp_path):
     def deliver(number, *requests):
         common = {"model_id": 1, "route": "primary", "logged_at": at(minutes=65)}
