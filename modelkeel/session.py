@@ -67,10 +67,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def step_path(spark: SparkSession) -> str:
+    """A new path for an intermediate result; see ``temporary_steps``."""
+    return f"{folder}/{uuid.uuid4().hex}" if (folder := _temporary_folder.get()) else scratch_path(spark, "step")
+
+
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that later steps survive lost executors."""
     spark = rows.sparkSession
-    path = f"{folder}/{uuid.uuid4().hex}" if (folder := _temporary_folder.get()) else scratch_path(spark, "step")
+    path = path or step_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
