@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelkeel.llm.corpus import identified_texts
-from modelkeel.llm.execution import salted_join, stored
+from modelkeel.llm.execution import salted_join, stored, stores_only_its_result
 
 # Runs of white space other than a single space, which is by far the commonest and needs no replacing.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
@@ -20,6 +20,7 @@ _IRREGULAR_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
 _LONGEST_CHUNK = 8
 
 
+@stores_only_its_result
 def find_copies(docs: DataFrame, chunk_words: int = 128, fingerprint_bits: int = 64) -> DataFrame:
     """Group the documents whose texts are equal once every run of ASCII white space is a single space.
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelkeel.session import materialize
+from modelkeel.session import materialize, step_path, temporary_steps
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -44,6 +45,19 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def stores_only_its_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a frame store what it returns, and remove the steps that it stored on the way."""
+
+    @wraps(build)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        spark = rows.sparkSession
+        path = step_path(spark)
+        with temporary_steps(spark), freeing_shuffles(spark):
+            return materialize(build(rows, *args, **kwargs), path)
+
+    return run
+
+
 def n_salts(spark: SparkSession, n_rows: str) -> Column:
     """Over how many tasks to spread a key that has this many rows."""
     return F.least(F.ceil(F.col(n_rows) / ROWS_PER_SALT), F.lit(shuffle_width(spark))).cast("int")

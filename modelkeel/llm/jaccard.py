@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from modelkeel.errors import SettingsError
 from modelkeel.llm.components import connected_components
 from modelkeel.llm.corpus import identified_texts, one_row_per_id
-from modelkeel.llm.execution import salted_join, stored
+from modelkeel.llm.execution import salted_join, stored, stores_only_its_result
 from modelkeel.llm.prefixes import rank_shingles
 
 SHINGLE_WORDS = 5
@@ -30,6 +30,7 @@ PAIRS_PER_ENTRY = 32
 TILE_DOCUMENTS = 512
 
 
+@stores_only_its_result
 def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """Each document's ``n_shingles`` and ``component_id``, the least ``doc_id`` that its links reach.
 

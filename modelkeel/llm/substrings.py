@@ -26,7 +26,7 @@ from modelkeel.errors import SettingsError
 from modelkeel.llm.anchors import MAX_WINDOW, MIN_WINDOW, SEGMENT_TYPES, Segments
 from modelkeel.llm.arrays import binary_column, blocks, eight_byte_words, mix, offsets_of, portions, ranges, run_offsets
 from modelkeel.llm.corpus import one_row_per_id, whole_text
-from modelkeel.llm.execution import n_groups, stored
+from modelkeel.llm.execution import n_groups, stored, stores_only_its_result
 from modelkeel.llm.multikey import sort_strings
 from modelkeel.llm.parcels import PARCELS, bucket_size, deal, pack, unpack
 
@@ -66,6 +66,7 @@ def remove_repeats(
     return marked.withColumn("text", _outside_spans(whole_characters))
 
 
+@stores_only_its_result
 def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int, n_passes: int) -> DataFrame:
     spark = texts.sparkSession
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -88,7 +89,7 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int, n_passes:
         return stored(parcels.groupBy("bucket").applyInArrow(sort_bucket, PARCELS))
 
     found = reduce(DataFrame.union, map(one_pass, range(n_passes)))
-    return stored(found.groupBy("bucket").applyInArrow(_spans_by_document, _SPANS))
+    return found.groupBy("bucket").applyInArrow(_spans_by_document, _SPANS)
 
 
 def _sort_keys(windows: Segments) -> np.ndarray:

@@ -17,7 +17,8 @@ def without_repeated_lines(texts: dict[int, str]) -> dict[int, str]:
     owners, kept = {}, {}
     for doc_id, text in texts.items():
         lines = [(line, ascii_lower(line.strip(" \t\n\v\f\r"))) for line in text.split("\n")]
-        kept[doc_id] = "\n".join(line for line, key in lines if len(key) < 10 or owners.setdefault(key, doc_id) == doc_id)
+        staying = (line for line, key in lines if len(key) < 10 or owners.setdefault(key, doc_id) == doc_id)
+        kept[doc_id] = "\n".join(staying)
     return kept
 
 

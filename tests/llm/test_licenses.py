@@ -32,11 +32,12 @@ def test_every_template_at_any_place_with_and_without_edits(spark, banding):
     assert (1 - banding.least_similarity**banding.rows_per_band) ** banding.n_bands <= banding.miss_rate
     choose = random.Random(0)
     notices = [edited(each.text, seed, seed // 2) for each in TEMPLATES for seed in range(6)]
-    texts = [f"{prose(n, choose.randrange(30))} {notice} {prose(n, choose.randrange(3))}" for n, notice in enumerate(notices)]
+    texts = [f"{prose(n, choose.randrange(30))} {notice} {prose(n, n % 3)}" for n, notice in enumerate(notices)]
     texts += [f"{prose(1, 30_000)}\nALL\nRIGHTS -- reserved", "Released under the MIT License. All rights reserved."]
     rows = [*awkward_rows(), *enumerate([*texts, "Rights? All reserved. Licensed under no terms."], 1000)]
     result = scan_licenses(documents(spark, rows), banding=banding)
-    found = {key: {each["license"]: each["containment"] for each in row["matches"]} for key, row in keyed(result, "doc_id").items()}
+    matches = {doc_id: row["matches"] for doc_id, row in keyed(result, "doc_id").items()}
+    found = {doc_id: {each["license"]: each["containment"] for each in matches[doc_id]} for doc_id in matches}
     assert found == {doc_id: _by_all_templates(text) for doc_id, text in distinct_texts(rows).items()}
     assert all(found[1000 + 6 * number] == {each.license: 1} for number, each in enumerate(TEMPLATES))
     assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", physical_plan(result))

@@ -25,7 +25,8 @@ def _near_dedup(texts):
 
 
 def _substring_dedup(texts):
-    pieces = {key: brute_force.pieces_between(texts[key], spans) for key, spans in brute_force.repeated_spans(texts).items()}
+    spans = brute_force.repeated_spans(texts)
+    pieces = {key: brute_force.pieces_between(text, spans[key]) for key, text in texts.items()}
     return _unless_blanked(texts, {key: "".join(part.decode(errors="ignore") for part in pieces[key]) for key in texts})
 
 
@@ -66,4 +67,5 @@ def test_each_stage_on_odd_rows_and_on_none(spark, tiny_dir, name, stage, rows):
         assert result.dtypes == docs.dtypes
         assert all(row[column] == "extra" for row in found for column in CLASHING_COLUMNS)
     if name in DEFINITIONS:
-        assert distinct_texts([(row["doc_id"], row["text"]) for row in found]) == DEFINITIONS[name](distinct_texts(rows))
+        expected = DEFINITIONS[name](distinct_texts(rows))
+        assert sorted((row["doc_id"], row["text"] or "") for row in found) == list(expected.items())

@@ -77,7 +77,8 @@ def test_held_out_labels_are_predicted_and_never_read(spark, data_dir, tmp_path)
     assert np.mean([scored[row["doc_id"]]["predicted"] == row["quality"] for row in held_out]) > 0.95
 
     is_held_out = F.col("doc_id").isin([row["doc_id"] for row in held_out])
-    labels.withColumn("quality", F.when(is_held_out, 0).otherwise(F.col("quality"))).write.parquet(f"{tmp_path}/labels.parquet")
+    tampered = labels.withColumn("quality", F.when(is_held_out, 0).otherwise(F.col("quality")))
+    tampered.write.parquet(f"{tmp_path}/labels.parquet")
     read_corpus(spark, data_dir).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
     again = keyed(queries.quality_scores(spark, str(tmp_path)), "doc_id")
     assert [again[doc_id]["score"] for doc_id in scored] == pytest.approx([row["score"] for row in scored.values()])

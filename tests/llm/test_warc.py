@@ -36,8 +36,11 @@ def _foreign_record(kind, number, payload):
     """A record as another writer might make it, whose revisits name only the digest."""
     block = b"HTTP/1.1 404 Not Found\r\n\r\n" + (payload if kind == "response" else b"")
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-    head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:test:{number}>\r\nWARC-Date: 2020-01-01T00:00:00Z\r\n"
-    return f"{head}WARC-Payload-Digest: sha1:{digest}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    head = (
+        f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:test:{number}>\r\nWARC-Date: 2020-01-01T00:00:00Z\r\n"
+        f"WARC-Payload-Digest: sha1:{digest}\r\nContent-Length: {len(block)}\r\n\r\n"
+    )
+    return head.encode() + block + b"\r\n\r\n"
 
 
 def test_odd_pages_survive_the_round_trip(spark, tmp_path):
