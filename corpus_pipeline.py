@@ -16,7 +16,7 @@ from modelkeel.llm.corpus import WHITE_SPACE, read_corpus, verbatim
 from modelkeel.llm.execution import freeing_shuffles
 from modelkeel.llm.queries import WORD_TOKENIZER_FILE
 from modelkeel.llm.token_ids import tokenizer_file
-from modelkeel.session import build_session, scratch_path
+from modelkeel.session import build_session, scratch_path, temporary_steps
 from modelkeel.sources.folders import Location
 
 
@@ -71,9 +71,8 @@ def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Da
     for name, stage in STAGES:
         folder = output / name
         if not folder.exists():
-            result = stage(spark, docs, data_dir)
-            with folder.publishing() as draft, freeing_shuffles(spark):
-                result.write.parquet(draft.path)
+            with folder.publishing() as draft, temporary_steps(spark), freeing_shuffles(spark):
+                stage(spark, docs, data_dir).write.parquet(draft.path)
         docs = spark.read.parquet(folder.path)
     return docs
 
