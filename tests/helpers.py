@@ -1,8 +1,8 @@
-"""Building small inputs, and stopping jobs halfway."""
+"""Building small inputs, stopping jobs halfway and losing executors."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from io import StringIO
@@ -80,6 +80,30 @@ def stopped_at(fragment: str, occurrence: int = 1) -> Iterator[None]:
         yield
 
 
+def lose_executor(spark: SparkSession) -> None:
+    """Drop all that an executor holds: its shuffle files and its cache."""
+    context = spark.sparkContext
+    env = context._jsc.sc().env()
+    env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+    for cached_id in list(context._jsc.getPersistentRDDs()):
+        env.blockManager().master().removeRdd(cached_id, True)
+
+
+def with_stages_run(spark: SparkSession, group: str, action: Callable[[], object]) -> tuple[object, int]:
+    """The action's result and the number of stages that had to run for it."""
+    context = spark.sparkContext
+    context.setJobGroup(group, group)
+    try:
+        result = action()
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    return result, sum(bool(stage and stage.numCompletedTasks) for stage in stages)
+
+
 def pair_auc(targets: Iterable[int], scores: Iterable[float]) -> float:
     """The AUC by its definition, over all pairs."""
     rows = list(zip(targets, scores, strict=True))

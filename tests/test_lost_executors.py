@@ -3,34 +3,13 @@
 import pytest
 
 from modelkeel.operators.features import is_trainable
+from modelkeel.operators.scaling import Scaler
 from modelkeel.plans import drift, evaluation, feature_store
 from modelkeel.settings import TrainingSettings
 from modelkeel.sources.tables import FEATURES, read_table
 from modelkeel.training import network
 from tests.comparison import assert_same
-
-
-def _lose_executor(spark):
-    context = spark.sparkContext
-    env = context._jsc.sc().env()
-    env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
-    for cached_id in list(context._jsc.getPersistentRDDs()):
-        env.blockManager().master().removeRdd(cached_id, True)
-
-
-def _with_stages_run(spark, group, action):
-    """The action's result and the number of stages that had to run for it."""
-    context = spark.sparkContext
-    context.setJobGroup(group, group)
-    try:
-        result = action()
-    finally:
-        context._jsc.clearJobGroup()
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker = context.statusTracker()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
-    return result, sum(bool(stage and stage.numCompletedTasks) for stage in stages)
+from tests.helpers import lose_executor, with_stages_run
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -38,19 +17,19 @@ def _with_stages_run(spark, group, action):
 def test_cut_groups_are_rebuilt_as_they_were(spark, awkward_dir, query):
     rows = query(spark, awkward_dir)
     before = rows.toArrow()
-    _lose_executor(spark)
-    after, n_stages = _with_stages_run(spark, query.__name__, rows.toArrow)
+    lose_executor(spark)
+    after, n_stages = with_stages_run(spark, query.__name__, rows.toArrow)
     assert n_stages > 1
     assert_same(after, before)
 
 
-def test_an_epoch_repeats_itself_on_rebuilt_shards(spark, tiny_dir, monkeypatch):
-    monkeypatch.setattr(network, "MIN_SHARD_ROWS", 100)
+def test_an_epoch_repeats_itself_on_rebuilt_shards(spark, tiny_dir):
     learners = [network.Learner.new(TrainingSettings(hidden_units=(8,)), len(FEATURES))]
     examples = read_table(spark, tiny_dir, "training_rows").where(is_trainable())
-    with network.training_set(examples, ["row_id"], seed=1) as data:
+    scaler = Scaler.fit(examples)
+    with network.training_set(scaler.standardise(examples), scaler, ["row_id"], learners[0].settings) as data:
         (before,) = data.run_epoch(learners)
-        _lose_executor(spark)
-        (after,), n_stages = _with_stages_run(spark, "epoch", lambda: data.run_epoch(learners))
+        lose_executor(spark)
+        (after,), n_stages = with_stages_run(spark, "epoch", lambda: data.run_epoch(learners))
     assert n_stages > 1
     assert after.state.tolist() == before.state.tolist()
