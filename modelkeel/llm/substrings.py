@@ -7,6 +7,7 @@
 3. The full order is by leading bytes, window and ``doc_id``, so a passage of any frequency spreads over
    as many buckets as it needs. A splitter is a real window and the last entry of its bucket; the next
    bucket compares its own entries with it, which carries a run of equal windows across the boundary.
+   Copies of such a passage within one block of documents are settled there, before the shuffle.
 
 Bytes are compared, never hashes, and the sample only balances the buckets: the result is exact.
 """
@@ -14,6 +15,7 @@ Bytes are compared, never hashes, and the sample only balances the buckets: the
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial, reduce
 
 import numpy as np
@@ -24,7 +26,17 @@ from pyspark.sql import functions as F
 
 from modelkeel.errors import SettingsError
 from modelkeel.llm.anchors import MAX_WINDOW, MIN_WINDOW, SEGMENT_TYPES, Segments
-from modelkeel.llm.arrays import binary_column, blocks, eight_byte_words, mix, offsets_of, portions, ranges, run_offsets
+from modelkeel.llm.arrays import (
+    binary_column,
+    blocks,
+    eight_byte_words,
+    flat_bytes,
+    mix,
+    offsets_of,
+    portions,
+    ranges,
+    run_offsets,
+)
 from modelkeel.llm.corpus import one_row_per_id, whole_text
 from modelkeel.llm.execution import n_groups, stored, stores_only_its_result
 from modelkeel.llm.multikey import sort_strings
@@ -38,6 +50,10 @@ MAX_BUCKETS = 1 << 20
 SAMPLES_PER_BUCKET = 64
 
 _TEXT_BYTES_PER_PARCEL = 256
+# How much more room a window takes when it travels alone than as part of a segment.
+_SINGLE_WINDOW_COST = 12
+# The anchor of a segment that is already known to be repeated.
+_SETTLED = -1
 _SPANS = "doc_id long, spans array<struct<start: int, end: int>>"
 
 
@@ -111,20 +127,29 @@ def _as_strings(matrix: np.ndarray) -> np.ndarray:
 
 
 def _sample_splitters(texts: DataFrame, window: int, stride: int) -> np.ndarray:
-    """Sort one window in ``stride`` on the cluster, and return the keys of evenly spaced ones, in order."""
+    """Sort one window in ``stride`` on the cluster, and return the keys of those that divide the work evenly."""
+    width = _sort_keys(Segments.of_texts(pa.array([0]), pa.array([b""]), window)).shape[1]
 
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = _sort_keys(Segments.of_texts(batch["doc_id"], batch["text"], window))
-            yield pa.record_batch({"key": binary_column(keys.ravel(), keys.shape[1] * np.arange(len(keys) + 1))})
+            yield pa.record_batch({"key": binary_column(keys.ravel(), width * np.arange(len(keys) + 1))})
+
+    def evenly_spaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = flat_bytes(batch["key"])[0].reshape(-1, width)
+            # Different windows under the same leading bytes will travel one by one, and need smaller buckets.
+            agree = keys[1:] == keys[:-1]
+            is_single = agree[:, : -8 - window].all(axis=1) & ~agree[:, :-8].all(axis=1)
+            work = offsets_of(np.where(is_single, _SINGLE_WINDOW_COST, 1))
+            yield batch.take(run_offsets(work // SAMPLES_PER_BUCKET)[:-1])
 
     first, last = 1 + F.pmod(F.xxhash64("doc_id"), F.lit(stride)), F.length("text") - window + 1
     place = F.explode(F.when(first <= last, F.sequence(first, last.cast("long"), F.lit(stride).cast("long"))))
     at_place = F.substring("text", F.col("place").cast("int"), window).alias("text")
-    sample = texts.withColumn("place", place).select("doc_id", at_place)
-    ordered = sample.mapInArrow(keys_of, "key binary").distinct().orderBy("key")
-    chosen = ordered.withColumn("number", F.monotonically_increasing_id()).where(f"number % {SAMPLES_PER_BUCKET} = 0")
-    width = _sort_keys(Segments.of_texts(pa.array([0]), pa.array([b""]), window)).shape[1]
+    sample = texts.withColumn("place", place).select("doc_id", at_place).mapInArrow(keys_of, "key binary")
+    chosen = stored(sample.distinct().orderBy("key").mapInArrow(evenly_spaced, "key binary"))
+    chosen = chosen.where(F.pmod(F.xxhash64("key"), F.lit(chosen.count() // MAX_BUCKETS + 1)) == 0)
     return np.frombuffer(b"".join(sorted(chosen.toArrow()["key"].to_pylist())), np.uint8).reshape(-1, width)
 
 
@@ -139,41 +164,51 @@ def _deal_suffixes(
 
     for block in blocks(batches, "text", block_bytes):
         of_block = Segments.of_texts(block["doc_id"], block["text"], window)
-        cuts = _as_strings(splitters.value[:, : of_block.leading_bytes])
-        for rows in portions(offsets_of(of_block.n_windows), block_bytes):
+        words, cuts = eight_byte_words(of_block.data, ">u8"), _as_strings(splitters.value[:, : of_block.leading_bytes])
+        for rows in portions(offsets_of(of_block.lengths), 5 * block_bytes):
             segments = of_block[rows]
             leading = _as_strings(segments.bytes_from(segments.anchor, segments.leading_bytes))
             buckets = np.searchsorted(cuts, leading)
             is_cut = cuts.take(buckets, mode="clip") == leading if len(cuts) else np.zeros(len(segments), bool)
             yield send(segments[~is_cut], buckets[~is_cut])
-            cut = segments[is_cut]
+            cut, is_copy = _find_copies(segments[is_cut], words, np.array([0, is_cut.sum()]))
+            settled, cut = replace(cut[is_copy], anchor=np.full(is_copy.sum(), _SETTLED)), cut[~is_copy]
+            yield send(settled, mix(settled.doc_id.view(np.uint64)) % (len(cuts) + 1))
             for some in portions(offsets_of(cut.n_windows), block_bytes // window):
                 windows = cut[some].single_windows()
                 yield send(windows, np.searchsorted(_as_strings(splitters.value), _as_strings(_sort_keys(windows))))
 
 
+def _is_later(ordered: Segments, runs: np.ndarray) -> np.ndarray:
+    return ordered.doc_id > np.repeat(np.minimum.reduceat(ordered.doc_id, runs[:-1]), np.diff(runs))
+
+
+def _find_copies(segments: Segments, words: np.ndarray, groups: np.ndarray) -> tuple[Segments, np.ndarray]:
+    """The segments sorted within their groups, and which of them a document of smaller id holds whole."""
+    order, runs = sort_strings(words, segments.at, segments.lengths, groups)
+    ordered = segments[order]
+    return ordered, _is_later(ordered, runs)
+
+
 def _repeats(segments: Segments) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Sort a bucket, and yield as (doc_id, start, end) the windows that a document of smaller id has too."""
     words = eight_byte_words(segments.data, ">u8")
 
-    def is_later(ordered: Segments, runs: np.ndarray) -> np.ndarray:
-        return ordered.doc_id > np.repeat(np.minimum.reduceat(ordered.doc_id, runs[:-1]), np.diff(runs))
-
     def of_several_documents(ordered: Segments, groups: np.ndarray) -> tuple[Segments, np.ndarray]:
-        chosen = np.flatnonzero(np.logical_or.reduceat(is_later(ordered, groups), groups[:-1]))
+        chosen = np.flatnonzero(np.logical_or.reduceat(_is_later(ordered, groups), groups[:-1]))
         sizes = np.diff(groups)[chosen]
         return ordered[ranges(groups[chosen], sizes)], offsets_of(sizes)
 
     def spans(repeated: Segments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return repeated.doc_id, repeated.start, repeated.start + repeated.lengths
 
+    yield spans(segments[segments.anchor == _SETTLED])
+    segments = segments[segments.anchor != _SETTLED]
     everything = np.array([0, len(segments)])
     order, groups = sort_strings(words, segments.at + segments.anchor, segments.leading_bytes, everything)
     segments, groups = of_several_documents(segments[order], groups)
 
-    order, runs = sort_strings(words, segments.at, segments.lengths, groups)
-    segments = segments[order]
-    is_copy = is_later(segments, runs)
+    segments, is_copy = _find_copies(segments, words, groups)
     yield spans(segments[is_copy])
     segments, groups = of_several_documents(segments[~is_copy], offsets_of(~is_copy)[groups])
 
@@ -181,9 +216,8 @@ def _repeats(segments: Segments) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
     for some in portions(window_groups, 1 << 17):
         windows = segments[groups[some.start] : groups[some.stop]].single_windows()
         edges = window_groups[some.start : some.stop + 1] - window_groups[some.start]
-        order, runs = sort_strings(words, windows.at, windows.window, edges)
-        windows = windows[order]
-        yield spans(windows[is_later(windows, runs)])
+        windows, is_copy = _find_copies(windows, words, edges)
+        yield spans(windows[is_copy])
 
 
 def _merged(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
