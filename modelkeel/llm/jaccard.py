@@ -44,18 +44,18 @@ def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, simila
     threshold = Fraction(similarity).limit_denominator(10**6)
     sizes, sets = rank_shingles(identified_texts(docs), shingle_words, threshold)
     components = docs.sparkSession.range(0).select(F.col("id").alias("doc_id"), F.col("id").alias("component_id"))
-    entries, most_pairs = _prefix_entries(sets.withColumn("component_id", F.col("doc_id"))), math.inf
+    entries, most_pairs = _prefix_entries(sets.withColumn("component_id", F.col("doc_id")), threshold), math.inf
     for attempt in count():
         links = _verified(_pairs_with_leaders(entries, attempt, threshold), sets, threshold)
         components = connected_components(components.union(links))
-        entries = _contested_entries(sets, components)
+        entries = _contested_entries(sets, components, threshold)
         n_entries, n_pairs = entries.agg(F.count("*"), F.sum("n_minority")).first()
         if not n_entries or not PAIRS_PER_ENTRY * n_entries < n_pairs <= most_pairs:
             break
         most_pairs = n_pairs / 2
     if n_entries:
-        links = _verified(_pairs_by_prefix(entries, threshold), sets, threshold)
-        components = connected_components(components.union(links))
+        candidates = _with_enough_matches(_pairs_by_prefix(entries, threshold), sets, threshold)
+        components = connected_components(components.union(_verified(candidates, sets, threshold)))
     return sizes.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
@@ -65,11 +65,13 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, simila
     return one_row_per_id(docs).join(stored(copies), "doc_id", "left_anti")
 
 
-def _prefix_entries(sets: DataFrame) -> DataFrame:
-    """A row per ``shingle`` of each prefix; its ``entry`` describes the set, with the shingles still ``left``."""
-    facts = ["doc_id", "component_id", "size", "n_shared", "matches"]
-    each = sets.select(*facts, F.posexplode("prefix").alias("place", "shingle"))
-    return each.select("shingle", F.struct(*facts, (F.col("n_shared") - F.col("place")).alias("left")).alias("entry"))
+def _prefix_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row per ``shingle`` that could be a set's first match; its ``entry`` has the shingles ``left`` from there."""
+    facts = ["doc_id", "component_id", "size"]
+    each = sets.select(*facts, "n_shared", F.posexplode("prefix").alias("place", "shingle"))
+    left = F.col("n_shared") - F.col("place")
+    early = each.where(left * threshold.denominator >= F.col("size") * threshold.numerator)
+    return early.select("shingle", F.struct(*facts, left.alias("left")).alias("entry"))
 
 
 def _needed_overlap(size: Column, other_size: Column, threshold: Fraction) -> Column:
@@ -78,6 +80,12 @@ def _needed_overlap(size: Column, other_size: Column, threshold: Fraction) -> Co
     return F.call_function("div", (size + other_size) * part + (whole - 1), F.lit(whole))
 
 
+def _could_link(one: Column, other: Column, threshold: Fraction) -> Column:
+    """Whether two entries of a shingle are of different components, and this could be the first match of a link."""
+    enough_left = F.least(one["left"], other["left"]) >= _needed_overlap(one["size"], other["size"], threshold)
+    return enough_left & (one["component_id"] != other["component_id"])
+
+
 def _pairs_with_leaders(entries: DataFrame, attempt: int, threshold: Fraction) -> DataFrame:
     """Pair each document with the few that lead most shingles of its prefix.
 
@@ -91,9 +99,8 @@ def _pairs_with_leaders(entries: DataFrame, attempt: int, threshold: Fraction) -
     best = F.min_by("entry", F.struct(merit, entry["doc_id"])).alias("leader")
     leaders = stored(entries.groupBy("shingle").agg(best, F.count("*").alias("n")).where("n > 1"))
     led = salted_join(entries.select("shingle", "entry"), leaders, "shingle", uses="n", by="entry.doc_id")
-    could_link = F.least(entry["left"], leader["left"]) >= _needed_overlap(entry["size"], leader["size"], threshold)
     votes = (
-        led.where(could_link & (entry["component_id"] != leader["component_id"]))
+        led.where(_could_link(entry, leader, threshold))
         .groupBy(entry["doc_id"].alias("one"), leader["doc_id"].alias("other"))
         .count()
     )
@@ -101,7 +108,20 @@ def _pairs_with_leaders(entries: DataFrame, attempt: int, threshold: Fraction) -
     return votes.withColumn("place", place).where(F.col("place") <= LEADERS_PER_DOCUMENT).select("one", "other")
 
 
-def _contested_entries(sets: DataFrame, components: DataFrame) -> DataFrame:
+def _viable_entries(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """The entries with enough shingles left to link with the smallest set that could be their partner there."""
+    entry = F.col("entry")
+    size, component = entry["size"], entry["component_id"]
+    smallest = F.min(F.when(entry["left"] >= _needed_overlap(size, size, threshold), size)).alias("smallest")
+    is_contested = (F.min(component) != F.max(component)).alias("is_contested")
+    shingles = entries.groupBy("shingle").agg(smallest, is_contested, F.count("*").alias("n"))
+    shingles = stored(shingles.where("is_contested AND smallest IS NOT NULL"))
+    joined = salted_join(entries, shingles, "shingle", uses="n", by="entry.doc_id")
+    is_viable = entry["left"] >= _needed_overlap(size, F.col("smallest"), threshold)
+    return stored(joined.where(is_viable).select("shingle", "entry"))
+
+
+def _contested_entries(sets: DataFrame, components: DataFrame, threshold: Fraction) -> DataFrame:
     """The prefix entries of shingles on which several components meet, and how many lie outside the largest there.
 
     Sets with one digest are equally similar to any third, so one stands for all of them in its component.
@@ -109,7 +129,7 @@ def _contested_entries(sets: DataFrame, components: DataFrame) -> DataFrame:
     placed = sets.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     first = F.min_by(F.struct("doc_id", "size", "n_shared", "matches", "prefix"), "doc_id").alias("first")
     distinct = placed.groupBy("component_id", "digest").agg(first).select("component_id", "first.*")
-    entries = _prefix_entries(stored(distinct))
+    entries = _viable_entries(_prefix_entries(stored(distinct), threshold), threshold)
     shingles = (
         entries.groupBy("shingle", "entry.component_id")
         .count()
@@ -122,7 +142,7 @@ def _contested_entries(sets: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _pairs_by_prefix(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs from different components whose prefixes match as often as the larger set demands."""
+    """The pairs from different components with a match early enough in both sets to be the first of a link."""
 
     def tiled(rows: DataFrame, name: str, own: str, across: str) -> DataFrame:
         n_own, n_across = (F.ceil(F.col(n) / TILE_DOCUMENTS) for n in (own, across))
@@ -136,27 +156,38 @@ def _pairs_by_prefix(entries: DataFrame, threshold: Fraction) -> DataFrame:
     one, other = F.col("one"), F.col("other")
     minority = tiled(entries.where("in_minority"), "one", "n_minority", "n")
     everyone = tiled(entries, "other", "n", "n_minority")
-    needed = _needed_overlap(one["size"], other["size"], threshold)
-    matches = F.greatest(*(F.struct(side["size"], side["matches"]) for side in (one, other)))["matches"]
-    met = minority.join(everyone, ["shingle", "tile_by_n_minority", "tile_by_n"]).where(
-        (one["component_id"] != other["component_id"])
-        & (~other["in_minority"] | (one["doc_id"] < other["doc_id"]))
-        & (F.least(one["n_shared"], other["n_shared"]) >= needed)
-        & (F.least(one["left"], other["left"]) > needed - matches)
-    )
+    met = minority.join(everyone, ["shingle", "tile_by_n_minority", "tile_by_n"])
+    met = met.where(_could_link(one, other, threshold) & (~other["in_minority"] | (one["doc_id"] < other["doc_id"])))
     ends = (one["doc_id"], other["doc_id"])
-    pairs = met.groupBy(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"), matches.alias("matches"))
-    return pairs.count().where("count >= matches").select("one", "other")
+    return met.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
+def _with_sets(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """Add these columns of both ends as ``one_set`` and ``other_set``."""
     pairs = stored(pairs)
     uses = pairs.select(F.explode(F.array("one", "other")).alias("doc_id")).groupBy("doc_id").count()
-    involved = stored(sets.join(uses, "doc_id").select("doc_id", "count", F.struct("size", "shared").alias("set")))
+    involved = stored(sets.join(uses, "doc_id").select("doc_id", "count", F.struct(*columns).alias("set")))
     for end, far_end in (("other", "one"), ("one", "other")):
         facts = involved.toDF(end, "count", f"{end}_set")
         pairs = salted_join(pairs, facts, end, uses="count", by=far_end).drop("count")
+    return pairs
+
+
+def _with_enough_matches(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs whose lengthened prefixes match as often as the larger set demands.
+
+    The added shingles are the commoner ones, so they only confirm pairs and are never joined on.
+    """
+    both = (F.col("one_set"), F.col("other_set"))
+    needed = _needed_overlap(*(each["size"] for each in both), threshold)
+    matches = F.greatest(*(F.struct(each["size"], each["matches"]) for each in both))["matches"]
+    prefixes = (F.slice(each["prefix"], 1, (each["n_shared"] - needed + matches).cast("int")) for each in both)
+    joined = _with_sets(pairs, sets, "size", "n_shared", "matches", "prefix")
+    return joined.where(F.size(F.array_intersect(*prefixes)) >= matches).select("one", "other")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs whose whole sets are similar enough."""
     overlap = F.size(F.array_intersect("one_set.shared", "other_set.shared"))
     needed = _needed_overlap(F.col("one_set.size"), F.col("other_set.size"), threshold)
-    return pairs.where(overlap >= needed).select("one", "other")
+    return _with_sets(pairs, sets, "size", "shared").where(overlap >= needed).select("one", "other")

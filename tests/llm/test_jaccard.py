@@ -31,16 +31,17 @@ def test_a_long_path_and_a_large_star(spark):
 def test_a_prefix_grows_only_where_that_is_estimated_to_pay():
     evenly_common, soon_very_common = np.full(100, 50), np.array([2] * 16 + [10_000] * 84)
     frequencies = np.concatenate([evenly_common, soon_very_common, [5]])
-    assert choose_matches(frequencies, np.array([0, 100, 200, 201]), np.array([85, 85, 1])).tolist() == [MAX_MATCHES, 1, 1]
+    chosen = choose_matches(frequencies, offsets=np.array([0, 100, 200, 201]), overlap=np.array([85, 85, 1]))
+    assert chosen.tolist() == [MAX_MATCHES, 1, 1]
 
 
 def test_odd_rows_and_large_families_are_not_paired_with_themselves(spark, monkeypatch):
-    verify, n_verified = jaccard._verified, []
-    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: n_verified.append(pairs.count()) or verify(pairs, *rest))
+    join, n_pairs = jaccard._with_sets, []
+    monkeypatch.setattr(jaccard, "_with_sets", lambda pairs, *rest: n_pairs.append(pairs.count()) or join(pairs, *rest))
     family = [edited(prose(8, 130), seed, seed % 4) for seed in range(600)]
     rows = [*awkward_rows(), *enumerate([*family, "Two words", "two\tWORDS ", "two words more"], 1000)]
     _assert_as_by_all_pairs(jaccard.find_near_copies(documents(spark, rows)), distinct_texts(rows), 5, "0.8")
-    assert sum(n_verified) < 10 * len(rows)
+    assert sum(n_pairs) < 10 * len(rows)
 
 
 @pytest.mark.parametrize("similarity, n_leaders", [("0.75", 0), ("0.85", 0), ("0.75", 2)])
@@ -53,7 +54,8 @@ def test_crowded_small_sets_at_the_boundary_with_and_without_leaders(spark, monk
         words = choose.sample(range(90), choose.randint(1, 45))
         texts += [words[choose.randint(0, 3) :] + choose.sample(range(120), choose.randint(0, 3)) for _ in range(3)]
     rows = list(enumerate(" ".join(map(str, words)) for words in choose.sample(texts, len(texts))))
-    _assert_as_by_all_pairs(jaccard.find_near_copies(documents(spark, rows), 1, float(similarity)), dict(rows), 1, similarity)
+    found = jaccard.find_near_copies(documents(spark, rows), 1, float(similarity))
+    _assert_as_by_all_pairs(found, dict(rows), 1, similarity)
 
 
 def test_an_empty_table(spark):
