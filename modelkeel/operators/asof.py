@@ -45,17 +45,19 @@ class History:
         known = self.rows.dropna(subset=[*self.keys, self.on]).select(
             *self.keys, self.on, *self.tie_breakers, F.struct(*self.values).alias("_known")
         )
-        asked, n_known = lookups.distinct() if distinct else lookups, known.count()
-        if self._can_broadcast(n_known) and runs_as_generated_code(lookups):
+        asked, too_many = lookups.distinct() if distinct else lookups, self._too_many_to_broadcast()
+        # Counting stops at the limit, so a large history is read only as far as its first files.
+        n_known = known.select(F.lit(True)).limit(too_many).toArrow().num_rows
+        if n_known < too_many and runs_as_generated_code(lookups):
             answered = self._search(asked, known, n_known, inclusive)
         else:
             answered = self._merge(asked, lookups, known, id_column, inclusive)
         return answered.select(*lookups.columns, "_known.*")
 
-    def _can_broadcast(self, n_rows: int) -> bool:
+    def _too_many_to_broadcast(self) -> int:
         limit = int(self.rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
         types = [self.rows.schema[name].dataType for name in (*self.keys, self.on, *self.values)]
-        return all(isinstance(each, _FIXED_WIDTH) for each in types) and n_rows * len(types) * _FIELD_BYTES < limit
+        return limit // (len(types) * _FIELD_BYTES) if all(isinstance(each, _FIXED_WIDTH) for each in types) else 0
 
     def _search(self, asked: DataFrame, known: DataFrame, n_known: int, inclusive: bool) -> DataFrame:
         ordering = Ordering(self.keys, [self.on, *self.tie_breakers])
