@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -238,18 +239,17 @@ def _spans_by_document(table: pa.Table) -> pa.Table:
 
 
 def _outside_spans(whole_characters: bool) -> Column:
-    """What the binary ``text`` holds before, between and after its ``spans``."""
+    """What the binary ``text`` holds around its ``spans``. Spark's ``substring`` would copy all of it per span."""
 
-    def snapped(offset: Column, step: int) -> Column:
-        """The nearest offset in that direction at which no character continues."""
-        if not whole_characters:
-            return offset
-        nearby = F.array(*(offset + step * distance for distance in range(4)))
-        return F.get(F.filter(nearby, lambda at: ~F.substring("text", at + 1, 1).between(b"\x80", b"\xbf")), 0)
+    def outside(text: bytes, spans: list[dict]) -> bytes:
+        edges = [0, *(edge for span in spans for edge in (span["start"], span["end"])), len(text)]
+        pieces = (text[start:end] for start, end in batched(edges, 2))
+        if whole_characters and spans:
+            pieces = (piece.decode(errors="ignore").encode() for piece in pieces)
+        return b"".join(pieces)
 
-    def piece(start: Column, end: Column) -> Column:
-        return F.substring("text", start + 1, end - start).cast("string")
+    @F.arrow_udf("binary")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array(map(outside, (text.as_py() for text in texts), spans.to_pylist()), pa.binary())
 
-    starts = F.array_prepend(F.transform("spans", lambda span: snapped(span["end"], 1)), 0)
-    ends = F.array_append(F.transform("spans", lambda span: snapped(span["start"], -1)), F.length("text"))
-    return F.concat_ws("", F.zip_with(starts, ends, piece)).cast("string" if whole_characters else "binary")
+    return cut("text", "spans").cast("string" if whole_characters else "binary")
