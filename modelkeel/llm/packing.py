@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator, Mapping
+from functools import partial
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -31,6 +33,9 @@ END_OF_DOCUMENT = 2
 Pattern = tuple[tuple[int, int], ...]
 
 _SLOTS = "length long, first_rank long, end_rank long, copies long, first_sequence long, first_offset long"
+# A word that texts hardly ever hold, put between others to tell their ids apart.
+_DIVIDER = " \x01 "
+_WORDS_PER_TEXT = 200
 
 
 def cut_into_pieces(
@@ -49,12 +54,7 @@ def cut_into_pieces(
     shared = docs.sparkSession.sparkContext.broadcast((definition, {}))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, cache = Tokenizer.from_str(shared.value[0]), shared.value[1]
-
-        def encode_words(words: list[str]) -> Iterator[bytes]:
-            for word in words:
-                yield np.array(tokenizer.encode(word, add_special_tokens=False).ids, ID_TYPE).tobytes()
-
+        encode_words, cache = partial(_encode_words, Tokenizer.from_str(shared.value[0])), shared.value[1]
         encoder = WordwiseEncoder(lambda data: np.flatnonzero(data == 0x20), encode_words, cache)
         for block in blocks(batches, "text", ENCODING_BLOCK_BYTES):
             data, offsets = flat_bytes(block["text"])
@@ -128,6 +128,22 @@ def assemble_sequences(placed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_i
     return sequences.select("sequence_id", "n_tokens", pieces.alias("pieces"), F.concat(ids, padding).alias("ids"))
 
 
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
+    """The ids of each word. A call costs more than a word, so words go together unless the dividers don't add up."""
+
+    def ids_of(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+    divider = ids_of(_DIVIDER)
+    for some in batched(words, _WORDS_PER_TEXT):
+        ids = ids_of(_DIVIDER.join([*some, ""]))
+        ends = np.flatnonzero(ids == divider[0]) if len(divider) == 1 else []
+        if len(ends) == len(some):
+            yield from binary_column(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))).to_pylist()
+        else:
+            yield from (ids_of(word).tobytes() for word in some)
+
+
 def _require_wordwise(tokenizer: Tokenizer) -> None:
     def ids(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids

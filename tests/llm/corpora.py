@@ -29,6 +29,7 @@ ODD_TEXTS = [
     "\n",
     " \t\r\n\v\f ",
     "a",
+    "control \x01 characters\x01 \x01\x01 between words",
     "It's 12,345.6 o'clock;  they'LL   wait\n\n\n  here \r\n",
     "\x00\x00 nul\x00 \x1c\x1d \x85   x   y  z �",
     "ΣΟΦΟΣ İstanbul STRAẞE é ́x",
