@@ -4,4 +4,4 @@ The library prepares features, trains and scores models, measures drift, turns r
 into rates and quantiles, and decides on promotion and rollback for a whole fleet of models.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
