@@ -12,6 +12,7 @@ from math import isqrt
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
 
 from modelkeel.llm.arrays import offsets_of, run_offsets
 
@@ -46,3 +47,8 @@ def deal(buckets: np.ndarray, columns_of: Callable[[np.ndarray], Sequence[np.nda
     edges = run_offsets(buckets[order])
     parcels = pa.array((pack(columns_of(order[start:end])) for start, end in pairwise(edges)), pa.binary())
     return pa.record_batch({"bucket": buckets[order[edges[:-1]]].astype(np.int32), "parcel": parcels})
+
+
+def by_bucket(parcels: DataFrame, n_buckets: int) -> GroupedData:
+    """The parcels grouped, each bucket in a task of its own whatever the session's number of shuffle partitions."""
+    return parcels.repartitionById(n_buckets, "bucket").groupBy("bucket")

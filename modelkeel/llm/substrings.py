@@ -41,7 +41,7 @@ from modelkeel.llm.arrays import (
 from modelkeel.llm.corpus import one_row_per_id, whole_text
 from modelkeel.llm.execution import n_groups, stored, stores_only_its_result
 from modelkeel.llm.multikey import sort_strings
-from modelkeel.llm.parcels import PARCELS, bucket_size, deal, pack, unpack
+from modelkeel.llm.parcels import PARCELS, bucket_size, by_bucket, deal, pack, unpack
 
 MIN_REPEAT_BYTES = 50
 # The text whose suffixes one bucket holds; sorting them takes about twenty times as much memory.
@@ -92,8 +92,7 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int, n_passes:
     stride = max(1, n_bytes // (n_buckets * SAMPLES_PER_BUCKET))
     splitters = spark.sparkContext.broadcast(_sample_splitters(texts, window, stride))
 
-    def sort_bucket(key: tuple, table: pa.Table) -> pa.Table:
-        bucket = key[0].as_py()
+    def sort_bucket(bucket: int, table: pa.Table) -> pa.Table:
         boundary = _windows_of(splitters.value[max(bucket - 1, 0) : bucket], window)
         columns = unpack([pack(boundary.columns()), *table["parcel"].to_pylist()], SEGMENT_TYPES)
         found = [_merged(*spans) for spans in _repeats(Segments.of_columns(columns, window))]
@@ -103,7 +102,8 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int, n_passes:
 
     def one_pass(turn: int) -> DataFrame:
         parcels = texts.mapInArrow(partial(_deal_suffixes, splitters, window, bucket_bytes, turn, n_passes), PARCELS)
-        return stored(parcels.groupBy("bucket").applyInArrow(sort_bucket, PARCELS))
+        due = by_bucket(parcels, len(splitters.value) // n_passes + 1)
+        return stored(due.applyInArrow(lambda key, rows: sort_bucket(key[0].as_py() * n_passes + turn, rows), PARCELS))
 
     found = reduce(DataFrame.union, map(one_pass, range(n_passes)))
     return found.groupBy("bucket").applyInArrow(_spans_by_document, _SPANS)
@@ -161,7 +161,7 @@ def _deal_suffixes(
 
     def send(segments: Segments, buckets: np.ndarray) -> pa.RecordBatch:
         due = np.flatnonzero(buckets % n_passes == turn)
-        return deal(buckets[due], lambda rows: segments[due[rows]].columns())
+        return deal(buckets[due] // n_passes, lambda rows: segments[due[rows]].columns())
 
     for block in blocks(batches, "text", block_bytes):
         of_block = Segments.of_texts(block["doc_id"], block["text"], window)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from modelkeel.llm.corpus import one_row_per_id
 from modelkeel.llm.execution import salted_join, stored, stores_only_its_result
+from modelkeel.llm.parcels import by_bucket
 from modelkeel.sources.folders import Location
-from tests.helpers import keyed
+from tests.helpers import keyed, physical_plan
 from tests.llm.corpora import documents
 
 
@@ -31,6 +32,14 @@ def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(spark):
     assert len({row["task"] for row in found if row["key"] == -1}) >= 4
 
 
+@pytest.mark.usefixtures("plain_shuffles")
+def test_every_bucket_gets_its_own_task_in_one_shuffle(spark):
+    grouped = by_bucket(spark.range(100).selectExpr("int(id % 20) AS bucket"), 20)
+    placed = grouped.applyInArrow(lambda rows: rows[:1], "bucket int").withColumn("task", F.spark_partition_id())
+    assert sorted(placed.collect()) == [(bucket, bucket) for bucket in range(20)]
+    assert physical_plan(placed).count(") Exchange") == 1
+
+
 def test_steps_are_removed_once_the_result_is_stored(spark):
     steps = []
 
