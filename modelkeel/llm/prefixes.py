@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from modelkeel.llm.arrays import BLOCK_BYTES, blocks, offsets_of, ranges, run_offsets
 from modelkeel.llm.execution import ROWS_PER_SALT, n_groups, stored
-from modelkeel.llm.parcels import PARCELS, bucket_size, deal, unpack
+from modelkeel.llm.parcels import PARCELS, bucket_size, by_bucket, deal, unpack
 from modelkeel.llm.shingles import shingle_sets
 
 MAX_MATCHES = 6
@@ -63,7 +63,7 @@ def rank_shingles(texts: DataFrame, width: int, threshold: Fraction) -> tuple[Da
     def order_bucket(shared: pa.Table, of_bucket: pa.Table) -> pa.Table:
         return _ordered_sets(shared, of_bucket.sort_by("doc_id"), threshold)
 
-    shared = texts.mapInArrow(deal_shingles, PARCELS).groupBy("bucket").applyInArrow(count_bucket, PARCELS)
+    shared = by_bucket(texts.mapInArrow(deal_shingles, PARCELS), n_buckets).applyInArrow(count_bucket, PARCELS)
     sized = sizes.withColumn("bucket", _document_bucket(F.col("doc_id"), n_buckets).cast("int"))
     return sizes, stored(shared.groupBy("bucket").cogroup(sized.groupBy("bucket")).applyInArrow(order_bucket, _SETS))
 
