@@ -39,10 +39,10 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive executors, and free what led there."""
     with freeing_shuffles(rows.sparkSession):
-        return materialize(rows)
+        return materialize(rows, path)
 
 
 def stores_only_its_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

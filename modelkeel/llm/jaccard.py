@@ -4,6 +4,8 @@ A family of near copies has quadratically many links, but its component needs on
 each document is first verified against the leaders of its prefix's shingles, which ties families
 together in linear work. The prefix join then runs in full, but only between different components,
 as a link within one changes nothing. No link that matters is lost, and no group is paired with itself.
+
+Where the links themselves are wanted, ``join_similar`` lists them all between different sets.
 """
 
 from __future__ import annotations
@@ -11,8 +13,9 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelkeel.errors import SettingsError
@@ -20,6 +23,7 @@ from modelkeel.llm.components import connected_components
 from modelkeel.llm.corpus import identified_texts, one_row_per_id
 from modelkeel.llm.execution import salted_join, stored, stores_only_its_result
 from modelkeel.llm.prefixes import rank_shingles
+from modelkeel.session import step_path, temporary_steps
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -30,6 +34,18 @@ PAIRS_PER_ENTRY = 32
 TILE_DOCUMENTS = 512
 
 
+class SimilarityJoin(NamedTuple):
+    """All links of a corpus. Documents with equal sets form a class, which its least ``doc_id`` stands for.
+
+    ``members`` has a row per document: ``n_shingles``, ``class_id`` and ``n_links``, the number of other
+    documents that it links with, copies included. ``links`` has a row per linked pair of classes: ``one``,
+    the greater ``other``, and their ``similarity``.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
 @stores_only_its_result
 def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """Each document's ``n_shingles`` and ``component_id``, the least ``doc_id`` that its links reach.
@@ -39,23 +55,21 @@ def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, simila
     are compared as 64-bit hashes. A text of fewer words is one shingle; a null or blank one has none and
     links with nothing. Rows without an id are left out and a repeated id counts once.
     """
-    if not 0 < similarity <= 1 or shingle_words < 1:
-        raise SettingsError("The similarity must be above 0 and at most 1, and a shingle needs a word.")
-    threshold = Fraction(similarity).limit_denominator(10**6)
+    threshold = _checked_threshold(shingle_words, similarity)
     sizes, sets = rank_shingles(identified_texts(docs), shingle_words, threshold)
-    components = docs.sparkSession.range(0).select(F.col("id").alias("doc_id"), F.col("id").alias("component_id"))
+    components = _no_components(docs.sparkSession)
     entries, most_pairs = _prefix_entries(sets.withColumn("component_id", F.col("doc_id")), threshold), math.inf
     for attempt in count():
         links = _verified(_pairs_with_leaders(entries, attempt, threshold), sets, threshold)
-        components = connected_components(components.union(links))
+        components = connected_components(components.union(links.select("one", "other")))
         entries = _contested_entries(sets, components, threshold)
         n_entries, n_pairs = entries.agg(F.count("*"), F.sum("n_minority")).first()
         if not n_entries or not PAIRS_PER_ENTRY * n_entries < n_pairs <= most_pairs:
             break
         most_pairs = n_pairs / 2
     if n_entries:
-        candidates = _with_enough_matches(_pairs_by_prefix(entries, threshold), sets, threshold)
-        components = connected_components(components.union(_verified(candidates, sets, threshold)))
+        links = _links_by_prefix(entries, sets, threshold)
+        components = connected_components(components.union(links.select("one", "other")))
     return sizes.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
@@ -65,6 +79,62 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, simila
     return one_row_per_id(docs).join(stored(copies), "doc_id", "left_anti")
 
 
+def join_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> SimilarityJoin:
+    """Every link that ``find_near_copies`` defines, with the same treatment of odd rows.
+
+    Copies are never paired, however many there are. Near copies that differ from each other are, in tiles
+    that spread over all tasks, so the work grows with the links returned; if only their groups are needed,
+    ``find_near_copies`` is far cheaper. A document without shingles is a class of its own.
+    """
+    spark, threshold = docs.sparkSession, _checked_threshold(shingle_words, similarity)
+    members_path, links_path = step_path(spark), step_path(spark)
+    with temporary_steps(spark):
+        sizes, sets = rank_shingles(identified_texts(docs), shingle_words, threshold)
+        members = _classes_of_equal_sets(sizes, sets)
+        classes = members.where("doc_id = class_id").select("doc_id", "class_size")
+        distinct = stored(sets.join(classes, "doc_id"))
+        entries = _contested_entries(distinct, _no_components(spark), threshold)
+        links = _links_by_prefix(entries, distinct, threshold, "class_size").selectExpr(
+            "one",
+            "other",
+            "overlap / (one_set.size + other_set.size - overlap) AS similarity",
+            "one_set.class_size AS n_one",
+            "other_set.class_size AS n_other",
+        )
+        links = stored(links, links_path)
+        members = stored(_with_link_counts(members, links), members_path)
+    return SimilarityJoin(members, links.drop("n_one", "n_other"))
+
+
+def _checked_threshold(shingle_words: int, similarity: float) -> Fraction:
+    if not 0 < similarity <= 1 or shingle_words < 1:
+        raise SettingsError("The similarity must be above 0 and at most 1, and a shingle needs a word.")
+    return Fraction(similarity).limit_denominator(10**6)
+
+
+def _no_components(spark: SparkSession) -> DataFrame:
+    return spark.range(0).select(F.col("id").alias("doc_id"), F.col("id").alias("component_id"))
+
+
+def _classes_of_equal_sets(sizes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add ``class_id`` and ``class_size``. A set can equal another only if all its shingles are shared."""
+    whole = sets.where("n_shared = size").select("doc_id", "digest")
+    classes = whole.groupBy("digest").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
+    copies = salted_join(whole, stored(classes.where("class_size > 1")), "digest", uses="class_size", by="doc_id")
+    alone = {"class_id": F.coalesce("class_id", "doc_id"), "class_size": F.coalesce("class_size", F.lit(1))}
+    return stored(sizes.join(copies.drop("digest"), "doc_id", "left").withColumns(alone))
+
+
+def _with_link_counts(members: DataFrame, links: DataFrame) -> DataFrame:
+    """A document links with the rest of its class, and with all members of the classes linked to that."""
+    own = members.where("doc_id = class_id").selectExpr("class_id", "class_size", "class_size - 1 AS n")
+    reached = links.selectExpr("stack(2, one, n_one, n_other, other, n_other, n_one) AS (class_id, class_size, n)")
+    counts = own.union(reached).where("n > 0").groupBy("class_id", "class_size").agg(F.sum("n").alias("n_links"))
+    members = members.drop("class_size")
+    counted = salted_join(members, stored(counts), "class_id", uses="class_size", by="doc_id", how="left")
+    return counted.select(*members.columns, F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
 def _prefix_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """A row per ``shingle`` that could be a set's first match; its ``entry`` has the shingles ``left`` from there."""
     facts = ["doc_id", "component_id", "size"]
@@ -186,8 +256,14 @@ def _with_enough_matches(pairs: DataFrame, sets: DataFrame, threshold: Fraction)
     return joined.where(F.size(F.array_intersect(*prefixes)) >= matches).select("one", "other")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
+def _links_by_prefix(entries: DataFrame, sets: DataFrame, threshold: Fraction, *columns: str) -> DataFrame:
+    """All links between the components of these entries, as ``_verified`` gives them."""
+    candidates = _with_enough_matches(_pairs_by_prefix(entries, threshold), sets, threshold)
+    return _verified(candidates, sets, threshold, *columns)
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction, *columns: str) -> DataFrame:
+    """The pairs whose whole sets are similar enough, with their ``overlap`` and these columns of both sets."""
     overlap = F.size(F.array_intersect("one_set.shared", "other_set.shared"))
     needed = _needed_overlap(F.col("one_set.size"), F.col("other_set.size"), threshold)
-    return _with_sets(pairs, sets, "size", "shared").where(overlap >= needed).select("one", "other")
+    return _with_sets(pairs, sets, "size", "shared", *columns).where(overlap >= needed).withColumn("overlap", overlap)

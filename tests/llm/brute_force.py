@@ -57,12 +57,18 @@ def least_reachable(ids, links) -> dict[int, int]:
     return {each: min(group) for each, group in groups.items()}
 
 
-def near_copy_components(texts: dict[int, str], width: int = 5, similarity: str = "0.8") -> dict[int, int]:
-    """Each text's component when all pairs are compared."""
+def similar_pairs(texts: dict[int, str], width: int = 5, similarity: str = "0.8") -> dict[tuple[int, int], float]:
+    """The similarity of each linked pair when all pairs are compared."""
     sets, threshold = {doc_id: shingle_set(text, width) for doc_id, text in texts.items()}, Fraction(similarity)
+    links = {}
+    for one, other in combinations(texts, 2):
+        shared = len(sets[one] & sets[other])
+        either = len(sets[one]) + len(sets[other]) - shared
+        if shared > 0 and shared >= threshold * either:
+            links[one, other] = shared / either
+    return links
 
-    def are_linked(one: set, other: set) -> bool:
-        shared = len(one & other)
-        return shared > 0 and shared >= threshold * (len(one) + len(other) - shared)
 
-    return least_reachable(texts, (pair for pair in combinations(texts, 2) if are_linked(*map(sets.get, pair))))
+def near_copy_components(texts: dict[int, str], width: int = 5, similarity: str = "0.8") -> dict[int, int]:
+    """Each text's component when all pairs are compared."""
+    return least_reachable(texts, similar_pairs(texts, width, similarity))

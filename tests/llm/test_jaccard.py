@@ -1,6 +1,7 @@
-"""The prefix join finds the components that comparing all pairs would."""
+"""The prefix join finds the links and components that comparing all pairs would."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from modelkeel.llm.components import connected_components
 from modelkeel.llm.corpus import read_corpus
 from modelkeel.llm.prefixes import MAX_MATCHES, choose_matches
 from tests.helpers import keyed, records
-from tests.llm.brute_force import least_reachable, near_copy_components, shingle_set
+from tests.llm.brute_force import least_reachable, near_copy_components, shingle_set, similar_pairs
 from tests.llm.corpora import awkward_rows, distinct_texts, documents, edited, prose
 
 
@@ -20,6 +21,14 @@ def _assert_as_by_all_pairs(result, texts, width, similarity):
     assert found == {doc_id: (len(shingle_set(text, width)), expected[doc_id]) for doc_id, text in texts.items()}
 
 
+def _crowded_small_sets(seed):
+    choose, texts = random.Random(seed), []
+    for _ in range(150):
+        words = choose.sample(range(90), choose.randint(1, 45))
+        texts += [words[choose.randint(0, 3) :] + choose.sample(range(120), choose.randint(0, 3)) for _ in range(3)]
+    return [" ".join(map(str, words)) for words in choose.sample(texts, len(texts))]
+
+
 def test_a_long_path_and_a_large_star(spark):
     path = random.Random(0).sample(range(30), 30)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(100, 700)), (50, 50), (51, 52), (52, 51)]
@@ -49,17 +58,30 @@ def test_crowded_small_sets_at_the_boundary_with_and_without_leaders(spark, monk
     monkeypatch.setattr(jaccard, "LEADERS_PER_DOCUMENT", n_leaders)
     monkeypatch.setattr(jaccard, "TILE_DOCUMENTS", 7)
     monkeypatch.setattr(jaccard, "PAIRS_PER_ENTRY", 1 if n_leaders else 10**6)
-    choose, texts = random.Random(similarity), []
-    for _ in range(150):
-        words = choose.sample(range(90), choose.randint(1, 45))
-        texts += [words[choose.randint(0, 3) :] + choose.sample(range(120), choose.randint(0, 3)) for _ in range(3)]
-    rows = list(enumerate(" ".join(map(str, words)) for words in choose.sample(texts, len(texts))))
+    rows = list(enumerate(_crowded_small_sets(similarity)))
     found = jaccard.find_near_copies(documents(spark, rows), 1, float(similarity))
     _assert_as_by_all_pairs(found, dict(rows), 1, similarity)
 
 
+def test_the_join_lists_all_links_between_different_sets_and_counts_copies_without_pairing_them(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_DOCUMENTS", 7)
+    rows = [*awkward_rows(), *enumerate([*_crowded_small_sets(0), *[prose(1, 150)] * 300], 1000)]
+    texts = distinct_texts(rows)
+    pairs = similar_pairs(texts, 1, "0.75")
+    class_of = least_reachable(texts, (pair for pair, similarity in pairs.items() if similarity == 1))
+    n_links = Counter(end for pair in pairs for end in pair)
+
+    members, links = jaccard.join_similar(documents(spark, rows), 1, 0.75)
+    expected = [(each, len(shingle_set(text, 1)), class_of[each], n_links[each]) for each, text in texts.items()]
+    assert sorted(members.collect()) == expected
+    between_classes = [(*pair, pairs[pair]) for pair in pairs if all(class_of[end] == end for end in pair)]
+    assert sorted(links.collect()) == between_classes
+    assert 0.75 in pairs.values() and 100 < len(between_classes) < len(pairs) / 10
+
+
 def test_an_empty_table(spark):
     assert records(jaccard.find_near_copies(documents(spark, []))) == []
+    assert list(map(records, jaccard.join_similar(documents(spark, [])))) == [[], []]
 
 
 def test_the_query_on_the_corpus(spark, tiny_dir):
