@@ -11,7 +11,7 @@ A *capture* is a row of ``page_id``, ``url``, ``date``, ``http_head`` and ``payl
 from __future__ import annotations
 
 import gzip
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from itertools import batched
@@ -31,7 +31,8 @@ from modelkeel.sources.folders import Location
 
 # A smaller payload takes less room than the headers that would refer to it.
 MIN_REVISIT_BYTES = 1000
-RECORDS_PER_ARCHIVE = 20_000
+# A task holds a whole file when it writes or reads one, so files are bounded in bytes.
+ARCHIVE_BYTES = 16 << 20
 
 _HEADERS = (
     "page_id long, record_id string, record_type string, url string, date string, refers_to_record string, "
@@ -49,25 +50,29 @@ def captures_of(pages: DataFrame, captured_at: datetime | None = None) -> DataFr
     return pages.select(F.col("page_id").cast("long"), "url", F.lit(date), http_head, payload).toDF(*_CAPTURE)
 
 
-def write_archives(captures: DataFrame, folder: str, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> None:
+def write_archives(
+    captures: DataFrame, folder: str, min_revisit_bytes: int = MIN_REVISIT_BYTES, archive_bytes: int = ARCHIVE_BYTES
+) -> None:
     """Publish one record per capture, with fresh headers, as ``*.warc.gz`` files in the new ``folder``.
 
     Of equal payloads of at least ``min_revisit_bytes``, that with the largest ``page_id`` is the response
     and the others revisit it. Rows without an id are left out and a repeated id counts once. A null URL is
-    written as ``about:blank``, and control characters in one are escaped.
+    written as ``about:blank``, and control characters in one are escaped. No file exceeds
+    ``archive_bytes``, unless it holds a single record that does.
     """
     captures = one_row_per_id(captures.select(*_CAPTURE), "page_id", "payload")
     records = captures.join(_originals(captures, min_revisit_bytes), "page_id", "left")
     records = records.withColumn("payload", F.when(F.isnull("original"), F.col("payload")).otherwise(F.lit(b"")))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "payload"):
-            members = (_open_member(format_record(capture, folder)) for capture in block.to_pylist())
-            yield pa.record_batch({"member": pa.array(members, pa.binary())})
+        rows = (capture for block in blocks(batches, "payload") for capture in block.to_pylist())
+        for archive in _archives((_member(format_record(capture, folder)) for capture in rows), archive_bytes):
+            # The last byte, a zero, comes back as the text writer's line end.
+            yield pa.record_batch({"archive": pa.array([memoryview(archive)[:-1]], pa.binary())})
 
-    lines = records.mapInArrow(compress, "member binary").select(F.col("member").cast("string"))
+    lines = records.mapInArrow(compress, "archive binary").select(F.col("archive").cast("string"))
     with Location(captures.sparkSession, folder).publishing() as draft, ThreadPoolExecutor(16) as pool:
-        lines.write.option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(draft.path, "none", lineSep="\0")
+        lines.write.option("maxRecordsPerFile", 1).text(draft.path, "none", lineSep="\0")
         list(pool.map(lambda name: (draft / name).move_to(draft / name.replace(".txt", ".warc.gz")), draft.names()))
 
 
@@ -132,10 +137,22 @@ def _originals(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return stored(joined.where("page_id != original.page_id").select("page_id", "original"))
 
 
-def _open_member(record: bytes) -> bytes:
-    """The record as a gzip member without its last byte, a zero, which the text writer appends as line end.
+def _member(record: bytes) -> bytes:
+    """The record as a gzip member that ends in a zero.
 
     That byte is the highest of the record's length. From 16 MiB on it isn't zero, and an empty member follows.
     """
     member = gzip.compress(record, compresslevel=1, mtime=0)
-    return (member if member.endswith(b"\0") else member + gzip.compress(b"", mtime=0))[:-1]
+    return member if member.endswith(b"\0") else member + gzip.compress(b"", mtime=0)
+
+
+def _archives(members: Iterable[bytes], most_bytes: int) -> Iterator[bytearray]:
+    """The members joined into files of at most ``most_bytes``; a larger one stands alone."""
+    archive = bytearray()
+    for member in members:
+        if archive and len(archive) + len(member) > most_bytes:
+            yield archive
+            archive = bytearray()
+        archive += member
+    if archive:
+        yield archive

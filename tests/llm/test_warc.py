@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 import zlib
 from datetime import UTC, datetime
 
@@ -64,6 +65,18 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     assert sum("éé".encode() in member for member in members) == 1
 
 
+def test_files_are_bounded_in_bytes_however_large_the_pages(spark, tmp_path):
+    folder, sizes = tmp_path / "archives", [200_000, *range(0, 30_000, 500), 200_000]
+    # Made-up pages of random digits, which hardly compress.
+    pages = [(page_id, None, random.Random(page_id).randbytes(size).hex()) for page_id, size in enumerate(sizes)]
+    warc.write_archives(_captures(spark, pages).coalesce(1), str(folder), archive_bytes=100_000)
+    files = [file.read_bytes() for file in folder.glob("*.warc.gz")]
+    assert [len(list(parse_archive(file, "large"))) for file in files if len(file) > 100_000] == [1, 1]
+    assert len(files) < len(pages) / 3
+    found = warc.read_archives(spark, str(folder)).selectExpr("page_id", "string(payload)")
+    assert sorted(found.collect()) == [(page_id, html) for page_id, _, html in pages]
+
+
 def test_foreign_archives_are_rewritten_with_fresh_headers(spark, tmp_path):
     (source := tmp_path / "source").mkdir()
     payload = b"p" * 2000
