@@ -28,7 +28,7 @@ from modelkeel.settings import Settings
 from modelkeel.sources.csv_files import read_lines
 from modelkeel.sources.folders import Location
 from modelkeel.sources.models import load_primary
-from modelkeel.sources.tables import read_checked, stream_files, table_path
+from modelkeel.sources.tables import files_version, read_checked, stream_files, table_path
 from modelkeel.sources.workspace import Workspace
 from modelkeel.streaming.base import StreamJob
 from modelkeel.streaming.monitoring import CounterTotals, LiveAccuracy, LiveDrift
@@ -56,6 +56,10 @@ class Call:
     def __getitem__(self, table: str) -> DataFrame:
         return read_checked(self.spark, self.path(table), table)
 
+    def version(self, table: str) -> str:
+        """A name for the table's present files."""
+        return files_version(self.spark, self.path(table))
+
     def optional(self, table: str) -> DataFrame | None:
         """The table if it is named by its own option or lies in ``--data``, else None."""
         in_data = self.options.data and Location(self.spark, table_path(self.options.data, table)).exists()
@@ -191,9 +195,10 @@ def challenge(call: Call) -> DataFrame:
 def monitor(call: Call) -> DataFrame:
     """Check new and grown batches for drift against the training data: delivered rows, or CSV files if named."""
     rule, owner = call.settings.drift, call.settings.tracking
+    version, reference = call.version("training_rows"), call["training_rows"]
     if call.options.csv_folder or call.options.csv_lines:
-        return FileMonitor(call.workspace, rule, owner).check(call["training_rows"], call.lines(), call.options.bins)
-    return monitoring.monitor_drift(call["training_rows"], call["batch_rows"], call.workspace, rule, owner)
+        return FileMonitor(call.workspace, rule, owner).check(reference, call.lines(), call.options.bins, version)
+    return monitoring.monitor_drift(reference, call["batch_rows"], call.workspace, rule, owner, version)
 
 
 @command("training_rows batch_rows")
@@ -211,8 +216,8 @@ def profile(call: Call) -> DataFrame:
 @command("training_rows batch_rows stage_events", "tracking drift split training")
 def retrain(call: Call) -> DataFrame:
     """Train a new canary if the newest batch has drifted."""
-    inputs = (call["training_rows"], call["batch_rows"])
-    return monitoring.retrain_on_drift(*inputs, call.workspace, call.settings, call.optional("stage_events"))
+    version, inputs = call.version("training_rows"), (call["training_rows"], call["batch_rows"])
+    return monitoring.retrain_on_drift(*inputs, call.workspace, call.settings, call.optional("stage_events"), version)
 
 
 @command("training_rows", "tracking drift split training", "run_key")
@@ -358,7 +363,8 @@ def watch_rollback(call: Call) -> DataFrame:
 @command("training_rows batch_rows", "drift", _STREAM)
 def watch_drift(call: Call) -> DataFrame:
     """Judge each batch for drift as it arrives."""
-    return call.stream(LiveDrift(call.workspace, call["training_rows"], call.settings.drift), "batch_rows")
+    version, reference = call.version("training_rows"), call["training_rows"]
+    return call.stream(LiveDrift(call.workspace, reference, call.settings.drift, version), "batch_rows")
 
 
 @command("metric_samples", options=_STREAM)

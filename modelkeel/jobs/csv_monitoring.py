@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.errors import InputError
-from modelkeel.jobs.monitoring import NO_BATCH, check_runs
+from modelkeel.jobs.monitoring import NO_BATCH, check_against, check_runs
 from modelkeel.operators.csv_checks import check_lines
 from modelkeel.operators.drift import DriftCheck, summarise_scores
-from modelkeel.operators.features import feature_columns
 from modelkeel.session import materialize, on_all_cores, side_by_side
 from modelkeel.settings import DriftRule, Tracking
 from modelkeel.sources.stored import VersionedTable, by_hash
@@ -39,10 +38,17 @@ class FileMonitor:
             "drift_detected boolean",
         )
 
-    def check(self, reference: DataFrame, lines: DataFrame, bin_counts: Sequence[int] = ()) -> DataFrame:
+    def check(
+        self,
+        reference: DataFrame,
+        lines: DataFrame,
+        bin_counts: Sequence[int] = (),
+        reference_version: str | None = None,
+    ) -> DataFrame:
         """Judge, whole, each file that is new or has grown, and return the recorded verdicts on all given files.
 
         The numbers of bins default to the rule's. Verdicts are stored last, so a stopped run is made up for.
+        Only the first run with a ``reference_version`` and these bins reads the reference data.
         """
         counts = sorted({DriftRule(psi_bins=count).psi_bins for count in bin_counts} or {self.rule.psi_bins})
         sizes = lines.groupBy("file_name").agg(F.count_if(F.col("line_no") != 1).alias("n_lines"))
@@ -57,7 +63,8 @@ class FileMonitor:
             raise InputError(f"{shrunk} has fewer lines than before; give all its parts, or none.")
         if checksum is not None:
             due = on_all_cores(lines.join(pending, "file_name", "left_semi"), n_lines // len(counts))
-            self._judge(DriftCheck(reference, feature_columns(reference), *counts), due, pending, f"files{checksum}")
+            check = check_against(reference, reference_version, self.workspace, *counts)
+            self._judge(check, due, pending, f"files{checksum}")
         return self.checks.read().join(asked, keys, "left_semi")
 
     def _judge(self, check: DriftCheck, lines: DataFrame, pending: DataFrame, load: str) -> None:

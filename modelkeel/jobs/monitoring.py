@@ -53,17 +53,25 @@ def batch_profiles(workspace: Workspace) -> VersionedTable:
     return VersionedTable(workspace / "profiles", f"{profiling.SKETCH_SCHEMA}, n_rows bigint", by_batch())
 
 
+def check_against(reference: DataFrame, version: str | None, workspace: Workspace, *bins: int) -> drift.DriftCheck:
+    """A check of all features. Reference data that has a ``version`` is indexed in the workspace, once for all runs."""
+    check = drift.DriftCheck(reference, feature_columns(reference), *bins)
+    return check.indexed(workspace.reference_index(version)) if version else check
+
+
 def monitor_drift(
     reference: DataFrame,
     batches: DataFrame,
     workspace: Workspace,
     rule: DriftRule = DriftRule(),
     tracking: Tracking = Tracking(),
+    reference_version: str | None = None,
 ) -> DataFrame:
     """Check each batch that is new or has grown, and return the recorded verdict on every given batch.
 
     A check leaves a profile of the batch, a run, two gauge samples and its scores, in place of those of an
-    earlier check. The scores come last, so whatever a stopped run left out is made up for.
+    earlier check. The scores come last, so whatever a stopped run left out is made up for. Only the first
+    run with a ``reference_version`` reads the reference data, so that name must change when the data does.
     """
     spark, features = workspace.spark, feature_columns(reference)
     require_columns(batches, ["batch_ts", *features], "the batches")
@@ -74,7 +82,8 @@ def monitor_drift(
 
     def check_batches() -> None:
         if pending := new_or_grown(sizes, checks):
-            scores = drift.DriftCheck(reference, features, rule.psi_bins).scores(batches.where(in_batches(pending)))
+            check = check_against(reference, reference_version, workspace, rule.psi_bins)
+            scores = check.scores(batches.where(in_batches(pending)), n_rows=sum(pending.values()))
             checked, load = pin(with_sizes(drift.summarise_scores(scores, rule), pending)), load_name(pending.items())
             logged, samples = check_runs(checked, tracking, batch_id=batch_id()), _gauge_samples(checked, tracking)
             side_by_side(
@@ -144,6 +153,7 @@ def retrain_on_drift(
     workspace: Workspace,
     settings: Settings = Settings(),
     events: DataFrame | None = None,
+    reference_version: str | None = None,
 ) -> DataFrame:
     """Check the newest batch and, only if it has drifted, train a new canary: at most one per batch.
 
@@ -153,7 +163,7 @@ def retrain_on_drift(
     if newest is None:
         raise InputError(NO_BATCH)
     batch = batches.where(F.col("batch_ts") == F.lit(newest))
-    check = monitor_drift(rows, batch, workspace, settings.drift, settings.tracking).first()
+    check = monitor_drift(rows, batch, workspace, settings.drift, settings.tracking, reference_version).first()
     outcome = check.asDict() | {"batch_ts": newest, "retrained": check.drift_detected}
     if check.drift_detected:
         run = train_and_deploy(rows, workspace, f"drift-{newest.isoformat()}", settings, events)

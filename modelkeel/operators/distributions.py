@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from modelkeel.operators.ordered import Ordering, Scan, group_sum, join_per_slic
 from modelkeel.operators.profiling import sketch_features, sketch_quantiles
 from modelkeel.operators.scaling import moments
 from modelkeel.session import materialize, on_all_cores, pin
+from modelkeel.sources.folders import Location
 from modelkeel.sources.tables import FEATURES, require_columns
 
 # Each side of an estimated KS stands as this many quantiles, which costs at most 0.002 per side. They
@@ -87,11 +89,18 @@ def _widest_gap() -> Column:
 
 
 def ks_statistics(
-    reference: DataFrame, batches: DataFrame, batch: str = "batch_ts", features: Sequence[str] = FEATURES
+    reference: DataFrame,
+    batches: DataFrame,
+    batch: str = "batch_ts",
+    features: Sequence[str] = FEATURES,
+    n_rows: int | None = None,
 ) -> DataFrame:
-    """Per batch and ``feature_no``: both sizes and the exact two-sample ``ks``; null if a side has no value."""
+    """Per batch and ``feature_no``: both sizes and the exact two-sample ``ks``; null if a side has no value.
+
+    ``n_rows``, of both sides together, spares a count. It affects only the plan.
+    """
     stacked = _stacked(reference, batches, batch, features)
-    n_rows = stacked.count()
+    n_rows = stacked.count() if n_rows is None else n_rows
     values = _values(on_all_cores(stacked, n_rows), batch, features)
     # Without drift the statistic is near 1/sqrt(n), and bands must be finer than that to be ruled out.
     ordering = value_ordering(stacked, features, n_rows, min_slices=2 * math.isqrt(n_rows))
@@ -102,17 +111,39 @@ def ks_statistics(
     return _widest_gaps(steps, batch)
 
 
+@dataclass(frozen=True)
 class ReferenceIndex:
     """Reference data counted once, by value and by band of values, for any number of later ``ks_statistics``."""
 
-    def __init__(self, reference: DataFrame, features: Sequence[str] = FEATURES) -> None:
+    features: Sequence[str]
+    ordering: Ordering
+    values: DataFrame
+    bands: DataFrame
+
+    @staticmethod
+    def write(folder: Location, reference: DataFrame, features: Sequence[str], n_rows: int) -> None:
+        """Count the ``n_rows`` rows of the reference into a new folder."""
         require_columns(reference, features, "the reference data")
-        n_rows, band = reference.count(), ["feature_no", "band"]
-        self.features = features
-        self.ordering = value_ordering(reference, features, n_rows, min_slices=2 * math.isqrt(n_rows))
-        banded = _banded(finite_values(on_all_cores(reference, n_rows), [], features), self.ordering)
-        self.values = materialize(_frequencies(banded, *band, "value"))
-        self.bands = materialize(self.values.groupBy(*band).agg(F.sum("n").alias("n")))
+        band = ["feature_no", "band"]
+        ordering = value_ordering(reference, features, n_rows, min_slices=2 * math.isqrt(n_rows))
+        banded = _banded(finite_values(on_all_cores(reference, n_rows), [], features), ordering)
+        values = materialize(_frequencies(banded, *band, "value"), (folder / "values").path)
+        values.groupBy(*band).agg(F.sum("n").alias("n")).write.parquet((folder / "bands").path)
+        if ordering.is_cut:
+            ordering.cut_points.coalesce(1).write.parquet((folder / "cuts").path)
+        (folder / "index.json").write_json({"features": list(features), "most_cuts": ordering.most_cuts})
+
+    @classmethod
+    def read(cls, folder: Location) -> ReferenceIndex:
+        """The index in that folder."""
+
+        def table(name: str) -> DataFrame:
+            return folder.spark.read.parquet((folder / name).path)
+
+        facts = (folder / "index.json").read_json()
+        cuts = pin(table("cuts")) if facts["most_cuts"] else None
+        ordering = Ordering(["feature_no"], ["value"], cuts, facts["most_cuts"])
+        return cls(facts["features"], ordering, table("values"), table("bands"))
 
     def ks_statistics(self, batches: DataFrame, batch: str = "batch_ts") -> DataFrame:
         """As the function of that name. Of the reference, only the values in undecided bands are shuffled."""

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
-from functools import cached_property, partial, reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,8 +24,9 @@ from modelkeel.operators.distributions import (
 from modelkeel.operators.features import feature_name, shift_features, shifted_features
 from modelkeel.operators.ordered import Ordering, latest, remaining_sum, running_sum
 from modelkeel.operators.scaling import fit_statistics
-from modelkeel.session import materialize, side_by_side
+from modelkeel.session import materialize, pin, side_by_side, step_path
 from modelkeel.settings import DriftRule
+from modelkeel.sources.folders import Location
 from modelkeel.sources.tables import FEATURES
 
 # The gauge under which each mean of a drift check is published.
@@ -44,23 +46,57 @@ class DriftCheck:
 
     def __init__(self, reference: DataFrame, features: Sequence[str] = FEATURES, *bin_counts: int) -> None:
         self.reference, self.features, self.bin_counts = reference, features, bin_counts or (psi.N_DECILES,)
-        self._ks_statistics = partial(ks_statistics, reference, features=features)
+        self._index: ReferenceIndex | None = None
+
+    @cached_property
+    def n_rows(self) -> int:
+        """The size of the reference."""
+        return self.reference.count()
 
     @cached_property
     def bins(self) -> dict[int, DataFrame]:
         """The reference's quantile bins, for each number of bins."""
-        return psi.exact_bins_by_count(self.reference, self.features, self.bin_counts)
-
-    def indexed(self) -> DriftCheck:
-        """This check, after storing all that it needs of the reference, which no later call reads again."""
-        build_index = partial(ReferenceIndex, self.reference, self.features)
-        index, _ = side_by_side(self.reference.sparkSession, build_index, lambda: self.bins)
-        self._ks_statistics = index.ks_statistics
+        return psi.exact_bins_by_count(self.reference, self.features, self.bin_counts, self.n_rows)
+
+    def indexed(self, folder: Location | None = None) -> DriftCheck:
+        """This check, after storing all that it needs of the reference, which no later call reads again.
+
+        A ``folder`` that stands for exactly this reference data keeps these tables for later runs, which
+        compute only what it lacks for their features and bins.
+        """
+        spark = self.reference.sparkSession
+        of_features = hashlib.sha256(repr(list(self.features)).encode()).hexdigest()[:16]
+        folder = (folder or Location(spark, step_path(spark))) / f"features-{of_features}"
+        counts, bins = folder / "counts", folder / "-".join(["bins", *map(str, sorted(self.bin_counts))])
+
+        def write_counts(draft: Location) -> None:
+            ReferenceIndex.write(draft, self.reference, self.features, n_rows)
+
+        def write_bins(draft: Location) -> None:
+            for n_bins, found in self.bins.items():
+                found.coalesce(1).write.parquet((draft / n_bins).path)
+
+        if bins.exists():
+            self.bins = {n_bins: pin(spark.read.parquet((bins / n_bins).path)) for n_bins in self.bin_counts}
+        if not (counts.exists() and bins.exists()):
+            n_rows = self.n_rows
+            side_by_side(spark, lambda: counts.publish_once(write_counts), lambda: bins.publish_once(write_bins))
+        self._index = ReferenceIndex.read(counts)
         return self
 
-    def scores(self, batches: DataFrame, batch: str = "batch_ts") -> DataFrame:
-        """``ks`` and ``psi`` per batch, feature and ``n_bins``; null where a side has no finite value."""
+    def scores(self, batches: DataFrame, batch: str = "batch_ts", n_rows: int | None = None) -> DataFrame:
+        """``ks`` and ``psi`` per batch, feature and ``n_bins``; null where a side has no finite value.
+
+        ``n_rows``, of all batches together, spares a count.
+        """
         keys = [batch, "feature_no"]
+        n_reference = None if self._index else self.n_rows
+
+        def widest_gaps() -> DataFrame:
+            if self._index:
+                return self._index.ks_statistics(batches, batch)
+            n_both = n_reference + (batches.count() if n_rows is None else n_rows)
+            return ks_statistics(self.reference, batches, batch, self.features, n_both)
 
         def stability(n_bins: int) -> DataFrame:
             binned = psi.compare_bins(self.bins[n_bins], batches, batch, self.features, n_bins)
@@ -68,7 +104,7 @@ class DriftCheck:
 
         ks, indices = side_by_side(
             self.reference.sparkSession,
-            lambda: materialize(self._ks_statistics(batches, batch).select(*keys, "ks")),
+            lambda: materialize(widest_gaps().select(*keys, "ks")),
             lambda: reduce(DataFrame.union, map(stability, self.bins)),
         )
         return indices.join(ks, keys).select(*keys, feature_name(self.features), "n_bins", "ks", "psi")

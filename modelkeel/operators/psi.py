@@ -51,13 +51,15 @@ def _bins_record(found: Sequence[Row]) -> dict:
 
 def exact_bins(reference: DataFrame, features: Sequence[str] = FEATURES, n_bins: int = N_DECILES) -> DataFrame:
     """Per ``feature_no`` with finite values: its ``quantiles``, their distinct ``cuts``, the ``expected`` histogram."""
-    return exact_bins_by_count(reference, features, [n_bins])[n_bins]
+    return exact_bins_by_count(reference, features, [n_bins], reference.count())[n_bins]
 
 
-def exact_bins_by_count(reference: DataFrame, features: Sequence[str], counts: Sequence[int]) -> dict[int, DataFrame]:
-    """``exact_bins`` for several numbers of bins, at the price of one."""
+def exact_bins_by_count(
+    reference: DataFrame, features: Sequence[str], counts: Sequence[int], n_rows: int
+) -> dict[int, DataFrame]:
+    """``exact_bins`` of a reference of ``n_rows`` rows for several numbers of bins, at the price of one."""
     require_columns(reference, features, "the reference data")
-    n_rows, whole = reference.count(), math.lcm(*counts)
+    whole = math.lcm(*counts)
     steps = sorted({step for n_bins in counts for step in range(0, whole + 1, whole // n_bins)})
     ordering = value_ordering(reference, features, n_rows, DECILE_SLICES)
     values = finite_values(on_all_cores(reference, n_rows), [], features)

@@ -82,6 +82,13 @@ def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
     return declared
 
 
+def files_version(spark: SparkSession, path: str) -> str:
+    """A name that changes whenever a file at ``path`` is added, removed or rewritten. No file is opened for it."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    checksum = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+    return f"files-{checksum % 2**64:016x}"
+
+
 def stream_files(spark: SparkSession, path: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """A table of that kind as a stream of the files that arrive at ``path``."""
     reader = spark.readStream.schema(SCHEMAS[name])

@@ -77,6 +77,10 @@ class Workspace(Location):
         """Every call that has set, or tried to set, a canary's percent."""
         return AppendLog(self / "traffic/changes", SCHEMAS["traffic_changes"])
 
+    def reference_index(self, version: str) -> Location:
+        """Where drift checks keep what they need of one version of the reference data."""
+        return self / "drift/reference" / version
+
     def canaries(self, model_id: int) -> Exports:
         """A model's canary versions."""
         return Exports(self / "models" / model_id / "canary")

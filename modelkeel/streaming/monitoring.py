@@ -25,14 +25,22 @@ class LiveDrift(StreamJob):
     """Judge each batch as it arrives, against reference data that is read only when the job starts.
 
     A batch may come in many files, so its records are kept, and it is judged again whole when it grows.
+    With a ``reference_version``, only the first start under that name reads the reference data.
     """
 
     name = "drift"
 
-    def __init__(self, workspace: Workspace, reference: DataFrame, rule: DriftRule = DriftRule()) -> None:
+    def __init__(
+        self,
+        workspace: Workspace,
+        reference: DataFrame,
+        rule: DriftRule = DriftRule(),
+        reference_version: str | None = None,
+    ) -> None:
         super().__init__(workspace)
         self.features, self.rule = feature_columns(reference), rule
-        self.check = DriftCheck(reference, self.features, rule.psi_bins).indexed()
+        index = workspace.reference_index(reference_version) if reference_version else None
+        self.check = DriftCheck(reference, self.features, rule.psi_bins).indexed(index)
         record = f"record_id bigint, ts timestamp, {feature_fields('double', self.features)}"
         self.records = HourlyLog(self.folder / "records", record)
         score = "batch_ts timestamp, feature string, ks double, psi double, drift_detected boolean"

@@ -7,10 +7,13 @@ import pytest
 from modelkeel import cli
 from modelkeel.commands import COMMANDS
 from modelkeel.errors import SettingsError
+from modelkeel.jobs.monitoring import drift_checks
 from modelkeel.jobs.releases import released_models
 from modelkeel.settings import Settings
 from modelkeel.sources.models import load_model, load_served
+from modelkeel.sources.tables import FEATURES
 from modelkeel.sources.workspace import Workspace
+from tests.helpers import at, write_records
 from tests.statements import STATEMENTS
 
 
@@ -51,6 +54,24 @@ def test_a_query_can_be_written_out(spark, tiny_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "auc")).count() == 3
 
 
+def test_the_monitor_indexes_its_reference_again_only_when_its_files_change(spark, tmp_path):
+    data, workspace = tmp_path / "data", Workspace(spark, tmp_path / "out")
+
+    def add_file(table, name, values, **fields):
+        rows = [dict.fromkeys(FEATURES, float(value)) | fields for value in values]
+        write_records(data / f"{table}.parquet" / f"{name}.parquet", table, rows)
+
+    def check_new_batch(hour):
+        add_file("batch_rows", hour, range(10), batch_ts=at(hours=hour))
+        assert cli.main(["monitor", "--data", str(data), "--workspace", workspace.path]) == 0
+        return max(drift_checks(workspace).read().collect()).ks_mean, len((workspace / "drift/reference").names())
+
+    add_file("training_rows", "low", range(10))
+    assert check_new_batch(1) == check_new_batch(2) == (0, 1)
+    add_file("training_rows", "high", range(10, 20))
+    assert check_new_batch(3) == (0.5, 2)
+
+
 def test_models_go_from_training_through_promotion_and_rollback_to_serving(spark, tiny_dir, tmp_path):
     def run(line):
         assert cli.main([*line.split(), "--data", tiny_dir, "--workspace", str(tmp_path), "--model-id", "9000"]) == 0

@@ -126,6 +126,18 @@ def test_the_monitor_records_each_batch_once_across_parts_stops_and_reruns(spark
         monitoring.monitor_drift(reference, batches.where("record_id % 2 = 1"), workspace)
 
 
+def test_later_runs_do_not_read_a_reference_whose_version_is_indexed(spark, awkward_dir, workspace, either_size):
+    reference, batches = (read_table(spark, awkward_dir, name) for name in ("training_rows", "batch_rows"))
+    unreadable = reference.where("raise_error('The reference was read again.') IS NULL")
+    with stopped_at("/gauges/"):
+        monitoring.monitor_drift(reference, batches.where("record_id % 2 = 0"), workspace, reference_version="first")
+    verdicts = monitoring.monitor_drift(unreadable, batches, workspace, reference_version="first")
+    assert_same(verdicts, run_sql(BATCH_VERDICTS, awkward_dir))
+    for changed, version in ((unreadable, "second"), (unreadable.drop("f3"), "first")):
+        with pytest.raises(Exception, match="was read again"):
+            monitoring.check_against(changed, version, workspace)
+
+
 def test_csv_files_in_parts_score_like_the_same_rows_in_parquet(spark, tiny_dir, workspace):
     reference, batches = (read_table(spark, tiny_dir, name) for name in ("training_rows", "batch_rows"))
     batch = batches.where(is_complete()).withColumn("batch_ts", F.lit(at()))
