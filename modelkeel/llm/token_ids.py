@@ -46,7 +46,10 @@ class WordwiseEncoder:
         """The ids of all texts, and the offsets at which each text's ids start."""
         data, offsets = flat_bytes(texts)
         is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[self.find_cuts(data)] = is_edge[offsets] = True
+        is_edge[self.find_cuts(data)] = True
+        # A cut before a text's last byte may have been called for by the first byte of the next text.
+        is_edge[offsets[1:] - 1] = False
+        is_edge[offsets] = True
         edges = np.flatnonzero(is_edge)
         words = binary_column(data, edges).dictionary_encode()
         distinct_ids = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())

@@ -53,6 +53,13 @@ def test_every_odd_row_is_encoded_like_the_library_and_restored(spark, monkeypat
     assert "Exchange" not in physical_plan(result)
 
 
+def test_trailing_spaces_are_encoded_alike_whatever_text_follows(spark):
+    tokens = [*(bytes([byte]) for byte in range(256)), b"  ", b"\n "]
+    rows = list(enumerate(["a  ", "b\n ", "", "c  ", " ", "d  "]))
+    found = records(bpe.encode(documents(spark, rows).coalesce(1), tokens))
+    assert found == [{"doc_id": doc_id, "ids": _library(tokens)(text)} for doc_id, text in rows]
+
+
 def test_null_and_unknown_ids_decode(spark, tokens):
     rows = [{"doc_id": 1}, {"doc_id": 2, "ids": np.array([tokens.index(b"a"), 2**31], ID_TYPE).tobytes()}]
     decoded = bpe.decode(local_frame(spark, rows, "doc_id long, ids binary"), tokens)
