@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from modelkeel.errors import InputError, SettingsError
+from modelkeel.errors import InputError
 from modelkeel.llm.arrays import binary_column, blocks, flat_bytes, is_white_space, offsets_of, ranges
 from modelkeel.llm.corpus import identified_texts
 from modelkeel.llm.execution import n_salts, stored
@@ -45,20 +45,20 @@ def cut_into_pieces(
 
     One row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens``
     and ``ids``. A null or empty text is one piece holding ``end_id``. Rows without an id are left out
-    and a repeated id counts once. The tokenizer, a file of the ``tokenizers`` library, must be one that
-    drops white space, as texts are encoded word by word.
+    and a repeated id counts once. The tokenizer is any file of the ``tokenizers`` library, whose own
+    truncation and padding are ignored. One that drops white space is much the faster, as it has to see
+    each distinct word only once.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    _require_wordwise(Tokenizer.from_str(definition))
+    is_wordwise = _drops_white_space(_load_tokenizer(definition))
     # A worker keeps a broadcast value between tasks, and with it the words that it adds to the empty cache.
     shared = docs.sparkSession.sparkContext.broadcast((definition, {}))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_words, cache = partial(_encode_words, Tokenizer.from_str(shared.value[0])), shared.value[1]
-        encoder = WordwiseEncoder(lambda data: np.flatnonzero(data == 0x20), encode_words, cache)
+        tokenizer, cache = _load_tokenizer(shared.value[0]), shared.value[1]
+        encode = partial(_encode_by_word, tokenizer, cache) if is_wordwise else partial(_encode_whole, tokenizer)
         for block in blocks(batches, "text", ENCODING_BLOCK_BYTES):
-            data, offsets = flat_bytes(block["text"])
-            ids, edges = encoder.encode(binary_column(np.where(is_white_space(data), 0x20, data), offsets))
+            ids, edges = encode(block["text"])
             doc_tokens = np.diff(edges) + 1
             n_pieces = -(-doc_tokens // capacity)
             doc = np.repeat(np.arange(len(block)), n_pieces)
@@ -128,28 +128,49 @@ def assemble_sequences(placed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_i
     return sequences.select("sequence_id", "n_tokens", pieces.alias("pieces"), F.concat(ids, padding).alias("ids"))
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
-    """The ids of each word. A call costs more than a word, so words go together unless the dividers don't add up."""
+def _load_tokenizer(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _ids_of(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, and the offsets at which each text's ids start."""
+    ids = [_ids_of(tokenizer, text) for text in texts.to_pylist()]
+    return np.concatenate(ids), offsets_of(list(map(len, ids)))
 
-    def ids_of(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
-    divider = ids_of(_DIVIDER)
+def _encode_by_word(tokenizer: Tokenizer, cache: dict, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The same as ``_encode_whole`` for a tokenizer that drops white space."""
+    encoder = WordwiseEncoder(lambda data: np.flatnonzero(data == 0x20), partial(_encode_words, tokenizer), cache)
+    data, offsets = flat_bytes(texts)
+    return encoder.encode(binary_column(np.where(is_white_space(data), 0x20, data), offsets))
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
+    """The ids of each word. A call costs more than a word, so words go together unless the dividers don't add up."""
+    divider = _ids_of(tokenizer, _DIVIDER)
     for some in batched(words, _WORDS_PER_TEXT):
-        ids = ids_of(_DIVIDER.join([*some, ""]))
+        ids = _ids_of(tokenizer, _DIVIDER.join([*some, ""]))
         ends = np.flatnonzero(ids == divider[0]) if len(divider) == 1 else []
         if len(ends) == len(some):
             yield from binary_column(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))).to_pylist()
         else:
-            yield from (ids_of(word).tobytes() for word in some)
-
+            yield from (_ids_of(tokenizer, word).tobytes() for word in some)
 
-def _require_wordwise(tokenizer: Tokenizer) -> None:
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
 
-    if ids("One,\n two\t3") != [*ids("One,"), *ids("two"), *ids("3")]:
-        raise SettingsError("Packing needs a tokenizer that splits at white space and drops it.")
+def _drops_white_space(tokenizer: Tokenizer) -> bool:
+    """Whether a sample text and the added tokens have the ids of their words, one after another."""
+    texts = ["One,\n two\t3\v4\f5\r6", *(token.content for token in tokenizer.get_added_tokens_decoder().values())]
+    return all(
+        _ids_of(tokenizer, text).tobytes() == b"".join(_ids_of(tokenizer, word).tobytes() for word in text.split())
+        for text in texts
+    )
 
 
 def _slots(patterns: list[tuple[Pattern, int]]) -> Iterator[dict]:

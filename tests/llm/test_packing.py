@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from modelkeel.errors import InputError, SettingsError
+from modelkeel.errors import InputError
 from modelkeel.llm import packing, queries
 from modelkeel.llm.token_ids import ID_TYPE, tokenizer_file
 from tests.helpers import records
@@ -78,9 +78,25 @@ def test_an_empty_table(spark, tokenizer_path):
     assert records(packing.assemble_sequences(placed)) == []
 
 
-def test_unfit_tokenizers_and_pieces_are_refused(spark):
-    with pytest.raises(SettingsError, match="white space"):
-        packing.cut_into_pieces(documents(spark, []), tokenizer_file("byte_bpe_50k.json"))
+@pytest.mark.parametrize(
+    "file, added",
+    [("byte_bpe_50k.json", []), (queries.WORD_TOKENIZER_FILE, []), (queries.WORD_TOKENIZER_FILE, ["again again"])],
+)
+def test_any_tokenizer_sees_whole_texts_even_if_its_file_truncates_and_pads(spark, tmp_path, file, added):
+    tokenizer, path = Tokenizer.from_file(tokenizer_file(file)), str(tmp_path / "tokenizer.json")
+    tokenizer.add_tokens(added)
+    texts = distinct_texts(awkward_rows())
+    expected = {doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for doc_id, text in texts.items()}
+    tokenizer.enable_truncation(16)
+    tokenizer.enable_padding(length=16)
+    tokenizer.save(path)
+    found = defaultdict(list)
+    for piece in sorted(packing.cut_into_pieces(documents(spark, awkward_rows()), path).collect()):
+        found[piece.doc_id] += np.frombuffer(piece.ids, ID_TYPE).tolist()
+    assert found == expected
+
+
+def test_pieces_beyond_the_capacity_are_refused(spark):
     with pytest.raises(InputError, match="1 to 8 tokens"):
         packing.place_pieces(spark.sql("SELECT 1L AS doc_id, 0L AS start, 9L AS length"), 8)
 
