@@ -19,6 +19,7 @@ from modelkeel.functions.serving import is_success, label_or_none
 from modelkeel.operators.ordered import Ordering
 from modelkeel.operators.profiling import sketch_features, sketch_quantiles
 from modelkeel.operators.quantiles import exact_percentiles
+from modelkeel.session import in_bounded_tasks
 
 # Live rates move on as often as the service's metrics are scraped.
 SCRAPE_INTERVAL = timedelta(seconds=10)
@@ -26,11 +27,14 @@ SCRAPE_INTERVAL = timedelta(seconds=10)
 MAX_LOG_DELAY = timedelta(minutes=10)
 # A KLL sketch of this size misses a rank by under 0.04%, a fifth of the 0.2% that estimated latency allows.
 LATENCY_SKETCH_SIZE = 8192
+# A series is added up in stretches of this many window lengths, so that a long one spreads over tasks.
+STRETCH_WINDOWS = 10
 
 
-def distinct_requests(log: DataFrame, *columns: Column | str) -> DataFrame:
-    """The given columns of each request, once."""
-    return log.select("request_id", *columns).distinct()
+def distinct_requests(log: DataFrame, *columns: Column | str, n_rows: int | None = None) -> DataFrame:
+    """The given columns of each request, once. The log is counted, to size the tasks, unless ``n_rows`` is given."""
+    n_rows = log.count() if n_rows is None else n_rows
+    return in_bounded_tasks(log.select("request_id", *columns), n_rows, "request_id").distinct()
 
 
 def is_late() -> Column:
@@ -38,32 +42,45 @@ def is_late() -> Column:
     return F.col("logged_at") > shift_time("ts", MAX_LOG_DELAY)
 
 
-def sliding_sums(panes: DataFrame, keys: Sequence[str], length: timedelta, slide: timedelta) -> DataFrame:
+def sliding_sums(panes: DataFrame, keys: Sequence[str], length: timedelta, slide: timedelta, n_rows: int) -> DataFrame:
     """Add up counts per ``pane`` of width ``slide`` into all windows of ``length`` that hold the pane.
 
-    Only the counts are multiplied by the overlap of the windows, never the requests.
+    Only the counts are multiplied by the overlap of the windows, never the requests, and only after the shuffle:
+    each of the at most ``n_rows`` panes goes to the one or two stretches of time in which its windows start.
     """
     sums = [F.sum(name).alias(name) for name in panes.columns if name not in ("pane", *keys)]
-    spread = panes.withColumn("_steps", F.explode(F.sequence(F.lit(1 - length // slide), F.lit(0))))
-    return spread.groupBy(shift_time("pane", slide, F.col("_steps")).alias("window_start"), *keys).agg(*sums)
+    earliest, stretch = 1 - length // slide, STRETCH_WINDOWS * length
+    reached = F.array(floor_time(shift_time("pane", slide, earliest), stretch), floor_time("pane", stretch))
+    placed = panes.withColumn("_stretch", F.explode(F.array_distinct(reached)))
+    return (
+        in_bounded_tasks(placed, n_rows, "_stretch", *keys)
+        .withColumn("_steps", F.explode(F.sequence(F.lit(earliest), F.lit(0))))
+        .withColumn("window_start", shift_time("pane", slide, F.col("_steps")))
+        .where(floor_time("window_start", stretch).eqNullSafe(F.col("_stretch")))
+        .groupBy("_stretch", "window_start", *keys)
+        .agg(*sums)
+        .drop("_stretch")
+    )
 
 
 def request_rate(log: DataFrame, length: timedelta = MINUTE, slide: timedelta = SCRAPE_INTERVAL) -> DataFrame:
     """Requests per second by model, route and status over a sliding window."""
     keys = ["model_id", "route", "status"]
-    pane = floor_time("ts", slide).alias("pane")
-    requests = distinct_requests(log, pane, "model_id", label_or_none("route"), "status")
+    pane, n_rows = floor_time("ts", slide).alias("pane"), log.count()
+    requests = distinct_requests(log, pane, "model_id", label_or_none("route"), "status", n_rows=n_rows)
     panes = requests.groupBy("pane", *keys).agg(F.count("*").alias("n_requests"))
-    return sliding_sums(panes, keys, length, slide).withColumn("rps", F.col("n_requests") / length.total_seconds())
+    windows = sliding_sums(panes, keys, length, slide, n_rows)
+    return windows.withColumn("rps", F.col("n_requests") / length.total_seconds())
 
 
 def sliding_outcomes(log: DataFrame, keys: Sequence[str], length: timedelta, slide: timedelta) -> DataFrame:
     """Successes, errors and their rates per group over a sliding window."""
-    requests = distinct_requests(log, floor_time("ts", slide).alias("pane"), *keys, is_success().alias("ok"))
+    pane, n_rows = floor_time("ts", slide).alias("pane"), log.count()
+    requests = distinct_requests(log, pane, *keys, is_success().alias("ok"), n_rows=n_rows)
     outcomes = [F.count_if("ok").alias("n_ok"), F.count_if(~F.col("ok")).alias("n_error")]
     panes = requests.groupBy("pane", *keys).agg(*outcomes)
     n_ok, n_error, seconds = F.col("n_ok"), F.col("n_error"), length.total_seconds()
-    return sliding_sums(panes, keys, length, slide).withColumns(
+    return sliding_sums(panes, keys, length, slide, n_rows).withColumns(
         {"ok_rps": n_ok / seconds, "error_rps": n_error / seconds, "error_share": n_error / (n_ok + n_error)}
     )
 

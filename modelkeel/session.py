@@ -24,6 +24,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # About how many rows of a wide table a Parquet row group holds.
 ROW_GROUP_ROWS = 250_000
+# About how many rows a task is given to group when nearly each may be a group of its own.
+GROUPING_TASK_ROWS = 250_000
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -111,6 +113,16 @@ def on_all_cores(rows: DataFrame, n_rows: int) -> DataFrame:
     return rows.repartition(cores) if ROW_GROUP_ROWS / 4 < n_rows < ROW_GROUP_ROWS * cores / 2 else rows
 
 
+def in_bounded_tasks(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Deal up to ``n_rows`` rows out by ``keys``, so that more rows make more tasks instead of larger ones.
+
+    Spark sizes tasks by their compressed input, of which a hash table of narrow rows takes many times as much.
+    A grouping that includes the keys needs no further shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, -(-n_rows // GROUPING_TASK_ROWS)), *keys)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at once, so that one's idle cores serve the others, and return their results.
 

@@ -96,8 +96,9 @@ class LiveRequestRate(StreamJob):
         requests = first_arrivals(batch, batch_id, self.counted, "request_id")
         by_pane = requests.groupBy(floor_time("ts", SCRAPE_INTERVAL).alias("pane"), *self._KEYS, "late")
         with cached(by_pane.agg(F.count("*").alias("n_requests"))) as panes:
-            if panes.count():
-                increments = sliding_sums(panes.where(~F.col("late")).drop("late"), self._KEYS, MINUTE, SCRAPE_INTERVAL)
+            if n_panes := panes.count():
+                timely = panes.where(~F.col("late")).drop("late")
+                increments = sliding_sums(timely, self._KEYS, MINUTE, SCRAPE_INTERVAL, n_panes)
                 self.windows.accumulate(increments, ["window_start", *self._KEYS], batch_id)
                 self.dropped.accumulate(panes.where("late").select("model_id", "n_requests"), ["model_id"], batch_id)
                 self.counted.write(batch, batch_id)
