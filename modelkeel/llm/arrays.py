@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +60,26 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, most: int = BLOCK_BYT
             yield batch[rows]
 
 
+def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a task on Arrow batches give its worker's freed memory back to the system, before and after it runs.
+
+    Workers are reused, and Arrow's and NumPy's allocators each keep what they freed, of no use to the other or the JVM.
+    """
+
+    def release() -> None:
+        # PyArrow releases only the pool that is set; the system's is the heap that NumPy uses too.
+        for pool in (pa.system_memory_pool(), pa.default_memory_pool()):
+            pa.set_memory_pool(pool)
+            pool.release_unused()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
+        yield from task(batches)
+        release()
+
+    return run
+
+
 def eight_byte_words(data: np.ndarray, dtype: str = "<u8") -> np.ndarray:
     """The eight bytes from every position of ``data`` as one number, with zeros beyond its end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

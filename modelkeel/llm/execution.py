@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import wraps
@@ -67,17 +68,29 @@ def salted_join(rows: DataFrame, facts: DataFrame, key: str, *, uses: str, by: s
     """Join ``facts``, a stored table with one row per key, whose column ``uses`` says how many rows have that key.
 
     The rows of a busy key are spread over tasks by their column ``by``, and its fact is copied to each.
-    Only the salt counts of at most ``MAX_SALTED_KEYS`` key hashes are broadcast.
     """
+    count = _salt_counts(facts, key, uses)
+    rows, facts = (side.withColumn("_hash", F.xxhash64(key)).withColumn("_salts", count) for side in (rows, facts))
+    # A salt that cannot be null is not computed a second time, in a filter before the join.
+    rows = rows.withColumn("_salt", F.coalesce(F.pmod(F.hash(by), "_salts"), F.lit(0))).drop("_hash", "_salts")
+    facts = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_hash", "_salts")
+    return rows.join(facts, [key, "_salt"], how).drop("_salt")
+
+
+def _salt_counts(facts: DataFrame, key: str, uses: str) -> Column:
+    """The number of salts for a key's ``_hash``. Only the hashes of at most ``MAX_SALTED_KEYS`` keys are collected.
+
+    The numbers are rounded up to powers of two, so a row is tested against a few sets of hashes and needs no join.
+    """
+    spark, hashes = facts.sparkSession, defaultdict(list)
+    width = shuffle_width(spark)
     busiest = (
         facts.where(F.col(uses) > ROWS_PER_SALT)
         .select(F.xxhash64(key).alias("_hash"), F.col(uses).alias("_uses"))
         .orderBy(F.desc("_uses"), "_hash")
         .limit(MAX_SALTED_KEYS)
     )
-    salts = F.broadcast(busiest.groupBy("_hash").agg(F.max(n_salts(rows.sparkSession, "_uses")).alias("_salts")))
-    rows, facts = (side.withColumn("_hash", F.xxhash64(key)).join(salts, "_hash", "left") for side in (rows, facts))
-    count = F.coalesce("_salts", F.lit(1))
-    rows = rows.withColumn("_salt", F.pmod(F.hash(by), count)).drop("_hash", "_salts")
-    facts = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1))).drop("_hash", "_salts")
-    return rows.join(facts, [key, "_salt"], how).drop("_salt")
+    for key_hash, needed in busiest.select("_hash", n_salts(spark, "_uses")).collect():
+        hashes[min(1 << (needed - 1).bit_length(), width)].append(f"{key_hash}L")
+    counts = (F.when(F.expr(f"_hash IN ({', '.join(listed)})"), count) for count, listed in hashes.items())
+    return F.coalesce(*counts, F.lit(1))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from modelkeel.errors import InputError
-from modelkeel.llm.arrays import binary_column, blocks, flat_bytes, is_white_space, offsets_of, ranges
+from modelkeel.llm.arrays import binary_column, blocks, flat_bytes, is_white_space, offsets_of, ranges, releasing_memory
 from modelkeel.llm.corpus import identified_texts
 from modelkeel.llm.execution import n_salts, stored
 from modelkeel.llm.token_ids import ENCODING_BLOCK_BYTES, ID_TYPE, WordwiseEncoder
@@ -54,6 +54,7 @@ def cut_into_pieces(
     # A worker keeps a broadcast value between tasks, and with it the words that it adds to the empty cache.
     shared = docs.sparkSession.sparkContext.broadcast((definition, {}))
 
+    @releasing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, cache = _load_tokenizer(shared.value[0]), shared.value[1]
         encode = partial(_encode_by_word, tokenizer, cache) if is_wordwise else partial(_encode_whole, tokenizer)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cache, partial
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,11 @@ from pyspark import cloudpickle
 
 # Adam's usual decay rates for the first and second moment, and its guard against dividing by zero.
 FIRST_DECAY, SECOND_DECAY, EPSILON = 0.9, 0.999, 1e-7
+# The moments of an idle unit decay to subnormal floats and stay there, and arithmetic on those is very slow.
+# They are set to 0 below this size, where they have long ceased to move a weight.
+NEGLIGIBLE_MOMENT = 1e-28
+# Rows whose dropout is drawn at a time, few enough for it to stay in the processor's cache.
+STACK_ROWS = 1024
 
 
 def relu(values: np.ndarray) -> np.ndarray:
@@ -61,6 +67,56 @@ def initial_state(widths: Sequence[int], seed: int) -> np.ndarray:
     return state
 
 
+def dropout_factors(
+    n_batches: int, n_rows: int, widths: Sequence[int], dropout: float, random: np.random.Generator
+) -> Iterator[Sequence[np.ndarray]]:
+    """For each batch, what every hidden layer's outputs are multiplied by: 0, or the boost that makes up for it."""
+    edges = n_rows * np.cumsum([0, *widths[1:-1]])
+    factors = (random.random((n_batches, edges[-1]), np.float32) >= dropout) * np.float32(1 / (1 - dropout))
+    layers = [factors[:, start:end].reshape(n_batches, n_rows, -1) for start, end in pairwise(edges)]
+    return zip(*layers, strict=True) if layers else repeat((), n_batches)
+
+
+def backpropagation(parameters: np.ndarray, gradient: np.ndarray, widths: Sequence[int], n_rows: int) -> Callable:
+    """A function of a batch's inputs, column of labels and dropout factors that fills ``gradient``.
+
+    On a few rows, making arrays and converting scalars costs more than the arithmetic, so both are done here, once.
+    """
+    layers, slopes = layer_views(parameters, widths), layer_views(gradient, widths)
+    (last_kernel, last_bias), (first_kernel_slope, first_bias_slope) = layers[-1], slopes[0]
+    one, count, output = (np.full((n_rows, 1), value, parameters.dtype) for value in (1, n_rows, 0))
+    upward, downward = [], []
+    for ((kernel, bias), (kernel_above, _)), slopes_above in zip(pairwise(layers), slopes[1:], strict=True):
+        hidden, zero, error = np.zeros((3, n_rows, len(bias)), parameters.dtype)
+        upward.append((kernel, bias, hidden, zero))
+        downward.insert(0, (kernel_above.T, *slopes_above, hidden, hidden.T, error))
+
+    def fill(inputs: np.ndarray, labels: np.ndarray, factors: Sequence[np.ndarray]) -> None:
+        feed = inputs
+        for (kernel, bias, hidden, zero), factor in zip(upward, factors):
+            feed.dot(kernel, hidden)
+            hidden += bias
+            hidden *= factor
+            feed = np.maximum(hidden, zero, out=hidden)
+        error = feed.dot(last_kernel, output)
+        error += last_bias
+        np.exp(np.negative(error, error), error)
+        error += one
+        np.reciprocal(error, error)
+        error -= labels
+        error /= count
+        for (back, kernel_slope, bias_slope, hidden, by_unit, below), factor in zip(downward, reversed(factors)):
+            by_unit.dot(error, kernel_slope)
+            np.add.reduce(error, 0, None, bias_slope)
+            error = error.dot(back, below)
+            error *= factor
+            error *= np.sign(hidden, hidden)
+        inputs.T.dot(error, first_kernel_slope)
+        np.add.reduce(error, 0, None, first_bias_slope)
+
+    return fill
+
+
 def loss_gradient(
     parameters: np.ndarray,
     widths: Sequence[int],
@@ -70,19 +126,20 @@ def loss_gradient(
     random: np.random.Generator,
 ) -> np.ndarray:
     """The gradient of the rows' mean cross-entropy, with ReLU and dropout on the hidden layers."""
-    layers = layer_views(parameters, widths)
-    boost = 1 / (1 - dropout)
-    feeds = [inputs]
-    for kernel, bias in layers[:-1]:
-        hidden = relu(feeds[-1] @ kernel + bias)
-        feeds.append(hidden * (random.random(hidden.shape, np.float32) >= dropout) * boost)
-    error = (sigmoid(feeds[-1] @ layers[-1][0] + layers[-1][1]) - labels[:, None]) / len(labels)
-    pieces = []
-    for feed, (kernel, _) in zip(reversed(feeds), reversed(layers), strict=True):
-        pieces = [(feed.T @ error).ravel(), error.sum(axis=0), *pieces]
-        if feed is not inputs:
-            error = (error @ kernel.T) * (feed > 0) * boost
-    return np.concatenate(pieces)
+    gradient = np.empty_like(parameters)
+    (factors,) = dropout_factors(1, len(labels), widths, dropout, random)
+    with np.errstate(over="ignore"):
+        backpropagation(parameters, gradient, widths, len(labels))(inputs, labels[:, None], factors)
+    return gradient
+
+
+def even_batches(examples: np.ndarray, batch_size: int) -> Iterator[np.ndarray]:
+    """The examples in as few, and as even, batches as ``batch_size`` allows; equally long ones come stacked."""
+    n_batches = math.ceil(len(examples) / batch_size)
+    size, n_longer = divmod(len(examples), n_batches)
+    for rows, n_rows in zip(np.split(examples, [n_longer * (size + 1)]), (size + 1, size), strict=True):
+        batches, at_once = rows.reshape(-1, n_rows, examples.shape[1]), math.ceil(STACK_ROWS / n_rows)
+        yield from (batches[start : start + at_once] for start in range(0, len(batches), at_once))
 
 
 @dataclass
@@ -98,14 +155,41 @@ class Descent:
 
     def learn(self, examples: np.ndarray, random: np.random.Generator) -> None:
         """Update the state by one shuffled pass over examples whose last column is the label."""
-        parameters, first, second = self.state
-        for rows in np.array_split(random.permutation(examples), math.ceil(len(examples) / self.batch_size)):
-            gradient = loss_gradient(parameters, self.widths, rows[:, :-1], rows[:, -1], self.dropout, random)
+        parameters, moments = self.state[0], self.state[1:]
+        gradient, update = self._adam()
+        for_size = cache(partial(backpropagation, parameters, gradient, self.widths))
+        with np.errstate(over="ignore"):
+            for batches in even_batches(random.permutation(examples), self.batch_size):
+                n_batches, n_rows, _ = batches.shape
+                fill_gradient = for_size(n_rows)
+                factors = dropout_factors(n_batches, n_rows, self.widths, self.dropout, random)
+                moments[np.abs(moments) < NEGLIGIBLE_MOMENT] = 0
+                for batch in zip(batches[..., :-1].copy(), batches[..., -1:].copy(), factors, strict=True):
+                    fill_gradient(*batch)
+                    update()
+
+    def _adam(self) -> tuple[np.ndarray, Callable[[], None]]:
+        """A vector to put a gradient in, and the function that takes one step along it, in place."""
+        (parameters, first, second), moments = self.state, self.state[1:]
+        gradient, square = news = np.empty_like(moments)
+        first_share, second_share, epsilon = (
+            np.array(value, self.state.dtype) for value in (1 - FIRST_DECAY, 1 - SECOND_DECAY, EPSILON)
+        )
+
+        def update() -> None:
             self.steps += 1
-            first += (1 - FIRST_DECAY) * (gradient - first)
-            second += (1 - SECOND_DECAY) * (gradient * gradient - second)
+            np.square(gradient, square)
+            np.subtract(news, moments, news)
+            np.multiply(gradient, first_share, gradient)
+            np.multiply(square, second_share, square)
+            np.add(moments, news, moments)
             rate = self.learning_rate * math.sqrt(1 - SECOND_DECAY**self.steps) / (1 - FIRST_DECAY**self.steps)
-            parameters -= rate * first / (np.sqrt(second) + EPSILON)
+            move, spread = np.multiply(first, rate, gradient), np.sqrt(second, square)
+            spread += epsilon
+            move /= spread
+            np.subtract(parameters, move, parameters)
+
+        return gradient, update
 
 
 def pack_vector(vector: np.ndarray) -> pa.RecordBatch:

@@ -1,10 +1,12 @@
 """Salted joins, stored steps, and the one row that stands for an id."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from modelkeel.llm.corpus import one_row_per_id
-from modelkeel.llm.execution import salted_join, stored, stores_only_its_result
+from modelkeel.llm.execution import MAX_SALTED_KEYS, salted_join, stored, stores_only_its_result
 from modelkeel.llm.parcels import by_bucket
 from modelkeel.sources.folders import Location
 from tests.helpers import keyed, physical_plan
@@ -32,6 +34,16 @@ def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(spark):
     assert len({row["task"] for row in found if row["key"] == -1}) >= 4
 
 
+@pytest.mark.usefixtures("plain_shuffles")
+@pytest.mark.parametrize("n_keys", [100, MAX_SALTED_KEYS + 1000])
+def test_rows_pass_through_one_join_however_many_keys_are_busy(spark, n_keys):
+    rows = spark.range(3 * n_keys).selectExpr("id", "nullif(id div 3, 0) AS key")
+    facts = stored(spark.range(n_keys).selectExpr("id AS key", "id AS count"))
+    joined = salted_join(rows, facts, "key", uses="count", by="id", how="left")
+    assert len(re.findall(r"^\(\d+\) \w*Join", physical_plan(joined), re.MULTILINE)) == 1
+    assert sorted(joined.select("id", "count").collect()) == [(row, row // 3 or None) for row in range(3 * n_keys)]
+
+
 @pytest.mark.usefixtures("plain_shuffles")
 def test_every_bucket_gets_its_own_task_in_one_shuffle(spark):
     grouped = by_bucket(spark.range(100).selectExpr("int(id % 20) AS bucket"), 20)
