@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from modelkeel.functions.numeric import finite_or_null
 from modelkeel.operators.asof import History
+from modelkeel.operators.bands import Bands
 from modelkeel.operators.features import finite_values, long_form
 from modelkeel.operators.ordered import Ordering, Scan, group_sum, join_per_slice, running_sum, tied_sum
 from modelkeel.operators.profiling import sketch_features, sketch_quantiles
@@ -101,12 +102,13 @@ def ks_statistics(
     """
     stacked = _stacked(reference, batches, batch, features)
     n_rows = stacked.count() if n_rows is None else n_rows
-    values = _values(on_all_cores(stacked, n_rows), batch, features)
+    spread = on_all_cores(stacked, n_rows)
     # Without drift the statistic is near 1/sqrt(n), and bands must be finer than that to be ruled out.
     ordering = value_ordering(stacked, features, n_rows, min_slices=2 * math.isqrt(n_rows))
     if ordering.is_cut:
-        steps = _decisive_steps(_banded(values, ordering), batch)
+        steps = _decisive_steps(Bands.of(spread, batch, features, ordering))
     else:
+        values = _values(spread, batch, features)
         steps = _batch_steps(_frequencies(values, batch, "feature_no", "value"), ordering, batch)
     return _widest_gaps(steps, batch)
 
@@ -148,8 +150,8 @@ class ReferenceIndex:
     def ks_statistics(self, batches: DataFrame, batch: str = "batch_ts") -> DataFrame:
         """As the function of that name. Of the reference, only the values in undecided bands are shuffled."""
         require_columns(batches, [batch, *self.features], "the batches")
-        values = _values(batches.where(F.isnotnull(batch)), batch, self.features)
-        return _widest_gaps(_decisive_steps(_banded(values, self.ordering), batch, self), batch)
+        named = batches.select(batch, *self.features).where(F.isnotnull(batch))
+        return _widest_gaps(_decisive_steps(Bands.of(named, batch, self.features, self.ordering), self), batch)
 
 
 def _banded(values: DataFrame, ordering: Ordering) -> DataFrame:
@@ -161,7 +163,7 @@ def _widest_gaps(steps: DataFrame, batch: str) -> DataFrame:
     return steps.groupBy(batch, "feature_no", "n_reference", "n_batch").agg(F.max(_widest_gap()).alias("ks"))
 
 
-def _decisive_steps(banded: DataFrame, batch: str, index: ReferenceIndex | None = None) -> DataFrame:
+def _decisive_steps(bands: Bands, index: ReferenceIndex | None = None) -> DataFrame:
     """Steps among which each batch's widest gap is sure to be, found without sorting most values.
 
     A first pass only counts each ``band`` of values. Taken as coarse steps, the bands give the exact
@@ -170,21 +172,17 @@ def _decisive_steps(banded: DataFrame, batch: str, index: ReferenceIndex | None
     because they could beat the widest edge. The reference is among the values, or else in ``index``.
     """
     band, counts = ["feature_no", "band"], ["below", "up_to", "reference_below", "reference_up_to"]
-    sizes = _frequencies(banded, batch, *band)
+    batch, sizes = bands.batch, bands.sizes()
     sizes = materialize(sizes.unionByName(index.bands, allowMissingColumns=True) if index else sizes)
     reach = F.greatest(_gap("up_to", "reference_below"), _gap("below", "reference_up_to"))
     could_win = reach > F.max(_widest_gap()).over(Window.partitionBy("feature_no", batch))
     coarse = _batch_steps(sizes, Ordering.balanced(sizes, ["feature_no"], ["band"]), batch)
     coarse = materialize(coarse.select(batch, *band, "n_reference", "n_batch", *counts, could_win.alias("open")))
 
-    # A band's open batches are hashed into one word. That bounds the filter's size, and at worst lets too much pass.
-    bit = F.expr(f"shiftleft(1L, hash({batch}))")
-    open_bands = coarse.where("open").groupBy(*band).agg(F.bit_or(bit).alias("open_batches"))
-    needed = F.isnull(batch) | (bit.bitwiseAND(F.col("open_batches")) != 0)
-    inside = _frequencies(join_per_slice(banded, open_bands, band, "inner").where(needed), batch, *band, "value")
+    inside = bands.frequencies(coarse.where("open"))
     ordering = Ordering(band, ["value"])
     if index:
-        known = join_per_slice(index.values, open_bands, band, "left_semi")
+        known = join_per_slice(index.values, coarse.where("open").select(*band).distinct(), band, "left_semi")
         inside = materialize(inside.unionByName(known, allowMissingColumns=True))
         # These bands were cut for the reference alone, so one of them can hold most of a batch that has drifted.
         ordering = Ordering.balanced(inside, band, ["value"])

@@ -1,13 +1,14 @@
-"""The arithmetic of a dense network on one block of rows; the only code that runs in Python workers."""
+"""The arithmetic of a dense network on one block of rows, which runs in Python workers."""
 
 from __future__ import annotations
 
 import math
+import operator
 import sys
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections import deque
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
-from itertools import pairwise, repeat
+from itertools import chain, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ FIRST_DECAY, SECOND_DECAY, EPSILON = 0.9, 0.999, 1e-7
 NEGLIGIBLE_MOMENT = 1e-28
 # Rows whose dropout is drawn at a time, few enough for it to stay in the processor's cache.
 STACK_ROWS = 1024
+CACHE_LINE_BYTES = 64
 
 
 def relu(values: np.ndarray) -> np.ndarray:
@@ -67,54 +69,85 @@ def initial_state(widths: Sequence[int], seed: int) -> np.ndarray:
     return state
 
 
-def dropout_factors(
-    n_batches: int, n_rows: int, widths: Sequence[int], dropout: float, random: np.random.Generator
-) -> Iterator[Sequence[np.ndarray]]:
-    """For each batch, what every hidden layer's outputs are multiplied by: 0, or the boost that makes up for it."""
-    edges = n_rows * np.cumsum([0, *widths[1:-1]])
-    factors = (random.random((n_batches, edges[-1]), np.float32) >= dropout) * np.float32(1 / (1 - dropout))
-    layers = [factors[:, start:end].reshape(n_batches, n_rows, -1) for start, end in pairwise(edges)]
-    return zip(*layers, strict=True) if layers else repeat((), n_batches)
+def run(calls: Iterable[tuple]) -> None:
+    """Make each call, given as a function followed by its arguments."""
+    deque(starmap(operator.call, calls), maxlen=0)
 
 
-def backpropagation(parameters: np.ndarray, gradient: np.ndarray, widths: Sequence[int], n_rows: int) -> Callable:
-    """A function of a batch's inputs, column of labels and dropout factors that fills ``gradient``.
+def aligned_zeros(n_rows: int, length: int, dtype: np.dtype) -> np.ndarray:
+    """Rows of at least that length, each starting a cache line, where vector instructions reach them fastest."""
+    row_bytes = math.ceil(length * dtype.itemsize / CACHE_LINE_BYTES) * CACHE_LINE_BYTES
+    memory = np.zeros(n_rows * row_bytes + CACHE_LINE_BYTES, np.uint8)
+    return np.ndarray((n_rows, row_bytes // dtype.itemsize), dtype, memory, -memory.ctypes.data % CACHE_LINE_BYTES)
 
-    On a few rows, making arrays and converting scalars costs more than the arithmetic, so both are done here, once.
+
+def rectify(values: np.ndarray, zeros: np.ndarray) -> None:
+    """``relu`` in place."""
+    np.maximum(values, zeros, out=values)
+
+
+class Backpropagation:
+    """Room for a stack of equally long batches, and for each of them the ``calls`` that fill ``gradient``.
+
+    On a few rows, slicing, broadcasting and the interpreter cost more than the arithmetic, so every operand is
+    made here, once, and serves all the stacks that are loaded.
     """
-    layers, slopes = layer_views(parameters, widths), layer_views(gradient, widths)
-    (last_kernel, last_bias), (first_kernel_slope, first_bias_slope) = layers[-1], slopes[0]
-    one, count, output = (np.full((n_rows, 1), value, parameters.dtype) for value in (1, n_rows, 0))
-    upward, downward = [], []
-    for ((kernel, bias), (kernel_above, _)), slopes_above in zip(pairwise(layers), slopes[1:], strict=True):
-        hidden, zero, error = np.zeros((3, n_rows, len(bias)), parameters.dtype)
-        upward.append((kernel, bias, hidden, zero))
-        downward.insert(0, (kernel_above.T, *slopes_above, hidden, hidden.T, error))
-
-    def fill(inputs: np.ndarray, labels: np.ndarray, factors: Sequence[np.ndarray]) -> None:
-        feed = inputs
-        for (kernel, bias, hidden, zero), factor in zip(upward, factors):
-            feed.dot(kernel, hidden)
-            hidden += bias
-            hidden *= factor
-            feed = np.maximum(hidden, zero, out=hidden)
-        error = feed.dot(last_kernel, output)
-        error += last_bias
-        np.exp(np.negative(error, error), error)
-        error += one
-        np.reciprocal(error, error)
-        error -= labels
-        error /= count
-        for (back, kernel_slope, bias_slope, hidden, by_unit, below), factor in zip(downward, reversed(factors)):
-            by_unit.dot(error, kernel_slope)
-            np.add.reduce(error, 0, None, bias_slope)
-            error = error.dot(back, below)
-            error *= factor
-            error *= np.sign(hidden, hidden)
-        inputs.T.dot(error, first_kernel_slope)
-        np.add.reduce(error, 0, None, first_bias_slope)
-
-    return fill
+
+    def __init__(
+        self, parameters: np.ndarray, gradient: np.ndarray, widths: Sequence[int], n_batches: int, n_rows: int
+    ) -> None:
+        layers, slopes, dtype = layer_views(parameters, widths), layer_views(gradient, widths), parameters.dtype
+        edges = n_rows * np.cumsum([0, *widths[1:-1]])
+        self._inputs = np.empty((n_batches, n_rows, widths[0]), dtype)
+        self._labels = np.empty((n_batches, n_rows, 1), dtype)
+        self._factors = np.empty((n_batches, edges[-1]), dtype)
+        # All hidden layers lie end to end, so that one call serves them all.
+        outputs, gates, *_ = buffers = aligned_zeros(5, edges[-1], dtype)[:, : edges[-1]]
+        one, count, miss = (np.full((n_rows, 1), value, dtype) for value in (1, n_rows, 0))
+
+        def by_layer(values: np.ndarray) -> list[np.ndarray]:
+            return [values[:, start:end].reshape(len(values), n_rows, -1) for start, end in pairwise(edges)]
+
+        def always(*calls: tuple) -> list[list[tuple]]:
+            return [[call] * n_batches for call in calls]
+
+        # Each entry of these lists holds one call per batch.
+        upward, downward, feeds = [], [], self._inputs
+        errors = [*(own[-1] for own in by_layer(buffers)), miss]
+        for number, (own, factors) in enumerate(zip(by_layer(buffers), by_layer(self._factors), strict=True)):
+            hidden, gate, zero, biases, error = own
+            (kernel, bias), (kernel_above, _) = layers[number : number + 2]
+            kernel_slope, bias_slope = slopes[number]
+            upward += [
+                [(feed.dot, kernel, hidden) for feed in feeds],
+                *always((operator.setitem, biases, ..., bias), (np.add, hidden, biases, hidden)),
+                [(np.multiply, hidden, factor, hidden) for factor in factors],
+                *always((rectify, hidden, zero)),
+            ]
+            downward[:0] = [
+                *always((errors[number + 1].dot, kernel_above.T, error), (np.multiply, error, gate, error)),
+                *always((one.ravel().dot, error, bias_slope)),
+                [(feed.T.dot, error, kernel_slope) for feed in feeds],
+            ]
+            feeds = [hidden] * n_batches
+        (kernel, bias), (kernel_slope, bias_slope) = layers[-1], slopes[-1]
+        at_output = [
+            [(feed.dot, kernel, miss) for feed in feeds],
+            *always((np.add, miss, bias.reshape(()), miss), (np.negative, miss, miss), (np.exp, miss, miss)),
+            *always((np.add, miss, one, miss), (np.reciprocal, miss, miss)),
+            [(np.subtract, miss, labels, miss) for labels in self._labels],
+            *always((np.divide, miss, count, miss), (np.add.reduce, miss, 0, None, bias_slope)),
+            [(feed.T.dot, miss, kernel_slope) for feed in feeds],
+            *always((np.sign, outputs, gates)),
+            [(np.multiply, gates, factors, gates) for factors in self._factors],
+        ]
+        self.calls = list(zip(*upward, *at_output, *downward, strict=True))
+
+    def load(self, batches: np.ndarray, dropout: float, random: np.random.Generator) -> None:
+        """Put batches in the first places, and draw their dropout factors: 0, or the boost that makes up for it."""
+        inputs, labels, factors = (room[: len(batches)] for room in (self._inputs, self._labels, self._factors))
+        inputs[:], labels[:] = batches[..., :-1], batches[..., -1:]
+        np.multiply(random.random(factors.shape, np.float32) >= dropout, np.float32(1 / (1 - dropout)), factors)
 
 
 def loss_gradient(
@@ -127,19 +160,43 @@ def loss_gradient(
 ) -> np.ndarray:
     """The gradient of the rows' mean cross-entropy, with ReLU and dropout on the hidden layers."""
     gradient = np.empty_like(parameters)
-    (factors,) = dropout_factors(1, len(labels), widths, dropout, random)
+    backpropagation = Backpropagation(parameters, gradient, widths, 1, len(labels))
+    backpropagation.load(np.column_stack([inputs, labels])[None], dropout, random)
     with np.errstate(over="ignore"):
-        backpropagation(parameters, gradient, widths, len(labels))(inputs, labels[:, None], factors)
+        run(backpropagation.calls[0])
     return gradient
 
 
 def even_batches(examples: np.ndarray, batch_size: int) -> Iterator[np.ndarray]:
-    """The examples in as few, and as even, batches as ``batch_size`` allows; equally long ones come stacked."""
+    """The examples in as few, and as even, batches as ``batch_size`` allows; equally long ones come together."""
     n_batches = math.ceil(len(examples) / batch_size)
     size, n_longer = divmod(len(examples), n_batches)
     for rows, n_rows in zip(np.split(examples, [n_longer * (size + 1)]), (size + 1, size), strict=True):
-        batches, at_once = rows.reshape(-1, n_rows, examples.shape[1]), math.ceil(STACK_ROWS / n_rows)
-        yield from (batches[start : start + at_once] for start in range(0, len(batches), at_once))
+        if len(rows):
+            yield rows.reshape(-1, n_rows, examples.shape[1])
+
+
+def adam_calls(room: np.ndarray, rates: np.ndarray) -> list[tuple]:
+    """For each place in ``rates``, the calls that take one step of that rate along the gradient in ``room``."""
+    (parameters, first, second, gradient, square), moments, news = room, room[1:3], room[3:]
+    move, spread = gradient, square
+    first_share, second_share, epsilon = (
+        np.array(value, room.dtype) for value in (1 - FIRST_DECAY, 1 - SECOND_DECAY, EPSILON)
+    )
+    average = (
+        (np.square, gradient, square),
+        (np.subtract, news, moments, news),
+        (np.multiply, gradient, first_share, gradient),
+        (np.multiply, square, second_share, square),
+        (np.add, moments, news, moments),
+    )
+    advance = (
+        (np.sqrt, second, spread),
+        (np.add, spread, epsilon, spread),
+        (np.divide, move, spread, move),
+        (np.subtract, parameters, move, parameters),
+    )
+    return [(*average, (np.multiply, first, rates[place, ...], move), *advance) for place in range(len(rates))]
 
 
 @dataclass
@@ -155,41 +212,28 @@ class Descent:
 
     def learn(self, examples: np.ndarray, random: np.random.Generator) -> None:
         """Update the state by one shuffled pass over examples whose last column is the label."""
-        parameters, moments = self.state[0], self.state[1:]
-        gradient, update = self._adam()
-        for_size = cache(partial(backpropagation, parameters, gradient, self.widths))
+        size = self.state.shape[1]
+        room = aligned_zeros(5, size, self.state.dtype)
+        room[:3, :size] = self.state
         with np.errstate(over="ignore"):
             for batches in even_batches(random.permutation(examples), self.batch_size):
-                n_batches, n_rows, _ = batches.shape
-                fill_gradient = for_size(n_rows)
-                factors = dropout_factors(n_batches, n_rows, self.widths, self.dropout, random)
-                moments[np.abs(moments) < NEGLIGIBLE_MOMENT] = 0
-                for batch in zip(batches[..., :-1].copy(), batches[..., -1:].copy(), factors, strict=True):
-                    fill_gradient(*batch)
-                    update()
-
-    def _adam(self) -> tuple[np.ndarray, Callable[[], None]]:
-        """A vector to put a gradient in, and the function that takes one step along it, in place."""
-        (parameters, first, second), moments = self.state, self.state[1:]
-        gradient, square = news = np.empty_like(moments)
-        first_share, second_share, epsilon = (
-            np.array(value, self.state.dtype) for value in (1 - FIRST_DECAY, 1 - SECOND_DECAY, EPSILON)
-        )
-
-        def update() -> None:
-            self.steps += 1
-            np.square(gradient, square)
-            np.subtract(news, moments, news)
-            np.multiply(gradient, first_share, gradient)
-            np.multiply(square, second_share, square)
-            np.add(moments, news, moments)
-            rate = self.learning_rate * math.sqrt(1 - SECOND_DECAY**self.steps) / (1 - FIRST_DECAY**self.steps)
-            move, spread = np.multiply(first, rate, gradient), np.sqrt(second, square)
-            spread += epsilon
-            move /= spread
-            np.subtract(parameters, move, parameters)
-
-        return gradient, update
+                self._descend(room, batches, random)
+        self.state[:] = room[:3, :size]
+
+    def _descend(self, room: np.ndarray, batches: np.ndarray, random: np.random.Generator) -> None:
+        """Take one step per batch. The rows of ``room`` are the state's three, the gradient and its square."""
+        (n_batches, n_rows, _), parameters, moments, gradient = batches.shape, room[0], room[1:3], room[3]
+        at_once = min(n_batches, math.ceil(STACK_ROWS / n_rows))
+        rates = np.empty(at_once, room.dtype)
+        backpropagation = Backpropagation(parameters, gradient, self.widths, at_once, n_rows)
+        steps = [fill + update for fill, update in zip(backpropagation.calls, adam_calls(room, rates), strict=True)]
+        for stack in np.split(batches, range(at_once, n_batches, at_once)):
+            backpropagation.load(stack, self.dropout, random)
+            numbers = self.steps + 1 + np.arange(at_once)
+            rates[:] = self.learning_rate * np.sqrt(1 - SECOND_DECAY**numbers) / (1 - FIRST_DECAY**numbers)
+            moments[np.abs(moments) < NEGLIGIBLE_MOMENT] = 0
+            run(chain.from_iterable(steps[: len(stack)]))
+            self.steps += len(stack)
 
 
 def pack_vector(vector: np.ndarray) -> pa.RecordBatch:
