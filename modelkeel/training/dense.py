@@ -236,6 +236,20 @@ class Descent:
             self.steps += len(stack)
 
 
+def pack_examples(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The task that makes one row of each block of float columns: its size and its matrix."""
+    for block in blocks:
+        examples = np.column_stack([column.to_numpy() for column in block.columns])
+        yield pa.record_batch({"n_rows": [len(examples)], "examples": [examples.tobytes()]})
+
+
+def unpack_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The matrices in rows made by ``pack_examples``."""
+    for batch in batches:
+        for n_rows, packed in zip(batch["n_rows"].to_pylist(), batch["examples"], strict=True):
+            yield np.frombuffer(packed.as_buffer(), np.float32).reshape(n_rows, -1)
+
+
 def pack_vector(vector: np.ndarray) -> pa.RecordBatch:
     """A vector of doubles as one row."""
     return pa.record_batch({"vector": [vector.tobytes()]})

@@ -31,11 +31,21 @@ from modelkeel.operators.scaling import Scaler
 from modelkeel.operators.scoring import Model
 from modelkeel.session import cached
 from modelkeel.settings import TrainingSettings
-from modelkeel.training.dense import Descent, add_vectors, initial_state, layer_views, pack_vector, unpack_vectors
+from modelkeel.training.dense import (
+    Descent,
+    add_vectors,
+    initial_state,
+    layer_views,
+    pack_examples,
+    pack_vector,
+    unpack_examples,
+    unpack_vectors,
+)
 
 # The shards' states are added up in a tree; no task, nor the final sum, sees many more than this.
 FAN_IN = 64
 
+_EXAMPLES_SCHEMA = "n_rows bigint, examples binary"
 _VECTOR_SCHEMA = "vector binary"
 
 
@@ -70,7 +80,10 @@ class Learner:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Standardised examples, dealt into cached shards, with the scaler that was fitted on them."""
+    """Standardised examples, dealt into cached shards, with the scaler that was fitted on them.
+
+    A row of ``shards`` is a whole block of examples, so that no epoch converts them value by value again.
+    """
 
     shards: DataFrame
     n_shards: int
@@ -108,9 +121,10 @@ def training_set(
         .repartition(settings.shards, "_lot")
         .sortWithinPartitions("_lot", *id_columns)
         .drop("_lot", *id_columns)
+        .mapInArrow(pack_examples, _EXAMPLES_SCHEMA)
     )
     with cached(shards):
-        if not (n_rows := shards.count()):
+        if not (n_rows := shards.agg(F.sum("n_rows")).first()[0]):
             raise InputError("There are no complete, labelled examples to train on.")
         yield TrainingSet(shards, settings.shards, n_rows, scaler)
 
@@ -133,8 +147,7 @@ def _local_pass(learners: Sequence[Learner], n_shards: int, n_rows: int) -> Call
     def train_shard(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         randoms = [np.random.default_rng([*seed, TaskContext.get().partitionId()]) for seed in seeds]
         own, n_seen = copy.deepcopy(descents), 0
-        for block in blocks:
-            examples = np.column_stack([column.to_numpy() for column in block.columns])
+        for examples in unpack_examples(blocks):
             for descent, random in zip(own, randoms, strict=True):
                 descent.learn(examples, random)
             n_seen += len(examples)
