@@ -18,6 +18,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from modelkeel.errors import InputError
 from modelkeel.operators.features import as_floats
 from modelkeel.operators.scaling import Scaler
 from modelkeel.operators.scoring import Model
-from modelkeel.session import cached
+from modelkeel.session import cached, side_by_side
 from modelkeel.settings import TrainingSettings
 from modelkeel.training.dense import (
     Descent,
@@ -102,12 +103,14 @@ class TrainingSet:
         return [learner.with_state(part, learner.epoch + 1) for learner, part in zip(learners, parts, strict=True)]
 
     def fit(self, candidates: Sequence[TrainingSettings]) -> list[Model]:
-        """Train one network for each of the settings, side by side."""
-        learners = [Learner.new(settings, len(self.scaler.feature_order)) for settings in candidates]
-        while pending := [place for place, learner in enumerate(learners) if learner.epoch < learner.settings.epochs]:
-            for place, learner in zip(pending, self.run_epoch([learners[place] for place in pending]), strict=True):
-                learners[place] = learner
-        return [learner.model(self.scaler) for learner in learners]
+        """Train one network for each of the settings, each in jobs of its own, so that they can fill more cores."""
+        return side_by_side(self.shards.sparkSession, *(partial(self._fit_one, settings) for settings in candidates))
+
+    def _fit_one(self, settings: TrainingSettings) -> Model:
+        learner = Learner.new(settings, len(self.scaler.feature_order))
+        while learner.epoch < settings.epochs:
+            (learner,) = self.run_epoch([learner])
+        return learner.model(self.scaler)
 
 
 @contextmanager

@@ -1,5 +1,8 @@
 """How a training set holds its examples and shares them among networks."""
 
+from dataclasses import replace
+from threading import Barrier
+
 import numpy as np
 
 from modelkeel.operators.scaling import Scaler
@@ -20,3 +23,18 @@ def test_every_example_is_cached_once_in_a_few_bounded_blocks(spark):
         blocks = list(dense.unpack_examples(data.shards.toArrow().to_batches()))
     assert max(map(len, blocks)) == 10_000
     assert sorted(np.concatenate(blocks).tolist()) == [[number / 1024, number % 2] for number in range(50_000)]
+
+
+def test_networks_train_in_simultaneous_jobs_and_end_as_if_alone(spark, monkeypatch):
+    candidates = [replace(SETTINGS, hidden_units=layout) for layout in [(4,), (8, 4), (2,)]]
+    all_started, run_epoch = Barrier(len(candidates), timeout=60), network.TrainingSet.run_epoch
+
+    def once_all_have_started(data, learners):
+        assert len(learners) == 1
+        all_started.wait()
+        return run_epoch(data, learners)
+
+    with _training_set(spark, 500) as data:
+        alone = [data.fit([settings])[0] for settings in candidates]
+        monkeypatch.setattr(network.TrainingSet, "run_epoch", once_all_have_started)
+        assert data.fit(candidates) == alone
