@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,9 +34,9 @@ KS_SKETCH_SIZE = 4096
 
 def value_ordering(rows: DataFrame, features: Sequence[str], n_rows: int, min_slices: int = 1) -> Ordering:
     """The ordering of the values within each feature, for a wide table of ``n_rows`` rows."""
-    values = finite_values(rows, [], features)
+    values = partial(finite_values, features=features)
     return Ordering.balanced(
-        values, ["feature_no"], ["value"], n_rows=n_rows, copies=len(features), min_slices=min_slices
+        rows, ["feature_no"], ["value"], n_rows=n_rows, unpivot=values, copies=len(features), min_slices=min_slices
     )
 
 

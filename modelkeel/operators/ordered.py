@@ -146,15 +146,17 @@ class Ordering:
         order: Sequence[str],
         *,
         n_rows: int | None = None,
+        unpivot: Callable[[DataFrame], DataFrame] | None = None,
         copies: int = 1,
         min_slices: int = 1,
     ) -> Ordering:
         """Find and cut the large groups of ``like``.
 
         ``like`` is read twice and only has to resemble the rows scanned later, so pass the raw
-        input rather than the result of a shuffle. If it holds ``n_rows`` rows for each of ``copies``
-        different keys, as an unpivoted table does, saying so spares the first read. A group of
-        ``n_rows`` that is cut at all gets ``min_slices`` slices or more, for callers that skip slices.
+        input rather than the result of a shuffle. Giving its ``n_rows`` spares the first read. If
+        ``unpivot`` turns each of its rows into ``copies`` rows with different keys, only the sample is
+        unpivoted. A group of ``n_rows`` that is cut at all gets ``min_slices`` slices or more, for
+        callers that skip slices.
         """
         n_rows = like.count() if n_rows is None else n_rows
         task_rows = _task_rows(like.sparkSession, n_rows * copies, is_one_group=not keys)
@@ -163,9 +165,10 @@ class Ordering:
         slice_rows = max(min(task_rows, n_rows // min_slices), n_rows * copies // MAX_SLICES + 1)
         # Slices that are far smaller than a task may vary more in size, so they need fewer samples.
         stride = min(slice_rows, SAMPLES_PER_SLICE // (4 if slice_rows < task_rows / 4 else 1))
+        sample = like.sample(fraction=stride / slice_rows, seed=0)
         points = (
-            like.select(*keys, *order)
-            .sample(fraction=stride / slice_rows, seed=0)
+            (unpivot(sample) if unpivot else sample)
+            .select(*keys, *order)
             .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
             .where(F.col("_rank") % stride == 0)
             .groupBy(*keys)
