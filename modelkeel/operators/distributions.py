drift_report: sort values in small, even pieces

Symptom: On large tables the report's sorts outgrew a task's memory and spilled to disk.
Evidence: With 600,000 input rows, 8 tasks sorted all 3.5 million distinct values and the largest held 268 MB; slices grow to two million rows, and several hash into one task.
Fix: Cut each feature into fine slices and deal them out to as many tasks as the values need; the follow-up lookup sorts the reference by equal ranges of rank instead of whole features.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 924 -> 838 s, shuffle 1.73 -> 1.83 GB, spill 0.05 -> 0.00 GB, read 3.79 -> 3.14 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 805 -> 336 MB; at 6 GB of input CPU 3406 -> 3336 s, shuffle 9.90 -> 10.40 GB, spill 2.36 -> 0.00 GB, read 21.76 -> 18.41 GB, longest task 50 -> 14 s, peak JVM execution memory of a task 1913 -> 1309 MB; with hot keys, at 1 GB of input CPU 964 -> 914 s, shuffle 1.73 -> 1.83 GB, spill 0.03 -> 0.00 GB, read 3.78 -> 3.14 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 805 -> 336 MB.

@@ -30,13 +30,24 @@ from modelkeel.sources.tables import FEATURES, require_columns
 # come from a KLL sketch whose ranks are off by under 0.0007, a quarter of the remaining allowance.
 KS_QUANTILES = 250
 KS_SKETCH_SIZE = 4096
+# A level is looked up among at most about this many of the reference's values: too few to need cutting.
+TIER_ROWS = 25_000
 
 
-def value_ordering(rows: DataFrame, features: Sequence[str], n_rows: int, min_slices: int = 1) -> Ordering:
+def value_ordering(
+    rows: DataFrame, features: Sequence[str], n_rows: int, min_slices: int = 1, bounded: bool = False
+) -> Ordering:
     """The ordering of the values within each feature, for a wide table of ``n_rows`` rows."""
     values = partial(finite_values, features=features)
     return Ordering.balanced(
-        rows, ["feature_no"], ["value"], n_rows=n_rows, unpivot=values, copies=len(features), min_slices=min_slices
+        rows,
+        ["feature_no"],
+        ["value"],
+        n_rows=n_rows,
+        unpivot=values,
+        copies=len(features),
+        min_slices=min_slices,
+        bounded=bounded,
     )
 
 
@@ -222,7 +233,7 @@ def shape_distances(
         *counts.columns, (F.col("value") - F.col("mean")).alias("x")
     )
     of_reference = F.isnull(batch) & (F.col("n") > 0)
-    scanned = value_ordering(stacked, features, n_rows).scan(
+    scanned = value_ordering(stacked, features, n_rows, bounded=True).scan(
         centred,
         **_distribution_scans(batch),
         x_up_to=running_sum(F.when(of_reference, F.col("n") * F.col("x")).otherwise(0)),
@@ -239,7 +250,7 @@ def shape_distances(
             (F.max("reference_distinct") + only_in_batch).alias("n_distinct"),
             if_comparable(_jensen_shannon()).alias("jensen_shannon"),
         )
-        .join(_wasserstein(batch_steps, steps.where(of_reference), batch), keys, "left")
+        .join(_wasserstein(batch_steps, steps.where(of_reference), batch, n_rows // TIER_ROWS + 1), keys, "left")
         .join(F.broadcast(spreads.drop("mean")), "feature_no", "left")
     )
 
@@ -252,7 +263,7 @@ def _jensen_shannon() -> Column:
     return F.sqrt(F.greatest((F.sum(at_value) + elsewhere) / 2, F.lit(0.0)))
 
 
-def _wasserstein(batch_steps: DataFrame, reference_steps: DataFrame, batch: str) -> DataFrame:
+def _wasserstein(batch_steps: DataFrame, reference_steps: DataFrame, batch: str, n_tiers: int) -> DataFrame:
     """The area between each batch's distribution function and the reference's, F.
 
     Between two of its values a batch stays at some level c. With G the ``integral`` of F, the area
@@ -260,6 +271,9 @@ def _wasserstein(batch_steps: DataFrame, reference_steps: DataFrame, batch: str)
     adds a signed H for the level that ends at it and subtracts one for the level that starts at it.
     Where the signs at the two ends of a level differ, F crosses it, and the least H is taken off
     twice. Only those few crossings have to be looked up among the reference's values.
+
+    Levels are ranks, so ``n_tiers`` equal ranges of them divide any reference evenly. A crossing is looked
+    up within its tier, and a step of F is listed in every tier that it rises through.
     """
     keys = [batch, "feature_no"]
     edges = batch_steps.where((F.col("n") > 0) & (F.col("n_reference") > 0)).select(
@@ -269,7 +283,10 @@ def _wasserstein(batch_steps: DataFrame, reference_steps: DataFrame, batch: str)
     weight = F.col("direction") * F.when(F.col("reference_up_to") / F.col("n_reference") > level, 1).otherwise(-1)
     crossings = edges.groupBy(*keys, level.alias("level")).agg(F.sum(weight).alias("weight")).where("weight != 0")
     rises = reference_steps.withColumn("level", (F.col("up_to") - F.col("n")) / F.col("n_reference"))
-    located = History(rises, ["feature_no"], ["x", "integral"], on="level").look_up(materialize(crossings), batch)
+    tier, top_tier = F.floor(F.col("level") * n_tiers), F.floor(F.col("up_to") / F.col("n_reference") * n_tiers)
+    tiered = rises.withColumn("tier", F.explode(F.sequence(tier, top_tier)))
+    history = History(tiered, ["tier", "feature_no"], ["x", "integral"], on="level")
+    located = history.look_up(materialize(crossings).withColumn("tier", tier), batch).drop("tier")
     terms = edges.select(*keys, weight.alias("weight"), level.alias("level"), "x", "integral").unionByName(
         located.withColumn("weight", -F.col("weight"))
     )

@@ -15,6 +15,7 @@ Small groups are never cut, and without large groups the plan is the plain windo
 
 from __future__ import annotations
 
+import math
 import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -36,6 +37,10 @@ COMFORTABLE_SLICE_ROWS = 2_000_000
 # Slices grow rather than multiply beyond this count, which bounds the broadcast cut points.
 MAX_SLICES = 200_000
 SAMPLES_PER_SLICE = 16
+# A task of a bounded ordering sorts about this many rows at most. Slices reach tasks by a hash, so it
+# takes many small ones per task for the tasks to come out even.
+SORTING_TASK_ROWS = 1_000_000
+SLICES_PER_TASK = 32
 
 # Room for the columns that a search adds to its rows.
 _SEARCH_FIELDS = 20
@@ -137,6 +142,7 @@ class Ordering:
     order: Sequence[str]
     cut_points: DataFrame | None = None
     most_cuts: int = 0
+    n_tasks: int | None = None
 
     @classmethod
     def balanced(
@@ -149,6 +155,7 @@ class Ordering:
         unpivot: Callable[[DataFrame], DataFrame] | None = None,
         copies: int = 1,
         min_slices: int = 1,
+        bounded: bool = False,
     ) -> Ordering:
         """Find and cut the large groups of ``like``.
 
@@ -157,9 +164,17 @@ class Ordering:
         ``unpivot`` turns each of its rows into ``copies`` rows with different keys, only the sample is
         unpivoted. A group of ``n_rows`` that is cut at all gets ``min_slices`` slices or more, for
         callers that skip slices.
+
+        ``bounded`` is for rows that lie in a few large groups. Those are cut finely and scanned in as many
+        tasks as the rows need, whatever the session's number of partitions, so that each sort fits in memory.
         """
         n_rows = like.count() if n_rows is None else n_rows
         task_rows = _task_rows(like.sparkSession, n_rows * copies, is_one_group=not keys)
+        n_tasks = None
+        if bounded:
+            task_rows = min(task_rows, SORTING_TASK_ROWS)
+            n_tasks = math.ceil(n_rows * copies / task_rows)
+            min_slices = max(min_slices, SLICES_PER_TASK * n_rows // task_rows)
         if n_rows <= task_rows:
             return cls(keys, order)
         slice_rows = max(min(task_rows, n_rows // min_slices), n_rows * copies // MAX_SLICES + 1)
@@ -178,7 +193,7 @@ class Ordering:
         most_cuts = pc.max(pc.list_value_length(found["_cuts"])).as_py()
         if not most_cuts:
             return cls(keys, order)
-        return cls(keys, order, like.sparkSession.createDataFrame(found, points.schema), most_cuts)
+        return cls(keys, order, like.sparkSession.createDataFrame(found, points.schema), most_cuts, n_tasks)
 
     @property
     def is_cut(self) -> bool:
@@ -197,6 +212,8 @@ class Ordering:
             framed, cut_rows = self.with_slice(rows).withColumn("_side", F.lit(0)), self.with_slice(rows, "inner")
             for subkeys, alike in by_subkeys.items():
                 framed = framed.unionByName(self._stand_ins(cut_rows, subkeys, alike), allowMissingColumns=True)
+        if self.n_tasks:
+            framed = framed.repartition(self.n_tasks, *keys)
         for subkeys, alike in by_subkeys.items():
             windows = {span: span.window([*keys, *subkeys], order) for span in {scan.span for scan in alike.values()}}
             gathered = {name: scan.gather(name).over(windows[scan.span]) for name, scan in alike.items()}
