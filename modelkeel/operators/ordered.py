request_rate: drop repeats and count requests in one shuffle

Symptom: The query shuffled about twice as many bytes as the request log holds.
Evidence: A 45 MB log took three shuffles of 34, 28 and 26 MB; dealing requests out by id scattered each ten-second count over all tasks, so 3.0 million requests still left 2.4 million partial counts to shuffle.
Fix: Deal requests out by model, route, status and stretch of time, where their repeats also lie, and count them along one sort; a sample finds the busy stretches, which still spread by id.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 519 -> 470 s, shuffle 1.00 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.80 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 168 -> 92 MB; at 6 GB of input CPU 1978 -> 1730 s, shuffle 6.60 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 4.80 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 472 -> 467 s, shuffle 0.91 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.79 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -224,6 +224,13 @@ class Ordering:
         """Store costly rows before scanning them if groups are cut, since a scan then reads them twice."""
         return materialize(rows) if self.is_cut else rows
 
+    def split(self, rows: DataFrame) -> list[DataFrame]:
+        """The rows whose group of ``keys`` stays whole, and those whose group is cut."""
+        if not self.is_cut:
+            return [rows, rows.limit(0)]
+        large = self.cut_points.select(*self.keys)
+        return [join_per_slice(rows, large, self.keys, how) for how in ("left_anti", "left_semi")]
+
     def with_slice(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add ``_slice``, the number of the group's cut points before the row; "inner" keeps only cut groups."""
         if not runs_as_generated_code(rows):

@@ -19,7 +19,7 @@ from modelkeel.functions.serving import is_success, label_or_none
 from modelkeel.operators.ordered import Ordering
 from modelkeel.operators.profiling import sketch_features, sketch_quantiles
 from modelkeel.operators.quantiles import exact_percentiles
-from modelkeel.session import in_bounded_tasks
+from modelkeel.session import SMALL_GROUP_ROWS, in_bounded_tasks
 
 # Live rates move on as often as the service's metrics are scraped.
 SCRAPE_INTERVAL = timedelta(seconds=10)
@@ -31,10 +31,21 @@ LATENCY_SKETCH_SIZE = 8192
 STRETCH_WINDOWS = 10
 
 
-def distinct_requests(log: DataFrame, *columns: Column | str, n_rows: int | None = None) -> DataFrame:
-    """The given columns of each request, once. The log is counted, to size the tasks, unless ``n_rows`` is given."""
+def distinct_requests(
+    log: DataFrame, *columns: Column | str, n_rows: int | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """The given columns of each request, once. The log is counted, to size the tasks, unless ``n_rows`` is given.
+
+    Requests are dealt out by their id, or ``by`` some of the columns, whose groups must be small. They then come
+    sorted by the columns and the id, so a window over those needs neither another shuffle nor another sort.
+    """
     n_rows = log.count() if n_rows is None else n_rows
-    return in_bounded_tasks(log.select("request_id", *columns), n_rows, "request_id").distinct()
+    rows = log.select("request_id", *columns)
+    if not by:
+        return in_bounded_tasks(rows, n_rows, "request_id").distinct()
+    by_id = Window.partitionBy(*rows.columns[1:]).orderBy("request_id")
+    is_first = F.row_number().over(by_id) == F.rank().over(by_id)
+    return in_bounded_tasks(rows, n_rows, *by).withColumn("_first", is_first).where("_first").drop("_first")
 
 
 def is_late() -> Column:
@@ -64,12 +75,28 @@ def sliding_sums(panes: DataFrame, keys: Sequence[str], length: timedelta, slide
 
 
 def request_rate(log: DataFrame, length: timedelta = MINUTE, slide: timedelta = SCRAPE_INTERVAL) -> DataFrame:
-    """Requests per second by model, route and status over a sliding window."""
+    """Requests per second by model, route and status over a sliding window.
+
+    The repeats of a request lie in the same stretch of the same series, so one shuffle serves both to drop them
+    and to count the panes. Only busy stretches, which would overload a task, are dealt out by request id first.
+    """
     keys = ["model_id", "route", "status"]
     pane, n_rows = floor_time("ts", slide).alias("pane"), log.count()
-    requests = distinct_requests(log, pane, "model_id", label_or_none("route"), "status", n_rows=n_rows)
-    panes = requests.groupBy("pane", *keys).agg(F.count("*").alias("n_requests"))
-    windows = sliding_sums(panes, keys, length, slide, n_rows)
+    stretch, group = floor_time(pane, STRETCH_WINDOWS * length).alias("_stretch"), ["_stretch", *keys]
+    rows = log.select("request_id", pane, stretch, "model_id", label_or_none("route"), "status")
+    ordering = Ordering.balanced(rows, group, ["request_id"], n_rows=n_rows, min_slices=n_rows // SMALL_GROUP_ROWS + 1)
+    quiet, busy = ordering.split(rows)
+    # The number of a pane's last request is its count, so the sorted requests need no hash table.
+    in_pane = Window.partitionBy("pane", *group).orderBy("request_id")
+    quiet_panes = (
+        distinct_requests(quiet, "pane", *group, n_rows=n_rows, by=group)
+        .withColumns({"n_requests": F.row_number().over(in_pane), "_next": F.lead("request_id").over(in_pane)})
+        .where(F.isnull("_next"))
+        .select("pane", *keys, "n_requests")
+    )
+    busy_requests = distinct_requests(busy, "pane", *keys, n_rows=n_rows)
+    busy_panes = busy_requests.groupBy("pane", *keys).agg(F.count("*").alias("n_requests"))
+    windows = sliding_sums(quiet_panes.unionByName(busy_panes), keys, length, slide, n_rows)
     return windows.withColumn("rps", F.col("n_requests") / length.total_seconds())
 
 

@@ -26,6 +26,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 ROW_GROUP_ROWS = 250_000
 # About how many rows a task is given to group when nearly each may be a group of its own.
 GROUPING_TASK_ROWS = 250_000
+# Keys with up to about this many rows each fill such tasks evenly.
+SMALL_GROUP_ROWS = GROUPING_TASK_ROWS // 8
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",

@@ -34,6 +34,7 @@ def _lines(rows, start):
         (runs.retrain_lineage, 1),
         (telemetry.gauge_latest, 1),
         (telemetry.latency_bucket_quantiles, 2),
+        (telemetry.request_rate, 2),
         (registry.stage_history, 2),
         (evaluation.eval_roc_curve, 3),
     ],

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from modelkeel import session
 from modelkeel.operators import telemetry
+from tests.helpers import at, keyed, table
 
 
 def _log(spark, n_requests):
@@ -36,3 +37,37 @@ def test_windows_are_whole_across_stretches_of_time(spark, measure, counted, len
     expected = Counter(pane - back for pane in panes for back in range(0, length, slide))
     found = measure(_log(spark, 1000)).select(F.unix_seconds("window_start"), counted)
     assert sorted(found.collect()) == sorted(expected.items())
+
+
+def test_a_burst_is_spread_over_tasks_and_shares_windows_with_quiet_stretches(spark, monkeypatch):
+    distinct_requests, sizes, n_quiet, n_burst = telemetry.distinct_requests, [], 1000, 100_000
+
+    def measured(*args, **kwargs):
+        requests = distinct_requests(*args, **kwargs)
+        sizes.extend(row["count"] for row in requests.groupBy(F.spark_partition_id()).count().collect())
+        return requests
+
+    monkeypatch.setattr(telemetry, "distinct_requests", measured)
+    monkeypatch.setitem(vars(session), "GROUPING_TASK_ROWS", n_burst // 10)
+    ts = F.when(F.col("request_id") < n_quiet, F.col("ts")).otherwise(F.timestamp_seconds(F.lit(0)))
+    rates = telemetry.request_rate(_log(spark, n_quiet + n_burst).withColumn("ts", ts))
+    panes = [(7 * number - 1000) // 10 * 10 for number in range(n_quiet)] + [0] * n_burst
+    expected = Counter(pane - back for pane in panes for back in range(0, 60, 10))
+    assert sorted(rates.select(F.unix_seconds("window_start"), "n_requests").collect()) == sorted(expected.items())
+    assert max(sizes) < n_burst / 4
+
+
+def test_rates_of_repeated_ids_null_labels_and_an_empty_log(spark, either_size):
+    usual = {"ts": at(), "model_id": 1, "status": "200"}
+    requests = [
+        *(usual | {"request_id": number, "route": route} for number in (None, 1, 2) for route in (None, "none")),
+        usual | {"request_id": 1, "route": ""},
+        usual | {"request_id": 1, "ts": at(seconds=10)},
+        *({"request_id": number, "ts": at()} for number in range(20)),
+    ]
+    log = table(spark, "request_log", requests * 2)
+    rates = keyed(telemetry.request_rate(log), "window_start", "model_id", "route", "status")
+    counts = {key[1:]: row["n_requests"] for key, row in rates.items() if key[0] == at()}
+    assert counts == {(1, "none", "200"): 4, (1, "", "200"): 1, (None, "none", None): 20}
+    assert sum(row["n_requests"] for row in rates.values()) == 6 * 25
+    assert telemetry.request_rate(log.limit(0)).isEmpty()
