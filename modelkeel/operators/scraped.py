scraped_latency_quantiles: shuffle the samples once

Symptom: The query shuffled about ten times as many bytes as the table of samples holds.
Evidence: From a 6 MB table, all 1.2 million bucket samples were shuffled by series and time to drop repeats (25 MB), then again by series to find each previous value (32 MB).
Fix: Deal samples out once, keeping a histogram's buckets together, and let one sort do both steps; large histograms go by series, and only series too long for a task are still cut and shuffled twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 335 -> 250 s, shuffle 0.65 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 268 -> 110 MB; at 6 GB of input CPU 1039 -> 742 s, shuffle 3.93 -> 0.84 GB, spill 0.46 -> 0.00 GB, read 1.18 -> 2.05 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 940 -> 772 MB; with hot keys, at 1 GB of input CPU 336 -> 352 s, shuffle 0.68 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.40 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 268 -> 110 MB.

@@ -13,11 +13,14 @@ from modelkeel.functions.histogram import histogram_quantile
 from modelkeel.functions.numeric import INFINITY, is_finite
 from modelkeel.functions.serving import label_or_none
 from modelkeel.operators.ordered import Ordering, previous
+from modelkeel.session import SMALL_GROUP_ROWS, in_bounded_tasks
 
 REQUEST_COUNTER = "requests_total"
 LATENCY_BUCKETS = "latency_ms_bucket"
 # The columns that identify a series; null labels equal each other.
 SERIES = ("model_id", "replica", "metric", "route", "status", "stage", "le")
+# The columns shared by a family of series that are scraped together: the buckets of one histogram.
+FAMILY = tuple(name for name in SERIES if name != "le")
 
 
 def request_counters(samples: DataFrame) -> DataFrame:
@@ -31,9 +34,16 @@ def latency_buckets(samples: DataFrame) -> DataFrame:
     return samples.where((F.col("metric") == LATENCY_BUCKETS) & bounded & is_finite("sample_value"))
 
 
-def one_per_instant(samples: DataFrame) -> DataFrame:
-    """One sample per series and time: the greatest."""
-    return samples.groupBy(*SERIES, "ts").agg(F.max("sample_value").alias("sample_value"))
+def one_per_instant(samples: DataFrame, by_series: bool = False) -> DataFrame:
+    """One sample per series and time: the greatest.
+
+    With ``by_series`` each series is sorted in one task, so a scan of it needs no further shuffle or sort.
+    """
+    if not by_series:
+        return samples.groupBy(*SERIES, "ts").agg(F.max("sample_value").alias("sample_value"))
+    in_order = Window.partitionBy(*SERIES).orderBy("ts", F.desc("sample_value"))
+    is_first = (F.row_number().over(in_order) == 1) | ~F.lag("ts").over(in_order).eqNullSafe(F.col("ts"))
+    return samples.withColumn("_first", is_first).where("_first").select(*SERIES, "ts", "sample_value")
 
 
 def counter_step(before: Column, value: Column) -> dict[str, Column]:
@@ -45,12 +55,36 @@ def counter_increases(counters: DataFrame) -> DataFrame:
     """Each sample but its series' first, with its step from the previous one, however old that is.
 
     Nothing is extrapolated, so increases add up exactly over any windows.
+
+    Samples are shuffled once. Small families stay together, as the labels and time that a scrape's buckets share
+    then compress away; large ones go by series. Only a series so long that it must be cut takes two shuffles.
     """
-    ordering = Ordering.balanced(counters, SERIES, ["ts"])
-    paired = ordering.scan(one_per_instant(counters), before=previous("sample_value"))
+    n_rows = counters.count()
+    families = Ordering.balanced(counters, FAMILY, ["ts"], n_rows=n_rows, min_slices=n_rows // SMALL_GROUP_ROWS + 1)
+    small, large = families.split(counters)
+    paired = _pair_short_series(in_bounded_tasks(small, n_rows, *FAMILY))
+    if families.is_cut:
+        paired = paired.unionByName(_pair_any_series(large, n_rows))
     return paired.where(F.col("before").isNotNull()).withColumns(counter_step(F.col("before"), F.col("sample_value")))
 
 
+def _pair_short_series(counters: DataFrame) -> DataFrame:
+    """One sample per instant with the value ``before`` it, for series that each fit a task."""
+    return Ordering(SERIES, ["ts"]).scan(one_per_instant(counters, by_series=True), before=previous("sample_value"))
+
+
+def _pair_any_series(counters: DataFrame, n_rows: int) -> DataFrame:
+    """The same for up to ``n_rows`` samples in series of any length."""
+    ordering, scrape = Ordering.balanced(counters, SERIES, ["ts"], n_rows=n_rows), [*FAMILY, "ts"]
+    if not ordering.is_cut:
+        return _pair_short_series(counters)
+    short, long = ordering.split(counters)
+    # A scrape that is repeated more often than fits a task has to collapse before it is shuffled.
+    if not Ordering.balanced(long, scrape, ["sample_value"], n_rows=n_rows).is_cut:
+        long = in_bounded_tasks(long, n_rows, *scrape)
+    return _pair_short_series(short).unionByName(ordering.scan(one_per_instant(long), before=previous("sample_value")))
+
+
 def counter_rate(samples: DataFrame) -> DataFrame:
     """Requests per second by minute, model, route and status, over all replicas and their restarts."""
     minute = floor_time("ts", MINUTE).alias("minute_start")

@@ -35,6 +35,8 @@ def _lines(rows, start):
         (telemetry.gauge_latest, 1),
         (telemetry.latency_bucket_quantiles, 2),
         (telemetry.request_rate, 2),
+        (telemetry.counter_rate, 2),
+        (telemetry.scraped_latency_quantiles, 3),
         (registry.stage_history, 2),
         (evaluation.eval_roc_curve, 3),
     ],
